@@ -23,7 +23,7 @@ def _per_cell(accidents: DataFrame, *keys: str) -> DataFrame:
 
 def hotspot_cells(accidents: DataFrame, cells_per_state: int = 10) -> DataFrame:
     """Each state's cells with the most accidents; more severe ones break a tie."""
-    order = [F.desc("accidents"), F.desc("severe"), "cell_lat", "cell_lon"]
+    order = ["accidents DESC", "severe DESC", "cell_lat", "cell_lon"]
     ranked = top_per_group(_per_cell(accidents, "state"), ["state"], order, cells_per_state, "rank_no")
     return ranked.select("state", "rank_no", "cell_lat", "cell_lon", "accidents", "severe")
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from lanewise.accidents.enrich import identified_accidents
 from lanewise.functions.clock import MINUTE, interval_number
-from lanewise.functions.geo import distance_km
+from lanewise.functions.geo import distance_km, space_coordinates
 from lanewise.operators.graphs import connected_components
-from lanewise.operators.proximity import join_nearby, space_coordinates
+from lanewise.operators.proximity import join_nearby
 from lanewise.plans.joins import join_lookup
 from lanewise.plans.workspace import Stored, materialize
 

@@ -120,7 +120,7 @@ def daily_change(accidents: DataFrame) -> DataFrame:
 
 def ranked_years(accidents: DataFrame, years: int = 10_000) -> DataFrame:
     """Each state's first ``years`` years by descending count. On a tie the earlier year comes first."""
-    order = [F.desc("accidents_no"), F.asc_nulls_last("year")]
+    order = ["accidents_no DESC", "year NULLS LAST"]
     return top_per_group(per_state_and_year(accidents), ["state"], order, years, "row_index")
 
 

@@ -47,14 +47,24 @@ def is_on_globe(lat: str, lon: str) -> Column:
     return F.expr(f"coalesce(abs({lat}) <= 90 AND abs({lon}) <= 180, false)")
 
 
+def degrees_sql(text: str) -> str:
+    """SQL for the number in a coordinate text that is known to be valid. Minus zero becomes zero."""
+    return f"(try_cast({text} AS DOUBLE) + 0D)"
+
+
 def degrees(text: str) -> Column:
-    """The number in a coordinate text that is known to be valid. Minus zero becomes zero."""
-    return F.expr(f"try_cast({text} AS DOUBLE) + 0D")
+    """:func:`degrees_sql` as a column."""
+    return F.expr(degrees_sql(text))
 
 
 def located(rows: DataFrame) -> DataFrame:
     """The rows whose ``lat`` and ``lon`` texts are valid, with the numbers as ``latitude`` and ``longitude``."""
-    return rows.where(is_valid_position()).withColumns({"latitude": degrees("lat"), "longitude": degrees("lon")})
+    numbers = ", ".join(
+        f"if({text} RLIKE r'{DECIMAL_PATTERN}', {degrees_sql(text)}, NULL) AS {name}"
+        for text, name in (("lat", "latitude"), ("lon", "longitude"))
+    )
+    # Filters are not pushed through a generator, so each text is parsed only once.
+    return rows.selectExpr("*", f"inline(array(struct({numbers})))").where(is_on_globe("latitude", "longitude"))
 
 
 def distance_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
@@ -62,13 +72,19 @@ def distance_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
     return F.expr(_distance_sql(lat1, lon1, lat2, lon2))
 
 
-def segment_score(
-    lat: str = "latitude",
-    lon: str = "longitude",
-    ends: tuple[str, str, str, str] = ("a_lat", "a_lon", "b_lat", "b_lon"),
-) -> Column:
-    """How well a position fits a segment: the mean of its distances in km to the two ends."""
-    return F.expr(f"({_distance_sql(lat, lon, *ends[:2])} + {_distance_sql(lat, lon, *ends[2:])}) / 2")
+def segment_score_sql(lat: str, lon: str, a_lat: str, a_lon: str, b_lat: str, b_lon: str) -> str:
+    """SQL for how well a position fits a segment: the mean of its distances in km to the two ends."""
+    return f"({_distance_sql(lat, lon, a_lat, a_lon)} + {_distance_sql(lat, lon, b_lat, b_lon)}) / 2"
+
+
+def space_coordinates(lat: str, lon: str) -> tuple[str, str, str]:
+    """SQL for a position's x, y and z in km from the centre of the globe."""
+    from_axis = f"{EARTH_RADIUS_KM}D * cos(radians({lat}))"
+    return (
+        f"({from_axis} * cos(radians({lon})))",
+        f"({from_axis} * sin(radians({lon})))",
+        f"({EARTH_RADIUS_KM}D * sin(radians({lat})))",
+    )
 
 
 def longitude_difference(lon: str, origin: str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,28 +17,30 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 OK, MALFORMED, BAD_POSITION = "ok", "malformed", "bad_position"
 
-_JSON_SPACE = " \t\r\n"
-_END_KEY = "end_of_document_7c1e9b52"
+_END = "end_of_document_7c1e9b52"
 
 
-def starts_with_token(text: str, token: str) -> Column:
-    """Whether the first character after any JSON white space is ``token``."""
-    return F.startswith(F.btrim(text, F.lit(_JSON_SPACE)), F.lit(token))
+def _whole_json(text: str, opening: str, schema: str, marker: str, is_marker: Callable[[Column], Column]) -> Column:
+    """Parse a text that must be exactly one JSON value starting with ``opening``; null if it is not.
 
+    ``from_json`` stops after the first value and ignores whatever follows. The text is therefore put
+    into an array before a marker, which comes second only if nothing is missing or left over.
+    """
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit(f",{marker}]}}"))
+    opens = F.regexp_like(text, F.lit(rf"^[ \t\r\n]*\{opening}"))
+    values = F.when(opens, F.from_json(wrapped, f"values array<{schema}>", STRICT_JSON)["values"])
+    checked = F.transform(F.array(values), lambda found: F.when(is_marker(F.get(found, 1)), F.get(found, 0)))
+    return evaluated_once(checked[0])
 
-def parse_whole_json(text: str, schema: str) -> Column:
-    """Parse a text that must be exactly one JSON value, into a struct whose ``value[0]`` is that value.
 
-    ``from_json`` stops after the first value and ignores whatever follows. The text is therefore
-    wrapped in an object whose last key is reached only if nothing is missing or left over.
-    """
-    wrapped = F.concat(F.lit('{"value":['), text, F.lit(f'],"{_END_KEY}":true}}'))
-    return F.from_json(wrapped, f"value array<{schema}>, {_END_KEY} boolean", STRICT_JSON)
+def json_object(text: str, fields: str) -> Column:
+    """The ``fields`` of a text that is one complete JSON object, otherwise null. For use in ``withColumn``."""
+    return _whole_json(text, "{", f"struct<{fields}, {_END} boolean>", f'{{"{_END}":true}}', lambda value: value[_END])
 
 
-def is_complete(parsed: str) -> Column:
-    """Whether :func:`parse_whole_json` found one complete value."""
-    return F.expr(f"coalesce({parsed}.{_END_KEY} AND size({parsed}.value) = 1, false)")
+def json_elements(text: str) -> Column:
+    """The JSON texts in a text that is one complete JSON array, otherwise null. For use in ``withColumn``."""
+    return _whole_json(text, "[", "array<string>", f'["{_END}"]', lambda value: F.array_contains(value, _END))
 
 
 def coordinate_text(parsed: str, document: str, key: str) -> Column:
@@ -57,9 +61,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     A field that is missing, mistyped or impossible is null while the others stay. The status tells
     usable pings from those without a valid position and from payloads that are no JSON object.
     """
-    parse = F.when(starts_with_token("payload", "{"), parse_whole_json("payload", f"struct<{MESSAGE_FIELDS}>"))
-    parsed = messages.withColumn("_parsed", evaluated_once(parse))
-    opened = parsed.withColumn("_ping", F.when(is_complete("_parsed"), F.expr("_parsed.value[0]")))
+    opened = messages.withColumn("_ping", json_object("payload", MESSAGE_FIELDS))
     decoded = opened.withColumns(
         {
             "car_id": F.col("_ping.car_id"),
@@ -70,7 +72,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         }
     )
     status = F.when(F.isnull("_ping"), MALFORMED).when(is_valid_position(), OK).otherwise(BAD_POSITION)
-    return decoded.withColumn("status", status).drop("_parsed", "_ping")
+    return decoded.withColumn("status", status).drop("_ping")
 
 
 def encode_ping() -> Column:

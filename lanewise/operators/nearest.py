@@ -8,7 +8,7 @@ The search works on the map cells that hold positions, not on the positions. It
 regions on both sides, drops the pairs of regions that cannot hold a winner, and joins the rest to
 their sub-regions until each cell has a shortlist of a few segments. Positions then meet only their
 cell's shortlist. There is no search radius, so positions far from every road are matched exactly
-too, and because all bounds are great-circle distances the poles and the 180th meridian need no care.
+too, and because all bounds are distances in space the poles and the 180th meridian need no care.
 """
 
 from __future__ import annotations
@@ -16,26 +16,35 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.geo import KM_PER_DEGREE, degrees, is_valid_position, segment_score
+from lanewise.functions.geo import (
+    EARTH_RADIUS_KM,
+    KM_PER_DEGREE,
+    degrees_sql,
+    segment_score_sql,
+    space_coordinates,
+    valid_position_sql,
+)
 from lanewise.operators.ranking import first_per_group, top_per_group
-from lanewise.plans.joins import join_lookup
+from lanewise.plans.joins import join_lookup, shuffle_partitions
 from lanewise.plans.workspace import materialize
 
 ENDS = ("a_lat", "a_lon", "b_lat", "b_lon")
 ATTRIBUTES = ("road_id", "speed_limit", "road_name")
+SEGMENT_ORDER = tuple(f"{name} NULLS LAST" for name in ATTRIBUTES)
 
 CELLS_PER_DEGREE = 512
-# A region is a square of 2**level cells. The widest level cuts the globe into 18 regions.
+# A region is a square of 2**level cells. The widest level cuts the globe into 18 regions, or 324 pairs.
 REGION_LEVELS = (15, 13, 11, 9, 7, 5, 3, 1)
 MAX_TOP_GROUPS = 324
-BRANCHING = 64
+BRANCHING = 24
+# Covers rounding errors, which reach centimetres between opposite points of the globe.
 ROUNDING_KM = 1e-3
 
-_AXIS_BITS = 18
-_WHOLE_GLOBE = _AXIS_BITS
+_AXIS_BITS = _WHOLE_GLOBE = 18
+_END_AXES = tuple(f"{end}_{axis}" for end in "ab" for axis in "xyz")
 
 
 @dataclass(frozen=True)
@@ -48,40 +57,14 @@ class Tolerance:
 
 def has_valid_ends() -> Column:
     """Whether both ends of a row of the road list are valid positions."""
-    return is_valid_position("start_lat", "start_lon") & is_valid_position("end_lat", "end_lon")
+    return F.expr(f"{valid_position_sql('start_lat', 'start_lon')} AND {valid_position_sql('end_lat', 'end_lon')}")
 
 
 def located_segments(segments: DataFrame) -> DataFrame:
     """The segments with two valid ends, which become the numbers ``a_lat``, ``a_lon``, ``b_lat`` and ``b_lon``."""
     texts = ("start_lat", "start_lon", "end_lat", "end_lon")
-    ends = [degrees(text).alias(name) for text, name in zip(texts, ENDS)]
-    return segments.where(has_valid_ends()).select(*ATTRIBUTES, *ends)
-
-
-def segment_order() -> list[Column]:
-    """How equally near segments are ranked."""
-    return [F.asc_nulls_last(name) for name in ATTRIBUTES]
-
-
-def _cell(lat: str, lon: str) -> str:
-    row, column = f"floor(({lat} + 90) * {CELLS_PER_DEGREE})", f"floor(({lon} + 180) * {CELLS_PER_DEGREE})"
-    # A key that cannot be null keeps Spark from repeating the coordinate parsing in a null filter.
-    return f"coalesce(shiftleft({row}, {_AXIS_BITS}) + {column}, 0L)"
-
-
-def _region(cell: str, level: int) -> str:
-    axis = (1 << _AXIS_BITS) - (1 << level)
-    return f"({cell} & {(axis << _AXIS_BITS) | axis}L)"
-
-
-def _box(prefix: str, lats: tuple[str, str], lons: tuple[str, str]) -> list[Column]:
-    """Aggregates for the centre of the box around some positions, and the km from there to a corner."""
-    south, north, west, east = f"min({lats[0]})", f"max({lats[1]})", f"min({lons[0]})", f"max({lons[1]})"
-    return [
-        F.expr(f"({south} + {north}) / 2 AS {prefix}lat"),
-        F.expr(f"({west} + {east}) / 2 AS {prefix}lon"),
-        F.expr(f"hypot({north} - {south}, {east} - {west}) * {KM_PER_DEGREE / 2}D AS {prefix}reach"),
-    ]
+    ends = [f"{degrees_sql(text)} AS {name}" for text, name in zip(texts, ENDS)]
+    return segments.where(has_valid_ends()).selectExpr(*ATTRIBUTES, *ends)
 
 
 class SegmentIndex:
@@ -96,109 +79,163 @@ class SegmentIndex:
         self, segments: DataFrame, depth: int = 1, max_km: float | None = None, tolerance: Tolerance | None = None
     ):
         self._depth, self._max_km, self._tolerance = depth, max_km, tolerance
-        self._located = located_segments(segments).selectExpr(
-            "*", f"{_cell('a_lat', 'a_lon')} AS a_cell", f"{_cell('b_lat', 'b_lon')} AS b_cell"
-        )
-        self._levels = self._choose_levels()
-        self._segments = self._distinct_segments()
+        cells = [f"{_cell(f'{end}_lat', f'{end}_lon')} AS {end}_cell" for end in "ab"]
+        self._located = located_segments(segments).selectExpr("*", *cells)
+        self._levels = _choose_levels(self._located)
+        self._distinct = self._without_copies()
 
     def freeze(self) -> SegmentIndex:
         """Store the segments, so that a long-running job neither rereads them nor sees later edits."""
-        self._located = self._segments = materialize(self._segments).frame
+        self._located = self._distinct = materialize(self._distinct).frame
         return self
 
     def candidates(self, positions: DataFrame) -> DataFrame:
         """Pair each position with the few segments that can be its nearest, scored in ``avg_distance``."""
-        keyed = positions.withColumn("_cell", F.expr(_cell("latitude", "longitude")))
-        shortlist = materialize(self._shortlist(keyed))
-        scored = join_lookup(keyed, shortlist, ["_cell"]).withColumn("avg_distance", segment_score()).drop("_cell", *ENDS)
+        keyed = positions.selectExpr("*", f"{_cell('latitude', 'longitude')} AS _cell", *_in_space("_", "latitude", "longitude"))
+        shortlist = positions.sparkSession.sql(
+            self._shortlist_sql(shuffle_partitions(positions.sparkSession)),
+            positions=keyed,
+            located=self._located,
+            segments=self._distinct,
+        )
+        pairs = join_lookup(keyed, materialize(shortlist), ["_cell"])
+        if self._depth == 1:
+            # Straight lines need no trigonometry, and rule out most of a shortlist before it is scored.
+            pairs = pairs.where(f"{_chords('_', '')} <= {_chords('_', 'rival_')} + margin")
+        scored = pairs.selectExpr(*positions.columns, *ATTRIBUTES, f"{segment_score_sql('latitude', 'longitude', *ENDS)} AS avg_distance")
         return scored if self._max_km is None else scored.where(f"avg_distance <= {self._max_km}D")
 
-    def nearest(self, positions: DataFrame, keys: Sequence[str], ties: Sequence[Column] = ()) -> DataFrame:
+    def nearest(self, positions: DataFrame, keys: Sequence[str], ties: Sequence[str] = ()) -> DataFrame:
         """For each value of ``keys``, the closest pair of position and segment.
 
         Equally close pairs are ranked by the segment's id, limit and name, and then by ``ties``.
         """
-        return first_per_group(self.candidates(positions), keys, ["avg_distance", *segment_order(), *ties])
-
-    def _choose_levels(self) -> list[int]:
-        """As few region levels as keep the number of sub-groups per group near ``BRANCHING``."""
-        counts = [
-            f"approx_count_distinct(xxhash64({_region('a_cell', level)}, {_region('b_cell', level)}), 0.1)"
-            for level in REGION_LEVELS
-        ]
-        segments, *groups = self._located.selectExpr("count(*)", *counts).first()
-        remaining = list(zip(REGION_LEVELS, groups))
-        levels, allowed = [], MAX_TOP_GROUPS
-        while remaining and (not levels or segments > allowed):
-            finest = max((place for place, (_, count) in enumerate(remaining) if count <= allowed), default=0)
-            level, count = remaining[finest]
-            levels.append(level)
-            remaining, allowed = remaining[finest + 1 :], count * BRANCHING
-        return levels
-
-    def _distinct_segments(self) -> DataFrame:
+        return first_per_group(self.candidates(positions), keys, ["avg_distance", *SEGMENT_ORDER, *ties])
+
+    def _without_copies(self) -> DataFrame:
         """Of the segments that share their ends, only those that can win a tie."""
         if self._depth == 1:
-            return first_per_group(self._located, ENDS, segment_order())
-        roads = first_per_group(self._located, [*ENDS, "road_id"], segment_order())
-        return top_per_group(roads, ENDS, segment_order(), self._depth, "_rank").drop("_rank")
-
-    def _groups(self, level: int) -> DataFrame:
-        """The segments grouped by the regions of their two ends, with one of each group's ids."""
-        keys = [F.expr(f"{_region(cell, level)} AS {cell}") for cell in ("a_cell", "b_cell")]
-        boxes = [
-            column for end in "ab" for column in _box(f"{end}_", (f"{end}_lat",) * 2, (f"{end}_lon",) * 2)
-        ]
-        return self._located.groupBy(*keys).agg(*boxes, F.min("road_id").alias("road_id"))
-
-    def _shortlist(self, keyed: DataFrame) -> DataFrame:
-        cells = keyed.groupBy("_cell").agg(
-            *[
-                F.expr(f"{bound}({axis}) AS {bound}_{axis}")
-                for axis in ("latitude", "longitude")
-                for bound in ("min", "max")
+            return first_per_group(self._located, ENDS, SEGMENT_ORDER)
+        roads = first_per_group(self._located, [*ENDS, "road_id"], SEGMENT_ORDER)
+        return top_per_group(roads, ENDS, SEGMENT_ORDER, self._depth, "_rank").drop("_rank")
+
+    def _shortlist_sql(self, tasks: int) -> str:
+        """The whole descent as one statement, with one step per level and a last one for cells and segments."""
+        steps = [f"cells AS (SELECT _cell, {_bounds('', 'latitude', 'longitude')} FROM {{positions}} GROUP BY _cell)"]
+        for wider, level in zip((_WHOLE_GLOBE, *self._levels), (*self._levels, 0)):
+            steps += [
+                f"regions_{level} AS ({_regions_sql(level, wider, tasks)})",
+                f"groups_{level} AS ({_groups_sql(level, wider)})",
+                f"pairs_{level} AS ({self._pruned_sql(level, wider)})",
             ]
-        )
-        box = _box("", ("min_latitude", "max_latitude"), ("min_longitude", "max_longitude"))
-        single = self._segments.selectExpr("*", "0D AS a_reach", "0D AS b_reach")
-        pairs, wider = None, _WHOLE_GLOBE
-        for level in (*self._levels, 0):
-            key = F.expr(_region("_cell", level)).alias("_cell") if level else "_cell"
-            regions = cells.groupBy(key).agg(*box).withColumn("_parent", F.expr(_region("_cell", wider)))
-            groups = self._sub_groups(self._groups(level) if level else single, pairs, wider)
-            pairs = self._prune(regions.join(groups, "_parent"), None if level else self._tolerance)
-            wider = level
-        return pairs.select("_cell", *ATTRIBUTES, *ENDS)
-
-    @staticmethod
-    def _sub_groups(groups: DataFrame, pairs: DataFrame | None, wider: int) -> DataFrame:
-        """The groups that each region of the wider level, named in ``_parent``, still has to consider."""
-        if pairs is None:
-            # The top level was chosen to hold about MAX_TOP_GROUPS groups at most.
-            return F.broadcast(groups.withColumn("_parent", F.expr(_region("a_cell", wider))))
-        parents = pairs.selectExpr("_cell AS _parent", "a_cell AS a_parent", "b_cell AS b_parent")
-        children = groups.selectExpr(
-            "*", f"{_region('a_cell', wider)} AS a_parent", f"{_region('b_cell', wider)} AS b_parent"
-        )
-        return parents.join(children, ["a_parent", "b_parent"])
-
-    def _prune(self, pairs: DataFrame, tolerance: Tolerance | None) -> DataFrame:
-        """Drop the groups that are farther from all of a region than ``depth`` other roads surely are."""
+        rival = ", ".join(f"first({axis}) OVER best_first AS rival_{axis}" for axis in _END_AXES)
+        # A great circle of length d is at most d**3 / (24 R**2) longer than the straight line.
+        margin = f"pow(2 * enough, 3) / {24 * EARTH_RADIUS_KM**2}D + {ROUNDING_KM}D AS margin"
+        return f"""
+            WITH {", ".join(steps)}
+            SELECT _cell, {", ".join((*ATTRIBUTES, *ENDS, *_END_AXES))}, {rival}, {margin}
+            FROM pairs_0 WINDOW best_first AS (PARTITION BY _parent, _cell ORDER BY most ROWS UNBOUNDED PRECEDING)"""
+
+    def _pruned_sql(self, level: int, wider: int) -> str:
+        """Pair regions with groups, and drop the groups that are farther than ``depth`` other roads surely are.
+
+        Both sides are partitioned by the wider region, so the pairs are never shuffled. The top level,
+        which has no wider region, was chosen to hold about ``MAX_TOP_GROUPS`` groups at most.
+        """
+        hint = "BROADCAST" if wider == _WHOLE_GLOBE else "MERGE"
         slack = f"(reach + (a_reach + b_reach) / 2 + {ROUNDING_KM}D)"
-        bounded = pairs.withColumn("_score", segment_score("lat", "lon")).selectExpr(
-            "*", f"_score - {slack} AS _least", f"_score + {slack} AS _most"
-        )
+        pairs = f"""
+            SELECT *, score - slack AS least, score + slack AS most
+            FROM (SELECT /*+ {hint}(g) */ *, ({_arc('', 'a_')} + {_arc('', 'b_')}) / 2 AS score, {slack} AS slack
+                  FROM regions_{level} JOIN groups_{level} g USING (_parent))"""
         if self._max_km is not None:
-            bounded = bounded.where(f"_least <= {self._max_km}D")
-        region = Window.partitionBy("_cell")
-        if self._depth == 1:
-            bounded = bounded.withColumn("_enough", F.min("_most").over(region))
-        else:
-            per_road = F.struct(F.min("_most").over(Window.partitionBy("_cell", "road_id")), "road_id")
-            ranked = bounded.repartition("_cell").withColumn("_road", per_road)
-            ranked = ranked.withColumn("_place", F.dense_rank().over(region.orderBy("_road")))
-            bounded = ranked.withColumn("_enough", F.expr(f"if(_place = {self._depth}, _most, NULL)"))
-            bounded = bounded.withColumn("_enough", F.min("_enough").over(region))
-        needed = "_least" if tolerance is None else f"_least * {tolerance.factor}D + {tolerance.km}D"
-        return bounded.where(f"_enough IS NULL OR _most = _enough OR {needed} <= _enough")
+            pairs = f"SELECT * FROM ({pairs}) WHERE least <= {self._max_km}D"
+        region, sure = "PARTITION BY _parent, _cell", "most"
+        if self._depth > 1:
+            pairs = f"SELECT *, min(most) OVER ({region}, road_id) AS road_most FROM ({pairs})"
+            pairs = f"SELECT *, dense_rank() OVER ({region} ORDER BY road_most, road_id) AS place FROM ({pairs})"
+            sure = f"if(place = {self._depth}, most, NULL)"
+        tolerance = self._tolerance if self._tolerance and not level else Tolerance(1, 0)
+        return f"""
+            SELECT * FROM (SELECT *, min({sure}) OVER ({region}) AS enough FROM ({pairs}))
+            WHERE enough IS NULL OR most = enough OR least * {tolerance.factor}D + {tolerance.km}D <= enough"""
+
+
+def _choose_levels(located: DataFrame) -> list[int]:
+    """As few region levels as keep the number of sub-groups per group below ``BRANCHING``."""
+    counts = [
+        f"approx_count_distinct(xxhash64({_region('a_cell', level)}, {_region('b_cell', level)}), 0.1)"
+        for level in REGION_LEVELS
+    ]
+    segments, *groups = located.selectExpr("count(*)", *counts).first()
+    remaining = list(zip(REGION_LEVELS, groups))
+    levels, allowed = [], MAX_TOP_GROUPS
+    while remaining and (not levels or segments > allowed):
+        finest = max((place for place, (_, count) in enumerate(remaining) if count <= allowed), default=0)
+        level, count = remaining[finest]
+        levels.append(level)
+        remaining, allowed = remaining[finest + 1 :], count * BRANCHING
+    return levels
+
+
+def _regions_sql(level: int, wider: int, tasks: int) -> str:
+    """The boxes around the positions in each region. A fixed number of tasks keeps the pairing parallel."""
+    merged = "min(south) AS south, max(north) AS north, min(west) AS west, max(east) AS east"
+    boxes = f"(SELECT {_region('_cell', level)} AS _cell, {merged} FROM cells GROUP BY 1)" if level else "cells"
+    key = "_cell" if wider == _WHOLE_GLOBE else "_parent"
+    return f"SELECT /*+ REPARTITION({tasks}, {key}) */ _cell, {_region('_cell', wider)} AS _parent, {_ball('')} FROM {boxes}"
+
+
+def _groups_sql(level: int, wider: int) -> str:
+    """The segments, grouped by the regions of their ends, for each wider region that still considers them."""
+    if level:
+        keys = ", ".join(f"{_region(f'{end}_cell', level)} AS {end}_cell" for end in "ab")
+        bounds = ", ".join(_bounds(f"{end}_", f"{end}_lat", f"{end}_lon") for end in "ab")
+        boxes = f"SELECT {keys}, min(road_id) AS road_id, {bounds} FROM {{located}} GROUP BY 1, 2"
+        groups = f"SELECT a_cell, b_cell, road_id, {_ball('a_')}, {_ball('b_')} FROM ({boxes})"
+    else:
+        ends = ", ".join((*_in_space("a_", "a_lat", "a_lon"), *_in_space("b_", "b_lat", "b_lon")))
+        groups = f"SELECT *, {ends}, 0D AS a_reach, 0D AS b_reach FROM {{segments}}"
+    if wider == _WHOLE_GLOBE:
+        return f"SELECT *, {_region('a_cell', wider)} AS _parent FROM ({groups})"
+    inside = " AND ".join(f"p.{end}_cell = {_region(f'g.{end}_cell', wider)}" for end in "ab")
+    return f"SELECT g.*, p._cell AS _parent FROM pairs_{wider} p JOIN ({groups}) g ON {inside}"
+
+
+def _cell(lat: str, lon: str) -> str:
+    row, column = f"floor(({lat} + 90) * {CELLS_PER_DEGREE})", f"floor(({lon} + 180) * {CELLS_PER_DEGREE})"
+    # A key that cannot be null keeps Spark from repeating its whole derivation in a null filter.
+    return f"coalesce(shiftleft({row}, {_AXIS_BITS}) + {column}, 0L)"
+
+
+def _region(cell: str, level: int) -> str:
+    axis = (1 << _AXIS_BITS) - (1 << level)
+    return f"({cell} & {(axis << _AXIS_BITS) | axis}L)"
+
+
+def _bounds(prefix: str, lat: str, lon: str) -> str:
+    return f"min({lat}) AS {prefix}south, max({lat}) AS {prefix}north, min({lon}) AS {prefix}west, max({lon}) AS {prefix}east"
+
+
+def _in_space(prefix: str, lat: str, lon: str) -> list[str]:
+    return [f"{value} AS {prefix}{axis}" for axis, value in zip("xyz", space_coordinates(lat, lon))]
+
+
+def _ball(prefix: str) -> str:
+    """The centre of a box in space, and the ``reach`` in km from there to its farthest point."""
+    south, north, west, east = (f"{prefix}{side}" for side in ("south", "north", "west", "east"))
+    widest = f"cos(radians(greatest({south}, -{north}, 0)))"
+    reach = f"hypot({north} - {south}, ({east} - {west}) * {widest}) * {KM_PER_DEGREE / 2}D AS {prefix}reach"
+    return ", ".join((*_in_space(prefix, f"({south} + {north}) / 2", f"({west} + {east}) / 2"), reach))
+
+
+def _chord(one: str, other: str) -> str:
+    return "sqrt(" + " + ".join(f"pow({one}{axis} - {other}{axis}, 2)" for axis in "xyz") + ")"
+
+
+def _chords(position: str, segment: str) -> str:
+    return f"{_chord(position, f'{segment}a_')} + {_chord(position, f'{segment}b_')}"
+
+
+def _arc(one: str, other: str) -> str:
+    return f"{2 * EARTH_RADIUS_KM}D * asin(least({_chord(one, other)} / {2 * EARTH_RADIUS_KM}D, 1))"

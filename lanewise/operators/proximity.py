@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.clock import interval_number
-from lanewise.functions.geo import EARTH_RADIUS_KM, distance_km
+from lanewise.functions.geo import distance_km, space_coordinates
 from lanewise.plans.joins import join_lookup
 from lanewise.plans.workspace import materialize
 
@@ -19,16 +19,6 @@ CUBE_RADII = 3
 _AXES = ("_x", "_y", "_z")
 
 
-def space_coordinates(lat: str, lon: str) -> tuple[str, str, str]:
-    """SQL for a position's x, y and z in km from the centre of the globe."""
-    from_axis = f"{EARTH_RADIUS_KM}D * cos(radians({lat}))"
-    return (
-        f"({from_axis} * cos(radians({lon})))",
-        f"({from_axis} * sin(radians({lon})))",
-        f"({EARTH_RADIUS_KM}D * sin(radians({lat})))",
-    )
-
-
 def with_cube(rows: DataFrame, lat: str, lon: str, side_km: float) -> DataFrame:
     """Add ``_cube``, a key for the cube that holds the position."""
     cube = ", ".join(f"floor({axis} / {side_km}D)" for axis in space_coordinates(lat, lon))

@@ -10,19 +10,17 @@ from pyspark.sql import functions as F
 BINS_PER_DOUBLING = 64
 
 
-def top_per_group(
-    rows: DataFrame, keys: Sequence[str | Column], order: Sequence[str | Column], limit: int, rank: str
-) -> DataFrame:
-    """The first ``limit`` rows of each group, numbered from 1 in the column ``rank``.
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, rank: str) -> DataFrame:
+    """The first ``limit`` rows of each group by the SQL sort keys ``order``, numbered from 1 in ``rank``.
 
     Spark applies the limit in every input partition before it shuffles, so a huge group reaches its
     task as a few rows per partition.
     """
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(f"{rank} <= {limit}")
+    number = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{number} AS {rank}").where(f"{rank} <= {limit}")
 
 
-def first_per_group(rows: DataFrame, keys: Sequence[str | Column], order: Sequence[str | Column]) -> DataFrame:
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each group. Null keys form a group like any other."""
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
 

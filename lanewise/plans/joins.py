@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lanewise.plans.workspace import Stored
 
 BROADCAST_LIMIT_SETTING = "spark.lanewise.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 << 20
+DEFAULT_BROADCAST_BYTES = 64 << 20
 KEY_SLOTS = 1 << 16
 
 
@@ -19,6 +19,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives to a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def join_lookup(rows: DataFrame, lookup: Stored, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a measured table: by broadcast if that is small, otherwise by a salted shuffle.
 
@@ -35,7 +40,7 @@ def _slot(keys: Sequence[str]) -> Column:
 
 def _hot_slots(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each slot of keys with more than one task's share of the rows, the tasks that it needs."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     slots = rows.groupBy(_slot(keys).alias("_slot")).count()
     share = F.col("count") * tasks / slots.agg(F.sum("count")).scalar()
     return slots.select("_slot", F.ceil(share).alias("_salts")).where("_salts > 1")

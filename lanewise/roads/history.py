@@ -37,7 +37,7 @@ def _as_versions(records: DataFrame) -> DataFrame:
 
 def _standing_versions(versions: DataFrame) -> DataFrame:
     """One version per segment and moment: the last delivered line, or the listed row with the lowest limit."""
-    order = [F.desc("file_name"), F.desc("record_no"), F.asc_nulls_last("speed_limit"), F.asc_nulls_last("road_name")]
+    order = ["file_name DESC", "record_no DESC", "speed_limit NULLS LAST", "road_name NULLS LAST"]
     return first_per_group(versions, ["road_id", "valid_from"], order)
 
 

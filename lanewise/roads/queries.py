@@ -11,7 +11,7 @@ from lanewise.functions.geo import distance_km
 from lanewise.operators.nearest import ENDS, located_segments
 from lanewise.plans.workspace import new_folder
 from lanewise.roads import history, jams, network, safety, traffic
-from lanewise.sources.tables import ParquetTable, read_file_archive, read_table
+from lanewise.sources.tables import ParquetTable, read_for_parsing, read_table
 from lanewise.vehicles.queries import matched_pings
 
 
@@ -21,7 +21,7 @@ def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered segment files and return the usable and the quarantined records."""
-    files = read_file_archive(spark, data_dir, "segment_files")
+    files = read_for_parsing(spark, data_dir, "segment_files")
     return history.load_segment_files(files, new_folder(spark, "segment-load")).drop("delivered_at")
 
 

@@ -11,16 +11,16 @@ from lanewise.plans.workspace import new_folder
 from lanewise.routes import checks, preparation, similarity, simplification
 from lanewise.sources import route_json
 from lanewise.sources.gpx import parse_tracks, track_points
-from lanewise.sources.tables import read_file_archive, read_table
+from lanewise.sources.tables import read_for_parsing, read_table
 from lanewise.sources.topics import FolderTopic
 
 
 def _tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_file_archive(spark, data_dir, "gpx_tracks")
+    return read_for_parsing(spark, data_dir, "gpx_tracks")
 
 
 def _routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_file_archive(spark, data_dir, "route_files")
+    return read_for_parsing(spark, data_dir, "route_files")
 
 
 def gpx_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from lanewise.schemas import SEGMENT_TYPES
 # A quote inside a quoted field is doubled; Spark would expect a backslash.
 CSV_OPTIONS = {"escape": '"'}
 RECORD_ORIGIN = ("file_name", "delivered_at", "record_no")
+NEWEST_DELIVERY_FIRST = ("delivered_at DESC NULLS LAST", "file_name DESC", "record_no DESC")
 MAX_HEADER_LAYOUTS = 256
 
 

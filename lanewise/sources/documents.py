@@ -14,7 +14,7 @@ def read_documents(spark: SparkSession, folder: str, text_column: str, streaming
     As a stream, every file is picked up once, so files must be moved into the folder complete.
     """
     reader = spark.readStream if streaming else spark.read
-    return reader.text(folder, wholetext=True).select(
+    return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
         F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))").alias("file_name"),
         from_epoch_micros("unix_micros(_metadata.file_modification_time)").alias("delivered_at"),
         F.ltrim("value", F.lit("﻿")).alias(text_column),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.functions.messages import STRICT_JSON, coordinate_text, is_complete, parse_whole_json, starts_with_token
+from lanewise.functions.messages import STRICT_JSON, coordinate_text, json_elements
 from lanewise.functions.parsing import evaluated_once
 from lanewise.sources.tables import ParquetTable
 
@@ -16,9 +16,7 @@ POINT_FIELDS = "lat string, lon string, speed double"
 
 def parse_routes(files: DataFrame) -> DataFrame:
     """Add ``elements``, the JSON text of each array element; null unless the file is one complete array."""
-    parse = F.when(starts_with_token("json_text", "["), parse_whole_json("json_text", "array<string>"))
-    parsed = files.withColumn("_parsed", evaluated_once(parse))
-    return parsed.withColumn("elements", F.when(is_complete("_parsed"), F.expr("_parsed.value[0]"))).drop("_parsed")
+    return files.withColumn("elements", json_elements("json_text"))
 
 
 def route_points(routes: DataFrame, keep_empty: Sequence[str] | None = None) -> DataFrame:

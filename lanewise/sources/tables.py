@@ -15,7 +15,8 @@ from lanewise.plans.workspace import materialize
 from lanewise.schemas import TABLES
 from lanewise.sources.storage import Location
 
-SMALL_BYTES_PER_CORE = 8 << 20
+# Spark makes no splits below the first size. Below the second, another task costs more than it saves.
+MIN_SPLIT_BYTES, MIN_TASK_BYTES = 4 << 20, 128 << 10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,15 +29,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_file_archive(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with one row per delivered file.
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table whose texts cost far more to parse than to read.
 
-    Parsing such rows costs far more than reading them, so an archive too small to give every core a
-    split of its own is spread over the cores first.
+    A table that is too small to give every core a split of its own is first spread over the cores.
     """
-    files, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    is_small = Location(spark, table_path(data_dir, name)).size() < cores * SMALL_BYTES_PER_CORE
-    return files.repartition(cores, "file_name") if is_small else files
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    size = Location(spark, table_path(data_dir, name)).size()
+    tasks = min(cores, size // MIN_TASK_BYTES)
+    return rows.repartition(tasks, rows.columns[0]) if tasks > 1 and size < cores * MIN_SPLIT_BYTES else rows
 
 
 class Table(Protocol):

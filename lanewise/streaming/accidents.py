@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.accidents.enrich import identified_accidents
-from lanewise.accidents.loading import delivered_accidents, newest_delivery_first
+from lanewise.accidents.loading import delivered_accidents
 from lanewise.functions.clock import MINUTE, epoch_micros
 from lanewise.functions.traffic import is_severe
 from lanewise.operators.proximity import join_nearby
 from lanewise.operators.ranking import first_per_group
 from lanewise.plans.workspace import materialize
-from lanewise.sources.csv_files import RECORD_ORIGIN
+from lanewise.sources.csv_files import NEWEST_DELIVERY_FIRST, RECORD_ORIGIN
 from lanewise.sources.versioned import DEFAULT_BUCKETS, VersionedTable, hash_bucket
 from lanewise.streaming.jobs import BatchTable, MicroBatch, SettledStreamJob, StreamJob, with_event_time
 from lanewise.streaming.pings import SETTLING_PERIOD, first_arrivals, timely_pings
@@ -50,7 +50,7 @@ class DailyAccidentCounts:
             records.select("accident_id", "state", F.to_date("start_time").alias("date"), severe, *RECORD_ORIGIN)
         )
         before = self._versions.read_affected(delivered, buckets, batch.number)
-        after = materialize(first_per_group(before.unionByName(delivered), ["accident_id"], newest_delivery_first())).frame
+        after = materialize(first_per_group(before.unionByName(delivered), ["accident_id"], NEWEST_DELIVERY_FIRST)).frame
         added = after.selectExpr("state", "date", "1L AS accidents", "bigint(severe) AS severe")
         withdrawn = before.selectExpr("state", "date", "-1L", "bigint(-severe)")
         changes = self._summed(added, withdrawn).where("accidents != 0 OR severe != 0")

@@ -124,4 +124,4 @@ class LastPositions:
 
     @staticmethod
     def _latest(pings: DataFrame) -> DataFrame:
-        return first_per_group(pings, ["car_id"], [F.desc("ts"), F.desc("message_id")])
+        return first_per_group(pings, ["car_id"], ["ts DESC", "message_id DESC"])

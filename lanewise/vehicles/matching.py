@@ -42,7 +42,7 @@ def match_pings(pings: DataFrame, index: SegmentIndex, scope: Sequence[str] = ()
     Copies and resends of a ping collapse into the one that fits the road list best. Between equally
     close ones the lower segment wins, then the higher speed, then the lower ``ping_id``.
     """
-    ties = [F.desc_nulls_last("speed"), F.asc("ping_id")]
+    ties = ["speed DESC NULLS LAST", "ping_id"]
     return with_flags(index.nearest(located(pings), [*scope, "car_id", "ts"], ties))
 
 

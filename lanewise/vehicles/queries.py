@@ -18,13 +18,13 @@ from lanewise.plans.workspace import new_folder
 from lanewise.roads.history import delivered_limits
 from lanewise.sources.database import session_database_table
 from lanewise.sources.quarantine import quarantine
-from lanewise.sources.tables import ParquetTable, Table, read_table
+from lanewise.sources.tables import ParquetTable, Table, read_for_parsing, read_table
 from lanewise.sources.topics import FolderTopic
 from lanewise.vehicles import feed, matching, monitor, paths, points, tracks, violations
 
 
 def _pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "pings")
+    return read_for_parsing(spark, data_dir, "pings")
 
 
 def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,7 +240,7 @@ def encoded_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored message's ping fields and status."""
-    return decode_messages(read_table(spark, data_dir, "ping_messages")).select("message_id", "status", "car_id", "ts", "lat", "lon", "speed")
+    return decode_messages(read_for_parsing(spark, data_dir, "ping_messages")).select("message_id", "status", "car_id", "ts", "lat", "lon", "speed")
 
 
 def ping_republish(spark: SparkSession, data_dir: str) -> DataFrame:
