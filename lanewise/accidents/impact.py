@@ -11,6 +11,7 @@ from lanewise.functions.traffic import is_plausible, is_stopped
 from lanewise.operators.proximity import join_nearby
 from lanewise.operators.ranking import first_per_group
 from lanewise.plans.joins import join_lookup
+from lanewise.plans.parallel import side_by_side
 from lanewise.plans.workspace import materialize
 from lanewise.vehicles.tracks import car_tracks
 
@@ -24,13 +25,19 @@ def traffic_impact(accidents: DataFrame, pings: DataFrame, km: float = 0.2, minu
     The usual speed needs every ping ever made nearby. It is summed once per position, and only for
     the few positions where an accident was witnessed; the accident's own pings are then taken out.
     """
-    tracks = materialize(car_tracks(pings).where(is_plausible()).drop("ts")).frame
     reports = identified_accidents(accidents).selectExpr(
         "accident_id", "latitude AS site_lat", "longitude AS site_lon", "micros AS site_micros"
     )
-    earliest = first_per_group(reports, ["accident_id"], ["site_micros", *_SITE])
+    tracks, earliest = side_by_side(
+        pings.sparkSession,
+        [
+            lambda: materialize(car_tracks(pings).where(is_plausible()).drop("ts")).frame,
+            lambda: materialize(first_per_group(reports, ["accident_id"], ["site_micros", *_SITE])),
+        ],
+    )
+    events = earliest.reshaped(earliest.frame.select(*_EVENT).distinct())
     per_car = (
-        join_nearby(tracks, earliest.select(*_EVENT).distinct(), km, (0, minutes * MINUTE))
+        join_nearby(tracks, events, km, (0, minutes * MINUTE))
         .groupBy(*_EVENT, "car_id")
         .agg(F.count("*").alias("pings"), F.sum("speed").alias("speeds"), F.bool_or(is_stopped()).alias("stopped"))
     )
@@ -41,13 +48,13 @@ def traffic_impact(accidents: DataFrame, pings: DataFrame, km: float = 0.2, minu
             F.sum("pings").alias("pings"),
             F.sum("speeds").alias("speeds"),
         )
-    ).frame
+    )
     ever = (
-        join_nearby(tracks, during.select(*_SITE).distinct(), km)
+        join_nearby(tracks, during.reshaped(during.frame.select(*_SITE).distinct()), km)
         .groupBy(*_SITE)
         .agg(F.count("*").alias("all_pings"), F.sum("speed").alias("all_speeds"))
     )
-    return join_lookup(earliest, materialize(during.join(ever, _SITE)), _EVENT).selectExpr(
+    return join_lookup(earliest.frame, during.reshaped(during.frame.join(ever, _SITE)), _EVENT).selectExpr(
         "accident_id",
         "cars",
         "stopped_cars",

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,25 +13,19 @@ from lanewise.operators.proximity import join_nearby
 from lanewise.plans.joins import join_lookup
 from lanewise.plans.workspace import Stored, materialize
 
-EVENT = ("latitude", "longitude", "micros")
-_AXES = ("x", "y", "z")
+EVENT = ["latitude", "longitude", "micros"]
+_CELL = ["cube_x", "cube_y", "cube_z", "period"]
+_OTHER_CELL = [f"other_{name}" for name in _CELL]
 
 
-def with_lookalike_key(reports: DataFrame, spot: Sequence[str]) -> DataFrame:
-    """Add ``lookalikes``, a key shared by the ids that were reported at one and the same ``spot`` only.
+def with_own_id(reports: DataFrame) -> DataFrame:
+    """Add ``own_id`` to rows that are unique in id and spot: the id if it has several spots, else null.
 
-    Such ids are interchangeable in a spatial join, so it can handle them as one weighted row, however
-    many there are. An id with several spots keeps a key of its own and is marked ``scattered``.
-    ``reports`` must be unique in id and spot.
+    Ids that were reported at one and the same spot only are interchangeable in a spatial join. Grouped
+    by spot and ``own_id`` they become one weighted row, however many there are.
     """
-    several = reports.groupBy("accident_id").agg(F.expr("count(*) > 1 AS scattered")).where("scattered")
-    marked = join_lookup(reports, materialize(several), ["accident_id"], "left")
-    key = F.expr(f"if(scattered, 'id ' || accident_id, concat_ws(' ', {', '.join(spot)}))")
-    return marked.withColumns({"lookalikes": key, "scattered": F.isnotnull("scattered")})
-
-
-def _events(accidents: DataFrame) -> DataFrame:
-    return identified_accidents(accidents).select("accident_id", *EVENT).distinct()
+    several = reports.groupBy("accident_id").count().where("count > 1").selectExpr("accident_id", "accident_id AS own_id")
+    return join_lookup(reports, materialize(several), ["accident_id"], "left")
 
 
 def secondary_accidents(accidents: DataFrame, km: float = 1.0, minutes: tuple[int, int] = (10, 120)) -> DataFrame:
@@ -41,88 +33,93 @@ def secondary_accidents(accidents: DataFrame, km: float = 1.0, minutes: tuple[in
 
     Each comes with the number of accidents that it follows and with the closest of them in time.
     """
-    events = with_lookalike_key(materialize(_events(accidents)).frame, EVENT)
-    spots = materialize(
-        events.groupBy("lookalikes", "scattered", *EVENT).agg(F.count("*").alias("ids"), F.min("accident_id").alias("first_id"))
-    ).frame
-    earlier = spots.toDF("earlier", "earlier_scattered", "site_lat", "site_lon", "site_micros", "ids", "primary_id")
+    events = with_own_id(materialize(identified_accidents(accidents).select("accident_id", *EVENT).distinct()).frame)
+    spots = materialize(events.groupBy("own_id", *EVENT).agg(F.count("*").alias("ids"), F.min("accident_id").alias("first_id")))
+    earlier = spots.reshaped(spots.frame.toDF("earlier_own_id", "site_lat", "site_lon", "site_micros", "ids", "primary_id"))
     delay = (minutes[0] * MINUTE + 1, minutes[1] * MINUTE)
-    pairs = join_nearby(spots.drop("ids", "first_id"), earlier, km, delay).where("lookalikes != earlier")
-    # Only scattered ids can meet twice. All other pairs are summed up before the shuffle.
-    met = pairs.groupBy("lookalikes", F.expr("if(scattered OR earlier_scattered, earlier, NULL) AS repeatable")).agg(
+    pairs = join_nearby(spots.frame.drop("ids"), earlier, km, delay).where("first_id != primary_id")
+    follower = ["own_id", *[F.expr(f"if(own_id IS NULL, {name}, NULL) AS {name}") for name in EVENT]]
+    # Only ids with several spots can meet twice. All other pairs are summed up before the shuffle.
+    repeatable = F.expr("if(own_id IS NULL AND earlier_own_id IS NULL, NULL, primary_id) AS repeatable")
+    met = pairs.groupBy(*follower, repeatable).agg(
         F.sum("ids").alias("all_ids"),
         F.max("ids").alias("ids_once"),
         F.expr("min(struct(micros - site_micros AS gap, primary_id, distance_km)) AS closest"),
     )
-    followers = met.groupBy("lookalikes").agg(
-        F.expr("sum(if(repeatable IS NULL, all_ids, ids_once)) AS earlier_accidents"), F.min("closest").alias("closest")
+    followers = materialize(
+        met.groupBy("own_id", *EVENT).agg(
+            F.expr("sum(if(repeatable IS NULL, all_ids, ids_once)) AS earlier_accidents"), F.min("closest").alias("closest")
+        )
     )
-    described = followers.selectExpr(
-        "lookalikes", "earlier_accidents", "closest.primary_id", f"closest.gap / {MINUTE}D AS gap_minutes", "closest.distance_km"
+    by_spot = join_lookup(events.where("own_id IS NULL").drop("own_id"), followers, EVENT).drop("own_id")
+    by_id = followers.frame.where("own_id IS NOT NULL").withColumnRenamed("own_id", "accident_id")
+    return by_spot.unionByName(by_id).selectExpr(
+        "accident_id", "earlier_accidents", "closest.primary_id", f"closest.gap / {MINUTE}D AS gap_minutes", "closest.distance_km"
     )
-    found = join_lookup(events.select("accident_id", "lookalikes"), materialize(described), ["lookalikes"])
-    return found.drop("lookalikes").distinct()
 
 
 def duplicate_groups(accidents: DataFrame, km: float = 0.2, minutes: int = 10) -> DataFrame:
     """Group the ids that chains of reports at most ``km`` and ``minutes`` apart connect.
 
-    Reports are put into cells of space and time so small that all reports in one are linked. A cell
-    thus needs one edge per report, not one per pair, and neighbouring cells need a single link.
+    Reports are put into cells of space and time so small that all reports in one are linked. The graph
+    thus needs one edge from each report to its cell, not one per pair, and one edge between two cells.
     """
     gap, side_km = minutes * MINUTE, km / 1.74
-    axes = dict(zip(_AXES, space_coordinates("latitude", "longitude")))
-    placed = _events(accidents).withColumns({name: F.expr(axis) for name, axis in axes.items()})
-    numbers = [F.expr(f"floor({name} / {side_km}D)") for name in _AXES]
-    events = materialize(placed.withColumn("cell", F.concat_ws(" ", *numbers, interval_number("micros", gap)))).frame
+    in_space = [f"{value} AS {axis}" for axis, value in zip("xyz", space_coordinates("latitude", "longitude"))]
+    cube = {f"cube_{axis}": F.expr(f"floor({axis} / {side_km}D)") for axis in "xyz"}
+    reports = identified_accidents(accidents).selectExpr("accident_id", *EVENT, *in_space)
+    reports = reports.withColumns({**cube, "period": interval_number("micros", gap)})
     cells = materialize(
-        events.groupBy("cell").agg(
-            F.min("accident_id").alias("leader"),
-            F.expr("count(*) AS reports"),
-            F.expr("min(struct(micros, latitude, longitude)) AS first"),
-            F.expr("max(struct(micros, latitude, longitude)) AS last"),
-            *[F.expr(f"{bound}({name}) AS {bound}_{name}") for name in _AXES for bound in ("min", "max")],
+        reports.groupBy(*_CELL).agg(
+            F.count("*").alias("reports"),
+            *[F.min_by(name, "micros").alias(name) for name in EVENT],
+            *[F.max_by(name, "micros").alias(f"last_{name}") for name in EVENT],
+            *[F.expr(f"{bound}({axis}) AS {bound}_{axis}") for axis in "xyz" for bound in ("min", "max")],
         )
-    ).frame
-    crowded = materialize(cells.where("reports > 1").select("cell", "leader"))
-    inside = join_lookup(events, crowded, ["cell"]).selectExpr("accident_id AS src", "leader AS dst")
-    components = materialize(connected_components(inside.union(_links_between(cells, events, km, gap)))).frame
-    groups = components.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    grouped = join_lookup(components, materialize(groups), ["component"]).withColumnRenamed("node", "accident_id")
+    )
+    links = _linked_cells(cells, reports, km, gap)
+    crowded = cells.frame.where("reports > 1").select(*_CELL)
+    involved = materialize(crowded.union(links.select(*_CELL)).union(links.select(*_OTHER_CELL)).distinct())
+    cell, other_cell = (f"concat_ws(' ', 'cell', {', '.join(names)})" for names in (_CELL, _OTHER_CELL))
+    inside = join_lookup(reports, involved, _CELL).selectExpr("'id ' || accident_id AS src", f"{cell} AS dst")
+    components = connected_components(inside.union(links.selectExpr(cell, other_cell)))
+    members = components.where("startswith(node, 'id ')").selectExpr("substr(node, 4) AS accident_id", "component")
+    groups = members.groupBy("component").agg(F.min("accident_id").alias("group_id"), F.count("*").alias("group_size"))
     ids = accidents.select("accident_id").where("accident_id IS NOT NULL").distinct()
-    return ids.join(grouped, "accident_id", "left").selectExpr(
+    return ids.join(join_lookup(members, materialize(groups), ["component"]), "accident_id", "left").selectExpr(
         "accident_id", "coalesce(group_id, accident_id) AS group_id", "coalesce(group_size, 1) AS group_size"
     )
 
 
-def _links_between(cells: DataFrame, events: DataFrame, km: float, gap: int) -> DataFrame:
-    """Edges between the leaders of cells that hold a linked pair of reports.
+def _linked_cells(cells: Stored, reports: DataFrame, km: float, gap: int) -> DataFrame:
+    """The pairs of cells that hold a linked pair of reports.
 
-    Nearly all pairs of cells are settled by their bounds, or by the two reports closest in time.
+    Nearly all pairs of cells are settled by their bounds, or by their two reports closest in time.
     Only for the rest are the reports themselves searched, up to the first link of each.
     """
-    later = cells.selectExpr("*", "first.*")
-    earlier = cells.selectExpr(
-        "struct(*) AS other", "first.micros AS site_micros", "first.latitude AS site_lat", "first.longitude AS site_lon"
+    bounds = [f"{bound}_{axis} AS other_{bound}_{axis}" for axis in "xyz" for bound in ("min", "max")]
+    earlier = cells.frame.selectExpr(
+        *[f"{name} AS other_{name}" for name in _CELL],
+        *bounds,
+        "last_latitude AS site_lat",
+        "last_longitude AS site_lon",
+        "last_micros AS site_micros",
     )
-    box_gap = " + ".join(f"pow(greatest(min_{a} - other.max_{a}, other.min_{a} - max_{a}, 0), 2)" for a in _AXES)
-    possible = (
-        join_nearby(later, earlier, 3 * km, (0, 2 * gap))
-        .where(f"cell != other.cell AND micros - other.last.micros <= {gap}L AND sqrt({box_gap}) <= {km * (1 + 1e-9)}D")
-        .withColumn("apart", distance_km("latitude", "longitude", "other.last.latitude", "other.last.longitude"))
-        .selectExpr("cell", "other.cell AS other_cell", "leader AS src", "other.leader AS dst", f"apart <= {km}D AS linked")
+    box_gap = " + ".join(f"pow(greatest(min_{a} - other_max_{a}, other_min_{a} - max_{a}, 0), 2)" for a in "xyz")
+    is_another = " OR ".join(f"{name} != other_{name}" for name in _CELL)
+    neighbours = materialize(
+        join_nearby(cells.frame, cells.reshaped(earlier), 3 * km, (-gap, gap))
+        .where(f"({is_another}) AND period >= other_period AND sqrt({box_gap}) <= {km * (1 + 1e-9)}D")
+        .selectExpr(*_CELL, *_OTHER_CELL, f"distance_km <= {km}D AS linked"),
+        unsettled=F.expr("count_if(NOT linked)"),
     )
-    neighbours = materialize(possible, unsettled=F.expr("count_if(NOT linked)"))
-    links = neighbours.frame.where("linked").select("src", "dst")
+    settled = neighbours.frame.where("linked").drop("linked")
     if not neighbours.metrics["unsettled"]:
-        return links
-    return links.union(_search_reports(materialize(neighbours.frame.where("NOT linked")), events, km, gap))
-
-
-def _search_reports(unsettled: Stored, events: DataFrame, km: float, gap: int) -> DataFrame:
-    spots = events.select("cell", *EVENT).distinct()
-    others = spots.toDF("site_cell", "site_lat", "site_lon", "site_micros")
-    is_linked = F.expr(f"other_cell = site_cell AND abs(micros - site_micros) <= {gap}L") & (
-        distance_km("latitude", "longitude", "site_lat", "site_lon") <= km
-    )
-    return join_lookup(spots, unsettled, ["cell"]).join(others, is_linked, "left_semi").select("src", "dst")
+        return settled
+    spots = reports.select(*_CELL, *EVENT).distinct()
+    others = spots.toDF(*[f"site_{name}" for name in _CELL], "site_lat", "site_lon", "site_micros")
+    in_other_cell = " AND ".join(f"other_{name} = site_{name}" for name in _CELL)
+    is_close = distance_km("latitude", "longitude", "site_lat", "site_lon") <= km
+    searched = join_lookup(spots, neighbours.reshaped(neighbours.frame.where("NOT linked")), _CELL)
+    found = searched.join(others, F.expr(f"{in_other_cell} AND abs(micros - site_micros) <= {gap}L") & is_close, "left_semi")
+    return settled.union(materialize(found.select(*_CELL, *_OTHER_CELL).distinct()).frame)

@@ -35,7 +35,11 @@ def plain_decimal(number: str) -> Column:
 
 
 def _escaped(text: str, special: str) -> Column:
-    return F.regexp_replace(F.translate(text, "\r\n", "  "), f"[{special}]", r"\\$0")
+    """The text on one line, with a backslash before each of the ``special`` characters."""
+    escaped = F.col(text)
+    for found, written in (("\r", " "), ("\n", " "), *((character, f"\\{character}") for character in special)):
+        escaped = F.replace(escaped, F.lit(found), F.lit(written))
+    return escaped
 
 
 def _tag(key: str) -> Column:
@@ -45,7 +49,7 @@ def _tag(key: str) -> Column:
 def _field(key: str, data_type: DataType) -> Column:
     name = f"fields.{quoted(key)}"
     if isinstance(data_type, StringType):
-        value = F.concat(F.lit('"'), _escaped(name, r'"\\'), F.lit('"'))
+        value = F.concat(F.lit('"'), _escaped(name, '\\"'), F.lit('"'))
     elif isinstance(data_type, IntegralType):
         value = F.concat(F.col(name).cast("string"), F.lit("i"))
     elif isinstance(data_type, BooleanType):

@@ -71,15 +71,15 @@ def detect_incidents(matched: DataFrame, accidents: DataFrame) -> DataFrame:
             F.max("deviations").alias("score"),
             F.min("slowest").alias("slowest"),
         )
-    ).frame
-    sites = incidents.selectExpr("road_id", "run", "slowest.latitude AS site_lat", "slowest.longitude AS site_lon", "slowest.micros AS site_micros")
+    )
+    sites = incidents.frame.selectExpr("road_id", "run", "slowest.latitude AS site_lat", "slowest.longitude AS site_lon", "slowest.micros AS site_micros")
     reports = identified_accidents(accidents).select("accident_id", "latitude", "longitude", "micros")
     explained = (
-        join_nearby(reports, sites, REPORT_KM, (-REPORT_LEAD[1], -REPORT_LEAD[0]))
+        join_nearby(reports, incidents.reshaped(sites), REPORT_KM, (-REPORT_LEAD[1], -REPORT_LEAD[0]))
         .groupBy("road_id", "run")
         .agg(F.expr("min(struct(distance_km, accident_id)).accident_id AS accident_id"))
     )
-    return incidents.join(explained, ["road_id", "run"], "left").select(
+    return incidents.frame.join(explained, ["road_id", "run"], "left").select(
         "road_id",
         from_epoch_micros(f"earliest * {PERIOD}L").alias("start_time"),
         from_epoch_micros(f"(latest + 1) * {PERIOD}L").alias("end_time"),

@@ -44,6 +44,9 @@ BRANCHING = 24
 ROUNDING_KM = 1e-3
 
 _AXIS_BITS = _WHOLE_GLOBE = 18
+_POSITION = ("latitude", "longitude")
+_SIDES = {"south": "min", "north": "max", "west": "min", "east": "max"}
+_PER_REGION = "PARTITION BY _parent, _cell"
 _END_AXES = tuple(f"{end}_{axis}" for end in "ab" for axis in "xyz")
 
 
@@ -89,28 +92,28 @@ class SegmentIndex:
         self._located = self._distinct = materialize(self._distinct).frame
         return self
 
-    def candidates(self, positions: DataFrame) -> DataFrame:
-        """Pair each position with the few segments that can be its nearest, scored in ``avg_distance``."""
-        keyed = positions.selectExpr("*", f"{_cell('latitude', 'longitude')} AS _cell", *_in_space("_", "latitude", "longitude"))
-        shortlist = positions.sparkSession.sql(
-            self._shortlist_sql(shuffle_partitions(positions.sparkSession)),
-            positions=keyed,
-            located=self._located,
-            segments=self._distinct,
-        )
-        pairs = join_lookup(keyed, materialize(shortlist), ["_cell"])
+    def candidates(self, positions: DataFrame, coverage: DataFrame | None = None) -> DataFrame:
+        """Pair each position with the few segments that can be its nearest, scored in ``avg_distance``.
+
+        The positions are read twice. If they are costly to compute, ``coverage`` can give cheaper rows
+        for the first pass that include all of their places, such as the pings before deduplication.
+        """
+        cell = f"{_cell(*_POSITION)} AS _cell"
+        shortlist = materialize(self._shortlist((positions if coverage is None else coverage).selectExpr(*_POSITION, cell)))
+        pairs = join_lookup(positions.selectExpr("*", cell, *_in_space("_", *_POSITION)), shortlist, ["_cell"])
         if self._depth == 1:
             # Straight lines need no trigonometry, and rule out most of a shortlist before it is scored.
             pairs = pairs.where(f"{_chords('_', '')} <= {_chords('_', 'rival_')} + margin")
-        scored = pairs.selectExpr(*positions.columns, *ATTRIBUTES, f"{segment_score_sql('latitude', 'longitude', *ENDS)} AS avg_distance")
+        score = f"{segment_score_sql(*_POSITION, *ENDS)} AS avg_distance"
+        scored = pairs.selectExpr(*positions.columns, *ATTRIBUTES, score)
         return scored if self._max_km is None else scored.where(f"avg_distance <= {self._max_km}D")
 
-    def nearest(self, positions: DataFrame, keys: Sequence[str], ties: Sequence[str] = ()) -> DataFrame:
+    def nearest(self, positions: DataFrame, keys: Sequence[str], ties: Sequence[str] = (), coverage: DataFrame | None = None) -> DataFrame:
         """For each value of ``keys``, the closest pair of position and segment.
 
         Equally close pairs are ranked by the segment's id, limit and name, and then by ``ties``.
         """
-        return first_per_group(self.candidates(positions), keys, ["avg_distance", *SEGMENT_ORDER, *ties])
+        return first_per_group(self.candidates(positions, coverage), keys, ["avg_distance", *SEGMENT_ORDER, *ties])
 
     def _without_copies(self) -> DataFrame:
         """Of the segments that share their ends, only those that can win a tie."""
@@ -119,46 +122,45 @@ class SegmentIndex:
         roads = first_per_group(self._located, [*ENDS, "road_id"], SEGMENT_ORDER)
         return top_per_group(roads, ENDS, SEGMENT_ORDER, self._depth, "_rank").drop("_rank")
 
-    def _shortlist_sql(self, tasks: int) -> str:
-        """The whole descent as one statement, with one step per level and a last one for cells and segments."""
-        steps = [f"cells AS (SELECT _cell, {_bounds('', 'latitude', 'longitude')} FROM {{positions}} GROUP BY _cell)"]
-        for wider, level in zip((_WHOLE_GLOBE, *self._levels), (*self._levels, 0)):
-            steps += [
-                f"regions_{level} AS ({_regions_sql(level, wider, tasks)})",
-                f"groups_{level} AS ({_groups_sql(level, wider)})",
-                f"pairs_{level} AS ({self._pruned_sql(level, wider)})",
-            ]
-        rival = ", ".join(f"first({axis}) OVER best_first AS rival_{axis}" for axis in _END_AXES)
+    def _shortlist(self, keyed: DataFrame) -> DataFrame:
+        """Descend through the region levels to cells and single segments. Each row names its cell's best as rival."""
+        cells = keyed.groupBy("_cell").agg(*_bounds("", *_POSITION))
+        pairs, wider = None, _WHOLE_GLOBE
+        for level in (*self._levels, 0):
+            groups = _within_reach(self._groups(level), pairs, wider)
+            pairs, wider = self._prune(_regions(cells, level, wider).join(groups, "_parent"), level), level
+        best_first = f"OVER ({_PER_REGION} ORDER BY most ROWS UNBOUNDED PRECEDING)"
+        rival = [f"first({axis}) {best_first} AS rival_{axis}" for axis in _END_AXES]
         # A great circle of length d is at most d**3 / (24 R**2) longer than the straight line.
         margin = f"pow(2 * enough, 3) / {24 * EARTH_RADIUS_KM**2}D + {ROUNDING_KM}D AS margin"
-        return f"""
-            WITH {", ".join(steps)}
-            SELECT _cell, {", ".join((*ATTRIBUTES, *ENDS, *_END_AXES))}, {rival}, {margin}
-            FROM pairs_0 WINDOW best_first AS (PARTITION BY _parent, _cell ORDER BY most ROWS UNBOUNDED PRECEDING)"""
-
-    def _pruned_sql(self, level: int, wider: int) -> str:
-        """Pair regions with groups, and drop the groups that are farther than ``depth`` other roads surely are.
-
-        Both sides are partitioned by the wider region, so the pairs are never shuffled. The top level,
-        which has no wider region, was chosen to hold about ``MAX_TOP_GROUPS`` groups at most.
-        """
-        hint = "BROADCAST" if wider == _WHOLE_GLOBE else "MERGE"
+        return pairs.selectExpr("_cell", *ATTRIBUTES, *ENDS, *_END_AXES, *rival, margin)
+
+    def _groups(self, level: int) -> DataFrame:
+        """The segments grouped by the regions of their two ends, with one id of each group; at level 0, singly."""
+        if not level:
+            ends = (*_in_space("a_", *ENDS[:2]), *_in_space("b_", *ENDS[2:]))
+            return self._distinct.selectExpr("*", *ends, "0D AS a_reach", "0D AS b_reach")
+        keys = [F.expr(f"{_region(cell, level)} AS {cell}") for cell in ("a_cell", "b_cell")]
+        bounds = (*_bounds("a_", *ENDS[:2]), *_bounds("b_", *ENDS[2:]))
+        boxes = self._located.groupBy(*keys).agg(F.expr("min(road_id) AS road_id"), *bounds)
+        return boxes.selectExpr("a_cell", "b_cell", "road_id", *_ball("a_"), *_ball("b_"))
+
+    def _prune(self, pairs: DataFrame, level: int) -> DataFrame:
+        """Drop the groups that are farther from all of a region than ``depth`` other roads surely are."""
+        score = f"({_arc('', 'a_')} + {_arc('', 'b_')}) / 2"
         slack = f"(reach + (a_reach + b_reach) / 2 + {ROUNDING_KM}D)"
-        pairs = f"""
-            SELECT *, score - slack AS least, score + slack AS most
-            FROM (SELECT /*+ {hint}(g) */ *, ({_arc('', 'a_')} + {_arc('', 'b_')}) / 2 AS score, {slack} AS slack
-                  FROM regions_{level} JOIN groups_{level} g USING (_parent))"""
+        bounded = pairs.selectExpr("*", f"{score} - {slack} AS least", f"{score} + {slack} AS most")
         if self._max_km is not None:
-            pairs = f"SELECT * FROM ({pairs}) WHERE least <= {self._max_km}D"
-        region, sure = "PARTITION BY _parent, _cell", "most"
+            bounded = bounded.where(f"least <= {self._max_km}D")
+        sure = "most"
         if self._depth > 1:
-            pairs = f"SELECT *, min(most) OVER ({region}, road_id) AS road_most FROM ({pairs})"
-            pairs = f"SELECT *, dense_rank() OVER ({region} ORDER BY road_most, road_id) AS place FROM ({pairs})"
+            bounded = bounded.selectExpr("*", f"min(most) OVER ({_PER_REGION}, road_id) AS road_most")
+            bounded = bounded.selectExpr("*", f"dense_rank() OVER ({_PER_REGION} ORDER BY road_most, road_id) AS place")
             sure = f"if(place = {self._depth}, most, NULL)"
         tolerance = self._tolerance if self._tolerance and not level else Tolerance(1, 0)
-        return f"""
-            SELECT * FROM (SELECT *, min({sure}) OVER ({region}) AS enough FROM ({pairs}))
-            WHERE enough IS NULL OR most = enough OR least * {tolerance.factor}D + {tolerance.km}D <= enough"""
+        return bounded.selectExpr("*", f"min({sure}) OVER ({_PER_REGION}) AS enough").where(
+            f"enough IS NULL OR most = enough OR least * {tolerance.factor}D + {tolerance.km}D <= enough"
+        )
 
 
 def _choose_levels(located: DataFrame) -> list[int]:
@@ -178,28 +180,27 @@ def _choose_levels(located: DataFrame) -> list[int]:
     return levels
 
 
-def _regions_sql(level: int, wider: int, tasks: int) -> str:
-    """The boxes around the positions in each region. A fixed number of tasks keeps the pairing parallel."""
-    merged = "min(south) AS south, max(north) AS north, min(west) AS west, max(east) AS east"
-    boxes = f"(SELECT {_region('_cell', level)} AS _cell, {merged} FROM cells GROUP BY 1)" if level else "cells"
-    key = "_cell" if wider == _WHOLE_GLOBE else "_parent"
-    return f"SELECT /*+ REPARTITION({tasks}, {key}) */ _cell, {_region('_cell', wider)} AS _parent, {_ball('')} FROM {boxes}"
-
+def _regions(cells: DataFrame, level: int, wider: int) -> DataFrame:
+    """The boxes around each region's positions, partitioned so that their pairs with groups need no shuffle.
 
-def _groups_sql(level: int, wider: int) -> str:
-    """The segments, grouped by the regions of their ends, for each wider region that still considers them."""
+    The number of tasks is fixed, because adaptive execution would size them by these few rows and
+    not by the many pairs that they turn into.
+    """
     if level:
-        keys = ", ".join(f"{_region(f'{end}_cell', level)} AS {end}_cell" for end in "ab")
-        bounds = ", ".join(_bounds(f"{end}_", f"{end}_lat", f"{end}_lon") for end in "ab")
-        boxes = f"SELECT {keys}, min(road_id) AS road_id, {bounds} FROM {{located}} GROUP BY 1, 2"
-        groups = f"SELECT a_cell, b_cell, road_id, {_ball('a_')}, {_ball('b_')} FROM ({boxes})"
-    else:
-        ends = ", ".join((*_in_space("a_", "a_lat", "a_lon"), *_in_space("b_", "b_lat", "b_lon")))
-        groups = f"SELECT *, {ends}, 0D AS a_reach, 0D AS b_reach FROM {{segments}}"
-    if wider == _WHOLE_GLOBE:
-        return f"SELECT *, {_region('a_cell', wider)} AS _parent FROM ({groups})"
-    inside = " AND ".join(f"p.{end}_cell = {_region(f'g.{end}_cell', wider)}" for end in "ab")
-    return f"SELECT g.*, p._cell AS _parent FROM pairs_{wider} p JOIN ({groups}) g ON {inside}"
+        merged = [F.expr(f"{bound}({side}) AS {side}") for side, bound in _SIDES.items()]
+        cells = cells.groupBy(F.expr(f"{_region('_cell', level)} AS _cell")).agg(*merged)
+    regions = cells.selectExpr("_cell", f"{_region('_cell', wider)} AS _parent", *_ball(""))
+    return regions.repartition(shuffle_partitions(cells.sparkSession), "_cell" if wider == _WHOLE_GLOBE else "_parent")
+
+
+def _within_reach(groups: DataFrame, pairs: DataFrame | None, wider: int) -> DataFrame:
+    """The groups that each wider region, named in ``_parent``, still has to consider."""
+    if pairs is None:
+        # The top level was chosen to hold about MAX_TOP_GROUPS groups at most.
+        return F.broadcast(groups.selectExpr("*", f"{_region('a_cell', wider)} AS _parent"))
+    parents = pairs.selectExpr("_cell AS _parent", "a_cell AS a_parent", "b_cell AS b_parent")
+    inside = f"a_parent = {_region('a_cell', wider)} AND b_parent = {_region('b_cell', wider)}"
+    return parents.join(groups, F.expr(inside)).hint("merge")
 
 
 def _cell(lat: str, lon: str) -> str:
@@ -213,20 +214,22 @@ def _region(cell: str, level: int) -> str:
     return f"({cell} & {(axis << _AXIS_BITS) | axis}L)"
 
 
-def _bounds(prefix: str, lat: str, lon: str) -> str:
-    return f"min({lat}) AS {prefix}south, max({lat}) AS {prefix}north, min({lon}) AS {prefix}west, max({lon}) AS {prefix}east"
+def _bounds(prefix: str, lat: str, lon: str) -> list[Column]:
+    """Aggregates for the sides of the box around some positions."""
+    axes = (lat, lat, lon, lon)
+    return [F.expr(f"{bound}({axis}) AS {prefix}{side}") for (side, bound), axis in zip(_SIDES.items(), axes)]
 
 
 def _in_space(prefix: str, lat: str, lon: str) -> list[str]:
     return [f"{value} AS {prefix}{axis}" for axis, value in zip("xyz", space_coordinates(lat, lon))]
 
 
-def _ball(prefix: str) -> str:
+def _ball(prefix: str) -> list[str]:
     """The centre of a box in space, and the ``reach`` in km from there to its farthest point."""
-    south, north, west, east = (f"{prefix}{side}" for side in ("south", "north", "west", "east"))
+    south, north, west, east = (f"{prefix}{side}" for side in _SIDES)
     widest = f"cos(radians(greatest({south}, -{north}, 0)))"
     reach = f"hypot({north} - {south}, ({east} - {west}) * {widest}) * {KM_PER_DEGREE / 2}D AS {prefix}reach"
-    return ", ".join((*_in_space(prefix, f"({south} + {north}) / 2", f"({west} + {east}) / 2"), reach))
+    return [*_in_space(prefix, f"({south} + {north}) / 2", f"({west} + {east}) / 2"), reach]
 
 
 def _chord(one: str, other: str) -> str:

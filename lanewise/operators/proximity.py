@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.clock import interval_number
-from lanewise.functions.geo import distance_km, space_coordinates
+from lanewise.functions.geo import KM_PER_DEGREE, distance_km, space_coordinates
 from lanewise.plans.joins import join_lookup
-from lanewise.plans.workspace import materialize
+from lanewise.plans.workspace import Stored
 
-CUBE_RADII = 3
+# A cube's side in search radii, and a period in lengths of the time range. Time thins out the
+# candidates, so a timed join can afford wider cubes and repeat its sites less often.
+CUBE_RADII, TIMED_CUBE_RADII, PERIOD_SPANS = 3, 6, 3
 _AXES = ("_x", "_y", "_z")
 
 
@@ -34,26 +36,27 @@ def with_cubes_in_reach(rows: DataFrame, lat: str, lon: str, km: float, side_km:
     return rows.withColumn("_cube", F.xxhash64(*_AXES)).drop(*_AXES)
 
 
-def join_nearby(points: DataFrame, sites: DataFrame, km: float, delay: tuple[int, int] | None = None) -> DataFrame:
+def join_nearby(points: DataFrame, sites: Stored, km: float, delay: tuple[int, int] | None = None) -> DataFrame:
     """Pair points with the sites at most ``km`` away, giving their ``distance_km``.
 
     Points have ``latitude`` and ``longitude``, sites ``site_lat`` and ``site_lon``. With ``delay``, a
     point's ``micros`` must also follow the site's ``site_micros`` by that range of microseconds, both
-    ends included. Sites are repeated for a few cubes each, so they should be the smaller side, and
-    callers collapse rows that share a position first.
+    ends included. A site is repeated for three to five grid keys on average and 16 at most, so the
+    sites should be the smaller side. Callers collapse rows that share a position first.
     """
-    side_km = CUBE_RADII * km
-    points = with_cube(points, "latitude", "longitude", side_km)
-    sites = with_cubes_in_reach(sites, "site_lat", "site_lon", km, side_km)
+    radii = CUBE_RADII if delay is None else TIMED_CUBE_RADII
+    points = with_cube(points, "latitude", "longitude", radii * km)
+    keyed, copies = with_cubes_in_reach(sites.frame, "site_lat", "site_lon", km, radii * km), (1 + 2 / radii) ** 3
+    in_time = "true"
     if delay is not None:
-        least, most = delay
-        period = max(2 * (most - least), 1)
+        period = max(PERIOD_SPANS * (delay[1] - delay[0]), 1)
         first, last = (interval_number(f"site_micros + {bound}L", period) for bound in delay)
         points = points.withColumn("_cube", F.xxhash64("_cube", interval_number("micros", period)))
-        sites = sites.withColumn("_period", F.explode(F.sequence(first, last)))
-        sites = sites.withColumn("_cube", F.xxhash64("_cube", "_period")).drop("_period")
-    pairs = join_lookup(points, materialize(sites), ["_cube"]).drop("_cube")
-    if delay is not None:
-        pairs = pairs.where(f"micros - site_micros BETWEEN {least}L AND {most}L")
-    measured = pairs.withColumn("distance_km", distance_km("latitude", "longitude", "site_lat", "site_lon"))
+        keyed = keyed.withColumn("_period", F.explode(F.sequence(first, last)))
+        keyed, copies = keyed.withColumn("_cube", F.xxhash64("_cube", "_period")).drop("_period"), copies * (1 + 1 / PERIOD_SPANS)
+        in_time = f"micros - site_micros BETWEEN {delay[0]}L AND {delay[1]}L"
+    pairs = join_lookup(points, sites.reshaped(keyed, copies), ["_cube"]).drop("_cube")
+    # The difference in latitude alone rules out most pairs, and needs no trigonometry.
+    plausible = pairs.where(f"{in_time} AND abs(latitude - site_lat) <= {km * (1 + 1e-9) / KM_PER_DEGREE}D")
+    measured = plausible.withColumn("distance_km", distance_km("latitude", "longitude", "site_lat", "site_lon"))
     return measured.where(f"distance_km <= {km}D")

@@ -10,16 +10,17 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from lanewise.functions.parsing import quoted
 from lanewise.sources.storage import OwnedFolder
 
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false", "parquet.enable.dictionary": "false"}
 _scope: ContextVar[list[OwnedFolder] | None] = ContextVar("lanewise_scratch_scope", default=None)
 
 
@@ -50,19 +51,24 @@ class Stored:
     metrics: dict[str, Any]
     folder: OwnedFolder
 
+    def reshaped(self, frame: DataFrame, growth: float = 1) -> Stored:
+        """A frame derived from this one that is known to be no more than about ``growth`` times as large."""
+        return replace(self, frame=frame, size=int(self.size * growth))
+
     def discard(self) -> None:
         """Free the storage early; ``frame`` cannot be used afterwards."""
         self.folder.discard()
 
 
-def _row_size(frame: DataFrame) -> str:
-    sizes = [str(8 * (len(frame.columns) + 1))]
-    for field in frame.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            sizes.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
-        elif not isinstance(field.dataType, AtomicType):
-            sizes.append(f"coalesce(4 * length(string({quoted(field.name)})), 0)")
-    return " + ".join(sizes)
+def _size_sql(value: str, data_type: DataType) -> str:
+    """SQL for the bytes that a value takes in one of Spark's uncompressed rows."""
+    if isinstance(data_type, StructType):
+        return " + ".join(["8", *(_size_sql(f"{value}{'.' if value else ''}{quoted(item.name)}", item.dataType) for item in data_type)])
+    if isinstance(data_type, (StringType, BinaryType)):
+        return f"16 + coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, ArrayType):
+        return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {_size_sql('item', data_type.elementType)}), 8)"
+    return "8"
 
 
 def materialize(frame: DataFrame, **metrics: Column) -> Stored:
@@ -76,9 +82,9 @@ def materialize(frame: DataFrame, **metrics: Column) -> Stored:
     frame.observe(
         observation,
         F.expr("count(*) AS _rows"),
-        F.expr(f"coalesce(sum({_row_size(frame)}), 0) AS _size"),
+        F.expr(f"coalesce(sum({_size_sql('', frame.schema)}), 0) AS _size"),
         *[metric.alias(name) for name, metric in metrics.items()],
-    ).write.parquet(folder.path, mode="append")
+    ).write.options(**_WRITE_OPTIONS).parquet(folder.path, mode="append")
     observed = dict(observation.get)
     stored = spark.read.schema(frame.schema).parquet(folder.path)
     return Stored(stored, observed.pop("_rows"), observed.pop("_size"), observed, folder)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.accidents.enrich import located_accidents
-from lanewise.accidents.related import with_lookalike_key
+from lanewise.accidents.related import with_own_id
 from lanewise.functions.geo import degrees, is_valid_position, located
 from lanewise.functions.traffic import is_severe, is_speeding, is_stopped
 from lanewise.operators.nearest import SegmentIndex
 from lanewise.operators.proximity import join_nearby
+from lanewise.plans.parallel import side_by_side
 from lanewise.plans.workspace import materialize
 from lanewise.sources.route_json import parse_routes, route_points
 from lanewise.vehicles.tracks import POSITION, step_km
@@ -60,19 +61,15 @@ def accident_exposure(files: DataFrame, accidents: DataFrame, km: float = 0.1) -
         located_accidents(accidents)
         .where("accident_id IS NOT NULL")
         .groupBy("accident_id", *POSITION)
-        .agg((F.count_if(is_severe()) > 0).alias("is_severe"), F.max("start_time").alias("last_accident"))
-    )
-    spots = (
-        with_lookalike_key(materialize(reports).frame, POSITION)
-        .groupBy("lookalikes", *POSITION)
-        .agg(F.count("*").alias("accidents"), F.count_if("is_severe").alias("severe"), F.max("last_accident").alias("last_accident"))
-    )
-    sites = valid_route_points(files).selectExpr("file_name", "latitude AS site_lat", "longitude AS site_lon")
-    figures = ("accidents", "severe", "last_accident")
-    passed = join_nearby(spots, sites, km).groupBy("file_name", "lookalikes").agg(*[F.max(name).alias(name) for name in figures])
-    readable = parse_routes(files).where("elements IS NOT NULL").selectExpr("file_name", "0L AS accidents", "0L AS severe")
-    return (
-        passed.unionByName(readable, allowMissingColumns=True)
-        .groupBy("file_name")
-        .agg(F.sum("accidents").alias("accidents"), F.sum("severe").alias("severe"), F.max("last_accident").alias("last_accident"))
+        .agg(F.max(F.when(is_severe(), 1).otherwise(0)).alias("severe"), F.max("start_time").alias("last_accident"))
     )
+    routes = parse_routes(files).where("elements IS NOT NULL")
+    points = located(route_points(routes)).selectExpr("file_name", "latitude AS site_lat", "longitude AS site_lon")
+    marked, sites = side_by_side(files.sparkSession, [lambda: with_own_id(materialize(reports).frame), lambda: materialize(points)])
+    totals = [F.sum("severe").alias("severe"), F.max("last_accident").alias("last_accident")]
+    spots = marked.groupBy("own_id", *POSITION).agg(F.count("*").alias("accidents"), *totals)
+    spot = [F.expr(f"if(own_id IS NULL, {axis}, NULL) AS {axis}") for axis in POSITION]
+    once = [F.max(name).alias(name) for name in ("accidents", "severe", "last_accident")]
+    passed = join_nearby(spots, sites, km).groupBy("file_name", "own_id", *spot).agg(*once)
+    every_route = routes.selectExpr("file_name", "0L AS accidents", "0L AS severe")
+    return passed.unionByName(every_route, allowMissingColumns=True).groupBy("file_name").agg(F.sum("accidents").alias("accidents"), *totals)

@@ -16,7 +16,7 @@ from lanewise.schemas import TABLES
 from lanewise.sources.storage import Location
 
 # Spark makes no splits below the first size. Below the second, another task costs more than it saves.
-MIN_SPLIT_BYTES, MIN_TASK_BYTES = 4 << 20, 128 << 10
+MIN_SPLIT_BYTES, MIN_TASK_BYTES = 4 << 20, 48 << 10
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -91,7 +91,8 @@ class AccidentWarnings:
         first_ping, newest = batch.rows.agg(F.min(F.when(F.isnull("accident_id"), epoch_micros("ts"))), F.max(epoch_micros("ts"))).first()
         if first_ping is not None:
             pings = first_arrivals(batch.rows.where("accident_id IS NULL").drop("accident_id"))
-            meetings = join_nearby(pings, sites.where(F.col("site_micros") >= first_ping - WARNING_TIME), WARNING_KM, (0, WARNING_TIME))
+            recent = materialize(sites.where(F.col("site_micros") >= first_ping - WARNING_TIME))
+            meetings = join_nearby(pings, recent, WARNING_KM, (0, WARNING_TIME))
             warnings = meetings.groupBy("accident_id", "car_id").agg(
                 F.min("ts").alias("first_ts"), F.count_distinct("micros").alias("pings"), F.min("distance_km").alias("closest_km")
             )

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from lanewise import schemas
 from lanewise.functions.geo import degrees, is_valid_position
+from lanewise.functions.parsing import evaluated_once
 from lanewise.operators.ranking import first_per_group
-from lanewise.plans.parallel import side_by_side
-from lanewise.plans.workspace import materialize
 from lanewise.streaming.jobs import BatchTable, MicroBatch, StreamJob, with_event_time
 from lanewise.vehicles.tracks import timed
 
@@ -17,7 +16,7 @@ CLOCK_TOLERANCE = "10 minutes"
 # The newest time seen may be one tolerance ahead of the arrivals, and a later ping one tolerance behind.
 WATERMARK_DELAY = "20 minutes 1 second"
 SETTLING_PERIOD = "1 minute"
-PING_FIELDS = ("ping_id", "received_at", "car_id", "ts", "lat", "lon", "speed")
+_NOT_IN_A_CLAIM = ("ping_id", "received_at", "lat", "lon", "speed", "defect")
 
 
 def defect() -> Column:
@@ -44,9 +43,9 @@ def first_arrivals(settled: DataFrame) -> DataFrame:
 class PingCleaner:
     """Passes each ping once, as soon as it arrives: to ``clean``, or with a ``status`` to ``diverted``.
 
-    One streaming aggregation remembers two things for twenty minutes of event time: every ping seen,
-    to drop copies, and the first ping of every car and time, to recognise resends. Unlike
-    ``dropDuplicates``, it combines rows before the shuffle and is exact about which ping came first.
+    One streaming aggregation remembers two kinds of entries for twenty minutes of event time: every
+    ping, to drop copies, and every car and time that a good ping has claimed, to recognise resends.
+    Unlike ``dropDuplicates``, it combines rows before the shuffle and lets us choose which ping wins.
     """
 
     def __init__(self, folder: str):
@@ -54,19 +53,21 @@ class PingCleaner:
         self._diverted = BatchTable(f"{folder}/diverted", f"{schemas.PINGS}, status string")
 
     def job(self, pings: DataFrame, checkpoint: str) -> StreamJob:
-        as_ping = f"struct(struct({', '.join(PING_FIELDS)}, defect) AS ping, bigint(NULL) AS car, received_at AS time)"
-        as_claim = "if(defect IS NULL, struct(NULL AS ping, car_id AS car, ts AS time), NULL)"
-        entries = (
-            pings.withColumn("defect", defect())
-            .selectExpr("struct(received_at, ping_id) AS arrival", f"inline(array_compact(array({as_ping}, {as_claim})))")
-            .withColumn("batch_time", F.current_timestamp())
+        judged = pings.withColumn("defect", evaluated_once(defect()))
+        entries = judged.selectExpr("*", "explode(if(defect IS NULL, array(false, true), array(false))) AS is_claim").selectExpr(
+            "car_id",
+            "ts",
+            *[f"if(is_claim, NULL, {name}) AS {name}" for name in _NOT_IN_A_CLAIM],
+            "if(is_claim, ts, received_at) AS time",
+            "current_timestamp() AS batch_time",
         )
         remembered = (
             with_event_time(entries, "time", WATERMARK_DELAY)
-            .groupBy("ping", "car", "time", "event_time")
-            .agg(F.expr("min(arrival).ping_id AS first_id"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
+            .groupBy("event_time", "car_id", "ts", *_NOT_IN_A_CLAIM)
+            .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
         )
-        return StreamJob(remembered.drop("event_time"), self._route, checkpoint, output_mode="update")
+        new_pings_and_old_claims = remembered.where("is_new = (ping_id IS NOT NULL)").drop("event_time", "is_new")
+        return StreamJob(new_pings_and_old_claims, self._route, checkpoint, output_mode="update")
 
     def read_clean(self, spark: SparkSession) -> DataFrame:
         return self._clean.read(spark)
@@ -75,12 +76,10 @@ class PingCleaner:
         return self._diverted.read(spark)
 
     def _route(self, batch: MicroBatch) -> None:
-        new = batch.rows.where("ping IS NOT NULL AND is_new").select("ping.*")
-        firsts = batch.rows.where("ping IS NULL").selectExpr("first_id AS ping_id", "true AS is_first")
-        status = F.expr("coalesce(defect, if(is_first, 'kept', 'resend'))")
-        routed = materialize(new.join(firsts, "ping_id", "left").withColumn("status", status)).frame
-        jobs = [
-            lambda: self._clean.write(routed.where("status = 'kept'"), batch.number),
-            lambda: self._diverted.write(routed.where("status != 'kept'"), batch.number),
-        ]
-        side_by_side(routed.sparkSession, jobs)
+        """A claim from an earlier batch has no arrival time, sorts first and so makes all new pings resends."""
+        spark, good = batch.rows.sparkSession, batch.rows.where("defect IS NULL")
+        firsts = first_per_group(good, ["car_id", "ts"], ["received_at NULLS FIRST", "ping_id"])
+        self._clean.write(firsts.where("ping_id IS NOT NULL"), batch.number)
+        kept = self._clean.read_latest(spark, batch.number + 1)
+        others = batch.rows.where("ping_id IS NOT NULL").join(kept, "ping_id", "left_anti")
+        self._diverted.write(others.withColumn("status", F.expr("coalesce(defect, 'resend')")), batch.number)

@@ -21,8 +21,7 @@ MIN_STOPPED_CARS = 3
 
 def match_settled(settled: DataFrame, index: SegmentIndex) -> DataFrame:
     """The first arrival of each car and time, flagged against its nearest segment."""
-    pings = materialize(first_arrivals(settled)).frame
-    return with_flags(index.nearest(pings, ["car_id", "micros"]))
+    return with_flags(index.nearest(first_arrivals(settled), ["car_id", "ts"], coverage=settled))
 
 
 def speeds_table(folder: str) -> BatchTable:

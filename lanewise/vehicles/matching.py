@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.clock import SECOND, floor_time
 from lanewise.functions.geo import METRES_PER_DEGREE, distance_km, is_valid_position, located, longitude_difference
+from lanewise.functions.parsing import evaluated_once
 from lanewise.functions.traffic import is_speeding, is_stopped
 from lanewise.operators.nearest import ENDS, SegmentIndex, Tolerance, located_segments
 from lanewise.operators.proximity import with_cube, with_cubes_in_reach
 from lanewise.operators.ranking import top_per_group
-from lanewise.plans.joins import join_lookup
+from lanewise.plans.joins import join_lookup, shuffle_partitions
 from lanewise.plans.workspace import materialize
 
 BATCH_INTERVAL = 10 * SECOND
@@ -57,7 +58,8 @@ def match_in_batches(pings: DataFrame, index: SegmentIndex) -> DataFrame:
 
 
 def _positions(pings: DataFrame) -> DataFrame:
-    return located(pings).select("ping_id", "latitude", "longitude")
+    """Each ping with a valid position once, partitioned by its id so that ranking needs no further shuffle."""
+    return located(pings).groupBy("ping_id").agg(*[F.max(axis).alias(axis) for axis in ("latitude", "longitude")])
 
 
 def _identified(segments: DataFrame) -> DataFrame:
@@ -66,15 +68,15 @@ def _identified(segments: DataFrame) -> DataFrame:
 
 def best_candidates(pings: DataFrame, segments: DataFrame, depth: int = 3) -> DataFrame:
     """Each ping's ``depth`` nearest road ids, numbered in ``rn``, for reviewing doubtful matches."""
-    scored = SegmentIndex(_identified(segments), depth).candidates(_positions(pings).distinct())
-    roads = scored.repartition("ping_id").groupBy("ping_id", "road_id").agg(F.min("avg_distance").alias("avg_distance"))
+    scored = SegmentIndex(_identified(segments), depth).candidates(_positions(pings), located(pings))
+    roads = scored.groupBy("ping_id", "road_id").agg(F.min("avg_distance").alias("avg_distance"))
     return top_per_group(roads, ["ping_id"], ["avg_distance", "road_id"], depth, "rn").select("ping_id", "rn", "road_id", "avg_distance")
 
 
 def approximate_match(pings: DataFrame, segments: DataFrame, tolerance: Tolerance = APPROXIMATE) -> DataFrame:
     """Match each ping to a segment within ``tolerance`` of its best, which needs fewer candidates."""
     index = SegmentIndex(_identified(segments), tolerance=tolerance)
-    return index.nearest(_positions(pings), ["ping_id"]).select("ping_id", "road_id", "avg_distance")
+    return index.nearest(located(pings), ["ping_id"]).select("ping_id", "road_id", "avg_distance")
 
 
 def _line_cover(segments: DataFrame, metres: float) -> DataFrame:
@@ -87,6 +89,7 @@ def _line_cover(segments: DataFrame, metres: float) -> DataFrame:
         located_segments(_identified(segments))
         .select("road_id", *ENDS)
         .distinct()
+        .repartition(shuffle_partitions(segments.sparkSession), *ENDS)
         .where(distance_km(*ENDS) <= 2 * MAX_END_KM + 0.001)
         .withColumn("_short", longitude_difference("b_lon", "a_lon"))
     )
@@ -101,7 +104,9 @@ def _line_cover(segments: DataFrame, metres: float) -> DataFrame:
     )
     # Going along the parallel and then the meridian is at most sqrt(2) times the distance in the plane.
     reach_km = 1.42 * (metres + 1) / 1000 + _SAMPLE_KM / 2
-    return with_cubes_in_reach(samples, "_lat", "_lon", reach_km, _LINE_CUBE_KM).drop("_lat", "_lon").distinct()
+    cover = with_cubes_in_reach(samples, "_lat", "_lon", reach_km, _LINE_CUBE_KM).drop("_lat", "_lon").distinct()
+    # Both ends of a short segment are close to any position near it, which spares measuring that.
+    return cover.withColumn("_is_short", (distance_km(*ENDS) + reach_km < MAX_END_KM / 2) & F.expr(f"abs(a_lat) <= {_POLAR_LATITUDE}"))
 
 
 def with_nearby_lines(positions: DataFrame, segments: DataFrame, metres: float) -> DataFrame:
@@ -110,21 +115,18 @@ def with_nearby_lines(positions: DataFrame, segments: DataFrame, metres: float)
     Distances are measured in a plane around the position. Segments with an end over ``MAX_END_KM``
     away are typing errors rather than roads, and are ignored.
     """
-    cubed = with_cube(positions, "latitude", "longitude", _LINE_CUBE_KM)
+    cubed = with_cube(positions, "latitude", "longitude", _LINE_CUBE_KM).withColumn("_east", F.expr("cos(radians(latitude))"))
     pairs = join_lookup(cubed, materialize(_line_cover(segments, metres)), ["_cube"])
-    east = F.expr(f"{METRES_PER_DEGREE}D * cos(radians(latitude))")
     plane = {
-        **{f"_{end}x": east * longitude_difference(f"{end}_lon", "longitude") for end in "ab"},
-        **{f"_{end}y": F.expr(f"{METRES_PER_DEGREE}D * ({end}_lat - latitude)") for end in "ab"},
+        **{f"_{end}x": F.col("_east") * longitude_difference(f"{end}_lon", "longitude") for end in "ab"},
+        **{f"_{end}y": F.expr(f"{end}_lat - latitude") for end in "ab"},
     }
     along = "coalesce(try_divide(_ax * (_ax - _bx) + _ay * (_ay - _by), pow(_bx - _ax, 2) + pow(_by - _ay, 2)), 0)"
-    measured = (
-        pairs.withColumns(plane)
-        .withColumn("_along", F.expr(f"least(1, greatest(0, {along}))"))
-        .withColumn("offset_m", F.expr("sqrt(pow(_ax + _along * (_bx - _ax), 2) + pow(_ay + _along * (_by - _ay), 2))"))
-    )
-    farther_end = F.greatest(distance_km("latitude", "longitude", *ENDS[:2]), distance_km("latitude", "longitude", *ENDS[2:]))
-    return measured.where(F.col("offset_m") <= metres).where(farther_end <= MAX_END_KM).drop("_cube", "_along", *plane)
+    offset = f"{METRES_PER_DEGREE}D * sqrt(pow(_ax + _along * (_bx - _ax), 2) + pow(_ay + _along * (_by - _ay), 2))"
+    measured = pairs.withColumns(plane).withColumn("_along", F.expr(f"least(1, greatest(0, {along}))"))
+    near = measured.withColumn("offset_m", evaluated_once(F.expr(offset))).where(F.col("offset_m") <= metres)
+    farther_end = F.greatest(*[distance_km("latitude", "longitude", *end) for end in (ENDS[:2], ENDS[2:])])
+    return near.where(F.col("_is_short") | (farther_end <= MAX_END_KM)).drop("_cube", "_east", "_along", "_is_short", *plane)
 
 
 def line_match(pings: DataFrame, segments: DataFrame, metres: float = ON_ROAD_METRES, tie_metres: float = 0.001) -> DataFrame:
@@ -132,14 +134,12 @@ def line_match(pings: DataFrame, segments: DataFrame, metres: float = ON_ROAD_ME
 
     Lines within ``tie_metres`` of the closest count as equally close, and the lowest id wins.
     """
-    positions = _positions(pings)
-    near = with_nearby_lines(positions, segments, metres + tie_metres).select("ping_id", "road_id", "offset_m")
-    options = near.unionByName(positions.select("ping_id"), allowMissingColumns=True).distinct()
+    near = with_nearby_lines(_positions(pings), segments, metres + tie_metres).select("ping_id", "road_id", "offset_m")
     best = (
-        options.withColumn("least", F.min("offset_m").over(Window.partitionBy("ping_id")))
+        near.withColumn("least", F.min("offset_m").over(Window.partitionBy("ping_id")))
+        .where(f"least <= {metres}D AND offset_m <= least + {tie_metres}D")
         .groupBy("ping_id")
-        .agg(F.expr(f"min(if(offset_m <= least + {tie_metres}D, road_id, NULL)) AS road_id"), F.min("offset_m").alias("offset_m"))
-    )
-    return best.selectExpr("*", f"coalesce(offset_m <= {metres}D, false) AS on_road").selectExpr(
-        "ping_id", "on_road", "if(on_road, road_id, NULL) AS road_id", "if(on_road, offset_m, NULL) AS offset_m"
+        .agg(F.min("road_id").alias("road_id"), F.min("offset_m").alias("offset_m"))
     )
+    snapped = located(pings).select("ping_id").distinct().join(best, "ping_id", "left")
+    return snapped.selectExpr("ping_id", "road_id IS NOT NULL AS on_road", "road_id", "offset_m")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.clock import utc_now
+from lanewise.functions.line_protocol import with_line
 from lanewise.operators.nearest import SegmentIndex
 from lanewise.plans.parallel import side_by_side
 from lanewise.plans.workspace import materialize
@@ -47,7 +48,7 @@ def derive_outputs(matched: DataFrame, issued_at: datetime) -> dict[str, DataFra
 class MonitorTargets:
     """Where the monitor writes.
 
-    Every output is a Parquet table below ``folder``. Points also go to ``sender``, and penalties also
+    Every output is a Parquet table below ``folder``. Points also go to ``sender`` as lines, and penalties also
     to ``penalty_table``, if these are given; both copies are safe to repeat.
     """
 
@@ -63,7 +64,7 @@ class MonitorTargets:
         if name == PENALTIES and self.penalty_table is not None:
             violations.record_penalties(rows, self.penalty_table)
         elif name != PENALTIES and self.sender is not None:
-            send_lines(rows, self.sender)
+            send_lines(with_line(rows), self.sender)
 
     def read(self, spark: SparkSession) -> dict[str, DataFrame]:
         """The stored outputs by table name; one that was never written is empty."""
@@ -83,7 +84,7 @@ def run_backfill(
     matched = materialize(monitor_rows(arrived, SegmentIndex(segments)))
 
     def replace(name: str, rows: DataFrame, time: str) -> None:
-        dated = rows.withColumn("arrival_date", F.to_date(time)).hint("rebalance", "arrival_date")
+        dated = rows.withColumn("arrival_date", F.to_date(time))
         targets.table(name, "arrival_date").replace_partitions(dated, lambda day: date.fromisoformat(day) in dates)
 
     def publish(name: str, rows: DataFrame) -> None:

@@ -21,17 +21,17 @@ STOPPING_FIELDS = {"stopping_count": "stopping_count"}
 
 def traffic_points(matched: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One point per matched ping, at the ping's own time, after the columns in ``keep``."""
-    return with_line(matched.select(*keep, *point(TRAFFIC, TRAFFIC_TAGS, TRAFFIC_FIELDS, "ts")))
+    return matched.select(*keep, *point(TRAFFIC, TRAFFIC_TAGS, TRAFFIC_FIELDS, "ts"))
 
 
 def speeding_points(counts: DataFrame) -> DataFrame:
     """One point per road and batch with speeding cars, at the batch's start."""
-    return with_line(counts.select(*point(SPEEDING, COUNT_TAGS, SPEEDING_FIELDS, "batch_start")))
+    return counts.select(*point(SPEEDING, COUNT_TAGS, SPEEDING_FIELDS, "batch_start"))
 
 
 def stopping_points(counts: DataFrame) -> DataFrame:
     """One point per road and batch with stopped cars, at the batch's start."""
-    return with_line(counts.select(*point(STOPPING, COUNT_TAGS, STOPPING_FIELDS, "batch_start")))
+    return counts.select(*point(STOPPING, COUNT_TAGS, STOPPING_FIELDS, "batch_start"))
 
 
 def counts_from_points(points: DataFrame) -> DataFrame:
@@ -41,7 +41,8 @@ def counts_from_points(points: DataFrame) -> DataFrame:
 
 def export_traffic(matched: DataFrame, target: str | Sender) -> DataFrame:
     """Deliver the lines of all pings that have a time to a folder or a sender, and return them."""
-    lines = materialize(traffic_points(matched.where("ts IS NOT NULL"), ["car_id", "ts"]).select("car_id", "ts", "line"))
+    timed_points = traffic_points(matched.where("ts IS NOT NULL"), ["car_id", "ts"])
+    lines = materialize(with_line(timed_points).select("car_id", "ts", "line"))
     if lines.rows:
         write_lines(lines.frame, target)
     return lines.frame

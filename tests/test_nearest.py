@@ -11,6 +11,7 @@ from lanewise.functions.clock import MINUTE
 from lanewise.operators import nearest
 from lanewise.operators.nearest import SegmentIndex
 from lanewise.operators.proximity import join_nearby
+from lanewise.plans.workspace import materialize
 from lanewise.vehicles import matching
 from tests.support import assert_rows, at, frame, great_circle_km, rows_of
 
@@ -101,7 +102,7 @@ def test_nearby_join_finds_each_close_pair_once(shuffling_spark):
     sites = [(number, *scatter(rng, 0.01), rng.randrange(-30, 30) * MINUTE) for number in range(150)]
     pairs = join_nearby(
         frame(shuffling_spark, points, "point int, latitude double, longitude double, micros bigint"),
-        frame(shuffling_spark, sites, "site int, site_lat double, site_lon double, site_micros bigint"),
+        materialize(frame(shuffling_spark, sites, "site int, site_lat double, site_lon double, site_micros bigint")),
         0.7,
         (-5 * MINUTE, 10 * MINUTE),
     )
