@@ -49,10 +49,11 @@ def traffic_impact(accidents: DataFrame, pings: DataFrame, km: float = 0.2, minu
             F.sum("speeds").alias("speeds"),
         )
     )
+    places = tracks.groupBy("latitude", "longitude").agg(F.count("*").alias("pings"), F.sum("speed").alias("speeds"))
     ever = (
-        join_nearby(tracks, during.reshaped(during.frame.select(*_SITE).distinct()), km)
+        join_nearby(places, during.reshaped(during.frame.select(*_SITE).distinct()), km)
         .groupBy(*_SITE)
-        .agg(F.count("*").alias("all_pings"), F.sum("speed").alias("all_speeds"))
+        .agg(F.sum("pings").alias("all_pings"), F.sum("speeds").alias("all_speeds"))
     )
     return join_lookup(earliest.frame, during.reshaped(during.frame.join(ever, _SITE)), _EVENT).selectExpr(
         "accident_id",

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from lanewise.accidents.enrich import identified_accidents
 from lanewise.functions.clock import MINUTE, interval_number
-from lanewise.functions.geo import distance_km, space_coordinates
+from lanewise.functions.geo import KM_PER_DEGREE, distance_km, space_coordinates
 from lanewise.operators.graphs import connected_components
 from lanewise.operators.proximity import join_nearby
 from lanewise.plans.joins import join_lookup
 from lanewise.plans.workspace import Stored, materialize
 
 EVENT = ["latitude", "longitude", "micros"]
+BLOCKS_PER_DEGREE = 1024
+
+_SITE = ["site_lat", "site_lon", "site_micros"]
 _CELL = ["cube_x", "cube_y", "cube_z", "period"]
 _OTHER_CELL = [f"other_{name}" for name in _CELL]
 
@@ -35,9 +38,7 @@ def secondary_accidents(accidents: DataFrame, km: float = 1.0, minutes: tuple[in
     """
     events = with_own_id(materialize(identified_accidents(accidents).select("accident_id", *EVENT).distinct()).frame)
     spots = materialize(events.groupBy("own_id", *EVENT).agg(F.count("*").alias("ids"), F.min("accident_id").alias("first_id")))
-    earlier = spots.reshaped(spots.frame.toDF("earlier_own_id", "site_lat", "site_lon", "site_micros", "ids", "primary_id"))
-    delay = (minutes[0] * MINUTE + 1, minutes[1] * MINUTE)
-    pairs = join_nearby(spots.frame.drop("ids"), earlier, km, delay).where("first_id != primary_id")
+    pairs = _followed_spots(spots, km, (minutes[0] * MINUTE + 1, minutes[1] * MINUTE))
     follower = ["own_id", *[F.expr(f"if(own_id IS NULL, {name}, NULL) AS {name}") for name in EVENT]]
     # Only ids with several spots can meet twice. All other pairs are summed up before the shuffle.
     repeatable = F.expr("if(own_id IS NULL AND earlier_own_id IS NULL, NULL, primary_id) AS repeatable")
@@ -58,6 +59,55 @@ def secondary_accidents(accidents: DataFrame, km: float = 1.0, minutes: tuple[in
     )
 
 
+def _followed_spots(spots: Stored, km: float, delay: tuple[int, int]) -> DataFrame:
+    """Each spot with the earlier ones that it follows, where one row may stand for a whole block of them.
+
+    The earlier spots are summarised in blocks of a minute and about a hundred metres. A block that lies
+    wholly in reach counts as its number of ``ids``, at its latest spot; one wholly out of reach is
+    dropped. Only blocks on the edge are opened, so a burst of reports is never paired with itself.
+    """
+    cell = [f"floor({axis} * {BLOCKS_PER_DEGREE})" for axis in EVENT[:2]]
+    earlier = spots.frame.selectExpr(
+        f"struct({', '.join(cell)}, micros div {MINUTE}, own_id) AS block",
+        "own_id AS earlier_own_id",
+        "ids",
+        "first_id AS primary_id",
+        *[f"{name} AS {site}" for name, site in zip(EVENT, _SITE)],
+    )
+    extent = " + ".join(f"max({axis}) - min({axis})" for axis in _SITE[:2])
+    blocks = materialize(
+        earlier.groupBy("block", "earlier_own_id")
+        .agg(
+            F.expr("sum(ids) AS ids"),
+            F.expr("min(site_micros) AS first_micros"),
+            F.expr(f"({extent}) * {KM_PER_DEGREE}D AS radius"),
+            F.expr("min(struct(-site_micros, primary_id, site_lat, site_lon, site_micros)) AS latest"),
+        )
+        .selectExpr("block", "earlier_own_id", "ids", "first_micros", "radius", *[f"latest.{name}" for name in ("primary_id", *_SITE)])
+    )
+    reach_km = km + 2 * KM_PER_DEGREE / BLOCKS_PER_DEGREE
+    nearby = join_nearby(spots.frame.select("own_id", *EVENT), blocks, reach_km, (delay[0] - 2 * MINUTE, delay[1]))
+    in_reach = f"distance_km - radius <= {km}D AND micros - first_micros >= {delay[0]}L"
+    # An id with several spots can meet the same ids again elsewhere, so it is matched spot by spot.
+    whole = (
+        f"distance_km + radius <= {km}D AND micros - site_micros >= {delay[0]}L AND micros - first_micros <= {delay[1]}L"
+        " AND (coalesce(own_id, earlier_own_id) IS NULL OR radius = 0 AND first_micros = site_micros)"
+    )
+    touched = materialize(
+        nearby.where(f"coalesce(own_id != earlier_own_id, true) AND {in_reach}").withColumn("whole", F.expr(whole)),
+        on_edge=F.expr("count_if(NOT whole)"),
+    )
+    if not touched.metrics["on_edge"]:
+        return touched.frame
+    opened = (
+        join_lookup(touched.frame.where("NOT whole").select("own_id", *EVENT, "block"), spots.reshaped(earlier, 2), ["block"])
+        .where(f"micros - site_micros BETWEEN {delay[0]}L AND {delay[1]}L")
+        .withColumn("distance_km", distance_km(*EVENT[:2], *_SITE[:2]))
+        .where(f"distance_km <= {km}D")
+    )
+    return touched.frame.where("whole").select(opened.columns).union(opened)
+
+
 def duplicate_groups(accidents: DataFrame, km: float = 0.2, minutes: int = 10) -> DataFrame:
     """Group the ids that chains of reports at most ``km`` and ``minutes`` apart connect.
 
@@ -117,7 +167,7 @@ def _linked_cells(cells: Stored, reports: DataFrame, km: float, gap: int) -> Dat
     if not neighbours.metrics["unsettled"]:
         return settled
     spots = reports.select(*_CELL, *EVENT).distinct()
-    others = spots.toDF(*[f"site_{name}" for name in _CELL], "site_lat", "site_lon", "site_micros")
+    others = spots.toDF(*[f"site_{name}" for name in _CELL], *_SITE)
     in_other_cell = " AND ".join(f"other_{name} = site_{name}" for name in _CELL)
     is_close = distance_km("latitude", "longitude", "site_lat", "site_lon") <= km
     searched = join_lookup(spots, neighbours.reshaped(neighbours.frame.where("NOT linked")), _CELL)

@@ -16,7 +16,7 @@ from lanewise.accidents import dashboard, loading
 from lanewise.accidents.enrich import typed_accidents
 from lanewise.roads import history
 from lanewise.routes import preparation
-from lanewise.session import build_session
+from lanewise.session import build_session, keep_state_on_disk
 from lanewise.sources.csv_files import read_csv, read_segment_csv
 from lanewise.sources.documents import read_documents
 from lanewise.sources.tables import JdbcTable, Table
@@ -209,4 +209,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in ``spark`` or in a session of its own."""
     args = _parser().parse_args(argv)
-    args.run(spark or build_session(f"lanewise {args.command}"), args)
+    if spark is None:
+        spark = build_session(f"lanewise {args.command}")
+        keep_state_on_disk(spark)
+    args.run(spark, args)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, IntegralType, StringType
 
 from lanewise.functions.clock import epoch_micros
-from lanewise.functions.parsing import quoted
+from lanewise.functions.parsing import plain_decimal_sql, quoted
 
 
 def point(measurement: str, tags: Mapping[str, str], fields: Mapping[str, str], time: str) -> list[Column]:
@@ -22,18 +22,6 @@ def point(measurement: str, tags: Mapping[str, str], fields: Mapping[str, str],
     ]
 
 
-def plain_decimal(number: str) -> Column:
-    """A double as its shortest decimal, with a fraction digit and never with an exponent."""
-    text = f"string({number})"
-    digits = f"rtrim('0', translate(substring_index({text}, 'E', 1), '-.', ''))"
-    exponent = f"int(substring_index({text}, 'E', -1))"
-    padded = f"rpad({digits}, greatest(length({digits}), {exponent} + 2), '0')"
-    large = f"left({padded}, {exponent} + 1) || '.' || substr({padded}, {exponent} + 2)"
-    small = f"'0.' || repeat('0', -{exponent} - 1) || {digits}"
-    expanded = f"if({number} < 0, '-', '') || if({exponent} < 0, {small}, {large})"
-    return F.expr(f"if(contains({text}, 'E'), {expanded}, {text})")
-
-
 def _escaped(text: str, special: str) -> Column:
     """The text on one line, with a backslash before each of the ``special`` characters."""
     escaped = F.col(text)
@@ -55,7 +43,7 @@ def _field(key: str, data_type: DataType) -> Column:
     elif isinstance(data_type, BooleanType):
         value = F.col(name).cast("string")
     else:
-        value = plain_decimal(name)
+        value = F.expr(plain_decimal_sql(f"string({name})"))
     return F.concat(F.lit(f"{key}="), value)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.geo import is_valid_position
-from lanewise.functions.parsing import evaluated_once, parse_time
+from lanewise.functions.parsing import evaluated_once, parse_time, plain_decimal_sql
 
 MESSAGE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 MESSAGE_TIME_PATTERN = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?\z"
@@ -44,15 +44,18 @@ def json_elements(text: str) -> Column:
 
 
 def coordinate_text(parsed: str, document: str, key: str) -> Column:
-    """The text field ``key`` of a parsed object if it was a JSON string or number; null for other types.
+    """The text field ``key`` of a parsed object: a JSON string as it is, a number as a decimal, otherwise null.
 
-    Spark spells out booleans, objects and arrays when asked for text. Only values that look like
-    one of those are checked against the object's own text, ``document``.
+    Asked for text, Spark spells out booleans, objects and arrays, and gives tiny numbers an exponent.
+    Only values that look like one of those are checked against the object's own text, ``document``.
     """
     value = f"{parsed}.{key}"
-    suspect = f"{value} IN ('true', 'false') OR left({value}, 1) IN ('{{', '[')"
+    is_no_number = f"({value} IN ('true', 'false') OR startswith({value}, '{{') OR startswith({value}, '['))"
     is_text = f"schema_of_variant(try_variant_get(try_parse_json({document}), '$.{key}')) <=> 'STRING'"
-    return F.expr(f"CASE WHEN {suspect} THEN if({is_text}, {value}, NULL) ELSE {value} END")
+    return F.expr(
+        rf"""CASE WHEN {value} IS NULL OR NOT ({is_no_number} OR contains({value}, 'E')) OR {is_text} THEN {value}
+                 WHEN NOT {is_no_number} AND {value} RLIKE r'^-?\d\.\d+E-?\d{{1,3}}$' THEN {plain_decimal_sql(value)} END"""
+    )
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

@@ -52,3 +52,14 @@ def parse_as(text: Column | str, data_type: str) -> Column:
     """Convert text to the named SQL type."""
     parser = _PARSERS.get(data_type)
     return parser(text) if parser else as_column(text).try_cast(data_type)
+
+
+def plain_decimal_sql(text: str) -> str:
+    """SQL that rewrites Spark's text for a double, such as ``2.5E-5``, without an exponent."""
+    digits = f"rtrim('0', translate(substring_index({text}, 'E', 1), '-.', ''))"
+    exponent = f"int(substring_index({text}, 'E', -1))"
+    padded = f"rpad({digits}, greatest(length({digits}), {exponent} + 2), '0')"
+    large = f"left({padded}, {exponent} + 1) || '.' || substr({padded}, {exponent} + 2)"
+    small = f"'0.' || repeat('0', -{exponent} - 1) || {digits}"
+    expanded = f"if(startswith({text}, '-'), '-', '') || if({exponent} < 0, {small}, {large})"
+    return f"if(contains({text}, 'E'), {expanded}, {text})"

@@ -1,8 +1,8 @@
 """Connected components, least costs and PageRank on edge tables.
 
-A Spark round per hop would need hundreds of rounds on a road network. Instead the edges are cut into
+A shuffle per hop would need hundreds of them on a road network. Instead the edges are cut into
 blocks of bounded size, each task solves its block completely, and Spark exchanges what crosses
-between blocks until nothing changes. Every round is a stored table, so lineage stays short.
+between blocks until nothing changes. Every iteration is a stored table, so lineage stays short.
 """
 
 from __future__ import annotations
@@ -58,9 +58,9 @@ def _label_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """``node`` and ``component`` for every node that an undirected edge ``src``-``dst`` joins to another.
 
-    A component is named after one of its nodes. Each round merges every node into the root of least
+    A component is named after one of its nodes. Each iteration merges every node into the root of least
     priority that it meets in any block. Priorities are hashes, so even a long chain shrinks by a
-    constant factor per round.
+    constant factor per iteration.
     """
     stored = materialize(
         edges.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
@@ -110,7 +110,7 @@ def least_costs(edges: DataFrame, sources: DataFrame, block_edges: int = BLOCK_E
     """``node`` and least ``cost`` from any of the ``sources`` over undirected edges with a ``cost``.
 
     Unreachable nodes are absent. Blocks are ranges of node ids, so ids that sort by location need the
-    fewest rounds. A block is solved again only when one of its border nodes got cheaper.
+    fewest iterations. A block is solved again only when one of its border nodes got cheaper.
     """
     stored = materialize(edges.select("src", "dst", "cost"))
     ranged = stored.frame.repartitionByRange(_block_count(stored, block_edges), "src", "dst")
@@ -165,7 +165,7 @@ def page_rank(
 
     Every node starts with one unit of pending rank. Absorbing a unit adds it to the node's score and
     passes ``damping`` of it along the edges. The largest pending amount bounds the relative error of
-    every score, so the rounds end when it is below ``precision``. Random jumps, also those from dead
+    every score, so the iterations end when it is below ``precision``. Random jumps, also those from dead
     ends, reach all nodes alike and only scale the result.
     """
     stored = materialize(edges.select("src", "dst", "weight"))

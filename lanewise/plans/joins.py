@@ -38,12 +38,13 @@ def _slot(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS))
 
 
-def _hot_slots(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each slot of keys with more than one task's share of the rows, the tasks that it needs."""
-    tasks = shuffle_partitions(rows.sparkSession)
-    slots = rows.groupBy(_slot(keys).alias("_slot")).count()
-    share = F.col("count") * tasks / slots.agg(F.sum("count")).scalar()
-    return slots.select("_slot", F.ceil(share).alias("_salts")).where("_salts > 1")
+def _hot_slots(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each slot of keys with more than one task's share of the rows or of the pairs, the tasks that it needs."""
+    sides = rows.select(_slot(keys), F.lit(1), F.lit(0)).union(lookup.select(_slot(keys), F.lit(0), F.lit(1)))
+    slots = sides.toDF("_slot", "row", "match").groupBy("_slot").agg(F.sum("row").alias("rows"), F.sum("match").alias("matches"))
+    share = "greatest(rows / sum(rows) OVER (), try_divide(pairs, sum(pairs) OVER ()))"
+    salts = f"least(rows, ceil({share} * {shuffle_partitions(rows.sparkSession)})) AS _salts"
+    return slots.where("rows > 0").selectExpr("*", "double(rows) * matches AS pairs").selectExpr("_slot", salts).where("_salts > 1")
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -53,7 +54,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     on a row's content and input partition, not on row order: a retried task assigns the same salts,
     and identical copies of a row are spread too.
     """
-    hot = F.broadcast(_hot_slots(rows, keys))
+    hot = F.broadcast(_hot_slots(rows, lookup, keys))
 
     def with_salts(frame: DataFrame) -> DataFrame:
         return frame.withColumn("_slot", _slot(keys)).join(hot, "_slot", "left")

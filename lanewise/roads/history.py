@@ -12,7 +12,7 @@ from lanewise.plans.workspace import materialize
 from lanewise.sources.csv_files import segment_records
 from lanewise.sources.quarantine import quarantine
 from lanewise.sources.tables import ParquetTable
-from lanewise.sources.versioned import DEFAULT_BUCKETS, VersionedTable, hash_bucket
+from lanewise.sources.versioned import VersionedTable
 
 _VERSION = ("road_id", "valid_from", "speed_limit", "road_name", "file_name", "record_no")
 
@@ -66,8 +66,8 @@ class SegmentHistory:
     and turn them into changes. Files can therefore be merged in any order, and twice.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self._table = VersionedTable(spark, f"{path}/history", hash_bucket("road_id", buckets))
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        self._table = VersionedTable.bucketed(spark, f"{path}/history", "road_id", buckets)
         self._quarantine = f"{path}/quarantine"
 
     def read(self) -> DataFrame:

@@ -6,15 +6,28 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column operation dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# The streaming jobs hold up to twenty minutes of pings, which belong on disk and not on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Use RocksDB for streaming state, unless the session was configured otherwise."""
+    for key, value in STATE_ON_DISK.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)

@@ -13,38 +13,45 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lanewise.plans.joins import shuffle_partitions
 from lanewise.plans.workspace import materialize
 from lanewise.sources.storage import Location
 from lanewise.sources.tables import empty_frame
 
-DEFAULT_BUCKETS = 16
 _MANIFEST = "_manifest.json"
 
 
-def hash_bucket(key: str, buckets: int) -> Column:
-    """A partition number that spreads the values of ``key`` evenly."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets))
-
-
 @dataclass(frozen=True)
 class Manifest:
     """A committed state of the table. ``notes`` is for the job that maintains it."""
 
     version: int
     schema: dict[str, Any]
+    layout: str
     partitions: dict[str, int]
     notes: dict[str, Any] = field(default_factory=dict)
 
 
 class VersionedTable:
-    """``partition`` gives each row a non-null whole number, and must stay the same for the table's life."""
+    """``layout`` is SQL that gives each row its partition, a non-null whole number.
+
+    It only applies to a new table; an existing one keeps the layout that it was created with.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, layout: str):
+        self._spark, self._root = spark, Location(spark, path)
+        existing = self.manifest()
+        self._layout = existing.layout if existing else layout
+        self._partition = F.expr(self._layout)
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column):
-        self._spark, self._root, self._partition = spark, Location(spark, path), partition
+    @classmethod
+    def bucketed(cls, spark: SparkSession, path: str, key: str, buckets: int | None = None) -> VersionedTable:
+        """A table spread by the hash of ``key``, by default over as many buckets as a shuffle has tasks."""
+        return cls(spark, path, f"pmod(xxhash64({key}), {buckets or shuffle_partitions(spark)})")
 
     def manifest(self, before: int | None = None) -> Manifest | None:
         """The newest committed state, or the newest one with a version below ``before``."""
@@ -110,6 +117,7 @@ class VersionedTable:
         manifest = Manifest(
             version,
             rows.schema.jsonValue(),
+            self._layout,
             {**(previous.partitions if previous else {}), **written},
             {**(previous.notes if previous else {}), **(notes or {})},
         )

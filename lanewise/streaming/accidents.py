@@ -13,7 +13,7 @@ from lanewise.operators.proximity import join_nearby
 from lanewise.operators.ranking import first_per_group
 from lanewise.plans.workspace import materialize
 from lanewise.sources.csv_files import NEWEST_DELIVERY_FIRST, RECORD_ORIGIN
-from lanewise.sources.versioned import DEFAULT_BUCKETS, VersionedTable, hash_bucket
+from lanewise.sources.versioned import VersionedTable
 from lanewise.streaming.jobs import BatchTable, MicroBatch, SettledStreamJob, StreamJob, with_event_time
 from lanewise.streaming.pings import SETTLING_PERIOD, first_arrivals, timely_pings
 
@@ -30,9 +30,9 @@ class DailyAccidentCounts:
 
     SCHEMA = "state string, date date, accidents bigint, severe bigint"
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
-        self._versions = VersionedTable(spark, f"{folder}/versions", hash_bucket("accident_id", buckets))
-        self._counts = VersionedTable(spark, f"{folder}/counts", F.expr("coalesce(year(date), 0)"))
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+        self._versions = VersionedTable.bucketed(spark, f"{folder}/versions", "accident_id", buckets)
+        self._counts = VersionedTable(spark, f"{folder}/counts", "coalesce(year(date), 0)")
 
     def job(self, files: DataFrame, checkpoint: str) -> StreamJob:
         """``files`` is a stream of ``file_name``, ``delivered_at`` and ``csv_text``."""
@@ -72,8 +72,8 @@ class AccidentWarnings:
 
     SCHEMA = "accident_id string, car_id bigint, first_ts timestamp_ntz, pings bigint, closest_km double"
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self._table = VersionedTable(spark, path, hash_bucket("accident_id", buckets))
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        self._table = VersionedTable.bucketed(spark, path, "accident_id", buckets)
 
     def job(self, pings: DataFrame, accidents: DataFrame, checkpoint: str) -> StreamJob:
         """``accidents`` is a stream of reports in ``start_time`` order."""

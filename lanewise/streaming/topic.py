@@ -17,7 +17,7 @@ from lanewise.operators.ranking import first_per_group
 from lanewise.plans.parallel import side_by_side
 from lanewise.plans.workspace import materialize
 from lanewise.sources.tables import ParquetTable
-from lanewise.sources.versioned import DEFAULT_BUCKETS, VersionedTable, hash_bucket
+from lanewise.sources.versioned import VersionedTable
 from lanewise.streaming.jobs import MicroBatch, SettledStreamJob, StreamJob, with_event_time
 from lanewise.streaming.pings import CLOCK_TOLERANCE
 from lanewise.vehicles import monitor, points
@@ -104,8 +104,8 @@ class LastPositions:
 
     SCHEMA = "car_id bigint, ts timestamp_ntz, lat double, lon double, speed double, road_id bigint, road_name string"
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self._table = VersionedTable(spark, path, hash_bucket("car_id", buckets))
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        self._table = VersionedTable.bucketed(spark, path, "car_id", buckets)
 
     def job(self, messages: DataFrame, segments: DataFrame, checkpoint: str) -> StreamJob:
         """Bad messages are skipped, and so are clocks that run ahead, which would freeze a car's row."""

@@ -104,7 +104,7 @@ class MinuteRollupTable:
     KEY = ["car_id", "minute_start"]
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, F.unix_date(F.to_date("minute_start")))
+        self._table = VersionedTable(spark, path, "unix_date(date(minute_start))")
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -99,10 +99,16 @@ def test_encoded_pings_decode_to_the_same_values(spark):
     assert_rows(decode_messages(messages).select(stored.columns), pings)
 
 
+def test_bare_numbers_become_decimal_text_and_strings_stay(spark):
+    expected = {"0.0005": "0.0005", "-1.25e7": "-12500000.0", "10": "10", '"5.0E-4"': "5.0E-4", '"true"': "true", "true": None, '["E"]': None}
+    messages = frame(spark, [(f'{{"lat": {value}}}',) for value in expected], "payload string")
+    assert values(decode_messages(messages), "lat") == list(expected.values())
+
+
 def test_doubles_are_written_without_exponents(spark):
     expected = {64.0: "64.0", 0.1: "0.1", 1e7: "10000000.0", -1.25e10: "-12500000000.0", 12345678.5: "12345678.5", 2.5e-5: "0.000025"}
     numbers = frame(spark, [(number,) for number in expected], "number double")
-    assert values(numbers, line_protocol.plain_decimal("number")) == list(expected.values())
+    assert values(numbers, F.expr(parsing.plain_decimal_sql("string(number)"))) == list(expected.values())
 
 
 def test_lines_escape_special_characters_and_leave_out_nulls(spark):

@@ -49,9 +49,9 @@ def test_accident_deliveries_merge_in_any_order_and_survive_an_interruption(spar
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == run_sql(without_id, awkward_dir)["accident_id"].null_count
 
 
-def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), F.col("key") % 3)
-    for keys in ([0, 1, 2], [4], [7]):
+def test_a_merge_keeps_the_layout_and_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
+    for layout, keys in (("key % 3", [0, 1, 2]), ("key % 3", [4]), ("key % 5", [7])):
+        table = VersionedTable(spark, str(tmp_path), layout)
         table.merge(frame(spark, [(key,) for key in keys], "key int"), lambda stored, new: stored.union(new))
     assert_rows(table.read(), [(0,), (1,), (2,), (4,), (7,)])
     assert table.manifest().partitions == {"0": 0, "1": 2, "2": 0}
