@@ -50,7 +50,9 @@ def quality_profile(accidents: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rows"), F.count_if("suspect").alias("suspects"))
         .selectExpr("place", "text IS NULL AND time IS NULL AND number IS NULL AS missing", "rows", "suspects")
     )
-    every_column = accidents.sparkSession.range(len(ACCIDENT_TYPES), numPartitions=1).selectExpr("int(id)", "true", "0L", "0L")
+    every_column = accidents.sparkSession.range(len(ACCIDENT_TYPES), numPartitions=1).selectExpr(
+        "int(id)", "true", "0L", "0L"
+    )
     names = F.lit(list(ACCIDENT_TYPES))
     return (
         values.union(every_column)
@@ -61,12 +63,14 @@ def quality_profile(accidents: DataFrame) -> DataFrame:
             F.expr("count_if(NOT missing) AS distinct_values"),
             F.expr("sum(suspects) AS suspect_rows"),
         )
-        .select(F.get(names, "place").alias("column_name"), "total_rows", "null_rows", "distinct_values", "suspect_rows")
+        .select(
+            F.get(names, "place").alias("column_name"), "total_rows", "null_rows", "distinct_values", "suspect_rows"
+        )
     )
 
 
 def place_rollup(accidents: DataFrame) -> DataFrame:
-    """Totals for the country (level 0), each state (1), county (2) and city (3), with their share of the level above."""
+    """Totals for the country (level 0), each state (1), county (2) and city (3), with the share of the parent."""
     places = ["state", "county", "city"]
     levels = (
         accidents.groupBy(*places)

@@ -47,7 +47,11 @@ def enrich_accidents(accidents: DataFrame, daytime: tuple[int, int] = calendar.D
 def located_accidents(accidents: DataFrame) -> DataFrame:
     """The reports with a valid position, as ``latitude`` and ``longitude``, and their start as ``micros``."""
     return accidents.where(is_on_globe("start_lat", "start_lng")).withColumns(
-        {"latitude": F.expr("start_lat + 0D"), "longitude": F.expr("start_lng + 0D"), "micros": epoch_micros("start_time")}
+        {
+            "latitude": F.expr("start_lat + 0D"),
+            "longitude": F.expr("start_lng + 0D"),
+            "micros": epoch_micros("start_time"),
+        }
     )
 
 

@@ -33,7 +33,9 @@ def hotspot_regions(accidents: DataFrame, min_accidents: int = 5) -> DataFrame:
     dense = _per_cell(accidents).where(F.col("accidents") >= min_accidents)
     cells = materialize(dense.withColumn("node", F.expr(f"cell_lat * {_ROW_STRIDE}L + cell_lon"))).frame
     ahead = ", ".join(f"node + {step}" for step in (1, _ROW_STRIDE - 1, _ROW_STRIDE, _ROW_STRIDE + 1))
-    touching = cells.selectExpr("node AS src", f"explode(array({ahead})) AS dst").join(cells.selectExpr("node AS dst"), "dst")
+    touching = cells.selectExpr("node AS src", f"explode(array({ahead})) AS dst").join(
+        cells.selectExpr("node AS dst"), "dst"
+    )
     regions = with_component(cells, touching).groupBy("component")
     return regions.agg(
         F.min_by("cell_lat", "node").alias("cell_lat"),

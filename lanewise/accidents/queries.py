@@ -40,7 +40,9 @@ def accident_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store = loading.AccidentStore(spark, new_folder(spark, "accident-store"))
     store.merge_reports(_raw(spark, data_dir))
     store.merge_deliveries(read_for_parsing(spark, data_dir, "accident_files"))
-    return store.read().selectExpr("accident_id", "severity", "start_time", "end_time", "state", "date", "file_name AS source_file")
+    return store.read().selectExpr(
+        "accident_id", "severity", "start_time", "end_time", "state", "date", "file_name AS source_file"
+    )
 
 
 def accident_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +117,9 @@ def accident_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accidents_above_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accidents in warmer weather than the mean."""
-    return reports.above_mean_temperature(enriched_accidents(spark, data_dir)).select("accident_id", "start_time", "temperature")
+    return reports.above_mean_temperature(enriched_accidents(spark, data_dir)).select(
+        "accident_id", "start_time", "temperature"
+    )
 
 
 def accidents_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +198,9 @@ def accident_parts_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accident_timeframes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's part of the day with its dashboard label."""
-    return accident_parts_of_day(spark, data_dir).withColumn("part_of_day_timeframe", part_of_day_label(F.col("part_of_day")))
+    return accident_parts_of_day(spark, data_dir).withColumn(
+        "part_of_day_timeframe", part_of_day_label(F.col("part_of_day"))
+    )
 
 
 def accident_seasons(spark: SparkSession, data_dir: str) -> DataFrame:

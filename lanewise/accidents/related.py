@@ -27,7 +27,9 @@ def with_own_id(reports: DataFrame) -> DataFrame:
     Ids that were reported at one and the same spot only are interchangeable in a spatial join. Grouped
     by spot and ``own_id`` they become one weighted row, however many there are.
     """
-    several = reports.groupBy("accident_id").count().where("count > 1").selectExpr("accident_id", "accident_id AS own_id")
+    several = reports.groupBy("accident_id").count().where("count > 1").selectExpr(
+        "accident_id", "accident_id AS own_id"
+    )
     return join_lookup(reports, materialize(several), ["accident_id"], "left")
 
 
@@ -37,7 +39,9 @@ def secondary_accidents(accidents: DataFrame, km: float = 1.0, minutes: tuple[in
     Each comes with the number of accidents that it follows and with the closest of them in time.
     """
     events = with_own_id(materialize(identified_accidents(accidents).select("accident_id", *EVENT).distinct()).frame)
-    spots = materialize(events.groupBy("own_id", *EVENT).agg(F.count("*").alias("ids"), F.min("accident_id").alias("first_id")))
+    spots = materialize(
+        events.groupBy("own_id", *EVENT).agg(F.count("*").alias("ids"), F.min("accident_id").alias("first_id"))
+    )
     pairs = _followed_spots(spots, km, (minutes[0] * MINUTE + 1, minutes[1] * MINUTE))
     follower = ["own_id", *[F.expr(f"if(own_id IS NULL, {name}, NULL) AS {name}") for name in EVENT]]
     # Only ids with several spots can meet twice. All other pairs are summed up before the shuffle.
@@ -49,13 +53,18 @@ def secondary_accidents(accidents: DataFrame, km: float = 1.0, minutes: tuple[in
     )
     followers = materialize(
         met.groupBy("own_id", *EVENT).agg(
-            F.expr("sum(if(repeatable IS NULL, all_ids, ids_once)) AS earlier_accidents"), F.min("closest").alias("closest")
+            F.expr("sum(if(repeatable IS NULL, all_ids, ids_once)) AS earlier_accidents"),
+            F.min("closest").alias("closest"),
         )
     )
     by_spot = join_lookup(events.where("own_id IS NULL").drop("own_id"), followers, EVENT).drop("own_id")
     by_id = followers.frame.where("own_id IS NOT NULL").withColumnRenamed("own_id", "accident_id")
     return by_spot.unionByName(by_id).selectExpr(
-        "accident_id", "earlier_accidents", "closest.primary_id", f"closest.gap / {MINUTE}D AS gap_minutes", "closest.distance_km"
+        "accident_id",
+        "earlier_accidents",
+        "closest.primary_id",
+        f"closest.gap / {MINUTE}D AS gap_minutes",
+        "closest.distance_km",
     )
 
 
@@ -83,14 +92,22 @@ def _followed_spots(spots: Stored, km: float, delay: tuple[int, int]) -> DataFra
             F.expr(f"({extent}) * {KM_PER_DEGREE}D AS radius"),
             F.expr("min(struct(-site_micros, primary_id, site_lat, site_lon, site_micros)) AS latest"),
         )
-        .selectExpr("block", "earlier_own_id", "ids", "first_micros", "radius", *[f"latest.{name}" for name in ("primary_id", *_SITE)])
+        .selectExpr(
+            "block",
+            "earlier_own_id",
+            "ids",
+            "first_micros",
+            "radius",
+            *[f"latest.{name}" for name in ("primary_id", *_SITE)],
+        )
     )
     reach_km = km + 2 * KM_PER_DEGREE / BLOCKS_PER_DEGREE
     nearby = join_nearby(spots.frame.select("own_id", *EVENT), blocks, reach_km, (delay[0] - 2 * MINUTE, delay[1]))
     in_reach = f"distance_km - radius <= {km}D AND micros - first_micros >= {delay[0]}L"
     # An id with several spots can meet the same ids again elsewhere, so it is matched spot by spot.
     whole = (
-        f"distance_km + radius <= {km}D AND micros - site_micros >= {delay[0]}L AND micros - first_micros <= {delay[1]}L"
+        f"distance_km + radius <= {km}D AND micros - site_micros >= {delay[0]}L "
+        f"AND micros - first_micros <= {delay[1]}L"
         " AND (coalesce(own_id, earlier_own_id) IS NULL OR radius = 0 AND first_micros = site_micros)"
     )
     touched = materialize(
@@ -100,7 +117,9 @@ def _followed_spots(spots: Stored, km: float, delay: tuple[int, int]) -> DataFra
     if not touched.metrics["on_edge"]:
         return touched.frame
     opened = (
-        join_lookup(touched.frame.where("NOT whole").select("own_id", *EVENT, "block"), spots.reshaped(earlier, 2), ["block"])
+        join_lookup(
+            touched.frame.where("NOT whole").select("own_id", *EVENT, "block"), spots.reshaped(earlier, 2), ["block"]
+        )
         .where(f"micros - site_micros BETWEEN {delay[0]}L AND {delay[1]}L")
         .withColumn("distance_km", distance_km(*EVENT[:2], *_SITE[:2]))
         .where(f"distance_km <= {km}D")
@@ -171,5 +190,7 @@ def _linked_cells(cells: Stored, reports: DataFrame, km: float, gap: int) -> Dat
     in_other_cell = " AND ".join(f"other_{name} = site_{name}" for name in _CELL)
     is_close = distance_km("latitude", "longitude", "site_lat", "site_lon") <= km
     searched = join_lookup(spots, neighbours.reshaped(neighbours.frame.where("NOT linked")), _CELL)
-    found = searched.join(others, F.expr(f"{in_other_cell} AND abs(micros - site_micros) <= {gap}L") & is_close, "left_semi")
+    found = searched.join(
+        others, F.expr(f"{in_other_cell} AND abs(micros - site_micros) <= {gap}L") & is_close, "left_semi"
+    )
     return settled.union(materialize(found.select(*_CELL, *_OTHER_CELL).distinct()).frame)

@@ -17,7 +17,9 @@ def _enriched(rows: str) -> str:
 
 
 def _time(text: str) -> str:
-    return rf"TRY_CAST(regexp_extract({text}, '^(\d{{4}}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{{1,6}})?)\d*$', 1) AS TIMESTAMP)"
+    return (
+        rf"TRY_CAST(regexp_extract({text}, '^(\d{{4}}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{{1,6}})?)\d*$', 1) AS TIMESTAMP)"
+    )
 
 
 def _per_report(columns: str) -> str:
@@ -28,7 +30,9 @@ _COUNTS = "count(*) AS accidents, count(*) FILTER (severity IN (3, 4)) AS severe
 _TIMEFRAME = "CASE part_of_day WHEN 'PART_1' THEN '06:00 - 23:00' ELSE '23:00 - 06:00' END AS part_of_day_timeframe"
 
 ENRICHED_ACCIDENTS = _enriched("FROM accidents_raw")
-LOCATED_ACCIDENTS = "SELECT *, start_lat AS y, start_lng AS x FROM accidents_raw WHERE abs(start_lat) <= 90 AND abs(start_lng) <= 180"
+LOCATED_ACCIDENTS = (
+    "SELECT *, start_lat AS y, start_lng AS x FROM accidents_raw WHERE abs(start_lat) <= 90 AND abs(start_lng) <= 180"
+)
 IDENTIFIED_ACCIDENTS = f"FROM ({LOCATED_ACCIDENTS}) WHERE accident_id IS NOT NULL AND start_time IS NOT NULL"
 DELIVERED_ACCIDENTS = f"""
     SELECT file_name, delivered_at, record_no, f[1] AS accident_id, TRY_CAST(f[3] AS INT) AS severity,
@@ -65,15 +69,20 @@ ACCIDENT_TEMPERATURES = _per_report("temperature_f, temperature")
 ACCIDENTS_PER_DAY = "SELECT start_time::DATE AS date, count(*) AS number_of_accidents FROM accidents_raw GROUP BY ALL"
 ACCIDENTS_PER_PART_OF_DAY = f"SELECT {_TIMEFRAME}, count(*) AS count FROM ({ENRICHED_ACCIDENTS}) GROUP BY ALL"
 ACCIDENTS_PER_COUNTY = "SELECT county, count(*) AS count FROM accidents_raw GROUP BY ALL"
-ACCIDENTS_PER_WEATHER = "SELECT weather_condition, count(*) AS accidents_per_weather_condition FROM accidents_raw GROUP BY ALL"
+ACCIDENTS_PER_WEATHER = (
+    "SELECT weather_condition, count(*) AS accidents_per_weather_condition FROM accidents_raw GROUP BY ALL"
+)
 ACCIDENTS_PER_CITY = "SELECT city, count(*) AS accidents_count FROM accidents_raw GROUP BY ALL"
 ACCIDENTS_PER_STATE_YEAR = f"SELECT state, year, count(*) AS accidents_no FROM ({ENRICHED_ACCIDENTS}) GROUP BY ALL"
 ACCIDENT_TOTALS = f"SELECT count(*) AS accidents, avg(temperature) AS avg_temperature FROM ({ENRICHED_ACCIDENTS})"
-ACCIDENTS_ABOVE_MEAN_TEMPERATURE = f"{_per_report('start_time, temperature')} QUALIFY temperature > avg(temperature) OVER ()"
+ACCIDENTS_ABOVE_MEAN_TEMPERATURE = (
+    f"{_per_report('start_time, temperature')} QUALIFY temperature > avg(temperature) OVER ()"
+)
 ACCIDENTS_TEMPERATURE_SPLIT = f"""
     SELECT 100 * above / nullif(total, 0) AS percentage_of_accidents_above_avg_temp,
            100 * (total - above) / nullif(total, 0) AS percentage_of_accidents_under_avg_temp
-    FROM (SELECT count(*) AS above FROM ({ACCIDENTS_ABOVE_MEAN_TEMPERATURE})), (SELECT count(*) AS total FROM accidents_raw)"""
+    FROM (SELECT count(*) AS above FROM ({ACCIDENTS_ABOVE_MEAN_TEMPERATURE})),
+           (SELECT count(*) AS total FROM accidents_raw)"""
 ACCIDENTS_WEEKDAY_SHARE = f"""
     SELECT day_of_week, 100 * count(*) / sum(count(*)) OVER () AS percentage_of_accidents_per_day_of_week
     FROM ({ENRICHED_ACCIDENTS}) GROUP BY day_of_week"""
@@ -82,8 +91,13 @@ CITIES_FEWEST_ACCIDENTS = f"FROM ({CITY_RANKS}) WHERE rank_no <= 9"
 CITIES_WITH_TOTAL = f"SELECT *, (sum(accidents_count) OVER ())::BIGINT AS total FROM ({ACCIDENTS_PER_CITY})"
 CITY_SHARES = f"SELECT city, 100 * accidents_count / total AS percentage FROM ({CITIES_WITH_TOTAL})"
 DAYS_IN_ORDER = f"{ACCIDENTS_PER_DAY} ORDER BY date"
-DAYS_WITH_PREVIOUS_COUNT = f"SELECT *, lag(number_of_accidents, 1, 0) OVER (ORDER BY date) AS previous_accidents FROM ({ACCIDENTS_PER_DAY})"
-ACCIDENTS_DAILY_CHANGE = f"SELECT date, number_of_accidents - previous_accidents AS accident_diff FROM ({DAYS_WITH_PREVIOUS_COUNT}) ORDER BY date"
+DAYS_WITH_PREVIOUS_COUNT = (
+    f"SELECT *, lag(number_of_accidents, 1, 0) OVER (ORDER BY date) AS previous_accidents FROM ({ACCIDENTS_PER_DAY})"
+)
+ACCIDENTS_DAILY_CHANGE = (
+    "SELECT date, number_of_accidents - previous_accidents AS accident_diff "
+    f"FROM ({DAYS_WITH_PREVIOUS_COUNT}) ORDER BY date"
+)
 YEAR_RANKS = f"""
     SELECT *, (row_number() OVER (PARTITION BY state ORDER BY accidents_no DESC, year))::INT AS row_index
     FROM ({ACCIDENTS_PER_STATE_YEAR})"""
@@ -103,7 +117,11 @@ ACCIDENT_DASHBOARD_REFRESH = f"""
     UNION ALL SELECT 'accidents_temperature_split', 'under', NULL, #2, NULL FROM ({ACCIDENTS_TEMPERATURE_SPLIT})"""
 
 _SUSPECT_VALUES = {
-    **{name: f"{name} = '' OR {name} LIKE ' %' OR {name} LIKE '% '" for name, kind in ACCIDENT_TYPES.items() if kind == "string"},
+    **{
+        name: f"{name} = '' OR {name} LIKE ' %' OR {name} LIKE '% '"
+        for name, kind in ACCIDENT_TYPES.items()
+        if kind == "string"
+    },
     "severity": "severity < 1 OR severity > 4",
     "start_lat": "start_lat < -90 OR start_lat > 90",
     "start_lng": "start_lng < -180 OR start_lng > 180",
@@ -112,100 +130,124 @@ _SUSPECT_VALUES = {
 }
 ACCIDENT_QUALITY_PROFILE = " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, count(*) AS total_rows, count(*) - count({name}) AS null_rows,
-               count(DISTINCT {name}) AS distinct_values, count(*) FILTER ({_SUSPECT_VALUES.get(name, "false")}) AS suspect_rows
+               count(DISTINCT {name}) AS distinct_values,
+               count(*) FILTER ({_SUSPECT_VALUES.get(name, "false")}) AS suspect_rows
         FROM accidents_raw"""
     for name in ACCIDENT_TYPES
 )
 
 ACCIDENT_PLACE_ROLLUP = f"""
-    SELECT 3 AS place_level, state, county, city, {_COUNTS}, 100 * count(*) / sum(count(*)) OVER (PARTITION BY state, county) AS pct_of_parent
+    SELECT 3 AS place_level, state, county, city, {_COUNTS},
+           100 * count(*) / sum(count(*)) OVER (PARTITION BY state, county) AS pct_of_parent
     FROM accidents_raw GROUP BY state, county, city
     UNION ALL SELECT 2, state, county, NULL, {_COUNTS}, 100 * count(*) / sum(count(*)) OVER (PARTITION BY state)
     FROM accidents_raw GROUP BY state, county
-    UNION ALL SELECT 1, state, NULL, NULL, {_COUNTS}, 100 * count(*) / sum(count(*)) OVER () FROM accidents_raw GROUP BY state
+    UNION ALL SELECT 1, state, NULL, NULL, {_COUNTS}, 100 * count(*) / sum(count(*)) OVER () FROM accidents_raw
+    GROUP BY state
     UNION ALL SELECT 0, NULL, NULL, NULL, {_COUNTS}, 100 FROM accidents_raw HAVING count(*) > 0"""
 
 ACCIDENT_SEASON_WEATHER = f"""
     SELECT season, nullif(lower(trim(weather_condition, ' ')), '') AS weather, count(*) AS accidents,
            100 * count(*) / sum(count(*)) OVER (PARTITION BY season) AS pct_of_season,
-           100 * avg((severity >= 3)::INT) FILTER (severity BETWEEN 1 AND 4) AS severe_pct, avg(temperature) AS avg_temperature
+           100 * avg((severity >= 3)::INT) FILTER (severity BETWEEN 1 AND 4) AS severe_pct,
+           avg(temperature) AS avg_temperature
     FROM ({ENRICHED_ACCIDENTS}) GROUP BY season, weather"""
 
 ACCIDENT_TEMPERATURE_BANDS = f"""
-    SELECT *, 100 * sum(accidents) OVER (PARTITION BY part_of_day ORDER BY band_from) / sum(accidents) OVER (PARTITION BY part_of_day) AS cumulative_pct
+    SELECT *, 100 * sum(accidents) OVER (PARTITION BY part_of_day
+        ORDER BY band_from) / sum(accidents) OVER (PARTITION BY part_of_day) AS cumulative_pct
     FROM (SELECT part_of_day, (5 * floor(temperature / 5))::INT AS band_from, {_COUNTS}
           FROM ({ENRICHED_ACCIDENTS}) WHERE temperature_f BETWEEN -80 AND 140 GROUP BY ALL)"""
 
 ACCIDENT_CLEARANCE_TIMES = f"""
     SELECT state, severity, count(*) AS accidents, avg(minutes) AS mean_minutes,
            quantile_cont(minutes, 0.5) AS median_minutes, quantile_cont(minutes, 0.9) AS p90_minutes
-    FROM (SELECT *, {seconds("start_time", "end_time")} / 60 AS minutes FROM accidents_raw WHERE end_time >= start_time) GROUP BY ALL"""
+    FROM (SELECT *, {seconds("start_time", "end_time")} / 60 AS minutes FROM accidents_raw WHERE end_time >= start_time)
+    GROUP BY ALL"""
 
 ACCIDENT_WEEK_HOUR_MATRIX = f"""
     WITH dated AS (FROM ({ENRICHED_ACCIDENTS}) WHERE start_time IS NOT NULL),
     cells AS (
         SELECT s.state, d.day_of_week, h.hours::INT AS hours, count(a.start_time) AS accidents
         FROM (SELECT DISTINCT state FROM dated) s
-        CROSS JOIN (SELECT unnest(['Mon', 'Tue', 'Wed', 'Thu', 'Fri', 'Sat', 'Sun']) AS day_of_week) d CROSS JOIN range(24) h(hours)
-        LEFT JOIN dated a ON a.state IS NOT DISTINCT FROM s.state AND a.day_of_week = d.day_of_week AND a.hours = h.hours GROUP BY ALL)
+        CROSS JOIN (SELECT unnest(['Mon', 'Tue', 'Wed', 'Thu', 'Fri', 'Sat', 'Sun']) AS day_of_week) d
+        CROSS JOIN range(24) h(hours)
+        LEFT JOIN dated a ON a.state IS NOT DISTINCT FROM s.state AND a.day_of_week = d.day_of_week
+            AND a.hours = h.hours GROUP BY ALL)
     SELECT *, 100 * accidents / sum(accidents) OVER (PARTITION BY state) AS pct_of_state,
            accidents = max(accidents) OVER (PARTITION BY state) AS is_peak FROM cells"""
 
 ACCIDENT_ROLLING_TREND = """
-    WITH counts AS (SELECT state, start_time::DATE AS date, count(*) AS accidents FROM accidents_raw WHERE start_time IS NOT NULL GROUP BY ALL),
-    calendar AS (SELECT state, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM counts GROUP BY state),
+    WITH counts AS (SELECT state, start_time::DATE AS date, count(*) AS accidents FROM accidents_raw
+    WHERE start_time IS NOT NULL GROUP BY ALL),
+    calendar AS (SELECT state, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM counts
+    GROUP BY state),
     days AS (SELECT c.*, coalesce(accidents, 0) AS accidents
              FROM calendar c LEFT JOIN counts n ON c.state IS NOT DISTINCT FROM n.state AND c.date = n.date)
     SELECT *, avg(accidents) OVER (w ROWS 6 PRECEDING) AS mean_7d,
-           CASE WHEN row_number() OVER w > 28 THEN avg(accidents) OVER (w ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) END AS mean_prior_28d,
+           CASE WHEN row_number() OVER w > 28 THEN avg(accidents) OVER (w ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) END
+               AS mean_prior_28d,
            coalesce(accidents >= 3 AND accidents > 2 * mean_prior_28d, false) AS is_spike
     FROM days WINDOW w AS (PARTITION BY state ORDER BY date)"""
 
 ACCIDENT_YEAR_OVER_YEAR = f"""
-    WITH months AS (SELECT state, year, month, count(*) AS accidents FROM ({ENRICHED_ACCIDENTS}) WHERE start_time IS NOT NULL GROUP BY ALL)
-    SELECT m.*, coalesce(p.accidents, 0) AS prior_accidents, 100 * (m.accidents - p.accidents) / p.accidents AS change_pct,
+    WITH months AS (SELECT state, year, month, count(*) AS accidents FROM ({ENRICHED_ACCIDENTS})
+    WHERE start_time IS NOT NULL GROUP BY ALL)
+    SELECT m.*, coalesce(p.accidents, 0) AS prior_accidents,
+           100 * (m.accidents - p.accidents) / p.accidents AS change_pct,
            (sum(m.accidents) OVER (PARTITION BY m.state, m.year ORDER BY m.month))::BIGINT AS year_to_date
-    FROM months m LEFT JOIN months p ON m.state IS NOT DISTINCT FROM p.state AND m.month = p.month AND m.year::INT = p.year::INT + 1"""
+    FROM months m LEFT JOIN months p ON m.state IS NOT DISTINCT FROM p.state AND m.month = p.month
+        AND m.year::INT = p.year::INT + 1"""
 
 _CELL = "floor(128 * y)::INT AS cell_lat, floor(128 * x)::INT AS cell_lon"
 ACCIDENT_HOTSPOT_CELLS = f"""
-    SELECT state, (row_number() OVER (PARTITION BY state ORDER BY accidents DESC, severe DESC, cell_lat, cell_lon))::INT AS rank_no, * EXCLUDE (state)
+    SELECT state, (row_number() OVER (PARTITION BY state ORDER BY accidents DESC, severe DESC, cell_lat, cell_lon))::INT
+        AS rank_no, * EXCLUDE (state)
     FROM (SELECT state, {_CELL}, {_COUNTS} FROM ({LOCATED_ACCIDENTS}) GROUP BY ALL) QUALIFY rank_no <= 10"""
 
 ACCIDENT_HOTSPOT_REGIONS = f"""
     WITH RECURSIVE dense AS (SELECT {_CELL}, {_COUNTS} FROM ({LOCATED_ACCIDENTS}) GROUP BY ALL HAVING count(*) >= 5),
     reach(home, other) AS (
         SELECT [cell_lat, cell_lon], [cell_lat, cell_lon] FROM dense
-        UNION SELECT home, [cell_lat, cell_lon] FROM reach JOIN dense ON abs(other[1] - cell_lat) <= 1 AND abs(other[2] - cell_lon) <= 1)
+        UNION SELECT home, [cell_lat, cell_lon] FROM reach
+        JOIN dense ON abs(other[1] - cell_lat) <= 1 AND abs(other[2] - cell_lon) <= 1)
     SELECT root[1] AS cell_lat, root[2] AS cell_lon, count(*) AS cells, sum(accidents)::BIGINT AS accidents,
            sum(severe)::BIGINT AS severe, max(accidents) AS peak_accidents
-    FROM (SELECT home, min(other) AS root FROM reach GROUP BY home) JOIN dense ON home = [dense.cell_lat, dense.cell_lon] GROUP BY root"""
+    FROM (SELECT home, min(other) AS root FROM reach GROUP BY home)
+    JOIN dense ON home = [dense.cell_lat, dense.cell_lon] GROUP BY root"""
 
 _APART = km("a.y", "a.x", "b.y", "b.x")
 SECONDARY_ACCIDENTS = f"""
     WITH reports AS ({IDENTIFIED_ACCIDENTS}),
     pairs AS (
-        SELECT b.accident_id, a.accident_id AS primary_id, {seconds("a.start_time", "b.start_time")} / 60 AS gap_minutes, {_APART} AS distance_km
-        FROM reports a JOIN reports b ON b.start_time > a.start_time + INTERVAL 10 MINUTE AND b.start_time <= a.start_time + INTERVAL 120 MINUTE
+        SELECT b.accident_id, a.accident_id AS primary_id,
+               {seconds("a.start_time", "b.start_time")} / 60 AS gap_minutes, {_APART} AS distance_km
+        FROM reports a JOIN reports b ON b.start_time > a.start_time + INTERVAL 10 MINUTE
+            AND b.start_time <= a.start_time + INTERVAL 120 MINUTE
         WHERE a.accident_id <> b.accident_id AND distance_km <= 1)
-    SELECT accident_id, count(DISTINCT primary_id) OVER (PARTITION BY accident_id) AS earlier_accidents, primary_id, gap_minutes, distance_km
+    SELECT accident_id, count(DISTINCT primary_id) OVER (PARTITION BY accident_id) AS earlier_accidents, primary_id,
+           gap_minutes, distance_km
     FROM pairs QUALIFY row_number() OVER (PARTITION BY accident_id ORDER BY gap_minutes, primary_id, distance_km) = 1"""
 
 ACCIDENT_DUPLICATE_GROUPS = f"""
     WITH RECURSIVE reports AS ({IDENTIFIED_ACCIDENTS}),
     links AS MATERIALIZED (
         SELECT DISTINCT a.accident_id AS one, b.accident_id AS two FROM reports a
-        JOIN reports b ON b.start_time BETWEEN a.start_time - INTERVAL 10 MINUTE AND a.start_time + INTERVAL 10 MINUTE WHERE {_APART} <= 0.2),
+        JOIN reports b ON b.start_time BETWEEN a.start_time - INTERVAL 10 MINUTE AND a.start_time + INTERVAL 10 MINUTE
+        WHERE {_APART} <= 0.2),
     reach(accident_id, other) AS (
         SELECT accident_id, accident_id FROM accidents_raw WHERE accident_id IS NOT NULL
         UNION SELECT accident_id, two FROM reach JOIN links ON other = one)
     SELECT accident_id, min(other) AS group_id, count(DISTINCT other) AS group_size FROM reach GROUP BY accident_id"""
 
 ACCIDENT_TRAFFIC_IMPACT = f"""
-    WITH reports AS ({IDENTIFIED_ACCIDENTS} QUALIFY row_number() OVER (PARTITION BY accident_id ORDER BY start_time, y, x) = 1),
+    WITH reports AS ({IDENTIFIED_ACCIDENTS}
+    QUALIFY row_number() OVER (PARTITION BY accident_id ORDER BY start_time, y, x) = 1),
     near AS (
         SELECT accident_id, car_id, speed, ts BETWEEN start_time AND start_time + INTERVAL 30 MINUTE AS during
-        FROM reports a JOIN ({TRACKS}) b ON b.y BETWEEN a.y - 0.01 AND a.y + 0.01 WHERE speed BETWEEN 0 AND 250 AND {_APART} <= 0.2)
-    SELECT accident_id, count(DISTINCT car_id) FILTER (during) AS cars, count(DISTINCT car_id) FILTER (during AND speed = 0) AS stopped_cars,
+        FROM reports a JOIN ({TRACKS}) b ON b.y BETWEEN a.y - 0.01 AND a.y + 0.01
+        WHERE speed BETWEEN 0 AND 250 AND {_APART} <= 0.2)
+    SELECT accident_id, count(DISTINCT car_id) FILTER (during) AS cars,
+           count(DISTINCT car_id) FILTER (during AND speed = 0) AS stopped_cars,
            avg(speed) FILTER (during) AS speed_during, avg(speed) FILTER (NOT during) AS speed_otherwise
     FROM near GROUP BY accident_id HAVING cars > 0"""

@@ -45,13 +45,17 @@ def week_hour_matrix(accidents: DataFrame) -> DataFrame:
 def rolling_trend(accidents: DataFrame) -> DataFrame:
     """Daily counts without gaps, their weekly mean, and spikes above twice the mean of the four weeks before."""
     days = Window.partitionBy("state").orderBy("date")
-    counts = count_by(_dated(accidents), ["state", "date"], "accidents").withColumn("next_date", F.lead("date").over(days))
+    counts = count_by(_dated(accidents), ["state", "date"], "accidents").withColumn(
+        "next_date", F.lead("date").over(days)
+    )
     filled = counts.selectExpr(
         "*", "explode(sequence(0, coalesce(datediff(next_date, date) - 1, 0))) AS offset"
     ).selectExpr("state", "date_add(date, offset) AS date", "if(offset = 0, accidents, 0) AS accidents")
     before = days.rowsBetween(-BASELINE_DAYS, -1)
     baseline = F.when(F.count("*").over(before) == BASELINE_DAYS, F.avg("accidents").over(before))
-    means = filled.withColumns({"mean_7d": F.avg("accidents").over(days.rowsBetween(-6, 0)), "mean_prior_28d": baseline})
+    means = filled.withColumns(
+        {"mean_7d": F.avg("accidents").over(days.rowsBetween(-6, 0)), "mean_prior_28d": baseline}
+    )
     is_spike = f"coalesce(accidents >= {MIN_SPIKE_ACCIDENTS} AND accidents > 2 * mean_prior_28d, false)"
     return means.withColumn("is_spike", F.expr(is_spike))
 

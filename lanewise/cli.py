@@ -46,7 +46,9 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _database_table(url: str, name: str) -> JdbcTable:
-    return JdbcTable(url, name, {key: os.environ[variable] for key, variable in CREDENTIALS.items() if variable in os.environ})
+    return JdbcTable(
+        url, name, {key: os.environ[variable] for key, variable in CREDENTIALS.items() if variable in os.environ}
+    )
 
 
 def _topic(args: Arguments) -> Topic:
@@ -55,7 +57,9 @@ def _topic(args: Arguments) -> Topic:
 
 def _monitor_targets(args: Arguments) -> monitor.MonitorTargets:
     sender = InfluxSender(*args.influx, os.environ[INFLUX_TOKEN]) if args.influx else None
-    return monitor.MonitorTargets(args.target, sender, args.database and _database_table(args.database, monitor.PENALTIES))
+    return monitor.MonitorTargets(
+        args.target, sender, args.database and _database_table(args.database, monitor.PENALTIES)
+    )
 
 
 def _stored_pings(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -73,7 +77,9 @@ def _run_stream(job: StreamJob, args: Arguments) -> None:
 
 def accident_etl(spark: SparkSession, args: Arguments) -> None:
     """Load accident CSV files and replace the accidents table: a folder, or a table in --database."""
-    target: Table = _database_table(args.database, args.target) if args.database else loading.accidents_table(args.target)
+    target: Table = (
+        _database_table(args.database, args.target) if args.database else loading.accidents_table(args.target)
+    )
     loading.run_accident_etl(spark, args.source, target)
 
 
@@ -112,7 +118,9 @@ def prepare_routes(spark: SparkSession, args: Arguments) -> None:
 
 def publish_fleet(spark: SparkSession, args: Arguments) -> None:
     """Publish the pings of a fleet that drives every JSON route in a folder."""
-    preparation.publish_fleet(read_documents(spark, args.source, "json_text"), _topic(args), args.quarantine, args.start)
+    preparation.publish_fleet(
+        read_documents(spark, args.source, "json_text"), _topic(args), args.quarantine, args.start
+    )
 
 
 def vehicle_monitor(spark: SparkSession, args: Arguments) -> None:
@@ -124,7 +132,9 @@ def vehicle_monitor(spark: SparkSession, args: Arguments) -> None:
 def monitor_backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the monitor's outputs from stored pings for a range of arrival dates."""
     dates = feed.ArrivalDates(args.first_date, args.last_date)
-    monitor.run_backfill(_stored_pings(spark, args), read_segment_csv(spark, args.segments), _monitor_targets(args), dates)
+    monitor.run_backfill(
+        _stored_pings(spark, args), read_segment_csv(spark, args.segments), _monitor_targets(args), dates
+    )
 
 
 def archive_topic(spark: SparkSession, args: Arguments) -> None:
@@ -140,7 +150,9 @@ def last_positions(spark: SparkSession, args: Arguments) -> None:
 
 def minute_rollup(spark: SparkSession, args: Arguments) -> None:
     """Load a range of arrival dates into the table of one row per car and minute."""
-    feed.MinuteRollupTable(spark, args.target).load(_stored_pings(spark, args), feed.ArrivalDates(args.first_date, args.last_date))
+    feed.MinuteRollupTable(spark, args.target).load(
+        _stored_pings(spark, args), feed.ArrivalDates(args.first_date, args.last_date)
+    )
 
 
 def republish(spark: SparkSession, args: Arguments) -> None:
@@ -170,7 +182,10 @@ def _parser() -> argparse.ArgumentParser:
         "data": {"help": "folder with one Parquet file or folder per input table"},
         "--output": {"help": "new folder for the result"},
         "--brokers": {"help": "Kafka bootstrap servers"},
-        "--database": {"metavar": "JDBC_URL", "help": f"credentials are read from {' and '.join(CREDENTIALS.values())}"},
+        "--database": {
+            "metavar": "JDBC_URL",
+            "help": f"credentials are read from {' and '.join(CREDENTIALS.values())}",
+        },
         "--influx": {"nargs": 3, "metavar": ("URL", "ORG", "BUCKET"), "help": f"the token is read from {INFLUX_TOKEN}"},
         "--mode": {"choices": ("live", "catch-up", "finish"), "default": "live", "help": "when the stream stops"},
         "--first-date": {"type": date.fromisoformat, "default": date.min},
@@ -199,7 +214,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lanewise", description="Road accident and vehicle tracking jobs on Spark.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for command, names in commands.items():
-        subparser = subparsers.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        subparser = subparsers.add_parser(
+            command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__
+        )
         subparser.set_defaults(run=command)
         for name in names.split():
             subparser.add_argument(name, **arguments[name])

@@ -54,7 +54,8 @@ def coordinate_text(parsed: str, document: str, key: str) -> Column:
     is_text = f"schema_of_variant(try_variant_get(try_parse_json({document}), '$.{key}')) <=> 'STRING'"
     return F.expr(
         rf"""CASE WHEN {value} IS NULL OR NOT ({is_no_number} OR contains({value}, 'E')) OR {is_text} THEN {value}
-                 WHEN NOT {is_no_number} AND {value} RLIKE r'^-?\d\.\d+E-?\d{{1,3}}$' THEN {plain_decimal_sql(value)} END"""
+                 WHEN NOT {is_no_number} AND {value} RLIKE r'^-?\d\.\d+E-?\d{{1,3}}$'
+                     THEN {plain_decimal_sql(value)} END"""
     )
 
 

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 
 def number(text: str) -> str:
-    return rf"CASE WHEN regexp_full_match({text}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') THEN TRY_CAST(trim({text}) AS DOUBLE) END"
+    decimal = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
+    return f"CASE WHEN regexp_full_match({text}, '{decimal}') THEN TRY_CAST(trim({text}) AS DOUBLE) END"
 
 
 def valid(lat: str = "lat", lon: str = "lon") -> str:
@@ -32,22 +33,31 @@ def csv_fields(table: str) -> str:
     unquoted = """CASE WHEN x LIKE '"%"' THEN replace(x[2:-2], '""', '"') ELSE x END"""
     return rf"""
         SELECT file_name, delivered_at, record_no::INT AS record_no,
-               list_transform(regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1), lambda x: nullif({unquoted}, '')) AS f
+               list_transform(regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
+               lambda x: nullif({unquoted}, '')) AS f
         FROM (SELECT file_name, delivered_at, unnest(lines) AS line, generate_subscripts(lines, 1) AS record_no
-              FROM (SELECT *, list_filter(regexp_split_to_array(csv_text, '\r?\n')[2:], lambda x: x <> '') AS lines FROM {table}))"""
+              FROM (SELECT *, list_filter(regexp_split_to_array(csv_text, '\r?\n')[2:], lambda x: x <> '') AS lines
+              FROM {table}))"""
 
 
 def json_text(document: str, key: str) -> str:
-    return f"CASE WHEN json_type({document}, '$.{key}') IN ('VARCHAR', 'DOUBLE', 'BIGINT', 'UBIGINT') THEN json_extract_string({document}, '$.{key}') END"
+    return (
+        f"CASE WHEN json_type({document}, '$.{key}') IN ('VARCHAR', 'DOUBLE', 'BIGINT', 'UBIGINT') "
+        f"THEN json_extract_string({document}, '$.{key}') END"
+    )
 
 
 def json_number(document: str, key: str) -> str:
-    return f"CASE WHEN json_type({document}, '$.{key}') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN json_extract_string({document}, '$.{key}')::DOUBLE END"
+    return (
+        f"CASE WHEN json_type({document}, '$.{key}') IN ('DOUBLE', 'BIGINT', 'UBIGINT') "
+        f"THEN json_extract_string({document}, '$.{key}')::DOUBLE END"
+    )
 
 
 SEGMENTS = f"""
     SELECT road_id, speed_limit, road_name,
-           {number("start_lat")} AS a_lat, {number("start_lon")} AS a_lon, {number("end_lat")} AS b_lat, {number("end_lon")} AS b_lon
+           {number("start_lat")} AS a_lat, {number("start_lon")} AS a_lon, {number("end_lat")} AS b_lat,
+           {number("end_lon")} AS b_lon
     FROM road_segments WHERE {valid("start_lat", "start_lon")} AND {valid("end_lat", "end_lon")}"""
 
 SCORE = f"({km('y', 'x', 'a_lat', 'a_lon')} + {km('y', 'x', 'b_lat', 'b_lon')}) / 2"
@@ -63,6 +73,7 @@ def with_nearest(rows: str) -> str:
     return f"""
         WITH positioned AS MATERIALIZED ({rows}), roads AS MATERIALIZED ({SEGMENTS}),
         best AS (
-            SELECT y, x, min({{'avg_distance': {SCORE}, 'road_id': road_id, 'speed_limit': speed_limit, 'road_name': road_name}}) AS best
+            SELECT y, x, min({{'avg_distance': {SCORE}, 'road_id': road_id,
+                              'speed_limit': speed_limit, 'road_name': road_name}}) AS best
             FROM (SELECT DISTINCT y, x FROM positioned), roads GROUP BY y, x)
         SELECT positioned.*, unnest(best) FROM positioned JOIN best USING (y, x)"""

@@ -56,11 +56,15 @@ def severity_model(accidents: DataFrame, model_path: str, training_end: datetime
     """Learn from earlier reports whether an accident is severe, and give each later one a ``probability``."""
     graded = accidents.where("severity BETWEEN 1 AND 4").withColumn("is_severe", is_severe())
     past, later = _split(_with_features(graded, REPORT_FEATURES), training_end)
-    training = materialize(past.groupBy(*REPORT_FEATURES, F.expr("double(is_severe) AS label")).agg(F.count("*").alias("weight")))
+    training = materialize(
+        past.groupBy(*REPORT_FEATURES, F.expr("double(is_severe) AS label")).agg(F.count("*").alias("weight"))
+    )
     result = ["accident_id", "start_time", "is_severe"]
     if not training.rows:
         return later.select(*result, F.lit(0.5).alias("probability"))
-    train_and_save(training.frame, REPORT_FEATURES, LogisticRegression(family="binomial", **FIT), model_path, FEATURE_SLOTS)
+    train_and_save(
+        training.frame, REPORT_FEATURES, LogisticRegression(family="binomial", **FIT), model_path, FEATURE_SLOTS
+    )
     return score(later, model_path).select(*result, vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
@@ -74,7 +78,9 @@ def clearance_model(accidents: DataFrame, model_path: str, training_end: datetim
     result = ["accident_id", "start_time", "minutes"]
     if not training.rows:
         return later.select(*result, F.expr("double(NULL) AS predicted_minutes"))
-    train_and_save(training.frame, CLEARANCE_FEATURES, LinearRegression(solver="l-bfgs", **FIT), model_path, FEATURE_SLOTS)
+    train_and_save(
+        training.frame, CLEARANCE_FEATURES, LinearRegression(solver="l-bfgs", **FIT), model_path, FEATURE_SLOTS
+    )
     predicted = F.exp(F.least(F.greatest("prediction", lowest), highest))
     return score(later, model_path).select(*result, predicted.alias("predicted_minutes"))
 
@@ -111,10 +117,14 @@ def daily_forecast(accidents: DataFrame) -> DataFrame:
     if history_days <= 0:
         return nothing
     training = counts.frame.where(F.col("date") < F.lit(test_start))
-    calendar = accidents.sparkSession.range(-history_days, FORECAST_DAYS, numPartitions=1).selectExpr(f"date_add(DATE '{test_start}', int(id)) AS date")
+    calendar = accidents.sparkSession.range(-history_days, FORECAST_DAYS, numPartitions=1).selectExpr(
+        f"date_add(DATE '{test_start}', int(id)) AS date"
+    )
     national = calendar.join(training.groupBy("date").agg(F.sum("actual").alias("total")), "date", "left")
     # A sliver of an accident per day keeps the fit finite for a weekday that never had one.
-    days = _with_calendar_features(materialize(national.selectExpr("date", "coalesce(total, 0) + 1e-3 AS label")).frame, test_start, history_days)
+    days = _with_calendar_features(
+        materialize(national.selectExpr("date", "coalesce(total, 0) + 1e-3 AS label")).frame, test_start, history_days
+    )
     is_test = F.col("date") >= F.lit(test_start)
     model = GeneralizedLinearRegression(family="poisson", regParam=1e-4, tol=1e-4).fit(days.where(~is_test))
     curve = model.transform(days.where(is_test)).agg(F.collect_list(F.struct("date", "prediction")))

@@ -33,13 +33,18 @@ def _periods(matched: DataFrame) -> DataFrame:
         F.expr("min(struct(speed, micros, latitude, longitude)) AS slowest"),
     )
     return passes.groupBy("road_id", "period").agg(
-        F.count("*").alias("cars"), F.avg("speed").alias("speed"), F.avg("seconds").alias("seconds"), F.min("slowest").alias("slowest")
+        F.count("*").alias("cars"),
+        F.avg("speed").alias("speed"),
+        F.avg("seconds").alias("seconds"),
+        F.min("slowest").alias("slowest"),
     )
 
 
 def normal_traffic(periods: DataFrame) -> DataFrame:
-    """Each segment's median speed and its spread. The spread comes from the faster half, which incidents leave alone."""
-    learned = periods.groupBy("road_id").agg(F.count("*").alias("history"), F.percentile_approx("speed", [0.5, 0.84]).alias("speeds"))
+    """Each segment's median speed, and its spread within the faster half, which incidents leave alone."""
+    learned = periods.groupBy("road_id").agg(
+        F.count("*").alias("history"), F.percentile_approx("speed", [0.5, 0.84]).alias("speeds")
+    )
     return learned.where(f"history >= {MIN_HISTORY_PERIODS}").selectExpr(
         "road_id", "speeds[0] AS normal_speed", "greatest(least(speeds[1] - speeds[0], 0.2 * speeds[0]), 1) AS spread"
     )
@@ -72,7 +77,13 @@ def detect_incidents(matched: DataFrame, accidents: DataFrame) -> DataFrame:
             F.min("slowest").alias("slowest"),
         )
     )
-    sites = incidents.frame.selectExpr("road_id", "run", "slowest.latitude AS site_lat", "slowest.longitude AS site_lon", "slowest.micros AS site_micros")
+    sites = incidents.frame.selectExpr(
+        "road_id",
+        "run",
+        "slowest.latitude AS site_lat",
+        "slowest.longitude AS site_lon",
+        "slowest.micros AS site_micros",
+    )
     reports = identified_accidents(accidents).select("accident_id", "latitude", "longitude", "micros")
     explained = (
         join_nearby(reports, incidents.reshaped(sites), REPORT_KM, (-REPORT_LEAD[1], -REPORT_LEAD[0]))

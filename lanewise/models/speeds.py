@@ -46,7 +46,9 @@ def _with_listed_limit(roads: DataFrame, segments: DataFrame) -> DataFrame:
     return roads.join(segments.groupBy("road_id").agg(F.min("speed_limit").alias("speed_limit")), "road_id", "left")
 
 
-def speed_forecast(matched: DataFrame, segments: DataFrame, model_path: str, training_end: datetime = TRAINING_END) -> DataFrame:
+def speed_forecast(
+    matched: DataFrame, segments: DataFrame, model_path: str, training_end: datetime = TRAINING_END
+) -> DataFrame:
     """Predict each segment's hourly moving speed from ``training_end`` on, beside the actual one.
 
     The saved model has two parts: a regression on limit and time, which also serves unseen segments,
@@ -54,7 +56,9 @@ def speed_forecast(matched: DataFrame, segments: DataFrame, model_path: str, tra
     """
     moving = matched.where("ts IS NOT NULL AND road_id IS NOT NULL").where(is_moving())
     is_past = (F.col("ts") < time_literal(training_end)).alias("is_past")
-    speeds = moving.groupBy("road_id", floor_time("ts", HOUR).alias("hour_start"), is_past).agg(F.avg("speed").alias("label"))
+    speeds = moving.groupBy("road_id", floor_time("ts", HOUR).alias("hour_start"), is_past).agg(
+        F.avg("speed").alias("label")
+    )
     hours = materialize(_with_listed_limit(speeds, segments), past=F.count_if("is_past"))
     featured = hours.frame.withColumns({name: F.expr(sql) for name, sql in FORECAST_FEATURES.items()})
     past, later = featured.where("is_past"), featured.where("NOT is_past")
@@ -64,9 +68,13 @@ def speed_forecast(matched: DataFrame, segments: DataFrame, model_path: str, tra
     regression = f"{model_path}/regression"
     train_and_save(past, FORECAST_FEATURES, LinearRegression(regParam=0.01, solver="normal"), regression, features=256)
     deviation = F.expr(f"sum(label - prediction) / (count(*) + {PRIOR_HOURS}) AS deviation")
-    deviations = ParquetTable(f"{model_path}/deviations").replace(score(past, regression).groupBy("road_id").agg(deviation))
+    deviations = ParquetTable(f"{model_path}/deviations").replace(
+        score(past, regression).groupBy("road_id").agg(deviation)
+    )
     predicted = _clamped(F.expr("prediction + coalesce(deviation, 0)"), 0, MAX_PLAUSIBLE_SPEED)
-    return score(later, regression).join(deviations, "road_id", "left").select(*result, predicted.alias("predicted_speed"))
+    return score(later, regression).join(deviations, "road_id", "left").select(
+        *result, predicted.alias("predicted_speed")
+    )
 
 
 def speed_limit_model(matched: DataFrame, segments: DataFrame, seed: int = 0) -> DataFrame:
@@ -76,7 +84,9 @@ def speed_limit_model(matched: DataFrame, segments: DataFrame, seed: int = 0) ->
     """
     quantiles = F.percentile_approx("speed", list(SPEED_QUANTILES), 1000).alias("quantiles")
     driven = matched.where("road_id IS NOT NULL").where(is_moving()).groupBy("road_id")
-    summaries = driven.agg(F.count("*").alias("pings"), F.avg("speed").alias("mean"), quantiles).where(f"pings >= {MIN_SEGMENT_PINGS}")
+    summaries = driven.agg(F.count("*").alias("pings"), F.avg("speed").alias("mean"), quantiles).where(
+        f"pings >= {MIN_SEGMENT_PINGS}"
+    )
     features = {f"quantile_{place}": F.col("quantiles")[place] for place in range(len(SPEED_QUANTILES))}
     is_training = F.expr("NOT held_out AND speed_limit IS NOT NULL")
     roads = materialize(
@@ -98,14 +108,21 @@ def driving_styles(matched: DataFrame, seed: int = 0) -> DataFrame:
     """Group the cars by pace and share of speeding into styles 0 (calm) to 2 (fast), with k-means."""
     rated = matched.where("car_id IS NOT NULL AND speed_limit > 0").where(is_moving())
     features = {"pace": "avg(speed / speed_limit)", "speeding_share": "avg(double(speed_limit_exceeded))"}
-    summaries = rated.groupBy("car_id").agg(F.count("*").alias("pings"), *[F.expr(sql).alias(name) for name, sql in features.items()])
-    cars = materialize(summaries.where(f"pings >= {MIN_CAR_PINGS}").drop("pings"), **{name: F.stddev_pop(name) for name in features})
+    summaries = rated.groupBy("car_id").agg(
+        F.count("*").alias("pings"), *[F.expr(sql).alias(name) for name, sql in features.items()]
+    )
+    cars = materialize(
+        summaries.where(f"pings >= {MIN_CAR_PINGS}").drop("pings"), **{name: F.stddev_pop(name) for name in features}
+    )
     spreads = {name: spread for name, spread in cars.metrics.items() if spread and spread > 1e-12}
     if not spreads:
         return cars.frame.withColumn("style", F.lit(0))
     scaled = cars.frame.withColumns({f"scaled_{name}": F.col(name) / spread for name, spread in spreads.items()})
     vectors = VectorAssembler(inputCols=[f"scaled_{name}" for name in spreads], outputCol="features").transform(scaled)
-    fits = [partial(KMeans(k=STYLES, seed=seed + start, maxIter=100, tol=1e-6).fit, vectors) for start in range(CLUSTERING_STARTS)]
+    fits = [
+        partial(KMeans(k=STYLES, seed=seed + start, maxIter=100, tol=1e-6).fit, vectors)
+        for start in range(CLUSTERING_STARTS)
+    ]
     model = min(side_by_side(matched.sparkSession, fits), key=lambda fitted: fitted.summary.trainingCost)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     styles = F.lit([sorted(centres).index(centre) for centre in centres])

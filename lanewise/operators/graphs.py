@@ -169,7 +169,9 @@ def page_rank(
     ends, reach all nodes alike and only scale the result.
     """
     stored = materialize(edges.select("src", "dst", "weight"))
-    ends = stored.frame.selectExpr("inline(array(struct(src AS node, weight), struct(dst AS node, 0 * weight AS weight)))")
+    ends = stored.frame.selectExpr(
+        "inline(array(struct(src AS node, weight), struct(dst AS node, 0 * weight AS weight)))"
+    )
     nodes = materialize(
         ends.groupBy("node")
         .agg(F.sum("weight").alias("leaving"))
@@ -185,7 +187,9 @@ def page_rank(
         spread = (
             shares.groupBy("edge_block")
             .cogroup(state.groupBy("block"))
-            .applyInPandas(lambda block_shares, block_nodes: _spread_block(block_shares, block_nodes, precision), schema)
+            .applyInPandas(
+                lambda block_shares, block_nodes: _spread_block(block_shares, block_nodes, precision), schema
+            )
         )
         gathered = spread.groupBy("node").agg(
             F.max("block").alias("block"), F.sum("score").alias("score"), F.sum("pending").alias("pending")

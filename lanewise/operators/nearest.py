@@ -99,7 +99,9 @@ class SegmentIndex:
         for the first pass that include all of their places, such as the pings before deduplication.
         """
         cell = f"{_cell(*_POSITION)} AS _cell"
-        shortlist = materialize(self._shortlist((positions if coverage is None else coverage).selectExpr(*_POSITION, cell)))
+        shortlist = materialize(
+            self._shortlist((positions if coverage is None else coverage).selectExpr(*_POSITION, cell))
+        )
         pairs = join_lookup(positions.selectExpr("*", cell, *_in_space("_", *_POSITION)), shortlist, ["_cell"])
         if self._depth == 1:
             # Straight lines need no trigonometry, and rule out most of a shortlist before it is scored.
@@ -108,7 +110,9 @@ class SegmentIndex:
         scored = pairs.selectExpr(*positions.columns, *ATTRIBUTES, score)
         return scored if self._max_km is None else scored.where(f"avg_distance <= {self._max_km}D")
 
-    def nearest(self, positions: DataFrame, keys: Sequence[str], ties: Sequence[str] = (), coverage: DataFrame | None = None) -> DataFrame:
+    def nearest(
+        self, positions: DataFrame, keys: Sequence[str], ties: Sequence[str] = (), coverage: DataFrame | None = None
+    ) -> DataFrame:
         """For each value of ``keys``, the closest pair of position and segment.
 
         Equally close pairs are ranked by the segment's id, limit and name, and then by ``ties``.

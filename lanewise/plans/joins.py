@@ -41,10 +41,17 @@ def _slot(keys: Sequence[str]) -> Column:
 def _hot_slots(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each slot of keys with more than one task's share of the rows or of the pairs, the tasks that it needs."""
     sides = rows.select(_slot(keys), F.lit(1), F.lit(0)).union(lookup.select(_slot(keys), F.lit(0), F.lit(1)))
-    slots = sides.toDF("_slot", "row", "match").groupBy("_slot").agg(F.sum("row").alias("rows"), F.sum("match").alias("matches"))
+    slots = sides.toDF("_slot", "row", "match").groupBy("_slot").agg(
+        F.sum("row").alias("rows"), F.sum("match").alias("matches")
+    )
     share = "greatest(rows / sum(rows) OVER (), try_divide(pairs, sum(pairs) OVER ()))"
     salts = f"least(rows, ceil({share} * {shuffle_partitions(rows.sparkSession)})) AS _salts"
-    return slots.where("rows > 0").selectExpr("*", "double(rows) * matches AS pairs").selectExpr("_slot", salts).where("_salts > 1")
+    return (
+        slots.where("rows > 0")
+        .selectExpr("*", "double(rows) * matches AS pairs")
+        .selectExpr("_slot", salts)
+        .where("_salts > 1")
+    )
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

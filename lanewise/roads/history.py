@@ -51,12 +51,16 @@ def _timeline(versions: DataFrame) -> DataFrame:
     marked = _standing_versions(versions).withColumn("is_change", ~F.equal_null(content, F.lag(content).over(in_order)))
     next_change = F.when(F.col("is_change"), F.col("valid_from"))
     newest_first = Window.partitionBy("road_id").orderBy(F.desc_nulls_last("valid_from"))
-    return marked.withColumn("valid_to", F.min(next_change).over(newest_first.rowsBetween(Window.unboundedPreceding, -1)))
+    return marked.withColumn(
+        "valid_to", F.min(next_change).over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    )
 
 
 def delivered_limits(files: DataFrame) -> DataFrame:
     """The periods in which each delivered revision of a segment was in force."""
-    return _timeline(_as_versions(segment_records(files))).where("is_change").select("road_id", "valid_from", "valid_to", "speed_limit")
+    return _timeline(_as_versions(segment_records(files))).where("is_change").select(
+        "road_id", "valid_from", "valid_to", "speed_limit"
+    )
 
 
 class SegmentHistory:
@@ -72,7 +76,9 @@ class SegmentHistory:
 
     def read(self) -> DataFrame:
         """``valid_from`` is null for "from the beginning", and ``valid_to`` for "still in force"."""
-        return self._table.read().where("is_change").select("road_id", "valid_from", "valid_to", "speed_limit", "road_name")
+        return self._table.read().where("is_change").select(
+            "road_id", "valid_from", "valid_to", "speed_limit", "road_name"
+        )
 
     def merge_road_list(self, segments: DataFrame) -> None:
         """Merge the hand-kept list, which holds from the beginning."""
@@ -86,4 +92,6 @@ class SegmentHistory:
         side_by_side(files.sparkSession, [lambda: self._merge(records), lambda: quarantine(rejected, self._quarantine)])
 
     def _merge(self, records: DataFrame) -> None:
-        self._table.merge(_as_versions(records), lambda stored, changes: _timeline(stored.select(*_VERSION).union(changes)))
+        self._table.merge(
+            _as_versions(records), lambda stored, changes: _timeline(stored.select(*_VERSION).union(changes))
+        )

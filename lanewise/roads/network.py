@@ -54,8 +54,12 @@ def network_components(segments: DataFrame) -> DataFrame:
     """Each junction with the size and the south-western junction of the network that it belongs to."""
     links = road_links(segments)
     junctions = with_component(_junctions(links), links)
-    networks = junctions.groupBy("component").agg(F.expr("min(struct(lat, lon)) AS root"), F.count("*").alias("junctions"))
-    described = materialize(networks.selectExpr("component", "root.lat AS root_lat", "root.lon AS root_lon", "junctions"))
+    networks = junctions.groupBy("component").agg(
+        F.expr("min(struct(lat, lon)) AS root"), F.count("*").alias("junctions")
+    )
+    described = materialize(
+        networks.selectExpr("component", "root.lat AS root_lat", "root.lon AS root_lon", "junctions")
+    )
     return join_lookup(junctions, described, ["component"]).drop("component", "node")
 
 

@@ -36,14 +36,23 @@ def accidents_per_segment(accidents: DataFrame, segments: DataFrame) -> DataFram
     return (
         placed.unionByName(listed, allowMissingColumns=True)
         .groupBy("road_id")
-        .agg(F.sum("accidents").alias("accidents"), F.sum("severe").alias("severe"), F.max("last_accident").alias("last_accident"))
+        .agg(
+            F.sum("accidents").alias("accidents"),
+            F.sum("severe").alias("severe"),
+            F.max("last_accident").alias("last_accident"),
+        )
     )
 
 
 def accident_rates(accidents: DataFrame, matched: DataFrame, segments: DataFrame) -> DataFrame:
     """Rank segments by accidents per car-hour, so that a busy road is not blamed for being busy."""
     on_road = timed(matched).where(f"road_id IS NOT NULL AND avg_distance <= {ON_SEGMENT_KM}")
-    car_hours = on_road.select("road_id", "car_id", interval_number("micros", HOUR)).distinct().groupBy("road_id").count()
+    car_hours = (
+        on_road.select("road_id", "car_id", interval_number("micros", HOUR))
+        .distinct()
+        .groupBy("road_id")
+        .count()
+    )
     exposure = car_hours.toDF("road_id", "car_hours").where(f"car_hours >= {MIN_CAR_HOURS}")
     counts = _placed(_accident_spots(accidents), segments).groupBy("road_id").agg(F.sum("accidents").alias("accidents"))
     rates = materialize(
@@ -52,4 +61,6 @@ def accident_rates(accidents: DataFrame, matched: DataFrame, segments: DataFrame
         .withColumn("rate", F.expr("accidents / car_hours"))
     ).frame
     ranks = value_distribution(rates, [], "rate").selectExpr("rate", "int(total - below - weight + 1) AS rank_no")
-    return join_lookup(rates, materialize(ranks), ["rate"]).select("road_id", "accidents", "car_hours", "rate", "rank_no")
+    return join_lookup(rates, materialize(ranks), ["rate"]).select(
+        "road_id", "accidents", "car_hours", "rate", "rank_no"
+    )

@@ -7,8 +7,13 @@ from lanewise.functions.sql import SEGMENTS, km, number, valid, with_nearest
 from lanewise.vehicles.sql import MATCHED, SEGMENT_RECORDS, TIMED_MATCHED, steps
 
 _BOTH_ENDS = f"{valid('start_lat', 'start_lon')} AND {valid('end_lat', 'end_lon')}"
-_LENGTH = f"CASE WHEN {_BOTH_ENDS} THEN {km(*map(number, ('start_lat', 'start_lon', 'end_lat', 'end_lon')))} END AS length_km"
-_ENDS = f"SELECT road_id, unnest([[a_lat, a_lon], [b_lat, b_lon]]) AS here, unnest([[b_lat, b_lon], [a_lat, a_lon]]) AS there FROM ({SEGMENTS})"
+_LENGTH = (
+    f"CASE WHEN {_BOTH_ENDS} THEN {km(*map(number, ('start_lat', 'start_lon', 'end_lat', 'end_lon')))} END AS length_km"
+)
+_ENDS = (
+    "SELECT road_id, unnest([[a_lat, a_lon], [b_lat, b_lon]]) AS here, unnest([[b_lat, b_lon], [a_lat, "
+    f"a_lon]]) AS there FROM ({SEGMENTS})"
+)
 
 SEGMENT_FILE_LOAD = f"SELECT * EXCLUDE (delivered_at), {_BOTH_ENDS} AS usable FROM ({SEGMENT_RECORDS})"
 
@@ -16,23 +21,29 @@ SEGMENT_HISTORY_MERGE = f"""
     WITH standing AS (
         SELECT road_id, delivered_at AS valid_from, speed_limit, road_name
         FROM (FROM road_segments UNION ALL BY NAME {SEGMENT_RECORDS}) WHERE road_id IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY road_id, valid_from ORDER BY file_name DESC, record_no DESC, speed_limit, road_name) = 1),
+        QUALIFY row_number() OVER (PARTITION BY road_id, valid_from ORDER BY file_name DESC, record_no DESC,
+        speed_limit, road_name) = 1),
     changes AS (
         FROM standing WINDOW w AS (PARTITION BY road_id ORDER BY valid_from NULLS FIRST)
-        QUALIFY row_number() OVER w = 1 OR speed_limit IS DISTINCT FROM lag(speed_limit) OVER w OR road_name IS DISTINCT FROM lag(road_name) OVER w)
-    SELECT road_id, valid_from, lead(valid_from) OVER (PARTITION BY road_id ORDER BY valid_from NULLS FIRST) AS valid_to, speed_limit, road_name
+        QUALIFY row_number() OVER w = 1 OR speed_limit IS DISTINCT FROM lag(speed_limit) OVER w
+            OR road_name IS DISTINCT FROM lag(road_name) OVER w)
+    SELECT road_id, valid_from,
+           lead(valid_from) OVER (PARTITION BY road_id ORDER BY valid_from NULLS FIRST) AS valid_to, speed_limit,
+           road_name
     FROM changes"""
 
 SEGMENT_LENGTHS_IN_SQL = f"SELECT road_id, {_LENGTH} FROM road_segments"
 SEGMENT_LENGTHS = f"{SEGMENT_LENGTHS_IN_SQL} WHERE {_BOTH_ENDS}"
 ROAD_LENGTHS = f"""
-    SELECT road_name, count(*) AS segments, count(*) - count(length_km) AS invalid_segments, sum(length_km) AS total_km, max(length_km) AS longest_km
+    SELECT road_name, count(*) AS segments, count(*) - count(length_km) AS invalid_segments, sum(length_km) AS total_km,
+           max(length_km) AS longest_km
     FROM (SELECT DISTINCT *, {_LENGTH} FROM road_segments) GROUP BY road_name"""
 
 ROAD_NETWORK_COMPONENTS = f"""
     WITH RECURSIVE ends AS MATERIALIZED ({_ENDS}),
     reach(home, other) AS (SELECT here, here FROM ends UNION SELECT home, there FROM reach JOIN ends ON other = here)
-    SELECT home[1] AS lat, home[2] AS lon, min(other)[1] AS root_lat, min(other)[2] AS root_lon, count(DISTINCT other) AS junctions
+    SELECT home[1] AS lat, home[2] AS lon, min(other)[1] AS root_lat, min(other)[2] AS root_lon,
+           count(DISTINCT other) AS junctions
     FROM reach GROUP BY home"""
 
 SEGMENT_SPEED_PROFILE = f"""
@@ -43,8 +54,10 @@ SEGMENT_SPEED_PROFILE = f"""
 
 SEGMENT_TURN_COUNTS = f"""
     SELECT *, 100 * turns / sum(turns) OVER (PARTITION BY from_road_id) AS pct_of_exits
-    FROM (SELECT before.road_id AS from_road_id, road_id AS to_road_id, count(*) AS turns, count(DISTINCT car_id) AS cars
-          FROM ({steps(f"{TIMED_MATCHED} AND road_id IS NOT NULL")}) WHERE gap <= 30 AND before.road_id <> road_id GROUP BY ALL)"""
+    FROM (SELECT before.road_id AS from_road_id, road_id AS to_road_id, count(*) AS turns,
+           count(DISTINCT car_id) AS cars
+          FROM ({steps(f"{TIMED_MATCHED} AND road_id IS NOT NULL")}) WHERE gap <= 30 AND before.road_id <> road_id
+          GROUP BY ALL)"""
 
 _JAMMED = f"""
     SELECT road_id, date_trunc('minute', ts) AS minute, list(DISTINCT car_id) AS cars
@@ -53,12 +66,14 @@ _JAMMED = f"""
 TRAFFIC_JAM_EPISODES = f"""
     SELECT road_id, min(minute) AS first_minute, max(minute) AS last_minute, count(*) AS minutes,
            max(len(cars)) AS peak_cars, list_unique(flatten(list(cars)))::BIGINT AS cars
-    FROM (SELECT *, minute - to_minutes(row_number() OVER (PARTITION BY road_id ORDER BY minute)) AS episode FROM ({_JAMMED}))
+    FROM (SELECT *, minute - to_minutes(row_number() OVER (PARTITION BY road_id ORDER BY minute)) AS episode
+    FROM ({_JAMMED}))
     GROUP BY road_id, episode"""
 
 JAM_CLUSTERS = f"""
     WITH RECURSIVE cells AS MATERIALIZED (SELECT {{'minute': minute, 'road_id': road_id}} AS cell FROM ({_JAMMED})),
-    touching AS MATERIALIZED (SELECT DISTINCT a.road_id AS one, b.road_id AS two FROM ({_ENDS}) a JOIN ({_ENDS}) b USING (here)),
+    touching AS MATERIALIZED (SELECT DISTINCT a.road_id AS one, b.road_id AS two FROM ({_ENDS}) a
+    JOIN ({_ENDS}) b USING (here)),
     reach(home, other) AS (
         SELECT cell, cell FROM cells
         UNION SELECT home, cell FROM reach JOIN touching ON other.road_id = one JOIN cells ON cell.road_id = two
@@ -69,13 +84,16 @@ JAM_CLUSTERS = f"""
 
 _PLACED = f"SELECT DISTINCT y, x, road_id FROM ({with_nearest(LOCATED_ACCIDENTS)}) WHERE avg_distance <= 1"
 ACCIDENTS_PER_SEGMENT = f"""
-    SELECT road_id, count(counted) AS accidents, count(*) FILTER (severity IN (3, 4)) AS severe, max(start_time) AS last_accident
-    FROM (SELECT road_id, severity, start_time, true AS counted FROM accidents_raw LEFT JOIN ({_PLACED}) ON y = start_lat AND x = start_lng
+    SELECT road_id, count(counted) AS accidents, count(*) FILTER (severity IN (3, 4)) AS severe,
+           max(start_time) AS last_accident
+    FROM (SELECT road_id, severity, start_time, true AS counted FROM accidents_raw
+    LEFT JOIN ({_PLACED}) ON y = start_lat AND x = start_lng
           UNION ALL BY NAME SELECT road_id FROM road_segments WHERE road_id IS NOT NULL)
     GROUP BY road_id"""
 
 SEGMENT_ACCIDENT_RATES = f"""
-    SELECT road_id, accidents, car_hours, accidents / car_hours AS rate, (rank() OVER (ORDER BY accidents / car_hours DESC))::INT AS rank_no
+    SELECT road_id, accidents, car_hours, accidents / car_hours AS rate,
+           (rank() OVER (ORDER BY accidents / car_hours DESC))::INT AS rank_no
     FROM (SELECT road_id, count(DISTINCT (car_id, date_trunc('hour', ts))) AS car_hours
           FROM ({TIMED_MATCHED}) WHERE avg_distance <= 1 GROUP BY road_id HAVING car_hours >= 3)
     JOIN ({ACCIDENTS_PER_SEGMENT}) USING (road_id)"""

@@ -35,13 +35,19 @@ def speed_profile(matched: DataFrame) -> DataFrame:
 def turns(matched: DataFrame) -> DataFrame:
     """One row each time that a car's next ping, at most 30 seconds later, is on another segment."""
     steps = with_previous(timed(matched).where("road_id IS NOT NULL"), "car_id", ["road_id"], FOLLOWING_GAP)
-    return steps.where("previous_road_id != road_id").selectExpr("previous_road_id AS from_road_id", "road_id AS to_road_id", "car_id")
+    return steps.where("previous_road_id != road_id").selectExpr(
+        "previous_road_id AS from_road_id", "road_id AS to_road_id", "car_id"
+    )
 
 
 def turn_counts(matched: DataFrame) -> DataFrame:
     """How the traffic that leaves each segment divides among the next ones."""
-    pairs = turns(matched).groupBy("from_road_id", "to_road_id").agg(F.count("*").alias("turns"), F.count_distinct("car_id").alias("cars"))
-    return pairs.withColumn("pct_of_exits", percentage("turns", F.sum("turns").over(Window.partitionBy("from_road_id"))))
+    pairs = turns(matched).groupBy("from_road_id", "to_road_id").agg(
+        F.count("*").alias("turns"), F.count_distinct("car_id").alias("cars")
+    )
+    return pairs.withColumn(
+        "pct_of_exits", percentage("turns", F.sum("turns").over(Window.partitionBy("from_road_id")))
+    )
 
 
 def importance(matched: DataFrame) -> DataFrame:
@@ -58,7 +64,9 @@ def daily_car_sketches(matched: DataFrame) -> DataFrame:
 
 def cars_from_sketches(sketches: DataFrame) -> DataFrame:
     """Estimated cars per road for each date and, with a null date, for all dates together."""
-    overall = sketches.groupBy("road_name").agg(F.sum("pings").alias("pings"), F.hll_union_agg("car_sketch").alias("car_sketch"))
+    overall = sketches.groupBy("road_name").agg(
+        F.sum("pings").alias("pings"), F.hll_union_agg("car_sketch").alias("car_sketch")
+    )
     cars = F.expr("greatest(1, least(pings, hll_sketch_estimate(car_sketch))) AS cars")
     return sketches.unionByName(overall, allowMissingColumns=True).select("road_name", "date", "pings", cars)
 
@@ -71,5 +79,7 @@ def approximate_cars(matched: DataFrame, sketch_table: Table) -> DataFrame:
 def approximate_speed_percentiles(matched: DataFrame) -> DataFrame:
     """Median, 85th and 95th percentile of the moving speed per road and limit, each within 0.1 % in rank."""
     estimate = F.percentile_approx("speed", [0.5, 0.85, 0.95], PERCENTILE_ACCURACY)
-    roads = matched.where(is_moving()).groupBy("road_name", "speed_limit").agg(F.count("*").alias("pings"), estimate.alias("p"))
+    roads = matched.where(is_moving()).groupBy("road_name", "speed_limit").agg(
+        F.count("*").alias("pings"), estimate.alias("p")
+    )
     return roads.selectExpr("road_name", "speed_limit", "pings", "p[0] AS p50", "p[1] AS p85", "p[2] AS p95")

@@ -29,9 +29,13 @@ def route_summary(files: DataFrame) -> DataFrame:
     """
     routes = parse_routes(files).withColumn("readable", F.isnotnull("elements"))
     points = route_points(routes, keep_empty=["readable"]).withColumn("valid", is_valid_position())
-    numbers = points.withColumns({name: F.when(F.col("valid"), degrees(text)) for name, text in zip(POSITION, ("lat", "lon"))})
+    numbers = points.withColumns(
+        {name: F.when(F.col("valid"), degrees(text)) for name, text in zip(POSITION, ("lat", "lon"))}
+    )
     order = Window.partitionBy("file_name").orderBy("valid", "seq")
-    previous = {f"previous_{name}": F.lag(F.when(F.col("valid"), F.col(name))).over(order) for name in (*POSITION, "speed")}
+    previous = {
+        f"previous_{name}": F.lag(F.when(F.col("valid"), F.col(name))).over(order) for name in (*POSITION, "speed")
+    }
     legs = numbers.withColumns(previous).withColumn("km", step_km())
     figures = {
         "points": F.count("seq"),
@@ -40,7 +44,9 @@ def route_summary(files: DataFrame) -> DataFrame:
         "drive_minutes": F.expr("coalesce(sum(if(previous_speed > 0, 60 * km / previous_speed, 0)), 0)"),
         "halts": F.count_if(F.col("valid") & is_stopped() & ~is_stopped("previous_speed")),
     }
-    return legs.groupBy("file_name", "readable").agg(*[F.when(F.col("readable"), figure).alias(name) for name, figure in figures.items()])
+    return legs.groupBy("file_name", "readable").agg(
+        *[F.when(F.col("readable"), figure).alias(name) for name, figure in figures.items()]
+    )
 
 
 def limit_check(files: DataFrame, segments: DataFrame) -> DataFrame:
@@ -65,11 +71,15 @@ def accident_exposure(files: DataFrame, accidents: DataFrame, km: float = 0.1) -
     )
     routes = parse_routes(files).where("elements IS NOT NULL")
     points = located(route_points(routes)).selectExpr("file_name", "latitude AS site_lat", "longitude AS site_lon")
-    marked, sites = side_by_side(files.sparkSession, [lambda: with_own_id(materialize(reports).frame), lambda: materialize(points)])
+    marked, sites = side_by_side(
+        files.sparkSession, [lambda: with_own_id(materialize(reports).frame), lambda: materialize(points)]
+    )
     totals = [F.sum("severe").alias("severe"), F.max("last_accident").alias("last_accident")]
     spots = marked.groupBy("own_id", *POSITION).agg(F.count("*").alias("accidents"), *totals)
     spot = [F.expr(f"if(own_id IS NULL, {axis}, NULL) AS {axis}") for axis in POSITION]
     once = [F.max(name).alias(name) for name in ("accidents", "severe", "last_accident")]
     passed = join_nearby(spots, sites, km).groupBy("file_name", "own_id", *spot).agg(*once)
     every_route = routes.selectExpr("file_name", "0L AS accidents", "0L AS severe")
-    return passed.unionByName(every_route, allowMissingColumns=True).groupBy("file_name").agg(F.sum("accidents").alias("accidents"), *totals)
+    return passed.unionByName(every_route, allowMissingColumns=True).groupBy("file_name").agg(
+        F.sum("accidents").alias("accidents"), *totals
+    )

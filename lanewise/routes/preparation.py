@@ -26,12 +26,16 @@ DEFAULT_START = datetime(2024, 1, 1, 8)
 def planned_speed(seq: Column, seed: int) -> Column:
     """A uniform pseudo-random speed that depends only on the seed, the ``file_name`` and the point's number."""
     lowest, highest = SPEED_RANGE
-    return (F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), "file_name", seq), F.lit(highest - lowest + 1)) + lowest).cast("int")
+    return (
+        F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), "file_name", seq), F.lit(highest - lowest + 1)) + lowest
+    ).cast("int")
 
 
 def with_planned_speeds(tracks: DataFrame, seed: int) -> DataFrame:
     """Give each of a track's ``points`` a ``speed``."""
-    return tracks.withColumn("points", F.transform("points", lambda point, seq: point.withField("speed", planned_speed(seq, seed))))
+    return tracks.withColumn(
+        "points", F.transform("points", lambda point, seq: point.withField("speed", planned_speed(seq, seed)))
+    )
 
 
 def prepare_routes(files: DataFrame, target: str, seed: int = 0, one_file_each: bool = False) -> DataFrame:
@@ -46,7 +50,9 @@ def prepare_routes(files: DataFrame, target: str, seed: int = 0, one_file_each:
     written, _ = side_by_side(
         files.sparkSession,
         [
-            lambda: write_routes(parsed.frame.where("json_text IS NOT NULL").drop("gpx_text"), f"{target}/routes", one_file_each),
+            lambda: write_routes(
+                parsed.frame.where("json_text IS NOT NULL").drop("gpx_text"), f"{target}/routes", one_file_each
+            ),
             lambda: quarantine(malformed, f"{target}/quarantine"),
         ],
     )
@@ -54,7 +60,9 @@ def prepare_routes(files: DataFrame, target: str, seed: int = 0, one_file_each:
     return route_points(parse_routes(written)).withColumn("speed", F.col("speed").cast("int"))
 
 
-def run_route_preparation(spark: SparkSession, source: str, target: str, seed: int = 0, one_file_each: bool = False) -> DataFrame:
+def run_route_preparation(
+    spark: SparkSession, source: str, target: str, seed: int = 0, one_file_each: bool = False
+) -> DataFrame:
     """:func:`prepare_routes` for the GPX files in the folder ``source``."""
     return prepare_routes(read_documents(spark, source, "gpx_text"), target, seed, one_file_each)
 
@@ -63,7 +71,9 @@ def fleet_pings(points: DataFrame, start: datetime = DEFAULT_START, cars: int =
     """The pings of ``cars`` cars that drive each route one after the other. Times are computed, not waited for."""
     offset = F.expr(f"({CAR_HEADWAY_SECONDS} * car_id + {POINT_SECONDS}L * seq) * INTERVAL '1' SECOND")
     driven = points.withColumn("car_id", F.explode(F.expr(f"sequence(0L, {cars - 1}L)")))
-    return driven.select("file_name", "car_id", "seq", (time_literal(start) + offset).alias("ts"), "lat", "lon", "speed")
+    return driven.select(
+        "file_name", "car_id", "seq", (time_literal(start) + offset).alias("ts"), "lat", "lon", "speed"
+    )
 
 
 def publish_fleet(files: DataFrame, topic: Topic, quarantine_folder: str, start: datetime = DEFAULT_START) -> DataFrame:

@@ -47,7 +47,9 @@ def similar_routes(files: DataFrame, threshold: float = 0.7) -> DataFrame:
         .select("footprint", "other")
         .distinct()
     )
-    one_side = join_lookup(candidates, shapes, ["footprint"]).selectExpr("other AS footprint", "footprint AS other", "cells AS other_cells")
+    one_side = join_lookup(candidates, shapes, ["footprint"]).selectExpr(
+        "other AS footprint", "footprint AS other", "cells AS other_cells"
+    )
     similar = (
         join_lookup(one_side, shapes, ["footprint"])
         .withColumn("shared", F.expr("size(array_intersect(cells, other_cells))"))
@@ -60,4 +62,6 @@ def similar_routes(files: DataFrame, threshold: float = 0.7) -> DataFrame:
         "other AS footprint", "footprint = other AS is_copy", "file_name AS other_name", "similarity"
     )
     pairs = join_lookup(halves, materialize(names), ["footprint"]).where("NOT is_copy OR file_name < other_name")
-    return pairs.selectExpr("least(file_name, other_name) AS file_a", "greatest(file_name, other_name) AS file_b", "similarity")
+    return pairs.selectExpr(
+        "least(file_name, other_name) AS file_a", "greatest(file_name, other_name) AS file_b", "similarity"
+    )

@@ -55,7 +55,9 @@ def thin_tracks(files: DataFrame, metres: float = TOLERANCE_METRES) -> DataFrame
     tracks = parse_tracks(files).where("points IS NOT NULL").withColumn("points", numbered)
     valid = tracks.select("file_name", F.expr(f"filter(points, p -> {valid_position_sql('p.lat', 'p.lon')}) AS points"))
     coordinates = [F.expr(f"CAST(points.{axis} AS array<double>)") for axis in ("lat", "lon")]
-    return valid.withColumn("places", places(*coordinates)).selectExpr("file_name", "transform(places, place -> points[place]) AS points")
+    return valid.withColumn("places", places(*coordinates)).selectExpr(
+        "file_name", "transform(places, place -> points[place]) AS points"
+    )
 
 
 def simplify_tracks(files: DataFrame, target: str, metres: float = TOLERANCE_METRES) -> DataFrame:

@@ -16,7 +16,8 @@ STORED_ROUTE_POINTS = f"""
 VALID_ROUTE_POINTS = located(STORED_ROUTE_POINTS)
 
 ROUTE_FLEET_PINGS = f"""
-    SELECT file_name, car_id, seq, TIMESTAMP '2024-01-01 08:00:00' + to_seconds(3 * car_id + 2 * seq) AS ts, lat, lon, speed
+    SELECT file_name, car_id, seq, TIMESTAMP '2024-01-01 08:00:00' + to_seconds(3 * car_id + 2 * seq) AS ts, lat, lon,
+           speed
     FROM ({STORED_ROUTE_POINTS}), range(15) cars(car_id)"""
 
 ROUTE_SUMMARY = f"""
@@ -24,7 +25,8 @@ ROUTE_SUMMARY = f"""
         SELECT file_name, speed, before.speed AS leg_speed, {km("before.y", "before.x", "y", "x")} AS km
         FROM (SELECT *, lag(p) OVER (PARTITION BY file_name ORDER BY seq) AS before FROM ({VALID_ROUTE_POINTS}) p)),
     readable AS (
-        SELECT file_name, any_value(len(elements)) AS points, count(legs.file_name) AS valid_points, coalesce(sum(km), 0) AS length_km,
+        SELECT file_name, any_value(len(elements)) AS points, count(legs.file_name) AS valid_points,
+               coalesce(sum(km), 0) AS length_km,
                coalesce(sum(60 * km / leg_speed) FILTER (leg_speed > 0), 0) AS drive_minutes,
                count(*) FILTER (speed = 0 AND leg_speed IS DISTINCT FROM 0) AS halts
         FROM ({_READABLE}) LEFT JOIN legs USING (file_name) GROUP BY file_name)
@@ -32,12 +34,15 @@ ROUTE_SUMMARY = f"""
     FROM route_files LEFT JOIN readable USING (file_name)"""
 
 ROUTE_LIMIT_CHECK = f"""
-    SELECT file_name, road_name, count(*) AS points, min(seq) AS first_seq, count(*) FILTER (speed > speed_limit + 10) AS speeding_points,
-           count(*) FILTER (speed = 0) AS stopped_points, max(speed - speed_limit) FILTER (speed > speed_limit + 10) AS max_excess
+    SELECT file_name, road_name, count(*) AS points, min(seq) AS first_seq,
+           count(*) FILTER (speed > speed_limit + 10) AS speeding_points,
+           count(*) FILTER (speed = 0) AS stopped_points,
+           max(speed - speed_limit) FILTER (speed > speed_limit + 10) AS max_excess
     FROM ({with_nearest(VALID_ROUTE_POINTS)}) GROUP BY ALL"""
 
 ROUTE_ACCIDENT_EXPOSURE = f"""
-    SELECT file_name, count(DISTINCT accident_id) AS accidents, count(DISTINCT accident_id) FILTER (severity IN (3, 4)) AS severe,
+    SELECT file_name, count(DISTINCT accident_id) AS accidents,
+           count(DISTINCT accident_id) FILTER (severity IN (3, 4)) AS severe,
            max(start_time) AS last_accident
     FROM ({_READABLE}) LEFT JOIN (
         SELECT file_name, accident_id, severity, start_time
@@ -46,7 +51,8 @@ ROUTE_ACCIDENT_EXPOSURE = f"""
     GROUP BY file_name"""
 
 ALL_SIMILAR_ROUTES = f"""
-    WITH routes AS (SELECT file_name, list(DISTINCT floor(1024 * y) || ' ' || floor(1024 * x)) AS cells FROM ({VALID_ROUTE_POINTS}) GROUP BY ALL)
+    WITH routes AS (SELECT file_name, list(DISTINCT floor(1024 * y) || ' ' || floor(1024 * x)) AS cells
+    FROM ({VALID_ROUTE_POINTS}) GROUP BY ALL)
     SELECT a.file_name AS file_a, b.file_name AS file_b,
            len(list_intersect(a.cells, b.cells)) / list_unique(a.cells || b.cells) AS similarity
     FROM routes a JOIN routes b ON a.file_name < b.file_name WHERE similarity >= 0.7"""

@@ -19,7 +19,9 @@ def session_database_table(spark: SparkSession, name: str, split_on: tuple[str,
     process, so it suits trial runs in local mode and cannot be reached by the executors of a cluster.
     """
     settings = spark.conf.getAll
-    options = {key.removeprefix(SETTING_PREFIX): value for key, value in settings.items() if key.startswith(SETTING_PREFIX)}
+    options = {
+        key.removeprefix(SETTING_PREFIX): value for key, value in settings.items() if key.startswith(SETTING_PREFIX)
+    }
     if "url" in options:
         return JdbcTable(options.pop("url"), name, options, split_on)
     if spark.sparkContext.master.partition("[")[0] != "local":

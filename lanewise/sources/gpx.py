@@ -26,7 +26,10 @@ def parse_tracks(files: DataFrame) -> DataFrame:
     points = f"flatten(array_compact({segments}.trkpt))"
     renamed = f"transform({points}, p -> struct(nullif(p._lat, '') AS lat, nullif(p._lon, '') AS lon))"
     parsed = files.withColumn("_gpx", evaluated_once(document))
-    return parsed.withColumn("points", F.expr(f"if(_gpx IS NOT NULL AND _gpx.broken IS NULL, {renamed}, NULL)")).drop("_gpx")
+    return (
+        parsed.withColumn("points", F.expr(f"if(_gpx IS NOT NULL AND _gpx.broken IS NULL, {renamed}, NULL)"))
+        .drop("_gpx")
+    )
 
 
 def track_points(tracks: DataFrame) -> DataFrame:

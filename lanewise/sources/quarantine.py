@@ -17,6 +17,8 @@ def quarantine(rows: DataFrame, folder: str) -> int:
     checksum = F.sum(F.xxhash64(F.struct("*")).cast("decimal(38, 0)")).cast("string")
     stored = materialize(rows, checksum=checksum)
     if stored.rows:
-        stored.frame.write.parquet(f"{folder}/content=c{int(stored.metrics['checksum']) % 2**64:016x}", mode="overwrite")
+        stored.frame.write.parquet(
+            f"{folder}/content=c{int(stored.metrics['checksum']) % 2**64:016x}", mode="overwrite"
+        )
     stored.discard()
     return stored.rows

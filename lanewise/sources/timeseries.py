@@ -33,7 +33,9 @@ class InfluxSender:
     def request(self, lines: list[str]) -> urllib.request.Request:
         query = urllib.parse.urlencode({"org": self.org, "bucket": self.bucket, "precision": "ns"})
         headers = {"Authorization": f"Token {self.token}", "Content-Type": "text/plain; charset=utf-8"}
-        return urllib.request.Request(f"{self.url.rstrip('/')}/api/v2/write?{query}", "\n".join(lines).encode(), headers)
+        return urllib.request.Request(
+            f"{self.url.rstrip('/')}/api/v2/write?{query}", "\n".join(lines).encode(), headers
+        )
 
     def __call__(self, lines: list[str]) -> None:
         urllib.request.urlopen(self.request(lines), timeout=self.timeout_seconds).close()

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.clock import from_epoch_micros
-from lanewise.schemas import MESSAGES
 
 PARTITION_BITS = 16
 
@@ -43,7 +42,12 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def reader_options(self) -> dict[str, str]:
-        return {"startingOffsets": "earliest", **self.options, "kafka.bootstrap.servers": self.brokers, "subscribe": self.name}
+        return {
+            "startingOffsets": "earliest",
+            **self.options,
+            "kafka.bootstrap.servers": self.brokers,
+            "subscribe": self.name,
+        }
 
     def writer_options(self) -> dict[str, str]:
         return {**self.options, "kafka.bootstrap.servers": self.brokers, "topic": self.name}
@@ -71,8 +75,3 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame) -> None:
         messages.select("payload").write.mode("append").text(self.path)
-
-
-def subscribe_to_dump(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of messages from a folder into which a topic is dumped as Parquet files."""
-    return spark.readStream.schema(MESSAGES).parquet(folder)

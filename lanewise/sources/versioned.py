@@ -82,7 +82,9 @@ class VersionedTable:
 
     def stage(self, changes: DataFrame) -> tuple[DataFrame, list[int]]:
         """Store incoming rows and find the partitions that they fall into."""
-        stored = materialize(changes, partitions=F.array_join(F.collect_set(self._partition).cast("array<string>"), ","))
+        stored = materialize(
+            changes, partitions=F.array_join(F.collect_set(self._partition).cast("array<string>"), ",")
+        )
         return stored.frame, [int(number) for number in stored.metrics["partitions"].split(",") if number]
 
     def merge(

@@ -50,7 +50,9 @@ class DailyAccidentCounts:
             records.select("accident_id", "state", F.to_date("start_time").alias("date"), severe, *RECORD_ORIGIN)
         )
         before = self._versions.read_affected(delivered, buckets, batch.number)
-        after = materialize(first_per_group(before.unionByName(delivered), ["accident_id"], NEWEST_DELIVERY_FIRST)).frame
+        after = materialize(
+            first_per_group(before.unionByName(delivered), ["accident_id"], NEWEST_DELIVERY_FIRST)
+        ).frame
         added = after.selectExpr("state", "date", "1L AS accidents", "bigint(severe) AS severe")
         withdrawn = before.selectExpr("state", "date", "-1L", "bigint(-severe)")
         changes = self._summed(added, withdrawn).where("accidents != 0 OR severe != 0")
@@ -59,7 +61,9 @@ class DailyAccidentCounts:
 
     @staticmethod
     def _summed(counts: DataFrame, changes: DataFrame) -> DataFrame:
-        return counts.union(changes).groupBy("state", "date").agg(F.sum("accidents").alias("accidents"), F.sum("severe").alias("severe"))
+        return counts.union(changes).groupBy("state", "date").agg(
+            F.sum("accidents").alias("accidents"), F.sum("severe").alias("severe")
+        )
 
 
 class AccidentWarnings:
@@ -79,22 +83,30 @@ class AccidentWarnings:
         """``accidents`` is a stream of reports in ``start_time`` order."""
         reports = identified_accidents(accidents).selectExpr("accident_id", "start_time AS ts", "latitude", "longitude")
         both = timely_pings(pings).unionByName(with_event_time(reports, "ts", "1 second"), allowMissingColumns=True)
-        fresh = BatchTable(f"{checkpoint}/fresh_accidents", "accident_id string, site_lat double, site_lon double, site_micros bigint")
+        fresh = BatchTable(
+            f"{checkpoint}/fresh_accidents", "accident_id string, site_lat double, site_lon double, site_micros bigint"
+        )
         return SettledStreamJob(both, SETTLING_PERIOD, lambda batch: self._warn(batch, fresh), checkpoint)
 
     def read(self) -> DataFrame:
         return self._table.read(self.SCHEMA)
 
     def _warn(self, batch: MicroBatch, fresh: BatchTable) -> None:
-        released = batch.rows.where("accident_id IS NOT NULL").select("accident_id", "latitude", "longitude", epoch_micros("ts"))
+        released = batch.rows.where("accident_id IS NOT NULL").select(
+            "accident_id", "latitude", "longitude", epoch_micros("ts")
+        )
         sites = fresh.read_latest(batch.rows.sparkSession, batch.number).union(released)
-        first_ping, newest = batch.rows.agg(F.min(F.when(F.isnull("accident_id"), epoch_micros("ts"))), F.max(epoch_micros("ts"))).first()
+        first_ping, newest = batch.rows.agg(
+            F.min(F.when(F.isnull("accident_id"), epoch_micros("ts"))), F.max(epoch_micros("ts"))
+        ).first()
         if first_ping is not None:
             pings = first_arrivals(batch.rows.where("accident_id IS NULL").drop("accident_id"))
             recent = materialize(sites.where(F.col("site_micros") >= first_ping - WARNING_TIME))
             meetings = join_nearby(pings, recent, WARNING_KM, (0, WARNING_TIME))
             warnings = meetings.groupBy("accident_id", "car_id").agg(
-                F.min("ts").alias("first_ts"), F.count_distinct("micros").alias("pings"), F.min("distance_km").alias("closest_km")
+                F.min("ts").alias("first_ts"),
+                F.count_distinct("micros").alias("pings"),
+                F.min("distance_km").alias("closest_km"),
             )
             self._table.merge(warnings, self._combined, batch.number)
         if not batch.is_last:

@@ -35,15 +35,24 @@ class RunTracker:
 
     def __init__(self, checkpoint: str, max_gap: int, totals: Mapping[str, tuple[str, str]]):
         self._max_gap = max_gap
-        self._totals = {"kind": ("boolean", "max"), "start_ts": ("timestamp_ntz", "min"), "pings": ("bigint", "sum"), **totals}
+        self._totals = {
+            "kind": ("boolean", "max"),
+            "start_ts": ("timestamp_ntz", "min"),
+            "pings": ("bigint", "sum"),
+            **totals,
+        }
         columns = ", ".join(f"{name} {data_type}" for name, (data_type, _) in self._totals.items())
         self._open = BatchTable(f"{checkpoint}/open_runs", f"car_id bigint, micros bigint, {columns}")
 
     def finished_runs(self, batch: MicroBatch, pings: DataFrame, values: Mapping[str, Column]) -> DataFrame:
         """The runs that this micro-batch ends. ``values`` gives ``kind`` and the totals for a single ping."""
         single = {"start_ts": F.col("ts"), "pings": F.lit(1), **values}
-        parts = pings.select("car_id", "micros", *[single[name].cast(kind).alias(name) for name, (kind, _) in self._totals.items()])
-        steps = with_previous(parts.union(self._open.read_latest(pings.sparkSession, batch.number)), "car_id", ["kind"], self._max_gap)
+        parts = pings.select(
+            "car_id", "micros", *[single[name].cast(kind).alias(name) for name, (kind, _) in self._totals.items()]
+        )
+        steps = with_previous(
+            parts.union(self._open.read_latest(pings.sparkSession, batch.number)), "car_id", ["kind"], self._max_gap
+        )
         totals = {name: (how, name) for name, (_, how) in self._totals.items()}
         collapsed = collapse_runs(steps, "car_id", F.expr("NOT kind <=> previous_kind"), totals)
         runs = materialize(collapsed.withColumnRenamed("end_micros", "micros"), newest=F.max("micros"))
@@ -69,7 +78,13 @@ def live_trips(pings: DataFrame, folder: str, checkpoint: str) -> StreamJob:
 
     def write(batch: MicroBatch) -> None:
         speed = F.col("speed")
-        values = {"kind": F.lit(True), "stopped_pings": is_stopped(), "speed_sum": speed, "speed_count": F.isnotnull(speed), "top_speed": speed}
+        values = {
+            "kind": F.lit(True),
+            "stopped_pings": is_stopped(),
+            "speed_sum": speed,
+            "speed_count": F.isnotnull(speed),
+            "top_speed": speed,
+        }
         trips = tracker.finished_runs(batch, first_arrivals(batch.rows), values)
         trips_table(folder).write(trips.withColumn("avg_speed", F.try_divide("speed_sum", "speed_count")), batch.number)
 
@@ -86,7 +101,11 @@ def speeding_episodes(pings: DataFrame, segments: DataFrame, folder: str, checkp
     tracker = RunTracker(checkpoint, FOLLOWING_GAP, {"max_excess": ("double", "max"), "road_name": ("string", "first")})
 
     def write(batch: MicroBatch) -> None:
-        values = {"kind": F.col("speed_limit_exceeded"), "max_excess": F.expr("speed - speed_limit"), "road_name": F.col("road_name")}
+        values = {
+            "kind": F.col("speed_limit_exceeded"),
+            "max_excess": F.expr("speed - speed_limit"),
+            "road_name": F.col("road_name"),
+        }
         spells = tracker.finished_runs(batch, match_settled(batch.rows, index), values)
         episodes_table(folder).write(spells.where("kind"), batch.number)
 

@@ -54,7 +54,8 @@ class PingCleaner:
 
     def job(self, pings: DataFrame, checkpoint: str) -> StreamJob:
         judged = pings.withColumn("defect", evaluated_once(defect()))
-        entries = judged.selectExpr("*", "explode(if(defect IS NULL, array(false, true), array(false))) AS is_claim").selectExpr(
+        kinds = "explode(if(defect IS NULL, array(false, true), array(false))) AS is_claim"
+        entries = judged.selectExpr("*", kinds).selectExpr(
             "car_id",
             "ts",
             *[f"if(is_claim, NULL, {name}) AS {name}" for name in _NOT_IN_A_CLAIM],

@@ -13,7 +13,9 @@ from lanewise.streaming.jobs import BatchTable, MicroBatch, SettledStreamJob, St
 from lanewise.streaming.pings import SETTLING_PERIOD, first_arrivals, timely_pings
 from lanewise.vehicles.matching import with_flags
 
-SPEEDS_SCHEMA = "window_start timestamp_ntz, road_id bigint, pings bigint, cars bigint, avg_speed double, speeding_pings bigint"
+SPEEDS_SCHEMA = (
+    "window_start timestamp_ntz, road_id bigint, pings bigint, cars bigint, avg_speed double, speeding_pings bigint"
+)
 ALERTS_SCHEMA = "window_start timestamp_ntz, road_id bigint, stopped_cars bigint, cars bigint"
 ALERT_WINDOW, ALERT_SLIDE = MINUTE, 10 * SECOND
 MIN_STOPPED_CARS = 3
@@ -60,7 +62,9 @@ def jam_alerts(pings: DataFrame, segments: DataFrame, folder: str, checkpoint: s
     def write(batch: MicroBatch) -> None:
         newest = f"micros - pmod(micros, {ALERT_SLIDE})"
         starts = f"explode(sequence({newest} - {ALERT_WINDOW - ALERT_SLIDE}, {newest}, {ALERT_SLIDE})) AS start"
-        seen = match_settled(batch.rows, index).where("road_id IS NOT NULL").selectExpr(starts, "road_id", "car_id", "stopping AS stopped")
+        seen = match_settled(batch.rows, index).where("road_id IS NOT NULL").selectExpr(
+            starts, "road_id", "car_id", "stopping AS stopped"
+        )
         cars = seen.unionByName(carried.read_latest(spark, batch.number)).groupBy("start", "road_id", "car_id")
         sightings = materialize(cars.agg(F.bool_or("stopped").alias("stopped")), newest=F.max("start"))
         last_minute = (sightings.metrics["newest"] or 0) // MINUTE * MINUTE
@@ -72,6 +76,9 @@ def jam_alerts(pings: DataFrame, segments: DataFrame, folder: str, checkpoint: s
             .where(F.col("stopped_cars") >= MIN_STOPPED_CARS)
         )
         still_open = sightings.frame.where(~is_complete)
-        side_by_side(spark, [lambda: alerts_table(folder).write(alerts, batch.number), lambda: carried.write(still_open, batch.number)])
+        side_by_side(
+            spark,
+            [lambda: alerts_table(folder).write(alerts, batch.number), lambda: carried.write(still_open, batch.number)],
+        )
 
     return SettledStreamJob(timely_pings(pings), SETTLING_PERIOD, write, checkpoint)

@@ -1,4 +1,4 @@
-"""What the streaming jobs have written once their stream has ended, as DuckDB SQL. The tests compare each job with it."""
+"""What the streaming jobs have written once their stream has ended, as DuckDB SQL, for the tests."""
 
 from __future__ import annotations
 
@@ -13,12 +13,15 @@ _COUNTING = f"""
 _ON_SEGMENTS = f"SELECT *, {FLAGS} FROM ({with_nearest(_COUNTING)})"
 
 CONSUMED_MESSAGES = "FROM ping_messages"
-PING_TOPIC_ARCHIVE = f"SELECT message_id, received_at::DATE AS arrival_date, status, car_id, ts, lat, lon, speed FROM ({MESSAGES})"
+PING_TOPIC_ARCHIVE = (
+    f"SELECT message_id, received_at::DATE AS arrival_date, status, car_id, ts, lat, lon, speed FROM ({MESSAGES})"
+)
 
 VEHICLE_MONITOR = f"""
     WITH kept AS MATERIALIZED ({_MONITORED})
     SELECT 'traffic' AS kind, batch_start, car_id, ts, road_name, NULL::DOUBLE AS speed_limit, lat, lon, speed FROM kept
-    UNION ALL BY NAME SELECT 'speed_limit_exceeded' AS kind, * FROM ({cars_per_road("FROM kept", "speed_limit_exceeded", "cars")})
+    UNION ALL BY NAME SELECT 'speed_limit_exceeded' AS kind, *
+    FROM ({cars_per_road("FROM kept", "speed_limit_exceeded", "cars")})
     UNION ALL BY NAME SELECT 'stopping_road' AS kind, * FROM ({cars_per_road("FROM kept", "stopping", "cars")})
     UNION ALL BY NAME SELECT 'penalty' AS kind, * FROM ({penalties("FROM kept")})"""
 MONITOR_DAILY_TOTALS = daily_totals(_MONITORED)
@@ -34,7 +37,8 @@ STREAM_CAR_LAST_POSITION = f"""
 STREAM_PING_DEDUP = f"""
     SELECT ping_id, car_id, ts,
            CASE WHEN car_id IS NULL OR ts IS NULL OR NOT {valid()} THEN 'invalid'
-                WHEN {seconds("ts", "received_at")} > 600 THEN 'late' WHEN {seconds("ts", "received_at")} < -600 THEN 'future'
+                WHEN {seconds("ts", "received_at")} > 600 THEN 'late' WHEN {seconds("ts", "received_at")} < -600
+                    THEN 'future'
                 WHEN ping_id IN (SELECT ping_id FROM ({_COUNTING})) THEN 'kept' ELSE 'resend' END AS status
     FROM (SELECT DISTINCT * FROM pings)"""
 
@@ -49,7 +53,8 @@ STREAM_JAM_ALERTS = f"""
     FROM ({_ON_SEGMENTS}), range(6) slides(back) WHERE road_id IS NOT NULL GROUP BY ALL HAVING stopped_cars >= 3"""
 
 STREAM_CAR_TRIPS = f"""
-    SELECT car_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS pings, count(*) FILTER (speed = 0) AS stopped_pings,
+    SELECT car_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS pings,
+           count(*) FILTER (speed = 0) AS stopped_pings,
            avg(speed) AS avg_speed, max(speed) AS top_speed
     FROM ({runs(_COUNTING, "gap <= 300")}) GROUP BY car_id, run"""
 
@@ -62,7 +67,8 @@ STREAM_SPEEDING_EPISODES = f"""
 STREAM_ACCIDENT_COUNTS = f"""
     SELECT state, start_time::DATE AS date, count(*) AS accidents, count(*) FILTER (severity IN (3, 4)) AS severe
     FROM (FROM ({DELIVERED_ACCIDENTS}) WHERE accident_id IS NOT NULL
-          QUALIFY row_number() OVER (PARTITION BY accident_id ORDER BY delivered_at DESC, file_name DESC, record_no DESC) = 1)
+          QUALIFY row_number() OVER (PARTITION BY accident_id ORDER BY delivered_at DESC, file_name DESC,
+          record_no DESC) = 1)
     GROUP BY ALL"""
 
 _APART = km("p.y", "p.x", "a.y", "a.x")

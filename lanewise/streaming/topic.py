@@ -65,13 +65,23 @@ def vehicle_monitor(
         if batch.is_empty:
             return
         pings = batch.rows.where(IS_USABLE).withColumnRenamed("message_id", "ping_id")
-        matched = materialize(monitor.monitor_rows(pings, index), speeding=F.count_if("speed_limit_exceeded"), stopped=F.count_if("stopping"))
+        matched = materialize(
+            monitor.monitor_rows(pings, index),
+            speeding=F.count_if("speed_limit_exceeded"),
+            stopped=F.count_if("stopping"),
+        )
         sizes = {points.TRAFFIC: matched.rows, points.STOPPING: matched.metrics["stopped"]}
         outputs = monitor.derive_outputs(matched.frame, clock()).items()
-        jobs = [partial(publish, name, rows, batch.number) for name, rows in outputs if sizes.get(name, matched.metrics["speeding"])]
+        jobs = [
+            partial(publish, name, rows, batch.number)
+            for name, rows in outputs
+            if sizes.get(name, matched.metrics["speeding"])
+        ]
         side_by_side(segments.sparkSession, [*jobs, partial(reject, batch)])
 
-    return SettledStreamJob(with_event_time(_decoded(messages), "received_at", max_disorder), "10 seconds", process, checkpoint)
+    return SettledStreamJob(
+        with_event_time(_decoded(messages), "received_at", max_disorder), "10 seconds", process, checkpoint
+    )
 
 
 class TopicArchive:
@@ -79,10 +89,14 @@ class TopicArchive:
 
     def __init__(self, folder: str):
         layout = ("arrival_date", "micro_batch")
-        self._archive, self._quarantine = ParquetTable(f"{folder}/archive", layout), ParquetTable(f"{folder}/quarantine", layout)
+        self._archive, self._quarantine = ParquetTable(f"{folder}/archive", layout), ParquetTable(
+            f"{folder}/quarantine", layout
+        )
 
     def job(self, messages: DataFrame, checkpoint: str) -> StreamJob:
-        return StreamJob(_decoded(messages).withColumn("arrival_date", F.to_date("received_at")), self._store, checkpoint)
+        return StreamJob(
+            _decoded(messages).withColumn("arrival_date", F.to_date("received_at")), self._store, checkpoint
+        )
 
     def read_archive(self, spark: SparkSession) -> DataFrame:
         return self._archive.read(spark, ARCHIVE_SCHEMA).drop("micro_batch")
@@ -109,7 +123,9 @@ class LastPositions:
 
     def job(self, messages: DataFrame, segments: DataFrame, checkpoint: str) -> StreamJob:
         """Bad messages are skipped, and so are clocks that run ahead, which would freeze a car's row."""
-        credible = decode_messages(messages).where(f"car_id IS NOT NULL AND ts <= received_at + INTERVAL {CLOCK_TOLERANCE}")
+        credible = decode_messages(messages).where(
+            f"car_id IS NOT NULL AND ts <= received_at + INTERVAL {CLOCK_TOLERANCE}"
+        )
         pings = located(credible).select("car_id", "ts", "message_id", "latitude", "longitude", "speed")
         return StreamJob(pings, partial(self._update, SegmentIndex(segments).freeze()), checkpoint)
 
@@ -118,7 +134,9 @@ class LastPositions:
 
     def _update(self, index: SegmentIndex, batch: MicroBatch) -> None:
         latest = materialize(self._latest(batch.rows)).frame
-        roads = index.nearest(latest.select("car_id", "latitude", "longitude"), ["car_id"]).select("car_id", "road_id", "road_name")
+        roads = index.nearest(latest.select("car_id", "latitude", "longitude"), ["car_id"]).select(
+            "car_id", "road_id", "road_name"
+        )
         changes = latest.withColumnsRenamed({"latitude": "lat", "longitude": "lon"}).join(roads, "car_id", "left")
         self._table.merge(changes, lambda stored, new: self._latest(stored.unionByName(new)), batch.number)
 

@@ -54,7 +54,9 @@ def feed_health(pings: DataFrame) -> DataFrame:
     hour = floor_time("received_at", HOUR).alias("hour_start")
     delay = elapsed("ts", "received_at").alias("delay")
     once = materialize(
-        pings.groupBy("ping_id", hour, "car_id", "ts", delay, is_valid_position().alias("located")).count().drop("ping_id")
+        pings.groupBy(
+            "ping_id", hour, "car_id", "ts", delay, is_valid_position().alias("located")
+        ).count().drop("ping_id")
     ).frame
     volume = once.groupBy("hour_start").agg(
         F.sum("count").alias("stored_rows"),
@@ -71,7 +73,9 @@ def feed_health(pings: DataFrame) -> DataFrame:
         .groupBy("hour_start")
         .agg(F.count("*").alias("originals"))
     )
-    medians = value_distribution(once, ["hour_start"], "delay").groupBy("hour_start").agg(percentile("delay", 0.5).alias("median_delay"))
+    medians = value_distribution(once, ["hour_start"], "delay").groupBy("hour_start").agg(
+        percentile("delay", 0.5).alias("median_delay")
+    )
     return (
         volume.join(originals, "hour_start", "left")
         .join(medians, "hour_start", "left")
@@ -134,7 +138,9 @@ class MinuteRollupTable:
         )
         days = [date.fromisoformat(day) for day in touched.metrics["days"].split(",") if day]
         on_those_days = reduce(or_, [span.holds("ts") for span in _consecutive(days)], F.lit(False))
-        return join_lookup(known.where(on_those_days).withColumn("minute_start", minute), touched, self.KEY, "left_semi")
+        return join_lookup(
+            known.where(on_those_days).withColumn("minute_start", minute), touched, self.KEY, "left_semi"
+        )
 
     def _upsert(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return stored.join(changes, self.KEY, "left_anti").unionByName(changes)

@@ -70,7 +70,9 @@ def best_candidates(pings: DataFrame, segments: DataFrame, depth: int = 3) -> Da
     """Each ping's ``depth`` nearest road ids, numbered in ``rn``, for reviewing doubtful matches."""
     scored = SegmentIndex(_identified(segments), depth).candidates(_positions(pings), located(pings))
     roads = scored.groupBy("ping_id", "road_id").agg(F.min("avg_distance").alias("avg_distance"))
-    return top_per_group(roads, ["ping_id"], ["avg_distance", "road_id"], depth, "rn").select("ping_id", "rn", "road_id", "avg_distance")
+    return top_per_group(roads, ["ping_id"], ["avg_distance", "road_id"], depth, "rn").select(
+        "ping_id", "rn", "road_id", "avg_distance"
+    )
 
 
 def approximate_match(pings: DataFrame, segments: DataFrame, tolerance: Tolerance = APPROXIMATE) -> DataFrame:
@@ -100,13 +102,20 @@ def _line_cover(segments: DataFrame, metres: float) -> DataFrame:
         lines.withColumn("_east", F.explode(F.expr(ways)))
         .withColumn("_steps", F.expr(steps))
         .withColumn("_step", F.explode(F.expr("sequence(0, _steps)")))
-        .selectExpr("road_id", *ENDS, "a_lat + (b_lat - a_lat) * _step / _steps AS _lat", "a_lon + _east * _step / _steps AS _lon")
+        .selectExpr(
+            "road_id",
+            *ENDS,
+            "a_lat + (b_lat - a_lat) * _step / _steps AS _lat",
+            "a_lon + _east * _step / _steps AS _lon",
+        )
     )
     # Going along the parallel and then the meridian is at most sqrt(2) times the distance in the plane.
     reach_km = 1.42 * (metres + 1) / 1000 + _SAMPLE_KM / 2
     cover = with_cubes_in_reach(samples, "_lat", "_lon", reach_km, _LINE_CUBE_KM).drop("_lat", "_lon").distinct()
     # Both ends of a short segment are close to any position near it, which spares measuring that.
-    return cover.withColumn("_is_short", (distance_km(*ENDS) + reach_km < MAX_END_KM / 2) & F.expr(f"abs(a_lat) <= {_POLAR_LATITUDE}"))
+    return cover.withColumn(
+        "_is_short", (distance_km(*ENDS) + reach_km < MAX_END_KM / 2) & F.expr(f"abs(a_lat) <= {_POLAR_LATITUDE}")
+    )
 
 
 def with_nearby_lines(positions: DataFrame, segments: DataFrame, metres: float) -> DataFrame:
@@ -115,7 +124,9 @@ def with_nearby_lines(positions: DataFrame, segments: DataFrame, metres: float)
     Distances are measured in a plane around the position. Segments with an end over ``MAX_END_KM``
     away are typing errors rather than roads, and are ignored.
     """
-    cubed = with_cube(positions, "latitude", "longitude", _LINE_CUBE_KM).withColumn("_east", F.expr("cos(radians(latitude))"))
+    cubed = with_cube(positions, "latitude", "longitude", _LINE_CUBE_KM).withColumn(
+        "_east", F.expr("cos(radians(latitude))")
+    )
     pairs = join_lookup(cubed, materialize(_line_cover(segments, metres)), ["_cube"])
     plane = {
         **{f"_{end}x": F.col("_east") * longitude_difference(f"{end}_lon", "longitude") for end in "ab"},
@@ -126,10 +137,14 @@ def with_nearby_lines(positions: DataFrame, segments: DataFrame, metres: float)
     measured = pairs.withColumns(plane).withColumn("_along", F.expr(f"least(1, greatest(0, {along}))"))
     near = measured.withColumn("offset_m", evaluated_once(F.expr(offset))).where(F.col("offset_m") <= metres)
     farther_end = F.greatest(*[distance_km("latitude", "longitude", *end) for end in (ENDS[:2], ENDS[2:])])
-    return near.where(F.col("_is_short") | (farther_end <= MAX_END_KM)).drop("_cube", "_east", "_along", "_is_short", *plane)
+    return near.where(F.col("_is_short") | (farther_end <= MAX_END_KM)).drop(
+        "_cube", "_east", "_along", "_is_short", *plane
+    )
 
 
-def line_match(pings: DataFrame, segments: DataFrame, metres: float = ON_ROAD_METRES, tie_metres: float = 0.001) -> DataFrame:
+def line_match(
+    pings: DataFrame, segments: DataFrame, metres: float = ON_ROAD_METRES, tie_metres: float = 0.001
+) -> DataFrame:
     """Snap each ping to the road line it is on, or mark it as off the network.
 
     Lines within ``tie_metres`` of the closest count as equally close, and the lowest id wins.

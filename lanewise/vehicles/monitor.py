@@ -69,7 +69,9 @@ class MonitorTargets:
     def read(self, spark: SparkSession) -> dict[str, DataFrame]:
         """The stored outputs by table name; one that was never written is empty."""
         shapes = derive_outputs(empty_frame(spark, MATCHED_SCHEMA), utc_now())
-        return {name: self.table(name).read(spark, shape.schema).select(shape.columns) for name, shape in shapes.items()}
+        return {
+            name: self.table(name).read(spark, shape.schema).select(shape.columns) for name, shape in shapes.items()
+        }
 
 
 def run_backfill(
@@ -110,7 +112,9 @@ def daily_totals(outputs: dict[str, DataFrame]) -> DataFrame:
         for total, (table, road, amount) in amounts.items()
     ]
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    return rows.groupBy("arrival_date", "road_name").agg(*[F.expr(f"coalesce(sum({total}), 0) AS {total}") for total in amounts])
+    return rows.groupBy("arrival_date", "road_name").agg(
+        *[F.expr(f"coalesce(sum({total}), 0) AS {total}") for total in amounts]
+    )
 
 
 def as_one_table(outputs: dict[str, DataFrame]) -> DataFrame:

@@ -92,11 +92,20 @@ def _visits(pings: DataFrame, segments: DataFrame) -> DataFrame:
 
 def _bridges(holes: DataFrame, segments: DataFrame) -> DataFrame:
     """For pairs of segments that do not touch, the shortest ``bridge`` of a few road ids between them."""
-    links = road_links(segments).withColumn("km", distance_km(*ENDS)).where(f"road_id IS NOT NULL AND km <= {2 * MAX_END_KM}")
-    both_ways = links.selectExpr("road_id", "km", "inline(array(struct(src AS at, dst AS next), struct(dst AS at, src AS next)))")
+    links = road_links(segments).withColumn("km", distance_km(*ENDS)).where(
+        f"road_id IS NOT NULL AND km <= {2 * MAX_END_KM}"
+    )
+    both_ways = links.selectExpr(
+        "road_id", "km", "inline(array(struct(src AS at, dst AS next), struct(dst AS at, src AS next)))"
+    )
     exits = materialize(first_per_group(both_ways, ["at", "next"], ["road_id"]))
     pair = holes.columns
-    walks = holes.selectExpr("*", "explode(array(previous_src, previous_dst)) AS at", "CAST(array() AS array<bigint>) AS bridge", "0D AS bridge_km")
+    walks = holes.selectExpr(
+        "*",
+        "explode(array(previous_src, previous_dst)) AS at",
+        "CAST(array() AS array<bigint>) AS bridge",
+        "0D AS bridge_km",
+    )
     arrived = "at IN (src, dst)"
     for _ in range(MAX_BRIDGE_SEGMENTS):
         walks = join_lookup(walks, exits, ["at"]).selectExpr(

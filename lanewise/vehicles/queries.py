@@ -240,7 +240,9 @@ def encoded_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored message's ping fields and status."""
-    return decode_messages(read_for_parsing(spark, data_dir, "ping_messages")).select("message_id", "status", "car_id", "ts", "lat", "lon", "speed")
+    return decode_messages(read_for_parsing(spark, data_dir, "ping_messages")).select(
+        "message_id", "status", "car_id", "ts", "lat", "lon", "speed"
+    )
 
 
 def ping_republish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,19 @@
 
 from __future__ import annotations
 
-from lanewise.functions.sql import SCORE, SEGMENTS, csv_fields, json_number, json_text, km, located, number, seconds, valid, with_nearest
+from lanewise.functions.sql import (
+    SCORE,
+    SEGMENTS,
+    csv_fields,
+    json_number,
+    json_text,
+    km,
+    located,
+    number,
+    seconds,
+    valid,
+    with_nearest,
+)
 
 FLAGS = "coalesce(speed > speed_limit + 10, false) AS speed_limit_exceeded, coalesce(speed = 0, false) AS stopping"
 
@@ -11,11 +23,14 @@ def matched(pings: str, scope: str = "") -> str:
     """The closest pair of ping and segment per car and time, within the columns in ``scope``."""
     return f"""
         SELECT *, {FLAGS} FROM ({with_nearest(located(pings))})
-        QUALIFY row_number() OVER (PARTITION BY {scope} car_id, ts ORDER BY avg_distance, road_id, speed_limit, road_name, speed DESC, ping_id) = 1"""
+        QUALIFY row_number() OVER (PARTITION BY {scope} car_id, ts ORDER BY avg_distance, road_id, speed_limit,
+        road_name, speed DESC, ping_id) = 1"""
 
 
 def matched_in_batches(pings: str) -> str:
-    return matched(f"SELECT *, time_bucket(INTERVAL 10 SECOND, received_at) AS batch_start FROM ({pings})", "batch_start,")
+    return matched(
+        f"SELECT *, time_bucket(INTERVAL 10 SECOND, received_at) AS batch_start FROM ({pings})", "batch_start,"
+    )
 
 
 def steps(rows: str) -> str:
@@ -39,13 +54,17 @@ def cars_per_road(rows: str, flag: str, name: str) -> str:
 
 
 def penalties(rows: str) -> str:
-    return f"SELECT batch_start, car_id, road_name, speed_limit, max(speed) AS speed FROM ({rows}) WHERE speed_limit_exceeded GROUP BY ALL"
+    return (
+        f"SELECT batch_start, car_id, road_name, speed_limit, max(speed) AS speed FROM ({rows}) "
+        "WHERE speed_limit_exceeded GROUP BY ALL"
+    )
 
 
 def daily_totals(rows: str) -> str:
     return f"""
         SELECT batch_start::DATE AS arrival_date, road_name, count(*) AS traffic_points,
-               count(DISTINCT (batch_start, car_id)) FILTER (speed_limit_exceeded AND road_name IS NOT NULL) AS speeding_total,
+               count(DISTINCT (batch_start, car_id)) FILTER (speed_limit_exceeded AND road_name IS NOT NULL)
+                   AS speeding_total,
                count(DISTINCT (batch_start, car_id)) FILTER (stopping AND road_name IS NOT NULL) AS stopping_total,
                count(DISTINCT (batch_start, car_id, speed_limit)) FILTER (speed_limit_exceeded) AS penalties
         FROM ({rows}) GROUP BY ALL"""
@@ -65,11 +84,13 @@ TRACKS = f"""
 SEGMENT_RECORDS = rf"""
     SELECT file_name, delivered_at, record_no,
            CASE WHEN regexp_full_match(f[1], ' *[+-]?\d+ *') THEN TRY_CAST(f[1] AS BIGINT) END AS road_id,
-           f[2] AS start_lat, f[3] AS start_lon, f[4] AS end_lat, f[5] AS end_lon, {number("f[6]")} AS speed_limit, f[7] AS road_name
+           f[2] AS start_lat, f[3] AS start_lon, f[4] AS end_lat, f[5] AS end_lon, {number("f[6]")} AS speed_limit,
+           f[7] AS road_name
     FROM ({csv_fields("segment_files")})"""
 
 PING_SEGMENT_MATCH = f"""
-    SELECT car_id, ts, ping_id, lat, lon, speed, road_id, road_name, speed_limit, avg_distance, speed_limit_exceeded, stopping
+    SELECT car_id, ts, ping_id, lat, lon, speed, road_id, road_name, speed_limit, avg_distance, speed_limit_exceeded,
+           stopping
     FROM ({MATCHED})"""
 NEAREST_SEGMENTS = f"SELECT car_id, ts, ping_id, road_id, road_name, speed_limit FROM ({MATCHED})"
 SEGMENT_SCORES = f"SELECT car_id, ts, road_id, avg_distance FROM ({MATCHED})"
@@ -86,20 +107,26 @@ TRAFFIC_POINT_VALUES = f"""
     SELECT 'traffic' AS measurement, car_id::VARCHAR AS tag_car_id, road_name AS tag_road_segment,
            lat, lon, road_name AS road_segment, speed, ts AS time FROM ({MATCHED})"""
 SPEEDING_POINT_VALUES = f"""
-    SELECT 'speed_limit_exceeded' AS measurement, road_name AS tag_road_name, speed_limit_exceeded_count, batch_start AS time
+    SELECT 'speed_limit_exceeded' AS measurement, road_name AS tag_road_name, speed_limit_exceeded_count,
+           batch_start AS time
     FROM ({SPEEDING_CARS_PER_ROAD})"""
 STOPPING_POINT_VALUES = f"""
-    SELECT 'stopping_road' AS measurement, road_name AS tag_road_name, stopping_count, batch_start AS time FROM ({STOPPED_CARS_PER_ROAD})"""
+    SELECT 'stopping_road' AS measurement, road_name AS tag_road_name, stopping_count, batch_start AS time
+    FROM ({STOPPED_CARS_PER_ROAD})"""
 TRAFFIC_POINTS_EXPORT = rf"""
     SELECT car_id, ts, concat_ws(' ',
-        concat_ws(',', 'traffic', 'car_id=' || car_id, 'road_segment=' || nullif(regexp_replace(road, '([, =])', '\\\1', 'g'), '')),
-        concat_ws(',', 'lat=' || {_quoted("lat")}, 'lon=' || {_quoted("lon")}, 'road_segment=' || {_quoted("road")}, 'speed=' || speed),
+        concat_ws(',', 'traffic', 'car_id=' || car_id,
+                  'road_segment=' || nullif(regexp_replace(road, '([, =])', '\\\1', 'g'), '')),
+        concat_ws(',', 'lat=' || {_quoted("lat")}, 'lon=' || {_quoted("lon")},
+                  'road_segment=' || {_quoted("road")}, 'speed=' || speed),
         epoch_ns(ts)) AS line
     FROM (SELECT *, regexp_replace(road_name, '[\r\n]', ' ', 'g') AS road FROM ({MATCHED})) WHERE ts IS NOT NULL"""
 
 PING_SEGMENT_CANDIDATES = f"""
-    SELECT ping_id, (row_number() OVER (PARTITION BY ping_id ORDER BY avg_distance, road_id))::INT AS rn, road_id, avg_distance
-    FROM (SELECT ping_id, road_id, min({SCORE}) AS avg_distance FROM ({POSITIONS}), ({SEGMENTS}) WHERE road_id IS NOT NULL GROUP BY ALL)
+    SELECT ping_id, (row_number() OVER (PARTITION BY ping_id ORDER BY avg_distance, road_id))::INT AS rn, road_id,
+           avg_distance
+    FROM (SELECT ping_id, road_id, min({SCORE}) AS avg_distance FROM ({POSITIONS}), ({SEGMENTS})
+    WHERE road_id IS NOT NULL GROUP BY ALL)
     QUALIFY rn <= 3"""
 
 PING_LINE_MATCH = f"""
@@ -109,20 +136,24 @@ PING_LINE_MATCH = f"""
                111195 * cos(radians(y)) * (a_lon - x - 360 * round((a_lon - x) / 360)) AS ax,
                111195 * cos(radians(y)) * (b_lon - x - 360 * round((b_lon - x) / 360)) AS bx
         FROM positions JOIN roads ON a_lat BETWEEN y - 0.2 AND y + 0.2
-        WHERE road_id IS NOT NULL AND {km("y", "x", "a_lat", "a_lon")} <= 20 AND {km("y", "x", "b_lat", "b_lon")} <= 20),
+        WHERE road_id IS NOT NULL AND {km("y", "x", "a_lat", "a_lon")} <= 20
+            AND {km("y", "x", "b_lat", "b_lon")} <= 20),
     offsets AS (
         SELECT ping_id, road_id, bx - ax AS dx, "by" - ay AS dy,
-               CASE WHEN dx = 0 AND dy = 0 THEN 0 ELSE least(1, greatest(0, -(ax * dx + ay * dy) / (dx * dx + dy * dy))) END AS t,
+               CASE WHEN dx = 0 AND dy = 0 THEN 0 ELSE least(1,
+               greatest(0, -(ax * dx + ay * dy) / (dx * dx + dy * dy))) END AS t,
                sqrt(pow(ax + t * dx, 2) + pow(ay + t * dy, 2)) AS metres
         FROM plane),
     best AS (
         SELECT ping_id, min(road_id) AS road_id, min(metres) AS offset_m
-        FROM (FROM offsets QUALIFY metres <= min(metres) OVER (PARTITION BY ping_id) + 0.001) GROUP BY ALL HAVING offset_m <= 50)
+        FROM (FROM offsets QUALIFY metres <= min(metres) OVER (PARTITION BY ping_id) + 0.001) GROUP BY ALL
+        HAVING offset_m <= 50)
     SELECT ping_id, offset_m IS NOT NULL AS on_road, road_id, offset_m FROM positions LEFT JOIN best USING (ping_id)"""
 
 REPEAT_OFFENDERS = f"""
     SELECT (row_number() OVER (ORDER BY offence_days DESC, offences DESC, car_id))::INT AS rank_no, *
-    FROM (SELECT car_id, count(DISTINCT ts::DATE) AS offence_days, count(*) AS offences, count(DISTINCT road_name) AS roads,
+    FROM (SELECT car_id, count(DISTINCT ts::DATE) AS offence_days, count(*) AS offences,
+           count(DISTINCT road_name) AS roads,
                  max(speed - speed_limit) AS worst_excess, max(ts) AS last_offence
           FROM ({TIMED_MATCHED}) WHERE speed_limit_exceeded GROUP BY car_id HAVING offence_days >= 2)
     QUALIFY rank_no <= 100"""
@@ -132,7 +163,8 @@ _SAME_SECTION = (
     " AND road_name IS NOT DISTINCT FROM before.road_name AND speed_limit IS NOT DISTINCT FROM before.speed_limit"
 )
 SECTION_SPEED_VIOLATIONS = f"""
-    SELECT car_id, min(ts) AS start_ts, max(ts) AS end_ts, road_name, speed_limit, sum(step_km) FILTER (continues) AS distance_km,
+    SELECT car_id, min(ts) AS start_ts, max(ts) AS end_ts, road_name, speed_limit,
+           sum(step_km) FILTER (continues) AS distance_km,
            distance_km * 3600 / {seconds("start_ts", "end_ts")} AS avg_speed
     FROM ({runs(f"{TIMED_MATCHED} AND avg_distance <= 1", _SAME_SECTION)})
     GROUP BY car_id, run, road_name, speed_limit HAVING distance_km >= 0.5 AND avg_speed > speed_limit + 10"""
@@ -144,16 +176,19 @@ SPEEDING_BY_LIMIT_IN_FORCE = f"""
                  CASE WHEN r.road_id IS NULL THEN m.speed_limit ELSE r.speed_limit END AS limit_in_force
           FROM ({MATCHED}) m LEFT JOIN ({SEGMENT_RECORDS}) r ON r.road_id = m.road_id AND r.delivered_at <= m.ts
           WHERE ts IS NOT NULL AND m.road_id IS NOT NULL
-          QUALIFY row_number() OVER (PARTITION BY car_id, ts ORDER BY delivered_at DESC, file_name DESC, record_no DESC) = 1)
+          QUALIFY row_number() OVER (PARTITION BY car_id, ts ORDER BY delivered_at DESC, file_name DESC,
+          record_no DESC) = 1)
     WHERE speed > listed_limit + 10 OR speed > limit_in_force + 10"""
 
 CAR_TRIPS = f"""
     SELECT car_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS pings,
-           coalesce(sum(step_km) FILTER (continues AND step_km * 3600 / gap <= 300), 0) AS distance_km, max(speed) AS top_speed
+           coalesce(sum(step_km) FILTER (continues AND step_km * 3600 / gap <= 300), 0) AS distance_km,
+           max(speed) AS top_speed
     FROM ({runs(TRACKS, "gap <= 300")}) GROUP BY car_id, run"""
 
 TRIP_ORIGIN_DESTINATION = f"""
-    SELECT from_lat, from_lon, to_lat, to_lon, count(*) AS trips, count(DISTINCT car_id) AS cars, avg(minutes) AS avg_minutes,
+    SELECT from_lat, from_lon, to_lat, to_lon, count(*) AS trips, count(DISTINCT car_id) AS cars,
+           avg(minutes) AS avg_minutes,
            100 * count(*) / sum(count(*)) OVER (PARTITION BY from_lat, from_lon) AS pct_of_origin
     FROM (SELECT car_id, floor(128 * arg_min(y, ts))::INT AS from_lat, floor(128 * arg_min(x, ts))::INT AS from_lon,
                  floor(128 * arg_max(y, ts))::INT AS to_lat, floor(128 * arg_max(x, ts))::INT AS to_lon,
@@ -162,13 +197,17 @@ TRIP_ORIGIN_DESTINATION = f"""
     GROUP BY from_lat, from_lon, to_lat, to_lon"""
 
 CAR_STOP_EPISODES = f"""
-    SELECT car_id, min(ts) AS start_ts, max(ts) AS end_ts, {seconds("min(ts)", "max(ts)")} AS seconds, count(*) AS pings,
+    SELECT car_id, min(ts) AS start_ts, max(ts) AS end_ts, {seconds("min(ts)", "max(ts)")} AS seconds,
+           count(*) AS pings,
            arg_min(y, ts) AS lat, arg_min(x, ts) AS lon
-    FROM ({runs(TRACKS, "gap <= 30 AND speed = 0 AND before.speed = 0")}) WHERE speed = 0 GROUP BY car_id, run HAVING seconds >= 15"""
+    FROM ({runs(TRACKS, "gap <= 30 AND speed = 0 AND before.speed = 0")}) WHERE speed = 0 GROUP BY car_id, run
+    HAVING seconds >= 15"""
 
 HARSH_BRAKING_EVENTS = f"""
-    SELECT car_id, ts, before.speed AS speed_before, speed AS speed_after, (before.speed - speed) / gap AS deceleration, y AS lat, x AS lon
-    FROM ({steps(f"FROM ({TRACKS}) WHERE speed BETWEEN 0 AND 250")}) WHERE gap BETWEEN 1 AND 5 AND deceleration > 12.36"""
+    SELECT car_id, ts, before.speed AS speed_before, speed AS speed_after, (before.speed - speed) / gap AS deceleration,
+           y AS lat, x AS lon
+    FROM ({steps(f"FROM ({TRACKS}) WHERE speed BETWEEN 0 AND 250")})
+    WHERE gap BETWEEN 1 AND 5 AND deceleration > 12.36"""
 
 TRACKER_POSITION_JUMPS = f"""
     SELECT car_id, count(*) AS steps, count(*) FILTER (jump) AS jumps, 100 * jumps / steps AS jump_pct,
@@ -177,15 +216,19 @@ TRACKER_POSITION_JUMPS = f"""
     GROUP BY car_id HAVING jumps > 0"""
 
 TRACKER_FEED_HEALTH = f"""
-    SELECT date_trunc('hour', received_at) AS hour_start, sum(copies)::BIGINT AS stored_rows, count(*) AS pings, count(DISTINCT car_id) AS cars,
-           count(*) FILTER (NOT {valid()}) AS bad_positions, count(*) FILTER (place > 1 AND car_id IS NOT NULL AND ts IS NOT NULL) AS resends,
+    SELECT date_trunc('hour', received_at) AS hour_start, sum(copies)::BIGINT AS stored_rows, count(*) AS pings,
+           count(DISTINCT car_id) AS cars,
+           count(*) FILTER (NOT {valid()}) AS bad_positions,
+           count(*) FILTER (place > 1 AND car_id IS NOT NULL AND ts IS NOT NULL) AS resends,
            count(*) FILTER (delay > 600) AS late, median(delay) AS median_delay
-    FROM (SELECT *, {seconds("ts", "received_at")} AS delay, row_number() OVER (PARTITION BY car_id, ts ORDER BY received_at, ping_id) AS place
+    FROM (SELECT *, {seconds("ts", "received_at")} AS delay,
+           row_number() OVER (PARTITION BY car_id, ts ORDER BY received_at, ping_id) AS place
           FROM (SELECT *, count(*) AS copies FROM pings GROUP BY ALL))
     GROUP BY ALL"""
 
 PING_MINUTE_ROLLUP = f"""
-    SELECT car_id, date_trunc('minute', ts) AS minute_start, count(*) AS pings, avg(speed) AS avg_speed, max(speed) AS top_speed,
+    SELECT car_id, date_trunc('minute', ts) AS minute_start, count(*) AS pings, avg(speed) AS avg_speed,
+           max(speed) AS top_speed,
            count(*) FILTER (speed = 0) AS stopped_pings, arg_max(y, ts) AS last_lat, arg_max(x, ts) AS last_lon
     FROM ({TRACKS}) GROUP BY ALL"""
 
@@ -193,7 +236,10 @@ MESSAGES = rf"""
     SELECT *, CASE WHEN doc IS NULL THEN 'malformed' WHEN {valid()} THEN 'ok' ELSE 'bad_position' END AS status
     FROM (SELECT message_id, received_at, doc, {json_text("doc", "lat")} AS lat, {json_text("doc", "lon")} AS lon,
                  {json_number("doc", "speed")} AS speed,
-                 CASE WHEN json_type(doc, '$.car_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(doc ->> 'car_id' AS BIGINT) END AS car_id,
-                 TRY_CAST(regexp_extract(doc ->> 'timestamp', '^(\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{{1,6}})?)\d*$', 1) AS TIMESTAMP) AS ts
-          FROM (SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*{{') THEN payload END AS doc FROM ping_messages))"""
+                 CASE WHEN json_type(doc, '$.car_id') IN ('BIGINT', 'UBIGINT')
+                     THEN TRY_CAST(doc ->> 'car_id' AS BIGINT) END AS car_id,
+                 TRY_CAST(regexp_extract(doc ->> 'timestamp', '^(\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{{1,6}})?)\d*$',
+                 1) AS TIMESTAMP) AS ts
+          FROM (SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload,
+                 '^\s*{{') THEN payload END AS doc FROM ping_messages))"""
 DECODED_MESSAGES = f"SELECT message_id, status, car_id, ts, lat, lon, speed FROM ({MESSAGES})"

@@ -94,7 +94,11 @@ def harsh_braking(pings: DataFrame, deceleration: float = HARSH_DECELERATION) ->
 
 def position_jumps(pings: DataFrame, min_km: float = 1.0) -> DataFrame:
     """Trackers whose consecutive positions are impossibly far apart, which betrays faulty or shared ids."""
-    steps = with_previous(car_tracks(pings), "car_id", POSITION).where("gap_seconds IS NOT NULL").withColumn("km", step_km())
+    steps = (
+        with_previous(car_tracks(pings), "car_id", POSITION)
+        .where("gap_seconds IS NOT NULL")
+        .withColumn("km", step_km())
+    )
     marked = steps.withColumn("is_jump", (F.col("km") > min_km) & is_too_fast("km", "gap_seconds"))
     cars = marked.groupBy("car_id").agg(
         F.count("*").alias("steps"),

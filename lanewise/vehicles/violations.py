@@ -75,7 +75,10 @@ def repeat_offenders(matched: DataFrame, top: int = 100, min_days: int = 2) -> D
 def section_violations(matched: DataFrame, min_km: float = 0.5, max_offset_km: float = 1.0) -> DataFrame:
     """Stretches of one road and limit that a car covered too fast, judged by positions and times alone."""
     on_road = timed(matched).where(F.col("avg_distance") <= max_offset_km)
-    steps = with_previous(on_road, "car_id", [*POSITION, "road_name", "speed_limit"], FOLLOWING_GAP).withColumn("km", step_km())
+    steps = (
+        with_previous(on_road, "car_id", [*POSITION, "road_name", "speed_limit"], FOLLOWING_GAP)
+        .withColumn("km", step_km())
+    )
     same_road = F.expr("road_name <=> previous_road_name AND speed_limit <=> previous_speed_limit")
     continues = F.isnotnull("gap_seconds") & same_road & ~is_too_fast("km", "gap_seconds")
     totals = {
@@ -110,7 +113,9 @@ def speeding_by_limit_in_force(matched: DataFrame, revisions: DataFrame) -> Data
     daily = periods.frame.withColumn("_day", F.explode(days)).groupBy("road_id", "_day")
     by_day = materialize(daily.agg(F.expr("collect_list(struct(_from, _to, revised_limit)) AS _periods")))
     pings = matched.where("ts IS NOT NULL AND road_id IS NOT NULL").withColumn("micros", epoch_micros("ts"))
-    joined = join_lookup(pings.withColumn("_day", F.least(interval_number("micros", DAY), settled)), by_day, ["road_id", "_day"], "left")
+    joined = join_lookup(
+        pings.withColumn("_day", F.least(interval_number("micros", DAY), settled)), by_day, ["road_id", "_day"], "left"
+    )
     current = "get(filter(_periods, p -> p._from <= micros AND (p._to IS NULL OR micros < p._to)), 0)"
     limits = joined.withColumn("_current", F.expr(current)).selectExpr(
         "car_id", "ts", "road_id", "speed", "speed_limit AS listed_limit",

@@ -33,7 +33,9 @@ def _position(town: int, north: float, east: float) -> tuple[float, float]:
 def _segments(rng: random.Random) -> list[tuple]:
     rows = []
     for town in range(len(TOWNS)):
-        corners = {(north, east): _position(town, north + rng.random() / 9, east) for north in range(3) for east in range(4)}
+        corners = {
+            (north, east): _position(town, north + rng.random() / 9, east) for north in range(3) for east in range(4)
+        }
         for (north, east), start in corners.items():
             for other, name in (((north, east + 1), NAMES[north + town]), ((north + 1, east), NAMES[east + 2])):
                 if other in corners:
@@ -61,7 +63,14 @@ def _drive(rng: random.Random, car: int | None, start: float, town: int, row: in
         east += 0 if standing else 0.07
         lat, lon = _position(town, row + rng.gauss(0.05, 0.02), min(east, 3.1) + rng.gauss(0, 0.01))
         speed = 0.0 if standing else rng.choice((40.0, 60.0, 60.1, 75.5, 75.5, 112.0, 130.0, None, -1.0, 255.0))
-        yield {"received_at": at(clock + rng.choice(DELAYS)), "car_id": car, "ts": at(clock), "lat": str(lat), "lon": str(lon), "speed": speed}
+        yield {
+            "received_at": at(clock + rng.choice(DELAYS)),
+            "car_id": car,
+            "ts": at(clock),
+            "lat": str(lat),
+            "lon": str(lon),
+            "speed": speed,
+        }
 
 
 def _pings(rng: random.Random) -> list[dict]:
@@ -71,9 +80,26 @@ def _pings(rng: random.Random) -> list[dict]:
         for car in (0, 0, 1 + outing % 3, 4, 5 + outing, None)[: 6 if outing < 2 else 5]:
             rows += _drive(rng, car, start + rng.randrange(8), outing % 3, 0 if car != 0 else rng.randrange(3))
     for row in rng.sample(rows, 500):
-        rows.append({**row, **rng.choice(({"lat": "0", "lon": "-0.0"}, {"lat": "0", "lon": "0"}, {"speed": 99.0}, {"received_at": at(2000)}))})
+        rows.append(
+            {
+                **row,
+                **rng.choice(
+                    ({"lat": "0", "lon": "-0.0"}, {"lat": "0", "lon": "0"}, {"speed": 99.0}, {"received_at": at(2000)})
+                ),
+            }
+        )
     for row in rng.sample(rows, 120):
-        row.update(rng.choice(({"lat": rng.choice(BAD_COORDINATES)}, {"lon": f" {row['lon']} "}, {"ts": None}, {"lat": "-89.5"}, {"ts": at(-2e9)})))
+        row.update(
+            rng.choice(
+                (
+                    {"lat": rng.choice(BAD_COORDINATES)},
+                    {"lon": f" {row['lon']} "},
+                    {"ts": None},
+                    {"lat": "-89.5"},
+                    {"ts": at(-2e9)},
+                )
+            )
+        )
     rng.shuffle(rows)
     numbered = [{**row, "ping_id": number} for number, row in enumerate(rows)]
     return numbered + rng.sample(numbered, 50) + [numbered[0]] * 200
@@ -82,14 +108,32 @@ def _pings(rng: random.Random) -> list[dict]:
 def _messages(pings: Sequence[dict]) -> list[tuple]:
     def payload(ping: dict) -> str:
         time = ping["ts"] and ping["ts"].isoformat()
-        return json.dumps({"speed": ping["speed"], "lat": ping["lat"], "lon": ping["lon"], "car_id": ping["car_id"], "timestamp": time})
+        return json.dumps(
+            {
+                "speed": ping["speed"],
+                "lat": ping["lat"],
+                "lon": ping["lon"],
+                "car_id": ping["car_id"],
+                "timestamp": time,
+            }
+        )
 
     good = '"lat": "0.001", "lon": "10.001"'
     broken = [
-        None, "", "42", "null", "{}", "keepalive", '{"lat": "1", "lon"', f"[{{{good}}}]", f"{{{good}}} tail", f"{{{good}}}{{}}",
+        None,
+        "",
+        "42",
+        "null",
+        "{}",
+        "keepalive",
+        '{"lat": "1", "lon"',
+        f"[{{{good}}}]",
+        f"{{{good}}} tail",
+        f"{{{good}}}{{}}",
         f'{{{good}}}],"x":[1', "{'lat': '1', 'lon': '2'}", '{"LAT": "1", "lon": "2"}', '{"lat": true, "lon": {"a": 1}}',
         '{"lat": "true", "lon": "[1]"}', ' {"lat": 0.0, "lon": 10, "nested": {"speed": 5}}\n',
-        f'{{{good}, "speed": "80", "car_id": "7", "timestamp": 5}}', f'{{{good}, "car_id": 7.5, "timestamp": "2024-02-30T00:00:00"}}',
+        f'{{{good}, "speed": "80", "car_id": "7", "timestamp": 5}}',
+        f'{{{good}, "car_id": 7.5, "timestamp": "2024-02-30T00:00:00"}}',
         f'{{{good}, "car_id": 9223372036854775807, "speed": 1e2, "timestamp": "2024-03-10T02:00:01.123456789"}}',
         f'{{{good}, "car_id": 9223372036854775808, "timestamp": "2024-03-10 02:00:01"}}',
     ]
@@ -101,8 +145,12 @@ def _accidents(rng: random.Random) -> list[dict]:
     rows = []
     for number in range(420):
         on_road = number % 2 == 0
-        start = rng.choice((600, 900, 1200, 1500, 8100, 87_500)) + rng.choice((0, 0, 1, 333.5)) if on_road else -86_400 * rng.randrange(800)
-        lat, lon = _position(rng.randrange(3), rng.choice((0, 0, 1, rng.uniform(0, 9))), rng.choice((1.4, rng.uniform(0, 9))))
+        start = rng.choice(
+            (600, 900, 1200, 1500, 8100, 87_500)
+        ) + rng.choice((0, 0, 1, 333.5)) if on_road else -86_400 * rng.randrange(800)
+        lat, lon = _position(
+            rng.randrange(3), rng.choice((0, 0, 1, rng.uniform(0, 9))), rng.choice((1.4, rng.uniform(0, 9)))
+        )
         row = {
             "accident_id": f"A-{number if number % 7 else number // 21}",
             "feed": rng.choice(("patrol", " camera", "")),
@@ -134,7 +182,10 @@ def _accident_files(rng: random.Random, accidents: Sequence[dict]) -> list[tuple
     header, files = [field[0] for field in ACCIDENT_FIELDS], []
     for number in range(8):
         records = [[row.get(name) for _, name, _ in ACCIDENT_FIELDS] for row in rng.sample(accidents, 30)]
-        records += [[records[0][0], "x", "high", "2024-02-30 10:00:00"], ["B-1", "", number % 5, "2024-03-10T02:30:00.123456789", "unknown"]]
+        records += [
+            [records[0][0], "x", "high", "2024-02-30 10:00:00"],
+            ["B-1", "", number % 5, "2024-03-10T02:30:00.123456789", "unknown"],
+        ]
         names = [name.lower() for name in header] if number % 2 else header
         files.append((f"a{number * 5 % 8}.csv", at(number // 2), _csv(names, records, "\r\n" if number % 3 else "\n")))
     return [*files, ("empty.csv", at(0), ""), ("header.csv", at(0), ",".join(header))]
@@ -143,9 +194,18 @@ def _accident_files(rng: random.Random, accidents: Sequence[dict]) -> list[tuple
 def _segment_files(rng: random.Random, segments: Sequence[tuple]) -> list[tuple]:
     files = []
     for number in range(10):
-        records = [[*row[:5], rng.choice((row[5], 50, 90, "", "50 km/h")), row[6]] for row in rng.choices(segments[:6] + segments[-9:], k=9)]
+        records = [
+            [*row[:5], rng.choice((row[5], 50, 90, "", "50 km/h")), row[6]]
+            for row in rng.choices(segments[:6] + segments[-9:], k=9)
+        ]
         records += [["R1", 1, 1, 1, 1, 50, "Bad id"], [2, 1, 1], [1000, 1, 1, 1, 1, 50, "New", "extra"]]
-        files.append((f"s{number * 3 % 10}.csv", at((-1e6, 900, 900, 1000, 90_000)[number % 5]), _csv(list(SEGMENT_TYPES), records, "\r\n")))
+        files.append(
+            (
+                f"s{number * 3 % 10}.csv",
+                at((-1e6, 900, 900, 1000, 90_000)[number % 5]),
+                _csv(list(SEGMENT_TYPES), records, "\r\n"),
+            )
+        )
     return [*files, ("header.csv", at(0), "ID,Name\n")]
 
 
@@ -155,9 +215,21 @@ def _route_files(rng: random.Random) -> list[tuple]:
         return [{"lat": str(lat), "lon": str(lon), "speed": rng.choice((0, 0, 45, 61, None))} for lat, lon in positions]
 
     odd = [{"lat": 0.001, "lon": 10, "speed": "9"}, None, 7, "text", [1], {}, {"lat": "", "lon": True, "speed": 2.5}]
-    arrays = [route(0, 28), route(0, 28), route(0, 28)[::-1], route(0, 25), route(1, 28), route(2, 9), [], odd + route(0, 3)]
+    arrays = [
+        route(0, 28),
+        route(0, 28),
+        route(0, 28)[::-1],
+        route(0, 25),
+        route(1, 28),
+        route(2, 9),
+        [],
+        odd + route(0, 3),
+    ]
     texts = [json.dumps(points, indent=number % 2 or None) for number, points in enumerate(arrays)]
-    return [(f"r{number}.json", text) for number, text in enumerate([*texts, texts[0][:-1], texts[0] + "]", "{}", "", "null"])]
+    return [
+        (f"r{number}.json", text)
+        for number, text in enumerate([*texts, texts[0][:-1], texts[0] + "]", "{}", "", "null"])
+    ]
 
 
 def _gpx_files() -> list[tuple]:
@@ -166,10 +238,14 @@ def _gpx_files() -> list[tuple]:
         return "".join(f'<trkpt lat="{lat}" lon="{lon}"><ele>1</ele></trkpt>' for lat, lon in positions)
 
     odd = '<trkpt/><trkpt lon="" lat=" 1 "/><!-- <trkpt lat="9" lon="9"/></gpx> --><trkpt lat="x" lon="2"/>'
-    whole = f'<?xml version="1.0"?>\n<gpx xmlns="urn:test"><wpt lat="1" lon="1"/><trk><trkseg>{points(0, 40)}</trkseg></trk></gpx>\n'
+    whole = (
+        '<?xml version="1.0"?>\n<gpx xmlns="urn:test"><wpt lat="1" lon="1"/>'
+        f'<trk><trkseg>{points(0, 40)}</trkseg></trk></gpx>\n'
+    )
     texts = [
         whole,
-        f"<gpx><trk><trkseg>{odd}{points(1, 30)}</trkseg><trkseg/></trk><trk/><trk><trkseg>{points(1, 1)}</trkseg></trk></gpx>",
+        f"<gpx><trk><trkseg>{odd}{points(1, 30)}</trkseg><trkseg/></trk>"
+        f"<trk/><trk><trkseg>{points(1, 1)}</trkseg></trk></gpx>",
         '<g:gpx xmlns:g="urn:test"><g:trk><g:trkseg><g:trkpt lat="1" lon="2"/></g:trkseg></g:trk></g:gpx><!-- end -->',
         '<gpx><rte><rtept lat="1" lon="1"/></rte></gpx>',
         whole[:-9],

@@ -38,7 +38,9 @@ def at(seconds: float) -> datetime:
 def arrow_table(rows: Iterable[Sequence | Mapping], schema: str) -> pa.Table:
     """Rows given as tuples, or as mappings in which missing columns are null."""
     fields = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in (column.split() for column in schema.split(", "))])
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: str) -> DataFrame:
@@ -84,14 +86,18 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence]) -> N
     """The same rows in any order, with doubles equal up to rounding."""
     actual, wanted = rows_of(result), _ordered(expected)
     for got, want in zip(actual, wanted):
-        assert len(got) == len(want) and all(map(_same, got, want)), f"{got} != {want} ({len(actual)} and {len(wanted)} rows)"
+        assert len(got) == len(want) and all(
+            map(_same, got, want)
+        ), f"{got} != {want} ({len(actual)} and {len(wanted)} rows)"
     assert len(actual) == len(wanted), f"{len(actual)} rows instead of {len(wanted)}"
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, column types and rows as the SQL statement gives."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     assert_rows(actual, rows_of(expected))
 
 

@@ -41,15 +41,22 @@ def matched(spark):
 
 
 def test_frequent_streets_are_found_among_many_rare_ones(spark):
-    street = "CASE WHEN id % 3 = 0 THEN 'Main' WHEN id % 500 = 1 THEN 'Borderline' WHEN id % 1100 = 2 THEN 'Rare' ELSE string(id) END"
-    rows = spark.range(300_000, numPartitions=6).selectExpr("'S' AS state", "if(id = 3, NULL, 'a\",b') AS city", f"{street} AS street")
+    street = (
+        "CASE WHEN id % 3 = 0 THEN 'Main' WHEN id % 500 = 1 THEN 'Borderline' WHEN id % 1100 = 2 "
+        "THEN 'Rare' ELSE string(id) END"
+    )
+    rows = spark.range(300_000, numPartitions=6).selectExpr(
+        "'S' AS state", "if(id = 3, NULL, 'a\",b') AS city", f"{street} AS street"
+    )
     found = {row[:3]: row[3] for row in rows_of(frequent_streets(rows, share=0.0013))}
     assert found == pytest.approx({("S", 'a",b', "Main"): 99_999, ("S", 'a",b', "Borderline"): 400}, abs=60)
 
 
 def test_car_sketches_count_a_returning_car_once(spark, tmp_path):
     pings = spark.range(200_000).selectExpr(
-        "if(id < 10, NULL, 'Ring') AS road_name", "id % 60000 AS car_id", "TIMESTAMP_NTZ '2024-03-04' + (id div 100000) * INTERVAL 1 DAY AS ts"
+        "if(id < 10, NULL, 'Ring') AS road_name",
+        "id % 60000 AS car_id",
+        "TIMESTAMP_NTZ '2024-03-04' + (id div 100000) * INTERVAL 1 DAY AS ts",
     )
     estimates = traffic.approximate_cars(pings, ParquetTable(str(tmp_path))).toPandas()
     assert estimates.loc[estimates["road_name"].isna(), "cars"].tolist() == [10, 10]
@@ -64,7 +71,9 @@ def test_speed_percentiles_are_within_one_percent_in_rank(matched):
     assert len(joined) == len(moving)
     for name, share in (("p50", 0.5), ("p85", 0.85), ("p95", 0.95)):
         ranks = joined.assign(below=joined["speed"] < joined[name], reached=joined["speed"] <= joined[name])
-        groups = ranks.groupby(keys, dropna=False).agg(below=("below", "sum"), reached=("reached", "sum"), n=("pings", "max"))
+        groups = ranks.groupby(keys, dropna=False).agg(
+            below=("below", "sum"), reached=("reached", "sum"), n=("pings", "max")
+        )
         assert (groups["below"] <= (share + 0.01) * groups["n"] + 1).all()
         assert (groups["reached"] >= (share - 0.01) * groups["n"] - 1).all()
 
@@ -72,7 +81,9 @@ def test_speed_percentiles_are_within_one_percent_in_rank(matched):
 def test_severity_model_ranks_severe_accidents_higher(reports, tmp_path):
     scored = accidents.severity_model(reports, str(tmp_path / "model")).toPandas()
     severe, others = scored["is_severe"].sum(), (~scored["is_severe"]).sum()
-    area_under_curve = (scored["probability"].rank()[scored["is_severe"]].sum() - severe * (severe + 1) / 2) / (severe * others)
+    area_under_curve = (
+        (scored["probability"].rank()[scored["is_severe"]].sum() - severe * (severe + 1) / 2) / (severe * others)
+    )
     assert area_under_curve >= 0.75
     assert scored["probability"].mean() == pytest.approx(scored["is_severe"].mean(), abs=0.02)
     assert (tmp_path / "model" / "stages").is_dir()
@@ -87,18 +98,30 @@ def test_clearance_model_beats_the_median(reports, tmp_path):
 def test_daily_forecast_beats_a_constant_and_ignores_the_test_year(reports):
     forecast = accidents.daily_forecast(reports).toPandas().sort_values(["state", "date"], ignore_index=True)
     is_past = F.col("start_time").cast("date") < F.lit(forecast["date"].min())
-    past = reports.where(is_past).groupBy("state").agg(F.count("*").alias("rows"), F.min("start_time").alias("first")).toPandas()
+    past = reports.where(is_past).groupBy("state").agg(
+        F.count("*").alias("rows"), F.min("start_time").alias("first")
+    ).toPandas()
     days = (forecast["date"].min() - past["first"].min().date()).days
     constant = forecast["state"].map(past.set_index("state")["rows"] / days)
-    assert ((forecast["forecast"] - forecast["actual"]) ** 2).sum() <= 0.9 * ((constant - forecast["actual"]) ** 2).sum()
-    doubled = accidents.daily_forecast(reports.union(reports.where(~is_past))).toPandas().sort_values(["state", "date"], ignore_index=True)
+    assert ((forecast["forecast"] - forecast["actual"]) ** 2).sum() <= 0.9 * (
+        (constant - forecast["actual"]) ** 2
+    ).sum()
+    doubled = accidents.daily_forecast(reports.union(reports.where(~is_past))).toPandas().sort_values(
+        ["state", "date"], ignore_index=True
+    )
     pd.testing.assert_series_equal(doubled["forecast"], forecast["forecast"])
 
 
 def test_speed_forecast_beats_the_overall_mean(matched, segments, tmp_path):
     scored = speeds.speed_forecast(matched, segments, str(tmp_path)).toPandas()
-    mean = matched.where("speed > 0 AND speed <= 250 AND ts < TIMESTAMP_NTZ '2024-03-14'").agg(F.avg("speed")).first()[0]
-    assert (scored["predicted_speed"] - scored["actual_speed"]).abs().mean() <= 0.8 * (mean - scored["actual_speed"]).abs().mean()
+    mean = (
+        matched.where("speed > 0 AND speed <= 250 AND ts < TIMESTAMP_NTZ '2024-03-14'")
+        .agg(F.avg("speed"))
+        .first()[0]
+    )
+    assert (scored["predicted_speed"] - scored["actual_speed"]).abs().mean() <= 0.8 * (
+        mean - scored["actual_speed"]
+    ).abs().mean()
 
 
 def test_speed_limit_model_beats_the_median_on_held_out_segments(matched, segments):
@@ -121,9 +144,16 @@ def test_driving_styles_are_tight_and_ordered_by_pace(matched):
 
 def test_report_models_cope_with_one_class_unseen_values_and_no_training_rows(spark, tmp_path):
     def report(year, **values):
-        return {"start_time": datetime(year, 1, 1), "end_time": datetime(year, 1, 1) + timedelta(minutes=30), "severity": 1, **values}
-
-    rows = frame(spark, [report(2020, feed="a"), report(2021), report(2023, feed="unseen", severity=4)], schemas.ACCIDENTS)
+        return {
+            "start_time": datetime(year, 1, 1),
+            "end_time": datetime(year, 1, 1) + timedelta(minutes=30),
+            "severity": 1,
+            **values,
+        }
+
+    rows = frame(
+        spark, [report(2020, feed="a"), report(2021), report(2023, feed="unseen", severity=4)], schemas.ACCIDENTS
+    )
     assert_rows(accidents.severity_model(rows, f"{tmp_path}/one").select("probability"), [(0.0,)])
     assert_rows(accidents.clearance_model(rows, f"{tmp_path}/two").select("predicted_minutes"), [(30.0,)])
     recent = rows.where("year(start_time) = 2023")
@@ -141,12 +171,26 @@ def test_blockages_are_flagged_but_traffic_lights_are_not(spark):
     for hour in range(12):
         for road, lon in ((1, "0.002"), (2, "1.002")):
             blocked = (road, hour) in ((1, 3), (1, 9))
-            readings = [2.0] * 100 if blocked else [0.0] * 15 + [40.0] * 4 if road == 2 and hour % 3 == 0 else [50.0] * 12
+            readings = (
+                [2.0] * 100 if blocked else [0.0] * 15 + [40.0] * 4 if road == 2 and hour % 3 == 0 else [50.0] * 12
+            )
             for car in range(3):
                 times = (at(3600 * hour + 2 * step + car) for step in range(len(readings)))
-                rows += [(at(0), car + 10 * road, time, "0", lon, speed and speed + rng.random()) for time, speed in zip(times, readings)]
+                rows += [
+                    (at(0), car + 10 * road, time, "0", lon, speed and speed + rng.random())
+                    for time, speed in zip(times, readings)
+                ]
     pings = frame(spark, [(number, *row) for number, row in enumerate(rows)], schemas.PINGS)
-    roads = frame(spark, [(1, "0", "0", "0", "0.004", 50.0, "A"), (2, "0", "1", "0", "1.004", 50.0, "B")], schemas.SEGMENTS)
-    reported = frame(spark, [{"accident_id": "A-1", "start_time": at(3 * 3600 - 300), "start_lat": 0.0, "start_lng": 0.003}], schemas.ACCIDENTS)
+    roads = frame(
+        spark, [(1, "0", "0", "0", "0.004", 50.0, "A"), (2, "0", "1", "0", "1.004", 50.0, "B")], schemas.SEGMENTS
+    )
+    reported = frame(
+        spark,
+        [{"accident_id": "A-1", "start_time": at(3 * 3600 - 300), "start_lat": 0.0, "start_lng": 0.003}],
+        schemas.ACCIDENTS,
+    )
     found = incidents.detect_incidents(match_pings(pings, SegmentIndex(roads)), reported)
-    assert_rows(found.select("road_id", "start_time", "accident_id", "unreported"), [(1, at(3 * 3600), "A-1", False), (1, at(9 * 3600), None, True)])
+    assert_rows(
+        found.select("road_id", "start_time", "accident_id", "unreported"),
+        [(1, at(3 * 3600), "A-1", False), (1, at(9 * 3600), None, True)],
+    )

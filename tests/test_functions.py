@@ -50,10 +50,16 @@ def test_clock_arithmetic_ignores_daylight_saving_and_floors_before_1970(spark):
 @pytest.mark.parametrize(
     ("data_type", "expected"),
     [
-        ("double", {" -1.5e1 ": -15.0, ".5": 0.5, "5.": 5.0, "NaN": None, "1d": None, "0x1p2": None, "1,5": None, "": None}),
+        (
+            "double",
+            {" -1.5e1 ": -15.0, ".5": 0.5, "5.": 5.0, "NaN": None, "1d": None, "0x1p2": None, "1,5": None, "": None},
+        ),
         ("bigint", {"12": 12, "-3": -3, "1.0": None, "R1": None, "9223372036854775808": None}),
         ("boolean", {"True": True, "false": False, "1": None, "yes": None}),
-        ("timestamp_ntz", {"2024-03-10T02:00:01.123456789": at(1.123456), "2024-02-30 00:00:00": None, "2024-03-10": None}),
+        (
+            "timestamp_ntz",
+            {"2024-03-10T02:00:01.123456789": at(1.123456), "2024-02-30 00:00:00": None, "2024-03-10": None},
+        ),
     ],
 )
 def test_unreadable_text_becomes_null(spark, data_type, expected):
@@ -62,7 +68,13 @@ def test_unreadable_text_becomes_null(spark, data_type, expected):
 
 
 def test_both_position_checks_agree(spark):
-    expected = {("90", "-180"): True, (" 1 ", "+1e1"): True, ("90.1", "0"): False, ("1", None): False, ("1\n", "1"): False}
+    expected = {
+        ("90", "-180"): True,
+        (" 1 ", "+1e1"): True,
+        ("90.1", "0"): False,
+        ("1", None): False,
+        ("1\n", "1"): False,
+    }
     rows = frame(spark, expected, "lat string, lon string")
     assert values(rows, geo.is_valid_position()) == list(expected.values())
     assert_rows(geo.located(rows), [("90", "-180", 90.0, -180.0), (" 1 ", "+1e1", 1.0, 10.0)])
@@ -86,7 +98,11 @@ def test_sql_distance_takes_numbers_and_text(spark):
 
 
 def test_flags_are_false_for_unknown_values(spark):
-    pings = frame(spark, [(60.0, 50.0), (60.1, 50.0), (0.0, 50.0), (None, 50.0), (200.0, None)], "speed double, speed_limit double")
+    pings = frame(
+        spark,
+        [(60.0, 50.0), (60.1, 50.0), (0.0, 50.0), (None, 50.0), (200.0, None)],
+        "speed double, speed_limit double",
+    )
     assert values(pings, traffic.is_speeding()) == [False, True, False, False, False]
     assert values(pings, traffic.is_stopped()) == [False, False, True, False, False]
 
@@ -100,13 +116,28 @@ def test_encoded_pings_decode_to_the_same_values(spark):
 
 
 def test_bare_numbers_become_decimal_text_and_strings_stay(spark):
-    expected = {"0.0005": "0.0005", "-1.25e7": "-12500000.0", "10": "10", '"5.0E-4"': "5.0E-4", '"true"': "true", "true": None, '["E"]': None}
+    expected = {
+        "0.0005": "0.0005",
+        "-1.25e7": "-12500000.0",
+        "10": "10",
+        '"5.0E-4"': "5.0E-4",
+        '"true"': "true",
+        "true": None,
+        '["E"]': None,
+    }
     messages = frame(spark, [(f'{{"lat": {value}}}',) for value in expected], "payload string")
     assert values(decode_messages(messages), "lat") == list(expected.values())
 
 
 def test_doubles_are_written_without_exponents(spark):
-    expected = {64.0: "64.0", 0.1: "0.1", 1e7: "10000000.0", -1.25e10: "-12500000000.0", 12345678.5: "12345678.5", 2.5e-5: "0.000025"}
+    expected = {
+        64.0: "64.0",
+        0.1: "0.1",
+        1e7: "10000000.0",
+        -1.25e10: "-12500000000.0",
+        12345678.5: "12345678.5",
+        2.5e-5: "0.000025",
+    }
     numbers = frame(spark, [(number,) for number in expected], "number double")
     assert values(numbers, F.expr(parsing.plain_decimal_sql("string(number)"))) == list(expected.values())
 

@@ -33,7 +33,10 @@ def world():
         near = max(-90.0, min(90.0, lat + rng.gauss(0, 0.002))), (lon + rng.gauss(0, 0.002) + 180) % 360 - 180
         ends.append((number % 430, lat, lon, *(near if number % 25 else scatter(rng, 20))))
     ends += [(1000 + number, *row[3:], *row[1:3]) for number, row in enumerate(ends[:20])]
-    positions = [scatter(rng, rng.choice((0.001, 0.03, 0.03, 1, 60))) for _ in range(700)] + [(90.0, 180.0), (-48.0, -169.0)]
+    positions = [scatter(rng, rng.choice((0.001, 0.03, 0.03, 1, 60))) for _ in range(700)] + [
+        (90.0, 180.0),
+        (-48.0, -169.0),
+    ]
     scores = [{} for _ in positions]
     for position, by_road in zip(positions, scores):
         for road, *corners in ends:
@@ -66,13 +69,21 @@ def test_every_ping_gets_its_nearest_segment(tables, world):
 
 
 def test_three_best_road_ids(tables, world):
-    expected = [(ping, place + 1, road, km) for ping, ranked in enumerate(world[2]) for place, (km, road) in enumerate(ranked[:3])]
+    expected = [
+        (ping, place + 1, road, km)
+        for ping, ranked in enumerate(world[2])
+        for place, (km, road) in enumerate(ranked[:3])
+    ]
     assert_ranked(matching.best_candidates(*tables), expected)
 
 
 def test_a_maximum_distance_only_drops_far_pings(tables, world):
-    matched = matching.match_pings(tables[0], SegmentIndex(tables[1], max_km=1)).select("ping_id", "road_id", "avg_distance")
-    assert_ranked(matched, [(ping, ranked[0][1], ranked[0][0]) for ping, ranked in enumerate(world[2]) if ranked[0][0] <= 1])
+    matched = matching.match_pings(tables[0], SegmentIndex(tables[1], max_km=1)).select(
+        "ping_id", "road_id", "avg_distance"
+    )
+    assert_ranked(
+        matched, [(ping, ranked[0][1], ranked[0][0]) for ping, ranked in enumerate(world[2]) if ranked[0][0] <= 1]
+    )
 
 
 def test_approximate_match_stays_within_its_tolerance(tables, world):
@@ -84,7 +95,9 @@ def test_approximate_match_stays_within_its_tolerance(tables, world):
 
 
 def test_a_short_segment_nearby_beats_the_long_one_that_the_ping_is_on(spark):
-    segments = frame(spark, [(1, "0", "0", "0", "1", 50.0, "Long"), (2, "0", "0.6", "0", "0.62", 50.0, "Short")], schemas.SEGMENTS)
+    segments = frame(
+        spark, [(1, "0", "0", "0", "1", 50.0, "Long"), (2, "0", "0.6", "0", "0.62", 50.0, "Short")], schemas.SEGMENTS
+    )
     pings = frame(spark, [(1, at(0), 1, at(0), "0", "0.5", 1.0)], schemas.PINGS)
     assert_rows(matching.match_pings(pings, SegmentIndex(segments)).select("road_name"), [("Short",)])
     assert_rows(matching.best_candidates(pings, segments).select("rn", "road_id"), [(1, 2), (2, 1)])

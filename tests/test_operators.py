@@ -19,7 +19,11 @@ from tests.support import assert_rows, frame, rows_of
 
 def test_salted_join_spreads_identical_copies_and_loses_nothing(shuffling_spark):
     session = shuffling_spark.newSession()
-    for key, value in {"shuffle.partitions": "32", "adaptive.enabled": "false", "autoBroadcastJoinThreshold": "-1"}.items():
+    for key, value in {
+        "shuffle.partitions": "32",
+        "adaptive.enabled": "false",
+        "autoBroadcastJoinThreshold": "-1",
+    }.items():
         session.conf.set(f"spark.sql.{key}", value)
     rows = session.range(0, 30_000, numPartitions=40).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
     lookup = session.range(0, 20_000).selectExpr("id AS key", "id * 2 AS value")
@@ -42,18 +46,34 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
 
 def test_percentiles_are_exact(spark):
     rng = random.Random(3)
-    groups = {None: [0.0], "pair": [1.0, 2.0], "mixed": [rng.choice((0.0, -1e9, 5.0, rng.gauss(0, 50), 1e-9)) for _ in range(999)]}
-    rows = frame(spark, [(key, value) for key, values in groups.items() for value in [*values, None]], "key string, value double")
+    groups = {
+        None: [0.0],
+        "pair": [1.0, 2.0],
+        "mixed": [rng.choice((0.0, -1e9, 5.0, rng.gauss(0, 50), 1e-9)) for _ in range(999)],
+    }
+    rows = frame(
+        spark, [(key, value) for key, values in groups.items() for value in [*values, None]], "key string, value double"
+    )
     figures = [ranking.percentile("value", 0.5), ranking.percentile("value", 0.9), ranking.weighted_mean("value")]
     result = ranking.value_distribution(rows, ["key"], "value").groupBy("key").agg(*figures)
-    assert_rows(result, [(key, *map(float, (*np.percentile(values, [50, 90]), np.mean(values)))) for key, values in groups.items()])
+    assert_rows(
+        result,
+        [(key, *map(float, (*np.percentile(values, [50, 90]), np.mean(values)))) for key, values in groups.items()],
+    )
 
 
 @pytest.mark.parametrize(("max_gap", "slice_width"), [(7, 3), (7, 50), (None, 5)])
 def test_runs_do_not_depend_on_the_slices(spark, max_gap, slice_width):
     rng = random.Random(4)
-    times = {key: list(itertools.accumulate(rng.choice((1, 1, 1, 2, 7, 8, 60)) for _ in range(count))) for key, count in ((1, 300), (2, 1), (3, 40))}
-    rows = frame(spark, [(key, time - 500, time) for key, series in times.items() for time in series], "key int, micros bigint, value int")
+    times = {
+        key: list(itertools.accumulate(rng.choice((1, 1, 1, 2, 7, 8, 60)) for _ in range(count)))
+        for key, count in ((1, 300), (2, 1), (3, 40))
+    }
+    rows = frame(
+        spark,
+        [(key, time - 500, time) for key, series in times.items() for time in series],
+        "key int, micros bigint, value int",
+    )
     runs, starts_by_row = [], []
     for key, series in times.items():
         for before, time in zip([-math.inf, *series], series):
@@ -72,16 +92,26 @@ def test_runs_do_not_depend_on_the_slices(spark, max_gap, slice_width):
 def test_components_of_a_chain_a_star_and_scattered_pairs(spark, block_edges):
     chain = list(range(400))
     random.Random(5).shuffle(chain)
-    edges = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(1001, 1300)), *((n, n + 1) for n in range(2000, 2100, 2))]
+    edges = [
+        *zip(chain, chain[1:]),
+        *((1000, leaf) for leaf in range(1001, 1300)),
+        *((n, n + 1) for n in range(2000, 2100, 2)),
+    ]
     table = frame(spark, [*edges, (3000, 3000), edges[0][::-1], (None, 5)], "src bigint, dst bigint")
-    labelled = graphs.connected_components(table, block_edges).groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
-    assert_rows(labelled.drop("component"), [(0, 399, 400), (1000, 1299, 300), *((n, n + 1, 2) for n in range(2000, 2100, 2))])
+    labelled = graphs.connected_components(table, block_edges).groupBy("component").agg(
+        F.min("node"), F.max("node"), F.count("*")
+    )
+    assert_rows(
+        labelled.drop("component"), [(0, 399, 400), (1000, 1299, 300), *((n, n + 1, 2) for n in range(2000, 2100, 2))]
+    )
 
 
 @pytest.mark.parametrize("block_edges", [10_000, 90])
 def test_least_costs_match_bellman_ford(spark, block_edges):
     rng = random.Random(6)
-    edges = [(node, node + step, rng.choice((0.0, 1.0, rng.uniform(0, 9)))) for node in range(120) for step in (1, 7)] + [(500, 501, 1.0)]
+    edges = [
+        (node, node + step, rng.choice((0.0, 1.0, rng.uniform(0, 9)))) for node in range(120) for step in (1, 7)
+    ] + [(500, 501, 1.0)]
     best = {3: 0.0, 60: 0.0}
     for _ in range(130):
         for one, other, cost in edges:
@@ -89,19 +119,29 @@ def test_least_costs_match_bellman_ford(spark, block_edges):
                 if src in best:
                     best[dst] = min(best.get(dst, math.inf), best[src] + cost)
     sources = frame(spark, [(3,), (60,), (60,)], "node bigint")
-    assert_rows(graphs.least_costs(frame(spark, edges, "src bigint, dst bigint, cost double"), sources, block_edges), best.items())
+    assert_rows(
+        graphs.least_costs(frame(spark, edges, "src bigint, dst bigint, cost double"), sources, block_edges),
+        best.items(),
+    )
 
 
 @pytest.mark.parametrize("block_edges", [10_000, 100])
 def test_page_rank_matches_the_linear_system(spark, block_edges):
     rng = random.Random(7)
-    edges = {(node, node // 30 * 30 + rng.randrange(30)): rng.randint(20, 90) for node in range(60) if node % 9 for _ in range(3)}
+    edges = {
+        (node, node // 30 * 30 + rng.randrange(30)): rng.randint(20, 90)
+        for node in range(60)
+        if node % 9
+        for _ in range(3)
+    }
     edges.update({(29, 31): 1, (58, 2): 1})
     nodes = sorted({node for pair in edges for node in pair})
     moves = np.zeros((len(nodes), len(nodes)))
     for (src, dst), weight in edges.items():
         moves[nodes.index(dst), nodes.index(src)] = weight
     moves[:, moves.sum(axis=0) == 0] = 1
-    exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves / moves.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes)))
+    exact = np.linalg.solve(
+        np.eye(len(nodes)) - 0.85 * moves / moves.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes))
+    )
     table = frame(spark, [(*pair, weight) for pair, weight in edges.items()], "src bigint, dst bigint, weight bigint")
     assert_rows(graphs.page_rank(table, precision=1e-7, block_edges=block_edges), zip(nodes, exact.tolist()))

@@ -16,11 +16,18 @@ def crowded_dir(tmp_path_factory) -> str:
     """Bursts of reports whose distances and gaps straddle the limits of both queries."""
     rng, reports = random.Random(9), []
     for _ in range(45):
-        lat, lon, start = rng.uniform(0, 0.012), rng.uniform(0, 0.012), rng.choice((0, 620, 1200, 7210)) + rng.uniform(0, 40)
+        lat, lon, start = (
+            rng.uniform(0, 0.012), rng.uniform(0, 0.012), rng.choice((0, 620, 1200, 7210)) + rng.uniform(0, 40)
+        )
         for _ in range(12):
-            position = {"start_lat": lat + rng.choice((0, rng.uniform(0, 0.0006))), "start_lng": lon + rng.choice((0, rng.uniform(0, 0.0006)))}
+            position = {
+                "start_lat": lat + rng.choice((0, rng.uniform(0, 0.0006))),
+                "start_lng": lon + rng.choice((0, rng.uniform(0, 0.0006))),
+            }
             name = f"A-{len(reports)}" if rng.random() < 0.9 else f"again-{rng.randrange(25)}"
-            reports.append({"accident_id": name, "start_time": at(round(start) + rng.choice((0, rng.randrange(50)))), **position})
+            reports.append(
+                {"accident_id": name, "start_time": at(round(start) + rng.choice((0, rng.randrange(50)))), **position}
+            )
     return write_tables(tmp_path_factory.mktemp("crowded"), accidents_raw=reports)
 
 
@@ -36,6 +43,10 @@ def test_one_crash_under_many_ids_is_not_paired_with_itself(spark):
         "start_lat": "48 + id / 1e9",
         "start_lng": "11",
     }
-    reports = spark.range(60_000).selectExpr(*[f"CAST({burst.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in ACCIDENT_TYPES.items()])
+    reports = spark.range(60_000).selectExpr(
+        *[f"CAST({burst.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in ACCIDENT_TYPES.items()]
+    )
     assert_rows(related.secondary_accidents(reports).select("accident_id", "earlier_accidents"), [("A-0", 59_999)])
-    assert_rows(related.duplicate_groups(reports).select("group_id", "group_size").distinct(), [("A-0", 1), ("A-1", 59_999)])
+    assert_rows(
+        related.duplicate_groups(reports).select("group_id", "group_size").distinct(), [("A-0", 1), ("A-1", 59_999)]
+    )

@@ -28,7 +28,11 @@ def drive(car, start_second, corners, skip=range(0), seed=0):
         for start, end in zip(corners, corners[1:])
         for step in range(11)
     ]
-    return [(at(0), car, at(start_second + 2 * step), str(lat), str(lon), 50.0) for step, (lat, lon) in enumerate(points) if step not in skip]
+    return [
+        (at(0), car, at(start_second + 2 * step), str(lat), str(lon), 50.0)
+        for step, (lat, lon) in enumerate(points)
+        if step not in skip
+    ]
 
 
 def pings(spark, rows):
@@ -78,7 +82,16 @@ def test_paths_ignore_noise_bridge_holes_and_end_at_long_silences(shuffling_spar
         (at(0), 2, at(2001), "40", "40", 50.0),
         (at(0), 2, at(2003), None, "0", 50.0),
     ]
-    driven = paths.driven_paths(pings(shuffling_spark, rows), frame(shuffling_spark, grid.toArrow().to_pylist(), schemas.SEGMENTS))
-    expected = {(1, at(860)): [100, 101, 102, 203, 113, 214], (2, at(0)): [100, 101, 102, 103, 104], (2, at(2000)): [104, 103, 102, 101]}
-    assert_rows(driven.select("car_id", "trip_start", "seq", "road_id"), [(*trip, *step) for trip, path in expected.items() for step in enumerate(path)])
+    driven = paths.driven_paths(
+        pings(shuffling_spark, rows), frame(shuffling_spark, grid.toArrow().to_pylist(), schemas.SEGMENTS)
+    )
+    expected = {
+        (1, at(860)): [100, 101, 102, 203, 113, 214],
+        (2, at(0)): [100, 101, 102, 103, 104],
+        (2, at(2000)): [104, 103, 102, 101],
+    }
+    assert_rows(
+        driven.select("car_id", "trip_start", "seq", "road_id"),
+        [(*trip, *step) for trip, path in expected.items() for step in enumerate(path)],
+    )
     assert_rows(driven.where("pings = 0").select("road_id", "entered_at"), [(101, None), (102, None)])

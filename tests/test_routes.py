@@ -27,7 +27,9 @@ def track_points(data_dir: str) -> dict[str, list[tuple]]:
             elements = ElementTree.fromstring(row["gpx_text"]).findall(".//{*}trkpt")
         except ElementTree.ParseError:
             continue
-        tracks[row["file_name"]] = [(seq, point.get("lat") or None, point.get("lon") or None) for seq, point in enumerate(elements)]
+        tracks[row["file_name"]] = [
+            (seq, point.get("lat") or None, point.get("lon") or None) for seq, point in enumerate(elements)
+        ]
     return tracks
 
 
@@ -66,7 +68,9 @@ def thinned(points: list[tuple]) -> list[tuple]:
         return abs(point - start - along * (end - start))
 
     def between(first, last):
-        offsets = [offset(plane(point), plane(points[first]), plane(points[last])) for point in points[first + 1 : last]]
+        offsets = [
+            offset(plane(point), plane(points[first]), plane(points[last])) for point in points[first + 1 : last]
+        ]
         if not offsets or max(offsets) <= 10:
             return []
         middle = first + 1 + offsets.index(max(offsets))
@@ -86,7 +90,9 @@ def as_numbers(track: list[tuple]) -> list[tuple]:
 
 
 def test_thinned_tracks_match_the_recursive_definition(spark, data_dir):
-    expected = [(name, *point) for name, track in track_points(data_dir).items() for point in thinned(as_numbers(track))]
+    expected = [
+        (name, *point) for name, track in track_points(data_dir).items() for point in thinned(as_numbers(track))
+    ]
     assert_rows(queries.track_simplification(spark, data_dir), expected)
 
 

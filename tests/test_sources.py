@@ -37,7 +37,10 @@ def folder_with(path: Path, files: dict[str, str]) -> str:
 def test_deliveries_bind_by_their_own_header(spark):
     files = [("a.csv", at(0), "﻿ID,State\r\nA-1,North\r\n"), ("b.csv", at(0), 'severity,note,id\n\n3,"x,y",A-2')]
     records = delivered_accidents(frame(spark, files, schemas.CSV_FILES))
-    assert_rows(records.select("accident_id", "state", "severity", "note", "record_no"), [("A-1", "North", None, None, 1), ("A-2", None, 3, "x,y", 1)])
+    assert_rows(
+        records.select("accident_id", "state", "severity", "note", "record_no"),
+        [("A-1", "North", None, None, 1), ("A-2", None, 3, "x,y", 1)],
+    )
 
 
 def test_documents_keep_their_names_and_whole_text(spark, tmp_path):
@@ -48,17 +51,26 @@ def test_documents_keep_their_names_and_whole_text(spark, tmp_path):
 def test_a_replay_keeps_its_order_across_micro_batches(spark, tmp_path):
     rows, seen = spark.range(1000).selectExpr("id * 37 % 1000 AS id"), []
     stream = replay(rows, ["id"], f"{tmp_path}/replay", batches=4, files_per_batch=3)
-    StreamJob(stream, lambda batch: seen.append(sorted(row[0] for row in rows_of(batch.rows))), f"{tmp_path}/checkpoint").finish()
+    StreamJob(
+        stream, lambda batch: seen.append(sorted(row[0] for row in rows_of(batch.rows))), f"{tmp_path}/checkpoint"
+    ).finish()
     assert len(seen) == 4
     assert sum(seen, []) == list(range(1000))
 
 
 def test_kafka_records_become_messages(spark):
     arrived = datetime(2024, 3, 10, 2, 30, tzinfo=timezone.utc)
-    records = spark.createDataFrame([(2, 1, arrived, b"{}"), (3, 0, arrived, None)], "partition int, offset bigint, timestamp timestamp, value binary")
+    records = spark.createDataFrame(
+        [(2, 1, arrived, b"{}"), (3, 0, arrived, None)],
+        "partition int, offset bigint, timestamp timestamp, value binary",
+    )
     assert_rows(from_kafka_records(records), [(65_538, at(1800), "{}"), (3, at(1800), None)])
     topic = KafkaTopic("broker.invalid:9092", "pings", {"startingOffsets": "latest"})
-    assert topic.reader_options() == {"startingOffsets": "latest", "kafka.bootstrap.servers": "broker.invalid:9092", "subscribe": "pings"}
+    assert topic.reader_options() == {
+        "startingOffsets": "latest",
+        "kafka.bootstrap.servers": "broker.invalid:9092",
+        "subscribe": "pings",
+    }
     assert topic.writer_options()["topic"] == "pings"
 
 
@@ -82,33 +94,48 @@ def test_lines_reach_a_sender_and_nothing_is_sent_for_no_pings(spark, tmp_path):
     assert not list(tmp_path.iterdir())
     points.export_traffic(matched, sender)
     assert [path.read_text() for path in tmp_path.iterdir()] == [
-        'traffic,car_id=7,road_segment=Mill\\ Lane lat="0",lon="0.5",road_segment="Mill Lane",speed=64.0 1710036000000000000'
+        'traffic,car_id=7,road_segment=Mill\\ Lane '
+        'lat="0",lon="0.5",road_segment="Mill Lane",speed=64.0 1710036000000000000'
     ]
 
 
 def test_accident_commands(spark, tmp_path):
-    source = folder_with(tmp_path / "in", {"a.csv": ACCIDENTS, "b.csv": ACCIDENTS.lower().split("\n")[0], "empty.csv": ""})
+    source = folder_with(
+        tmp_path / "in", {"a.csv": ACCIDENTS, "b.csv": ACCIDENTS.lower().split("\n")[0], "empty.csv": ""}
+    )
     for command in ("accident-etl", "accident-etl", "accident-dashboard", "accident-upsert"):
         cli.main([command, source, f"{tmp_path}/{command}"], spark)
     cli.main(["accident-counts", source, f"{tmp_path}/counts", f"{tmp_path}/checkpoint", "--mode", "catch-up"], spark)
-    stored = spark.read.parquet(f"{tmp_path}/accident-etl").select("accident_id", "start_time", "temperature", "`Extra (1.0)`")
+    stored = spark.read.parquet(f"{tmp_path}/accident-etl").select(
+        "accident_id", "start_time", "temperature", "`Extra (1.0)`"
+    )
     assert_rows(stored, [("A-1", at(1800), 10.0, "a,b"), ("A-2", None, None, None)])
-    assert_rows(DailyAccidentCounts(spark, f"{tmp_path}/counts").read(), [("North", date(2024, 3, 10), 1, 0), (None, None, 1, 0)])
+    assert_rows(
+        DailyAccidentCounts(spark, f"{tmp_path}/counts").read(),
+        [("North", date(2024, 3, 10), 1, 0), (None, None, 1, 0)],
+    )
 
 
 def test_from_a_gpx_track_to_penalties(spark, tmp_path):
     track = '<gpx><trk><trkseg><trkpt lat="0" lon="0.001"/><trkpt lat="0" lon="0.002"/></trkseg></trk></gpx>'
-    tracks, roads = folder_with(tmp_path / "gpx", {"a.gpx": track}), folder_with(tmp_path / "roads", {"roads.csv": ROAD_LIST})
+    tracks, roads = folder_with(tmp_path / "gpx", {"a.gpx": track}), folder_with(
+        tmp_path / "roads", {"roads.csv": ROAD_LIST}
+    )
     topic = f"{tmp_path}/topic"
     cli.main(["prepare-routes", tracks, f"{tmp_path}/prepared", "--one-file-each"], spark)
     cli.main(["publish-fleet", f"{tmp_path}/prepared/routes", topic, f"{tmp_path}/unreadable"], spark)
     sent = [json.loads(line) for path in Path(topic).glob("part-*") for line in path.read_text().splitlines()]
     assert len(sent) == 30 and max(ping["timestamp"] for ping in sent) == "2024-01-01T08:00:44.000000"
     for command, inputs in (("vehicle-monitor", [roads]), ("last-positions", [roads]), ("archive-topic", [])):
-        cli.main([command, topic, *inputs, f"{tmp_path}/{command}", f"{tmp_path}/{command}-progress", "--mode", "finish"], spark)
+        cli.main(
+            [command, topic, *inputs, f"{tmp_path}/{command}", f"{tmp_path}/{command}-progress", "--mode", "finish"],
+            spark,
+        )
     penalties = monitor.MonitorTargets(f"{tmp_path}/vehicle-monitor").read(spark)[monitor.PENALTIES]
     assert_rows(penalties.select("car_id", "road_name").distinct(), [(car, 'Mill Lane, "old"') for car in range(15)])
-    assert_rows(LastPositions(spark, f"{tmp_path}/last-positions").read().select("lon", "road_id").distinct(), [(0.002, 1)])
+    assert_rows(
+        LastPositions(spark, f"{tmp_path}/last-positions").read().select("lon", "road_id").distinct(), [(0.002, 1)]
+    )
     assert TopicArchive(f"{tmp_path}/archive-topic").read_archive(spark).count() == 30
 
 

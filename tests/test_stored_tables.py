@@ -32,7 +32,9 @@ def fail(*_):
 
 
 def test_accident_deliveries_merge_in_any_order_and_survive_an_interruption(spark, awkward_dir, tmp_path, monkeypatch):
-    files, store = read_table(spark, awkward_dir, "accident_files"), loading.AccidentStore(spark, str(tmp_path), buckets=4)
+    files, store = read_table(spark, awkward_dir, "accident_files"), loading.AccidentStore(
+        spark, str(tmp_path), buckets=4
+    )
     store.merge_deliveries(files.where("file_name >= 'a4'"))
     before = rows_of(store.read())
     with monkeypatch.context() as patch, pytest.raises(OSError):
@@ -42,11 +44,17 @@ def test_accident_deliveries_merge_in_any_order_and_survive_an_interruption(spar
     for _ in range(2):
         store.merge_deliveries(files.where("file_name < 'a4'"))
     store.merge_reports(read_table(spark, awkward_dir, "accidents_raw"))
-    newest = store.read().selectExpr("accident_id", "severity", "start_time", "end_time", "state", "date", "file_name AS source_file")
+    newest = store.read().selectExpr(
+        "accident_id", "severity", "start_time", "end_time", "state", "date", "file_name AS source_file"
+    )
     assert_matches_sql(newest, accident_sql.ACCIDENT_UPSERT, awkward_dir)
     assert {*schemas.ACCIDENT_TYPES, *ADDED_COLUMNS} <= set(store.read().columns)
-    without_id = f"SELECT accident_id FROM accidents_raw UNION ALL SELECT accident_id FROM ({accident_sql.DELIVERED_ACCIDENTS})"
-    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == run_sql(without_id, awkward_dir)["accident_id"].null_count
+    without_id = (
+        f"SELECT accident_id FROM accidents_raw UNION ALL SELECT accident_id FROM ({accident_sql.DELIVERED_ACCIDENTS})"
+    )
+    assert spark.read.parquet(
+        f"{tmp_path}/quarantine"
+    ).count() == run_sql(without_id, awkward_dir)["accident_id"].null_count
 
 
 def test_a_merge_keeps_the_layout_and_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
@@ -81,7 +89,11 @@ def test_a_backfill_replaces_its_own_dates_only(spark, awkward_dir, tmp_path):
     pings, segments = (read_table(spark, awkward_dir, name) for name in ("pings", "road_segments"))
     targets, day = monitor.MonitorTargets(str(tmp_path)), date(2024, 3, 11)
     everything = rows_of(monitor.run_backfill(pings, segments, targets))
-    rerun = rows_of(monitor.run_backfill(pings, segments.withColumn("speed_limit", F.lit(999.0)), targets, feed.ArrivalDates(day, day)))
+    rerun = rows_of(
+        monitor.run_backfill(
+            pings, segments.withColumn("speed_limit", F.lit(999.0)), targets, feed.ArrivalDates(day, day)
+        )
+    )
     assert {(row[0], row[3], row[5]) for row in rerun} == {(day, 0, 0)}
     assert_rows(monitor.daily_totals(targets.read(spark)), [*rerun, *(row for row in everything if row[0] != day)])
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() > 0
@@ -103,9 +115,14 @@ def test_penalties_are_appended_once(spark, awkward_dir, tmp_path, store):
 def test_a_second_export_or_refresh_replaces_the_first(spark, tmp_path):
     table = session_database_table(spark, "accidents", ("month", 1, 12))
     for state in ("Old", "New"):
-        accidents = frame(spark, [{"state": state, "start_time": at(1800.000001), "description": "é" * 70_000}, {}], schemas.ACCIDENTS)
+        accidents = frame(
+            spark, [{"state": state, "start_time": at(1800.000001), "description": "é" * 70_000}, {}], schemas.ACCIDENTS
+        )
         exported = loading.store_accidents(accidents, table)
         reports = dashboard.refresh_dashboard(accidents, str(tmp_path))
-    assert_rows(exported.selectExpr("state", "start_time", "length(description)"), [("New", at(1800.000001), 70_000), (None,) * 3])
+    assert_rows(
+        exported.selectExpr("state", "start_time", "length(description)"),
+        [("New", at(1800.000001), 70_000), (None,) * 3],
+    )
     assert_rows(reports["top_years_per_state"], [("New", "2024", 1, 1), (None, None, 1, 1)])
     assert {path.name for path in (tmp_path / "reports").iterdir()} == set(dashboard.REPORTS)
