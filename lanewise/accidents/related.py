@@ -27,8 +27,11 @@ def with_own_id(reports: DataFrame) -> DataFrame:
     Ids that were reported at one and the same spot only are interchangeable in a spatial join. Grouped
     by spot and ``own_id`` they become one weighted row, however many there are.
     """
-    several = reports.groupBy("accident_id").count().where("count > 1").selectExpr(
-        "accident_id", "accident_id AS own_id"
+    several = (
+        reports.groupBy("accident_id")
+        .count()
+        .where("count > 1")
+        .selectExpr("accident_id", "accident_id AS own_id")
     )
     return join_lookup(reports, materialize(several), ["accident_id"], "left")
 

@@ -72,8 +72,10 @@ def speed_forecast(
         score(past, regression).groupBy("road_id").agg(deviation)
     )
     predicted = _clamped(F.expr("prediction + coalesce(deviation, 0)"), 0, MAX_PLAUSIBLE_SPEED)
-    return score(later, regression).join(deviations, "road_id", "left").select(
-        *result, predicted.alias("predicted_speed")
+    return (
+        score(later, regression)
+        .join(deviations, "road_id", "left")
+        .select(*result, predicted.alias("predicted_speed"))
     )
 
 

@@ -169,28 +169,28 @@ def page_rank(
     ends, reach all nodes alike and only scale the result.
     """
     stored = materialize(edges.select("src", "dst", "weight"))
-    ends = stored.frame.selectExpr(
-        "inline(array(struct(src AS node, weight), struct(dst AS node, 0 * weight AS weight)))"
-    )
+    blocks = _block_count(stored, block_edges)
+    ends = stored.frame.selectExpr("stack(2, src, weight, dst, 0 * weight) AS (node, weight)")
     nodes = materialize(
         ends.groupBy("node")
         .agg(F.sum("weight").alias("leaving"))
-        .repartitionByRange(_block_count(stored, block_edges), "node")
+        .repartitionByRange(blocks, "node")
         .withColumn("block", F.spark_partition_id())
-    ).frame
-    shares = stored.frame.join(nodes.toDF("src", "leaving", "edge_block"), "src").selectExpr(
+    )
+    sources = nodes.reshaped(nodes.frame.toDF("src", "leaving", "edge_block"))
+    shares = join_lookup(stored.frame, sources, ["src"]).selectExpr(
         "edge_block", "src", "dst", f"{damping}D * weight / leaving AS share"
     )
-    state, previous = nodes.selectExpr("node", "block", "0D AS score", "1D AS pending"), None
+    if blocks > 1:
+        shares = materialize(shares).frame
+
+    def spread_block(block_shares: pd.DataFrame, block_nodes: pd.DataFrame) -> pd.DataFrame:
+        return _spread_block(block_shares, block_nodes, precision)
+
+    state, previous = nodes.frame.selectExpr("node", "block", "0D AS score", "1D AS pending"), None
     schema = f"node {_node_type(edges)}, block int, score double, pending double"
     while True:
-        spread = (
-            shares.groupBy("edge_block")
-            .cogroup(state.groupBy("block"))
-            .applyInPandas(
-                lambda block_shares, block_nodes: _spread_block(block_shares, block_nodes, precision), schema
-            )
-        )
+        spread = shares.groupBy("edge_block").cogroup(state.groupBy("block")).applyInPandas(spread_block, schema)
         gathered = spread.groupBy("node").agg(
             F.max("block").alias("block"), F.sum("score").alias("score"), F.sum("pending").alias("pending")
         )

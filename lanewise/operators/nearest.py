@@ -28,7 +28,8 @@ from lanewise.functions.geo import (
     valid_position_sql,
 )
 from lanewise.operators.ranking import first_per_group, top_per_group
-from lanewise.plans.joins import join_lookup, shuffle_partitions
+from lanewise.plans.joins import join_lookup
+from lanewise.plans.parallel import task_count
 from lanewise.plans.workspace import materialize
 
 ENDS = ("a_lat", "a_lon", "b_lat", "b_lon")
@@ -194,7 +195,7 @@ def _regions(cells: DataFrame, level: int, wider: int) -> DataFrame:
         merged = [F.expr(f"{bound}({side}) AS {side}") for side, bound in _SIDES.items()]
         cells = cells.groupBy(F.expr(f"{_region('_cell', level)} AS _cell")).agg(*merged)
     regions = cells.selectExpr("_cell", f"{_region('_cell', wider)} AS _parent", *_ball(""))
-    return regions.repartition(shuffle_partitions(cells.sparkSession), "_cell" if wider == _WHOLE_GLOBE else "_parent")
+    return regions.repartition(task_count(cells.sparkSession), "_cell" if wider == _WHOLE_GLOBE else "_parent")
 
 
 def _within_reach(groups: DataFrame, pairs: DataFrame | None, wider: int) -> DataFrame:

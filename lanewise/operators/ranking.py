@@ -25,17 +25,20 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def value_distribution(rows: DataFrame, keys: Sequence[str], value: str, **sums: Column) -> DataFrame:
+def value_distribution(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1L", **sums: Column
+) -> DataFrame:
     """One row per group and distinct non-null number, placed in the group's sorted order.
 
     ``weight`` counts the rows with the value, ``below`` those with a smaller one and ``total`` all
-    rows of the group; ``sums`` are further aggregates per value. No task sorts a whole group: values
-    are ordered within narrow logarithmic bins, and only the bins' totals are accumulated per group.
+    rows of the group; ``sums`` are further aggregates per value. A row counts as often as the SQL in
+    ``weight`` says. No task sorts a whole group: values are ordered within narrow logarithmic bins,
+    and only the bins' totals are accumulated per group.
     """
     counted = (
         rows.where(F.isnotnull(value))
         .groupBy(F.struct(F.lit(0).alias("_all"), *keys).alias("_group"), value)
-        .agg(F.count("*").alias("weight"), *[total.alias(name) for name, total in sums.items()])
+        .agg(F.expr(f"sum({weight}) AS weight"), *[total.alias(name) for name, total in sums.items()])
         .withColumn("_bin", F.expr(f"floor(sign({value}) * log2(1 + abs({value}) * 1024) * {BINS_PER_DOUBLING})"))
     )
     before = (Window.unboundedPreceding, -1)

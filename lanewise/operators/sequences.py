@@ -41,8 +41,10 @@ def with_previous(
     follows = "true" if max_gap is None else f"micros - previous_micros <= {max_gap}L"
     previous = {f"previous_{name}": F.expr(f"if({follows}, previous_{name}, NULL)") for name in columns}
     gap = F.expr(f"if({follows}, (micros - previous_micros) / {SECOND}D, NULL)")
-    return stepped.where("_slice = _home").withColumns({**previous, "gap_seconds": gap}).drop(
-        "_home", "previous_micros"
+    return (
+        stepped.where("_slice = _home")
+        .withColumns({**previous, "gap_seconds": gap})
+        .drop("_home", "previous_micros")
     )
 
 
@@ -97,8 +99,10 @@ def with_run_start(steps: DataFrame, key: str, starts: Column) -> DataFrame:
     """Like :func:`collapse_runs`, but keep the rows and add their run's ``start_micros``. Reads ``steps`` twice."""
     start = F.max(F.when(starts, F.col("micros")))
     before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = steps.groupBy(key, "_slice").agg(start.alias("_start")).withColumn(
-        "_start", F.max("_start").over(before)
+    inherited = (
+        steps.groupBy(key, "_slice")
+        .agg(start.alias("_start"))
+        .withColumn("_start", F.max("_start").over(before))
     )
     in_slice = start.over(Window.partitionBy(key, "_slice").orderBy("micros"))
     return (

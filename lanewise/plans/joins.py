@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.plans.parallel import shuffle_partitions
 from lanewise.plans.workspace import Stored
 
 BROADCAST_LIMIT_SETTING = "spark.lanewise.broadcastBytes"
@@ -19,11 +20,6 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session gives to a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def join_lookup(rows: DataFrame, lookup: Stored, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a measured table: by broadcast if that is small, otherwise by a salted shuffle.
 
@@ -41,8 +37,10 @@ def _slot(keys: Sequence[str]) -> Column:
 def _hot_slots(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each slot of keys with more than one task's share of the rows or of the pairs, the tasks that it needs."""
     sides = rows.select(_slot(keys), F.lit(1), F.lit(0)).union(lookup.select(_slot(keys), F.lit(0), F.lit(1)))
-    slots = sides.toDF("_slot", "row", "match").groupBy("_slot").agg(
-        F.sum("row").alias("rows"), F.sum("match").alias("matches")
+    slots = (
+        sides.toDF("_slot", "row", "match")
+        .groupBy("_slot")
+        .agg(F.sum("row").alias("rows"), F.sum("match").alias("matches"))
     )
     share = "greatest(rows / sum(rows) OVER (), try_divide(pairs, sum(pairs) OVER ()))"
     salts = f"least(rows, ceil({share} * {shuffle_partitions(rows.sparkSession)})) AS _salts"

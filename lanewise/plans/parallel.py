@@ -1,4 +1,4 @@
-"""Running independent Spark jobs side by side."""
+"""How many tasks to use, and running independent Spark jobs side by side."""
 
 from __future__ import annotations
 
@@ -11,6 +11,18 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives to a shuffle."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def task_count(spark: SparkSession) -> int:
+    """A number of partitions that adaptive execution cannot reduce later. One machine needs no more than its cores."""
+    context, partitions = spark.sparkContext, shuffle_partitions(spark)
+    return min(partitions, context.defaultParallelism) if context.master.startswith("local") else partitions
 
 
 def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:

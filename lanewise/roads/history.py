@@ -58,8 +58,10 @@ def _timeline(versions: DataFrame) -> DataFrame:
 
 def delivered_limits(files: DataFrame) -> DataFrame:
     """The periods in which each delivered revision of a segment was in force."""
-    return _timeline(_as_versions(segment_records(files))).where("is_change").select(
-        "road_id", "valid_from", "valid_to", "speed_limit"
+    return (
+        _timeline(_as_versions(segment_records(files)))
+        .where("is_change")
+        .select("road_id", "valid_from", "valid_to", "speed_limit")
     )
 
 
@@ -76,8 +78,10 @@ class SegmentHistory:
 
     def read(self) -> DataFrame:
         """``valid_from`` is null for "from the beginning", and ``valid_to`` for "still in force"."""
-        return self._table.read().where("is_change").select(
-            "road_id", "valid_from", "valid_to", "speed_limit", "road_name"
+        return (
+            self._table.read()
+            .where("is_change")
+            .select("road_id", "valid_from", "valid_to", "speed_limit", "road_name")
         )
 
     def merge_road_list(self, segments: DataFrame) -> None:

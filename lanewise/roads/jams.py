@@ -21,8 +21,10 @@ def _stopped_cars(matched: DataFrame) -> DataFrame:
 
 
 def _jammed_minutes(stopped: DataFrame) -> DataFrame:
-    return stopped.groupBy("road_id", "minute").agg(F.count("*").alias("stopped")).where(
-        f"stopped >= {MIN_STOPPED_CARS}"
+    return (
+        stopped.groupBy("road_id", "minute")
+        .agg(F.count("*").alias("stopped"))
+        .where(f"stopped >= {MIN_STOPPED_CARS}")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewise.functions.geo import distance_km
 from lanewise.operators.nearest import ENDS, located_segments
 from lanewise.plans.workspace import new_folder
-from lanewise.roads import history, jams, network, safety, traffic
+from lanewise.roads import audit, history, jams, network, safety, traffic
 from lanewise.sources.tables import ParquetTable, read_for_parsing, read_table
 from lanewise.vehicles.queries import matched_pings
 
@@ -48,6 +48,11 @@ def road_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.road_lengths(_segments(spark, data_dir))
 
 
+def road_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the road list that need correcting, and why."""
+    return audit.audit_road_list(_segments(spark, data_dir))
+
+
 def road_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which junctions are connected by road."""
     return network.network_components(_segments(spark, data_dir))
@@ -63,6 +68,11 @@ def segment_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.speed_profile(matched_pings(spark, data_dir))
 
 
+def road_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much longer each road takes by hour of the day than when traffic flows freely."""
+    return traffic.congestion(matched_pings(spark, data_dir))
+
+
 def segment_turn_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How traffic moves from segment to segment."""
     return traffic.turn_counts(matched_pings(spark, data_dir))

@@ -39,6 +39,20 @@ ROAD_LENGTHS = f"""
            max(length_km) AS longest_km
     FROM (SELECT DISTINCT *, {_LENGTH} FROM road_segments) GROUP BY road_name"""
 
+_MIRRORED = [
+    km(f"{north} * {number('start_lat')}", f"{east} * {number('start_lon')}", number("end_lat"), number("end_lon"))
+    for north, east in ((-1, 1), (1, -1))
+]
+ROAD_LIST_AUDIT = f"""
+    FROM (SELECT *, unnest([
+              CASE WHEN road_id IS NULL THEN 'no_id' WHEN count(*) OVER (PARTITION BY road_id) > 1 THEN 'reused_id' END,
+              CASE WHEN coalesce(speed_limit, 0) <= 0 THEN 'no_limit' END,
+              CASE WHEN length_km IS NULL THEN 'invalid_end' WHEN length_km = 0 THEN 'zero_length'
+                   WHEN length_km <= 20 THEN NULL WHEN least({", ".join(_MIRRORED)}) <= 20 THEN 'lost_sign'
+                   ELSE 'too_long' END]) AS problem
+          FROM (SELECT DISTINCT *, {_LENGTH} FROM road_segments))
+    WHERE problem IS NOT NULL"""
+
 ROAD_NETWORK_COMPONENTS = f"""
     WITH RECURSIVE ends AS MATERIALIZED ({_ENDS}),
     reach(home, other) AS (SELECT here, here FROM ends UNION SELECT home, there FROM reach JOIN ends ON other = here)
@@ -52,6 +66,15 @@ SEGMENT_SPEED_PROFILE = f"""
            100 * avg(speed_limit_exceeded::INT) AS speeding_pct, 100 * avg(stopping::INT) AS stopped_pct
     FROM ({MATCHED}) WHERE ts IS NOT NULL AND speed BETWEEN 0 AND 250 GROUP BY road_id, hours"""
 
+ROAD_CONGESTION = f"""
+    WITH usable AS MATERIALIZED (
+        FROM ({MATCHED}) WHERE ts IS NOT NULL AND avg_distance <= 1 AND speed BETWEEN 0 AND 250),
+    free AS (SELECT road_id, list(speed ORDER BY speed)[(85 * count(*) + 99) // 100] AS free_speed
+             FROM usable WHERE speed > 0 GROUP BY road_id)
+    SELECT road_name, hour(ts)::INT AS hours, count(*) AS pings, avg(speed) AS avg_speed,
+           1 / nullif(avg(speed / free_speed), 0) AS travel_time_index
+    FROM usable JOIN free USING (road_id) GROUP BY ALL"""
+
 SEGMENT_TURN_COUNTS = f"""
     SELECT *, 100 * turns / sum(turns) OVER (PARTITION BY from_road_id) AS pct_of_exits
     FROM (SELECT before.road_id AS from_road_id, road_id AS to_road_id, count(*) AS turns,

@@ -10,12 +10,16 @@ from lanewise.functions.traffic import is_moving, is_plausible
 from lanewise.operators.graphs import page_rank
 from lanewise.operators.ranking import value_at, value_distribution, weighted_mean
 from lanewise.operators.sequences import with_previous
+from lanewise.plans.joins import join_lookup
+from lanewise.plans.workspace import materialize
+from lanewise.roads.safety import ON_SEGMENT_KM
 from lanewise.sources.tables import Table
 from lanewise.vehicles.tracks import FOLLOWING_GAP, timed
 
 # 2**14 registers give a standard error of 0.8 % in at most 8 KB; small sets are counted exactly.
 SKETCH_BITS = 14
 PERCENTILE_ACCURACY = 1000
+NEAREST_RANK_85 = "(85 * total + 99) div 100 - 1"
 
 
 def speed_profile(matched: DataFrame) -> DataFrame:
@@ -26,12 +30,31 @@ def speed_profile(matched: DataFrame) -> DataFrame:
     return speeds.groupBy("road_id", "hours").agg(
         pings.alias("pings"),
         weighted_mean("speed").alias("avg_speed"),
-        value_at("speed", "(85 * total + 99) div 100 - 1").alias("p85_speed"),
+        value_at("speed", NEAREST_RANK_85).alias("p85_speed"),
         percentage(F.sum("speeding"), pings).alias("speeding_pct"),
         percentage(F.expr("sum(if(speed = 0, weight, 0))"), pings).alias("stopped_pct"),
     )
 
 
+def congestion(matched: DataFrame) -> DataFrame:
+    """The travel time index of each road by hour of the day: the time driven over the time needed in free flow.
+
+    Pings come at a steady rate, so each stands for the same time on the road and, at its speed, for a
+    distance. A segment's free-flow speed is the 85th percentile of its moving pings.
+    """
+    usable = matched.where(f"ts IS NOT NULL AND road_id IS NOT NULL AND avg_distance <= {ON_SEGMENT_KM}")
+    readings = usable.where(is_plausible()).groupBy("road_id", "road_name", F.hour("ts").alias("hours"), "speed")
+    counts = materialize(readings.agg(F.count("*").alias("pings"))).frame
+    moving = value_distribution(counts.where("speed > 0"), ["road_id"], "speed", weight="pings")
+    free_flow = moving.groupBy("road_id").agg(value_at("speed", NEAREST_RANK_85).alias("free_speed"))
+    hours = join_lookup(counts, materialize(free_flow), ["road_id"]).groupBy("road_name", "hours")
+    return hours.agg(
+        F.sum("pings").alias("pings"),
+        F.expr("sum(speed * pings) / sum(pings) AS avg_speed"),
+        F.expr("try_divide(sum(pings), sum(pings * speed / free_speed)) AS travel_time_index"),
+    )
+
+
 def turns(matched: DataFrame) -> DataFrame:
     """One row each time that a car's next ping, at most 30 seconds later, is on another segment."""
     steps = with_previous(timed(matched).where("road_id IS NOT NULL"), "car_id", ["road_id"], FOLLOWING_GAP)
@@ -42,8 +65,10 @@ def turns(matched: DataFrame) -> DataFrame:
 
 def turn_counts(matched: DataFrame) -> DataFrame:
     """How the traffic that leaves each segment divides among the next ones."""
-    pairs = turns(matched).groupBy("from_road_id", "to_road_id").agg(
-        F.count("*").alias("turns"), F.count_distinct("car_id").alias("cars")
+    pairs = (
+        turns(matched)
+        .groupBy("from_road_id", "to_road_id")
+        .agg(F.count("*").alias("turns"), F.count_distinct("car_id").alias("cars"))
     )
     return pairs.withColumn(
         "pct_of_exits", percentage("turns", F.sum("turns").over(Window.partitionBy("from_road_id")))
@@ -79,7 +104,9 @@ def approximate_cars(matched: DataFrame, sketch_table: Table) -> DataFrame:
 def approximate_speed_percentiles(matched: DataFrame) -> DataFrame:
     """Median, 85th and 95th percentile of the moving speed per road and limit, each within 0.1 % in rank."""
     estimate = F.percentile_approx("speed", [0.5, 0.85, 0.95], PERCENTILE_ACCURACY)
-    roads = matched.where(is_moving()).groupBy("road_name", "speed_limit").agg(
-        F.count("*").alias("pings"), estimate.alias("p")
+    roads = (
+        matched.where(is_moving())
+        .groupBy("road_name", "speed_limit")
+        .agg(F.count("*").alias("pings"), estimate.alias("p"))
     )
     return roads.selectExpr("road_name", "speed_limit", "pings", "p[0] AS p50", "p[1] AS p85", "p[2] AS p95")

@@ -80,6 +80,8 @@ def accident_exposure(files: DataFrame, accidents: DataFrame, km: float = 0.1) -
     once = [F.max(name).alias(name) for name in ("accidents", "severe", "last_accident")]
     passed = join_nearby(spots, sites, km).groupBy("file_name", "own_id", *spot).agg(*once)
     every_route = routes.selectExpr("file_name", "0L AS accidents", "0L AS severe")
-    return passed.unionByName(every_route, allowMissingColumns=True).groupBy("file_name").agg(
-        F.sum("accidents").alias("accidents"), *totals
+    return (
+        passed.unionByName(every_route, allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(F.sum("accidents").alias("accidents"), *totals)
     )

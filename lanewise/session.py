@@ -10,6 +10,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column operation dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch generates more than the default 100 classes, which would be compiled anew every time.
+    "spark.sql.codegen.cache.maxEntries": "4000",
 }
 # The streaming jobs hold up to twenty minutes of pings, which belong on disk and not on the heap.
 STATE_ON_DISK = {

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lanewise.plans.joins import shuffle_partitions
+from lanewise.plans.parallel import task_count
 from lanewise.plans.workspace import materialize
 from lanewise.sources.storage import Location
 from lanewise.sources.tables import empty_frame
@@ -51,7 +51,7 @@ class VersionedTable:
     @classmethod
     def bucketed(cls, spark: SparkSession, path: str, key: str, buckets: int | None = None) -> VersionedTable:
         """A table spread by the hash of ``key``, by default over as many buckets as a shuffle has tasks."""
-        return cls(spark, path, f"pmod(xxhash64({key}), {buckets or shuffle_partitions(spark)})")
+        return cls(spark, path, f"pmod(xxhash64({key}), {buckets or task_count(spark)})")
 
     def manifest(self, before: int | None = None) -> Manifest | None:
         """The newest committed state, or the newest one with a version below ``before``."""

@@ -61,8 +61,10 @@ class DailyAccidentCounts:
 
     @staticmethod
     def _summed(counts: DataFrame, changes: DataFrame) -> DataFrame:
-        return counts.union(changes).groupBy("state", "date").agg(
-            F.sum("accidents").alias("accidents"), F.sum("severe").alias("severe")
+        return (
+            counts.union(changes)
+            .groupBy("state", "date")
+            .agg(F.sum("accidents").alias("accidents"), F.sum("severe").alias("severe"))
         )
 
 

@@ -9,18 +9,21 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lanewise.functions.clock import epoch_micros
+from lanewise.plans.parallel import SHUFFLE_PARTITIONS, task_count
 from lanewise.plans.workspace import materialize, scratch_scope
 from lanewise.sources.storage import Location
 from lanewise.sources.tables import ParquetTable
 
 TRIGGER_INTERVAL = "10 seconds"
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_SETTINGS_LOCK = RLock()
 
 
 @dataclass(frozen=True)
@@ -57,7 +60,9 @@ class StreamJob:
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         writer = self._rows.writeStream.outputMode(self._output_mode).option("checkpointLocation", self._checkpoint)
-        return writer.foreachBatch(self._handle).trigger(**trigger).start()
+        # A stream takes a copy of the settings when it starts, and keeps this many state partitions for good.
+        with _setting(self._spark, SHUFFLE_PARTITIONS, str(task_count(self._spark))):
+            return writer.foreachBatch(self._handle).trigger(**trigger).start()
 
     def _handle(self, rows: DataFrame, number: int, is_last: bool = False) -> None:
         with scratch_scope():
@@ -94,6 +99,7 @@ class SettledStreamJob(StreamJob):
         :meth:`catch_up` for a stream that only pauses.
         """
         if not self._ended.exists():
+            # An extra batch for what the last watermark releases is not needed: everything is released below.
             with _setting(self._spark, _IDLE_BATCHES, "false"):
                 query = self._start(availableNow=True)
             query.awaitTermination()
@@ -111,12 +117,13 @@ class SettledStreamJob(StreamJob):
 
 @contextmanager
 def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    with _SETTINGS_LOCK:
+        before = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)
 
 
 @dataclass(frozen=True)

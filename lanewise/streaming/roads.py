@@ -62,8 +62,10 @@ def jam_alerts(pings: DataFrame, segments: DataFrame, folder: str, checkpoint: s
     def write(batch: MicroBatch) -> None:
         newest = f"micros - pmod(micros, {ALERT_SLIDE})"
         starts = f"explode(sequence({newest} - {ALERT_WINDOW - ALERT_SLIDE}, {newest}, {ALERT_SLIDE})) AS start"
-        seen = match_settled(batch.rows, index).where("road_id IS NOT NULL").selectExpr(
-            starts, "road_id", "car_id", "stopping AS stopped"
+        seen = (
+            match_settled(batch.rows, index)
+            .where("road_id IS NOT NULL")
+            .selectExpr(starts, "road_id", "car_id", "stopping AS stopped")
         )
         cars = seen.unionByName(carried.read_latest(spark, batch.number)).groupBy("start", "road_id", "car_id")
         sightings = materialize(cars.agg(F.bool_or("stopped").alias("stopped")), newest=F.max("start"))

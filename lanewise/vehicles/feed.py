@@ -73,8 +73,10 @@ def feed_health(pings: DataFrame) -> DataFrame:
         .groupBy("hour_start")
         .agg(F.count("*").alias("originals"))
     )
-    medians = value_distribution(once, ["hour_start"], "delay").groupBy("hour_start").agg(
-        percentile("delay", 0.5).alias("median_delay")
+    medians = (
+        value_distribution(once, ["hour_start"], "delay")
+        .groupBy("hour_start")
+        .agg(percentile("delay", 0.5).alias("median_delay"))
     )
     return (
         volume.join(originals, "hour_start", "left")
@@ -86,6 +88,24 @@ def feed_health(pings: DataFrame) -> DataFrame:
     )
 
 
+def clock_offsets(pings: DataFrame) -> DataFrame:
+    """Trackers whose clock was wrong on a date of arrival, with the seconds by which it ran ahead.
+
+    Delays in the network make pings look late, never early. A clock is therefore ahead if the day's
+    median ping comes from the future, but only suspected to be behind if even the promptest is late.
+    """
+    timed = pings.where("car_id IS NOT NULL AND ts IS NOT NULL")
+    once = timed.select(
+        "ping_id", "car_id", F.to_date("received_at").alias("arrival_date"), elapsed("received_at", "ts").alias("lead")
+    ).distinct()
+    days = value_distribution(once, ["car_id", "arrival_date"], "lead").groupBy("car_id", "arrival_date")
+    leads = days.agg(
+        F.sum("weight").alias("pings"), percentile("lead", 0.5).alias("usual"), F.max("lead").alias("most")
+    )
+    offset = f"CASE WHEN usual > {LATE_SECONDS} THEN usual WHEN most < -{LATE_SECONDS} THEN most END AS offset_seconds"
+    return leads.selectExpr("car_id", "arrival_date", "pings", offset).where("offset_seconds IS NOT NULL")
+
+
 def minute_rollup(pings: DataFrame) -> DataFrame:
     """One row per car and clock minute."""
     return (

@@ -14,7 +14,8 @@ from lanewise.functions.traffic import is_speeding, is_stopped
 from lanewise.operators.nearest import ENDS, SegmentIndex, Tolerance, located_segments
 from lanewise.operators.proximity import with_cube, with_cubes_in_reach
 from lanewise.operators.ranking import top_per_group
-from lanewise.plans.joins import join_lookup, shuffle_partitions
+from lanewise.plans.joins import join_lookup
+from lanewise.plans.parallel import task_count
 from lanewise.plans.workspace import materialize
 
 BATCH_INTERVAL = 10 * SECOND
@@ -91,7 +92,7 @@ def _line_cover(segments: DataFrame, metres: float) -> DataFrame:
         located_segments(_identified(segments))
         .select("road_id", *ENDS)
         .distinct()
-        .repartition(shuffle_partitions(segments.sparkSession), *ENDS)
+        .repartition(task_count(segments.sparkSession), *ENDS)
         .where(distance_km(*ENDS) <= 2 * MAX_END_KM + 0.001)
         .withColumn("_short", longitude_difference("b_lon", "a_lon"))
     )

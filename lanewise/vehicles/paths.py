@@ -22,6 +22,7 @@ from lanewise.operators.nearest import ENDS
 from lanewise.operators.ranking import first_per_group
 from lanewise.operators.sequences import SLICE, collapse_runs, with_previous, with_run_start
 from lanewise.plans.joins import join_lookup
+from lanewise.plans.parallel import task_count
 from lanewise.plans.workspace import materialize
 from lanewise.roads.network import junction_key, road_links
 from lanewise.vehicles.matching import MAX_END_KM, ON_ROAD_METRES, with_nearby_lines
@@ -76,7 +77,7 @@ def _visits(pings: DataFrame, segments: DataFrame) -> DataFrame:
     near = with_nearby_lines(car_tracks(pings), segments, ON_ROAD_METRES)
     ends = [junction_key(*ENDS[:2]).alias("src"), junction_key(*ENDS[2:]).alias("dst")]
     options = materialize(near.select("car_id", "micros", "road_id", *ends, "offset_m"))
-    tasks = max(pings.sparkSession.sparkContext.defaultParallelism, options.rows // PINGS_PER_TASK)
+    tasks = max(task_count(pings.sparkSession), options.rows // PINGS_PER_TASK)
     task = F.pmod(F.xxhash64("car_id", interval_number("micros", SLICE)), F.lit(tasks))
     decoded = (
         options.frame.withColumn("task", task)
@@ -92,8 +93,10 @@ def _visits(pings: DataFrame, segments: DataFrame) -> DataFrame:
 
 def _bridges(holes: DataFrame, segments: DataFrame) -> DataFrame:
     """For pairs of segments that do not touch, the shortest ``bridge`` of a few road ids between them."""
-    links = road_links(segments).withColumn("km", distance_km(*ENDS)).where(
-        f"road_id IS NOT NULL AND km <= {2 * MAX_END_KM}"
+    links = (
+        road_links(segments)
+        .withColumn("km", distance_km(*ENDS))
+        .where(f"road_id IS NOT NULL AND km <= {2 * MAX_END_KM}")
     )
     both_ways = links.selectExpr(
         "road_id", "km", "inline(array(struct(src AS at, dst AS next), struct(dst AS at, src AS next)))"

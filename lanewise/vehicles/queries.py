@@ -226,6 +226,11 @@ def tracker_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_health(_pings(spark, data_dir))
 
 
+def tracker_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trackers whose clock was wrong, by date."""
+    return feed.clock_offsets(read_table(spark, data_dir, "pings"))
+
+
 def ping_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all arrival dates into the minute table and return it."""
     table = feed.MinuteRollupTable(spark, new_folder(spark, "minute-rollup"))

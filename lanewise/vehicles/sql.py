@@ -226,6 +226,13 @@ TRACKER_FEED_HEALTH = f"""
           FROM (SELECT *, count(*) AS copies FROM pings GROUP BY ALL))
     GROUP BY ALL"""
 
+TRACKER_CLOCK_OFFSETS = f"""
+    SELECT car_id, received_at::DATE AS arrival_date, count(*) AS pings,
+           CASE WHEN median(ahead) > 600 THEN median(ahead) WHEN max(ahead) < -600 THEN max(ahead) END AS offset_seconds
+    FROM (SELECT DISTINCT *, {seconds("received_at", "ts")} AS ahead FROM pings
+    WHERE car_id IS NOT NULL AND ts IS NOT NULL)
+    GROUP BY ALL HAVING offset_seconds IS NOT NULL"""
+
 PING_MINUTE_ROLLUP = f"""
     SELECT car_id, date_trunc('minute', ts) AS minute_start, count(*) AS pings, avg(speed) AS avg_speed,
            max(speed) AS top_speed,

@@ -106,8 +106,10 @@ def test_daily_forecast_beats_a_constant_and_ignores_the_test_year(reports):
     assert ((forecast["forecast"] - forecast["actual"]) ** 2).sum() <= 0.9 * (
         (constant - forecast["actual"]) ** 2
     ).sum()
-    doubled = accidents.daily_forecast(reports.union(reports.where(~is_past))).toPandas().sort_values(
-        ["state", "date"], ignore_index=True
+    doubled = (
+        accidents.daily_forecast(reports.union(reports.where(~is_past)))
+        .toPandas()
+        .sort_values(["state", "date"], ignore_index=True)
     )
     pd.testing.assert_series_equal(doubled["forecast"], forecast["forecast"])
 

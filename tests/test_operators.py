@@ -98,8 +98,10 @@ def test_components_of_a_chain_a_star_and_scattered_pairs(spark, block_edges):
         *((n, n + 1) for n in range(2000, 2100, 2)),
     ]
     table = frame(spark, [*edges, (3000, 3000), edges[0][::-1], (None, 5)], "src bigint, dst bigint")
-    labelled = graphs.connected_components(table, block_edges).groupBy("component").agg(
-        F.min("node"), F.max("node"), F.count("*")
+    labelled = (
+        graphs.connected_components(table, block_edges)
+        .groupBy("component")
+        .agg(F.min("node"), F.max("node"), F.count("*"))
     )
     assert_rows(
         labelled.drop("component"), [(0, 399, 400), (1000, 1299, 300), *((n, n + 1, 2) for n in range(2000, 2100, 2))]
