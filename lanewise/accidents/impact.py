@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from lanewise.accidents.enrich import identified_accidents
 from lanewise.functions.clock import MINUTE
 from lanewise.functions.traffic import is_plausible, is_stopped
-from lanewise.operators.proximity import join_nearby
+from lanewise.operators.proximity import SITE, join_nearby
 from lanewise.operators.ranking import first_per_group
 from lanewise.plans.joins import join_lookup
 from lanewise.plans.parallel import side_by_side
 from lanewise.plans.workspace import materialize
 from lanewise.vehicles.tracks import car_tracks
 
-_SITE = ["site_lat", "site_lon"]
-_EVENT = [*_SITE, "site_micros"]
+_PLACE = SITE[:2]
 
 
 def traffic_impact(accidents: DataFrame, pings: DataFrame, km: float = 0.2, minutes: int = 30) -> DataFrame:
@@ -32,17 +31,17 @@ def traffic_impact(accidents: DataFrame, pings: DataFrame, km: float = 0.2, minu
         pings.sparkSession,
         [
             lambda: materialize(car_tracks(pings).where(is_plausible()).drop("ts")).frame,
-            lambda: materialize(first_per_group(reports, ["accident_id"], ["site_micros", *_SITE])),
+            lambda: materialize(first_per_group(reports, ["accident_id"], ["site_micros", *_PLACE])),
         ],
     )
-    events = earliest.reshaped(earliest.frame.select(*_EVENT).distinct())
+    events = earliest.reshaped(earliest.frame.select(*SITE).distinct())
     per_car = (
         join_nearby(tracks, events, km, (0, minutes * MINUTE))
-        .groupBy(*_EVENT, "car_id")
+        .groupBy(*SITE, "car_id")
         .agg(F.count("*").alias("pings"), F.sum("speed").alias("speeds"), F.bool_or(is_stopped()).alias("stopped"))
     )
     during = materialize(
-        per_car.groupBy(*_EVENT).agg(
+        per_car.groupBy(*SITE).agg(
             F.count("*").alias("cars"),
             F.count_if("stopped").alias("stopped_cars"),
             F.sum("pings").alias("pings"),
@@ -51,11 +50,11 @@ def traffic_impact(accidents: DataFrame, pings: DataFrame, km: float = 0.2, minu
     )
     places = tracks.groupBy("latitude", "longitude").agg(F.count("*").alias("pings"), F.sum("speed").alias("speeds"))
     ever = (
-        join_nearby(places, during.reshaped(during.frame.select(*_SITE).distinct()), km)
-        .groupBy(*_SITE)
+        join_nearby(places, during.reshaped(during.frame.select(*_PLACE).distinct()), km)
+        .groupBy(*_PLACE)
         .agg(F.sum("pings").alias("all_pings"), F.sum("speeds").alias("all_speeds"))
     )
-    return join_lookup(earliest.frame, during.reshaped(during.frame.join(ever, _SITE)), _EVENT).selectExpr(
+    return join_lookup(earliest.frame, during.reshaped(during.frame.join(ever, _PLACE)), SITE).selectExpr(
         "accident_id",
         "cars",
         "stopped_cars",

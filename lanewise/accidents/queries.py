@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.accidents import breakdowns, dashboard, hotspots, impact, loading, related, reports, trends
+from lanewise.accidents import breakdowns, dashboard, duplicates, hotspots, impact, loading, reports, secondary, trends
 from lanewise.accidents.enrich import ADDED_COLUMNS, enrich_accidents
 from lanewise.functions.calendar import part_of_day_label
 from lanewise.functions.ratios import percentage
@@ -270,12 +270,12 @@ def accident_hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secondary_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents close to and soon after another one."""
-    return related.secondary_accidents(_raw(spark, data_dir))
+    return secondary.secondary_accidents(_raw(spark, data_dir))
 
 
 def accident_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that describe one crash."""
-    return related.duplicate_groups(_raw(spark, data_dir))
+    return duplicates.duplicate_groups(_raw(spark, data_dir))
 
 
 def accident_traffic_impact(spark: SparkSession, data_dir: str) -> DataFrame:

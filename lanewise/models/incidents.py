@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.accidents.enrich import identified_accidents
-from lanewise.functions.clock import MINUTE, from_epoch_micros, interval_number
+from lanewise.functions.clock import MINUTE, SECOND, from_epoch_micros, interval_number
 from lanewise.functions.traffic import is_plausible
 from lanewise.operators.proximity import join_nearby
 from lanewise.plans.workspace import materialize
@@ -16,10 +16,9 @@ from lanewise.vehicles.tracks import timed
 PERIOD = 5 * MINUTE
 MIN_HISTORY_PERIODS = 3
 MIN_CARS = 2
-# A period is slow below this share of the normal speed, and this many robust deviations under it.
-SLOW_SHARE, SLOW_DEVIATIONS = 0.4, 3.0
-# Waiting at a traffic light is over sooner than this.
-MIN_SECONDS_PER_CAR = 60
+# A period is abnormal if cars keep less than this share of the normal speed, and also spend this many
+# seconds more than usual at a crawl. A red light alone does the first but not the second.
+SLOW_SHARE, EXTRA_CRAWL_SECONDS, CRAWL_SPEED = 0.6, 30, 10
 REPORT_KM = 0.5
 REPORT_LEAD = (-30 * MINUTE, 120 * MINUTE)
 
@@ -29,25 +28,25 @@ def _periods(matched: DataFrame) -> DataFrame:
     usable = timed(matched).where(f"road_id IS NOT NULL AND avg_distance <= {ON_SEGMENT_KM}").where(is_plausible())
     passes = usable.groupBy("road_id", interval_number("micros", PERIOD).alias("period"), "car_id").agg(
         F.avg("speed").alias("speed"),
-        F.expr("(max(micros) - min(micros)) / 1e6 AS seconds"),
+        F.expr(f"avg(double(speed < {CRAWL_SPEED})) * (max(micros) - min(micros)) / {SECOND} AS crawl_seconds"),
         F.expr("min(struct(speed, micros, latitude, longitude)) AS slowest"),
     )
     return passes.groupBy("road_id", "period").agg(
         F.count("*").alias("cars"),
         F.avg("speed").alias("speed"),
-        F.avg("seconds").alias("seconds"),
+        F.avg("crawl_seconds").alias("crawl_seconds"),
         F.min("slowest").alias("slowest"),
     )
 
 
 def normal_traffic(periods: DataFrame) -> DataFrame:
-    """Each segment's median speed, and its spread within the faster half, which incidents leave alone."""
+    """Each segment's usual speed and time at a crawl, as medians, which rare incidents do not move."""
     learned = periods.groupBy("road_id").agg(
-        F.count("*").alias("history"), F.percentile_approx("speed", [0.5, 0.84]).alias("speeds")
-    )
-    return learned.where(f"history >= {MIN_HISTORY_PERIODS}").selectExpr(
-        "road_id", "speeds[0] AS normal_speed", "greatest(least(speeds[1] - speeds[0], 0.2 * speeds[0]), 1) AS spread"
+        F.count("*").alias("history"),
+        F.percentile_approx("speed", 0.5).alias("normal_speed"),
+        F.percentile_approx("crawl_seconds", 0.5).alias("normal_crawl_seconds"),
     )
+    return learned.where(f"history >= {MIN_HISTORY_PERIODS}").drop("history")
 
 
 def detect_incidents(matched: DataFrame, accidents: DataFrame) -> DataFrame:
@@ -59,9 +58,8 @@ def detect_incidents(matched: DataFrame, accidents: DataFrame) -> DataFrame:
     periods = materialize(_periods(matched)).frame
     slow = (
         periods.join(normal_traffic(periods), "road_id")
-        .withColumn("deviations", F.expr("(normal_speed - speed) / spread"))
-        .where(f"cars >= {MIN_CARS} AND seconds >= {MIN_SECONDS_PER_CAR}")
-        .where(f"speed < {SLOW_SHARE} * normal_speed AND deviations >= {SLOW_DEVIATIONS}")
+        .withColumn("delay_seconds", F.expr("crawl_seconds - normal_crawl_seconds"))
+        .where(f"cars >= {MIN_CARS} AND speed < {SLOW_SHARE} * normal_speed AND delay_seconds >= {EXTRA_CRAWL_SECONDS}")
     )
     run = F.col("period") - F.row_number().over(Window.partitionBy("road_id").orderBy("period"))
     incidents = materialize(
@@ -73,7 +71,7 @@ def detect_incidents(matched: DataFrame, accidents: DataFrame) -> DataFrame:
             F.max("cars").alias("peak_cars"),
             F.avg("speed").alias("speed"),
             F.max("normal_speed").alias("normal_speed"),
-            F.max("deviations").alias("score"),
+            F.max("delay_seconds").alias("delay_seconds"),
             F.min("slowest").alias("slowest"),
         )
     )
@@ -99,7 +97,7 @@ def detect_incidents(matched: DataFrame, accidents: DataFrame) -> DataFrame:
         "peak_cars",
         "speed",
         "normal_speed",
-        "score",
+        "delay_seconds",
         "accident_id",
         F.isnull("accident_id").alias("unreported"),
     )

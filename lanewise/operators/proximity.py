@@ -18,6 +18,10 @@ from lanewise.plans.workspace import Stored
 # A cube's side in search radii, and a period in lengths of the time range. Time thins out the
 # candidates, so a timed join can afford wider cubes and repeat its sites less often.
 CUBE_RADII, TIMED_CUBE_RADII, PERIOD_SPANS = 3, 6, 3
+# The columns that give the position and time of the two sides.
+POINT = ["latitude", "longitude", "micros"]
+SITE = ["site_lat", "site_lon", "site_micros"]
+
 _AXES = ("_x", "_y", "_z")
 
 
@@ -53,9 +57,8 @@ def join_nearby(points: DataFrame, sites: Stored, km: float, delay: tuple[int, i
         first, last = (interval_number(f"site_micros + {bound}L", period) for bound in delay)
         points = points.withColumn("_cube", F.xxhash64("_cube", interval_number("micros", period)))
         keyed = keyed.withColumn("_period", F.explode(F.sequence(first, last)))
-        keyed, copies = (
-            keyed.withColumn("_cube", F.xxhash64("_cube", "_period")).drop("_period"), copies * (1 + 1 / PERIOD_SPANS)
-        )
+        keyed = keyed.withColumn("_cube", F.xxhash64("_cube", "_period")).drop("_period")
+        copies *= 1 + 1 / PERIOD_SPANS
         in_time = f"micros - site_micros BETWEEN {delay[0]}L AND {delay[1]}L"
     pairs = join_lookup(points, sites.reshaped(keyed, copies), ["_cube"]).drop("_cube")
     # The difference in latitude alone rules out most pairs, and needs no trigonometry.

@@ -63,18 +63,13 @@ class Stored:
 def _size_sql(value: str, data_type: DataType) -> str:
     """SQL for the bytes that a value takes in one of Spark's uncompressed rows."""
     if isinstance(data_type, StructType):
-        return " + ".join(
-            [
-                "8",
-                *(_size_sql(f"{value}{'.' if value else ''}{quoted(item.name)}", item.dataType) for item in data_type),
-            ]
-        )
+        prefix = f"{value}." if value else ""
+        return " + ".join(["8", *(_size_sql(prefix + quoted(item.name), item.dataType) for item in data_type)])
     if isinstance(data_type, (StringType, BinaryType)):
         return f"16 + coalesce(octet_length({value}), 0)"
     if isinstance(data_type, ArrayType):
-        return (
-            f"coalesce(aggregate({value}, 24L, (total, item) -> total + {_size_sql('item', data_type.elementType)}), 8)"
-        )
+        item = _size_sql("item", data_type.elementType)
+        return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {item}), 8)"
     return "8"
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.functions.geo import distance_km
 from lanewise.operators.nearest import ENDS, located_segments
+from lanewise.plans.parallel import side_by_side
 from lanewise.plans.workspace import new_folder
 from lanewise.roads import audit, history, jams, network, safety, traffic
 from lanewise.sources.tables import ParquetTable, read_for_parsing, read_table
@@ -111,4 +112,5 @@ def accidents_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_accident_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments ranked by accidents relative to their traffic."""
     accidents = read_table(spark, data_dir, "accidents_raw")
-    return safety.accident_rates(accidents, matched_pings(spark, data_dir), _segments(spark, data_dir))
+    jobs = [lambda: safety.placed_counts(accidents, _segments(spark, data_dir)), lambda: matched_pings(spark, data_dir)]
+    return safety.accident_rates(*side_by_side(spark, jobs))

@@ -44,8 +44,13 @@ def accidents_per_segment(accidents: DataFrame, segments: DataFrame) -> DataFram
     )
 
 
-def accident_rates(accidents: DataFrame, matched: DataFrame, segments: DataFrame) -> DataFrame:
-    """Rank segments by accidents per car-hour, so that a busy road is not blamed for being busy."""
+def placed_counts(accidents: DataFrame, segments: DataFrame) -> DataFrame:
+    """The number of ``accidents`` on each segment that has any."""
+    return _placed(_accident_spots(accidents), segments).groupBy("road_id").agg(F.sum("accidents").alias("accidents"))
+
+
+def accident_rates(counts: DataFrame, matched: DataFrame) -> DataFrame:
+    """Rank segments by :func:`placed_counts` per car-hour, so that a busy road is not blamed for being busy."""
     on_road = timed(matched).where(f"road_id IS NOT NULL AND avg_distance <= {ON_SEGMENT_KM}")
     car_hours = (
         on_road.select("road_id", "car_id", interval_number("micros", HOUR))
@@ -54,7 +59,6 @@ def accident_rates(accidents: DataFrame, matched: DataFrame, segments: DataFrame
         .count()
     )
     exposure = car_hours.toDF("road_id", "car_hours").where(f"car_hours >= {MIN_CAR_HOURS}")
-    counts = _placed(_accident_spots(accidents), segments).groupBy("road_id").agg(F.sum("accidents").alias("accidents"))
     rates = materialize(
         exposure.join(counts, "road_id", "left")
         .selectExpr("road_id", "coalesce(accidents, 0) AS accidents", "car_hours")

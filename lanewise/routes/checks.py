@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanewise.accidents.duplicates import with_own_id
 from lanewise.accidents.enrich import located_accidents
-from lanewise.accidents.related import with_own_id
 from lanewise.functions.geo import degrees, is_valid_position, located
 from lanewise.functions.traffic import is_severe, is_speeding, is_stopped
 from lanewise.operators.nearest import SegmentIndex

@@ -89,9 +89,8 @@ class TopicArchive:
 
     def __init__(self, folder: str):
         layout = ("arrival_date", "micro_batch")
-        self._archive, self._quarantine = ParquetTable(f"{folder}/archive", layout), ParquetTable(
-            f"{folder}/quarantine", layout
-        )
+        self._archive = ParquetTable(f"{folder}/archive", layout)
+        self._quarantine = ParquetTable(f"{folder}/quarantine", layout)
 
     def job(self, messages: DataFrame, checkpoint: str) -> StreamJob:
         return StreamJob(

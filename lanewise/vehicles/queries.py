@@ -193,7 +193,8 @@ def section_speed_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def speeding_by_limit_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speeding rechecked against the revised limits."""
     revisions = delivered_limits(read_table(spark, data_dir, "segment_files"))
-    return violations.speeding_by_limit_in_force(matched_pings(spark, data_dir), revisions)
+    jobs = [lambda: matched_pings(spark, data_dir), lambda: violations.limits_by_day(revisions)]
+    return violations.speeding_by_limit_in_force(*side_by_side(spark, jobs))
 
 
 def car_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from lanewise.functions.clock import DAY, HOUR, epoch_micros, interval_number, t
 from lanewise.functions.traffic import is_speeding, is_too_fast
 from lanewise.operators.sequences import collapse_runs, with_previous
 from lanewise.plans.joins import join_lookup
-from lanewise.plans.workspace import materialize
+from lanewise.plans.workspace import Stored, materialize
 from lanewise.sources.tables import Table, append_new_rows
 from lanewise.vehicles.tracks import FOLLOWING_GAP, POSITION, run_times, step_km, timed
 
@@ -92,35 +92,43 @@ def section_violations(matched: DataFrame, min_km: float = 0.5, max_offset_km: f
     return measured.where(F.col("distance_km") >= min_km).where(is_speeding("avg_speed"))
 
 
-def speeding_by_limit_in_force(matched: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Pings that sped under the listed limit or under the one in force at their time, with a verdict.
+def limits_by_day(revisions: DataFrame) -> Stored:
+    """The periods in which each revised ``speed_limit`` was in force, repeated for each day that they touch.
 
-    ``revisions`` has ``road_id``, ``valid_from``, ``valid_to`` and ``speed_limit``. Each is repeated for
-    the days on which it holds, so a ping meets only the revisions of its own road and day.
+    Nothing changes after the last revision, so the day after it, the metric ``settled_day``, stands for
+    all later ones. A period that is not ``revised`` covers the start of a road's first revised day.
     """
+    bounds = [epoch_micros("valid_from").alias("since"), epoch_micros("valid_to").alias("until")]
     periods = materialize(
-        revisions.select(
-            "road_id",
-            F.col("speed_limit").alias("revised_limit"),
-            epoch_micros("valid_from").alias("_from"),
-            epoch_micros("valid_to").alias("_to"),
-        ),
-        last_day=F.max(interval_number("_from", DAY)),
+        revisions.select("road_id", F.col("speed_limit").alias("revised_limit"), *bounds, F.lit(True).alias("revised")),
+        last_day=F.max(interval_number("since", DAY)),
     )
-    # Nothing changes after the last revision, so all later days are alike.
-    settled = F.lit((periods.metrics["last_day"] or 0) + 1)
-    days = F.sequence(interval_number("_from", DAY), F.coalesce(interval_number("_to", DAY), settled))
-    daily = periods.frame.withColumn("_day", F.explode(days)).groupBy("road_id", "_day")
-    by_day = materialize(daily.agg(F.expr("collect_list(struct(_from, _to, revised_limit)) AS _periods")))
+    before = periods.frame.groupBy("road_id").agg(F.min("since").alias("until"))
+    last = F.coalesce(interval_number("until", DAY), F.lit((periods.metrics["last_day"] or 0) + 1))
+    days = F.sequence(F.coalesce(interval_number("since", DAY), last), last)
+    daily = periods.frame.unionByName(before, allowMissingColumns=True).withColumn("day", F.explode(days))
+    return materialize(daily, settled_day=F.max("day"))
+
+
+def speeding_by_limit_in_force(matched: DataFrame, limits: Stored) -> DataFrame:
+    """Pings that sped under the listed limit or under the one in force at their time, with a verdict.
+
+    ``limits`` comes from :func:`limits_by_day`, so a ping meets only the revisions of its own road and day.
+    """
     pings = matched.where("ts IS NOT NULL AND road_id IS NOT NULL").withColumn("micros", epoch_micros("ts"))
-    joined = join_lookup(
-        pings.withColumn("_day", F.least(interval_number("micros", DAY), settled)), by_day, ["road_id", "_day"], "left"
-    )
-    current = "get(filter(_periods, p -> p._from <= micros AND (p._to IS NULL OR micros < p._to)), 0)"
-    limits = joined.withColumn("_current", F.expr(current)).selectExpr(
-        "car_id", "ts", "road_id", "speed", "speed_limit AS listed_limit",
-        "if(_current IS NULL, speed_limit, _current.revised_limit) AS limit_in_force",
+    day = F.least(interval_number("micros", DAY), F.lit(limits.metrics["settled_day"]))
+    judged = (
+        join_lookup(pings.withColumn("day", day), limits, ["road_id", "day"], "left")
+        .where("coalesce(since <= micros, true) AND coalesce(micros < until, true)")
+        .selectExpr(
+            "car_id",
+            "ts",
+            "road_id",
+            "speed",
+            "speed_limit AS listed_limit",
+            "if(revised, revised_limit, speed_limit) AS limit_in_force",
+        )
     )
     listed, in_force = is_speeding("speed", "listed_limit"), is_speeding("speed", "limit_in_force")
     verdict = F.when(listed & in_force, "upheld").when(listed, "wrong").otherwise("missed")
-    return limits.where(listed | in_force).withColumn("verdict", verdict)
+    return judged.where(listed | in_force).withColumn("verdict", verdict)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lanewise import schemas
 from lanewise.accidents.breakdowns import frequent_streets
+from lanewise.accidents.impact import traffic_impact
 from lanewise.cli import named_queries
 from lanewise.models import accidents, incidents, speeds
 from lanewise.operators.nearest import SegmentIndex
@@ -196,3 +197,13 @@ def test_blockages_are_flagged_but_traffic_lights_are_not(spark):
         found.select("road_id", "start_time", "accident_id", "unreported"),
         [(1, at(3 * 3600), "A-1", False), (1, at(9 * 3600), None, True)],
     )
+
+
+def test_incidents_coincide_with_accidents_that_the_detector_was_not_told_about(spark, matched, reports):
+    found = incidents.detect_incidents(matched, reports).toPandas()
+    blind = incidents.detect_incidents(matched, reports.limit(0)).toPandas()
+    impact = traffic_impact(reports, read_table(spark, data_folder("sf0.1"), "pings")).toPandas()
+    blocking = impact[(impact["cars"] >= 2) & (impact["speed_during"] < 0.4 * impact["speed_otherwise"])]
+    assert len(blind) == len(found) and blind["unreported"].all()
+    assert found["unreported"].mean() <= 0.1
+    assert blocking["accident_id"].isin(found["accident_id"]).mean() >= 0.65

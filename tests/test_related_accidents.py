@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from lanewise.accidents import queries, related, sql
+from lanewise.accidents import duplicates, queries, secondary, sql
 from lanewise.schemas import ACCIDENT_TYPES
 from tests.support import assert_matches_sql, assert_rows, at, write_tables
 
@@ -46,7 +46,7 @@ def test_one_crash_under_many_ids_is_not_paired_with_itself(spark):
     reports = spark.range(60_000).selectExpr(
         *[f"CAST({burst.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in ACCIDENT_TYPES.items()]
     )
-    assert_rows(related.secondary_accidents(reports).select("accident_id", "earlier_accidents"), [("A-0", 59_999)])
+    assert_rows(secondary.secondary_accidents(reports).select("accident_id", "earlier_accidents"), [("A-0", 59_999)])
     assert_rows(
-        related.duplicate_groups(reports).select("group_id", "group_size").distinct(), [("A-0", 1), ("A-1", 59_999)]
+        duplicates.duplicate_groups(reports).select("group_id", "group_size").distinct(), [("A-0", 1), ("A-1", 59_999)]
     )
