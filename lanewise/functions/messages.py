@@ -50,12 +50,12 @@ def coordinate_text(parsed: str, document: str, key: str) -> Column:
     Only values that look like one of those are checked against the object's own text, ``document``.
     """
     value = f"{parsed}.{key}"
-    is_no_number = f"({value} IN ('true', 'false') OR startswith({value}, '{{') OR startswith({value}, '['))"
     is_text = f"schema_of_variant(try_variant_get(try_parse_json({document}), '$.{key}')) <=> 'STRING'"
+    checked = rf"CASE WHEN {is_text} THEN v WHEN v RLIKE r'^-?\d\.\d+E-?\d+$' THEN {plain_decimal_sql('v')} END"
+    # The lambda keeps the rare case out of the generated code, which would grow too large to be compiled.
     return F.expr(
-        rf"""CASE WHEN {value} IS NULL OR NOT ({is_no_number} OR contains({value}, 'E')) OR {is_text} THEN {value}
-                 WHEN NOT {is_no_number} AND {value} RLIKE r'^-?\d\.\d+E-?\d{{1,3}}$'
-                     THEN {plain_decimal_sql(value)} END"""
+        f"""if(ascii({value}) IN (ascii('t'), ascii('f'), ascii('{{'), ascii('[')) OR contains({value}, 'E'),
+               transform(array({value}), v -> {checked})[0], {value})"""
     )
 
 

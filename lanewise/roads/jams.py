@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.clock import MINUTE, from_epoch_micros, interval_number
 from lanewise.operators.graphs import with_component
 from lanewise.plans.joins import join_lookup
+from lanewise.plans.parallel import side_by_side
 from lanewise.plans.workspace import materialize
 from lanewise.roads.network import road_links
 from lanewise.vehicles.tracks import timed
@@ -52,20 +53,45 @@ def jam_episodes(matched: DataFrame) -> DataFrame:
     return episodes.select("road_id", *span, F.expr("latest - earliest + 1 AS minutes"), "peak_cars", "cars")
 
 
-def jam_clusters(matched: DataFrame, segments: DataFrame) -> DataFrame:
-    """Follow jams as they spread: jammed minutes of equal or touching segments, at most a minute apart.
+def _side_roads(segments: DataFrame) -> DataFrame:
+    """The roads at each ``junction`` other than its ``main_road``, the one that has the most junctions."""
+    ends = road_links(segments).where("road_id IS NOT NULL")
+    junctions = ends.selectExpr("road_id", "explode(array(src, dst)) AS junction").distinct()
+    sized = junctions.join(junctions.groupBy("road_id").count(), "road_id")
+    main = sized.groupBy("junction").agg(F.expr("max(struct(count, road_id)).road_id AS main_road"))
+    return junctions.join(main, "junction").where("road_id != main_road")
+
+
+def _jam_links(cells: DataFrame, side_roads: DataFrame) -> DataFrame:
+    """Edges that connect jammed minutes exactly as linking every neighbouring pair would.
 
-    Instead of pairing the segments of a junction, each jammed minute is tied to a hub for each of its
-    junctions, in its own minute and the next. Two of them share a hub exactly when they are linked.
+    A jammed minute looks up the neighbouring minutes of its own road and of its junctions' main roads.
+    Side roads meet each other through a hub per junction, to which they are tied in their own minute
+    and the next. So neither a busy junction nor an id with very many segments multiplies the edges.
     """
-    jammed = _jammed_minutes(_stopped_cars(matched))
-    cells = materialize(jammed.selectExpr("road_id", "minute", "concat_ws('@', road_id, minute) AS node")).frame
-    junctions = road_links(segments).selectExpr("road_id", "explode(array(src, dst)) AS junction").distinct()
-    ties = cells.join(junctions, "road_id").selectExpr(
+    at_junctions = cells.join(side_roads, "road_id")
+    hubs = at_junctions.selectExpr(
         "node AS src", "explode(array(junction || '@' || minute, junction || '@' || (minute + 1))) AS dst"
     )
+    lookups = cells.select("node", "road_id", "minute").union(at_junctions.select("node", "main_road", "minute"))
+    wanted = lookups.selectExpr("node AS src", "road_id", "explode(sequence(minute - 1, minute + 1)) AS minute")
+    return hubs.union(wanted.join(cells, ["road_id", "minute"]).selectExpr("src", "node AS dst"))
+
+
+def jam_clusters(matched: DataFrame, segments: DataFrame) -> DataFrame:
+    """Follow jams as they spread: jammed minutes of equal or touching segments, at most a minute apart."""
+    jammed = _jammed_minutes(_stopped_cars(matched))
+    cells, side_roads = side_by_side(
+        segments.sparkSession,
+        [
+            lambda: materialize(
+                jammed.selectExpr("road_id", "minute", "concat_ws('@', road_id, minute) AS node")
+            ).frame,
+            lambda: materialize(_side_roads(segments)).frame,
+        ],
+    )
     clusters = (
-        with_component(cells, ties)
+        with_component(cells, _jam_links(cells, side_roads))
         .groupBy("component")
         .agg(
             F.expr("min(struct(minute, road_id)) AS origin"),

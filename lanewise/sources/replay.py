@@ -12,7 +12,7 @@ from lanewise.sources.storage import Location
 from lanewise.sources.tables import read_table, table_path
 
 MIN_BATCHES = 2
-MIN_FILE_BYTES = 512 << 10
+MIN_FILE_BYTES = 64 << 10
 MAX_FILE_BYTES = 16 << 20
 
 

@@ -85,13 +85,13 @@ def approximate_match(pings: DataFrame, segments: DataFrame, tolerance: Toleranc
 def _line_cover(segments: DataFrame, metres: float) -> DataFrame:
     """Each segment once for every cube from which its line may be within ``metres``.
 
-    The line is sampled every hundred metres. Near a pole a ping can see it run either way round the
-    globe, so there both ways are covered.
+    Of segments with the same ends, only the lowest id can win. The line is sampled every hundred
+    metres. Near a pole a ping can see it run either way round the globe, so there both are covered.
     """
     lines = (
         located_segments(_identified(segments))
-        .select("road_id", *ENDS)
-        .distinct()
+        .groupBy(*ENDS)
+        .agg(F.min("road_id").alias("road_id"))
         .repartition(task_count(segments.sparkSession), *ENDS)
         .where(distance_km(*ENDS) <= 2 * MAX_END_KM + 0.001)
         .withColumn("_short", longitude_difference("b_lon", "a_lon"))

@@ -1,4 +1,4 @@
-"""Travel times, importance and driven paths on small road networks with known answers."""
+"""Travel times, importance, jams and driven paths on small road networks with known answers."""
 
 from __future__ import annotations
 
@@ -8,10 +8,10 @@ import pytest
 
 from lanewise import schemas
 from lanewise.operators.nearest import SegmentIndex
-from lanewise.roads import network, traffic
+from lanewise.roads import network, queries, sql, traffic
 from lanewise.vehicles import paths
 from lanewise.vehicles.matching import match_pings
-from tests.support import assert_rows, at, frame, great_circle_km
+from tests.support import assert_matches_sql, assert_rows, at, frame, great_circle_km, write_tables
 
 BLOCK = 0.003
 
@@ -95,3 +95,19 @@ def test_paths_ignore_noise_bridge_holes_and_end_at_long_silences(shuffling_spar
         [(*trip, *step) for trip, path in expected.items() for step in enumerate(path)],
     )
     assert_rows(driven.where("pings = 0").select("road_id", "entered_at"), [(101, None), (102, None)])
+
+
+def test_jam_clusters_with_a_busy_junction_and_an_id_of_many_segments(spark, tmp_path):
+    rng = random.Random(10)
+    spokes = [segment(10 + north, (0, 0), (north - 3, -2)) for north in range(6)]
+    street = [segment(1 if east % 3 == 0 else 20 + east, (0, east), (0, east + 1)) for east in range(12)]
+    rows = []
+    for road in spokes + street:
+        middle = [str((float(road[1 + axis]) + float(road[3 + axis])) / 2) for axis in (0, 1)]
+        # Sparse enough for many separate clusters; in a single large one a missing link would not show.
+        for minute in rng.sample(range(200), 14):
+            rows += [(at(0), len(rows) + car, at(60 * minute + car), *middle, 0.0) for car in range(2)]
+    data_dir = write_tables(tmp_path, road_segments=spokes + street, pings=[(n, *row) for n, row in enumerate(rows)])
+    clusters = queries.jam_clusters(spark, data_dir)
+    assert clusters.where("segments > 2").count() > 3
+    assert_matches_sql(clusters, sql.JAM_CLUSTERS, data_dir)
