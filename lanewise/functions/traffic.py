@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# In km/h: what is tolerated above a limit, the highest reading to believe, and the highest speed between two pings.
 SPEEDING_TOLERANCE = 10
 MAX_PLAUSIBLE_SPEED = 250
 MAX_IMPLIED_SPEED = 300

@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from lanewise.functions.parsing import quoted
 from lanewise.sources.storage import OwnedFolder
 
+# Scratch tables are read once or twice by this process, so neither a marker file nor dictionaries pay off.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false", "parquet.enable.dictionary": "false"}
 _scope: ContextVar[list[OwnedFolder] | None] = ContextVar("lanewise_scratch_scope", default=None)
 
@@ -41,6 +42,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/lanewise/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> OwnedFolder:
+    """A new folder that lasts until the enclosing :func:`scratch_scope` ends, or else the process."""
+    folder, scope = OwnedFolder(spark, new_folder(spark, "scratch")), _scope.get()
+    if scope is not None:
+        scope.append(folder)
+    return folder
+
+
 @dataclass(frozen=True)
 class Stored:
     """A written result with its row count, its size as uncompressed rows, and any metrics asked for."""
@@ -76,11 +85,7 @@ def _size_sql(value: str, data_type: DataType) -> str:
 def materialize(frame: DataFrame, **metrics: Column) -> Stored:
     """Compute ``frame`` now and store it, measuring it and the given aggregates in the same pass."""
     spark = frame.sparkSession
-    folder = OwnedFolder(spark, new_folder(spark, "scratch"))
-    scope = _scope.get()
-    if scope is not None:
-        scope.append(folder)
-    observation = Observation()
+    folder, observation = scratch_folder(spark), Observation()
     frame.observe(
         observation,
         F.expr("count(*) AS _rows"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lanewise.functions.parsing import evaluated_once, parse_as
+from lanewise.functions.parsing import BYTE_ORDER_MARK, evaluated_once, parse_as
 from lanewise.schemas import SEGMENT_TYPES
 
 # A quote inside a quoted field is doubled; Spark would expect a backslash.
@@ -46,7 +46,7 @@ def records_by_header(files: DataFrame) -> DataFrame:
 
     Files may order their columns differently; a column that a file lacks is null in its records.
     """
-    header = F.lower(F.btrim(F.substring_index("csv_text", "\n", 1), F.lit("\r﻿")))
+    header = F.lower(F.btrim(F.substring_index("csv_text", "\n", 1), F.lit(f"\r{BYTE_ORDER_MARK}")))
     headed = files.withColumn("_header", header)
     layouts = headed.select("_header").where("_header != ''").distinct().take(MAX_HEADER_LAYOUTS + 1)
     if len(layouts) > MAX_HEADER_LAYOUTS:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.clock import from_epoch_micros
+from lanewise.functions.parsing import BYTE_ORDER_MARK
 
 
 def read_documents(spark: SparkSession, folder: str, text_column: str, streaming: bool = False) -> DataFrame:
@@ -17,5 +18,5 @@ def read_documents(spark: SparkSession, folder: str, text_column: str, streaming
     return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
         F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))").alias("file_name"),
         from_epoch_micros("unix_micros(_metadata.file_modification_time)").alias("delivered_at"),
-        F.ltrim("value", F.lit("﻿")).alias(text_column),
+        F.ltrim("value", F.lit(BYTE_ORDER_MARK)).alias(text_column),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.parsing import evaluated_once
+from lanewise.functions.parsing import BYTE_ORDER_MARK, evaluated_once
 
 _SCHEMA = "trk array<struct<trkseg: array<struct<trkpt: array<struct<_lat: string, _lon: string>>>>>>, broken string"
 _OPTIONS = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "broken"}
@@ -19,17 +19,14 @@ def parse_tracks(files: DataFrame) -> DataFrame:
     Waypoints, route points and comments are ignored. ``points`` is null for a document that is not
     well-formed. Spark's parser stops at the end of the root element, so what follows is checked apart.
     """
-    text = F.ltrim("gpx_text", F.lit("﻿"))
+    text = F.ltrim("gpx_text", F.lit(BYTE_ORDER_MARK))
     has_tail = F.regexp_like(F.regexp_replace(text, _NOT_ELEMENTS, ""), F.lit(_CONTENT_AFTER_ROOT))
     document = F.when(~has_tail, F.from_xml(text, _SCHEMA, _OPTIONS))
     segments = "flatten(array_compact(coalesce(_gpx.trk.trkseg, array())))"
     points = f"flatten(array_compact({segments}.trkpt))"
     renamed = f"transform({points}, p -> struct(nullif(p._lat, '') AS lat, nullif(p._lon, '') AS lon))"
-    parsed = files.withColumn("_gpx", evaluated_once(document))
-    return (
-        parsed.withColumn("points", F.expr(f"if(_gpx IS NOT NULL AND _gpx.broken IS NULL, {renamed}, NULL)"))
-        .drop("_gpx")
-    )
+    if_well_formed = F.expr(f"if(_gpx IS NOT NULL AND _gpx.broken IS NULL, {renamed}, NULL)")
+    return files.withColumn("_gpx", evaluated_once(document)).withColumn("points", if_well_formed).drop("_gpx")
 
 
 def track_points(tracks: DataFrame) -> DataFrame:

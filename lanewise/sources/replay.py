@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.plans.workspace import scratch_folder
 from lanewise.sources.storage import Location
 from lanewise.sources.tables import read_table, table_path
 
@@ -16,24 +17,25 @@ MIN_FILE_BYTES = 64 << 10
 MAX_FILE_BYTES = 16 << 20
 
 
-def replay(rows: DataFrame, order: Sequence[str], folder: str, batches: int, files_per_batch: int = 1) -> DataFrame:
+def replay(rows: DataFrame, order: Sequence[str], batches: int, files_per_batch: int = 1) -> DataFrame:
     """A stream of the unchanged rows in which no micro-batch starts before the one before it has ended.
 
-    The rows are written to ``folder`` as consecutive ranges of ``order``. Spark's file source goes by
+    The rows are written to a scratch folder as consecutive ranges of ``order``. Spark's file source goes by
     modification time, so the files are stamped in the same order.
     """
     spark = rows.sparkSession
-    rows.repartitionByRange(batches * files_per_batch, *order).write.parquet(folder)
-    location, start = Location(spark, folder), int(time.time())
-    names = sorted(location.names(), key=lambda name: int(name.split("-")[1]))
+    folder = scratch_folder(spark)
+    rows.repartitionByRange(batches * files_per_batch, *order).write.parquet(folder.path, mode="append")
+    start = int(time.time())
+    names = sorted(folder.names(), key=lambda name: int(name.split("-")[1]))
     for place, name in enumerate(names):
-        location.child(name).set_modified((start - len(names) + place) * 1000)
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+        folder.child(name).set_modified((start - len(names) + place) * 1000)
+    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder.path)
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, order: Sequence[str], folder: str) -> DataFrame:
+def replay_table(spark: SparkSession, data_dir: str, name: str, order: Sequence[str]) -> DataFrame:
     """Replay an input table in micro-batches of at most one moderate file per core."""
     size, cores = Location(spark, table_path(data_dir, name)).size(), spark.sparkContext.defaultParallelism
     batches = max(MIN_BATCHES, math.ceil(size / (cores * MAX_FILE_BYTES)))
     files_per_batch = max(1, min(cores, size // (batches * MIN_FILE_BYTES)))
-    return replay(read_table(spark, data_dir, name), order, folder, batches, files_per_batch)
+    return replay(read_table(spark, data_dir, name), order, batches, files_per_batch)

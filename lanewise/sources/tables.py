@@ -32,12 +32,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table whose texts cost far more to parse than to read.
 
-    A table that is too small to give every core a split of its own is first spread over the cores.
+    A table that is so small that its splits would leave half of the cores idle is first spread over them.
     """
     rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
     size = Location(spark, table_path(data_dir, name)).size()
-    tasks = min(cores, size // MIN_TASK_BYTES)
-    return rows.repartition(tasks, rows.columns[0]) if tasks > 1 and size < cores * MIN_SPLIT_BYTES else rows
+    splits, tasks = size // MIN_SPLIT_BYTES + 1, min(cores, size // MIN_TASK_BYTES)
+    return rows.repartition(tasks, rows.columns[0]) if tasks >= 2 * splits else rows
 
 
 class Table(Protocol):

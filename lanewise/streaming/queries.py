@@ -1,6 +1,6 @@
 """The streaming jobs, each run to the end over a replay of the input tables in a folder.
 
-Every run gets a new folder below the session's shared folder, for its replay, checkpoint and outputs.
+Every run gets a new folder below the session's shared folder, for its checkpoint and outputs.
 """
 
 from __future__ import annotations
@@ -28,11 +28,12 @@ class _Run:
     """The folders and inputs of one run."""
 
     def __init__(self, spark: SparkSession, data_dir: str, name: str):
-        self._spark, self._data_dir, self._folder = spark, data_dir, new_folder(spark, name)
-        self.output, self.checkpoint = f"{self._folder}/output", f"{self._folder}/checkpoint"
+        self._spark, self._data_dir = spark, data_dir
+        folder = new_folder(spark, name)
+        self.output, self.checkpoint = f"{folder}/output", f"{folder}/checkpoint"
 
     def stream(self, table: str) -> DataFrame:
-        return replay_table(self._spark, self._data_dir, table, ARRIVAL_ORDER[table], f"{self._folder}/{table}")
+        return replay_table(self._spark, self._data_dir, table, ARRIVAL_ORDER[table])
 
     def segments(self) -> DataFrame:
         return read_table(self._spark, self._data_dir, "road_segments")

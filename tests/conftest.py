@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.driver.memory": "6g",
     # Thousands of tiny plans: quick compilation pays off more than peak speed.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    # Planning again after every stage takes longer than the stages. The query comparisons turn it back on.
+    "spark.sql.adaptive.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # A zone with daylight saving shows up any expression that treats wall-clock times as instants.
     "spark.sql.session.timeZone": "America/New_York",
@@ -33,12 +35,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def shuffling_spark(spark: SparkSession) -> SparkSession:
-    """A session in which nothing counts as small, so joins take the way that they take at scale, as planned."""
+    """A session in which nothing counts as small, so joins take the way that they take at scale."""
     session = spark.newSession()
     session.conf.set(BROADCAST_LIMIT_SETTING, "-1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "4")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
     return session
 
 

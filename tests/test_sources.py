@@ -35,7 +35,7 @@ def folder_with(path: Path, files: dict[str, str]) -> str:
 
 
 def test_deliveries_bind_by_their_own_header(spark):
-    files = [("a.csv", at(0), "﻿ID,State\r\nA-1,North\r\n"), ("b.csv", at(0), 'severity,note,id\n\n3,"x,y",A-2')]
+    files = [("a.csv", at(0), "\ufeffID,State\r\nA-1,North\r\n"), ("b.csv", at(0), 'severity,note,id\n\n3,"x,y",A-2')]
     records = delivered_accidents(frame(spark, files, schemas.CSV_FILES))
     assert_rows(
         records.select("accident_id", "state", "severity", "note", "record_no"),
@@ -50,7 +50,7 @@ def test_documents_keep_their_names_and_whole_text(spark, tmp_path):
 
 def test_a_replay_keeps_its_order_across_micro_batches(spark, tmp_path):
     rows, seen = spark.range(1000).selectExpr("id * 37 % 1000 AS id"), []
-    stream = replay(rows, ["id"], f"{tmp_path}/replay", batches=4, files_per_batch=3)
+    stream = replay(rows, ["id"], batches=4, files_per_batch=3)
     StreamJob(
         stream, lambda batch: seen.append(sorted(row[0] for row in rows_of(batch.rows))), f"{tmp_path}/checkpoint"
     ).finish()
