@@ -6,7 +6,7 @@ shift times that fall into a daylight-saving gap. These expressions do not. They
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,6 +56,11 @@ def time_literal(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
 
 
+def micros_of(moment: datetime) -> int:
+    """:func:`epoch_micros` of a moment with a zone."""
+    return (moment - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
+
+
 def utc_now() -> datetime:
     """The default clock for stamping results with their processing time."""
     return datetime.now(timezone.utc)

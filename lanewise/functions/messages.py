@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.geo import is_valid_position
-from lanewise.functions.parsing import evaluated_once, parse_time, plain_decimal_sql
+from lanewise.functions.parsing import evaluated_once, finite, parse_time, plain_decimal_sql
 
 MESSAGE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 MESSAGE_TIME_PATTERN = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?\z"
@@ -43,19 +43,29 @@ def json_elements(text: str) -> Column:
     return _whole_json(text, "[", "array<string>", f'["{_END}"]', lambda value: F.array_contains(value, _END))
 
 
+def without_strings(elements: str, text: str) -> Column:
+    """:func:`json_elements` gives a JSON string unquoted, which could pass for an object. Those become null."""
+    values = F.from_json(text, "array<variant>", STRICT_JSON)
+    checked = F.zip_with(elements, values, lambda item, value: F.when(F.schema_of_variant(value) != "STRING", item))
+    return F.when(F.isnotnull(elements) & F.col(text).rlike(r'"(?:\{|\\u007[bB])'), checked).otherwise(F.col(elements))
+
+
 def coordinate_text(parsed: str, document: str, key: str) -> Column:
     """The text field ``key`` of a parsed object: a JSON string as it is, a number as a decimal, otherwise null.
 
-    Asked for text, Spark spells out booleans, objects and arrays, and gives tiny numbers an exponent.
-    Only values that look like one of those are checked against the object's own text, ``document``.
+    Asked for text, Spark spells out booleans, objects and arrays, rounds long numbers and gives tiny ones an
+    exponent. Only values that may be one of those are checked against the object's own text, ``document``.
     """
     value = f"{parsed}.{key}"
-    is_text = f"schema_of_variant(try_variant_get(try_parse_json({document}), '$.{key}')) <=> 'STRING'"
-    checked = rf"CASE WHEN {is_text} THEN v WHEN v RLIKE r'^-?\d\.\d+E-?\d+$' THEN {plain_decimal_sql('v')} END"
+    checked = rf"""CASE WHEN schema_of_variant(exact) <=> 'STRING' THEN {value}
+        WHEN schema_of_variant(exact) RLIKE r'^DECIMAL\((1[6-9]|[23]\d)' THEN
+            string(exact) || if(contains(string(exact), '.') OR NOT contains({value}, '.'), '', '.0')
+        WHEN {value} RLIKE r'^-?\d[\d.E-]*$' THEN {plain_decimal_sql(value)} END"""
+    is_quoted = f"""contains({document}, '"' || {value} || '"')"""
     # The lambda keeps the rare case out of the generated code, which would grow too large to be compiled.
     return F.expr(
-        f"""if(ascii({value}) IN (ascii('t'), ascii('f'), ascii('{{'), ascii('[')) OR contains({value}, 'E'),
-               transform(array({value}), v -> {checked})[0], {value})"""
+        f"""if({is_quoted} AND ascii({value}) NOT IN (ascii('t'), ascii('f'), ascii('{{'), ascii('[')) OR {value} IS NULL, {value},
+               transform(array(try_variant_get(try_parse_json({document}), '$.{key}')), exact -> {checked})[0])"""
     )
 
 
@@ -72,7 +82,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
             "ts": parse_time("_ping.timestamp", MESSAGE_TIME_PATTERN),
             "lat": coordinate_text("_ping", "payload", "lat"),
             "lon": coordinate_text("_ping", "payload", "lon"),
-            "speed": F.col("_ping.speed"),
+            "speed": finite(F.col("_ping.speed")),
         }
     )
     status = F.when(F.isnull("_ping"), MALFORMED).when(is_valid_position(), OK).otherwise(BAD_POSITION)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
 DECIMAL_PATTERN = r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
+INTEGER_PATTERN = r"^ *+[+-]?+\d++ *+\z"
 TIME_PATTERN = r"^ *\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)? *\z"
 
 
@@ -30,9 +31,14 @@ def is_decimal(text: Column | str) -> Column:
     return F.regexp_like(text, F.lit(DECIMAL_PATTERN))
 
 
+def finite(number: Column) -> Column:
+    """The number, or null if it is too large for a double."""
+    return F.nanvl(number + 0 * number, F.lit(None))
+
+
 def parse_double(text: Column | str) -> Column:
-    """A decimal number with optional sign and exponent."""
-    return F.when(is_decimal(text), as_column(text).try_cast("double"))
+    """A finite decimal number with optional sign and exponent."""
+    return F.when(is_decimal(text), finite(as_column(text).try_cast("double")))
 
 
 def parse_time(text: Column | str, pattern: str = TIME_PATTERN) -> Column:
@@ -50,9 +56,11 @@ _PARSERS = {"string": as_column, "double": parse_double, "timestamp_ntz": parse_
 
 
 def parse_as(text: Column | str, data_type: str) -> Column:
-    """Convert text to the named SQL type."""
+    """Convert text to one of the types with a parser above, or to a type of whole numbers."""
     parser = _PARSERS.get(data_type)
-    return parser(text) if parser else as_column(text).try_cast(data_type)
+    if parser:
+        return parser(text)
+    return F.when(F.regexp_like(text, F.lit(INTEGER_PATTERN)), as_column(text).try_cast(data_type))
 
 
 def plain_decimal_sql(text: str) -> str:

@@ -7,9 +7,13 @@ scale. The tests compare each query with its statement.
 from __future__ import annotations
 
 
+def _finite(text: str) -> str:
+    return f"nullif(nullif(TRY_CAST({text} AS DOUBLE), 'inf'::DOUBLE), '-inf'::DOUBLE)"
+
+
 def number(text: str) -> str:
     decimal = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
-    return f"CASE WHEN regexp_full_match({text}, '{decimal}') THEN TRY_CAST(trim({text}) AS DOUBLE) END"
+    return f"CASE WHEN regexp_full_match({text}, '{decimal}') THEN {_finite(f'trim({text})')} END"
 
 
 def valid(lat: str = "lat", lon: str = "lon") -> str:
@@ -48,10 +52,8 @@ def json_text(document: str, key: str) -> str:
 
 
 def json_number(document: str, key: str) -> str:
-    return (
-        f"CASE WHEN json_type({document}, '$.{key}') IN ('DOUBLE', 'BIGINT', 'UBIGINT') "
-        f"THEN json_extract_string({document}, '$.{key}')::DOUBLE END"
-    )
+    value = _finite(f"json_extract_string({document}, '$.{key}')")
+    return f"CASE WHEN json_type({document}, '$.{key}') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN {value} END"
 
 
 SEGMENTS = f"""

@@ -10,6 +10,8 @@ from lanewise.functions.parsing import BYTE_ORDER_MARK, evaluated_once
 _SCHEMA = "trk array<struct<trkseg: array<struct<trkpt: array<struct<_lat: string, _lon: string>>>>>>, broken string"
 _OPTIONS = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "broken"}
 _NOT_ELEMENTS = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
+# Ignoring namespaces would let these attributes of other vocabularies pass for a point's own.
+_FOREIGN_COORDINATES = r"""(\s(?!xmlns:)[\w.-]++:)(l(?:at|on)\s*+=\s*+["'])"""
 _CONTENT_AFTER_ROOT = r"</(?:[\w.-]+:)?gpx\s*>\s*\S"
 
 
@@ -21,7 +23,7 @@ def parse_tracks(files: DataFrame) -> DataFrame:
     """
     text = F.ltrim("gpx_text", F.lit(BYTE_ORDER_MARK))
     has_tail = F.regexp_like(F.regexp_replace(text, _NOT_ELEMENTS, ""), F.lit(_CONTENT_AFTER_ROOT))
-    document = F.when(~has_tail, F.from_xml(text, _SCHEMA, _OPTIONS))
+    document = F.when(~has_tail, F.from_xml(F.regexp_replace(text, _FOREIGN_COORDINATES, "$1foreign-$2"), _SCHEMA, _OPTIONS))
     segments = "flatten(array_compact(coalesce(_gpx.trk.trkseg, array())))"
     points = f"flatten(array_compact({segments}.trkpt))"
     renamed = f"transform({points}, p -> struct(nullif(p._lat, '') AS lat, nullif(p._lon, '') AS lon))"

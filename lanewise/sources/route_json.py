@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.functions.messages import STRICT_JSON, coordinate_text, json_elements
-from lanewise.functions.parsing import evaluated_once
+from lanewise.functions.messages import STRICT_JSON, coordinate_text, json_elements, without_strings
+from lanewise.functions.parsing import evaluated_once, finite
 from lanewise.sources.tables import ParquetTable
 
 POINT_FIELDS = "lat string, lon string, speed double"
@@ -16,7 +16,8 @@ POINT_FIELDS = "lat string, lon string, speed double"
 
 def parse_routes(files: DataFrame) -> DataFrame:
     """Add ``elements``, the JSON text of each array element; null unless the file is one complete array."""
-    return files.withColumn("elements", json_elements("json_text"))
+    parsed = files.withColumn("elements", json_elements("json_text"))
+    return parsed.withColumn("elements", without_strings("elements", "json_text"))
 
 
 def route_points(routes: DataFrame, keep_empty: Sequence[str] | None = None) -> DataFrame:
@@ -34,7 +35,7 @@ def route_points(routes: DataFrame, keep_empty: Sequence[str] | None = None) ->
         "seq",
         coordinate_text("_point", "_element", "lat").alias("lat"),
         coordinate_text("_point", "_element", "lon").alias("lon"),
-        "_point.speed",
+        finite(F.col("_point.speed")).alias("speed"),
     )
 
 
