@@ -39,8 +39,10 @@ REPORT_FEATURES = {
 CLEARANCE_FEATURES = {**REPORT_FEATURES, "by_severity": "string(severity)"}
 
 FORECAST_DAYS = 365
-FITTED_DAYS = 4 * 365
+# Quiet days count as zeros for this long. A longer silence of the whole country means that nothing was recorded.
+QUIET_DAYS = 14
 YEAR_DAYS = 365.25
+RIDGE_DAYS = 365
 
 
 def _with_features(reports: DataFrame, features: dict[str, str]) -> DataFrame:
@@ -85,14 +87,11 @@ def clearance_model(accidents: DataFrame, model_path: str, training_end: datetim
     return score(later, model_path).select(*result, predicted.alias("predicted_minutes"))
 
 
-def _with_calendar_features(days: DataFrame, origin: date, history_days: int) -> DataFrame:
-    """Weekday always; season and trend only with enough history to tell them apart."""
+def _with_calendar_features(days: DataFrame, origin: date) -> DataFrame:
+    """Weekday, season and trend."""
     years = f"datediff(date, DATE '{origin}') / {YEAR_DAYS}D"
-    terms = [f"double(weekday(date) = {weekday})" for weekday in range(1, 7)]
-    if history_days >= YEAR_DAYS:
-        terms += [f"{wave}(2 * pi() * {cycles} * {years})" for cycles in (1, 2) for wave in ("sin", "cos")]
-    if history_days >= 2 * YEAR_DAYS:
-        terms.append(years)
+    waves = [f"{wave}(2 * pi() * {cycles} * {years})" for cycles in (1, 2) for wave in ("sin", "cos")]
+    terms = [*(f"double(weekday(date) = {weekday})" for weekday in range(1, 7)), *waves, years]
     columns = {f"term_{place}": F.expr(term) for place, term in enumerate(terms)}
     return VectorAssembler(inputCols=list(columns), outputCol="features").transform(days.withColumns(columns))
 
@@ -102,32 +101,29 @@ def daily_forecast(accidents: DataFrame) -> DataFrame:
 
     Most states have too few accidents to show a pattern of their own. One Poisson regression on trend,
     season and weekday is therefore fitted to the national counts, and each state gets its usual share.
+    The fit takes the whole history. A ridge penalty that fades as it grows keeps a short one from suggesting a
+    season or a trend.
     """
     dated = accidents.where("start_time IS NOT NULL AND state IS NOT NULL")
     counts = materialize(
         dated.groupBy("state", F.to_date("start_time").alias("date")).agg(F.count("*").alias("actual")),
-        first=F.min("date").cast("string"),
         last=F.max("date").cast("string"),
     )
     nothing = counts.frame.limit(0).withColumn("forecast", F.lit(0.0))
     if not counts.rows:
         return nothing
     test_start = date.fromisoformat(counts.metrics["last"]) - timedelta(FORECAST_DAYS - 1)
-    history_days = min((test_start - date.fromisoformat(counts.metrics["first"])).days, FITTED_DAYS)
-    if history_days <= 0:
-        return nothing
     training = counts.frame.where(F.col("date") < F.lit(test_start))
-    calendar = accidents.sparkSession.range(-history_days, FORECAST_DAYS, numPartitions=1).selectExpr(
-        f"date_add(DATE '{test_start}', int(id)) AS date"
-    )
-    national = calendar.join(training.groupBy("date").agg(F.sum("actual").alias("total")), "date", "left")
+    last_past = f"least(date_add(date, {QUIET_DAYS}), DATE '{test_start - timedelta(1)}')"
+    recorded = training.selectExpr(f"explode(sequence(date, {last_past})) AS day", "if(day = date, actual, 0) AS actual")
     # A sliver of an accident per day keeps the fit finite for a weekday that never had one.
-    days = _with_calendar_features(
-        materialize(national.selectExpr("date", "coalesce(total, 0) + 1e-3 AS label")).frame, test_start, history_days
-    )
-    is_test = F.col("date") >= F.lit(test_start)
-    model = GeneralizedLinearRegression(family="poisson", regParam=1e-4, tol=1e-4).fit(days.where(~is_test))
-    curve = model.transform(days.where(is_test)).agg(F.collect_list(F.struct("date", "prediction")))
+    past = materialize(recorded.groupBy(F.col("day").alias("date")).agg((F.sum("actual") + 1e-3).alias("label")))
+    if not past.rows:
+        return nothing
+    model = GeneralizedLinearRegression(family="poisson", regParam=RIDGE_DAYS / past.rows**2, tol=1e-4)
+    future = accidents.sparkSession.range(FORECAST_DAYS).selectExpr(f"date_add(DATE '{test_start}', int(id)) AS date")
+    predicted = model.fit(_with_calendar_features(past.frame, test_start)).transform(_with_calendar_features(future, test_start))
+    curve = predicted.agg(F.collect_list(F.struct("date", "prediction")))
     shares = training.groupBy("state").agg((F.sum("actual") / training.agg(F.sum("actual")).scalar()).alias("share"))
     forecasts = shares.withColumn("curve", curve.scalar()).selectExpr("state", "share", "inline(curve)")
     return forecasts.join(counts.frame, ["state", "date"], "left").selectExpr(

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.accidents.enrich import identified_accidents
-from lanewise.functions.clock import MINUTE, SECOND, from_epoch_micros, interval_number
+from lanewise.functions.clock import DAY, HOUR, MINUTE, SECOND, from_epoch_micros, interval_number
 from lanewise.functions.traffic import is_plausible
 from lanewise.operators.proximity import join_nearby
 from lanewise.plans.workspace import materialize
@@ -14,7 +14,7 @@ from lanewise.roads.safety import ON_SEGMENT_KM
 from lanewise.vehicles.tracks import timed
 
 PERIOD = 5 * MINUTE
-MIN_HISTORY_PERIODS = 3
+MIN_HISTORY_PERIODS, MIN_HISTORY_DAYS = 3, 4
 MIN_CARS = 2
 # A period is abnormal if cars keep less than this share of the normal speed, and also spend this many
 # seconds more than usual at a crawl. A red light alone does the first but not the second.
@@ -39,14 +39,23 @@ def _periods(matched: DataFrame) -> DataFrame:
     )
 
 
-def normal_traffic(periods: DataFrame) -> DataFrame:
-    """Each segment's usual speed and time at a crawl, as medians, which rare incidents do not move."""
-    learned = periods.groupBy("road_id").agg(
-        F.count("*").alias("history"),
-        F.percentile_approx("speed", 0.5).alias("normal_speed"),
-        F.percentile_approx("crawl_seconds", 0.5).alias("normal_crawl_seconds"),
+def _medians(periods: DataFrame, keys: list[str], history: Column, least: int) -> DataFrame:
+    medians = [F.percentile_approx(name, 0.5).alias(f"normal_{name}") for name in ("speed", "crawl_seconds")]
+    return periods.groupBy(*keys).agg(history.alias("history"), *medians).where(f"history >= {least}").drop("history")
+
+
+def with_normal_traffic(periods: DataFrame) -> DataFrame:
+    """Add the segment's usual speed and time at a crawl, as medians, which rare incidents do not move.
+
+    Where the same hour has been slower on enough days, that is the norm, so a daily rush is no incident.
+    """
+    hourly = periods.withColumn("hour", F.pmod(F.floor(F.col("period") / (HOUR // PERIOD)), F.lit(24)))
+    days = F.count_distinct(F.floor(F.col("period") / (DAY // PERIOD)))
+    by_hour = _medians(hourly, ["road_id", "hour"], days, MIN_HISTORY_DAYS).toDF("road_id", "hour", "hour_speed", "hour_crawl")
+    overall = hourly.join(_medians(periods, ["road_id"], F.count("*"), MIN_HISTORY_PERIODS), "road_id")
+    return overall.join(by_hour, ["road_id", "hour"], "left").withColumns(
+        {"normal_speed": F.least("normal_speed", "hour_speed"), "normal_crawl_seconds": F.greatest("normal_crawl_seconds", "hour_crawl")}
     )
-    return learned.where(f"history >= {MIN_HISTORY_PERIODS}").drop("history")
 
 
 def detect_incidents(matched: DataFrame, accidents: DataFrame) -> DataFrame:
@@ -57,7 +66,7 @@ def detect_incidents(matched: DataFrame, accidents: DataFrame) -> DataFrame:
     """
     periods = materialize(_periods(matched)).frame
     slow = (
-        periods.join(normal_traffic(periods), "road_id")
+        with_normal_traffic(periods)
         .withColumn("delay_seconds", F.expr("crawl_seconds - normal_crawl_seconds"))
         .where(f"cars >= {MIN_CARS} AND speed < {SLOW_SHARE} * normal_speed AND delay_seconds >= {EXTRA_CRAWL_SECONDS}")
     )
