@@ -12,6 +12,7 @@ from lanewise.functions.ratios import percentage
 from lanewise.functions.traffic import is_severe
 from lanewise.operators.ranking import percentile, value_distribution, weighted_mean
 from lanewise.schemas import ACCIDENT_TYPES
+from lanewise.plans.parallel import shuffle_partitions
 
 PLAUSIBLE_FAHRENHEIT = "temperature_f BETWEEN -80 AND 140"
 BAND_CELSIUS = 5
@@ -136,13 +137,18 @@ def frequent_streets(accidents: DataFrame, share: float = 0.002) -> DataFrame:
     """The streets with at least ``share`` of the accidents, from a frequent-items sketch of fixed size.
 
     Streets below half that share never appear, and counts are off by less than an eighth of it. The
-    sketch's error is at most 3.5 / its capacity of all rows, however they are ordered or split.
+    sketch's error is at most 3.5 / its capacity of all rows, however they are ordered or split. The sketches
+    of the input splits are merged in two levels, so that no task gets them all.
     """
     capacity = math.ceil(3.5 * 8 / share)
     named = accidents.where("state IS NOT NULL AND city IS NOT NULL AND street IS NOT NULL")
-    sketch = named.selectExpr(
-        "count(*) AS total",
-        f"approx_top_k(to_json(array(state, city, street)), {math.ceil(2 / share)}, {capacity}) AS items",
+    merger = F.spark_partition_id() % math.ceil(math.sqrt(shuffle_partitions(accidents.sparkSession)))
+    merged = named.withColumn("merger", merger).groupBy("merger").agg(
+        F.count("*").alias("total"),
+        F.expr(f"approx_top_k_accumulate(to_json(array(state, city, street)), {capacity}) AS sketch"),
+    )
+    sketch = merged.selectExpr("sum(total) AS total", f"approx_top_k_combine(sketch, {capacity}) AS sketch").selectExpr(
+        "total", f"approx_top_k_estimate(sketch, {math.ceil(2 / share)}) AS items"
     )
     frequent = sketch.selectExpr("total", "inline(items)").where(f"count >= {0.75 * share}D * total")
     return frequent.selectExpr("from_json(item, 'array<string>') AS place", "count").selectExpr(

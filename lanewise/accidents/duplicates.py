@@ -6,18 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.accidents.enrich import identified_accidents
-from lanewise.functions.clock import MINUTE, interval_number
-from lanewise.functions.geo import distance_km, space_coordinates
-from lanewise.operators.graphs import connected_components
-from lanewise.operators.proximity import POINT, SITE, join_nearby
+from lanewise.functions.clock import MINUTE
+from lanewise.operators.clusters import linked_members
 from lanewise.plans.joins import join_lookup
-from lanewise.plans.workspace import Stored, materialize
-
-# Just above the square root of 3, so that a cube's diagonal is shorter than the linking distance.
-CUBES_PER_LINK = 1.74
-
-_CELL = ["cube_x", "cube_y", "cube_z", "period"]
-_OTHER_CELL = [f"other_{name}" for name in _CELL]
+from lanewise.plans.workspace import materialize
 
 
 def with_own_id(reports: DataFrame) -> DataFrame:
@@ -36,69 +28,11 @@ def with_own_id(reports: DataFrame) -> DataFrame:
 
 
 def duplicate_groups(accidents: DataFrame, km: float = 0.2, minutes: int = 10) -> DataFrame:
-    """Group the ids that chains of reports at most ``km`` and ``minutes`` apart connect.
-
-    Reports are put into cells of space and time so small that all reports in one are linked. The graph
-    thus needs one edge from each report to its cell, not one per pair, and one edge between two cells.
-    """
-    gap, side_km = minutes * MINUTE, km / CUBES_PER_LINK
-    in_space = [f"{value} AS {axis}" for axis, value in zip("xyz", space_coordinates("latitude", "longitude"))]
-    cube = {f"cube_{axis}": F.expr(f"floor({axis} / {side_km}D)") for axis in "xyz"}
-    reports = identified_accidents(accidents).selectExpr("accident_id", *POINT, *in_space)
-    reports = reports.withColumns({**cube, "period": interval_number("micros", gap)})
-    cells = materialize(
-        reports.groupBy(*_CELL).agg(
-            F.count("*").alias("reports"),
-            *[F.min_by(name, "micros").alias(name) for name in POINT],
-            *[F.max_by(name, "micros").alias(f"last_{name}") for name in POINT],
-            *[F.expr(f"{bound}({axis}) AS {bound}_{axis}") for axis in "xyz" for bound in ("min", "max")],
-        )
-    )
-    links = _linked_cells(cells, reports, km, gap)
-    crowded = cells.frame.where("reports > 1").select(*_CELL)
-    involved = materialize(crowded.union(links.select(*_CELL)).union(links.select(*_OTHER_CELL)).distinct())
-    cell, other_cell = (f"concat_ws(' ', 'cell', {', '.join(names)})" for names in (_CELL, _OTHER_CELL))
-    inside = join_lookup(reports, involved, _CELL).selectExpr("'id ' || accident_id AS src", f"{cell} AS dst")
-    components = connected_components(inside.union(links.selectExpr(cell, other_cell)))
-    members = components.where("startswith(node, 'id ')").selectExpr("substr(node, 4) AS accident_id", "component")
+    """Group the ids that chains of reports at most ``km`` and ``minutes`` apart connect."""
+    reports = identified_accidents(accidents).withColumnRenamed("accident_id", "member")
+    members = linked_members(reports, km, minutes * MINUTE).withColumnRenamed("member", "accident_id")
     groups = members.groupBy("component").agg(F.min("accident_id").alias("group_id"), F.count("*").alias("group_size"))
     ids = accidents.select("accident_id").where("accident_id IS NOT NULL").distinct()
     return ids.join(join_lookup(members, materialize(groups), ["component"]), "accident_id", "left").selectExpr(
         "accident_id", "coalesce(group_id, accident_id) AS group_id", "coalesce(group_size, 1) AS group_size"
     )
-
-
-def _linked_cells(cells: Stored, reports: DataFrame, km: float, gap: int) -> DataFrame:
-    """The pairs of cells that hold a linked pair of reports.
-
-    Nearly all pairs of cells are settled by their bounds, or by their two reports closest in time.
-    Only for the rest are the reports themselves searched, up to the first link of each.
-    """
-    bounds = [f"{bound}_{axis} AS other_{bound}_{axis}" for axis in "xyz" for bound in ("min", "max")]
-    earlier = cells.frame.selectExpr(
-        *[f"{name} AS other_{name}" for name in _CELL],
-        *bounds,
-        "last_latitude AS site_lat",
-        "last_longitude AS site_lon",
-        "last_micros AS site_micros",
-    )
-    box_gap = " + ".join(f"pow(greatest(min_{a} - other_max_{a}, other_min_{a} - max_{a}, 0), 2)" for a in "xyz")
-    is_another = " OR ".join(f"{name} != other_{name}" for name in _CELL)
-    neighbours = materialize(
-        join_nearby(cells.frame, cells.reshaped(earlier), 3 * km, (-gap, gap))
-        .where(f"({is_another}) AND period >= other_period AND sqrt({box_gap}) <= {km * (1 + 1e-9)}D")
-        .selectExpr(*_CELL, *_OTHER_CELL, f"distance_km <= {km}D AS linked"),
-        unsettled=F.expr("count_if(NOT linked)"),
-    )
-    settled = neighbours.frame.where("linked").drop("linked")
-    if not neighbours.metrics["unsettled"]:
-        return settled
-    spots = reports.select(*_CELL, *POINT).distinct()
-    others = spots.toDF(*[f"site_{name}" for name in _CELL], *SITE)
-    in_other_cell = " AND ".join(f"other_{name} = site_{name}" for name in _CELL)
-    is_close = distance_km("latitude", "longitude", "site_lat", "site_lon") <= km
-    searched = join_lookup(spots, neighbours.reshaped(neighbours.frame.where("NOT linked")), _CELL)
-    found = searched.join(
-        others, F.expr(f"{in_other_cell} AND abs(micros - site_micros) <= {gap}L") & is_close, "left_semi"
-    )
-    return settled.union(materialize(found.select(*_CELL, *_OTHER_CELL).distinct()).frame)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lanewise.accidents.enrich import identified_accidents
 from lanewise.functions.clock import MINUTE
 from lanewise.functions.traffic import is_plausible, is_stopped
-from lanewise.operators.proximity import SITE, join_nearby
+from lanewise.operators.proximity import SITE, join_nearby_blocks
 from lanewise.operators.ranking import first_per_group
 from lanewise.plans.joins import join_lookup
 from lanewise.plans.parallel import side_by_side
@@ -22,7 +22,8 @@ def traffic_impact(accidents: DataFrame, pings: DataFrame, km: float = 0.2, minu
     """Cars and their mean speed near each accident in its first ``minutes``, beside the usual speed there.
 
     The usual speed needs every ping ever made nearby. It is summed once per position, and only for
-    the few positions where an accident was witnessed; the accident's own pings are then taken out.
+    the few positions where an accident was witnessed; the accident's own pings are then taken out. Pings are
+    summed in small blocks first, so a queue at a busy spot meets each accident as a few rows per car.
     """
     reports = identified_accidents(accidents).selectExpr(
         "accident_id", "latitude AS site_lat", "longitude AS site_lon", "micros AS site_micros"
@@ -35,10 +36,11 @@ def traffic_impact(accidents: DataFrame, pings: DataFrame, km: float = 0.2, minu
         ],
     )
     events = earliest.reshaped(earliest.frame.select(*SITE).distinct())
+    totals = {"pings": ("sum", F.lit(1)), "speeds": ("sum", F.col("speed"))}
     per_car = (
-        join_nearby(tracks, events, km, (0, minutes * MINUTE))
+        join_nearby_blocks(tracks, events, km, (0, minutes * MINUTE), ["car_id"], {**totals, "stopped": ("max", is_stopped())})
         .groupBy(*SITE, "car_id")
-        .agg(F.count("*").alias("pings"), F.sum("speed").alias("speeds"), F.bool_or(is_stopped()).alias("stopped"))
+        .agg(F.sum("pings").alias("pings"), F.sum("speeds").alias("speeds"), F.bool_or("stopped").alias("stopped"))
     )
     during = materialize(
         per_car.groupBy(*SITE).agg(
@@ -49,12 +51,13 @@ def traffic_impact(accidents: DataFrame, pings: DataFrame, km: float = 0.2, minu
         )
     )
     places = tracks.groupBy("latitude", "longitude").agg(F.count("*").alias("pings"), F.sum("speed").alias("speeds"))
+    witnessed = during.reshaped(during.frame.select(*_PLACE).distinct())
     ever = (
-        join_nearby(places, during.reshaped(during.frame.select(*_PLACE).distinct()), km)
+        join_nearby_blocks(places, witnessed, km, None, [], {name: ("sum", F.col(name)) for name in totals})
         .groupBy(*_PLACE)
         .agg(F.sum("pings").alias("all_pings"), F.sum("speeds").alias("all_speeds"))
     )
-    return join_lookup(earliest.frame, during.reshaped(during.frame.join(ever, _PLACE)), SITE).selectExpr(
+    return join_lookup(earliest.frame, materialize(during.frame.join(ever, _PLACE)), SITE).selectExpr(
         "accident_id",
         "cars",
         "stopped_cars",

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.calendar import part_of_day_label
 from lanewise.functions.ratios import or_zero, percentage
-from lanewise.operators.ranking import top_per_group
 
 
 def count_by(accidents: DataFrame, keys: list[str], name: str) -> DataFrame:
@@ -118,12 +117,12 @@ def daily_change(accidents: DataFrame) -> DataFrame:
     return in_date_order(days.selectExpr("date", "number_of_accidents - previous_accidents AS accident_diff"))
 
 
-def ranked_years(accidents: DataFrame, years: int = 10_000) -> DataFrame:
-    """Each state's first ``years`` years by descending count. On a tie the earlier year comes first."""
-    order = ["accidents_no DESC", "year NULLS LAST"]
-    return top_per_group(per_state_and_year(accidents), ["state"], order, years, "row_index")
+def ranked_years(accidents: DataFrame) -> DataFrame:
+    """Each state's years by descending count. On a tie the earlier year comes first."""
+    order = Window.partitionBy("state").orderBy(F.desc("accidents_no"), F.asc_nulls_last("year"))
+    return per_state_and_year(accidents).withColumn("row_index", F.row_number().over(order))
 
 
 def top_years(accidents: DataFrame) -> DataFrame:
     """The two years with the most accidents in each state."""
-    return ranked_years(accidents, 2)
+    return ranked_years(accidents).where("row_index <= 2")

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from lanewise.plans.joins import join_lookup
 from lanewise.plans.workspace import Stored, materialize
 
-BLOCK_EDGES = 250_000
+# A block has at most the first number of edges. Smaller ones keep every core busy, down to the second number.
+BLOCK_EDGES, MIN_BLOCK_EDGES = 250_000, 1024
 
 # The block solvers travel with their tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,7 +34,8 @@ def _node_type(edges: DataFrame) -> str:
 
 
 def _block_count(edges: Stored, block_edges: int) -> int:
-    return max(1, math.ceil(edges.rows / block_edges))
+    cores = edges.frame.sparkSession.sparkContext.defaultParallelism
+    return max(1, math.ceil(edges.rows / block_edges), min(cores, edges.rows // MIN_BLOCK_EDGES))
 
 
 def _label_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

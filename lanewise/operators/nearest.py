@@ -29,7 +29,7 @@ from lanewise.functions.geo import (
 )
 from lanewise.operators.ranking import first_per_group, top_per_group
 from lanewise.plans.joins import join_lookup
-from lanewise.plans.parallel import task_count
+from lanewise.plans.parallel import side_by_side, task_count
 from lanewise.plans.workspace import materialize
 
 ENDS = ("a_lat", "a_lon", "b_lat", "b_lon")
@@ -87,10 +87,13 @@ class SegmentIndex:
         self._located = located_segments(segments).selectExpr("*", *cells)
         self._levels = _choose_levels(self._located)
         self._distinct = self._without_copies()
+        self._stored_groups: dict[int, DataFrame] = {}
 
     def freeze(self) -> SegmentIndex:
-        """Store the segments, so that a long-running job neither rereads them nor sees later edits."""
+        """Store the segments and their boxes, so that a long-running job neither regroups them nor sees later edits."""
         self._located = self._distinct = materialize(self._distinct).frame
+        jobs = [lambda level=level: materialize(self._groups(level)).frame for level in self._levels]
+        self._stored_groups = dict(zip(self._levels, side_by_side(self._located.sparkSession, jobs)))
         return self
 
     def candidates(self, positions: DataFrame, coverage: DataFrame | None = None) -> DataFrame:
@@ -142,6 +145,8 @@ class SegmentIndex:
 
     def _groups(self, level: int) -> DataFrame:
         """The segments grouped by the regions of their two ends, with one id of each group; at level 0, singly."""
+        if level in self._stored_groups:
+            return self._stored_groups[level]
         if not level:
             ends = (*_in_space("a_", *ENDS[:2]), *_in_space("b_", *ENDS[2:]))
             return self._distinct.selectExpr("*", *ends, "0D AS a_reach", "0D AS b_reach")

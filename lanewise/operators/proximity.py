@@ -7,13 +7,15 @@ a distance of a site lies in the cubes that a ball of that radius touches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.clock import interval_number
+from lanewise.functions.clock import MINUTE, interval_number
 from lanewise.functions.geo import KM_PER_DEGREE, distance_km, space_coordinates
 from lanewise.plans.joins import join_lookup
-from lanewise.plans.workspace import Stored
+from lanewise.plans.workspace import Stored, materialize
 
 # A cube's side in search radii, and a period in lengths of the time range. Time thins out the
 # candidates, so a timed join can afford wider cubes and repeat its sites less often.
@@ -22,6 +24,9 @@ CUBE_RADII, TIMED_CUBE_RADII, PERIOD_SPANS = 3, 6, 3
 POINT = ["latitude", "longitude", "micros"]
 SITE = ["site_lat", "site_lon", "site_micros"]
 
+# A block of points is about fifty metres wide and five minutes long.
+BLOCKS_PER_DEGREE, BLOCK_TIME = 2048, 5 * MINUTE
+
 _AXES = ("_x", "_y", "_z")
 
 
@@ -40,8 +45,10 @@ def with_cubes_in_reach(rows: DataFrame, lat: str, lon: str, km: float, side_km:
     return rows.withColumn("_cube", F.xxhash64(*_AXES)).drop(*_AXES)
 
 
-def join_nearby(points: DataFrame, sites: Stored, km: float, delay: tuple[int, int] | None = None) -> DataFrame:
-    """Pair points with the sites at most ``km`` away, giving their ``distance_km``.
+def join_nearby(
+    points: DataFrame, sites: Stored, km: float, delay: tuple[int, int] | None = None, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Pair points with the sites at most ``km`` away, giving their ``distance_km``. Both share the ``keys``.
 
     Points have ``latitude`` and ``longitude``, sites ``site_lat`` and ``site_lon``. With ``delay``, a
     point's ``micros`` must also follow the site's ``site_micros`` by that range of microseconds, both
@@ -60,8 +67,55 @@ def join_nearby(points: DataFrame, sites: Stored, km: float, delay: tuple[int, i
         keyed = keyed.withColumn("_cube", F.xxhash64("_cube", "_period")).drop("_period")
         copies *= 1 + 1 / PERIOD_SPANS
         in_time = f"micros - site_micros BETWEEN {delay[0]}L AND {delay[1]}L"
-    pairs = join_lookup(points, sites.reshaped(keyed, copies), ["_cube"]).drop("_cube")
+    pairs = join_lookup(points, sites.reshaped(keyed, copies), ["_cube", *keys]).drop("_cube")
     # The difference in latitude alone rules out most pairs, and needs no trigonometry.
     plausible = pairs.where(f"{in_time} AND abs(latitude - site_lat) <= {km * (1 + 1e-9) / KM_PER_DEGREE}D")
     measured = plausible.withColumn("distance_km", distance_km("latitude", "longitude", "site_lat", "site_lon"))
     return measured.where(f"distance_km <= {km}D")
+
+
+def join_nearby_blocks(
+    points: DataFrame,
+    sites: Stored,
+    km: float,
+    delay: tuple[int, int] | None,
+    by: Sequence[str],
+    totals: Mapping[str, tuple[str, Column]],
+    exact_distance: bool = False,
+) -> DataFrame:
+    """:func:`join_nearby` for a caller that only totals the points, so that a crowd is not paired point by point.
+
+    Points that agree in ``by`` are totalled in small blocks of space and time first. A block wholly in reach of a site
+    gives one row, and only those on the edge are opened. Each total is ``sum``, ``min`` or ``max`` of a column. With
+    ``exact_distance`` a block has one position, and the rows have its ``distance_km``. Sites that are marked
+    ``one_by_one`` open every block.
+    """
+    place = POINT[:2] if exact_distance else [f"floor({axis} * {BLOCKS_PER_DEGREE})" for axis in POINT[:2]]
+    time = F.lit(0).cast("long") if delay is None else F.col("micros")
+    block = F.struct(*by, *map(F.expr, place), F.floor(time / BLOCK_TIME)).alias("_block")
+    values = [value.alias(name) for name, (_, value) in totals.items()]
+    members = materialize(points.select(block, *POINT[:2], time.alias("micros"), *values))
+    extent = "max(latitude) - min(latitude) + max(longitude) - min(longitude)"
+    blocks = members.frame.groupBy("_block").agg(
+        *[F.min(name).alias(name) for name in POINT],
+        F.max("micros").alias("_last"),
+        F.expr(f"({extent}) * {KM_PER_DEGREE}D AS _radius"),
+        *[F.expr(f"{how}({name}) AS {name}") for name, (how, _) in totals.items()],
+    )
+    reach_km = km if exact_distance else km + 2 * KM_PER_DEGREE / BLOCKS_PER_DEGREE
+    nearby = join_nearby(blocks, sites, reach_km, delay and (delay[0] - BLOCK_TIME - 1, delay[1]))
+    partly, wholly, in_time = f"distance_km - _radius <= {km}D", f"distance_km + _radius <= {km}D", "true"
+    if delay is not None:
+        in_time = f"micros - site_micros BETWEEN {delay[0]}L AND {delay[1]}L"
+        partly, wholly = f"{partly} AND _last - site_micros >= {delay[0]}L", f"{wholly} AND {in_time} AND _last - site_micros <= {delay[1]}L"
+    if "one_by_one" in sites.frame.columns:
+        wholly += " AND NOT one_by_one"
+    on_edge = nearby.where(f"{partly} AND NOT ({wholly})").select("_block", *sites.frame.columns)
+    opened = (
+        join_lookup(materialize(on_edge).frame, members, ["_block"])
+        .where(in_time)
+        .withColumn("distance_km", distance_km("latitude", "longitude", "site_lat", "site_lon"))
+        .where(f"distance_km <= {km}D")
+    )
+    result = [*sites.frame.columns, *(f"_block.{name}" for name in by), *totals, *["distance_km"] * exact_distance]
+    return nearby.where(wholly).select(result).union(opened.select(result))

@@ -52,12 +52,14 @@ def _hot_slots(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataF
     )
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
+) -> DataFrame:
     """Shuffle join in which the rows of a hot key are spread over tasks and its lookup rows are repeated.
 
     The list of hot slots has at most ``KEY_SLOTS`` rows, so broadcasting it is safe. The salt depends
     on a row's content and input partition, not on row order: a retried task assigns the same salts,
-    and identical copies of a row are spread too.
+    and identical copies of a row are spread too. A pair must also meet ``condition``, if there is one.
     """
     hot = F.broadcast(_hot_slots(rows, lookup, keys))
 
@@ -68,4 +70,9 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     content = F.xxhash64(F.spark_partition_id(), F.struct("*"))
     spread = with_salts(rows).withColumn("_salt", F.pmod(content, salts)).drop("_slot", "_salts")
     repeated = with_salts(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated.drop("_slot", "_salts"), [*keys, "_salt"], how).drop("_salt")
+    repeated, salted_keys = repeated.drop("_slot", "_salts"), [*keys, "_salt"]
+    if condition is None:
+        return spread.join(repeated, salted_keys, how).drop("_salt")
+    renamed = {key: f"_lookup_{key}" for key in salted_keys}
+    on = [condition, *(F.col(key) == F.col(other) for key, other in renamed.items())]
+    return spread.join(repeated.withColumnsRenamed(renamed), on, how).drop("_salt", *renamed.values())

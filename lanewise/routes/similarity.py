@@ -23,29 +23,32 @@ def route_footprints(files: DataFrame) -> DataFrame:
 
 
 def _band_keys(shapes: DataFrame) -> DataFrame:
-    """One row per footprint and band, with a ``bucket`` made of the band's MinHash values."""
+    """One row per footprint and band, with a ``bucket`` made of the band's MinHash values, and all ``buckets``."""
     hashes = shapes.selectExpr("footprint", "size(cells) AS size", "explode(cells) AS cell").selectExpr(
         "*", f"explode(sequence(0, {BANDS - 1})) AS band"
     )
     least = [F.expr(f"min(xxhash64(cell, band, {place}))") for place in range(HASHES_PER_BAND)]
-    return hashes.groupBy("footprint", "size", "band").agg(F.xxhash64("band", *least).alias("bucket")).drop("band")
+    bands = hashes.groupBy("footprint", "size", "band").agg(F.xxhash64("band", *least).alias("bucket"))
+    all_buckets = F.expr("array_sort(collect_list(struct(band, bucket))).bucket AS buckets")
+    return bands.groupBy("footprint", "size").agg(all_buckets).select("*", F.posexplode("buckets").alias("band", "bucket"))
 
 
 def similar_routes(files: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Pairs of routes whose map cells have a Jaccard similarity of at least ``threshold``.
 
     Copies of a route are searched as one footprint and become pairs only in the result. Footprints are
-    compared only if they share a bucket and are close enough in size to reach the threshold.
+    compared only in the first bucket that they share, and if they are close enough in size to reach the threshold.
     """
     routes = materialize(route_footprints(files)).frame
     shapes = materialize(routes.groupBy("footprint").agg(F.first("cells").alias("cells")))
     buckets = materialize(_band_keys(shapes.frame))
     sizes_fit = f"least(size, other_size) / greatest(size, other_size) >= {threshold}D"
+    is_first_shared = "NOT arrays_overlap(slice(buckets, 1, band), slice(other_buckets, 1, band))"
+    others = buckets.frame.selectExpr("footprint AS other", "size AS other_size", "buckets AS other_buckets", "bucket")
     candidates = (
-        join_lookup(buckets.frame.toDF("other", "other_size", "bucket"), buckets, ["bucket"])
-        .where(f"footprint < other AND {sizes_fit}")
+        join_lookup(others, buckets, ["bucket"])
+        .where(f"footprint < other AND {sizes_fit} AND {is_first_shared}")
         .select("footprint", "other")
-        .distinct()
     )
     one_side = join_lookup(candidates, shapes, ["footprint"]).selectExpr(
         "other AS footprint", "footprint AS other", "cells AS other_cells"
