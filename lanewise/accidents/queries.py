@@ -14,7 +14,7 @@ from lanewise.functions.calendar import part_of_day_label
 from lanewise.functions.ratios import percentage
 from lanewise.plans.workspace import new_folder
 from lanewise.sources.database import session_database_table
-from lanewise.sources.tables import read_for_parsing, read_table
+from lanewise.sources.tables import ParquetTable, read_table
 
 MONTHS = ("month", 1, 12)
 
@@ -31,15 +31,21 @@ def enriched_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def accident_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered CSV files into the accidents table and return its main columns as stored."""
     target = loading.accidents_table(new_folder(spark, "accidents"))
-    stored = loading.load_deliveries(read_for_parsing(spark, data_dir, "accident_files"), target)
+    stored = loading.load_deliveries(read_table(spark, data_dir, "accident_files"), target, new_folder(spark, "headerless"))
     return stored.select("accident_id", "start_time", "city", "county", "state", "weather_condition", *ADDED_COLUMNS)
 
 
+def accident_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered CSV files with every column typed from its values, and describe the columns as stored."""
+    target = ParquetTable(new_folder(spark, "inferred-accidents"))
+    return loading.load_with_inferred_types(read_table(spark, data_dir, "accident_files"), target)
+
+
 def accident_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a table from the raw reports, merge in the deliveries and return each accident's newest version."""
     store = loading.AccidentStore(spark, new_folder(spark, "accident-store"))
     store.merge_reports(_raw(spark, data_dir))
-    store.merge_deliveries(read_for_parsing(spark, data_dir, "accident_files"))
+    store.merge_deliveries(read_table(spark, data_dir, "accident_files"))
     return store.read().selectExpr(
         "accident_id", "severity", "start_time", "end_time", "state", "date", "file_name AS source_file"
     )
@@ -280,4 +286,4 @@ def accident_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accident_traffic_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much traffic slowed near each accident."""
-    return impact.traffic_impact(_raw(spark, data_dir), read_for_parsing(spark, data_dir, "pings"))
+    return impact.traffic_impact(_raw(spark, data_dir), read_table(spark, data_dir, "pings"))

@@ -19,13 +19,16 @@ from lanewise.routes import preparation
 from lanewise.session import build_session, keep_state_on_disk
 from lanewise.sources.csv_files import read_csv, read_segment_csv
 from lanewise.sources.documents import read_documents
-from lanewise.sources.tables import JdbcTable, Table
+from lanewise.sources.tables import JdbcTable, ParquetTable, Table
 from lanewise.sources.timeseries import InfluxSender
 from lanewise.sources.topics import FolderTopic, KafkaTopic, Topic
 from lanewise.streaming import accidents as accident_streams
+from lanewise.streaming import monitor as live_monitor
 from lanewise.streaming import topic as topic_streams
 from lanewise.streaming.jobs import StreamJob
+from lanewise.streaming.status import RoadStatusBoard
 from lanewise.vehicles import feed, monitor
+from lanewise.vehicles.history import PingHistory
 
 Arguments = argparse.Namespace
 PACKAGES = ("accidents", "vehicles", "roads", "routes", "models", "streaming")
@@ -83,6 +86,13 @@ def accident_etl(spark: SparkSession, args: Arguments) -> None:
     loading.run_accident_etl(spark, args.source, target)
 
 
+def accident_inferred_load(spark: SparkSession, args: Arguments) -> None:
+    """Load CSV files with any columns, type each from its values, replace the table and show its columns."""
+    target = _database_table(args.database, args.target) if args.database else ParquetTable(args.target)
+    report = loading.load_with_inferred_types(read_documents(spark, args.source, "csv_text"), target)
+    report.show(report.count(), truncate=False)
+
+
 def accident_dashboard(spark: SparkSession, args: Arguments) -> None:
     """Load accident CSV files and rebuild the enriched table and the nine reports."""
     dashboard.refresh_dashboard(typed_accidents(read_csv(spark, args.source)), args.target)
@@ -126,7 +136,7 @@ def publish_fleet(spark: SparkSession, args: Arguments) -> None:
 def vehicle_monitor(spark: SparkSession, args: Arguments) -> None:
     """Watch the ping topic and write traffic points, speeding and stopped counts, and penalties."""
     messages, segments = _topic(args).subscribe(spark), read_segment_csv(spark, args.segments)
-    _run_stream(topic_streams.vehicle_monitor(messages, segments, _monitor_targets(args), args.checkpoint), args)
+    _run_stream(live_monitor.vehicle_monitor(messages, segments, _monitor_targets(args), args.checkpoint), args)
 
 
 def monitor_backfill(spark: SparkSession, args: Arguments) -> None:
@@ -148,6 +158,21 @@ def last_positions(spark: SparkSession, args: Arguments) -> None:
     _run_stream(topic_streams.LastPositions(spark, args.target).job(messages, segments, args.checkpoint), args)
 
 
+def road_status(spark: SparkSession, args: Arguments) -> None:
+    """Keep a board of which roads are silent, standing, speeding or flowing, and write each change."""
+    messages, segments = _topic(args).subscribe(spark), read_segment_csv(spark, args.segments)
+    _run_stream(RoadStatusBoard(args.target).job(messages, segments, args.checkpoint), args)
+
+
+def compact_pings(spark: SparkSession, args: Arguments) -> None:
+    """Fold stored pings, or with --messages stored topic messages, into the duplicate-free history."""
+    stored = PingHistory(spark, args.target)
+    if args.messages:
+        stored.fold_messages(spark.read.schema(schemas.MESSAGES).parquet(args.pings))
+    else:
+        stored.fold_pings(_stored_pings(spark, args))
+
+
 def minute_rollup(spark: SparkSession, args: Arguments) -> None:
     """Load a range of arrival dates into the table of one row per car and minute."""
     feed.MinuteRollupTable(spark, args.target).load(
@@ -192,10 +217,12 @@ def _parser() -> argparse.ArgumentParser:
         "--last-date": {"type": date.fromisoformat, "default": date.max},
         "--start": {"type": datetime.fromisoformat, "default": preparation.DEFAULT_START},
         "--seed": {"type": int, "default": 0},
+        "--messages": {"action": "store_true", "help": "the table holds raw messages instead of decoded pings"},
         "--one-file-each": {"action": "store_true", "help": "write a JSON file per route instead of a Parquet archive"},
     }
     commands = {
         accident_etl: "source target --database",
+        accident_inferred_load: "source target --database",
         accident_dashboard: "source target",
         accident_upsert: "source target",
         accident_counts: "source target checkpoint --mode",
@@ -207,6 +234,8 @@ def _parser() -> argparse.ArgumentParser:
         monitor_backfill: "pings segments target --first-date --last-date --influx --database",
         archive_topic: "topic target checkpoint --brokers --mode",
         last_positions: "topic segments target checkpoint --brokers --mode",
+        road_status: "topic segments target checkpoint --brokers --mode",
+        compact_pings: "pings target --messages",
         minute_rollup: "pings target --first-date --last-date",
         republish: "pings topic --brokers",
         query: "name data --output",

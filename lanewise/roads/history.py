@@ -9,10 +9,10 @@ from lanewise.operators.nearest import has_valid_ends
 from lanewise.operators.ranking import first_per_group
 from lanewise.plans.parallel import side_by_side
 from lanewise.plans.workspace import materialize
+from lanewise.sources.changelog import ChangeLog
 from lanewise.sources.csv_files import segment_records
 from lanewise.sources.quarantine import quarantine
 from lanewise.sources.tables import ParquetTable
-from lanewise.sources.versioned import VersionedTable
 
 _VERSION = ("road_id", "valid_from", "speed_limit", "road_name", "file_name", "record_no")
 
@@ -72,8 +72,8 @@ class SegmentHistory:
     and turn them into changes. Files can therefore be merged in any order, and twice.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        self._table = VersionedTable.bucketed(spark, f"{path}/history", "road_id", buckets)
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = ChangeLog(spark, f"{path}/history", lambda versions: _timeline(versions.select(*_VERSION)))
         self._quarantine = f"{path}/quarantine"
 
     def read(self) -> DataFrame:
@@ -96,6 +96,4 @@ class SegmentHistory:
         side_by_side(files.sparkSession, [lambda: self._merge(records), lambda: quarantine(rejected, self._quarantine)])
 
     def _merge(self, records: DataFrame) -> None:
-        self._table.merge(
-            _as_versions(records), lambda stored, changes: _timeline(stored.select(*_VERSION).union(changes))
-        )
+        self._table.append(_as_versions(records))

@@ -9,9 +9,12 @@ from lanewise.functions.geo import distance_km, register_distance_function
 from lanewise.operators.graphs import least_costs, with_component
 from lanewise.operators.nearest import ENDS, located_segments
 from lanewise.plans.joins import join_lookup
+from lanewise.plans.parallel import side_by_side
 from lanewise.plans.workspace import materialize
+from lanewise.roads.routing import best_ways
 
 DEFAULT_SPEED_LIMIT = 50
+LEGAL_SPEED = f"if(speed_limit > 0, speed_limit, {DEFAULT_SPEED_LIMIT})"
 EXPRESSWAY_LIMIT = 100
 
 
@@ -40,6 +43,11 @@ def junction_key(lat: str, lon: str) -> Column:
     return F.expr(f"concat_ws(' ', 100 + floor({lat}), 300 + floor({lon}), {lat}, {lon})")
 
 
+def junction_position(key: str) -> list[Column]:
+    """The ``latitude`` and ``longitude`` in a :func:`junction_key`."""
+    return [F.expr(f"double(split({key}, ' ')[{place}]) AS {axis}") for place, axis in ((2, "latitude"), (3, "longitude"))]
+
+
 def road_links(segments: DataFrame) -> DataFrame:
     """The valid segments with the keys of their two junctions as ``src`` and ``dst``."""
     return located_segments(segments).withColumns({"src": junction_key(*ENDS[:2]), "dst": junction_key(*ENDS[2:])})
@@ -63,11 +71,38 @@ def network_components(segments: DataFrame) -> DataFrame:
     return join_lookup(junctions, described, ["component"]).drop("component", "node")
 
 
+def _legal_minutes() -> Column:
+    return distance_km(*ENDS) * 60 / F.expr(LEGAL_SPEED)
+
+
 def expressway_travel_times(segments: DataFrame) -> DataFrame:
     """The fewest minutes from each junction to an expressway, driving at the speed limit."""
     links = road_links(segments)
-    minutes = distance_km(*ENDS) * 60 / F.expr(f"if(speed_limit > 0, speed_limit, {DEFAULT_SPEED_LIMIT})")
     expressways = _junctions(links.where(F.col("speed_limit") >= EXPRESSWAY_LIMIT))
-    fastest = links.groupBy("src", "dst").agg(F.min(minutes).alias("cost"))
+    fastest = links.groupBy("src", "dst").agg(F.min(_legal_minutes()).alias("cost"))
     reached = _junctions(links).join(least_costs(fastest, expressways), "node", "left")
     return reached.selectExpr("lat", "lon", "cost IS NOT NULL AS reachable", "cost AS minutes")
+
+
+def closure_detours(segments: DataFrame) -> DataFrame:
+    """For each pair of neighbouring junctions, the fastest way round if all segments between them are closed.
+
+    Where there is none, ``cut_off`` counts the junctions in the smaller of the two parts that remain.
+    """
+    links = road_links(segments).where("src != dst").withColumn("cost", _legal_minutes())
+    ends = "struct(a_lat AS lat, a_lon AS lon, src AS node), struct(b_lat AS lat, b_lon AS lon, dst AS node)"
+    closures = links.groupBy(F.expr(f"least({ends}) AS one"), F.expr(f"greatest({ends}) AS other")).agg(
+        F.min("cost").alias("direct_minutes")
+    )
+    searches = closures.selectExpr(
+        "array(one.node) AS sources", "array(other.node) AS targets", "double('inf') AS limit", "true AS direct_closed",
+        "one.lat AS latitude", "one.lon AS longitude", "other.lat AS to_lat", "other.lon AS to_lon", "direct_minutes",
+    )
+    ways, networks = side_by_side(
+        segments.sparkSession, [lambda: best_ways(searches, links), lambda: network_components(segments)]
+    )
+    sizes = networks.selectExpr("lat AS latitude", "lon AS longitude", "junctions")
+    return ways.join(sizes, ["latitude", "longitude"]).selectExpr(
+        "latitude AS from_lat", "longitude AS from_lon", "to_lat", "to_lon", "direct_minutes", "cost AS detour_minutes",
+        "if(cost IS NULL, least(reached, junctions - reached), 0) AS cut_off",
+    )

@@ -11,8 +11,8 @@ from lanewise.functions.geo import distance_km
 from lanewise.operators.nearest import ENDS, located_segments
 from lanewise.plans.parallel import side_by_side
 from lanewise.plans.workspace import new_folder
-from lanewise.roads import audit, history, jams, network, safety, traffic
-from lanewise.sources.tables import ParquetTable, read_for_parsing, read_table
+from lanewise.roads import audit, discovery, history, jams, network, safety, traffic
+from lanewise.sources.tables import ParquetTable, read_table
 from lanewise.vehicles.queries import matched_pings
 
 
@@ -22,7 +22,7 @@ def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered segment files and return the usable and the quarantined records."""
-    files = read_for_parsing(spark, data_dir, "segment_files")
+    files = read_table(spark, data_dir, "segment_files")
     return history.load_segment_files(files, new_folder(spark, "segment-load")).drop("delivered_at")
 
 
@@ -114,3 +114,13 @@ def segment_accident_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     accidents = read_table(spark, data_dir, "accidents_raw")
     jobs = [lambda: safety.placed_counts(accidents, _segments(spark, data_dir)), lambda: matched_pings(spark, data_dir)]
     return safety.accident_rates(*side_by_side(spark, jobs))
+
+
+def road_closure_detours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The way round each stretch of road if it is closed, or the junctions that it cuts off."""
+    return network.closure_detours(_segments(spark, data_dir))
+
+
+def missing_road_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches that cars keep driving off the listed roads."""
+    return discovery.missing_roads(read_table(spark, data_dir, "pings"), _segments(spark, data_dir))

@@ -8,19 +8,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.plans.workspace import new_folder
-from lanewise.routes import checks, preparation, similarity, simplification
+from lanewise.routes import checks, preparation, similarity, simplification, timing
 from lanewise.sources import route_json
 from lanewise.sources.gpx import parse_tracks, track_points
-from lanewise.sources.tables import read_for_parsing, read_table
+from lanewise.sources.tables import read_table
 from lanewise.sources.topics import FolderTopic
 
 
 def _tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "gpx_tracks")
+    return read_table(spark, data_dir, "gpx_tracks")
 
 
 def _routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "route_files")
+    return read_table(spark, data_dir, "route_files")
 
 
 def gpx_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +83,9 @@ def approx_similar_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_simplification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin the GPX tracks, store them as routes and return the kept points."""
     return simplification.simplify_tracks(_tracks(spark, data_dir), new_folder(spark, "thinned-routes"))
+
+
+def route_observed_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each route takes at each hour, at the speeds that cars drove on its roads."""
+    pings, segments = (read_table(spark, data_dir, name) for name in ("pings", "road_segments"))
+    return timing.observed_times(_routes(spark, data_dir), pings, segments)

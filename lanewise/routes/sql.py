@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from lanewise.accidents.sql import LOCATED_ACCIDENTS
 from lanewise.functions.sql import json_number, json_text, km, located, with_nearest
+from lanewise.vehicles.sql import MATCHED
 
 _READABLE = r"""
     SELECT file_name, json_extract(CASE WHEN json_valid(json_text) THEN json_text END, '$[*]') AS elements
@@ -56,3 +57,18 @@ ALL_SIMILAR_ROUTES = f"""
     SELECT a.file_name AS file_a, b.file_name AS file_b,
            len(list_intersect(a.cells, b.cells)) / list_unique(a.cells || b.cells) AS similarity
     FROM routes a JOIN routes b ON a.file_name < b.file_name WHERE similarity >= 0.7"""
+
+_STEPS = f"""
+    SELECT file_name, seq, y, x, {km("y", "x", "lead(y) OVER route", "lead(x) OVER route")} AS km
+    FROM ({VALID_ROUTE_POINTS}) WINDOW route AS (PARTITION BY file_name ORDER BY seq) QUALIFY km IS NOT NULL"""
+ROUTE_OBSERVED_TIMES = f"""
+    WITH readings AS MATERIALIZED (FROM ({MATCHED}) WHERE ts IS NOT NULL AND speed BETWEEN 0 AND 250),
+    hourly AS (SELECT road_id, hour(ts) AS hour, avg(speed) AS at_hour FROM readings GROUP BY ALL HAVING count(*) >= 10),
+    overall AS (SELECT road_id, avg(speed) AS usual FROM readings GROUP BY ALL HAVING count(*) >= 10),
+    steps AS (
+        SELECT *, unnest(range(24)) AS hour FROM ({_STEPS})
+        LEFT JOIN (SELECT file_name, seq, road_id, speed_limit FROM ({with_nearest(_STEPS)})) USING (file_name, seq))
+    SELECT file_name, hour::INT AS hour, sum(km) AS distance_km,
+           sum(60 * km / greatest(coalesce(at_hour, usual, CASE WHEN speed_limit > 0 THEN speed_limit END, 50), 5)) AS minutes,
+           coalesce(sum(km) FILTER (usual IS NOT NULL), 0) AS observed_km
+    FROM steps LEFT JOIN hourly USING (road_id, hour) LEFT JOIN overall USING (road_id) GROUP BY file_name, hour"""

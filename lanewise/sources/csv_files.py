@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-import csv
+import string
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lanewise.functions.parsing import BYTE_ORDER_MARK, evaluated_once, parse_as
 from lanewise.schemas import SEGMENT_TYPES
+from lanewise.sources.inference import with_inferred_types
 
 # A quote inside a quoted field is doubled; Spark would expect a backslash.
 CSV_OPTIONS = {"escape": '"'}
 RECORD_ORIGIN = ("file_name", "delivered_at", "record_no")
 NEWEST_DELIVERY_FIRST = ("delivered_at DESC NULLS LAST", "file_name DESC", "record_no DESC")
-MAX_HEADER_LAYOUTS = 256
+_HEADER_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
 def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
@@ -26,8 +26,8 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataF
     Inferring types costs an extra pass. A file whose header differs by more than letter case stops
     the job, rather than having its values land in the wrong columns.
     """
-    reader = spark.read.options(**CSV_OPTIONS, header=True, enforceSchema=False)
-    return reader.csv(path, inferSchema=infer_types)
+    texts = spark.read.options(**CSV_OPTIONS, header=True, enforceSchema=False).csv(path)
+    return with_inferred_types(texts) if infer_types else texts
 
 
 def read_segment_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -38,32 +38,58 @@ def read_segment_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def segment_records(files: DataFrame) -> DataFrame:
     """The typed records of delivered road segment files, with their origin. Fields bind by position."""
-    return _records(files, list(SEGMENT_TYPES)).select(*RECORD_ORIGIN, *_segment_columns())
+    fields = [F.col("_fields")[place].alias(name) for place, name in enumerate(SEGMENT_TYPES)]
+    texts = _records(files, len(fields)).select(*RECORD_ORIGIN, *fields)
+    return texts.select(*RECORD_ORIGIN, *_segment_columns())
 
 
-def records_by_header(files: DataFrame) -> DataFrame:
-    """The records of delivered files as text columns, named by each file's own header in lower case.
+def header_names(keep_all: bool = False) -> Column:
+    """The names in the first line of ``csv_text``, trimmed and with A-Z in lower case.
 
-    Files may order their columns differently; a column that a file lacks is null in its records.
+    A field without a name, or with an earlier field's, is null. With ``keep_all`` it is named after its place, as
+    is one that would clash with the ``RECORD_ORIGIN``.
     """
-    header = F.lower(F.btrim(F.substring_index("csv_text", "\n", 1), F.lit(f"\r{BYTE_ORDER_MARK}")))
-    headed = files.withColumn("_header", header)
-    layouts = headed.select("_header").where("_header != ''").distinct().take(MAX_HEADER_LAYOUTS + 1)
-    if len(layouts) > MAX_HEADER_LAYOUTS:
-        raise ValueError(f"more than {MAX_HEADER_LAYOUTS} different first lines: do these files have headers?")
-    parts = [
-        _records(headed.where(F.col("_header") == layout), _column_names(layout))
-        for layout in sorted(row[0] for row in layouts)
-    ]
-    no_records = files.limit(0).select("file_name", "delivered_at", F.lit(0).alias("record_no"))
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts, no_records)
-
-
-def _column_names(header: str) -> list[str]:
-    names: list[str] = []
-    for place, name in enumerate(field.strip() for field in next(csv.reader([header.replace("\r", " ")]))):
-        names.append(name if name and name not in (*names, *RECORD_ORIGIN) else f"{name}_{place}")
-    return names
+    line = F.btrim(F.substring_index("csv_text", "\n", 1), F.lit(f"\r{BYTE_ORDER_MARK}"))
+    lowered = F.translate(line, string.ascii_uppercase, string.ascii_lowercase)
+    fields = F.regexp_extract_all(F.concat(F.nullif(lowered, F.lit("")), F.lit(",")), F.lit(_HEADER_FIELD), 1)
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.regexp_replace(field, r'^"|"\z', ""), F.lit('""'), F.lit('"'))
+        return F.trim(F.when(field.startswith('"'), inner).otherwise(field))
+
+    def distinct(names: Column) -> Column:
+        def name_at(name: Column, place: Column) -> Column:
+            is_own = (name != "") & (F.array_position(names, name) == place + 1)
+            if keep_all:
+                return F.when(is_own & ~name.isin(*RECORD_ORIGIN), name).otherwise(F.concat_ws("_", name, place))
+            return F.when(is_own, name)
+
+        return F.transform(names, name_at)
+
+    return F.transform(F.array(F.transform(fields, unquoted)), distinct)[0]
+
+
+def named_columns(files: DataFrame, names: Column) -> list[Row]:
+    """Each ``name`` that a header gives, with the number of its ``files`` and its ``first`` and ``last`` place."""
+    fields = files.select(F.posexplode(names).alias("place", "name")).where("name IS NOT NULL")
+    totals = F.count("*").alias("files"), F.min("place").alias("first"), F.max("place").alias("last")
+    return sorted(fields.groupBy("name").agg(*totals).collect(), key=lambda column: (column.first, column.name))
+
+
+def records_by_header(files: DataFrame, names: Column, columns: Sequence[Row], keep: Sequence[str] = ()) -> DataFrame:
+    """The records of delivered files as the text ``columns`` of :func:`named_columns`, after those in ``keep``.
+
+    Each file binds its fields by its own header, so any number of layouts is read in one pass. A column that a
+    file lacks is null in its records.
+    """
+    wanted = F.lit([column.name for column in columns]).cast("array<string>")
+    headed = files.withColumn("_names", evaluated_once(names))
+    places = F.transform(wanted, lambda name: (F.array_position("_names", name) - 1).cast("int"))
+    width = max((column.last for column in columns), default=0) + 1
+    records = _records(headed.withColumn("_places", evaluated_once(places)), width, "_places")
+    return records.select(
+        *keep, *[F.get("_fields", F.col("_places")[place]).alias(column.name) for place, column in enumerate(columns)]
+    )
 
 
 def _text_schema(names: Sequence[str]) -> StructType:
@@ -74,12 +100,12 @@ def _segment_columns() -> list[Column]:
     return [parse_as(name, data_type).alias(name) for name, data_type in SEGMENT_TYPES.items()]
 
 
-def _records(files: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per non-empty line after the first, numbered from 1."""
+def _records(files: DataFrame, width: int, *keep: str) -> DataFrame:
+    """One row per non-empty line after the first, numbered from 1, with an array of its first ``width`` fields."""
     lines = r"split(csv_text, '\r?\n')"
     body = F.expr(f"array_remove(slice({lines}, 2, 2147483000), '')")
-    numbered = files.select("file_name", "delivered_at", F.posexplode(body).alias("_place", "_line"))
-    schema = ", ".join(f"_{place} string" for place in range(len(names)))
-    parsed = numbered.withColumn("_fields", evaluated_once(F.from_csv("_line", schema, CSV_OPTIONS)))
-    fields = [F.col(f"_fields._{place}").alias(name) for place, name in enumerate(names)]
-    return parsed.select("file_name", "delivered_at", F.expr("_place + 1 AS record_no"), *fields)
+    numbered = files.select("file_name", "delivered_at", *keep, F.posexplode(body).alias("_place", "_line"))
+    schema = ", ".join(f"_{place} string" for place in range(width))
+    parsed = numbered.withColumn("_parsed", evaluated_once(F.from_csv("_line", schema, CSV_OPTIONS)))
+    fields = evaluated_once(F.array("_parsed.*")).alias("_fields")
+    return parsed.select("file_name", "delivered_at", F.expr("_place + 1 AS record_no"), *keep, fields)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,9 +15,6 @@ from lanewise.plans.workspace import materialize
 from lanewise.schemas import TABLES
 from lanewise.sources.storage import Location
 
-# Spark makes no splits below the first size. Below the second, another task costs more than it saves.
-MIN_SPLIT_BYTES, MIN_TASK_BYTES = 4 << 20, 48 << 10
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies in a data folder."""
@@ -29,17 +26,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table whose texts cost far more to parse than to read.
-
-    A table that is so small that its splits would leave half of the cores idle is first spread over them.
-    """
-    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    size = Location(spark, table_path(data_dir, name)).size()
-    splits, tasks = size // MIN_SPLIT_BYTES + 1, min(cores, size // MIN_TASK_BYTES)
-    return rows.repartition(tasks, rows.columns[0]) if tasks >= 2 * splits else rows
-
-
 class Table(Protocol):
     """Somewhere that a job keeps rows."""
 
@@ -73,22 +59,9 @@ class ParquetTable:
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).parquet(self.path, mode="append")
 
-    def replace_partitions(self, rows: DataFrame, in_scope: Callable[[str], bool] | None = None) -> None:
-        """Replace the partitions that ``rows`` fall into.
-
-        Other partitions are kept, unless ``in_scope`` claims their value of the first partition
-        column: these belong to this run, which has no rows for them any more, and are emptied.
-        """
-        column, written = self.partition_by[0], Observation()
-        observed = rows.observe(written, F.collect_set(F.col(column).cast("string")).alias("values"))
-        self._writer(observed).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-        if in_scope is None:
-            return
-        fresh = set(written.get["values"])
-        for name in Location(rows.sparkSession, self.path).names():
-            value = name.removeprefix(f"{column}=")
-            if value not in fresh and in_scope(value):
-                rows.limit(0).drop(*self.partition_by).write.parquet(f"{self.path}/{name}", mode="overwrite")
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` fall into, and keep the others."""
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.partitionBy(*self.partition_by)

@@ -3,6 +3,9 @@
 An update writes the partitions that it changes into a new version folder and then creates that
 version's manifest, which says in which version each partition now lies. Readers follow the newest
 manifest, so an interrupted update is invisible and can simply be run again. One writer at a time.
+
+This suits tables laid out by date, whose updates touch few partitions. For updates by a scattered key,
+see :mod:`lanewise.sources.changelog`.
 """
 
 from __future__ import annotations
@@ -17,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lanewise.plans.parallel import task_count
 from lanewise.plans.workspace import materialize
 from lanewise.sources.storage import Location
 from lanewise.sources.tables import empty_frame
@@ -25,6 +27,39 @@ from lanewise.sources.tables import empty_frame
 _MANIFEST = "_manifest.json"
 
 
+class Versions:
+    """Numbered folders, each of which counts once its manifest exists."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._root = Location(spark, path)
+        self.path = self._root.path
+
+    def folder(self, version: int) -> Location:
+        return self._root.child(f"v{version:010d}")
+
+    def is_committed(self, version: int) -> bool:
+        return self.folder(version).child(_MANIFEST).exists()
+
+    def manifest(self, before: int | None = None) -> dict[str, Any] | None:
+        """The newest manifest, or the newest one with a version below ``before``."""
+        versions = reversed(self._numbers() if before is None else range(before))
+        newest = next(filter(self.is_committed, versions), None)
+        return None if newest is None else json.loads(self.folder(newest).child(_MANIFEST).read_text())
+
+    def next_version(self) -> int:
+        return (self.manifest() or {"version": -1})["version"] + 1
+
+    def commit(self, version: int, manifest: Mapping[str, Any]) -> None:
+        self.folder(version).child(_MANIFEST).create_text(json.dumps({**manifest, "version": version}))
+
+    def superseded(self, used: Collection[int]) -> list[str]:
+        newest = self.next_version() - 1
+        return [self.folder(old).path for old in self._numbers() if old < newest and old not in used]
+
+    def _numbers(self) -> list[int]:
+        return sorted(int(name[1:]) for name in self._root.names() if re.fullmatch(r"v\d+", name))
+
+
 @dataclass(frozen=True)
 class Manifest:
     """A committed state of the table. ``notes`` is for the job that maintains it."""
@@ -43,76 +78,47 @@ class VersionedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: str):
-        self._spark, self._root = spark, Location(spark, path)
+        self._spark, self._versions = spark, Versions(spark, path)
         existing = self.manifest()
         self._layout = existing.layout if existing else layout
         self._partition = F.expr(self._layout)
 
-    @classmethod
-    def bucketed(cls, spark: SparkSession, path: str, key: str, buckets: int | None = None) -> VersionedTable:
-        """A table spread by the hash of ``key``, by default over as many buckets as a shuffle has tasks."""
-        return cls(spark, path, f"pmod(xxhash64({key}), {buckets or task_count(spark)})")
-
-    def manifest(self, before: int | None = None) -> Manifest | None:
-        """The newest committed state, or the newest one with a version below ``before``."""
-        for version in reversed(self._versions() if before is None else range(before)):
-            marker = self._folder(version).child(_MANIFEST)
-            if marker.exists():
-                return Manifest(**json.loads(marker.read_text()))
-        return None
-
-    def is_committed(self, version: int) -> bool:
-        return self._folder(version).child(_MANIFEST).exists()
+    def manifest(self) -> Manifest | None:
+        """The newest committed state."""
+        stored = self._versions.manifest()
+        return Manifest(**stored) if stored else None
 
-    def read(self, schema: StructType | str | None = None) -> DataFrame:
-        """The current rows. Given a schema, a table that was never written reads as empty."""
-        manifest = self.manifest()
-        if manifest is not None:
-            return self._rows(manifest, manifest.partitions)
-        if schema is None:
-            raise FileNotFoundError(f"{self._root.path} holds no committed version")
-        return empty_frame(self._spark, schema)
-
-    def read_affected(self, changes: DataFrame, partitions: Collection[int], before: int | None = None) -> DataFrame:
-        """The stored rows of some partitions, or no rows shaped like ``changes`` if there are none."""
-        manifest = self.manifest(before)
-        if manifest is None:
-            return changes.limit(0)
-        return self._rows(manifest, [str(number) for number in partitions if str(number) in manifest.partitions])
-
-    def stage(self, changes: DataFrame) -> tuple[DataFrame, list[int]]:
-        """Store incoming rows and find the partitions that they fall into."""
-        stored = materialize(
-            changes, partitions=F.array_join(F.collect_set(self._partition).cast("array<string>"), ",")
-        )
-        return stored.frame, [int(number) for number in stored.metrics["partitions"].split(",") if number]
+    def read(self) -> DataFrame:
+        """The current rows."""
+        if (manifest := self.manifest()) is None:
+            raise FileNotFoundError(f"{self._versions.path} holds no committed version")
+        return self._rows(manifest, manifest.partitions)
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        version: int | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> None:
-        """Rewrite the partitions that ``changes`` fall into as ``combine(stored rows, changes)``.
-
-        Streaming jobs pass their micro-batch number as ``version``; repeating it then does nothing.
-        """
-        if version is not None and self.is_committed(version):
+        """Rewrite the partitions that ``changes`` fall into as ``combine(stored rows, changes)``."""
+        if (manifest := self.manifest()) is None:
+            self._commit(combine(changes.limit(0), changes), None, notes)
             return
-        if self.manifest(version) is None:
-            self.commit(combine(changes.limit(0), changes), version, notes)
-            return
-        changes, partitions = self.stage(changes)
-        if partitions or notes:
-            self.commit(combine(self.read_affected(changes, partitions, version), changes), version, notes)
-
-    def commit(self, rows: DataFrame, version: int | None = None, notes: Mapping[str, Any] | None = None) -> None:
-        """Make ``rows`` the new content of the partitions that they fall into."""
-        previous = self.manifest(version)
-        if version is None:
-            version = previous.version + 1 if previous else 0
-        folder = self._folder(version)
+        touched = F.array_join(F.collect_set(self._partition).cast("array<string>"), ",")
+        staged = materialize(changes, partitions=touched)
+        if staged.rows or notes:
+            known = [part for part in staged.metrics["partitions"].split(",") if part in manifest.partitions]
+            self._commit(combine(self._rows(manifest, known), staged.frame), manifest, notes)
+        staged.discard()
+
+    def superseded_folders(self) -> list[str]:
+        """The versions that the current state no longer uses, for a retention job to remove."""
+        manifest = self.manifest()
+        return self._versions.superseded(set(manifest.partitions.values())) if manifest else []
+
+    def _commit(self, rows: DataFrame, previous: Manifest | None, notes: Mapping[str, Any] | None) -> None:
+        version = previous.version + 1 if previous else 0
+        folder = self._versions.folder(version)
         placed = rows.withColumn("part", self._partition).hint("rebalance", "part")
         placed.write.option("partitionOverwriteMode", "static").parquet(folder.path, "overwrite", "part")
         written = {name.removeprefix("part="): version for name in folder.names()}
@@ -123,23 +129,9 @@ class VersionedTable:
             {**(previous.partitions if previous else {}), **written},
             {**(previous.notes if previous else {}), **(notes or {})},
         )
-        folder.child(_MANIFEST).create_text(json.dumps(asdict(manifest)))
-
-    def superseded_folders(self) -> list[str]:
-        """The versions that the current state no longer uses, for a retention job to remove."""
-        manifest = self.manifest()
-        if manifest is None:
-            return []
-        used = set(manifest.partitions.values())
-        return [self._folder(old).path for old in self._versions() if old < manifest.version and old not in used]
-
-    def _versions(self) -> list[int]:
-        return sorted(int(name[1:]) for name in self._root.names() if re.fullmatch(r"v\d+", name))
-
-    def _folder(self, version: int) -> Location:
-        return self._root.child(f"v{version:010d}")
+        self._versions.commit(version, asdict(manifest))
 
     def _rows(self, manifest: Manifest, partitions: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
-        paths = [f"{self._root.path}/v{manifest.partitions[part]:010d}/part={part}" for part in partitions]
+        paths = [f"{self._versions.folder(manifest.partitions[part]).path}/part={part}" for part in partitions]
         return self._spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self._spark, schema)

@@ -2,120 +2,143 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.accidents.enrich import identified_accidents
 from lanewise.accidents.loading import delivered_accidents
-from lanewise.functions.clock import MINUTE, epoch_micros
+from lanewise.functions.clock import MINUTE, epoch_micros, from_epoch_micros
 from lanewise.functions.traffic import is_severe
-from lanewise.operators.proximity import join_nearby
+from lanewise.operators.proximity import SITE, join_nearby_blocks
 from lanewise.operators.ranking import first_per_group
+from lanewise.plans.joins import join_lookup
 from lanewise.plans.workspace import materialize
+from lanewise.sources.changelog import ChangeLog
 from lanewise.sources.csv_files import NEWEST_DELIVERY_FIRST, RECORD_ORIGIN
-from lanewise.sources.versioned import VersionedTable
+from lanewise.sources.quarantine import quarantine
 from lanewise.streaming.jobs import BatchTable, MicroBatch, SettledStreamJob, StreamJob, with_event_time
 from lanewise.streaming.pings import SETTLING_PERIOD, first_arrivals, timely_pings
 
 WARNING_KM = 0.5
 WARNING_TIME = 30 * MINUTE
+_SITES = "accident_id string, site_lat double, site_lon double, site_micros bigint"
 
 
 class DailyAccidentCounts:
     """Accidents per state and date, kept current as CSV deliveries with corrections arrive in any order.
 
-    Beside the counts it keeps each id's newest version, which says what a correction has to withdraw.
-    Both tables are versioned by micro-batch and read as of the one before, so a repeat changes nothing.
+    Beside the counts it keeps each id's newest version, which says what a correction has to withdraw. A micro-batch
+    writes only its own records and the differences that they make, and repeating it changes nothing.
     """
 
     SCHEMA = "state string, date date, accidents bigint, severe bigint"
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
-        self._versions = VersionedTable.bucketed(spark, f"{folder}/versions", "accident_id", buckets)
-        self._counts = VersionedTable(spark, f"{folder}/counts", "coalesce(year(date), 0)")
+    def __init__(self, spark: SparkSession, folder: str):
+        self._versions = ChangeLog(spark, f"{folder}/versions", self._newest)
+        self._counts = ChangeLog(spark, f"{folder}/counts", self._summed)
+        self._headerless = f"{folder}/headerless_files"
 
     def job(self, files: DataFrame, checkpoint: str) -> StreamJob:
         """``files`` is a stream of ``file_name``, ``delivered_at`` and ``csv_text``."""
         return StreamJob(files, self._apply, checkpoint)
 
     def read(self) -> DataFrame:
-        return self._counts.read(self.SCHEMA).where("accidents > 0")
+        return self._counts.read(self.SCHEMA)
 
     def _apply(self, batch: MicroBatch) -> None:
         if self._versions.is_committed(batch.number):
             return
-        records = delivered_accidents(batch.rows).where("accident_id IS NOT NULL")
+        records = delivered_accidents(batch.rows, self._headerless).where("accident_id IS NOT NULL")
         severe = F.when(is_severe(), 1).otherwise(0).alias("severe")
-        delivered, buckets = self._versions.stage(
-            records.select("accident_id", "state", F.to_date("start_time").alias("date"), severe, *RECORD_ORIGIN)
+        delivered = materialize(
+            self._newest(records.select("accident_id", "state", F.to_date("start_time").alias("date"), severe, *RECORD_ORIGIN))
         )
-        before = self._versions.read_affected(delivered, buckets, batch.number)
-        after = materialize(
-            first_per_group(before.unionByName(delivered), ["accident_id"], NEWEST_DELIVERY_FIRST)
-        ).frame
+        stored = self._versions.unresolved(delivered.frame.schema, batch.number)
+        ids = delivered.reshaped(delivered.frame.select("accident_id"))
+        before = materialize(self._newest(join_lookup(stored, ids, ["accident_id"], "left_semi"))).frame
+        after = self._newest(before.unionByName(delivered.frame))
         added = after.selectExpr("state", "date", "1L AS accidents", "bigint(severe) AS severe")
-        withdrawn = before.selectExpr("state", "date", "-1L", "bigint(-severe)")
-        changes = self._summed(added, withdrawn).where("accidents != 0 OR severe != 0")
-        self._counts.merge(changes, self._summed, batch.number)
-        self._versions.commit(after, batch.number)
+        self._counts.append(added.union(before.selectExpr("state", "date", "-1L", "bigint(-severe)")), batch.number)
+        self._versions.append(delivered.frame, batch.number)
 
     @staticmethod
-    def _summed(counts: DataFrame, changes: DataFrame) -> DataFrame:
-        return (
-            counts.union(changes)
-            .groupBy("state", "date")
-            .agg(F.sum("accidents").alias("accidents"), F.sum("severe").alias("severe"))
-        )
+    def _newest(versions: DataFrame) -> DataFrame:
+        return first_per_group(versions, ["accident_id"], NEWEST_DELIVERY_FIRST)
+
+    @staticmethod
+    def _summed(changes: DataFrame) -> DataFrame:
+        totals = changes.groupBy("state", "date").agg(F.sum("accidents").alias("accidents"), F.sum("severe").alias("severe"))
+        return totals.where("accidents != 0 OR severe != 0")
 
 
 class AccidentWarnings:
     """The cars that came within half a kilometre of an accident in its first half hour.
 
-    Both streams settle together under the slower one's watermark. By the time that a ping is released,
-    so is every report that it can meet, whichever arrived first. Each ping is thus joined exactly
-    once, and the figures of successive micro-batches simply add up.
+    Pings settle under the watermark of the slower stream, while reports are taken as they come. By the time that
+    a ping is released, every report that it can meet is thus known, whichever arrived first. Each ping is joined
+    exactly once, and the figures of successive micro-batches simply add up.
+
+    A report that comes out of order meets only the pings that are still to be released, and is also listed in
+    ``late_reports``.
     """
 
     SCHEMA = "accident_id string, car_id bigint, first_ts timestamp_ntz, pings bigint, closest_km double"
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        self._table = VersionedTable.bucketed(spark, path, "accident_id", buckets)
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = ChangeLog(spark, f"{path}/warnings", self._combined)
+        self._late = f"{path}/late_reports"
 
     def job(self, pings: DataFrame, accidents: DataFrame, checkpoint: str) -> StreamJob:
         """``accidents`` is a stream of reports in ``start_time`` order."""
         reports = identified_accidents(accidents).selectExpr("accident_id", "start_time AS ts", "latitude", "longitude")
-        both = timely_pings(pings).unionByName(with_event_time(reports, "ts", "1 second"), allowMissingColumns=True)
-        fresh = BatchTable(
-            f"{checkpoint}/fresh_accidents", "accident_id string, site_lat double, site_lon double, site_micros bigint"
-        )
-        return SettledStreamJob(both, SETTLING_PERIOD, lambda batch: self._warn(batch, fresh), checkpoint)
+        report_times = with_event_time(reports.select("ts"), "ts", "1 second")
+        settling = timely_pings(pings).unionByName(report_times, allowMissingColumns=True)
+        memory = BatchTable(f"{checkpoint}/fresh_accidents", _SITES), BatchTable(f"{checkpoint}/released", "micros bigint")
+        return SettledStreamJob(settling, SETTLING_PERIOD, partial(self._warn, *memory), checkpoint, passing=reports)
 
     def read(self) -> DataFrame:
         return self._table.read(self.SCHEMA)
 
-    def _warn(self, batch: MicroBatch, fresh: BatchTable) -> None:
-        released = batch.rows.where("accident_id IS NOT NULL").select(
-            "accident_id", "latitude", "longitude", epoch_micros("ts")
-        )
-        sites = fresh.read_latest(batch.rows.sparkSession, batch.number).union(released)
-        first_ping, newest = batch.rows.agg(
-            F.min(F.when(F.isnull("accident_id"), epoch_micros("ts"))), F.max(epoch_micros("ts"))
-        ).first()
-        if first_ping is not None:
-            pings = first_arrivals(batch.rows.where("accident_id IS NULL").drop("accident_id"))
-            recent = materialize(sites.where(F.col("site_micros") >= first_ping - WARNING_TIME))
-            meetings = join_nearby(pings, recent, WARNING_KM, (0, WARNING_TIME))
-            warnings = meetings.groupBy("accident_id", "car_id").agg(
-                F.min("ts").alias("first_ts"),
-                F.count_distinct("micros").alias("pings"),
-                F.min("distance_km").alias("closest_km"),
-            )
-            self._table.merge(warnings, self._combined, batch.number)
+    def _warn(self, fresh: BatchTable, progress: BatchTable, batch: MicroBatch) -> None:
+        spark, pings = batch.rows.sparkSession, batch.rows.where("car_id IS NOT NULL").drop("accident_id")
+        reports, earlier = batch.rows.where("accident_id IS NOT NULL"), progress.read_latest(spark, batch.number)
+        if (released := earlier.first()) is not None and released.micros is not None:
+            late = reports.where(epoch_micros("ts") <= released.micros)
+            quarantine(late.selectExpr("accident_id", "ts AS start_time", "latitude", "longitude"), self._late)
+        sites = fresh.read_latest(spark, batch.number).union(reports.select("accident_id", "latitude", "longitude", epoch_micros("ts")))
+        first, last = pings.agg(F.min(epoch_micros("ts")), F.max(epoch_micros("ts"))).first()
+        if first is not None:
+            in_time = sites.where(F.col("site_micros").between(first - WARNING_TIME, last))
+            self._table.append(nearby_cars(first_arrivals(pings), in_time), batch.number)
+            sites = sites.where(F.col("site_micros") >= last - WARNING_TIME)
         if not batch.is_last:
-            fresh.write(sites.where(F.col("site_micros") >= newest - WARNING_TIME), batch.number)
+            fresh.write(sites, batch.number)
+            progress.write(earlier if last is None else spark.range(1).select(F.lit(last).cast("long").alias("micros")), batch.number)
 
     @staticmethod
-    def _combined(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.unionByName(new).groupBy("accident_id", "car_id").agg(
+    def _combined(warnings: DataFrame) -> DataFrame:
+        return warnings.groupBy("accident_id", "car_id").agg(
             F.min("first_ts").alias("first_ts"), F.sum("pings").alias("pings"), F.min("closest_km").alias("closest_km")
         )
+
+
+def nearby_cars(pings: DataFrame, reports: DataFrame) -> DataFrame:
+    """The pings of each car that meet each accident id, given as distinct sites; several rows of a pair add up.
+
+    Reports at one spot are searched as one, and so are the pings of a car that stands still. An id with several
+    spots can meet a ping twice, so its pings are taken one by one.
+    """
+    distinct = reports.distinct()
+    spots = distinct.groupBy("accident_id").agg((F.count("*") > 1).alias("one_by_one"))
+    marked = materialize(join_lookup(distinct, materialize(spots), ["accident_id"]))
+    totals = {"pings": ("sum", F.lit(1)), "earliest": ("min", F.col("micros"))}
+    sites = marked.reshaped(marked.frame.drop("accident_id").distinct())
+    met = join_nearby_blocks(pings, sites, WARNING_KM, (0, WARNING_TIME), ["car_id"], totals, exact_distance=True)
+    per_spot = met.groupBy(*SITE, "one_by_one", "car_id", F.expr("if(one_by_one, earliest, NULL) AS ping")).agg(
+        F.sum("pings").alias("pings"), F.min("earliest").alias("earliest"), F.min("distance_km").alias("closest_km")
+    )
+    per_id = join_lookup(per_spot, marked, [*SITE, "one_by_one"]).groupBy("accident_id", "car_id", "ping")
+    once = per_id.agg(F.max("pings").alias("pings"), F.min("earliest").alias("earliest"), F.min("closest_km").alias("closest_km"))
+    return once.select("accident_id", "car_id", from_epoch_micros("earliest").alias("first_ts"), "pings", "closest_km")

@@ -6,20 +6,23 @@ has the same number and rows, and every output is keyed by that number, so nothi
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 from threading import RLock
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lanewise.functions.clock import epoch_micros
+from lanewise.functions.clock import epoch_micros, utc_now
 from lanewise.plans.parallel import SHUFFLE_PARTITIONS, task_count
 from lanewise.plans.workspace import materialize, scratch_scope
 from lanewise.sources.storage import Location
-from lanewise.sources.tables import ParquetTable
+from lanewise.sources.tables import ParquetTable, empty_frame
 
 TRIGGER_INTERVAL = "10 seconds"
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
@@ -28,12 +31,16 @@ _SETTINGS_LOCK = RLock()
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """A stored micro-batch, safe to read several times. ``is_last`` says that no more will follow."""
+    """A stored micro-batch, safe to read several times.
+
+    ``is_last`` says that no more will follow. ``now`` is the time of its trigger, if the job runs live.
+    """
 
     number: int
     rows: DataFrame
     is_empty: bool
     is_last: bool = False
+    now: datetime | None = None
 
 
 Handler = Callable[[MicroBatch], None]
@@ -42,9 +49,12 @@ Handler = Callable[[MicroBatch], None]
 class StreamJob:
     """A stream whose non-empty micro-batches go to ``handler``, with its progress kept in ``checkpoint``."""
 
+    _handles_empty_batches = False
+
     def __init__(self, rows: DataFrame, handler: Handler, checkpoint: str, output_mode: str = "append"):
         self._rows, self._handler, self._checkpoint, self._output_mode = rows, handler, checkpoint, output_mode
-        self._spark = rows.sparkSession
+        self._spark, self._is_live = rows.sparkSession, False
+        self._ended = Location(self._spark, f"{checkpoint}/_ended")
 
     def start(self, interval: str = TRIGGER_INTERVAL) -> StreamingQuery:
         """Run live, one micro-batch per ``interval``, until the returned query is stopped."""
@@ -59,18 +69,59 @@ class StreamJob:
         self.catch_up()
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
+        if self._ended.exists():
+            raise RuntimeError(f"the stream with the checkpoint {self._checkpoint} was finished and cannot go on")
+        self._is_live = "processingTime" in trigger
         writer = self._rows.writeStream.outputMode(self._output_mode).option("checkpointLocation", self._checkpoint)
         # A stream takes a copy of the settings when it starts, and keeps this many state partitions for good.
         with _setting(self._spark, SHUFFLE_PARTITIONS, str(task_count(self._spark))):
             return writer.foreachBatch(self._handle).trigger(**trigger).start()
 
     def _handle(self, rows: DataFrame, number: int, is_last: bool = False) -> None:
+        now = utc_now() if self._is_live and not is_last else None
         with scratch_scope():
             stored = materialize(rows)
-            if stored.rows or is_last:
+            if stored.rows or is_last or self._handles_empty_batches:
                 # The stream's own session has adaptive execution turned off; the job's session does not.
                 frame = self._spark.read.schema(rows.schema).parquet(stored.folder.path)
-                self._handler(MicroBatch(number, frame, not stored.rows, is_last))
+                self._handler(MicroBatch(number, frame, not stored.rows, is_last, now))
+
+    def _next_number(self) -> int:
+        return max(map(int, Location(self._spark, f"{self._checkpoint}/commits").names()), default=-1) + 1
+
+
+class TickingStreamJob(StreamJob):
+    """A job whose handler runs on every trigger, also without new rows, and once more when the stream is finished."""
+
+    _handles_empty_batches = True
+
+    def __init__(self, rows: DataFrame, handler: Handler, checkpoint: str):
+        # Spark skips a trigger unless some source has a new row. This one always has, and its row is then dropped.
+        ticks = rows.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        nothing = ticks.where("value < 0").select(*[F.lit(None).cast(item.dataType).alias(item.name) for item in rows.schema])
+        super().__init__(rows.union(nothing), handler, checkpoint)
+
+    def finish(self) -> None:
+        """Process the rest of a stream that has ended. The checkpoint cannot be resumed afterwards."""
+        if not self._ended.exists():
+            self.catch_up()
+            self._ended.create_text("")
+        self._handle(empty_frame(self._spark, self._rows.schema), self._next_number(), is_last=True)
+
+
+class BatchNotes:
+    """What each micro-batch leaves for the next, as a small JSON file. A repeated batch keeps its first note."""
+
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        self._folder = Location(spark, f"{checkpoint}/notes")
+
+    def read(self, number: int) -> dict[str, Any] | None:
+        note = self._folder.child(str(number))
+        return json.loads(note.read_text()) if note.exists() else None
+
+    def write(self, number: int, note: dict[str, Any]) -> None:
+        if self.read(number) is None:
+            self._folder.child(str(number)).create_text(json.dumps(note))
 
 
 def with_event_time(rows: DataFrame, time: str, delay: str) -> DataFrame:
@@ -83,14 +134,13 @@ class SettledStreamJob(StreamJob):
 
     The rows, from :func:`with_event_time`, wait in Spark's state store until the watermark has passed
     their period. They are keyed by their whole content, so identical copies merge before the shuffle
-    and a busy car or road is spread over all partitions.
+    and a busy car or road is spread over all partitions. Rows of the stream ``passing`` do not wait.
     """
 
-    def __init__(self, rows: DataFrame, period: str, handler: Handler, checkpoint: str):
+    def __init__(self, rows: DataFrame, period: str, handler: Handler, checkpoint: str, passing: DataFrame | None = None):
         self._columns = [name for name in rows.columns if name != "event_time"]
-        waiting = rows.groupBy(F.window("event_time", period), *self._columns).count()
-        super().__init__(waiting.select(*self._columns), handler, checkpoint)
-        self._ended = Location(self._spark, f"{checkpoint}/_ended")
+        settled = rows.groupBy(F.window("event_time", period), *self._columns).count().select(*self._columns)
+        super().__init__(settled if passing is None else settled.unionByName(passing, True), handler, checkpoint)
 
     def finish(self) -> None:
         """Process the rest of a stream that has ended, including the periods that are still open.
@@ -104,15 +154,10 @@ class SettledStreamJob(StreamJob):
                 query = self._start(availableNow=True)
             query.awaitTermination()
             self._ended.create_text("")
-        commits = [int(name) for name in Location(self._spark, f"{self._checkpoint}/commits").names()]
-        if commits:
+        if number := self._next_number():
             state = self._spark.read.format("statestore").load(self._checkpoint)
-            self._handle(state.select(*[f"key.{name}" for name in self._columns]), max(commits) + 1, is_last=True)
-
-    def _start(self, **trigger: str | bool) -> StreamingQuery:
-        if self._ended.exists():
-            raise RuntimeError(f"the stream with the checkpoint {self._checkpoint} was finished and cannot go on")
-        return super()._start(**trigger)
+            waiting = state.select(*[f"key.{name}" for name in self._columns])
+            self._handle(empty_frame(self._spark, self._rows.schema).unionByName(waiting, True), number, is_last=True)
 
 
 @contextmanager
@@ -137,6 +182,15 @@ class BatchTable:
         names = [column.split()[0] for column in self.schema.split(", ")]
         rows.select(*names).write.parquet(self._folder(number), mode="overwrite")
 
+    def write_any(self, rows: DataFrame, number: int) -> None:
+        """:meth:`write`, but without a folder for no rows."""
+        if not rows.isEmpty():
+            self.write(rows, number)
+
+    def read_batch(self, spark: SparkSession, number: int | None) -> DataFrame:
+        """The rows of one batch; none for None."""
+        return ParquetTable(self._folder(-1 if number is None else number)).read(spark, self.schema)
+
     def read(self, spark: SparkSession) -> DataFrame:
         return ParquetTable(self.path).read(spark, self.schema).drop("micro_batch")
 

@@ -12,7 +12,8 @@ from lanewise import schemas
 from lanewise.plans.workspace import new_folder
 from lanewise.sources.replay import replay_table
 from lanewise.sources.tables import read_table
-from lanewise.streaming import accidents, cars, pings, roads, topic
+from lanewise.streaming import accidents, cars, pings, roads, status, topic
+from lanewise.streaming import monitor as live_monitor
 from lanewise.streaming.jobs import BatchTable, StreamJob
 from lanewise.vehicles import monitor, points
 
@@ -42,7 +43,7 @@ class _Run:
 def _monitor_outputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     run = _Run(spark, data_dir, "vehicle-monitor")
     targets = monitor.MonitorTargets(run.output)
-    topic.vehicle_monitor(run.stream("ping_messages"), run.segments(), targets, run.checkpoint).finish()
+    live_monitor.vehicle_monitor(run.stream("ping_messages"), run.segments(), targets, run.checkpoint).finish()
     return targets.read(spark)
 
 
@@ -138,3 +139,11 @@ def stream_accident_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     warnings = accidents.AccidentWarnings(spark, run.output)
     warnings.job(run.stream("pings"), run.stream("accidents_raw"), run.checkpoint).finish()
     return warnings.read()
+
+
+def stream_road_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the topic and return every change of a road's status."""
+    run = _Run(spark, data_dir, "road-status")
+    board = status.RoadStatusBoard(run.output)
+    board.job(run.stream("ping_messages"), run.segments(), run.checkpoint).finish()
+    return board.read(spark)

@@ -1,26 +1,22 @@
-"""Live jobs on the raw ping topic: the vehicle monitor, the archive and the last known positions."""
+"""Live jobs on the raw ping topic: the archive and the last known positions."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.functions.clock import utc_now
 from lanewise.functions.geo import located
 from lanewise.functions.messages import OK, decode_messages
 from lanewise.operators.nearest import SegmentIndex
 from lanewise.operators.ranking import first_per_group
 from lanewise.plans.parallel import side_by_side
 from lanewise.plans.workspace import materialize
+from lanewise.sources.changelog import ChangeLog
 from lanewise.sources.tables import ParquetTable
-from lanewise.sources.versioned import VersionedTable
-from lanewise.streaming.jobs import MicroBatch, SettledStreamJob, StreamJob, with_event_time
+from lanewise.streaming.jobs import MicroBatch, StreamJob
 from lanewise.streaming.pings import CLOCK_TOLERANCE
-from lanewise.vehicles import monitor, points
 
 IS_USABLE = f"status = '{OK}'"
 ARCHIVE_SCHEMA = (
@@ -29,61 +25,11 @@ ARCHIVE_SCHEMA = (
 )
 
 
-def _decoded(messages: DataFrame) -> DataFrame:
+def decoded_for_storage(messages: DataFrame) -> DataFrame:
     """The decoded messages, with the payload kept only where someone will have to look at it."""
     return decode_messages(messages).withColumn("payload", F.expr(f"if({IS_USABLE}, NULL, payload)"))
 
 
-def vehicle_monitor(
-    messages: DataFrame,
-    segments: DataFrame,
-    targets: monitor.MonitorTargets,
-    checkpoint: str,
-    clock: Callable[[], datetime] = utc_now,
-    max_disorder: str = "5 seconds",
-) -> StreamJob:
-    """Match the pings of every ten seconds of arrivals, and write points, counts and penalties for them.
-
-    An interval is processed once a message has arrived ``max_disorder`` after its end; that must cover
-    how far the topic's partitions can run apart. The road list is read once, when the job is created.
-    """
-    index = SegmentIndex(segments).freeze()
-
-    def write(name: str, rows: DataFrame, number: int) -> None:
-        targets.table(f"{name}/micro_batch={number}").replace(rows)
-
-    def publish(name: str, rows: DataFrame, number: int) -> None:
-        write(name, rows, number)
-        targets.forward(name, rows)
-
-    def reject(batch: MicroBatch) -> None:
-        rejected = batch.rows.where(f"NOT {IS_USABLE}").select("message_id", "received_at", "status", "payload")
-        if not rejected.isEmpty():
-            write(monitor.QUARANTINE, rejected, batch.number)
-
-    def process(batch: MicroBatch) -> None:
-        if batch.is_empty:
-            return
-        pings = batch.rows.where(IS_USABLE).withColumnRenamed("message_id", "ping_id")
-        matched = materialize(
-            monitor.monitor_rows(pings, index),
-            speeding=F.count_if("speed_limit_exceeded"),
-            stopped=F.count_if("stopping"),
-        )
-        sizes = {points.TRAFFIC: matched.rows, points.STOPPING: matched.metrics["stopped"]}
-        outputs = monitor.derive_outputs(matched.frame, clock()).items()
-        jobs = [
-            partial(publish, name, rows, batch.number)
-            for name, rows in outputs
-            if sizes.get(name, matched.metrics["speeding"])
-        ]
-        side_by_side(segments.sparkSession, [*jobs, partial(reject, batch)])
-
-    return SettledStreamJob(
-        with_event_time(_decoded(messages), "received_at", max_disorder), "10 seconds", process, checkpoint
-    )
-
-
 class TopicArchive:
     """Usable pings in ``archive`` and all other messages in ``quarantine``, both laid out by arrival date."""
 
@@ -94,7 +40,7 @@ class TopicArchive:
 
     def job(self, messages: DataFrame, checkpoint: str) -> StreamJob:
         return StreamJob(
-            _decoded(messages).withColumn("arrival_date", F.to_date("received_at")), self._store, checkpoint
+            decoded_for_storage(messages).withColumn("arrival_date", F.to_date("received_at")), self._store, checkpoint
         )
 
     def read_archive(self, spark: SparkSession) -> DataFrame:
@@ -117,8 +63,8 @@ class LastPositions:
 
     SCHEMA = "car_id bigint, ts timestamp_ntz, lat double, lon double, speed double, road_id bigint, road_name string"
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        self._table = VersionedTable.bucketed(spark, path, "car_id", buckets)
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = ChangeLog(spark, path, self._latest)
 
     def job(self, messages: DataFrame, segments: DataFrame, checkpoint: str) -> StreamJob:
         """Bad messages are skipped, and so are clocks that run ahead, which would freeze a car's row."""
@@ -137,7 +83,7 @@ class LastPositions:
             "car_id", "road_id", "road_name"
         )
         changes = latest.withColumnsRenamed({"latitude": "lat", "longitude": "lon"}).join(roads, "car_id", "left")
-        self._table.merge(changes, lambda stored, new: self._latest(stored.unionByName(new)), batch.number)
+        self._table.append(changes, batch.number)
 
     @staticmethod
     def _latest(pings: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date, datetime, time
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.clock import HOUR, MINUTE, elapsed, floor_time, time_literal
@@ -22,6 +22,7 @@ from lanewise.sources.versioned import VersionedTable
 from lanewise.vehicles.tracks import car_tracks
 
 LATE_SECONDS = 600
+MIN_EARLY_PINGS = 3
 
 
 @dataclass(frozen=True)
@@ -89,21 +90,26 @@ def feed_health(pings: DataFrame) -> DataFrame:
 
 
 def clock_offsets(pings: DataFrame) -> DataFrame:
-    """Trackers whose clock was wrong on a date of arrival, with the seconds by which it ran ahead.
+    """Trackers whose clock was wrong on a date of arrival: the pings affected, when, and the seconds it ran ahead.
 
-    Delays in the network make pings look late, never early. A clock is therefore ahead if the day's
-    median ping comes from the future, but only suspected to be behind if even the promptest is late.
+    Delays in the network make pings look late, never early. A few pings from the future therefore show a clock that
+    is ahead, for however short a part of the day; it is only suspected to be behind if even the promptest is late.
     """
     timed = pings.where("car_id IS NOT NULL AND ts IS NOT NULL")
-    once = timed.select(
-        "ping_id", "car_id", F.to_date("received_at").alias("arrival_date"), elapsed("received_at", "ts").alias("lead")
-    ).distinct()
-    days = value_distribution(once, ["car_id", "arrival_date"], "lead").groupBy("car_id", "arrival_date")
-    leads = days.agg(
-        F.sum("weight").alias("pings"), percentile("lead", 0.5).alias("usual"), F.max("lead").alias("most")
+    once = timed.select("ping_id", "car_id", "received_at", elapsed("received_at", "ts").alias("lead")).distinct()
+    state = f"CASE WHEN lead > {LATE_SECONDS} THEN 'ahead' WHEN lead < -{LATE_SECONDS} THEN 'behind' END AS clock"
+    spells = once.groupBy("car_id", F.to_date("received_at").alias("arrival_date"), F.expr(state)).agg(
+        F.count("*").alias("pings"),
+        F.min("received_at").alias("first_arrival"),
+        F.max("received_at").alias("last_arrival"),
+        F.max("lead").alias("offset_seconds"),
+    )
+    all_day = F.count("*").over(Window.partitionBy("car_id", "arrival_date")) == 1
+    return (
+        spells.withColumn("all_day", all_day)
+        .where(f"clock = 'ahead' AND pings >= {MIN_EARLY_PINGS} OR clock IS NOT NULL AND all_day")
+        .drop("clock", "all_day")
     )
-    offset = f"CASE WHEN usual > {LATE_SECONDS} THEN usual WHEN most < -{LATE_SECONDS} THEN most END AS offset_seconds"
-    return leads.selectExpr("car_id", "arrival_date", "pings", offset).where("offset_seconds IS NOT NULL")
 
 
 def minute_rollup(pings: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from lanewise.functions.clock import SECOND, floor_time
 from lanewise.functions.geo import METRES_PER_DEGREE, distance_km, is_valid_position, located, longitude_difference
 from lanewise.functions.parsing import evaluated_once
 from lanewise.functions.traffic import is_speeding, is_stopped
-from lanewise.operators.nearest import ENDS, SegmentIndex, Tolerance, located_segments
-from lanewise.operators.proximity import with_cube, with_cubes_in_reach
+from lanewise.operators.nearest import ATTRIBUTES, ENDS, SegmentIndex, Tolerance, located_segments
+from lanewise.operators.proximity import join_nearby, with_cube, with_cubes_in_reach
 from lanewise.operators.ranking import top_per_group
 from lanewise.plans.joins import join_lookup
 from lanewise.plans.parallel import task_count
@@ -22,6 +22,8 @@ BATCH_INTERVAL = 10 * SECOND
 APPROXIMATE = Tolerance(factor=1.1, km=0.02)
 ON_ROAD_METRES = 50.0
 MAX_END_KM = 20.0
+CANDIDATE_KM = 0.5
+PING_TIES = ("speed DESC NULLS LAST", "ping_id")
 
 _SAMPLE_KM = 0.1
 _LINE_CUBE_KM = 0.2
@@ -44,8 +46,7 @@ def match_pings(pings: DataFrame, index: SegmentIndex, scope: Sequence[str] = ()
     Copies and resends of a ping collapse into the one that fits the road list best. Between equally
     close ones the lower segment wins, then the higher speed, then the lower ``ping_id``.
     """
-    ties = ["speed DESC NULLS LAST", "ping_id"]
-    return with_flags(index.nearest(located(pings), [*scope, "car_id", "ts"], ties))
+    return with_flags(index.nearest(located(pings), [*scope, "car_id", "ts"], PING_TIES))
 
 
 def with_batch_start(pings: DataFrame) -> DataFrame:
@@ -67,6 +68,17 @@ def _identified(segments: DataFrame) -> DataFrame:
     return segments.where("road_id IS NOT NULL")
 
 
+def segments_within(pings: DataFrame, segments: DataFrame, km: float = CANDIDATE_KM) -> DataFrame:
+    """Each ping with every segment whose ``avg_distance`` to it is at most ``km``.
+
+    A segment's first end is then at most twice as far away, which a grid finds without pairing all with all.
+    """
+    sites = located_segments(segments).withColumnsRenamed({"a_lat": "site_lat", "a_lon": "site_lon"})
+    pairs = join_nearby(_positions(pings), materialize(sites), 2 * km)
+    score = (F.col("distance_km") + distance_km("latitude", "longitude", *ENDS[2:])) / 2
+    return pairs.select("ping_id", *ATTRIBUTES, score.alias("avg_distance")).where(F.col("avg_distance") <= km)
+
+
 def best_candidates(pings: DataFrame, segments: DataFrame, depth: int = 3) -> DataFrame:
     """Each ping's ``depth`` nearest road ids, numbered in ``rn``, for reviewing doubtful matches."""
     scored = SegmentIndex(_identified(segments), depth).candidates(_positions(pings), located(pings))

@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.functions.clock import utc_now
+from lanewise.functions.clock import DAY, epoch_micros, utc_now
 from lanewise.functions.line_protocol import with_line
 from lanewise.operators.nearest import SegmentIndex
 from lanewise.plans.parallel import side_by_side
 from lanewise.plans.workspace import materialize
+from lanewise.sources.storage import Location
 from lanewise.sources.tables import ParquetTable, Table, empty_frame
 from lanewise.sources.timeseries import Sender, send_lines
 from lanewise.vehicles import points, violations
 from lanewise.vehicles.feed import ArrivalDates
-from lanewise.vehicles.matching import match_in_batches, rejected_pings
+from lanewise.vehicles.matching import match_in_batches, rejected_pings, with_batch_start
 
-PENALTIES, QUARANTINE = "speeding_penalties", "quarantine"
+PENALTIES = "speeding_penalties"
+REJECTED_MESSAGES, REJECTED_PINGS = "quarantine/messages", "quarantine/pings"
+LAYOUT = ("arrival_date", "part")
 MATCHED_SCHEMA = (
     "batch_start timestamp_ntz, car_id bigint, ts timestamp_ntz, lat string, lon string, speed double, "
     "road_name string, speed_limit double, speed_limit_exceeded boolean, stopping boolean"
@@ -44,20 +47,63 @@ def derive_outputs(matched: DataFrame, issued_at: datetime) -> dict[str, DataFra
     }
 
 
+def interval_part(start: Column) -> Column:
+    """The part that holds one ten-second interval alone, given its start in microseconds."""
+    return F.concat(F.lit("interval-"), start.cast("string"))
+
+
+def _day_of(micros: int) -> date:
+    return date(1970, 1, 1) + timedelta(micros // DAY)
+
+
 @dataclass(frozen=True)
 class MonitorTargets:
     """Where the monitor writes.
 
-    Every output is a Parquet table below ``folder``. Points also go to ``sender`` as lines, and penalties also
-    to ``penalty_table``, if these are given; both copies are safe to repeat.
+    Every output is a Parquet table below ``folder``, laid out by ``arrival_date`` and ``part`` whether the live job or
+    a backfill writes it. Points also go to ``sender`` as lines, and penalties also to ``penalty_table``, if these are
+    given; both copies are safe to repeat.
     """
 
     folder: str
     sender: Sender | None = None
     penalty_table: Table | None = None
 
-    def table(self, name: str, *partition_by: str) -> ParquetTable:
-        return ParquetTable(f"{self.folder}/{name}", partition_by)
+    def table(self, name: str) -> ParquetTable:
+        return ParquetTable(f"{self.folder}/{name}", LAYOUT)
+
+    def write(self, name: str, rows: DataFrame, time: str, part: Column) -> None:
+        """Replace the parts that the rows fall into, on the dates of their column ``time``."""
+        self.table(name).replace_partitions(rows.withColumns({"arrival_date": F.to_date(time), "part": part}))
+
+    def clear_dates(self, name: str, like: DataFrame, days: Collection[date]) -> None:
+        """Replace all parts of some dates with nothing."""
+        nothing, stored = like.limit(0).withColumn("part", F.lit("")), Location(like.sparkSession, self.table(name).path)
+        for folder in {f"arrival_date={day}" for day in days}.intersection(stored.names()):
+            ParquetTable(stored.child(folder).path, ("part",)).replace(nothing)
+
+    def clear_part(self, name: str, like: DataFrame, start: int) -> None:
+        """Replace an interval's own part with nothing."""
+        if Location(like.sparkSession, self._interval(name, start).path).exists():
+            self._interval(name, start).replace(like.limit(0))
+
+    def read_part(self, spark: SparkSession, name: str, start: int) -> DataFrame:
+        """The rows of an interval's own part."""
+        return self._interval(name, start).read(spark, _shapes(spark)[name].schema)
+
+    def backfilled_through(self, spark: SparkSession) -> list[int]:
+        """For each backfill of a date, the start of the last interval that it covered, in microseconds."""
+        return [int(name) for name in self._backfills(spark).names() if not name.endswith(".draft")]
+
+    def note_backfill(self, spark: SparkSession, last_start: int) -> None:
+        if not (note := self._backfills(spark).child(str(last_start))).exists():
+            note.create_text("")
+
+    def _backfills(self, spark: SparkSession) -> Location:
+        return Location(spark, f"{self.folder}/_backfilled")
+
+    def _interval(self, name: str, start: int) -> ParquetTable:
+        return ParquetTable(f"{self.table(name).path}/arrival_date={_day_of(start)}/part=interval-{start}")
 
     def forward(self, name: str, rows: DataFrame) -> None:
         """Pass one output on to the external system that takes it, if there is one."""
@@ -68,10 +114,12 @@ class MonitorTargets:
 
     def read(self, spark: SparkSession) -> dict[str, DataFrame]:
         """The stored outputs by table name; one that was never written is empty."""
-        shapes = derive_outputs(empty_frame(spark, MATCHED_SCHEMA), utc_now())
-        return {
-            name: self.table(name).read(spark, shape.schema).select(shape.columns) for name, shape in shapes.items()
-        }
+        shapes = _shapes(spark).items()
+        return {name: self.table(name).read(spark, shape.schema).select(shape.columns) for name, shape in shapes}
+
+
+def _shapes(spark: SparkSession) -> dict[str, DataFrame]:
+    return derive_outputs(empty_frame(spark, MATCHED_SCHEMA), utc_now())
 
 
 def run_backfill(
@@ -81,20 +129,29 @@ def run_backfill(
     dates: ArrivalDates = ArrivalDates(),
     clock: Callable[[], datetime] = utc_now,
 ) -> DataFrame:
-    """Rebuild the outputs for a range of arrival dates, leave other dates alone, and total what was written."""
+    """Rebuild the outputs for the arrival dates in a range that have pings, and total what the range then holds.
+
+    Whatever the live monitor wrote for those dates is replaced, and other dates are left alone. Stop the monitor
+    first. When it resumes, it sets aside the messages of intervals that were rebuilt, rather than count them twice.
+    """
     spark, arrived = pings.sparkSession, dates.select(pings)
-    matched = materialize(monitor_rows(arrived, SegmentIndex(segments)))
+    ends = with_batch_start(arrived).groupBy(F.to_date("batch_start")).agg(F.max(epoch_micros("batch_start")))
+    matched, last_starts = side_by_side(
+        spark, [lambda: materialize(monitor_rows(arrived, SegmentIndex(segments))), lambda: dict(ends.collect())]
+    )
 
     def replace(name: str, rows: DataFrame, time: str) -> None:
-        dated = rows.withColumn("arrival_date", F.to_date(time))
-        targets.table(name, "arrival_date").replace_partitions(dated, lambda day: date.fromisoformat(day) in dates)
+        targets.clear_dates(name, rows, last_starts)
+        targets.write(name, rows, time, F.lit("backfill"))
 
     def publish(name: str, rows: DataFrame) -> None:
         replace(name, rows, "batch_start")
         targets.forward(name, rows)
 
     jobs = [partial(publish, *output) for output in derive_outputs(matched.frame, clock()).items()]
-    side_by_side(spark, [*jobs, partial(replace, QUARANTINE, rejected_pings(arrived), "received_at")])
+    side_by_side(spark, [*jobs, partial(replace, REJECTED_PINGS, rejected_pings(arrived), "received_at")])
+    for last_start in last_starts.values():
+        targets.note_backfill(spark, last_start)
     matched.discard()
     return daily_totals({name: dates.select(rows, "batch_start") for name, rows in targets.read(spark).items()})
 

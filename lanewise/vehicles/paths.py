@@ -12,29 +12,32 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.clock import SECOND, from_epoch_micros, interval_number
+from lanewise.functions.clock import MINUTE, SECOND, from_epoch_micros, interval_number
 from lanewise.functions.geo import distance_km
-from lanewise.functions.traffic import is_too_fast
+from lanewise.functions.traffic import MAX_IMPLIED_SPEED
 from lanewise.operators.nearest import ENDS
-from lanewise.operators.ranking import first_per_group
-from lanewise.operators.sequences import SLICE, collapse_runs, with_previous, with_run_start
+from lanewise.operators.sequences import SLICE, collapse_runs, with_place, with_previous, with_run_start
 from lanewise.plans.joins import join_lookup
 from lanewise.plans.parallel import task_count
 from lanewise.plans.workspace import materialize
-from lanewise.roads.network import junction_key, road_links
+from lanewise.roads.network import junction_key, junction_position, road_links
+from lanewise.roads.routing import best_ways
 from lanewise.vehicles.matching import MAX_END_KM, ON_ROAD_METRES, with_nearby_lines
 from lanewise.vehicles.tracks import TRIP_GAP, car_tracks
 
 GPS_NOISE_METRES = 10.0
 # Negative log-likelihoods of moving on to a touching segment, and to any other.
 TURN_COST, LEAP_COST = 3.0, 12.0
-MAX_BRIDGE_SEGMENTS = 3
-PINGS_PER_TASK = 200_000
+# A slice of a car's time is decoded with this much of its neighbours, so a choice at its edge sees both sides.
+OVERLAP = 3 * MINUTE
+# Slices are decoded independently; this only says how many share a task.
+OPTIONS_PER_TASK = 200_000
 
 _SEGMENT = ("road_id", "src", "dst")
+_HOLE = ("previous_src", "previous_dst", "src", "dst")
 
 # The decoder travels with its tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -47,14 +50,14 @@ def _move_cost(before: tuple[int, str, str], after: tuple[int, str, str]) -> flo
 
 
 def most_likely_segments(options: pd.DataFrame) -> pd.DataFrame:
-    """Viterbi decoding: from each ping's candidate segments keep the one on the cheapest sequence."""
-    options = options.sort_values(["car_id", "micros", *_SEGMENT], ignore_index=True)
-    cars, times = options["car_id"].to_numpy(), options["micros"].to_numpy()
+    """Viterbi decoding of each car and ``slice``: of each ping's candidates keep the one on the cheapest sequence."""
+    options = options.sort_values(["car_id", "slice", "micros", *_SEGMENT], ignore_index=True)
+    cars, slices, times = (options[name].to_numpy() for name in ("car_id", "slice", "micros"))
     segments = list(zip(*(options[name].tolist() for name in _SEGMENT)))
     costs = ((options["offset_m"] / GPS_NOISE_METRES) ** 2 / 2).tolist()
-    new_car, gaps = np.r_[True, cars[1:] != cars[:-1]], np.diff(times, prepend=0)
-    restarts = (new_car | (gaps > TRIP_GAP)).tolist()
-    bounds = [*np.flatnonzero(new_car | (gaps != 0)).tolist(), len(options)]
+    new_slice, gaps = np.r_[True, (cars[1:] != cars[:-1]) | (slices[1:] != slices[:-1])], np.diff(times, prepend=0)
+    restarts = (new_slice | (gaps > TRIP_GAP)).tolist()
+    bounds = [*np.flatnonzero(new_slice | (gaps != 0)).tolist(), len(options)]
     came_from, endings, earlier = [-1] * len(options), [], range(0)
     for start, stop in zip(bounds, bounds[1:]):
         if not restarts[start]:
@@ -69,7 +72,8 @@ def most_likely_segments(options: pd.DataFrame) -> pd.DataFrame:
         while row >= 0:
             chosen.append(row)
             row = came_from[row]
-    return options.loc[chosen, ["car_id", "micros", *_SEGMENT]]
+    decoded = options.loc[chosen]
+    return decoded.loc[decoded["micros"] // SLICE == decoded["slice"], ["car_id", "micros", *_SEGMENT]]
 
 
 def _visits(pings: DataFrame, segments: DataFrame) -> DataFrame:
@@ -77,10 +81,11 @@ def _visits(pings: DataFrame, segments: DataFrame) -> DataFrame:
     near = with_nearby_lines(car_tracks(pings), segments, ON_ROAD_METRES)
     ends = [junction_key(*ENDS[:2]).alias("src"), junction_key(*ENDS[2:]).alias("dst")]
     options = materialize(near.select("car_id", "micros", "road_id", *ends, "offset_m"))
-    tasks = max(task_count(pings.sparkSession), options.rows // PINGS_PER_TASK)
-    task = F.pmod(F.xxhash64("car_id", interval_number("micros", SLICE)), F.lit(tasks))
+    tasks = max(task_count(pings.sparkSession), options.rows // OPTIONS_PER_TASK)
+    slices = F.sequence(*[interval_number(f"micros + {shift}L", SLICE) for shift in (-OVERLAP, OVERLAP)])
     decoded = (
-        options.frame.withColumn("task", task)
+        options.frame.withColumn("slice", F.explode(slices))
+        .withColumn("task", F.pmod(F.xxhash64("car_id", "slice"), F.lit(tasks)))
         .repartition(tasks, "task")
         .groupBy("task")
         .applyInPandas(most_likely_segments, "car_id bigint, micros bigint, road_id bigint, src string, dst string")
@@ -92,32 +97,20 @@ def _visits(pings: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def _bridges(holes: DataFrame, segments: DataFrame) -> DataFrame:
-    """For pairs of segments that do not touch, the shortest ``bridge`` of a few road ids between them."""
-    links = (
-        road_links(segments)
-        .withColumn("km", distance_km(*ENDS))
-        .where(f"road_id IS NOT NULL AND km <= {2 * MAX_END_KM}")
-    )
-    both_ways = links.selectExpr(
-        "road_id", "km", "inline(array(struct(src AS at, dst AS next), struct(dst AS at, src AS next)))"
-    )
-    exits = materialize(first_per_group(both_ways, ["at", "next"], ["road_id"]))
-    pair = holes.columns
-    walks = holes.selectExpr(
+    """For pairs of segments that do not touch, the shortest ``bridge`` of road ids and its ``bridge_km``.
+
+    The search goes as far as a car can drive in the longest ``silence`` between the two.
+    """
+    links = road_links(segments).withColumn("cost", distance_km(*ENDS))
+    searches = holes.groupBy(*_HOLE).agg(F.expr(f"max(silence) * {MAX_IMPLIED_SPEED} / 3600 AS limit")).select(
         "*",
-        "explode(array(previous_src, previous_dst)) AS at",
-        "CAST(array() AS array<bigint>) AS bridge",
-        "0D AS bridge_km",
+        F.array("previous_src", "previous_dst").alias("sources"),
+        F.array("src", "dst").alias("targets"),
+        F.lit(False).alias("direct_closed"),
+        *junction_position("src"),
     )
-    arrived = "at IN (src, dst)"
-    for _ in range(MAX_BRIDGE_SEGMENTS):
-        walks = join_lookup(walks, exits, ["at"]).selectExpr(
-            *pair,
-            f"if({arrived}, at, next) AS at",
-            f"if({arrived}, bridge, array_append(bridge, road_id)) AS bridge",
-            f"if({arrived}, bridge_km, bridge_km + km) AS bridge_km",
-        )
-    return first_per_group(walks.where(arrived), pair, ["bridge_km", "bridge"]).drop("at")
+    ways = best_ways(searches, links.where(f"road_id IS NOT NULL AND cost <= {2 * MAX_END_KM} + 0.001"))
+    return ways.where("cost IS NOT NULL").selectExpr(*_HOLE, "road_ids AS bridge", "cost AS bridge_km")
 
 
 def driven_paths(pings: DataFrame, segments: DataFrame) -> DataFrame:
@@ -130,20 +123,20 @@ def driven_paths(pings: DataFrame, segments: DataFrame) -> DataFrame:
     silence = F.expr(f"(micros - previous_end_micros) / {SECOND}D")
     touches = F.expr("previous_src IN (src, dst) OR previous_dst IN (src, dst)")
     steps = materialize(visits.withColumns({"silence": silence, "touches": touches})).frame
-    pair, follows = ["previous_src", "previous_dst", "src", "dst"], F.col("silence") <= TRIP_GAP / SECOND
-    bridges = materialize(_bridges(steps.where(follows & ~F.col("touches")).select(*pair).distinct(), segments))
-    bridged = follows & ~is_too_fast("bridge_km", "silence")
-    linked = join_lookup(steps, bridges, pair, "left").withColumn("bridge", F.when(bridged, F.col("bridge")))
+    follows = F.col("silence") <= TRIP_GAP / SECOND
+    bridges = materialize(_bridges(steps.where(follows & ~F.col("touches")), segments))
+    bridged = follows & F.expr(f"bridge_km <= silence * {MAX_IMPLIED_SPEED} / 3600")
+    linked = join_lookup(steps, bridges, _HOLE, "left").withColumn("bridge", F.when(bridged, F.col("bridge")))
     starts = ~F.coalesce(follows & (F.col("touches") | F.isnotnull("bridge")), F.lit(False))
     driven = with_run_start(linked, "car_id", starts).selectExpr(
         "car_id", "start_micros", "micros", "end_micros", "pings", "coalesce(size(bridge), 0) AS filled",
         "posexplode(array_append(coalesce(bridge, array()), road_id)) AS (place, road_id)",
     )
     seen = F.expr("place >= filled")
-    return driven.select(
+    return with_place(materialize(driven).frame, ["car_id", "start_micros"], "seq", ["place"]).select(
         "car_id",
         from_epoch_micros("start_micros").alias("trip_start"),
-        (F.row_number().over(Window.partitionBy("car_id", "start_micros").orderBy("micros", "place")) - 1).alias("seq"),
+        "seq",
         "road_id",
         F.when(seen, from_epoch_micros("micros")).alias("entered_at"),
         F.when(seen, from_epoch_micros("end_micros")).alias("left_at"),

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.clock import utc_now
-from lanewise.functions.geo import located
 from lanewise.functions.messages import decode_messages
 from lanewise.functions.traffic import is_stopped
 from lanewise.operators.nearest import SegmentIndex
@@ -18,13 +17,13 @@ from lanewise.plans.workspace import new_folder
 from lanewise.roads.history import delivered_limits
 from lanewise.sources.database import session_database_table
 from lanewise.sources.quarantine import quarantine
-from lanewise.sources.tables import ParquetTable, Table, read_for_parsing, read_table
+from lanewise.sources.tables import ParquetTable, Table, read_table
 from lanewise.sources.topics import FolderTopic
-from lanewise.vehicles import feed, matching, monitor, paths, points, tracks, violations
+from lanewise.vehicles import feed, history, matching, monitor, paths, points, tracks, untangle, violations
 
 
 def _pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "pings")
+    return read_table(spark, data_dir, "pings")
 
 
 def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +61,8 @@ def segment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ping paired with the few segments that can be its nearest, each with its distance."""
-    positions = located(_pings(spark, data_dir)).select("ping_id", "latitude", "longitude").distinct()
-    return SegmentIndex(_segments(spark, data_dir)).candidates(positions).drop("latitude", "longitude")
+    """Every ping paired with each segment whose ends are half a kilometre away or less on average."""
+    return matching.segments_within(_pings(spark, data_dir), _segments(spark, data_dir))
 
 
 def ping_segment_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +244,7 @@ def encoded_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored message's ping fields and status."""
-    return decode_messages(read_for_parsing(spark, data_dir, "ping_messages")).select(
+    return decode_messages(read_table(spark, data_dir, "ping_messages")).select(
         "message_id", "status", "car_id", "ts", "lat", "lon", "speed"
     )
 
@@ -254,3 +252,16 @@ def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def ping_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored pings to a folder topic and return the messages."""
     return feed.republish(_pings(spark, data_dir), FolderTopic(new_folder(spark, "ping-topic")))
+
+
+def ping_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start a history from the stored pings, fold in the topic's messages and return it."""
+    stored = history.PingHistory(spark, new_folder(spark, "ping-history"))
+    stored.fold_pings(_pings(spark, data_dir))
+    stored.fold_messages(read_table(spark, data_dir, "ping_messages"))
+    return stored.read()
+
+
+def shared_tracker_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ping with the track of the vehicle that sent it."""
+    return untangle.vehicle_tracks(_pings(spark, data_dir))

@@ -227,11 +227,19 @@ TRACKER_FEED_HEALTH = f"""
     GROUP BY ALL"""
 
 TRACKER_CLOCK_OFFSETS = f"""
-    SELECT car_id, received_at::DATE AS arrival_date, count(*) AS pings,
-           CASE WHEN median(ahead) > 600 THEN median(ahead) WHEN max(ahead) < -600 THEN max(ahead) END AS offset_seconds
-    FROM (SELECT DISTINCT *, {seconds("received_at", "ts")} AS ahead FROM pings
-    WHERE car_id IS NOT NULL AND ts IS NOT NULL)
-    GROUP BY ALL HAVING offset_seconds IS NOT NULL"""
+    WITH leads AS (
+        SELECT *, min(ahead) OVER day AS least, max(ahead) OVER day AS most
+        FROM (SELECT DISTINCT *, received_at::DATE AS arrival_date, {seconds("received_at", "ts")} AS ahead FROM pings
+              WHERE car_id IS NOT NULL AND ts IS NOT NULL)
+        WINDOW day AS (PARTITION BY car_id, arrival_date))
+    SELECT car_id, arrival_date, count(*) AS pings, min(received_at) AS first_arrival, max(received_at) AS last_arrival,
+           max(ahead) AS offset_seconds
+    FROM leads WHERE ahead > 600 OR most < -600
+    GROUP BY car_id, arrival_date HAVING count(*) >= 3 OR min(least) > 600 OR min(most) < -600"""
+
+SCORED_CANDIDATES = f"""
+    SELECT ping_id, road_id, speed_limit, road_name, {SCORE} AS avg_distance
+    FROM ({POSITIONS}) JOIN ({SEGMENTS}) ON a_lat BETWEEN y - 0.01 AND y + 0.01 WHERE avg_distance <= 0.5"""
 
 PING_MINUTE_ROLLUP = f"""
     SELECT car_id, date_trunc('minute', ts) AS minute_start, count(*) AS pings, avg(speed) AS avg_speed,
@@ -250,3 +258,10 @@ MESSAGES = rf"""
           FROM (SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload,
                  '^\s*{{') THEN payload END AS doc FROM ping_messages))"""
 DECODED_MESSAGES = f"SELECT message_id, status, car_id, ts, lat, lon, speed FROM ({MESSAGES})"
+
+PING_HISTORY_COMPACTION = f"""
+    SELECT car_id, ts, ts::DATE AS ping_date, source, ping_id, received_at, lat, lon, speed
+    FROM (SELECT *, 'stored' AS source FROM pings
+          UNION ALL BY NAME SELECT *, message_id AS ping_id, 'topic' AS source FROM ({MESSAGES}))
+    WHERE car_id IS NOT NULL AND ts IS NOT NULL AND {valid()}
+    QUALIFY row_number() OVER (PARTITION BY car_id, ts ORDER BY received_at, source, ping_id) = 1"""

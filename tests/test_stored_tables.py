@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,12 +16,14 @@ from lanewise.accidents.enrich import ADDED_COLUMNS
 from lanewise.operators.nearest import SegmentIndex
 from lanewise.roads import sql as road_sql
 from lanewise.roads.history import SegmentHistory
+from lanewise.sources.changelog import ChangeLog
 from lanewise.sources.database import session_database_table
 from lanewise.sources.storage import Location
 from lanewise.sources.tables import ParquetTable, read_table
 from lanewise.sources.versioned import VersionedTable
 from lanewise.vehicles import feed, monitor, violations
 from lanewise.vehicles import sql as vehicle_sql
+from lanewise.vehicles.history import PingHistory
 from lanewise.vehicles.matching import match_in_batches
 from tests.support import assert_matches_sql, assert_rows, at, frame, rows_of, run_sql
 
@@ -32,9 +35,7 @@ def fail(*_):
 
 
 def test_accident_deliveries_merge_in_any_order_and_survive_an_interruption(spark, awkward_dir, tmp_path, monkeypatch):
-    files, store = read_table(spark, awkward_dir, "accident_files"), loading.AccidentStore(
-        spark, str(tmp_path), buckets=4
-    )
+    files, store = read_table(spark, awkward_dir, "accident_files"), loading.AccidentStore(spark, str(tmp_path))
     store.merge_deliveries(files.where("file_name >= 'a4'"))
     before = rows_of(store.read())
     with monkeypatch.context() as patch, pytest.raises(OSError):
@@ -67,7 +68,7 @@ def test_a_merge_keeps_the_layout_and_rewrites_only_the_partitions_that_it_touch
 
 
 def test_segment_revisions_merge_in_any_order(spark, awkward_dir, tmp_path):
-    files, history = read_table(spark, awkward_dir, "segment_files"), SegmentHistory(spark, str(tmp_path), buckets=3)
+    files, history = read_table(spark, awkward_dir, "segment_files"), SegmentHistory(spark, str(tmp_path))
     history.merge_revisions(files.where("file_name >= 's5'"))
     history.merge_road_list(read_table(spark, awkward_dir, "road_segments"))
     history.merge_revisions(files.where("file_name < 's7'"))
@@ -96,7 +97,7 @@ def test_a_backfill_replaces_its_own_dates_only(spark, awkward_dir, tmp_path):
     )
     assert {(row[0], row[3], row[5]) for row in rerun} == {(day, 0, 0)}
     assert_rows(monitor.daily_totals(targets.read(spark)), [*rerun, *(row for row in everything if row[0] != day)])
-    assert spark.read.parquet(f"{tmp_path}/quarantine").count() > 0
+    assert spark.read.parquet(f"{tmp_path}/{monitor.REJECTED_PINGS}").count() > 0
 
 
 @pytest.mark.parametrize("store", ["parquet", "database"])
@@ -126,3 +127,26 @@ def test_a_second_export_or_refresh_replaces_the_first(spark, tmp_path):
     )
     assert_rows(reports["top_years_per_state"], [("New", "2024", 1, 1), (None, None, 1, 1)])
     assert {path.name for path in (tmp_path / "reports").iterdir()} == set(dashboard.REPORTS)
+
+
+def test_small_changes_to_a_large_table_write_about_their_own_size(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+    log.append(spark.range(10_000).selectExpr("id AS key", "1L AS n"), 0)
+    for version in (1, 2, 3, 4, 4, 5, 6):
+        log.append(spark.range(version, 10_000, 100).selectExpr("id AS key", "1L AS n"), version)
+    written = sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("v*[1-6]/*/*.parquet"))
+    assert written <= 2 * 600 and len(log.runs()) <= 4
+    assert_rows(log.read().groupBy("n").count(), [(1, 9400), (2, 600)])
+    assert [Path(folder).name[-1] for folder in log.superseded_folders()] == ["1", "2", "3"]
+
+
+def test_the_ping_history_takes_arrivals_in_any_order_and_rewrites_only_their_dates(spark, awkward_dir, tmp_path):
+    pings, messages = (read_table(spark, awkward_dir, name) for name in ("pings", "ping_messages"))
+    history = PingHistory(spark, str(tmp_path))
+    history.fold_pings(pings.where("ping_id % 2 = 1"))
+    history.fold_messages(messages)
+    history.fold_pings(pings)
+    history.fold_pings(pings.where("date(ts) = '2024-03-11'"))
+    assert_matches_sql(history.read(), vehicle_sql.PING_HISTORY_COMPACTION, awkward_dir)
+    assert [path.name for path in tmp_path.glob("pings/v*3/part=*")] == ["part=19793"]
+    assert {path.name for path in (tmp_path / "quarantine").iterdir()} == {"stored", "topic"}
