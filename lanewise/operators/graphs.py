@@ -68,11 +68,9 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
         edges.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
     )
     blocks, node_type = _block_count(stored, block_edges), _node_type(edges)
-    members = materialize(
-        stored.frame.selectExpr("*", "xxhash64(src) AS src_priority", "xxhash64(dst) AS dst_priority")
-        .repartitionByRange(blocks, "src", "dst")
-        .mapInPandas(_label_block, f"node {node_type}, root {node_type}")
-    ).frame
+    ranked = stored.frame.selectExpr("*", "xxhash64(src) AS src_priority", "xxhash64(dst) AS dst_priority")
+    in_blocks = ranked.repartitionByRange(blocks, "src", "dst") if blocks > 1 else ranked.coalesce(1)
+    members = materialize(in_blocks.mapInPandas(_label_block, f"node {node_type}, root {node_type}")).frame
     if blocks == 1:
         return members.withColumnRenamed("root", "component")
     labels = materialize(members.groupBy("node").agg(F.expr("min_by(root, xxhash64(root)) AS label"))).frame
