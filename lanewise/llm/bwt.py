@@ -14,14 +14,16 @@ import numpy as np
 from lanewise.llm.corpus import run_starts
 
 END = 0
-_SYMBOL_BITS, _SYMBOLS_PER_KEY = 9, 7
+# As many alphabets of 256 symbols as fit into 16 bits, which numpy sorts by counting.
+ALPHABETS = 255
+_SYMBOL_BITS, _SYMBOLS_PER_KEY = 16, 4
 
 
 @dataclass(frozen=True)
 class Transform:
     """For each suffix of a shard in sorted order, the symbol before it and its position.
 
-    A shard is its strings one after the other, each followed by ``END``. A byte's symbol is its value plus one.
+    A shard is its strings one after the other, each followed by ``END``.
     """
 
     preceding: np.ndarray
@@ -31,27 +33,34 @@ class Transform:
 def _suffix_array(symbols: np.ndarray) -> np.ndarray:
     """Prefix doubling, in which only the suffixes that are still tied are sorted again."""
     size = len(symbols)
-    padded, key = np.append(symbols + 1, np.zeros(_SYMBOLS_PER_KEY, np.int64)), np.zeros(size, np.int64)
+    padded, key = np.append(symbols + 1, np.zeros(_SYMBOLS_PER_KEY, symbols.dtype)), np.zeros(size, np.uint64)
     for shift in range(_SYMBOLS_PER_KEY):
         key = key << _SYMBOL_BITS | padded[shift : shift + size]
     order, rank = np.empty(size, np.int64), np.zeros(size + 1, np.int64)
     slots, suffixes, span = np.arange(size), np.arange(size), _SYMBOLS_PER_KEY
     while len(slots):
-        by_key = np.argsort(key)
+        by_key = key.argsort()
         suffixes, opens = suffixes[by_key], run_starts(key[by_key])
         order[slots] = suffixes
         rank[suffixes] = np.maximum.accumulate(slots * opens) + 1
-        tied = np.flatnonzero(~(opens & np.append(opens[1:], True)))
+        opens[:-1] &= opens[1:]
+        tied = (~opens).nonzero()[0]
         slots, suffixes = slots[tied], suffixes[tied]
-        key = rank[suffixes] * (size + 1) + rank[np.minimum(suffixes + span, size)]
+        key = rank[suffixes] * (size + 1) + rank.take(suffixes + span, mode="clip")
         span *= 2
     return order
 
 
-def transform(strings: Sequence[bytes]) -> Transform:
-    """The transform of one shard."""
-    symbols = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8).astype(np.uint16) + 1
-    symbols[np.cumsum([len(string) + 1 for string in strings]) - 1] = END
+def transform(strings: Sequence[bytes], families: Sequence[int]) -> Transform:
+    """The transform of one shard.
+
+    Only strings of one family need to be compared. Families are therefore written in different alphabets as far as
+    these last, which parts their suffixes at the first symbol instead of after several.
+    """
+    sizes = [len(string) + 1 for string in strings]
+    alphabets = np.repeat((np.asarray(families) % ALPHABETS * 256 + 1).astype(np.uint16), sizes)
+    symbols = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8) + alphabets
+    symbols[np.cumsum(sizes) - 1] = END
     positions = _suffix_array(symbols)
     return Transform(symbols[positions - 1], positions)
 
@@ -82,55 +91,57 @@ def merge(shards: Sequence[Transform], depth: int) -> tuple[np.ndarray, np.ndarr
     """
     preceding = np.concatenate([shard.preceding for shard in shards])
     longer, leading = _one_symbol_longer(shards)
-    interleave, active = np.argsort(leading, kind="stable"), np.arange(len(preceding))
-    opens = run_starts(leading[interleave]) | (leading[interleave] == END)
+    interleave, places = leading.argsort(kind="stable"), np.arange(len(preceding), dtype=np.int32)
+    leading = leading[interleave]
+    opens = run_starts(leading) | (leading == END)
     common = np.where(opens, 0, depth)
-    block = np.empty_like(interleave)
-    block[interleave] = np.maximum.accumulate(active * opens)
+    block, rows, blocks = np.empty_like(places), interleave, np.maximum.accumulate(places * opens)
+    block[interleave] = blocks
     for shared in range(1, depth):
-        rows = interleave[active]
-        symbols = preceding[rows]
-        rows = rows[np.argsort(symbols, kind="stable")[np.count_nonzero(symbols == END) :]]
-        if not len(rows):
+        symbols = preceding.take(rows)
+        by_symbol = symbols.argsort(kind="stable")[len(rows) - np.count_nonzero(symbols) :]
+        if not len(by_symbol):
             break
-        extended = longer[rows]
-        home, index = block[extended], np.arange(len(rows))
-        opens, splits = run_starts(home), run_starts(block[rows])
-        first = np.maximum.accumulate(index * opens)
-        slots = home + index - first
-        borders = np.flatnonzero(splits & ~opens)
-        interleave[slots] = extended
-        common[slots[borders]] = shared
-        block[extended] = np.maximum.accumulate(slots * (opens | splits))
-        was_split = np.zeros(len(rows), bool)
-        was_split[first[borders]] = True
-        active = slots[was_split[first]]
+        rows, index = longer.take(rows.take(by_symbol)), places[: len(by_symbol)]
+        home = block.take(rows)
+        borders = (run_starts(blocks.take(by_symbol)) & ~(opens := run_starts(home))).nonzero()[0]
+        slots = home + index - np.maximum.accumulate(index * opens)
+        common[slots.take(borders)] = shared
+        opens[borders] = True
+        was_split = np.zeros(len(places), bool)
+        was_split[home.take(borders)] = True
+        moved = was_split.take(home).nonzero()[0]
+        rows, slots = rows.take(moved), slots.take(moved)
+        interleave[slots] = rows
+        block[rows] = blocks = np.maximum.accumulate(slots * opens.take(moved))
     return interleave, common
 
 
 def repeated_windows(
-    strings: Sequence[bytes], copies: Sequence[int], window: int, shard_bytes: int
+    strings: Sequence[bytes], families: Sequence[int], copies: Sequence[int], window: int, shard_bytes: int
 ) -> list[tuple[int, int, int]]:
     """Each run of ``window``-byte strings that start twice or more: the string's index, first start and count.
 
-    ``strings[i]`` stands for ``copies[i]`` occurrences. A repeated interval is a stretch of the merged order
-    whose common prefixes reach ``window`` and whose rows stand for more than one occurrence.
+    Strings that can share a window have the same family, and ``strings[i]`` stands for ``copies[i]`` occurrences.
+    A repeated interval is a stretch of the merged order whose common prefixes reach ``window`` and whose rows
+    stand for more than one occurrence.
     """
     count = min(len(strings), -(-sum(map(len, strings)) // shard_bytes))
     dealt = [range(shard, len(strings), count) for shard in range(count)]
-    shards = [transform([strings[index] for index in members]) for members in dealt]
+    shards = [transform(strings[shard::count], families[shard::count]) for shard in range(count)]
     interleave, common = merge(shards, window)
 
     owners = np.concatenate(dealt)
     sizes = np.array([len(string) + 1 for string in strings])[owners]
-    ends, owner = np.cumsum(sizes), np.repeat(np.arange(len(owners)), sizes)
+    ends = np.cumsum(sizes)
     offsets = np.cumsum([0, *(len(shard.positions) for shard in shards)])
     positions = np.concatenate([shard.positions + offset for shard, offset in zip(shards, offsets)])[interleave]
-    interval = np.cumsum(common < window)
-    repeated = np.zeros(len(positions), bool)
-    repeated[positions] = np.bincount(interval, np.asarray(copies)[owners][owner[positions]])[interval] > 1
-    repeated &= np.arange(len(positions)) + window < ends[owner]
+    repeated = np.repeat(np.asarray(copies)[owners] > 1, sizes)
+    continued = np.flatnonzero(common == window)
+    repeated[positions[continued]] = repeated[positions[continued - 1]] = True
+    repeated &= np.arange(window, len(positions) + window) < np.repeat(ends, sizes)
 
     firsts, stops = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-    starts = firsts - (ends - sizes)[owner[firsts]]
-    return list(zip(owners[owner[firsts]].tolist(), starts.tolist(), (stops - firsts).tolist()))
+    owner = np.searchsorted(ends, firsts, side="right")
+    starts = firsts - (ends - sizes)[owner]
+    return list(zip(owners[owner].tolist(), starts.tolist(), (stops - firsts).tolist()))

@@ -63,7 +63,7 @@ def annotate(rows: DataFrame, describe: Callable[..., tuple], schema: str, *inpu
     arrow_type = to_arrow_type(fields)
 
     def describe_batch(*columns: pa.Array) -> pa.Array:
-        described = (describe(*(value.as_py() for value in row)) for row in zip(*columns))
+        described = (describe(*row) for row in _rows_of(columns))
         parts = [pa.array(part, arrow_type) for part in in_lists(described, _ROWS_AT_ONCE)]
         return pa.concat_arrays(parts) if parts else pa.array([], arrow_type)
 
@@ -78,11 +78,23 @@ def in_lists(items: Iterator, size: int) -> Iterator[list]:
         yield part
 
 
+def _python_values(column: pa.Array) -> list:
+    """Going through numpy is many times faster than ``to_pylist``, but would turn whole numbers with nulls to floats."""
+    if pa.types.is_integer(column.type) and column.null_count:
+        return column.to_pylist()
+    values = column.to_numpy(zero_copy_only=False).tolist()
+    return [value if value is None else value.tolist() for value in values] if pa.types.is_list(column.type) else values
+
+
+def _rows_of(columns: Sequence[pa.Array]) -> Iterator[tuple]:
+    for start in range(0, len(columns[0]), _ROWS_AT_ONCE):
+        yield from zip(*(_python_values(column.slice(start, _ROWS_AT_ONCE)) for column in columns))
+
+
 def rows_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of Arrow batches as tuples, converted a few at a time."""
     for batch in batches:
-        for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
-            yield from zip(*(column.to_pylist() for column in batch.slice(start, _ROWS_AT_ONCE).columns))
+        yield from _rows_of(batch.columns)
 
 
 def batch_of(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:

@@ -140,8 +140,8 @@ def _buckets(fragments: Iterator[tuple], bucket_bytes: int) -> Iterator[list[tup
 
 def _merge_buckets(fragments: Iterator[tuple], search: Search) -> Iterator[tuple]:
     for bucket in _buckets(fragments, search.bucket_bytes):
-        _, highs, lows, strings, copies = zip(*bucket)
-        for index, first, count in bwt.repeated_windows(strings, copies, search.window, search.shard_bytes):
+        anchors, highs, lows, strings, copies = zip(*bucket)
+        for index, first, count in bwt.repeated_windows(strings, anchors, copies, search.window, search.shard_bytes):
             yield highs[index], lows[index], first, count
 
 
