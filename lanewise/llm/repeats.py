@@ -35,19 +35,22 @@ from lanewise.llm.corpus import (
     map_rows,
     rows_in,
     run_starts,
+    shuffles_freed,
     text_bytes,
     with_row_key,
     with_text,
 )
-from lanewise.plans.joins import join_lookup
+from lanewise.plans.joins import join_lookup, salted_join
 from lanewise.plans.workspace import Stored, materialize
 
 _WORD_BYTES = 8
 _CHUNK_WINDOWS, _RUN_WINDOWS = 1 << 14, 256
 _POSITION_MASK, _MULTIPLIER = np.uint64((1 << 16) - 1), np.uint64(0x9E3779B97F4A7C15)
 _RUNS = "_high long, _low long, first int, count int, anchor long, occurrences long"
-_FRAGMENTS = "parent_high long, parent_low long, offset int, _high long, _low long, anchor long, data binary, copies long"
-_RANGES = "_high long, _low long, first int, count int"
+_FRAGMENTS = (
+    "parent_high long, parent_low long, offset int, _high long, _low long, anchor long, data binary, copies long"
+)
+_RANGES = "_high long, _low long, first int, stop int"
 _REMOVAL = "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -142,7 +145,7 @@ def _merge_buckets(fragments: Iterator[tuple], search: Search) -> Iterator[tuple
     for bucket in _buckets(fragments, search.bucket_bytes):
         anchors, highs, lows, strings, copies = zip(*bucket)
         for index, first, count in bwt.repeated_windows(strings, anchors, copies, search.window, search.shard_bytes):
-            yield highs[index], lows[index], first, count
+            yield highs[index], lows[index], first, first + count
 
 
 def _shared_fragments(texts: DataFrame, window: int, length: int) -> Stored:
@@ -152,60 +155,69 @@ def _shared_fragments(texts: DataFrame, window: int, length: int) -> Stored:
     shared = materialize(
         runs.frame.groupBy("anchor").agg(F.sum("occurrences").alias("total")).where("total > 1").select("anchor")
     )
-    wanted = materialize(
-        join_lookup(runs.frame, shared, ["anchor"], "left_semi")
+    wanted = (
+        salted_join(runs.frame, shared.frame, ["anchor"], "left_semi")
         .groupBy(*ROW_KEY)
         .agg(F.collect_set(F.struct("first", "count", "anchor")).alias("runs"))
     )
+    located = texts.join(wanted, list(ROW_KEY))
+    fragments = materialize(map_rows(located, partial(_cut_fragments, window=window), _FRAGMENTS, 8192))
     runs.discard()
     shared.discard()
-    located = join_lookup(texts, wanted, ROW_KEY).select(*texts.columns, "runs")
-    fragments = materialize(map_rows(located, partial(_cut_fragments, window=window), _FRAGMENTS, 8192))
-    wanted.discard()
     return fragments
 
 
+def _coalesced(ranges: DataFrame) -> DataFrame:
+    """Each text's disjoint ranges as one array ``_ranges``. Where one stops and the next begins, both edges go."""
+    edges = ranges.groupBy(*ROW_KEY).agg(F.collect_set("first").alias("firsts"), F.collect_set("stop").alias("stops"))
+    first = F.array_sort(F.array_except("firsts", "stops")).alias("first")
+    stop = F.array_sort(F.array_except("stops", "firsts")).alias("stop")
+    return edges.select(*ROW_KEY, F.arrays_zip(first, stop).alias("_ranges"))
+
+
 def _repeated_ranges(texts: DataFrame, search: Search, anchor_lengths: Sequence[int]) -> DataFrame:
-    """The ``first`` and ``count`` of repeated windows in rows of ``ROW_KEY``, ``data`` and ``copies``."""
+    """The ``_ranges`` of starts of repeated windows in rows of ``ROW_KEY``, ``data`` and ``copies`` that have any."""
     length, *longer = anchor_lengths
     fragments = _shared_fragments(texts, search.window, length)
     distinct = materialize(fragments.frame.groupBy("anchor", *ROW_KEY, "data").agg(F.sum("copies").alias("copies")))
-    crowded = materialize(distinct.frame.groupBy("anchor").count().where(F.col("count") > search.crowd).drop("count"))
-    split_up = bool(longer and crowded.rows)
+    sizes = distinct.frame.groupBy("anchor").count()
+    crowded = materialize(sizes.where(F.col("count") > search.crowd).drop("count")) if longer else None
+    split_up = crowded is not None and crowded.rows > 0
 
     calm = join_lookup(distinct.frame, crowded, ["anchor"], "left_anti") if split_up else distinct.frame
     ordered = calm.repartition("anchor").sortWithinPartitions("anchor")
     found = map_rows(ordered, partial(_merge_buckets, search=search), _RANGES, 8192)
     if split_up:
         crowds = join_lookup(distinct.frame, crowded, ["anchor"], "left_semi").drop("anchor")
-        found = found.union(_repeated_ranges(crowds, search, longer))
-    ranges = materialize(found)
+        found = found.union(_repeated_ranges(crowds, search, longer).select(*ROW_KEY, F.inline("_ranges")))
+    in_fragments = materialize(found)
     distinct.discard()
     places = fragments.frame.select(*ROW_KEY, "parent_high", "parent_low", "offset")
-    return join_lookup(places, ranges, ROW_KEY).selectExpr(
-        "parent_high AS _high", "parent_low AS _low", "offset + first AS first", "count"
+    in_texts = salted_join(places, in_fragments.frame, ROW_KEY).selectExpr(
+        "parent_high AS _high", "parent_low AS _low", "offset + first AS first", "offset + stop AS stop"
     )
+    ranges = materialize(_coalesced(in_texts))
+    fragments.discard()
+    in_fragments.discard()
+    return ranges.frame
 
 
 def _with_ranges(docs: DataFrame, search: Search) -> DataFrame:
     """Add ``_ranges``, each document's runs of repeated windows. It is null if there are none."""
     keyed = with_row_key(docs.drop("_ranges"))
     texts = keyed.select(*ROW_KEY, text_bytes().alias("data"), F.lit(1).cast("long").alias("copies"))
-    ranges = materialize(
-        _repeated_ranges(texts, search, search.anchor_lengths)
-        .groupBy(*ROW_KEY)
-        .agg(F.collect_set(F.struct("first", "count")).alias("_ranges"))
-    )
-    return join_lookup(keyed, ranges, ROW_KEY, "left").drop(*ROW_KEY)
+    with shuffles_freed(docs.sparkSession):
+        ranges = _repeated_ranges(texts, search, search.anchor_lengths)
+    return keyed.join(ranges, list(ROW_KEY), "left").drop(*ROW_KEY)
 
 
 def _spans_and_rest(data: bytes, ranges: list[dict] | None, window: int) -> tuple[list[tuple[int, int]], list[bytes]]:
     """The maximal spans that the repeated windows cover, and the bytes around them."""
     edges = [0]
-    for first, count in sorted((item["first"], item["count"]) for item in ranges or ()):
+    for first, stop in map(itemgetter("first", "stop"), ranges or ()):
         if len(edges) == 1 or first > edges[-1]:
             edges += [first, first]
-        edges[-1] = max(edges[-1], first + count + window - 1)
+        edges[-1] = stop + window - 1
     rest = [data[start:end] for start, end in zip(edges[::2], [*edges[1::2], len(data)])]
     return list(zip(edges[1::2], edges[2::2])), rest
 
