@@ -11,6 +11,8 @@ texts' paragraph counts, with a standard error of at most 0.09.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ _EQUALITY_DIGITS, _SIGN_DIGITS = EQUALITY_BITS // 4, SIGN_BITS // 4
 _SIGNS_PER_WORD = 32
 
 
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however many lanes refer to it."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def paragraphs(text: Column) -> Column:
     """The non-empty lines of a text, exactly as they are written. Null has none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), "\n"), "")
@@ -83,12 +90,13 @@ def to_hex(vector: Column) -> Column:
 def from_hex(digits: Column) -> Column:
     """The inverse of :func:`to_hex`."""
 
-    def lane_value(lane: Column) -> Column:
+    def lane_value(text: Column, lane: Column) -> Column:
         sign_start = EQUALITY_LANES * _EQUALITY_DIGITS + (lane - EQUALITY_LANES) * _SIGN_DIGITS
-        equality = _hex_number(digits, lane * _EQUALITY_DIGITS, _EQUALITY_DIGITS)
-        return F.when(lane < EQUALITY_LANES, equality).otherwise(_hex_number(digits, sign_start, _SIGN_DIGITS))
+        equality = _hex_number(text, lane * _EQUALITY_DIGITS, _EQUALITY_DIGITS)
+        return F.when(lane < EQUALITY_LANES, equality).otherwise(_hex_number(text, sign_start, _SIGN_DIGITS))
 
-    return F.transform(F.sequence(F.lit(0), F.lit(LANES - 1)), lane_value)
+    lanes = F.sequence(F.lit(0), F.lit(LANES - 1))
+    return _with_value(digits, lambda text: F.transform(lanes, lambda lane: lane_value(text, lane)))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -99,14 +107,20 @@ def likeness(one: Column, other: Column) -> Column:
     half = 1 << SIGN_BITS - 1
 
     def signed(vector: Column) -> Column:
-        return F.transform(F.slice(vector, EQUALITY_LANES + 1, SIGN_LANES), lambda value: (value + half) % (2 * half) - half)
+        lanes = F.slice(vector, EQUALITY_LANES + 1, SIGN_LANES)
+        return F.transform(lanes, lambda value: (value + half) % (2 * half) - half)
 
     def dot(left: Column, right: Column) -> Column:
         return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, item: total + item)
 
-    left, right = signed(one), signed(other)
-    cosine = F.try_divide(dot(left, right), F.sqrt(dot(left, left) * dot(right, right)))
-    return F.when(one == other, 1.0).otherwise(F.least(F.greatest(cosine, F.lit(0.0)), F.lit(1.0)))
+    def cosine(pair: Column) -> Column:
+        value = F.try_divide(dot(pair[0], pair[1]), F.sqrt(dot(pair[0], pair[0]) * dot(pair[1], pair[1])))
+        return F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0))
+
+    def compare(pair: Column) -> Column:
+        return F.when(pair[0] == pair[1], 1.0).otherwise(_with_value(F.transform(pair, signed), cosine))
+
+    return _with_value(F.array(one, other), compare)
 
 
 def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
