@@ -38,7 +38,9 @@ def traffic_impact(accidents: DataFrame, pings: DataFrame, km: float = 0.2, minu
     events = earliest.reshaped(earliest.frame.select(*SITE).distinct())
     totals = {"pings": ("sum", F.lit(1)), "speeds": ("sum", F.col("speed"))}
     per_car = (
-        join_nearby_blocks(tracks, events, km, (0, minutes * MINUTE), ["car_id"], {**totals, "stopped": ("max", is_stopped())})
+        join_nearby_blocks(
+            tracks, events, km, (0, minutes * MINUTE), ["car_id"], {**totals, "stopped": ("max", is_stopped())}
+        )
         .groupBy(*SITE, "car_id")
         .agg(F.sum("pings").alias("pings"), F.sum("speeds").alias("speeds"), F.bool_or("stopped").alias("stopped"))
     )

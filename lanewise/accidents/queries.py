@@ -31,7 +31,9 @@ def enriched_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def accident_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered CSV files into the accidents table and return its main columns as stored."""
     target = loading.accidents_table(new_folder(spark, "accidents"))
-    stored = loading.load_deliveries(read_table(spark, data_dir, "accident_files"), target, new_folder(spark, "headerless"))
+    stored = loading.load_deliveries(
+        read_table(spark, data_dir, "accident_files"), target, new_folder(spark, "headerless")
+    )
     return stored.select("accident_id", "start_time", "city", "county", "state", "weather_condition", *ADDED_COLUMNS)
 
 

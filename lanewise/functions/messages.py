@@ -62,11 +62,10 @@ def coordinate_text(parsed: str, document: str, key: str) -> Column:
             string(exact) || if(contains(string(exact), '.') OR NOT contains({value}, '.'), '', '.0')
         WHEN {value} RLIKE r'^-?\d[\d.E-]*$' THEN {plain_decimal_sql(value)} END"""
     is_quoted = f"""contains({document}, '"' || {value} || '"')"""
+    is_text = f"{is_quoted} AND ascii({value}) NOT IN (ascii('t'), ascii('f'), ascii('{{'), ascii('['))"
+    exact = f"try_variant_get(try_parse_json({document}), '$.{key}')"
     # The lambda keeps the rare case out of the generated code, which would grow too large to be compiled.
-    return F.expr(
-        f"""if({is_quoted} AND ascii({value}) NOT IN (ascii('t'), ascii('f'), ascii('{{'), ascii('[')) OR {value} IS NULL, {value},
-               transform(array(try_variant_get(try_parse_json({document}), '$.{key}')), exact -> {checked})[0])"""
-    )
+    return F.expr(f"if({is_text} OR {value} IS NULL, {value}, transform(array({exact}), exact -> {checked})[0])")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

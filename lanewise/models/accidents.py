@@ -115,14 +115,18 @@ def daily_forecast(accidents: DataFrame) -> DataFrame:
     test_start = date.fromisoformat(counts.metrics["last"]) - timedelta(FORECAST_DAYS - 1)
     training = counts.frame.where(F.col("date") < F.lit(test_start))
     last_past = f"least(date_add(date, {QUIET_DAYS}), DATE '{test_start - timedelta(1)}')"
-    recorded = training.selectExpr(f"explode(sequence(date, {last_past})) AS day", "if(day = date, actual, 0) AS actual")
+    recorded = training.selectExpr(
+        f"explode(sequence(date, {last_past})) AS day", "if(day = date, actual, 0) AS actual"
+    )
     # A sliver of an accident per day keeps the fit finite for a weekday that never had one.
     past = materialize(recorded.groupBy(F.col("day").alias("date")).agg((F.sum("actual") + 1e-3).alias("label")))
     if not past.rows:
         return nothing
     model = GeneralizedLinearRegression(family="poisson", regParam=RIDGE_DAYS / past.rows**2, tol=1e-4)
     future = accidents.sparkSession.range(FORECAST_DAYS).selectExpr(f"date_add(DATE '{test_start}', int(id)) AS date")
-    predicted = model.fit(_with_calendar_features(past.frame, test_start)).transform(_with_calendar_features(future, test_start))
+    predicted = model.fit(_with_calendar_features(past.frame, test_start)).transform(
+        _with_calendar_features(future, test_start)
+    )
     curve = predicted.agg(F.collect_list(F.struct("date", "prediction")))
     shares = training.groupBy("state").agg((F.sum("actual") / training.agg(F.sum("actual")).scalar()).alias("share"))
     forecasts = shares.withColumn("curve", curve.scalar()).selectExpr("state", "share", "inline(curve)")

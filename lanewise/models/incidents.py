@@ -51,10 +51,15 @@ def with_normal_traffic(periods: DataFrame) -> DataFrame:
     """
     hourly = periods.withColumn("hour", F.pmod(F.floor(F.col("period") / (HOUR // PERIOD)), F.lit(24)))
     days = F.count_distinct(F.floor(F.col("period") / (DAY // PERIOD)))
-    by_hour = _medians(hourly, ["road_id", "hour"], days, MIN_HISTORY_DAYS).toDF("road_id", "hour", "hour_speed", "hour_crawl")
+    by_hour = _medians(hourly, ["road_id", "hour"], days, MIN_HISTORY_DAYS).toDF(
+        "road_id", "hour", "hour_speed", "hour_crawl"
+    )
     overall = hourly.join(_medians(periods, ["road_id"], F.count("*"), MIN_HISTORY_PERIODS), "road_id")
     return overall.join(by_hour, ["road_id", "hour"], "left").withColumns(
-        {"normal_speed": F.least("normal_speed", "hour_speed"), "normal_crawl_seconds": F.greatest("normal_crawl_seconds", "hour_crawl")}
+        {
+            "normal_speed": F.least("normal_speed", "hour_speed"),
+            "normal_crawl_seconds": F.greatest("normal_crawl_seconds", "hour_crawl"),
+        }
     )
 
 

@@ -23,13 +23,15 @@ _BOUNDS = [f"{bound}_{axis}" for axis in "xyz" for bound in ("min", "max")]
 def linked_members(points: DataFrame, km: float, gap: int) -> DataFrame:
     """``member`` and ``component`` for the members whose points are at most ``km`` and ``gap`` microseconds apart.
 
-    Points have ``latitude``, ``longitude``, ``micros`` and the text ``member``; one that links to nothing may be absent.
+    Points have ``latitude``, ``longitude``, ``micros`` and the text ``member``; one without links may be absent.
     They are put into cells of space and time so small that all points in one are linked. The graph thus needs one
     edge from each point to its cell, not one per pair, and one edge between two cells.
     """
     in_space = [f"{value} AS {axis}" for axis, value in zip("xyz", space_coordinates("latitude", "longitude"))]
     cube = {f"cube_{axis}": F.expr(f"floor({axis} / {km / CUBES_PER_LINK}D)") for axis in "xyz"}
-    placed = points.selectExpr("member", *POINT, *in_space).withColumns({**cube, "period": interval_number("micros", gap)})
+    placed = points.selectExpr("member", *POINT, *in_space).withColumns(
+        {**cube, "period": interval_number("micros", gap)}
+    )
     cells = materialize(
         placed.groupBy(*_CELL).agg(
             F.count("*").alias("points"),
@@ -62,7 +64,8 @@ def _linked_cells(cells: Stored, points: DataFrame, km: float, gap: int) -> Data
     last = [f"last.{name} AS {site}" for name, site in zip(POINT, SITE)]
     earlier = cells.frame.selectExpr(*[f"{name} AS other_{name}" for name in (*_CELL, *_BOUNDS)], *last)
     later, reach = cells.frame.select(*_CELL, *_BOUNDS, "first.*"), f"{km * (1 + 1e-9)}D"
-    follows = f"struct({', '.join(reversed(_CELL))}) > struct({', '.join(f'other_{n} AS {n}' for n in reversed(_CELL))})"
+    by_time = _CELL[::-1]
+    follows = f"struct({', '.join(by_time)}) > struct({', '.join(f'other_{name} AS {name}' for name in by_time)})"
     neighbours = materialize(
         join_nearby(later, cells.reshaped(earlier), 3 * km, (-gap, gap))
         .where(f"{follows} AND {_box_gap('min_', 'max_', 'other_')} <= {reach}")

@@ -107,7 +107,8 @@ def join_nearby_blocks(
     partly, wholly, in_time = f"distance_km - _radius <= {km}D", f"distance_km + _radius <= {km}D", "true"
     if delay is not None:
         in_time = f"micros - site_micros BETWEEN {delay[0]}L AND {delay[1]}L"
-        partly, wholly = f"{partly} AND _last - site_micros >= {delay[0]}L", f"{wholly} AND {in_time} AND _last - site_micros <= {delay[1]}L"
+        partly += f" AND _last - site_micros >= {delay[0]}L"
+        wholly += f" AND {in_time} AND _last - site_micros <= {delay[1]}L"
     if "one_by_one" in sites.frame.columns:
         wholly += " AND NOT one_by_one"
     on_edge = nearby.where(f"{partly} AND NOT ({wholly})").select("_block", *sites.frame.columns)

@@ -116,7 +116,9 @@ def with_place(rows: DataFrame, keys: Sequence[str], name: str, ties: Sequence[s
     """Number each key's rows from 0 by ``micros`` and then ``ties``, a slice at a time. Reads ``rows`` twice."""
     sliced = rows.withColumn("_slice", interval_number("micros", SLICE))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sliced.groupBy(*keys, "_slice").count().select(*keys, "_slice", F.sum("count").over(before).alias("_before"))
+    offsets = sliced.groupBy(*keys, "_slice").count().select(
+        *keys, "_slice", F.sum("count").over(before).alias("_before")
+    )
     in_slice = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy("micros", *ties))
     place = (F.coalesce("_before", F.lit(0)) + in_slice - 1).cast("int")
     return sliced.join(offsets, [*keys, "_slice"]).withColumn(name, place).drop("_slice", "_before")

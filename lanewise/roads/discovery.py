@@ -20,7 +20,9 @@ MIN_PINGS, MIN_CARS = 10, 3
 
 def stray_pings(pings: DataFrame, segments: DataFrame) -> DataFrame:
     """The first ping of each car and time, if it is moving, not at (0, 0) and on no listed road."""
-    once = first_per_group(timed(located(pings)).select("ping_id", "car_id", "ts", *POSITION, "speed"), ["car_id", "ts"], ["ping_id"])
+    once = first_per_group(
+        timed(located(pings)).select("ping_id", "car_id", "ts", *POSITION, "speed"), ["car_id", "ts"], ["ping_id"]
+    )
     moving = materialize(once.where(is_moving()).where("latitude != 0 OR longitude != 0")).frame
     on_road = with_nearby_lines(moving.select("ping_id", *POSITION), segments, ON_ROAD_METRES).select("ping_id")
     return moving.join(on_road, "ping_id", "left_anti")

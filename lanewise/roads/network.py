@@ -45,7 +45,9 @@ def junction_key(lat: str, lon: str) -> Column:
 
 def junction_position(key: str) -> list[Column]:
     """The ``latitude`` and ``longitude`` in a :func:`junction_key`."""
-    return [F.expr(f"double(split({key}, ' ')[{place}]) AS {axis}") for place, axis in ((2, "latitude"), (3, "longitude"))]
+    return [
+        F.expr(f"double(split({key}, ' ')[{place}]) AS {axis}") for place, axis in ((2, "latitude"), (3, "longitude"))
+    ]
 
 
 def road_links(segments: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import heapq
 import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import pyarrow as pa
@@ -26,6 +26,7 @@ from lanewise.plans.workspace import materialize
 
 FIRST_CUBE_KM, CUBE_GROWTH = 16.0, 8
 SEARCHES_PER_TASK = 500
+_EXIT = ["at", "next", "cost", "road_id", "degree"]
 _SEARCH = ["sources", "targets", "limit", "direct_closed"]
 
 # The searches travel with their tasks, so executors need no installed copy of this package.
@@ -58,27 +59,33 @@ def _steps(exits: dict, whole: set, sources: Sequence, targets: Sequence, limit:
         if node not in whole:
             return
         for neighbour, step, road_id in exits[node]:
-            if neighbour not in came_from and cost + step <= limit and not (closed and not previous and neighbour in targets):
+            is_closed = closed and not previous and neighbour in targets
+            if neighbour not in came_from and cost + step <= limit and not is_closed:
                 heapq.heappush(queue, (cost + step, neighbour, node, road_id))
         yield None
     yield _Outcome(None, None, len(came_from))
 
 
-def _search(exits: dict, whole: set, sources: Sequence, targets: Sequence, limit: float, closed: bool) -> _Outcome | None:
+def _search(
+    exits: dict, whole: set, sources: Sequence, targets: Sequence, limit: float, closed: bool
+) -> _Outcome | None:
     """Search from both ends in turn, so that a dead end is recognised from its small side."""
-    ends = {False: _steps(exits, whole, sources, targets, limit, closed), True: _steps(exits, whole, targets, sources, limit, closed)}
+    ends = {
+        False: _steps(exits, whole, sources, targets, limit, closed),
+        True: _steps(exits, whole, targets, sources, limit, closed),
+    }
     while ends:
         for backwards, steps in list(ends.items()):
             if (outcome := next(steps, False)) is False:
                 del ends[backwards]
             elif outcome is not None:
-                return _Outcome(outcome.cost, outcome.road_ids[::-1], None) if backwards and outcome.road_ids else outcome
+                return replace(outcome, road_ids=outcome.road_ids[::-1]) if backwards and outcome.road_ids else outcome
     return None
 
 
 def _search_cube(searches: pa.Table, links: pa.Table) -> pa.Table:
     exits, degrees = defaultdict(list), {}
-    for node, neighbour, cost, road_id, degree in zip(*(links[name].to_pylist() for name in ("at", "next", "cost", "road_id", "degree"))):
+    for node, neighbour, cost, road_id, degree in zip(*(links[name].to_pylist() for name in _EXIT)):
         exits[node].append((neighbour, cost, road_id))
         degrees[node] = degree
     whole = {node for node, degree in degrees.items() if len(exits[node]) == degree}
@@ -108,17 +115,23 @@ def best_ways(searches: DataFrame, links: DataFrame, first_cube_km: float = FIRS
     exits = materialize(exits.select("*", "best.*").drop("best")).frame
     exits = join_lookup(exits, materialize(exits.groupBy("at").agg(F.count("*").alias("degree"))), ["at"])
     # A link goes to the cubes around either of its ends, so the far end of a very long one is complete too.
-    ends = exits.selectExpr("at", "next", "cost", "road_id", "degree", "stack(2, lat, lon, far_lat, far_lon) AS (lat, lon)")
+    ends = exits.selectExpr(*_EXIT, "stack(2, lat, lon, far_lat, far_lon) AS (lat, lon)")
     pending, side_km, answers = materialize(searches).frame, first_cube_km, []
     schema = StructType([*pending.schema, *StructType.fromDDL("cost double, road_ids array<bigint>, reached bigint")])
     is_open = F.expr("cost IS NULL AND reached IS NULL")
     while True:
         cubed = with_cube(pending, "latitude", "longitude", side_km)
         tasks = materialize(cubed.groupBy("_cube").agg(F.expr(f"ceil(count(*) / {SEARCHES_PER_TASK}) AS _tasks")))
-        spread = join_lookup(cubed, tasks, ["_cube"]).withColumn("_salt", F.pmod(F.xxhash64("sources", "targets"), "_tasks"))
+        spread = join_lookup(cubed, tasks, ["_cube"]).withColumn(
+            "_salt", F.pmod(F.xxhash64("sources", "targets"), "_tasks")
+        )
         around = with_cubes_in_reach(ends, "lat", "lon", side_km / 2, side_km).drop("lat", "lon")
-        copies = join_lookup(around, tasks, ["_cube"]).distinct().withColumn("_salt", F.explode(F.expr("sequence(0L, _tasks - 1)")))
-        grouped = spread.drop("_tasks").groupBy("_cube", "_salt").cogroup(copies.toDF(*copies.columns).groupBy("_cube", "_salt"))
+        copies = join_lookup(around, tasks, ["_cube"]).distinct().withColumn(
+            "_salt", F.explode(F.expr("sequence(0L, _tasks - 1)"))
+        )
+        grouped = spread.drop("_tasks").groupBy("_cube", "_salt").cogroup(
+            copies.toDF(*copies.columns).groupBy("_cube", "_salt")
+        )
         found = materialize(grouped.applyInArrow(_search_cube, schema), open=F.count_if(is_open))
         answers.append(found.frame.where(~is_open))
         if not found.metrics["open"]:

@@ -126,13 +126,16 @@ MISSING_ROAD_DISCOVERY = f"""
         FROM ({TRACKS}) JOIN ({PING_LINE_MATCH}) USING (ping_id)
         WHERE NOT on_road AND speed > 0 AND speed <= 250 AND (y <> 0 OR x <> 0)),
     links AS MATERIALIZED (
-        SELECT a.ping_id AS one, b.ping_id AS other FROM strays a JOIN strays b ON a.y BETWEEN b.y - 0.001 AND b.y + 0.001
+        SELECT a.ping_id AS one, b.ping_id AS other
+        FROM strays a JOIN strays b ON a.y BETWEEN b.y - 0.001 AND b.y + 0.001
         WHERE {km("a.y", "a.x", "b.y", "b.x")} <= 0.05),
     reach(stretch_id, ping_id) AS (
         SELECT one, one FROM links GROUP BY one HAVING min(other) = one
         UNION SELECT stretch_id, other FROM reach JOIN links ON ping_id = one),
     members AS (SELECT ping_id, min(stretch_id) AS stretch_id FROM reach GROUP BY ping_id)
-    SELECT stretch_id, first.y + 0 AS lat, first.x + 0 AS lon, max({km("first.y", "first.x", "p.y", "p.x")}) AS reach_km,
-           count(*) AS pings, count(DISTINCT p.car_id) AS cars, count(DISTINCT p.ts::DATE) AS days, avg(p.speed) AS avg_speed
+    SELECT stretch_id, first.y + 0 AS lat, first.x + 0 AS lon,
+           max({km("first.y", "first.x", "p.y", "p.x")}) AS reach_km,
+           count(*) AS pings, count(DISTINCT p.car_id) AS cars, count(DISTINCT p.ts::DATE) AS days,
+           avg(p.speed) AS avg_speed
     FROM members JOIN strays p USING (ping_id) JOIN strays first ON first.ping_id = stretch_id
     GROUP BY stretch_id, first.y, first.x HAVING pings >= 10 AND cars >= 3"""

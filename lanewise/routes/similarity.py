@@ -30,7 +30,9 @@ def _band_keys(shapes: DataFrame) -> DataFrame:
     least = [F.expr(f"min(xxhash64(cell, band, {place}))") for place in range(HASHES_PER_BAND)]
     bands = hashes.groupBy("footprint", "size", "band").agg(F.xxhash64("band", *least).alias("bucket"))
     all_buckets = F.expr("array_sort(collect_list(struct(band, bucket))).bucket AS buckets")
-    return bands.groupBy("footprint", "size").agg(all_buckets).select("*", F.posexplode("buckets").alias("band", "bucket"))
+    return bands.groupBy("footprint", "size").agg(all_buckets).select(
+        "*", F.posexplode("buckets").alias("band", "bucket")
+    )
 
 
 def similar_routes(files: DataFrame, threshold: float = 0.7) -> DataFrame:

@@ -58,17 +58,19 @@ ALL_SIMILAR_ROUTES = f"""
            len(list_intersect(a.cells, b.cells)) / list_unique(a.cells || b.cells) AS similarity
     FROM routes a JOIN routes b ON a.file_name < b.file_name WHERE similarity >= 0.7"""
 
-_STEPS = f"""
-    SELECT file_name, seq, y, x, {km("y", "x", "lead(y) OVER route", "lead(x) OVER route")} AS km
-    FROM ({VALID_ROUTE_POINTS}) WINDOW route AS (PARTITION BY file_name ORDER BY seq) QUALIFY km IS NOT NULL"""
 ROUTE_OBSERVED_TIMES = f"""
-    WITH readings AS MATERIALIZED (FROM ({MATCHED}) WHERE ts IS NOT NULL AND speed BETWEEN 0 AND 250),
-    hourly AS (SELECT road_id, hour(ts) AS hour, avg(speed) AS at_hour FROM readings GROUP BY ALL HAVING count(*) >= 10),
-    overall AS (SELECT road_id, avg(speed) AS usual FROM readings GROUP BY ALL HAVING count(*) >= 10),
-    steps AS (
-        SELECT *, unnest(range(24)) AS hour FROM ({_STEPS})
-        LEFT JOIN (SELECT file_name, seq, road_id, speed_limit FROM ({with_nearest(_STEPS)})) USING (file_name, seq))
-    SELECT file_name, hour::INT AS hour, sum(km) AS distance_km,
-           sum(60 * km / greatest(coalesce(at_hour, usual, CASE WHEN speed_limit > 0 THEN speed_limit END, 50), 5)) AS minutes,
+    WITH readings AS MATERIALIZED ({MATCHED}), points AS MATERIALIZED ({VALID_ROUTE_POINTS}),
+    usable AS (SELECT road_id, hour(ts) AS hour, speed FROM readings WHERE ts IS NOT NULL AND speed BETWEEN 0 AND 250),
+    hourly AS (SELECT road_id, hour, avg(speed) AS at_hour FROM usable GROUP BY ALL HAVING count(*) >= 10),
+    overall AS (SELECT road_id, avg(speed) AS usual FROM usable GROUP BY ALL HAVING count(*) >= 10),
+    pairs AS (SELECT file_name, seq, y, x, lead(y) OVER route AS to_y, lead(x) OVER route AS to_x FROM points
+              WINDOW route AS (PARTITION BY file_name ORDER BY seq)),
+    steps AS MATERIALIZED (SELECT *, {km("y", "x", "to_y", "to_x")} AS km FROM pairs WHERE to_y IS NOT NULL),
+    on_roads AS MATERIALIZED ({with_nearest("FROM steps")}),
+    by_hour AS (SELECT file_name, steps.km, road_id, speed_limit, unnest(range(24)) AS hour
+                FROM steps LEFT JOIN on_roads USING (file_name, seq)),
+    timed AS (SELECT *, coalesce(at_hour, usual, CASE WHEN speed_limit > 0 THEN speed_limit END, 50) AS speed
+              FROM by_hour LEFT JOIN hourly USING (road_id, hour) LEFT JOIN overall USING (road_id))
+    SELECT file_name, hour::INT AS hour, sum(km) AS distance_km, sum(60 * km / greatest(speed, 5)) AS minutes,
            coalesce(sum(km) FILTER (usual IS NOT NULL), 0) AS observed_km
-    FROM steps LEFT JOIN hourly USING (road_id, hour) LEFT JOIN overall USING (road_id) GROUP BY file_name, hour"""
+    FROM timed GROUP BY file_name, hour"""

@@ -38,7 +38,9 @@ def _legs(files: DataFrame, index: SegmentIndex) -> Stored:
     """Each route's ``km`` per segment. A step counts for the segment of its first point; a window holds one file."""
     order = Window.partitionBy("file_name").orderBy("seq")
     steps = valid_route_points(files).withColumns({f"next_{axis}": F.lead(axis).over(order) for axis in POSITION})
-    measured = steps.select("file_name", "seq", *POSITION, distance_km(*POSITION, "next_latitude", "next_longitude").alias("km"))
+    measured = steps.select(
+        "file_name", "seq", *POSITION, distance_km(*POSITION, "next_latitude", "next_longitude").alias("km")
+    )
     stored = materialize(measured.where("km IS NOT NULL")).frame
     roads = index.nearest(stored, ["file_name", "seq"]).select("file_name", "seq", "road_id", "speed_limit")
     on_roads = stored.join(roads, ["file_name", "seq"], "left")
@@ -51,7 +53,9 @@ def observed_times(files: DataFrame, pings: DataFrame, segments: DataFrame) -> D
     A step takes its road's mean speed in that hour, else over all hours, else its limit.
     """
     index = SegmentIndex(segments)
-    legs, speeds = side_by_side(files.sparkSession, [lambda: _legs(files, index), lambda: _observed_speeds(match_pings(pings, index))])
+    legs, speeds = side_by_side(
+        files.sparkSession, [lambda: _legs(files, index), lambda: _observed_speeds(match_pings(pings, index))]
+    )
     by_hour = join_lookup(legs.frame, speeds, ["road_id"], "left").selectExpr(
         "*", "map_from_entries(hourly) AS by_hour", "explode(sequence(0, 23)) AS hour"
     )

@@ -31,7 +31,7 @@ class ChangeLog:
         return self._versions.is_committed(version)
 
     def runs(self, before: int | None = None) -> list[dict]:
-        """The ``folder``, ``rows`` and ``schema`` of each run, oldest first, as of the last version below ``before``."""
+        """The ``folder``, ``rows`` and ``schema`` of each run, oldest first, as of the version below ``before``."""
         return (self._versions.manifest(before) or {}).get("runs", [])
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:

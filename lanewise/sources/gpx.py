@@ -23,7 +23,9 @@ def parse_tracks(files: DataFrame) -> DataFrame:
     """
     text = F.ltrim("gpx_text", F.lit(BYTE_ORDER_MARK))
     has_tail = F.regexp_like(F.regexp_replace(text, _NOT_ELEMENTS, ""), F.lit(_CONTENT_AFTER_ROOT))
-    document = F.when(~has_tail, F.from_xml(F.regexp_replace(text, _FOREIGN_COORDINATES, "$1foreign-$2"), _SCHEMA, _OPTIONS))
+    document = F.when(
+        ~has_tail, F.from_xml(F.regexp_replace(text, _FOREIGN_COORDINATES, "$1foreign-$2"), _SCHEMA, _OPTIONS)
+    )
     segments = "flatten(array_compact(coalesce(_gpx.trk.trkseg, array())))"
     points = f"flatten(array_compact({segments}.trkpt))"
     renamed = f"transform({points}, p -> struct(nullif(p._lat, '') AS lat, nullif(p._lon, '') AS lon))"

@@ -20,7 +20,9 @@ def profile_texts(records: DataFrame, columns: Sequence[str]) -> dict[str, dict]
     """
     if not columns:
         return {}
-    cells = records.select(F.posexplode(F.array(*map(quoted, columns))).alias("place", "value")).where("value IS NOT NULL")
+    cells = records.select(
+        F.posexplode(F.array(*map(quoted, columns))).alias("place", "value")
+    ).where("value IS NOT NULL")
     fitting = [F.count(parse_as("value", kind)).alias(kind) for kind in TYPE_NAMES]
     return {
         columns[row["place"]]: {

@@ -53,7 +53,9 @@ class DailyAccidentCounts:
         records = delivered_accidents(batch.rows, self._headerless).where("accident_id IS NOT NULL")
         severe = F.when(is_severe(), 1).otherwise(0).alias("severe")
         delivered = materialize(
-            self._newest(records.select("accident_id", "state", F.to_date("start_time").alias("date"), severe, *RECORD_ORIGIN))
+            self._newest(
+                records.select("accident_id", "state", F.to_date("start_time").alias("date"), severe, *RECORD_ORIGIN)
+            )
         )
         stored = self._versions.unresolved(delivered.frame.schema, batch.number)
         ids = delivered.reshaped(delivered.frame.select("accident_id"))
@@ -69,7 +71,9 @@ class DailyAccidentCounts:
 
     @staticmethod
     def _summed(changes: DataFrame) -> DataFrame:
-        totals = changes.groupBy("state", "date").agg(F.sum("accidents").alias("accidents"), F.sum("severe").alias("severe"))
+        totals = changes.groupBy("state", "date").agg(
+            F.sum("accidents").alias("accidents"), F.sum("severe").alias("severe")
+        )
         return totals.where("accidents != 0 OR severe != 0")
 
 
@@ -95,7 +99,9 @@ class AccidentWarnings:
         reports = identified_accidents(accidents).selectExpr("accident_id", "start_time AS ts", "latitude", "longitude")
         report_times = with_event_time(reports.select("ts"), "ts", "1 second")
         settling = timely_pings(pings).unionByName(report_times, allowMissingColumns=True)
-        memory = BatchTable(f"{checkpoint}/fresh_accidents", _SITES), BatchTable(f"{checkpoint}/released", "micros bigint")
+        memory = BatchTable(f"{checkpoint}/fresh_accidents", _SITES), BatchTable(
+            f"{checkpoint}/released", "micros bigint"
+        )
         return SettledStreamJob(settling, SETTLING_PERIOD, partial(self._warn, *memory), checkpoint, passing=reports)
 
     def read(self) -> DataFrame:
@@ -107,7 +113,9 @@ class AccidentWarnings:
         if (released := earlier.first()) is not None and released.micros is not None:
             late = reports.where(epoch_micros("ts") <= released.micros)
             quarantine(late.selectExpr("accident_id", "ts AS start_time", "latitude", "longitude"), self._late)
-        sites = fresh.read_latest(spark, batch.number).union(reports.select("accident_id", "latitude", "longitude", epoch_micros("ts")))
+        sites = fresh.read_latest(spark, batch.number).union(
+            reports.select("accident_id", "latitude", "longitude", epoch_micros("ts"))
+        )
         first, last = pings.agg(F.min(epoch_micros("ts")), F.max(epoch_micros("ts"))).first()
         if first is not None:
             in_time = sites.where(F.col("site_micros").between(first - WARNING_TIME, last))
@@ -115,7 +123,10 @@ class AccidentWarnings:
             sites = sites.where(F.col("site_micros") >= last - WARNING_TIME)
         if not batch.is_last:
             fresh.write(sites, batch.number)
-            progress.write(earlier if last is None else spark.range(1).select(F.lit(last).cast("long").alias("micros")), batch.number)
+            progress.write(
+                earlier if last is None else spark.range(1).select(F.lit(last).cast("long").alias("micros")),
+                batch.number,
+            )
 
     @staticmethod
     def _combined(warnings: DataFrame) -> DataFrame:
@@ -140,5 +151,7 @@ def nearby_cars(pings: DataFrame, reports: DataFrame) -> DataFrame:
         F.sum("pings").alias("pings"), F.min("earliest").alias("earliest"), F.min("distance_km").alias("closest_km")
     )
     per_id = join_lookup(per_spot, marked, [*SITE, "one_by_one"]).groupBy("accident_id", "car_id", "ping")
-    once = per_id.agg(F.max("pings").alias("pings"), F.min("earliest").alias("earliest"), F.min("closest_km").alias("closest_km"))
+    once = per_id.agg(
+        F.max("pings").alias("pings"), F.min("earliest").alias("earliest"), F.min("closest_km").alias("closest_km")
+    )
     return once.select("accident_id", "car_id", from_epoch_micros("earliest").alias("first_ts"), "pings", "closest_km")

@@ -98,7 +98,9 @@ class TickingStreamJob(StreamJob):
     def __init__(self, rows: DataFrame, handler: Handler, checkpoint: str):
         # Spark skips a trigger unless some source has a new row. This one always has, and its row is then dropped.
         ticks = rows.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-        nothing = ticks.where("value < 0").select(*[F.lit(None).cast(item.dataType).alias(item.name) for item in rows.schema])
+        nothing = ticks.where("value < 0").select(
+            *[F.lit(None).cast(item.dataType).alias(item.name) for item in rows.schema]
+        )
         super().__init__(rows.union(nothing), handler, checkpoint)
 
     def finish(self) -> None:
@@ -137,7 +139,9 @@ class SettledStreamJob(StreamJob):
     and a busy car or road is spread over all partitions. Rows of the stream ``passing`` do not wait.
     """
 
-    def __init__(self, rows: DataFrame, period: str, handler: Handler, checkpoint: str, passing: DataFrame | None = None):
+    def __init__(
+        self, rows: DataFrame, period: str, handler: Handler, checkpoint: str, passing: DataFrame | None = None
+    ):
         self._columns = [name for name in rows.columns if name != "event_time"]
         settled = rows.groupBy(F.window("event_time", period), *self._columns).count().select(*self._columns)
         super().__init__(settled if passing is None else settled.unionByName(passing, True), handler, checkpoint)

@@ -67,7 +67,9 @@ class _Monitor:
             if continues or before["open"] is None or newest > before["open"]:
                 after = {"open": newest, "carried": batch.number, "owed": self._targets.penalty_table is not None}
                 jobs.append(partial(self._carried(batch.number).replace, pings.where(F.col("start") == newest)))
-            jobs.append(partial(self._publish, pings, batch.number, before["open"] if continues else None, after["open"]))
+            jobs.append(
+                partial(self._publish, pings, batch.number, before["open"] if continues else None, after["open"])
+            )
         side_by_side(self._spark, jobs)
         return after
 

@@ -80,12 +80,13 @@ STREAM_ACCIDENT_WARNINGS = f"""
 STREAM_ROAD_STATUS = f"""
     WITH counted AS MATERIALIZED (
         SELECT road_id, batch_start + to_seconds(10 * ahead) AS tick, count(*) AS pings,
-               CASE WHEN avg(stopping::INT) > 0.5 THEN 'standing' WHEN avg(speed_limit_exceeded::INT) > 0.5 THEN 'speeding'
-                    ELSE 'flowing' END AS status
+               CASE WHEN avg(stopping::INT) > 0.5 THEN 'standing'
+                    WHEN avg(speed_limit_exceeded::INT) > 0.5 THEN 'speeding' ELSE 'flowing' END AS status
         FROM ({_MONITORED}), range(1, 7) ticks(ahead) WHERE road_id IS NOT NULL AND speed BETWEEN 0 AND 250
         GROUP BY road_id, tick)
     SELECT coalesce(now.road_id, before.road_id) AS road_id,
            coalesce(now.tick, before.tick + INTERVAL 10 SECOND) AS changed_at, coalesce(now.status, 'silent') AS status,
            coalesce(before.status, 'silent') AS previous_status, coalesce(now.pings, 0) AS pings
-    FROM counted now FULL JOIN counted before ON now.road_id = before.road_id AND now.tick = before.tick + INTERVAL 10 SECOND
+    FROM counted now FULL JOIN counted before
+        ON now.road_id = before.road_id AND now.tick = before.tick + INTERVAL 10 SECOND
     WHERE now.status IS DISTINCT FROM before.status"""

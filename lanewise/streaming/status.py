@@ -33,19 +33,26 @@ def status_changes(recent: DataFrame) -> DataFrame:
     intervals = (
         recent.where(F.isnotnull("road_id") & is_plausible())
         .groupBy("road_id", "start", "first_tick")
-        .agg(F.count("*").alias("pings"), F.count_if(is_stopped()).alias("standing"), F.count_if(is_speeding()).alias("speeding"))
+        .agg(
+            F.count("*").alias("pings"),
+            F.count_if(is_stopped()).alias("standing"),
+            F.count_if(is_speeding()).alias("speeding"),
+        )
     )
     ticks = (
         intervals.withColumn("tick", F.explode(F.expr(f"sequence(first_tick, start + {MEMORY}L, {TICK}L)")))
         .groupBy("road_id", "tick")
         .agg(*[F.sum(name).alias(name) for name in ("pings", "standing", "speeding")])
     )
-    status = "CASE WHEN 2 * standing > pings THEN 'standing' WHEN 2 * speeding > pings THEN 'speeding' ELSE 'flowing' END"
+    status = "if(2 * standing > pings, 'standing', if(2 * speeding > pings, 'speeding', 'flowing'))"
     now_and_next = f"stack(2, tick, {status}, NULL, pings, tick + {TICK}L, NULL, {status}, 0L)"
     return (
         ticks.selectExpr("road_id", f"{now_and_next} AS (tick, status, previous_status, pings)")
         .groupBy("road_id", "tick")
-        .agg(*[F.coalesce(F.max(name), F.lit(SILENT)).alias(name) for name in ("status", "previous_status")], F.sum("pings").alias("pings"))
+        .agg(
+            *[F.coalesce(F.max(name), F.lit(SILENT)).alias(name) for name in ("status", "previous_status")],
+            F.sum("pings").alias("pings"),
+        )
         .where("status != previous_status")
     )
 
@@ -59,7 +66,8 @@ class RoadStatusBoard:
 
     def __init__(self, folder: str):
         self._changes = BatchTable(
-            f"{folder}/changes", "road_id bigint, changed_at timestamp_ntz, status string, previous_status string, pings bigint"
+            f"{folder}/changes",
+            "road_id bigint, changed_at timestamp_ntz, status string, previous_status string, pings bigint",
         )
         self._quarantine = BatchTable(
             f"{folder}/quarantine", "message_id bigint, received_at timestamp_ntz, status string, payload string"
@@ -77,7 +85,7 @@ class RoadStatusBoard:
         return self._quarantine.read(spark)
 
     def _advance(self, index: SegmentIndex, notes: BatchNotes, memory: BatchTable, batch: MicroBatch) -> None:
-        """A batch's note has the last tick ``written``, the ``newest`` arrival and the batch that ``kept`` its pings."""
+        """A note has the last tick ``written``, the ``newest`` arrival and the batch that ``kept`` the pings."""
         if notes.read(batch.number) is not None:
             return
         spark = batch.rows.sparkSession
@@ -97,7 +105,9 @@ class RoadStatusBoard:
         jobs = []
         if not batch.is_empty:
             too_late = F.lit(written is not None) & (epoch_micros("received_at") < (written or 0) + TICK - MEMORY)
-            judged = batch.rows.withColumn("status", F.when(F.expr(IS_USABLE) & too_late, TOO_LATE).otherwise(F.col("status")))
+            judged = batch.rows.withColumn(
+                "status", F.when(F.expr(IS_USABLE) & too_late, TOO_LATE).otherwise(F.col("status"))
+            )
             recent = materialize(self._with_arrivals(recent, judged.where(IS_USABLE), index, written)).frame
             jobs.append(partial(self._quarantine.write_any, judged.where(f"NOT {IS_USABLE}"), batch.number))
             jobs.append(partial(memory.write, recent.where(F.col("start") >= tick - MEMORY), batch.number))
@@ -105,7 +115,10 @@ class RoadStatusBoard:
         due = due if written is None else due.where(F.col("tick") > written)
         jobs.append(partial(self._changes.write, due.withColumn("changed_at", from_epoch_micros("tick")), batch.number))
         side_by_side(spark, jobs)
-        notes.write(batch.number, {"written": tick, "newest": newest, "kept": before["kept"] if batch.is_empty else batch.number})
+        notes.write(
+            batch.number,
+            {"written": tick, "newest": newest, "kept": before["kept"] if batch.is_empty else batch.number},
+        )
 
     @staticmethod
     def _with_arrivals(recent: DataFrame, pings: DataFrame, index: SegmentIndex, written: int | None) -> DataFrame:
@@ -114,4 +127,6 @@ class RoadStatusBoard:
         start = epoch_micros("batch_start")
         timed = matched.withColumns({"start": start, "first_tick": F.greatest(start, F.lit(written)) + TICK})
         both = recent.union(timed.select(recent.columns))
-        return first_per_group(both, ["start", "first_tick", "car_id", "ts"], ["avg_distance", *SEGMENT_ORDER, *PING_TIES])
+        return first_per_group(
+            both, ["start", "first_tick", "car_id", "ts"], ["avg_distance", *SEGMENT_ORDER, *PING_TIES]
+        )

@@ -78,7 +78,9 @@ class MonitorTargets:
 
     def clear_dates(self, name: str, like: DataFrame, days: Collection[date]) -> None:
         """Replace all parts of some dates with nothing."""
-        nothing, stored = like.limit(0).withColumn("part", F.lit("")), Location(like.sparkSession, self.table(name).path)
+        nothing, stored = like.limit(0).withColumn("part", F.lit("")), Location(
+            like.sparkSession, self.table(name).path
+        )
         for folder in {f"arrival_date={day}" for day in days}.intersection(stored.names()):
             ParquetTable(stored.child(folder).path, ("part",)).replace(nothing)
 

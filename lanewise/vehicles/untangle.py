@@ -29,7 +29,9 @@ def without_resends(pings: DataFrame) -> DataFrame:
     spots = materialize(timed(located(pings)).groupBy("car_id", *POINT).agg(F.min("ping_id").alias("ping_id"))).frame
     contested = spots.groupBy("car_id", "micros").count().where("count > 1").drop("count")
     rivals = materialize(join_lookup(spots, materialize(contested), ["car_id", "micros"], "left_semi"))
-    pairs = join_nearby(rivals.frame, rivals.reshaped(rivals.frame.withColumnsRenamed(_AS_SITE)), RESEND_KM, (0, 0), ["car_id"])
+    pairs = join_nearby(
+        rivals.frame, rivals.reshaped(rivals.frame.withColumnsRenamed(_AS_SITE)), RESEND_KM, (0, 0), ["car_id"]
+    )
     return spots.join(pairs.where("src < ping_id").select("ping_id"), "ping_id", "left_anti")
 
 
@@ -67,7 +69,9 @@ def vehicle_tracks(pings: DataFrame) -> DataFrame:
     used = materialize(without_resends(pings))
     usual_gaps = REPORTING_INTERVAL - _USUAL_DEVIATION, REPORTING_INTERVAL + _USUAL_DEVIATION
     usual = greedy_links(_possible_links(used, used.frame, usual_gaps))
-    ends, starts = (used.frame.join(usual.selectExpr(f"{end} AS ping_id"), "ping_id", "left_anti") for end in ("src", "dst"))
+    ends, starts = (
+        used.frame.join(usual.selectExpr(f"{end} AS ping_id"), "ping_id", "left_anti") for end in ("src", "dst")
+    )
     links = usual.union(greedy_links(_possible_links(materialize(ends), starts, (1, FOLLOWING_GAP))))
     tracked = materialize(with_component(used.frame.selectExpr("ping_id AS node", "car_id", "micros"), links)).frame
     firsts = materialize(tracked.groupBy("component").agg(F.min_by("node", "micros").alias("track_id")))

@@ -31,7 +31,10 @@ ROAD = (1, "0", "0", "0", "0.004", 50.0, "Mill Lane")
 
 def pings(spark, rows):
     """Rows of car, second, latitude, longitude and speed, numbered in order."""
-    numbered = [(n, at(second), car, at(second), str(lat), str(lon), speed) for n, (car, second, lat, lon, speed) in enumerate(rows)]
+    numbered = [
+        (n, at(second), car, at(second), str(lat), str(lon), speed)
+        for n, (car, second, lat, lon, speed) in enumerate(rows)
+    ]
     return frame(spark, numbered, schemas.PINGS)
 
 
@@ -52,7 +55,9 @@ def test_long_and_impossible_numbers(spark):
 def test_a_string_that_holds_an_object_is_no_point(spark):
     text = r'["{\"lat\": \"1\"}", {"lat": "2", "speed": 1e999}, null, "{\"lat\": \"3\"}"]'
     points = route_points(parse_routes(frame(spark, [("a", text)], "file_name string, json_text string")))
-    assert_rows(points.select("seq", "lat", "speed"), [(0, None, None), (1, "2", None), (2, None, None), (3, None, None)])
+    assert_rows(
+        points.select("seq", "lat", "speed"), [(0, None, None), (1, "2", None), (2, None, None), (3, None, None)]
+    )
 
 
 def test_track_points_in_order_with_their_own_attributes(spark):
@@ -66,14 +71,18 @@ def test_track_points_in_order_with_their_own_attributes(spark):
 
 def test_segments_within_half_a_kilometre(spark):
     roads = [ROAD, (2, "0", "0", "0", "0.0085", 50.0, None), (3, "0", "0.0095", "0", "0", 50.0, None)]
-    pairs = segments_within(pings(spark, [(1, 0, 0, 0.001, 9.0), (1, 2, 5, 5, 9.0)]), frame(spark, roads, schemas.SEGMENTS))
+    pairs = segments_within(
+        pings(spark, [(1, 0, 0, 0.001, 9.0), (1, 2, 5, 5, 9.0)]), frame(spark, roads, schemas.SEGMENTS)
+    )
     halves = [great_circle_km(0, 0, 0, length) / 2 for length in (0.004, 0.0085)]
     assert_rows(pairs.select("ping_id", "road_id", "avg_distance"), [(0, 1, halves[0]), (0, 2, halves[1])])
 
 
 def test_a_clock_that_is_ahead_for_part_of_a_day(spark):
     leads = {1: [0] * 20 + [HOUR] * 3, 2: [0] * 20 + [HOUR], 3: [-HOUR, -2 * HOUR], 4: [-HOUR] * 5 + [0]}
-    rows = [(100 * car + n, at(n), car, at(n + lead), "0", "0", 9.0) for car in leads for n, lead in enumerate(leads[car])]
+    rows = [
+        (100 * car + n, at(n), car, at(n + lead), "0", "0", 9.0) for car in leads for n, lead in enumerate(leads[car])
+    ]
     assert_rows(
         feed.clock_offsets(frame(spark, rows * 2, schemas.PINGS)).drop("arrival_date"),
         [(1, 3, at(20), at(22), 3600.0), (3, 2, at(0), at(1), -3600.0)],
@@ -83,7 +92,9 @@ def test_a_clock_that_is_ahead_for_part_of_a_day(spark):
 def test_the_oldest_year_shapes_the_forecast(spark):
     def last_forecast(in_oldest_year: int) -> float:
         days = spark.range(7 * 365).selectExpr(f"explode(array_repeat(id, if(id < 365, {in_oldest_year}, 3))) AS day")
-        reports = days.selectExpr("'North' AS state", "timestamp_ntz '2015-01-01 12:00:00' + make_dt_interval(day) AS start_time")
+        reports = days.selectExpr(
+            "'North' AS state", "timestamp_ntz '2015-01-01 12:00:00' + make_dt_interval(day) AS start_time"
+        )
         return max(rows_of(daily_forecast(reports)))[-1]
 
     assert last_forecast(3) == pytest.approx(3, rel=0.02)
@@ -105,7 +116,12 @@ def test_a_crowd_of_pings_at_a_crowd_of_accidents(spark):
     rng = random.Random(2)
     spots = [(0, 0), (0.0001, 0), (0.0017, 0.0003), (0.0044, 0)]
     standing = [
-        (car, 40 * step, *(spots[car % 4] if car % 3 else [axis + rng.gauss(0, 0.0001) for axis in spots[car % 4]]), float(step % 3))
+        (
+            car,
+            40 * step,
+            *(spots[car % 4] if car % 3 else [axis + rng.gauss(0, 0.0001) for axis in spots[car % 4]]),
+            float(step % 3),
+        )
         for car, step in product(range(9), range(70))
     ]
     sites = [(f"A-{n % 14}", rng.randrange(0, 900, 40), rng.choice([0, 0.0001, 0.0002]), 0.0) for n in range(18)]
@@ -120,7 +136,9 @@ def test_a_crowd_of_pings_at_a_crowd_of_accidents(spark):
     impacts, warnings = [], []
     for name in {site[0] for site in sites}:
         own = sorted(site for site in sites if site[0] == name)
-        during, otherwise = ([ping for ping, _, in_time in met(own[:1], 0.2) if in_time == when] for when in (True, False))
+        during, otherwise = (
+            [ping for ping, _, in_time in met(own[:1], 0.2) if in_time == when] for when in (True, False)
+        )
         cars = [len({ping[0] for ping in during if ping[4] <= top}) for top in (9, 0)]
         impacts.append((name, *cars, *(sum(ping[4] for ping in part) / len(part) for part in (during, otherwise))))
         by_car = defaultdict(list)
@@ -131,12 +149,16 @@ def test_a_crowd_of_pings_at_a_crowd_of_accidents(spark):
             seconds, distances = zip(*meetings)
             warnings.append((name, car, at(min(seconds)), len(set(seconds)), min(distances)))
 
-    reports = [{"accident_id": name, "start_time": at(s), "start_lat": float(lat), "start_lng": lon} for name, s, lat, lon in sites]
+    reports = [
+        {"accident_id": name, "start_time": at(s), "start_lat": float(lat), "start_lng": lon}
+        for name, s, lat, lon in sites
+    ]
     assert_rows(traffic_impact(frame(spark, reports, schemas.ACCIDENTS), pings(spark, standing)), impacts)
     start = 1_710_036_000
     as_sites = [(name, float(lat), lon, (start + second) * 10**6) for name, second, lat, lon in sites]
     found = nearby_cars(
-        car_tracks(pings(spark, standing)), frame(spark, as_sites, "accident_id string, site_lat double, site_lon double, site_micros bigint")
+        car_tracks(pings(spark, standing)),
+        frame(spark, as_sites, "accident_id string, site_lat double, site_lon double, site_micros bigint"),
     )
     assert_rows(AccidentWarnings._combined(found), warnings)
 
@@ -151,10 +173,14 @@ def test_vehicles_under_one_id_are_untangled_like_one_link_at_a_time(spark):
     def apart(one, other):
         return great_circle_km(*rows[one][2:4], *rows[other][2:4])
 
-    used = [n for n in range(len(rows)) if not any(rows[m][:2] == rows[n][:2] and apart(m, n) <= 0.05 for m in range(n))]
+    used = [
+        n for n in range(len(rows)) if not any(rows[m][:2] == rows[n][:2] and apart(m, n) <= 0.05 for m in range(n))
+    ]
     gaps = {(a, b): round(1e6 * (rows[b][1] - rows[a][1])) for a, b in product(used, used) if rows[a][0] == rows[b][0]}
     following = {}
-    for _, a, b in sorted((abs(gap - 2e6), *pair) for pair, gap in gaps.items() if 0 < gap <= 30e6 and apart(*pair) * 3.6e9 / gap <= 300):
+    for _, a, b in sorted(
+        (abs(gap - 2e6), *pair) for pair, gap in gaps.items() if 0 < gap <= 30e6 and apart(*pair) * 3.6e9 / gap <= 300
+    ):
         if a not in following and b not in following.values():
             following[a] = b
     expected = []
@@ -168,7 +194,11 @@ def test_vehicles_under_one_id_are_untangled_like_one_link_at_a_time(spark):
 
 def test_a_missing_road_across_the_180th_meridian(spark):
     eastward = [round((179.999 + 0.0004 * step + 180) % 360 - 180, 6) for step in range(6)]
-    rows = [(car, 2 * step + DAY * (car == 2), 10, lon, 10.0 * (car + 1)) for car in range(3) for step, lon in enumerate(eastward)]
+    rows = [
+        (car, 2 * step + DAY * (car == 2), 10, lon, 10.0 * (car + 1))
+        for car in range(3)
+        for step, lon in enumerate(eastward)
+    ]
     rows += [(car, 500 + step, 0, 0.0002 * step, 9.0) for car in range(3) for step in range(9)]
     rows += [(9, step, 20, 0.0001 * step, 9.0) for step in range(20)] + [(8, 0, 10, 179.999, 0.0)]
     found = missing_roads(pings(spark, rows), frame(spark, [ROAD], schemas.SEGMENTS))

@@ -36,7 +36,13 @@ class Inbox:
 
 
 def message(number: int, received_at, car: int, speed: float, ts: float | None = None) -> tuple:
-    ping = {"lat": "0", "lon": "0.001", "speed": speed, "car_id": car, "timestamp": at(number if ts is None else ts).isoformat()}
+    ping = {
+        "lat": "0",
+        "lon": "0.001",
+        "speed": speed,
+        "car_id": car,
+        "timestamp": at(number if ts is None else ts).isoformat(),
+    }
     return number, received_at, json.dumps(ping)
 
 
@@ -95,7 +101,9 @@ def test_a_silent_topic_still_gets_its_last_interval(spark, roads, tmp_path):
     query = vehicle_monitor(inbox.stream, roads, targets, f"{tmp_path}/checkpoint").start("1 second")
     wait_for(query, (tmp_path / "copies" / "_SUCCESS").exists)
     assert_rows(copies.read(spark).select("car_id"), [(1,)])
-    assert {path.name for path in (tmp_path / "out").iterdir()} == {"traffic", "speed_limit_exceeded", monitor.PENALTIES}
+    assert {path.name for path in (tmp_path / "out").iterdir()} == {
+        "traffic", "speed_limit_exceeded", monitor.PENALTIES
+    }
 
 
 def test_a_road_falls_silent_by_the_clock(spark, roads, tmp_path):
@@ -112,7 +120,9 @@ def test_a_road_falls_silent_by_the_clock(spark, roads, tmp_path):
 def test_a_late_report_is_listed_and_warns_the_cars_still_to_come(spark, tmp_path):
     spark = spark.newSession()
     keep_state_on_disk(spark)
-    pings, reports = Inbox(spark, tmp_path / "pings", schemas.PINGS), Inbox(spark, tmp_path / "reports", schemas.ACCIDENTS)
+    pings, reports = Inbox(spark, tmp_path / "pings", schemas.PINGS), Inbox(
+        spark, tmp_path / "reports", schemas.ACCIDENTS
+    )
     warnings = AccidentWarnings(spark, f"{tmp_path}/out")
     job = warnings.job(pings.stream, reports.stream, f"{tmp_path}/checkpoint")
     pings.deliver(*((car, at(second), car, at(second), "0", "0", 9.0) for car, second in ((1, 10), (2, 1700))))

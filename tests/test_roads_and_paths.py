@@ -117,7 +117,11 @@ def test_jam_clusters_with_a_busy_junction_and_an_id_of_many_segments(spark, tmp
 def test_a_hole_of_ten_segments_is_bridged_if_there_was_time_to_drive_it(spark):
     roads = frame(spark, [segment(east, (0, east), (0, east + 1)) for east in range(12)], schemas.SEGMENTS)
     ends = [("0", str(BLOCK * east), 50.0) for east in (0.5, 11.5)]
-    rows = [(at(0), car, at(second), *end) for car, silence in ((1, 200), (2, 20)) for second, end in zip((800, 800 + silence), ends)]
+    rows = [
+        (at(0), car, at(second), *end)
+        for car, silence in ((1, 200), (2, 20))
+        for second, end in zip((800, 800 + silence), ends)
+    ]
     driven = paths.driven_paths(pings(spark, rows), roads).select("car_id", "seq", "road_id")
     assert_rows(driven, [*((1, east, east) for east in range(12)), (2, 0, 0), (2, 0, 11)])
 
@@ -125,7 +129,10 @@ def test_a_hole_of_ten_segments_is_bridged_if_there_was_time_to_drive_it(spark):
 def test_a_choice_at_a_slice_edge_does_not_depend_on_the_tasks(spark, monkeypatch):
     # After the slice ends at second 900, the car is a little closer to a parallel road that it cannot have reached.
     roads = frame(spark, [segment(1, (0, 0), (0, 1)), segment(2, (0.1, 0), (0.1, 1))], schemas.SEGMENTS)
-    rows = [(at(0), 1, at(894 + 2 * step), "0" if step < 3 else "0.00016", str(0.0005 + step / 5000), 50.0) for step in range(5)]
+    rows = [
+        (at(0), 1, at(894 + 2 * step), "0" if step < 3 else "0.00016", str(0.0005 + step / 5000), 50.0)
+        for step in range(5)
+    ]
     for options_per_task in (1, 1000):
         monkeypatch.setattr(paths, "OPTIONS_PER_TASK", options_per_task)
         assert_rows(paths.driven_paths(pings(spark, rows), roads).select("road_id", "pings"), [(1, 5)])
@@ -136,13 +143,22 @@ def test_closure_detours_against_all_shortest_ways(spark, monkeypatch):
     corners = [(north, east) for north in range(5) for east in range(5)]
     pairs = [(a, b) for a in corners for b in ((a[0] + 1, a[1]), (a[0], a[1] + 1)) if rng.random() < 0.6]
     # A ring far larger than a task's first surroundings, a dead end far away, a reversed repeat and a loop.
-    pairs += [((0, 0), (-150, 0)), ((-150, 0), (-150, 200)), ((-150, 200), (4, 4)), ((2, 2), (2, -9000)), pairs[0][::-1], ((1, 1), (1, 1))]
+    pairs += [
+        ((0, 0), (-150, 0)),
+        ((-150, 0), (-150, 200)),
+        ((-150, 200), (4, 4)),
+        ((2, 2), (2, -9000)),
+        pairs[0][::-1],
+        ((1, 1), (1, 1)),
+    ]
     roads = [segment(None, *pair, rng.choice([None, 0.0, 30.0, 80.0])) for pair in pairs]
     minutes = {}
     for _, *ends, limit, _ in roads:
         one, other = sorted([tuple(map(float, ends[:2])), tuple(map(float, ends[2:]))])
         if one != other:
-            minutes[one, other] = min(minutes.get((one, other), math.inf), 60 * great_circle_km(*one, *other) / (limit or 50))
+            minutes[one, other] = min(
+                minutes.get((one, other), math.inf), 60 * great_circle_km(*one, *other) / (limit or 50)
+            )
 
     def costs(start, closed):
         known = {start: 0.0}
@@ -156,7 +172,9 @@ def test_closure_detours_against_all_shortest_ways(spark, monkeypatch):
     expected = []
     for link, direct in minutes.items():
         near, far = (costs(end, link) for end in link)
-        expected.append((*link[0], *link[1], direct, near.get(link[1]), 0 if link[1] in near else min(len(near), len(far))))
+        expected.append(
+            (*link[0], *link[1], direct, near.get(link[1]), 0 if link[1] in near else min(len(near), len(far)))
+        )
     monkeypatch.setattr(routing, "SEARCHES_PER_TASK", 10)
     assert {row[-1] for row in expected} > {0, 1}
     assert_rows(network.closure_detours(frame(spark, roads, schemas.SEGMENTS)), expected)

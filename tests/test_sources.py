@@ -50,22 +50,32 @@ def test_hundreds_of_layouts_load_in_one_scan_and_a_file_without_a_header_is_set
     fields = {"ID": "A-1", "State": "North", "City": "Ayr", "County": "Kyle", "Severity": "3", "Lanes": "2"}
     layouts = list(permutations(fields))[:300]
     texts = [f"{','.join(names)}\n{','.join(map(fields.get, names))}" for names in layouts]
-    files = frame(spark, [(str(n), at(0), text) for n, text in enumerate([*texts, "A-9,South\nA-10,East", ""])], schemas.CSV_FILES)
+    files = frame(
+        spark, [(str(n), at(0), text) for n, text in enumerate([*texts, "A-9,South\nA-10,East", ""])], schemas.CSV_FILES
+    )
     assert "Union" not in delivered_accidents(files)._jdf.queryExecution().optimizedPlan().toString()
     stored = load_deliveries(files, ParquetTable(f"{tmp_path}/table"), f"{tmp_path}/headerless")
-    assert_rows(stored.groupBy("accident_id", "state", "city", "county", "severity", "lanes").count(), [("A-1", "North", "Ayr", "Kyle", 3, 2, 300)])
+    assert_rows(
+        stored.groupBy("accident_id", "state", "city", "county", "severity", "lanes").count(),
+        [("A-1", "North", "Ayr", "Kyle", 3, 2, 300)],
+    )
     assert_rows(spark.read.parquet(f"{tmp_path}/headerless").select("file_name"), [("300",)])
 
 
 def test_types_are_inferred_from_all_files(spark, tmp_path):
-    first = ' Small ,BIG,,"a,""b""",small,When,Flag,file_name,Unused\n 1 ,1,x,1,x,2024-03-10T02:30:00.5,True,7\n-3,,x,1e999,x,,FALSE'
+    first = ' Small ,BIG,,"a,""b""",small,When,Flag,file_name,Unused\n'
+    first += ' 1 ,1,x,1,x,2024-03-10T02:30:00.5,True,7\n-3,,x,1e999,x,,FALSE'
     second = "big,ratio,small,late\r\n3000000001,1,+8,2024-02-30 00:00:00\r\n\r\n,2.5e0\r\n"
-    files = frame(spark, [("1", at(0), first), ("2", at(0), second), ("3", at(0), ""), ("4", at(0), "ratio")], schemas.CSV_FILES)
+    files = frame(
+        spark, [("1", at(0), first), ("2", at(0), second), ("3", at(0), ""), ("4", at(0), "ratio")], schemas.CSV_FILES
+    )
     assert_rows(
         load_with_inferred_types(files, ParquetTable(str(tmp_path))),
         [
-            ("small", "int", 2, 3, 3, 2.0), ("big", "bigint", 2, 2, 2, 1500000001.0), ('a,"b"', "string", 1, 2, 1, None),
-            ("when", "timestamp", 1, 1, 0, None), ("flag", "boolean", 1, 2, 0, None), ("file_name", "int", 1, 1, 1, 7.0),
+            ("small", "int", 2, 3, 3, 2.0), ("big", "bigint", 2, 2, 2, 1500000001.0),
+            ('a,"b"', "string", 1, 2, 1, None),
+            ("when", "timestamp", 1, 1, 0, None), ("flag", "boolean", 1, 2, 0, None),
+            ("file_name", "int", 1, 1, 1, 7.0),
             ("unused", "string", 1, 0, 0, None), ("ratio", "double", 2, 2, 2, 1.75), ("late", "string", 1, 1, 0, None),
         ],
     )
@@ -74,7 +84,9 @@ def test_types_are_inferred_from_all_files(spark, tmp_path):
 
 
 def test_large_csv_files_get_inferred_types(spark, tmp_path):
-    typed = read_csv(spark, folder_with(tmp_path / "in", {"a.csv": "N,At,X (km)\n1,2024-03-10 02:30:00,1\n2,,0.5"}), True)
+    typed = read_csv(
+        spark, folder_with(tmp_path / "in", {"a.csv": "N,At,X (km)\n1,2024-03-10 02:30:00,1\n2,,0.5"}), True
+    )
     assert typed.dtypes == [("N", "int"), ("At", "timestamp_ntz"), ("X (km)", "double")]
     assert_rows(typed, [(1, at(1800), 1.0), (2, None, 0.5)])
 
