@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lanewise.llm.corpus import annotate, arrow_schema, batch_of, map_rows, whole_text
+from lanewise.llm.corpus import annotate, arrow_schema, batch_of, in_lists, map_rows, whole_text
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -33,7 +33,10 @@ MAX_TOKENIZER_BYTES = 64 << 20
 _FIRST_WINDOW, _AGREEING_TOKENS = 128, 16
 _SLICE_BYTES, _KNOWN_WORDS, _WORDS_PER_CALL = 4 << 20, 1 << 20, 256
 _SEPARATOR = "`"
-_SPACING_PROBE = "It's  two\twords,\n\n12 34 ! ?\r\n'll\x0bx\x0cÉ y "
+# A comma or full stop after a word is looked up on its own, which leaves far fewer different words.
+_FINAL_MARK = r"([A-Za-z])([.,])$"
+# A vocabulary must give both texts the same ids to be applied word by word.
+_PROBE = "It's  two\twords,\n\n12 34 ! ?\r\n'll\x0bx\x0cÉ y. ", "It's two words , 12 34 ! ? 'll x É y ."
 
 Finish = Callable[["Codec", list, Sequence[np.ndarray]], list[tuple]]
 
@@ -43,6 +46,13 @@ def default_tokenizer() -> str:
     return str(Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_TOKENIZER)
 
 
+def _in_parts(parts: pa.ListArray, encode_distinct: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The concatenated ids of each list's parts, of which every different one is encoded once."""
+    coded = parts.flatten().cast(pa.string()).dictionary_encode()
+    ids = encode_distinct(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(parts.offsets), ids.values)
+
+
 class Codec:
     """A ``tokenizers`` definition without truncation, padding or added special tokens."""
 
@@ -53,9 +63,9 @@ class Codec:
         self._tokenizer.no_padding()
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
         self._separator = self._ids(_SEPARATOR)
-        marks_word_ends = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
-        word_by_word = list(chain.from_iterable(map(self._ids, _SPACING_PROBE.split())))
-        self._by_word = marks_word_ends and len(self._separator) == 1 and word_by_word == self._ids(_SPACING_PROBE)
+        self._word_end = json.loads(definition)["model"].get("end_of_word_suffix")
+        word_by_word = list(chain.from_iterable(map(self._ids, _PROBE[1].split())))
+        self._by_word = bool(self._word_end) and len(self._separator) == 1 and word_by_word == self._ids(_PROBE[0])
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -67,24 +77,36 @@ class Codec:
         """The ids of each text. A vocabulary that drops white space encodes each different word only once."""
         if not self._by_word:
             return [self.encode(text.as_py()) for text in texts]
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().cast(pa.string()).dictionary_encode()
-        ids = self._look_up(coded.dictionary).take(coded.indices)
-        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()[1:-1]])
+        ids = _in_parts(pc.ascii_split_whitespace(texts), self._encode_with_marks)
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[1:-1])
+
+    def _encode_with_marks(self, words: pa.Array) -> pa.ListArray:
+        return _in_parts(pc.split_pattern(pc.replace_substring_regex(words, _FINAL_MARK, r"\1 \2"), " "), self._look_up)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. The first words met are remembered, which covers the frequent ones."""
         places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         rows = np.full(len(words), -1)
         rows[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = words.filter(rows < 0)
-        rows[rows < 0] = len(self._words) + np.arange(len(new))
-        parts = [new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL)]
-        word_ids = pa.concat_arrays([self._word_ids, *(self._encode_words(part.to_pylist()) for part in parts)])
+        is_plain, parts, new = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False), [self._word_ids], [self._words]
+        for chosen, encode_part in ((is_plain, self._encode_plain_words), (~is_plain, self._encode_words)):
+            missing = np.flatnonzero(chosen & (rows < 0))
+            rows[missing] = sum(map(len, new)) + np.arange(len(missing))
+            new.append(words.take(missing))
+            parts += map(encode_part, in_lists(iter(new[-1].to_numpy(zero_copy_only=False)), _WORDS_PER_CALL))
+        word_ids = pa.concat_arrays(parts)
         if len(self._words) < _KNOWN_WORDS:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
+            self._words, self._word_ids = pa.concat_arrays(new), word_ids
         return word_ids.take(rows)
 
+    def _encode_plain_words(self, words: list[str]) -> pa.ListArray:
+        """One call for words of letters only, which nearly always have one word-end token each."""
+        ids = self.encode(" ".join(words))
+        ends = np.flatnonzero(self._ends_word[ids])
+        if len(ends) != len(words):
+            return self._encode_words(words)
+        return pa.ListArray.from_arrays(np.append(0, ends + 1).astype(np.int32), ids)
+
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         """One call for all words, with a separator after each, unless a word holds the separator itself."""
         ids = self.encode(f" {_SEPARATOR} ".join([*words, ""]))
@@ -98,6 +120,10 @@ class Codec:
     def _tokens(self) -> pa.Array:
         return pa.array(map(self._tokenizer.id_to_token, range(max(self._tokenizer.get_vocab().values()) + 1)))
 
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        return pc.ends_with(self._tokens, self._word_end).fill_null(False).to_numpy(zero_copy_only=False)
+
     def decode(self, ids: np.ndarray) -> str:
         """The text, special tokens included. Without a decoder, that is the tokens with spaces between them."""
         if self._tokenizer.decoder is not None:
