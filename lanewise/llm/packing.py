@@ -23,6 +23,8 @@ CAPACITY = 4096
 END_OF_DOCUMENT = 2
 GROUP_PIECES = 8192
 _LEAF_CHARS = 1 << 20
+# Each trial adds at least this share of windows, which bounds both the number of trials and the padding it costs.
+_LEAST_RISE = 0.004
 _SEQUENCES_PER_GROUP = 1 << 32
 
 Window = tuple[int, tuple[int, ...]]
@@ -59,13 +61,16 @@ def fill_windows(lengths: Sequence[int], capacity: int) -> list[tuple[int, ...]]
     """The items of each window. The count starts at a lower bound and rises while any window overflows."""
     if max(lengths, default=0) > capacity:
         raise ValueError(f"a piece has more than {capacity} tokens")
-    count = max(-(-sum(lengths) // capacity), sum(2 * length > capacity for length in lengths), 1)
+    full = [(item,) for item, length in enumerate(lengths) if length == capacity]
+    rest = [item for item, length in enumerate(lengths) if length < capacity]
+    sizes = [lengths[item] for item in rest]
+    count = max(-(-sum(sizes) // capacity), sum(2 * size > capacity for size in sizes), 1)
     while True:
-        windows = differencing(lengths, count)
+        windows = differencing(sizes, count)
         excess = sum(max(0, load - capacity) for load, _ in windows)
         if not excess:
-            return [items for _, items in windows]
-        count += -(-excess // capacity)
+            return full + [tuple(rest[item] for item in items) for _, items in windows]
+        count += max(-(-excess // capacity), int(count * _LEAST_RISE))
 
 
 def _cut(codec: Codec, doc_ids: list, encoded: Sequence[np.ndarray], capacity: int, end_id: int) -> list[tuple]:
