@@ -8,15 +8,17 @@ from __future__ import annotations
 
 import heapq
 from bisect import insort
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lanewise.llm.bpe import ID_TYPE, Codec, map_encoded
+from lanewise.llm.corpus import arrow_schema, batch_of
 from lanewise.plans.workspace import materialize
 
 CAPACITY = 4096
@@ -26,6 +28,11 @@ _LEAF_CHARS = 1 << 20
 # Each trial adds at least this share of windows, which bounds both the number of trials and the padding it costs.
 _LEAST_RISE = 0.004
 _SEQUENCES_PER_GROUP = 1 << 32
+_PIECE_ORDER = ("doc_id", "start", "length")
+_SEQUENCES = (
+    "sequence_id long, n_tokens long, padding long, doc_ids array<long>, starts array<long>, lengths array<long>, "
+    "ids binary"
+)
 
 Window = tuple[int, tuple[int, ...]]
 
@@ -95,50 +102,60 @@ def cut_pieces(
     return map_encoded(docs, partial(_cut, capacity=capacity, end_id=end_id), schema, tokenizer, _LEAF_CHARS)
 
 
+def _pack_groups(
+    pieces: DataFrame, capacity: int, group_pieces: int, describe: Callable[..., pa.Table], schema: StructType | str
+) -> DataFrame:
+    """Pack each group in a task. ``describe`` makes rows of its pieces, and of the pieces' numbers by sequence id."""
+    stored = materialize(pieces)
+    groups = max(1, -(-stored.rows // group_pieces))
+
+    def pack_group(key: tuple, group: pa.Table) -> pa.Table:
+        ordered = group.drop_columns("_group").sort_by([(name, "ascending") for name in _PIECE_ORDER])
+        windows = fill_windows(ordered["length"].to_pylist(), capacity)
+        return describe(ordered, dict(enumerate(windows, key[0].as_py() * _SEQUENCES_PER_GROUP)))
+
+    grouped = stored.frame.withColumn("_group", F.pmod(F.xxhash64(*_PIECE_ORDER), F.lit(groups)))
+    return grouped.groupBy("_group").applyInArrow(pack_group, schema)
+
+
+def _placed_pieces(pieces: pa.Table, sequences: dict[int, tuple[int, ...]]) -> pa.Table:
+    lengths = pieces["length"].to_pylist()
+    sequence_ids, offsets = np.empty((2, len(lengths)), np.int64)
+    for sequence_id, items in sequences.items():
+        offset = 0
+        for item in items:
+            sequence_ids[item], offsets[item] = sequence_id, offset
+            offset += lengths[item]
+    return pieces.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+
+
 def assign_sequences(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Add or replace each piece's ``sequence_id`` and ``offset``. Sequences have no gaps and hold ``capacity`` at most.
 
     A task packs about ``group_pieces`` at a time. Equal lengths are ordered by ``doc_id`` and ``start``, so the
     layout does not depend on the partitioning. Sequence ids are not consecutive. No pieces give no sequences.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset", "_group"))
-    groups = max(1, -(-stored.rows // group_pieces))
-    schema = stored.frame.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
-
-    def pack_group(group: pa.Table) -> pa.Table:
-        group = group.sort_by([(name, "ascending") for name in ("doc_id", "start", "length")])
-        lengths, first_id = group["length"].to_pylist(), group["_group"][0].as_py() * _SEQUENCES_PER_GROUP
-        sequence_ids, offsets = np.empty((2, len(lengths)), np.int64)
-        for number, items in enumerate(fill_windows(lengths, capacity)):
-            offset = 0
-            for item in items:
-                sequence_ids[item], offsets[item] = first_id + number, offset
-                offset += lengths[item]
-        return group.drop_columns("_group").append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
-
-    grouped = stored.frame.withColumn("_group", F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(groups)))
-    return grouped.groupBy("_group").applyInArrow(pack_group, schema)
+    unplaced = pieces.drop("sequence_id", "offset", "_group")
+    schema = StructType([*unplaced.schema.toNullable(), *StructType.fromDDL("sequence_id long, offset long")])
+    return _pack_groups(unplaced, capacity, group_pieces, _placed_pieces, schema)
 
 
-def padded_length(n_tokens: Column, capacity: int = CAPACITY) -> Column:
-    """A sequence is padded to the capacity, unless its length is a power of two."""
-    return F.when(F.bit_count(n_tokens) == 1, n_tokens).otherwise(F.lit(capacity).cast("long"))
+def _whole_sequences(
+    pieces: pa.Table, sequences: dict[int, tuple[int, ...]], capacity: int, schema: pa.Schema
+) -> pa.Table:
+    columns, rows = [pieces[name].to_pylist() for name in (*_PIECE_ORDER, "ids")], []
+    for sequence_id, items in sequences.items():
+        doc_ids, starts, lengths, ids = ([column[item] for item in items] for column in columns)
+        padding = 0 if sum(lengths).bit_count() == 1 else capacity - sum(lengths)
+        rows.append((sequence_id, sum(lengths), padding, doc_ids, starts, lengths, b"".join(ids)))
+    return pa.Table.from_batches([batch_of(rows, schema)])
 
 
 def pack_sequences(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
-    """One row per sequence: its ``ids``, ``n_tokens`` and ``padding``, and its pieces' ``doc_ids``, ``starts`` and
-    ``lengths`` in order. Odd rows are treated as in :func:`cut_pieces`."""
-    placed = assign_sequences(cut_pieces(docs, tokenizer, capacity), capacity)
-    sequences = placed.groupBy("sequence_id").agg(
-        F.sum("length").alias("n_tokens"),
-        F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids"))).alias("pieces"),
-    )
-    return sequences.select(
-        "sequence_id",
-        "n_tokens",
-        (padded_length(F.col("n_tokens"), capacity) - F.col("n_tokens")).alias("padding"),
-        F.col("pieces.doc_id").alias("doc_ids"),
-        F.col("pieces.start").alias("starts"),
-        F.col("pieces.length").alias("lengths"),
-        F.expr("aggregate(pieces.ids, X'', (packed, ids) -> concat(packed, ids)) AS ids"),
-    )
+    """One row per sequence: its ``ids`` and ``n_tokens``, and its pieces' ``doc_ids``, ``starts`` and ``lengths``.
+
+    ``padding`` is what a sequence lacks of the capacity, or 0 if its length is a power of two. The ids are shuffled
+    once, to the task that packs them. Odd rows are treated as in :func:`cut_pieces`.
+    """
+    describe = partial(_whole_sequences, capacity=capacity, schema=arrow_schema(_SEQUENCES))
+    return _pack_groups(cut_pieces(docs, tokenizer, capacity), capacity, GROUP_PIECES, describe, _SEQUENCES)
