@@ -92,7 +92,7 @@ def in_lists(items: Iterator, size: int) -> Iterator[list]:
 
 
 def _python_values(column: pa.Array) -> list:
-    """Going through numpy is many times faster than ``to_pylist``, but would turn whole numbers with nulls to floats."""
+    """Going through numpy is much faster than ``to_pylist``, but turns whole numbers with nulls into floats."""
     if pa.types.is_integer(column.type) and column.null_count:
         return column.to_pylist()
     values = column.to_numpy(zero_copy_only=False).tolist()

@@ -86,7 +86,9 @@ def fit(docs: DataFrame) -> LanguageModel:
     shares = np.zeros((_BUCKETS, len(languages)), np.float32)
     if languages:
         column = F.array_position(F.lit(languages), F.col("lang")) - 1
-        buckets, columns, totals = (part.to_numpy() for part in counts.frame.select("bucket", column, "count").toArrow())
+        buckets, columns, totals = (
+            part.to_numpy() for part in counts.frame.select("bucket", column, "count").toArrow()
+        )
         shares[buckets, columns] = totals / np.bincount(columns, totals)[columns]
         shared = (shares.mean(axis=1, keepdims=True) + 1 / _BUCKETS) / 2
         shares = np.log((1 - _SHARED_WEIGHT) * shares + _SHARED_WEIGHT * shared)

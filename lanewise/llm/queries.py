@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.llm import bpe, language, packing, quality, repeats, secret_scan, simhash, warc
@@ -37,7 +37,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in each document: counts and a digest of the base patterns' spans, and all spans."""
 
-    def count(kind: str):
+    def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
     base = F.filter("spans", lambda span: span.kind != secret_scan.NOVEL)

@@ -82,7 +82,9 @@ def link_replies(messages: DataFrame) -> DataFrame:
         .agg(F.expr("max(struct(-level, chars, original)).original AS quoted"))
     )
     turns = ordered.groupBy("scope", F.expr("try_add(message.turn, 1) AS turn")).agg(F.min("message").alias("previous"))
-    with_previous = join_lookup(parsed.withColumn("turn", F.col("message.turn")), materialize(turns), ["scope", "turn"], "left")
+    with_previous = join_lookup(
+        parsed.withColumn("turn", F.col("message.turn")), materialize(turns), ["scope", "turn"], "left"
+    )
     return with_previous.join(quoted, ["scope", "message"], "left").selectExpr(
         "scope", "message", "role", "body", "coalesce(quoted, previous) AS parent", "quoted IS NOT NULL AS by_quote"
     )
@@ -96,7 +98,11 @@ def _branch_positions(links: DataFrame) -> DataFrame:
     first_replies = links.where("parent IS NOT NULL").groupBy("scope", "parent").agg(F.min("message").alias("message"))
     state = links.select("scope", "message").join(first_replies, ["scope", "message"], "left")
     state = state.selectExpr(
-        "scope", "message", "coalesce(parent, message) AS head", "bigint(parent IS NOT NULL) AS position", "parent IS NULL AS settled"
+        "scope",
+        "message",
+        "coalesce(parent, message) AS head",
+        "bigint(parent IS NOT NULL) AS position",
+        "parent IS NULL AS settled",
     )
     stored = materialize(state, moving=F.count_if(~F.col("settled")))
     while stored.metrics["moving"]:

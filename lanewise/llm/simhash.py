@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from lanewise.functions.parsing import quoted
 from lanewise.llm.corpus import ROW_KEY, annotate, in_lists, text_bytes, with_row_key
 from lanewise.operators.graphs import connected_components
 from lanewise.plans.joins import join_lookup
-from lanewise.plans.workspace import Stored, materialize
+from lanewise.plans.workspace import materialize
 
 BITS, SEED = 64, 42
 SHINGLE_WORDS, MAX_DISTANCE = 3, 2
@@ -99,22 +100,20 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, crowd
         found.append(fetched.where(F.expr("bit_count(src ^ dst)").between(1, max_distance)).select("src", "dst"))
         if not crowded.rows:
             return reduce(DataFrame.union, found)
-        entries, probes = (materialize(join_lookup(side, crowded, _BUCKET, "left_semi")).frame for side in (entries, probes))
+        entries, probes = (
+            materialize(join_lookup(side, crowded, _BUCKET, "left_semi")).frame for side in (entries, probes)
+        )
         masks = {wider for _, _, wider, _ in balls}
 
 
-def _linked(docs: DataFrame, shingle_words: int, max_distance: int, crowd: int) -> tuple[DataFrame, Stored]:
-    """Each row's key and ``simhash``; and the ``component`` of each fingerprint that is linked to another."""
+def _with_component(docs: DataFrame, shingle_words: int, max_distance: int, crowd: int) -> DataFrame:
+    """Each row's ``doc_id``, key, ``simhash`` and ``component``, which is named after one of its fingerprints."""
     keyed = with_row_key(docs.select("doc_id", "text"))
     hashed = materialize(with_simhash(keyed, shingle_words).select("doc_id", *ROW_KEY, "simhash")).frame
     distinct = materialize(hashed.select("simhash").distinct()).frame
-    components = connected_components(close_pairs(distinct, max_distance, crowd))
-    return hashed, materialize(components.withColumnRenamed("node", "simhash"))
-
-
-def _with_component(docs: DataFrame, shingle_words: int, max_distance: int, crowd: int) -> DataFrame:
-    hashed, components = _linked(docs, shingle_words, max_distance, crowd)
-    return join_lookup(hashed, components, ["simhash"], "left").withColumn("component", F.coalesce("component", "simhash"))
+    components = connected_components(close_pairs(distinct, max_distance, crowd)).withColumnRenamed("node", "simhash")
+    linked = join_lookup(hashed, materialize(components), ["simhash"], "left")
+    return linked.withColumn("component", F.coalesce("component", "simhash"))
 
 
 def near_duplicate_groups(
@@ -142,10 +141,7 @@ def drop_near_duplicates(
     members = _with_component(docs, shingle_words, max_distance, CROWD)
     first = F.min(F.struct(F.isnull("doc_id"), *ROW_KEY)).alias("first")
     winners = members.groupBy("component").agg(first).select(*(f"first.{name}" for name in ROW_KEY))
-    kept = with_row_key(docs).join(winners.hint("shuffle_hash"), list(ROW_KEY), "left_semi")
-    copy = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(F.xxhash64(F.to_json(F.struct(*_others(docs))))))
+    kept = with_row_key(docs).join(winners, list(ROW_KEY), "left_semi")
+    others = F.struct(*(quoted(name) for name in docs.columns if name != "text"))
+    copy = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(F.to_json(others)))
     return kept.withColumn("_copy", copy).where("_copy = 1").drop("_copy", *ROW_KEY)
-
-
-def _others(docs: DataFrame) -> list[Column]:
-    return [docs[f"`{name}`"] for name in docs.columns if name not in ("text", *ROW_KEY)]

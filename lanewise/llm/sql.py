@@ -15,7 +15,8 @@ covered AS (
     FROM (SELECT doc_id, unnest([place, place + 1, place + 2]) AS place
           FROM (FROM windows WHERE phrase IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1))
     GROUP BY doc_id),
-top AS (SELECT doc_id, max(n) AS n_top_word FROM (SELECT doc_id, count(*) AS n FROM placed GROUP BY doc_id, word) GROUP BY 1),
+top AS (SELECT doc_id, max(n) AS n_top_word
+        FROM (SELECT doc_id, count(*) AS n FROM placed GROUP BY doc_id, word) GROUP BY 1),
 measured AS (
     SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
            len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) AS n_lines,
