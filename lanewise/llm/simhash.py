@@ -8,7 +8,7 @@ its remaining bits are cut into two segments and indexed in the same way, so a p
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 from itertools import combinations
 
@@ -25,8 +25,8 @@ from lanewise.plans.workspace import materialize
 
 BITS, SEED = 64, 42
 SHINGLE_WORDS, MAX_DISTANCE = 3, 2
-# The balls, which every executor receives, grow steeply with the distance: 5,489 probes each at this one.
-LARGEST_DISTANCE = 7
+# The balls grow steeply with the distance: at this one, a fingerprint makes up to 1,058 probes.
+LARGEST_DISTANCE = 5
 CROWD = 32
 _BUCKET = ["mask", "key"]
 
@@ -55,19 +55,31 @@ def as_hex(simhash: Column) -> Column:
     return F.lower(F.lpad(F.hex(simhash), BITS // 4, "0"))
 
 
-def _signed(bits: list[int] | tuple[int, ...]) -> int:
+def _signed(bits: Sequence[int]) -> int:
     return sum(1 << bit if bit < BITS - 1 else -(1 << bit) for bit in bits)
 
 
-def _balls(mask: int, max_distance: int) -> Iterator[tuple[int, int, int, int]]:
-    """``mask``, bits already spent, a mask with one more segment, and a flip to probe within that segment."""
+def _probes(mask: int, left: int) -> list[tuple[int, int]]:
+    """Each mask with one more segment, paired with each flip within that segment that ``left`` bits call for."""
     free = [bit for bit in range(BITS) if not mask >> bit & 1]
-    for spent in range(max_distance + 1):
-        left = max_distance - spent
-        for segment, radius in ((free[: len(free) // 2], left // 2), (free[len(free) // 2 :], (left - 1) // 2)):
-            for size in range(radius + 1):
-                for flipped in combinations(segment, size):
-                    yield mask, spent, mask | _signed(segment), _signed(flipped)
+    radii = (free[: len(free) // 2], left // 2), (free[len(free) // 2 :], (left - 1) // 2)
+    return [
+        (mask | _signed(segment), _signed(flipped))
+        for segment, radius in radii
+        for size in range(radius + 1)
+        for flipped in combinations(segment, size)
+    ]
+
+
+def _ball(masks: Iterable[int], max_distance: int, left: str) -> Column:
+    """A row of ``wider`` and ``flip`` for each of the :func:`_probes` of a row's ``mask`` and bits ``left``."""
+
+    def listed(mask: int, bits: int) -> str:
+        probes = (f"struct({wider}L AS wider, {flip}L AS flip)" for wider, flip in _probes(mask, bits))
+        return f"array({', '.join(probes)})"
+
+    by_mask = (f"{mask}L, array({', '.join(listed(mask, bits) for bits in range(max_distance + 1))})" for mask in masks)
+    return F.expr(f"inline(map({', '.join(by_mask)})[mask][{left}])")
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, crowd: int = CROWD) -> DataFrame:
@@ -79,18 +91,13 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, crowd
         raise ValueError(f"the distance must be 0 to {LARGEST_DISTANCE}, and a crowd at least 2")
     entries = fingerprints.selectExpr("simhash AS dst", "0L AS mask")
     probes = fingerprints.selectExpr("simhash AS src", "simhash AS probe", "0L AS mask")
-    masks, found = {0}, []
+    masks, found = [0], []
     while True:
-        balls = [ball for mask in sorted(masks) for ball in _balls(mask, max_distance)]
-        steps = fingerprints.sparkSession.createDataFrame(balls, "mask long, spent int, wider long, flip long")
-        entries = entries.join(F.broadcast(steps.select("mask", "wider").distinct()), "mask").selectExpr(
-            "dst", "wider AS mask", "dst & wider AS key"
-        )
-        probes = (
-            probes.withColumn("spent", F.expr("bit_count(src ^ probe)"))
-            .join(F.broadcast(steps), ["mask", "spent"])
-            .selectExpr("src", "probe ^ flip AS probe", "wider AS mask", "(probe ^ flip) & wider AS key")
-        )
+        # With one bit left there is one probe per segment, without a flip: the tables that a fingerprint is filed in.
+        entries = entries.select("dst", _ball(masks, min(max_distance, 1), str(min(max_distance, 1))))
+        entries = entries.selectExpr("dst", "wider AS mask", "dst & wider AS key")
+        probes = probes.select("src", "probe", _ball(masks, max_distance, f"{max_distance} - bit_count(src ^ probe)"))
+        probes = probes.selectExpr("src", "probe ^ flip AS probe", "wider AS mask", "(probe ^ flip) & wider AS key")
         if not found:
             # Either end of a pair can find the other, so the one with the larger segment does.
             probes = probes.where("key <= src & mask")
@@ -103,7 +110,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, crowd
         entries, probes = (
             materialize(join_lookup(side, crowded, _BUCKET, "left_semi")).frame for side in (entries, probes)
         )
-        masks = {wider for _, _, wider, _ in balls}
+        masks = [wider for mask in masks for wider, _ in _probes(mask, min(max_distance, 1))]
 
 
 def _with_component(docs: DataFrame, shingle_words: int, max_distance: int, crowd: int) -> DataFrame:
