@@ -169,7 +169,8 @@ def page_rank(
     ends, reach all nodes alike and only scale the result.
     """
     stored = materialize(edges.select("src", "dst", "weight"))
-    blocks = _block_count(stored, block_edges)
+    # Rank that crosses between blocks costs an iteration each time, so there are only as many as memory demands.
+    blocks = max(1, math.ceil(stored.rows / block_edges))
     ends = stored.frame.selectExpr("stack(2, src, weight, dst, 0 * weight) AS (node, weight)")
     nodes = materialize(
         ends.groupBy("node")

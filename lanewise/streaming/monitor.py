@@ -24,6 +24,11 @@ from lanewise.vehicles import monitor, points, violations
 from lanewise.vehicles.matching import with_batch_start
 
 BACKFILLED = "backfilled"
+_FLAGS = {
+    points.SPEEDING: "speed_limit_exceeded",
+    monitor.PENALTIES: "speed_limit_exceeded",
+    points.STOPPING: "stopping",
+}
 _PINGS = ("message_id AS ping_id", "received_at", "car_id", "ts", "lat", "lon", "speed")
 
 
@@ -74,20 +79,22 @@ class _Monitor:
         return after
 
     def _publish(self, pings: DataFrame, number: int, continued: int | None, still_open: int) -> None:
+        start = epoch_micros("batch_start")
+        is_continued = start.eqNullSafe(F.lit(continued))
         matched = materialize(
             monitor.monitor_rows(pings, self._index),
-            speeding=F.count_if("speed_limit_exceeded"),
-            stopped=F.count_if("stopping"),
+            **{flag: F.count_if(flag) for flag in set(_FLAGS.values())},
+            **{f"continued_{flag}": F.count_if(is_continued & F.col(flag)) for flag in set(_FLAGS.values())},
         )
-        sizes = {points.TRAFFIC: matched.rows, points.STOPPING: matched.metrics["stopped"]}
-        start = epoch_micros("batch_start")
-        has_own_part = start.isin([interval for interval in (continued, still_open) if interval is not None])
+        has_own_part = is_continued | (start == still_open)
         part = F.when(has_own_part, monitor.interval_part(start)).otherwise(f"batch-{number}")
 
         def publish(name: str, rows: DataFrame) -> None:
-            if continued is not None:
+            flag = _FLAGS.get(name)
+            # A resend can take away all that the continued interval had, and no rows would overwrite nothing.
+            if continued is not None and flag and not matched.metrics[f"continued_{flag}"]:
                 self._targets.clear_part(name, rows, continued)
-            if sizes.get(name, matched.metrics["speeding"]):
+            if matched.metrics.get(flag, matched.rows):
                 self._targets.write(name, rows, "batch_start", part)
                 self._targets.forward(name, rows.where(start != still_open) if name == monitor.PENALTIES else rows)
 

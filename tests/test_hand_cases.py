@@ -15,7 +15,9 @@ from lanewise.models import incidents
 from lanewise.models.accidents import daily_forecast
 from lanewise.operators.graphs import connected_components
 from lanewise.operators.nearest import SegmentIndex
+from lanewise.roads.audit import audit_road_list
 from lanewise.roads.discovery import missing_roads
+from lanewise.roads.traffic import congestion
 from lanewise.sources.csv_files import segment_records
 from lanewise.sources.gpx import parse_tracks, track_points
 from lanewise.sources.route_json import parse_routes, route_points
@@ -209,3 +211,31 @@ def test_a_graph_of_a_few_thousand_edges_is_cut_into_blocks(spark):
     components = connected_components(spark.range(3000).selectExpr("id AS src", "id + 1 AS dst"))
     assert "Join" in components._jdf.queryExecution().optimizedPlan().toString()
     assert rows_of(components.groupBy("component").count().select("count")) == [(3001,)]
+
+
+def test_the_road_list_audit_names_each_problem(spark):
+    roads = [
+        ROAD,
+        ROAD,
+        (2, "0", "97", "0", "-97.001", 50.0, None),
+        (2, "0", "0", "0", "1", None, None),
+        (None, "1", "1", "1.0", "1", 0.0, None),
+        (3, "0", "n/a", "0", "0", 30.0, None),
+    ]
+    assert_rows(
+        audit_road_list(frame(spark, roads, schemas.SEGMENTS)).select("road_id", "problem"),
+        [
+            *[(2, problem) for problem in ("reused_id", "lost_sign", "reused_id", "no_limit", "too_long")],
+            *[(None, problem) for problem in ("no_id", "no_limit", "zero_length")],
+            (3, "invalid_end"),
+        ],
+    )
+
+
+def test_congestion_is_time_driven_over_time_in_free_flow(spark):
+    # The free-flow speed is 60. Three pings at 30, 30 and 0 cover the way of one.
+    readings = [(2 * HOUR + step, 60.0) for step in range(4)] + [(6 * HOUR, 30.0), (6 * HOUR + 1, 30.0)]
+    readings += [(6 * HOUR + 2, 0.0), (6 * HOUR + 3, 255.0)]
+    rows = [(1, second, 0, 0.002, speed) for second, speed in readings]
+    matched = match_pings(pings(spark, rows), SegmentIndex(frame(spark, [ROAD], schemas.SEGMENTS)))
+    assert_rows(congestion(matched), [("Mill Lane", 4, 4, 60.0, 1.0), ("Mill Lane", 8, 3, 20.0, 3.0)])
