@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.clock import MINUTE, SECOND, from_epoch_micros, interval_number
-from lanewise.functions.geo import distance_km
+from lanewise.functions.geo import distance_km, located
 from lanewise.functions.traffic import MAX_IMPLIED_SPEED
 from lanewise.operators.nearest import ENDS
+from lanewise.operators.proximity import POINT
+from lanewise.operators.ranking import first_per_group
 from lanewise.operators.sequences import SLICE, collapse_runs, with_place, with_previous, with_run_start
 from lanewise.plans.joins import join_lookup
 from lanewise.plans.parallel import task_count
@@ -26,7 +28,8 @@ from lanewise.plans.workspace import materialize
 from lanewise.roads.network import junction_key, junction_position, road_links
 from lanewise.roads.routing import best_ways
 from lanewise.vehicles.matching import MAX_END_KM, ON_ROAD_METRES, with_nearby_lines
-from lanewise.vehicles.tracks import TRIP_GAP, car_tracks
+from lanewise.vehicles.tracks import TRIP_GAP, timed
+from lanewise.vehicles.untangle import with_vehicle
 
 GPS_NOISE_METRES = 10.0
 # Negative log-likelihoods of moving on to a touching segment, and to any other.
@@ -50,12 +53,14 @@ def _move_cost(before: tuple[int, str, str], after: tuple[int, str, str]) -> flo
 
 
 def most_likely_segments(options: pd.DataFrame) -> pd.DataFrame:
-    """Viterbi decoding of each car and ``slice``: of each ping's candidates keep the one on the cheapest sequence."""
-    options = options.sort_values(["car_id", "slice", "micros", *_SEGMENT], ignore_index=True)
-    cars, slices, times = (options[name].to_numpy() for name in ("car_id", "slice", "micros"))
+    """Viterbi decoding per vehicle and ``slice``: keep each ping's candidate on the cheapest sequence."""
+    options = options.sort_values(["vehicle", "slice", "micros", *_SEGMENT], ignore_index=True)
+    vehicles, slices, times = (options[name].to_numpy() for name in ("vehicle", "slice", "micros"))
     segments = list(zip(*(options[name].tolist() for name in _SEGMENT)))
     costs = ((options["offset_m"] / GPS_NOISE_METRES) ** 2 / 2).tolist()
-    new_slice, gaps = np.r_[True, (cars[1:] != cars[:-1]) | (slices[1:] != slices[:-1])], np.diff(times, prepend=0)
+    new_slice, gaps = np.r_[
+        True, (vehicles[1:] != vehicles[:-1]) | (slices[1:] != slices[:-1])
+    ], np.diff(times, prepend=0)
     restarts = (new_slice | (gaps > TRIP_GAP)).tolist()
     bounds = [*np.flatnonzero(new_slice | (gaps != 0)).tolist(), len(options)]
     came_from, endings, earlier = [-1] * len(options), [], range(0)
@@ -73,27 +78,27 @@ def most_likely_segments(options: pd.DataFrame) -> pd.DataFrame:
             chosen.append(row)
             row = came_from[row]
     decoded = options.loc[chosen]
-    return decoded.loc[decoded["micros"] // SLICE == decoded["slice"], ["car_id", "micros", *_SEGMENT]]
+    return decoded.loc[decoded["micros"] // SLICE == decoded["slice"], ["vehicle", "micros", *_SEGMENT]]
 
 
-def _visits(pings: DataFrame, segments: DataFrame) -> DataFrame:
-    """Each unbroken stay of a car on one segment, from ``micros`` to ``end_micros``."""
-    near = with_nearby_lines(car_tracks(pings), segments, ON_ROAD_METRES)
+def _visits(tracks: DataFrame, segments: DataFrame) -> DataFrame:
+    """Each unbroken stay of a vehicle on one segment, from ``micros`` to ``end_micros``."""
+    near = with_nearby_lines(tracks, segments, ON_ROAD_METRES)
     ends = [junction_key(*ENDS[:2]).alias("src"), junction_key(*ENDS[2:]).alias("dst")]
-    options = materialize(near.select("car_id", "micros", "road_id", *ends, "offset_m"))
-    tasks = max(task_count(pings.sparkSession), options.rows // OPTIONS_PER_TASK)
+    options = materialize(near.select("vehicle", "micros", "road_id", *ends, "offset_m"))
+    tasks = max(task_count(tracks.sparkSession), options.rows // OPTIONS_PER_TASK)
     slices = F.sequence(*[interval_number(f"micros + {shift}L", SLICE) for shift in (-OVERLAP, OVERLAP)])
     decoded = (
         options.frame.withColumn("slice", F.explode(slices))
-        .withColumn("task", F.pmod(F.xxhash64("car_id", "slice"), F.lit(tasks)))
+        .withColumn("task", F.pmod(F.xxhash64("vehicle", "slice"), F.lit(tasks)))
         .repartition(tasks, "task")
         .groupBy("task")
-        .applyInPandas(most_likely_segments, "car_id bigint, micros bigint, road_id bigint, src string, dst string")
+        .applyInPandas(most_likely_segments, "vehicle bigint, micros bigint, road_id bigint, src string, dst string")
     )
-    steps = with_previous(decoded, "car_id", _SEGMENT, TRIP_GAP)
+    steps = with_previous(decoded, "vehicle", _SEGMENT, TRIP_GAP)
     moved = F.expr(" OR ".join(f"NOT {name} <=> previous_{name}" for name in _SEGMENT))
     totals = {"pings": ("sum", F.lit(1)), **{name: ("max", name) for name in _SEGMENT}}
-    return collapse_runs(steps, "car_id", moved, totals).withColumnRenamed("start_micros", "micros")
+    return collapse_runs(steps, "vehicle", moved, totals).withColumnRenamed("start_micros", "micros")
 
 
 def _bridges(holes: DataFrame, segments: DataFrame) -> DataFrame:
@@ -118,8 +123,11 @@ def driven_paths(pings: DataFrame, segments: DataFrame) -> DataFrame:
 
     Consecutive segments of a trip always share a junction. A segment with no ``pings`` was filled in
     and has no times. A trip ends after five minutes of silence, or where no plausible bridge exists.
+    Vehicles that report under one id at the same time are told apart first, and make trips of their own.
     """
-    visits = with_previous(materialize(_visits(pings, segments)).frame, "car_id", ["src", "dst", "end_micros"])
+    once = first_per_group(timed(located(pings)).select("ping_id", "car_id", *POINT), ["car_id", "micros"], ["ping_id"])
+    tracks = with_vehicle(materialize(once), TRIP_GAP)
+    visits = with_previous(materialize(_visits(tracks, segments)).frame, "vehicle", ["src", "dst", "end_micros"])
     silence = F.expr(f"(micros - previous_end_micros) / {SECOND}D")
     touches = F.expr("previous_src IN (src, dst) OR previous_dst IN (src, dst)")
     steps = materialize(visits.withColumns({"silence": silence, "touches": touches})).frame
@@ -128,12 +136,14 @@ def driven_paths(pings: DataFrame, segments: DataFrame) -> DataFrame:
     bridged = follows & F.expr(f"bridge_km <= silence * {MAX_IMPLIED_SPEED} / 3600")
     linked = join_lookup(steps, bridges, _HOLE, "left").withColumn("bridge", F.when(bridged, F.col("bridge")))
     starts = ~F.coalesce(follows & (F.col("touches") | F.isnotnull("bridge")), F.lit(False))
-    driven = with_run_start(linked, "car_id", starts).selectExpr(
-        "car_id", "start_micros", "micros", "end_micros", "pings", "coalesce(size(bridge), 0) AS filled",
+    driven = with_run_start(linked, "vehicle", starts).selectExpr(
+        "vehicle", "start_micros", "micros", "end_micros", "pings", "coalesce(size(bridge), 0) AS filled",
         "posexplode(array_append(coalesce(bridge, array()), road_id)) AS (place, road_id)",
     )
     seen = F.expr("place >= filled")
-    return with_place(materialize(driven).frame, ["car_id", "start_micros"], "seq", ["place"]).select(
+    numbered = with_place(materialize(driven).frame, ["vehicle", "start_micros"], "seq", ["place"])
+    cars = materialize(tracks.where("ping_id = vehicle").select("vehicle", "car_id"))
+    return join_lookup(numbered, cars, ["vehicle"]).select(
         "car_id",
         from_epoch_micros("start_micros").alias("trip_start"),
         "seq",

@@ -60,21 +60,29 @@ def greedy_links(links: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, standing)
 
 
-def vehicle_tracks(pings: DataFrame) -> DataFrame:
-    """Each ping with its ``track_id``, the id of the track's first ping, and its place ``seq`` in the track.
+def with_vehicle(pings: Stored, max_gap: int) -> DataFrame:
+    """Add ``vehicle``, the id of some ping of the same chain, to rows of ``ping_id``, ``car_id`` and a point.
 
-    Pings of one tracker id may follow each other within 30 seconds at a possible speed. Those closest to the
-    reporting interval are linked first, and no ping gets two successors or predecessors.
+    Pings of one tracker id may follow each other within ``max_gap`` microseconds at a possible speed. Those closest
+    to the reporting interval are linked first, and no ping gets two successors or predecessors.
     """
-    used = materialize(without_resends(pings))
     usual_gaps = REPORTING_INTERVAL - _USUAL_DEVIATION, REPORTING_INTERVAL + _USUAL_DEVIATION
-    usual = greedy_links(_possible_links(used, used.frame, usual_gaps))
+    usual = greedy_links(_possible_links(pings, pings.frame, usual_gaps))
     ends, starts = (
-        used.frame.join(usual.selectExpr(f"{end} AS ping_id"), "ping_id", "left_anti") for end in ("src", "dst")
+        pings.frame.join(usual.selectExpr(f"{end} AS ping_id"), "ping_id", "left_anti") for end in ("src", "dst")
     )
-    links = usual.union(greedy_links(_possible_links(materialize(ends), starts, (1, FOLLOWING_GAP))))
-    tracked = materialize(with_component(used.frame.selectExpr("ping_id AS node", "car_id", "micros"), links)).frame
-    firsts = materialize(tracked.groupBy("component").agg(F.min_by("node", "micros").alias("track_id")))
-    return join_lookup(with_place(tracked, ["component"], "seq"), firsts, ["component"]).select(
-        F.col("node").alias("ping_id"), "car_id", from_epoch_micros("micros").alias("ts"), "track_id", "seq"
+    links = usual.union(greedy_links(_possible_links(materialize(ends), starts, (1, max_gap))))
+    chained = with_component(pings.frame.withColumnRenamed("ping_id", "node"), links)
+    return materialize(chained.withColumnsRenamed({"node": "ping_id", "component": "vehicle"})).frame
+
+
+def vehicle_tracks(pings: DataFrame) -> DataFrame:
+    """Each ping with its ``track_id``, the id of the track's first ping, and its place ``seq`` in the track.
+
+    A track ends after 30 seconds of silence.
+    """
+    tracked = with_vehicle(materialize(without_resends(pings)), FOLLOWING_GAP)
+    firsts = materialize(tracked.groupBy("vehicle").agg(F.min_by("ping_id", "micros").alias("track_id")))
+    return join_lookup(with_place(tracked, ["vehicle"], "seq"), firsts, ["vehicle"]).select(
+        "ping_id", "car_id", from_epoch_micros("micros").alias("ts"), "track_id", "seq"
     )

@@ -126,6 +126,14 @@ def test_a_hole_of_ten_segments_is_bridged_if_there_was_time_to_drive_it(spark):
     assert_rows(driven, [*((1, east, east) for east in range(12)), (2, 0, 0), (2, 0, 11)])
 
 
+def test_two_vehicles_under_one_id_make_two_whole_trips(spark, grid):
+    rows = [*drive(0, 0, [(0, east) for east in range(4)]), *drive(0, 0.7, [(2, east) for east in range(5, 2, -1)])]
+    assert_rows(
+        paths.driven_paths(pings(spark, rows), grid).select("car_id", "trip_start", "road_id"),
+        [*((0, at(0), road_id) for road_id in (100, 101, 102)), (0, at(0.7), 124), (0, at(0.7), 123)],
+    )
+
+
 def test_a_choice_at_a_slice_edge_does_not_depend_on_the_tasks(spark, monkeypatch):
     # After the slice ends at second 900, the car is a little closer to a parallel road that it cannot have reached.
     roads = frame(spark, [segment(1, (0, 0), (0, 1)), segment(2, (0.1, 0), (0.1, 1))], schemas.SEGMENTS)
