@@ -147,9 +147,11 @@ def frequent_streets(accidents: DataFrame, share: float = 0.002) -> DataFrame:
         F.count("*").alias("total"),
         F.expr(f"approx_top_k_accumulate(to_json(array(state, city, street)), {capacity}) AS sketch"),
     )
-    sketch = merged.selectExpr("sum(total) AS total", f"approx_top_k_combine(sketch, {capacity}) AS sketch").selectExpr(
-        "total", f"approx_top_k_estimate(sketch, {math.ceil(2 / share)}) AS items"
+    # Without a grouping key, a task that got no sketch would hand on an empty one, which Spark cannot serialize.
+    combined = merged.groupBy(F.lit(True)).agg(
+        F.sum("total").alias("total"), F.expr(f"approx_top_k_combine(sketch, {capacity}) AS sketch")
     )
+    sketch = combined.selectExpr("total", f"approx_top_k_estimate(sketch, {math.ceil(2 / share)}) AS items")
     frequent = sketch.selectExpr("total", "inline(items)").where(f"count >= {0.75 * share}D * total")
     return frequent.selectExpr("from_json(item, 'array<string>') AS place", "count").selectExpr(
         "place[0] AS state", "place[1] AS city", "place[2] AS street", "count AS accidents"

@@ -50,6 +50,7 @@ def test_frequent_streets_are_found_among_many_rare_ones(spark):
         "'S' AS state", "if(id = 3, NULL, 'a\",b') AS city", f"{street} AS street"
     )
     found = {row[:3]: row[3] for row in rows_of(frequent_streets(rows, share=0.0013))}
+    assert frequent_streets(rows.where("length(street) > 999")).isEmpty()
     assert found == pytest.approx({("S", 'a",b', "Main"): 99_999, ("S", 'a",b', "Borderline"): 400}, abs=60)
 
 
