@@ -24,8 +24,8 @@ CUBE_RADII, TIMED_CUBE_RADII, PERIOD_SPANS = 3, 6, 3
 POINT = ["latitude", "longitude", "micros"]
 SITE = ["site_lat", "site_lon", "site_micros"]
 
-# A block of points is about fifty metres wide and five minutes long.
-BLOCKS_PER_DEGREE, BLOCK_TIME = 2048, 5 * MINUTE
+# A block of points is about fifty metres wide and a minute long.
+BLOCKS_PER_DEGREE, BLOCK_TIME = 2048, MINUTE
 
 _AXES = ("_x", "_y", "_z")
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lanewise.functions.geo import EARTH_RADIUS_KM
 from lanewise.operators.proximity import with_cube, with_cubes_in_reach
 from lanewise.plans.joins import join_lookup
 from lanewise.plans.workspace import materialize
@@ -122,18 +123,16 @@ def best_ways(searches: DataFrame, links: DataFrame, first_cube_km: float = FIRS
     while True:
         cubed = with_cube(pending, "latitude", "longitude", side_km)
         tasks = materialize(cubed.groupBy("_cube").agg(F.expr(f"ceil(count(*) / {SEARCHES_PER_TASK}) AS _tasks")))
-        spread = join_lookup(cubed, tasks, ["_cube"]).withColumn(
-            "_salt", F.pmod(F.xxhash64("sources", "targets"), "_tasks")
-        )
+        salt = F.pmod(F.xxhash64("sources", "targets"), "_tasks")
+        spread = join_lookup(cubed, tasks, ["_cube"]).withColumn("_salt", salt).drop("_tasks")
         around = with_cubes_in_reach(ends, "lat", "lon", side_km / 2, side_km).drop("lat", "lon")
-        copies = join_lookup(around, tasks, ["_cube"]).distinct().withColumn(
-            "_salt", F.explode(F.expr("sequence(0L, _tasks - 1)"))
-        )
-        grouped = spread.drop("_tasks").groupBy("_cube", "_salt").cogroup(
-            copies.toDF(*copies.columns).groupBy("_cube", "_salt")
-        )
+        needed = join_lookup(around, tasks, ["_cube"]).distinct()
+        copies = needed.selectExpr(*_EXIT, "_cube AS _for_cube", "explode(sequence(0L, _tasks - 1)) AS _for_salt")
+        grouped = spread.groupBy("_cube", "_salt").cogroup(copies.groupBy("_for_cube", "_for_salt"))
         found = materialize(grouped.applyInArrow(_search_cube, schema), open=F.count_if(is_open))
         answers.append(found.frame.where(~is_open))
         if not found.metrics["open"]:
             return reduce(DataFrame.union, answers)
+        if side_km > 4 * EARTH_RADIUS_KM:
+            raise ValueError("a search starts at a junction that no link has")
         pending, side_km = found.frame.where(is_open).select(searches.columns), side_km * CUBE_GROWTH
