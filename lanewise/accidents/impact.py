@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lanewise.accidents.enrich import identified_accidents
 from lanewise.functions.clock import MINUTE
-from lanewise.functions.traffic import is_plausible, is_stopped
+from lanewise.functions.traffic import is_plausible
+from lanewise.operators.bursts import traffic_after
 from lanewise.operators.proximity import SITE, join_nearby_blocks
 from lanewise.operators.ranking import first_per_group
 from lanewise.plans.joins import join_lookup
@@ -15,15 +16,15 @@ from lanewise.plans.parallel import side_by_side
 from lanewise.plans.workspace import materialize
 from lanewise.vehicles.tracks import car_tracks
 
-_PLACE = SITE[:2]
+_PLACE, _SUMMED = SITE[:2], ("pings", "speeds")
 
 
 def traffic_impact(accidents: DataFrame, pings: DataFrame, km: float = 0.2, minutes: int = 30) -> DataFrame:
     """Cars and their mean speed near each accident in its first ``minutes``, beside the usual speed there.
 
     The usual speed needs every ping ever made nearby. It is summed once per position, and only for
-    the few positions where an accident was witnessed; the accident's own pings are then taken out. Pings are
-    summed in small blocks first, so a queue at a busy spot meets each accident as a few rows per car.
+    the few positions where an accident was witnessed; the accident's own pings are then taken out. Accidents
+    that are close in place and time are answered together, so a crowd of them does not multiply the pings.
     """
     reports = identified_accidents(accidents).selectExpr(
         "accident_id", "latitude AS site_lat", "longitude AS site_lon", "micros AS site_micros"
@@ -36,26 +37,11 @@ def traffic_impact(accidents: DataFrame, pings: DataFrame, km: float = 0.2, minu
         ],
     )
     events = earliest.reshaped(earliest.frame.select(*SITE).distinct())
-    totals = {"pings": ("sum", F.lit(1)), "speeds": ("sum", F.col("speed"))}
-    per_car = (
-        join_nearby_blocks(
-            tracks, events, km, (0, minutes * MINUTE), ["car_id"], {**totals, "stopped": ("max", is_stopped())}
-        )
-        .groupBy(*SITE, "car_id")
-        .agg(F.sum("pings").alias("pings"), F.sum("speeds").alias("speeds"), F.bool_or("stopped").alias("stopped"))
-    )
-    during = materialize(
-        per_car.groupBy(*SITE).agg(
-            F.count("*").alias("cars"),
-            F.count_if("stopped").alias("stopped_cars"),
-            F.sum("pings").alias("pings"),
-            F.sum("speeds").alias("speeds"),
-        )
-    )
+    during = materialize(traffic_after(tracks, events, km, minutes * MINUTE))
     places = tracks.groupBy("latitude", "longitude").agg(F.count("*").alias("pings"), F.sum("speed").alias("speeds"))
     witnessed = during.reshaped(during.frame.select(*_PLACE).distinct())
     ever = (
-        join_nearby_blocks(places, witnessed, km, None, [], {name: ("sum", F.col(name)) for name in totals})
+        join_nearby_blocks(places, witnessed, km, None, [], {name: ("sum", F.col(name)) for name in _SUMMED})
         .groupBy(*_PLACE)
         .agg(F.sum("pings").alias("all_pings"), F.sum("speeds").alias("all_speeds"))
     )
