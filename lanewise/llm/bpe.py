@@ -209,7 +209,8 @@ def map_encoded(
 ) -> DataFrame:
     """Encode the documents, and return the rows that ``finish`` makes of a codec, some ``doc_id``s and their ids.
 
-    Texts of one leaf are encoded where they are read; only longer ones are shuffled.
+    Texts of one leaf are encoded where they are read; only longer ones are shuffled. Repeats of such a row are
+    counted before the shuffle and encoded once, so that a join holds one text however often it occurs.
     """
     shared, fields = _share(docs.sparkSession, tokenizer), arrow_schema(schema)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
@@ -223,19 +224,22 @@ def map_encoded(
             yield batch.append_column("ids", pa.array([leaf.tobytes() for leaf in ids], pa.binary()))
 
     def join_document(leaves: pa.Table) -> pa.Table:
-        by_number = {row["leaf"]: (row["text"], np.frombuffer(row["ids"], ID_TYPE)) for row in leaves.to_pylist()}
-        ids = join_leaves(_codec(shared), [by_number[leaf] for leaf in range(len(by_number))])
-        rows = finish(_codec(shared), leaves["doc_id"][:1].to_pylist(), [ids])
-        return pa.Table.from_batches([batch_of(rows, fields)] * (leaves.num_rows // len(by_number)))
+        ordered = leaves.sort_by("leaf").to_pylist()
+        ids = join_leaves(_codec(shared), [(row["text"], np.frombuffer(row["ids"], ID_TYPE)) for row in ordered])
+        rows = pa.Table.from_batches([batch_of(finish(_codec(shared), [ordered[0]["doc_id"]], [ids]), fields)])
+        return rows.append_column("copies", pa.repeat(ordered[0]["copies"], rows.num_rows))
 
     is_long, leaf_schema = F.length("text") > leaf_chars, "doc_id long, content long, leaf int, text string"
     long_texts = texts.where(is_long).select("doc_id", F.xxhash64("text"), "text")
     joined = (
         map_rows(long_texts, partial(_cut_leaves, leaf_chars=leaf_chars), leaf_schema, 64)
-        .repartition("doc_id", "content", "leaf")
-        .mapInArrow(encode_leaves, f"{leaf_schema}, ids binary")
+        .groupBy("doc_id", "content", "leaf", "text")
+        .agg(F.count("*").alias("copies"))
+        .mapInArrow(encode_leaves, f"{leaf_schema}, copies long, ids binary")
         .groupBy("doc_id", "content")
-        .applyInArrow(join_document, schema)
+        .applyInArrow(join_document, f"{schema}, copies long")
+        .withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+        .drop("copies")
     )
     return texts.where(~is_long).mapInArrow(encode_short, schema).union(joined)
 

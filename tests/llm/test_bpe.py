@@ -82,3 +82,18 @@ def test_the_stored_documents(spark):
         parts = np.array(ids, "<u4").tobytes(), tokenizer.decode(ids, skip_special_tokens=False).encode()
         expected.append((row["doc_id"], len(ids), *(hashlib.sha256(part).hexdigest() for part in parts)))
     assert_rows(queries.token_round_trip(spark, data_folder("sf0.001")), expected)
+
+
+def test_repeats_of_a_long_row_reach_its_join_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def count_tokens(codec, doc_ids, encoded):
+        calls.add(len(doc_ids))
+        return [(doc_id, len(ids)) for doc_id, ids in zip(doc_ids, encoded)]
+
+    text = prose(1, 300)
+    docs = documents(spark, [(None, text)] * 200 + [(1, text)])
+    tokens = len(library_ids(Tokenizer.from_file(bpe.default_tokenizer()), text))
+    counted = bpe.map_encoded(docs, count_tokens, "doc_id long, n_tokens long", leaf_chars=400)
+    assert_rows(counted, [(None, tokens)] * 200 + [(1, tokens)])
+    assert calls.value == 2
