@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lanewise.functions.parsing import quoted
 from lanewise.llm.bpe import ID_TYPE, Codec, map_encoded
 from lanewise.llm.corpus import arrow_schema, batch_of
+from lanewise.plans.joins import join_lookup
 from lanewise.plans.workspace import materialize
 
 CAPACITY = 4096
@@ -28,6 +30,8 @@ _LEAF_CHARS = 1 << 20
 # Each trial adds at least this share of windows, which bounds both the number of trials and the padding it costs.
 _LEAST_RISE = 0.004
 _SEQUENCES_PER_GROUP = 1 << 32
+# Pieces that hash alike are a crowd once they would fill this fraction of a group.
+_CROWD_SHARE = 1 / 8
 _PIECE_ORDER = ("doc_id", "start", "length")
 _SEQUENCES = (
     "sequence_id long, n_tokens long, padding long, doc_ids array<long>, starts array<long>, lengths array<long>, "
@@ -102,20 +106,33 @@ def cut_pieces(
     return map_encoded(docs, partial(_cut, capacity=capacity, end_id=end_id), schema, tokenizer, _LEAF_CHARS)
 
 
+def _dealt_into_groups(pieces: DataFrame, group_pieces: int) -> DataFrame:
+    """Add each piece's ``_group``, a hash of its id, start and length.
+
+    Where those are the same for a crowd, as under a null or repeated id, its pieces are dealt out by their stored
+    row numbers, which a retried task reads again unchanged.
+    """
+    numbered = pieces.withColumns({"_group": F.xxhash64(*_PIECE_ORDER), "_row": F.monotonically_increasing_id()})
+    stored = materialize(numbered)
+    sizes = stored.frame.groupBy("_group").count()
+    crowds = sizes.where(F.col("count") > max(1, group_pieces * _CROWD_SHARE)).toDF("_group", "_crowd")
+    marked = join_lookup(stored.frame, materialize(crowds), ["_group"], "left")
+    key = F.when(F.isnull("_crowd"), F.col("_group")).otherwise(F.xxhash64("_row"))
+    groups = max(1, -(-stored.rows // group_pieces))
+    return marked.select(*map(quoted, pieces.columns), F.pmod(key, F.lit(groups)).alias("_group"))
+
+
 def _pack_groups(
     pieces: DataFrame, capacity: int, group_pieces: int, describe: Callable[..., pa.Table], schema: StructType | str
 ) -> DataFrame:
     """Pack each group in a task. ``describe`` makes rows of its pieces, and of the pieces' numbers by sequence id."""
-    stored = materialize(pieces)
-    groups = max(1, -(-stored.rows // group_pieces))
 
     def pack_group(key: tuple, group: pa.Table) -> pa.Table:
         ordered = group.drop_columns("_group").sort_by([(name, "ascending") for name in _PIECE_ORDER])
         windows = fill_windows(ordered["length"].to_pylist(), capacity)
         return describe(ordered, dict(enumerate(windows, key[0].as_py() * _SEQUENCES_PER_GROUP)))
 
-    grouped = stored.frame.withColumn("_group", F.pmod(F.xxhash64(*_PIECE_ORDER), F.lit(groups)))
-    return grouped.groupBy("_group").applyInArrow(pack_group, schema)
+    return _dealt_into_groups(pieces, group_pieces).groupBy("_group").applyInArrow(pack_group, schema)
 
 
 def _placed_pieces(pieces: pa.Table, sequences: dict[int, tuple[int, ...]]) -> pa.Table:
@@ -133,9 +150,10 @@ def assign_sequences(pieces: DataFrame, capacity: int = CAPACITY, group_pieces:
     """Add or replace each piece's ``sequence_id`` and ``offset``. Sequences have no gaps and hold ``capacity`` at most.
 
     A task packs about ``group_pieces`` at a time. Equal lengths are ordered by ``doc_id`` and ``start``, so the
-    layout does not depend on the partitioning. Sequence ids are not consecutive. No pieces give no sequences.
+    layout does not depend on the partitioning, unless a crowd of pieces agrees in all three and has to be spread.
+    Sequence ids are not consecutive. No pieces give no sequences.
     """
-    unplaced = pieces.drop("sequence_id", "offset", "_group")
+    unplaced = pieces.drop("sequence_id", "offset", "_group", "_row", "_crowd")
     schema = StructType([*unplaced.schema.toNullable(), *StructType.fromDDL("sequence_id long, offset long")])
     return _pack_groups(unplaced, capacity, group_pieces, _placed_pieces, schema)
 

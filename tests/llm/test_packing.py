@@ -90,3 +90,13 @@ def test_the_stored_documents_leave_little_padding(spark):
         covered[piece.doc_id] += piece.length
     assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
     assert max(filled.values()) <= 4096 and sum(filled.values()) > 0.97 * 4096 * len(filled)
+
+
+def test_a_crowd_of_pieces_without_ids_is_spread_over_the_groups(shuffling_spark):
+    pieces = shuffling_spark.range(600).selectExpr(
+        "if(id < 400, NULL, id) AS doc_id", "0L AS start", "10L AS length", "'old' AS _row", "'old' AS _crowd"
+    )
+    placed = packing.assign_sequences(pieces, 128, 50).collect()
+    groups = Counter(piece.sequence_id >> 32 for piece in placed)
+    assert len({(piece.sequence_id, piece.offset) for piece in placed}) == 600
+    assert len(groups) == 12 and max(groups.values()) < 100
