@@ -31,7 +31,8 @@ def join_lookup(rows: DataFrame, lookup: Stored, keys: Sequence[str], how: str =
 
 
 def _slot(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS))
+    # Unlike pmod, this cannot be null. No null filter is inferred, so all readers of the slots share one shuffle.
+    return F.xxhash64(*keys).bitwiseAND(KEY_SLOTS - 1)
 
 
 def _hot_slots(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,14 +43,11 @@ def _hot_slots(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataF
         .groupBy("_slot")
         .agg(F.sum("row").alias("rows"), F.sum("match").alias("matches"))
     )
-    share = "greatest(rows / sum(rows) OVER (), try_divide(pairs, sum(pairs) OVER ()))"
+    used = slots.where("rows > 0").selectExpr("_slot", "rows", "double(rows) * matches AS pairs")
+    total = used.agg(F.expr("struct(sum(rows) AS rows, sum(pairs) AS pairs)")).scalar()
+    share = "greatest(rows / total.rows, try_divide(pairs, total.pairs))"
     salts = f"least(rows, ceil({share} * {shuffle_partitions(rows.sparkSession)})) AS _salts"
-    return (
-        slots.where("rows > 0")
-        .selectExpr("*", "double(rows) * matches AS pairs")
-        .selectExpr("_slot", salts)
-        .where("_salts > 1")
-    )
+    return used.select("*", total.alias("total")).selectExpr("_slot", salts).where("_salts > 1")
 
 
 def salted_join(
