@@ -59,6 +59,17 @@ def match_in_batches(pings: DataFrame, index: SegmentIndex) -> DataFrame:
     return match_pings(with_batch_start(pings), index, ["batch_start"])
 
 
+def match_possible_stops(pings: DataFrame, index: SegmentIndex) -> DataFrame:
+    """The rows of :func:`match_in_batches` that can be ``stopping``, without searching roads for all the others.
+
+    A resend may win over the ping that stood, so every ping of such a car and time takes part. Keys are compared
+    by their hash; a collision only matches a few pings more.
+    """
+    keyed = pings.withColumn("_key", F.xxhash64("car_id", "ts"))
+    stops = materialize(keyed.where(is_stopped()).select("_key").distinct())
+    return match_in_batches(materialize(join_lookup(keyed, stops, ["_key"], "left_semi").drop("_key")).frame, index)
+
+
 def _positions(pings: DataFrame) -> DataFrame:
     """Each ping with a valid position once, partitioned by its id so that ranking needs no further shuffle."""
     return located(pings).groupBy("ping_id").agg(*[F.max(axis).alias(axis) for axis in ("latitude", "longitude")])

@@ -112,7 +112,8 @@ def speeding_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stopping_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time-series points that count stopped cars."""
-    return points.stopping_points(violations.stopped_counts(_matched_in_batches(spark, data_dir)))
+    matched = matching.match_possible_stops(_pings(spark, data_dir), SegmentIndex(_segments(spark, data_dir)))
+    return points.stopping_points(violations.stopped_counts(matched))
 
 
 def _flat(point_rows: DataFrame) -> DataFrame:
