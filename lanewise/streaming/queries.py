@@ -1,6 +1,7 @@
 """The streaming jobs, each run to the end over a replay of the input tables in a folder.
 
-Every run gets a new folder below the session's shared folder, for its checkpoint and outputs.
+Every run gets a new folder below the session's shared folder, for its checkpoint and outputs. State is kept in
+RocksDB unless the session names another store.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lanewise import schemas
 from lanewise.plans.workspace import new_folder
+from lanewise.session import keep_state_on_disk
 from lanewise.sources.replay import replay_table
 from lanewise.sources.tables import read_table
 from lanewise.streaming import accidents, cars, pings, roads, status, topic
@@ -30,6 +32,7 @@ class _Run:
 
     def __init__(self, spark: SparkSession, data_dir: str, name: str):
         self._spark, self._data_dir = spark, data_dir
+        keep_state_on_disk(spark)
         folder = new_folder(spark, name)
         self.output, self.checkpoint = f"{folder}/output", f"{folder}/checkpoint"
 
