@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lanewise.accidents.enrich import identified_accidents
 from lanewise.functions.clock import MINUTE
 from lanewise.functions.traffic import is_plausible
-from lanewise.operators.bursts import traffic_after
-from lanewise.operators.proximity import SITE, join_nearby_blocks
+from lanewise.operators.bursts import traffic_after, traffic_ever
+from lanewise.operators.proximity import SITE
 from lanewise.operators.ranking import first_per_group
 from lanewise.plans.joins import join_lookup
 from lanewise.plans.parallel import side_by_side
 from lanewise.plans.workspace import materialize
 from lanewise.vehicles.tracks import car_tracks
 
-_PLACE, _SUMMED = SITE[:2], ("pings", "speeds")
+_PLACE = SITE[:2]
 
 
 def traffic_impact(accidents: DataFrame, pings: DataFrame, km: float = 0.2, minutes: int = 30) -> DataFrame:
@@ -36,15 +35,8 @@ def traffic_impact(accidents: DataFrame, pings: DataFrame, km: float = 0.2, minu
             lambda: materialize(first_per_group(reports, ["accident_id"], ["site_micros", *_PLACE])),
         ],
     )
-    events = earliest.reshaped(earliest.frame.select(*SITE).distinct())
-    during = materialize(traffic_after(tracks, events, km, minutes * MINUTE))
-    places = tracks.groupBy("latitude", "longitude").agg(F.count("*").alias("pings"), F.sum("speed").alias("speeds"))
-    witnessed = during.reshaped(during.frame.select(*_PLACE).distinct())
-    ever = (
-        join_nearby_blocks(places, witnessed, km, None, [], {name: ("sum", F.col(name)) for name in _SUMMED})
-        .groupBy(*_PLACE)
-        .agg(F.sum("pings").alias("all_pings"), F.sum("speeds").alias("all_speeds"))
-    )
+    during = materialize(traffic_after(tracks, earliest.frame.select(*SITE).distinct(), km, minutes * MINUTE))
+    ever = traffic_ever(tracks, during.frame.select(*_PLACE).distinct(), km).toDF(*_PLACE, "all_pings", "all_speeds")
     return join_lookup(earliest.frame, materialize(during.frame.join(ever, _PLACE)), SITE).selectExpr(
         "accident_id",
         "cars",

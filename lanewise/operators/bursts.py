@@ -9,7 +9,7 @@ not, are compared with the events one by one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.clock import SECOND, interval_number
@@ -28,24 +28,37 @@ _COUNTED_CARS = {"cars": "true", "stopped_cars": "stopped"}
 _SUMS = [f"sum({name}) AS {name}" for name in TOTALS]
 
 
-def _pings_near_bursts(tracks: DataFrame, members: DataFrame, km: float, span: int) -> DataFrame:
-    """Each ping with each burst that it may count for, and whether it lies ``on_rim``."""
+def _in_bursts(sites: DataFrame, *period: Column) -> Stored:
+    """The sites with the key of their ``burst``."""
+    cell = [F.floor(F.col(axis) * CELLS_PER_DEGREE).alias(axis) for axis in SITE[:2]]
+    return materialize(sites.withColumn("burst", F.struct(*cell, *period)))
+
+
+def _near_bursts(
+    points: DataFrame, members: DataFrame, km: float, delay: tuple[int, int] | None = None, *times: Column
+) -> DataFrame:
+    """Each point with each burst that may reach it, with the burst's ``times`` and whether it lies ``on_rim``."""
     extent = "(max(site_lat) - min(site_lat) + max(site_lon) - min(site_lon)) / 2"
     bursts = members.groupBy("burst").agg(
         *[F.expr(f"(min({axis}) + max({axis})) / 2 AS {axis}") for axis in SITE[:2]],
-        F.min("site_micros").alias("site_micros"),
-        F.max("site_micros").alias("last_start"),
         F.expr(f"{extent} * {KM_PER_DEGREE}D + sign({extent}) * {_ROUNDING_KM}D AS radius"),
+        *times,
     )
-    reach_km = km + KM_PER_DEGREE / CELLS_PER_DEGREE + _ROUNDING_KM
-    near = join_nearby(tracks.withColumn("stopped", is_stopped()), materialize(bursts), reach_km, (0, 2 * span))
-    return near.where(f"micros <= last_start + {span}L AND distance_km - radius <= {km}D").selectExpr(
+    near = join_nearby(points, materialize(bursts), km + KM_PER_DEGREE / CELLS_PER_DEGREE + _ROUNDING_KM, delay)
+    return near.where(f"distance_km - radius <= {km}D").selectExpr("*", f"distance_km + radius > {km}D AS on_rim")
+
+
+def _pings_near_bursts(tracks: DataFrame, members: DataFrame, km: float, span: int) -> DataFrame:
+    """Each ping with each burst that it may count for, and the start ``until`` or ``since`` which it counts."""
+    times = F.min("site_micros").alias("site_micros"), F.max("site_micros").alias("last_start")
+    near = _near_bursts(tracks.withColumn("stopped", is_stopped()), members, km, (0, 2 * span), *times)
+    return near.where(f"micros <= last_start + {span}L").selectExpr(
         "burst",
         "car_id",
         *POINT,
         "speed",
         "stopped",
-        f"distance_km + radius > {km}D AS on_rim",
+        "on_rim",
         "if(micros < last_start, micros, NULL) AS until",
         f"if(micros < last_start, NULL, greatest(micros - {span}L, site_micros)) AS since",
     )
@@ -103,15 +116,13 @@ def _rim_totals(members: Stored, rim: DataFrame, cars: Stored, km: float, span:
     )
 
 
-def traffic_after(tracks: DataFrame, events: Stored, km: float, span: int) -> DataFrame:
+def traffic_after(tracks: DataFrame, events: DataFrame, km: float, span: int) -> DataFrame:
     """The ``TOTALS`` of the pings within ``km`` of each distinct site and 0 to ``span`` microseconds after it.
 
     They are the different ``cars``, the ``stopped_cars`` among them, the ``pings`` and the sum of their ``speeds``.
     Sites without such a ping are left out.
     """
-    cell = [F.floor(F.col(axis) * CELLS_PER_DEGREE).alias(axis) for axis in SITE[:2]]
-    burst = F.struct(*cell, interval_number("site_micros", max(span, 1)).alias("period")).alias("burst")
-    members = materialize(events.frame.select(burst, *SITE))
+    members = _in_bursts(events.select(*SITE), interval_number("site_micros", max(span, 1)).alias("period"))
     near = materialize(_pings_near_bursts(tracks, members.frame, km, span)).frame
     inner = near.where("NOT on_rim")
     ranges = [
@@ -123,3 +134,19 @@ def traffic_after(tracks: DataFrame, events: Stored, km: float, span: int) -> Da
     swept = _swept_totals(members.frame, inner, cars.frame)
     parts = swept.union(_rim_totals(members, near.where("on_rim"), cars, km, span))
     return parts.groupBy(*SITE).agg(*map(F.expr, _SUMS)).where("pings > 0")
+
+
+def traffic_ever(tracks: DataFrame, places: DataFrame, km: float) -> DataFrame:
+    """``pings`` and the sum of ``speeds`` within ``km`` of each distinct ``site_lat`` and ``site_lon``, at any time.
+
+    Without a time, all places of a cell are one burst. Places without such a ping are left out.
+    """
+    place, sums = SITE[:2], [F.sum(name).alias(name) for name in ("pings", "speeds")]
+    members = _in_bursts(places.select(*place))
+    spots = tracks.groupBy(*POINT[:2]).agg(F.count("*").alias("pings"), F.sum("speed").alias("speeds"))
+    # Spots on the rim stay apart, and all others become one row per burst.
+    apart = [F.when(F.col("on_rim"), F.col(axis)).alias(axis) for axis in POINT[:2]]
+    parts = materialize(_near_bursts(spots, members.frame, km).groupBy("burst", *apart).agg(*sums))
+    inner = join_lookup(members.frame, parts.reshaped(parts.frame.where("latitude IS NULL")), ["burst"])
+    rim = join_lookup(parts.frame.where("latitude IS NOT NULL"), members, ["burst"])
+    return inner.unionByName(rim.where(distance_km(*POINT[:2], *place) <= km)).groupBy(*place).agg(*sums)

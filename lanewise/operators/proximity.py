@@ -23,9 +23,7 @@ CUBE_RADII, TIMED_CUBE_RADII, PERIOD_SPANS = 3, 6, 3
 # The columns that give the position and time of the two sides.
 POINT = ["latitude", "longitude", "micros"]
 SITE = ["site_lat", "site_lon", "site_micros"]
-
-# A block of points is about fifty metres wide and a minute long.
-BLOCKS_PER_DEGREE, BLOCK_TIME = 2048, MINUTE
+BLOCK_TIME = MINUTE
 
 _AXES = ("_x", "_y", "_z")
 
@@ -78,45 +76,31 @@ def join_nearby_blocks(
     points: DataFrame,
     sites: Stored,
     km: float,
-    delay: tuple[int, int] | None,
+    delay: tuple[int, int],
     by: Sequence[str],
     totals: Mapping[str, tuple[str, Column]],
-    exact_distance: bool = False,
 ) -> DataFrame:
-    """:func:`join_nearby` for a caller that only totals the points, so that a crowd is not paired point by point.
+    """:func:`join_nearby` for a caller that only totals the points, so that a queue is not paired point by point.
 
-    Points that agree in ``by`` are totalled in small blocks of space and time first. A block wholly in reach of a site
-    gives one row, and only those on the edge are opened. Each total is ``sum``, ``min`` or ``max`` of a column. With
-    ``exact_distance`` a block has one position, and the rows have its ``distance_km``. Sites that are marked
-    ``one_by_one`` open every block.
+    Points that agree in ``by`` and in their position are totalled by the minute first. A block wholly within a site's
+    time gives one row, and only those at its ends are opened. Each total is ``sum``, ``min`` or ``max`` of a column.
+    Sites that are marked ``one_by_one`` open every block.
     """
-    place = POINT[:2] if exact_distance else [f"floor({axis} * {BLOCKS_PER_DEGREE})" for axis in POINT[:2]]
-    time = F.lit(0).cast("long") if delay is None else F.col("micros")
-    block = F.struct(*by, *map(F.expr, place), F.floor(time / BLOCK_TIME)).alias("_block")
-    values = [value.alias(name) for name, (_, value) in totals.items()]
-    members = materialize(points.select(block, *POINT[:2], time.alias("micros"), *values))
-    extent = "max(latitude) - min(latitude) + max(longitude) - min(longitude)"
+    block = F.struct(*by, *POINT[:2], F.floor(F.col("micros") / BLOCK_TIME)).alias("_block")
+    members = materialize(points.select(block, "micros", *[value.alias(name) for name, (_, value) in totals.items()]))
     blocks = members.frame.groupBy("_block").agg(
-        *[F.min(name).alias(name) for name in POINT],
+        F.min("micros").alias("micros"),
         F.max("micros").alias("_last"),
-        F.expr(f"({extent}) * {KM_PER_DEGREE}D AS _radius"),
         *[F.expr(f"{how}({name}) AS {name}") for name, (how, _) in totals.items()],
     )
-    reach_km = km if exact_distance else km + 2 * KM_PER_DEGREE / BLOCKS_PER_DEGREE
-    nearby = join_nearby(blocks, sites, reach_km, delay and (delay[0] - BLOCK_TIME - 1, delay[1]))
-    partly, wholly, in_time = f"distance_km - _radius <= {km}D", f"distance_km + _radius <= {km}D", "true"
-    if delay is not None:
-        in_time = f"micros - site_micros BETWEEN {delay[0]}L AND {delay[1]}L"
-        partly += f" AND _last - site_micros >= {delay[0]}L"
-        wholly += f" AND {in_time} AND _last - site_micros <= {delay[1]}L"
+    placed = blocks.select("*", *(f"_block.{axis}" for axis in POINT[:2]))
+    nearby = join_nearby(placed, sites, km, (delay[0] - BLOCK_TIME - 1, delay[1]))
+    in_time = f"micros - site_micros BETWEEN {delay[0]}L AND {delay[1]}L"
+    wholly = f"{in_time} AND _last - site_micros <= {delay[1]}L"
     if "one_by_one" in sites.frame.columns:
         wholly += " AND NOT one_by_one"
-    on_edge = nearby.where(f"{partly} AND NOT ({wholly})").select("_block", *sites.frame.columns)
-    opened = (
-        join_lookup(materialize(on_edge).frame, members, ["_block"])
-        .where(in_time)
-        .withColumn("distance_km", distance_km("latitude", "longitude", "site_lat", "site_lon"))
-        .where(f"distance_km <= {km}D")
-    )
-    result = [*sites.frame.columns, *(f"_block.{name}" for name in by), *totals, *["distance_km"] * exact_distance]
+    pair = [*sites.frame.columns, "distance_km"]
+    at_ends = nearby.where(f"_last - site_micros >= {delay[0]}L AND NOT ({wholly})").select("_block", *pair)
+    opened = join_lookup(materialize(at_ends).frame, members, ["_block"]).where(in_time)
+    result = [*pair, *(f"_block.{name}" for name in by), *totals]
     return nearby.where(wholly).select(result).union(opened.select(result))

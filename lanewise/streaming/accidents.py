@@ -146,7 +146,7 @@ def nearby_cars(pings: DataFrame, reports: DataFrame) -> DataFrame:
     marked = materialize(join_lookup(distinct, materialize(spots), ["accident_id"]))
     totals = {"pings": ("sum", F.lit(1)), "earliest": ("min", F.col("micros"))}
     sites = marked.reshaped(marked.frame.drop("accident_id").distinct())
-    met = join_nearby_blocks(pings, sites, WARNING_KM, (0, WARNING_TIME), ["car_id"], totals, exact_distance=True)
+    met = join_nearby_blocks(pings, sites, WARNING_KM, (0, WARNING_TIME), ["car_id"], totals)
     per_spot = met.groupBy(*SITE, "one_by_one", "car_id", F.expr("if(one_by_one, earliest, NULL) AS ping")).agg(
         F.sum("pings").alias("pings"), F.min("earliest").alias("earliest"), F.min("distance_km").alias("closest_km")
     )

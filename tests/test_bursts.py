@@ -7,8 +7,7 @@ import random
 import pytest
 
 from lanewise.functions.clock import SECOND
-from lanewise.operators.bursts import traffic_after
-from lanewise.plans.workspace import materialize
+from lanewise.operators.bursts import traffic_after, traffic_ever
 from tests.support import assert_rows, frame, great_circle_km
 
 TRACKS = "car_id bigint, latitude double, longitude double, micros bigint, speed double"
@@ -17,7 +16,7 @@ KM, SPAN = 0.2, 20 * SECOND
 
 
 def swept(spark, pings, sites):
-    return traffic_after(frame(spark, pings, TRACKS), materialize(frame(spark, sites, SITES)), KM, SPAN)
+    return traffic_after(frame(spark, pings, TRACKS), frame(spark, sites, SITES), KM, SPAN)
 
 
 def paired(pings, sites):
@@ -48,6 +47,13 @@ def test_a_crowd_equals_all_pairs(shuffling_spark, longitude):
     pings = [(rng.randrange(120), *around(0.002), some_time(60), rng.choice([0.0, 7.5, 50.0])) for _ in range(900)]
     assert_rows(swept(shuffling_spark, pings, sites), paired(pings, sites))
 
+    places = frame(shuffling_spark, [*spots, (1.0, 1.0)], "site_lat double, site_lon double")
+    speeds = {spot: [ping[4] for ping in pings if great_circle_km(*spot, *ping[1:3]) <= KM] for spot in spots}
+    assert_rows(
+        traffic_ever(frame(shuffling_spark, pings, TRACKS), places, KM),
+        [(*spot, len(met), sum(met)) for spot, met in speeds.items()],
+    )
+
 
 def test_a_car_that_leaves_and_returns_counts_once_or_not_at_all(spark):
     pings = [(1, 0.0, 0.0, 2 * SECOND, 0.0), (1, 0.0, 0.0, 30 * SECOND, 40.0), (2, 0.0, 0.0, 19 * SECOND, 10.0)]
