@@ -1,14 +1,14 @@
 """Turn messages that quote each other, as in mail and forums, into conversations without the quotes.
 
-Quoted sentences are normalised, hashed and joined to the message that first wrote them, which tells whom each
-message answers. The reply tree is then cut into linear branches. No step holds a whole conversation.
+Quoted sentences and blocks are normalised, hashed and joined to the message that first wrote them, which tells whom
+each message answers. The reply tree is then cut into linear branches. No step holds a whole conversation.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import accumulate, groupby
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +27,7 @@ _QUOTE_MARKS = re.compile(r"[ \t>]*")
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|said|schrieb|a écrit|escribió)\b.{0,80}:\s*$")
 _PASSAGE_END = re.compile(r"[.!?。]\s|\n\s*\n")
 _WORD = re.compile(r"\w+")
-_PARSED = "body string, passages array<struct<level: int, digest: binary, chars: int>>"
+_PARSED = "body string, passages array<struct<level: int, digest: binary, chars: int, whole: boolean>>"
 
 
 def quote_levels(text: str) -> Iterator[tuple[int, str]]:
@@ -41,17 +41,32 @@ def quote_levels(text: str) -> Iterator[tuple[int, str]]:
             yield level, content
 
 
-def _parse(text: str) -> tuple[str, list[tuple[int, bytes, int]]]:
-    """A message's own text, and its sentences at every level. Case, punctuation and line wrapping are ignored."""
+def _passages(block: str, quoted: bool) -> Iterator[tuple[str, int, bool]]:
+    """The normalised passages of a block, the characters that each stands for, and whether it is the whole block.
+
+    A sentence too short to be telling is read on into the following ones. An original also offers the shorter
+    stretches on the way, since a quote may consist of nothing else.
+    """
+    sentences = [" ".join(words) for part in _PASSAGE_END.split(block) if (words := _WORD.findall(part.casefold()))]
+    if whole := " ".join(sentences):
+        yield whole, len(whole), True
+    for first, sentence in enumerate(sentences):
+        for run in accumulate(sentences[first : first + MIN_PASSAGE_CHARS], "{} {}".format):
+            if len(run) >= MIN_PASSAGE_CHARS or not quoted:
+                yield run, len(sentence), False
+            if len(run) >= MIN_PASSAGE_CHARS:
+                break
+
+
+def _parse(text: str) -> tuple[str, list[tuple[int, bytes, int, bool]]]:
+    """A message's own text, and its passages at every level. Case, punctuation and line wrapping are ignored."""
     own, passages = [], set()
     for level, lines in groupby(quote_levels(text), itemgetter(0)):
         block = "\n".join(content for _, content in lines)
         if level == 0 and block.strip():
             own.append(block.strip("\n"))
-        for sentence in _PASSAGE_END.split(block):
-            normalised = " ".join(_WORD.findall(sentence.casefold()))
-            if len(normalised) >= MIN_PASSAGE_CHARS:
-                passages.add((level, xxh3_64_digest(normalised.encode()), len(normalised)))
+        for passage, chars, whole in _passages(block, level > 0):
+            passages.add((level, xxh3_64_digest(passage.encode()), chars, whole))
     return "\n".join(own).strip(), sorted(passages)
 
 
@@ -60,7 +75,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     ``message`` and ``parent`` identify messages within their ``scope``, the conversation. The parent is the earlier
     message quoted at the shallowest level; of several, the one quoted at most length, then the latest. Such a link
-    is ``by_quote``. A message that quotes none answers the turn just before it, if there is one.
+    is ``by_quote``. A quote as short as "Yes." is from the turn just before, if that wrote it too. A message that
+    quotes none answers the turn just before it, if there is one.
 
     Repeated rows count once, and different messages may share a turn. Null ids form one conversation, a null
     text is empty, and a message without a turn stands alone. Other columns are ignored.
@@ -72,12 +88,24 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     ordered = parsed.where("message.turn IS NOT NULL")
     passages = ordered.select("scope", "message", F.inline("passages"))
-    originals = passages.where("level = 0").groupBy("scope", "digest").agg(F.min("message").alias("original"))
+    written = passages.where("level = 0")
+    originals = written.groupBy("scope", "digest").agg(F.min("message").alias("original"))
+    just_written = (
+        written.where(F.col("chars") < MIN_PASSAGE_CHARS)
+        .groupBy("scope", "digest", F.expr("try_add(message.turn, 1) AS turn"))
+        .agg(F.min("message").alias("recent"))
+    )
+    matched = join_lookup(passages.where("level > 0"), materialize(originals), ["scope", "digest"])
+    short = F.col("whole") & (F.col("chars") < MIN_PASSAGE_CHARS)
+    # A block and its sentences cover the same text, so their lengths are not added up.
+    chars = F.expr("greatest(sum(if(whole, chars, 0)), sum(if(whole, 0, chars)))")
+    keys = ["scope", "digest", "turn"]
     quoted = (
-        join_lookup(passages.where("level > 0"), materialize(originals), ["scope", "digest"])
+        join_lookup(matched.withColumn("turn", F.col("message.turn")), materialize(just_written), keys, "left")
+        .withColumn("original", F.coalesce(F.when(short, F.col("recent")), "original"))
         .where("original.turn < message.turn")
         .groupBy("scope", "message", "original")
-        .agg(F.min("level").alias("level"), F.sum("chars").alias("chars"))
+        .agg(F.min("level").alias("level"), chars.alias("chars"))
         .groupBy("scope", "message")
         .agg(F.expr("max(struct(-level, chars, original)).original AS quoted"))
     )

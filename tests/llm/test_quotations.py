@@ -47,6 +47,27 @@ def test_replies_follow_their_quotes_and_not_their_order(shuffling_spark):
     )
 
 
+def test_quotes_of_short_sentences_find_their_original(shuffling_spark):
+    cases = [
+        ("Why not? Try it.", "Something else entirely.", "> Why not? Try it.", 0),
+        (f"{QUESTION} Why not? Try it. {ANSWER}", "Something else entirely.", "> why not?\n> Try it.", 0),
+        ("Why not? Try it.", "Something else entirely.", "> Why not?", 0),
+        ("Shopping list\n\nrye flour", "Something else entirely.", "> Shopping list rye flour", 0),
+        ("Yes.", f"Yes. {ANSWER}", "> Yes.", 1),
+        ("Why not? Go home.", "Why not? Try it.", "> Why not? Try it.", 1),
+    ]
+    rows = [
+        (conv_id, turn, "user", text)
+        for conv_id, (first, second, quote, _) in enumerate(cases)
+        for turn, text in enumerate((first, second, f"{quote}\nI will."))
+    ]
+    links = quotations.link_replies(frame(shuffling_spark, rows, TABLES["conversations"])).where("message.turn = 2")
+    assert_rows(
+        links.select("scope.conv_id", "parent.turn", "by_quote"),
+        [(conv_id, case[-1], True) for conv_id, case in enumerate(cases)],
+    )
+
+
 def test_a_long_chain_is_cut_into_ordered_parts(spark):
     rows = [(1, 2 * n, "user", f"> This is message number {n - 1}.\nThis is message number {n}.") for n in range(21)]
     parts = branches(spark, rows, messages_per_row=8).select("part", "replies_to_turn", "messages.turn")
