@@ -19,6 +19,8 @@ TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "benchmark": "item_id bigint, text string",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 ROW_KEY = ("_high", "_low")
 _ROWS_AT_ONCE = 256
@@ -81,9 +83,21 @@ def annotate(rows: DataFrame, describe: Callable[..., tuple], schema: str, *inpu
         return pa.concat_arrays(parts) if parts else pa.array([], arrow_type)
 
     # Catalyst would evaluate a deterministic function again in every filter on its result.
-    described = F.arrow_udf(describe_batch, fields).asNondeterministic()(*inputs)
-    unpacked = {name: F.col("_described")[name] for name in fields.names}
-    return rows.withColumn("_described", described).withColumns(unpacked).drop("_described")
+    return with_fields(rows, F.arrow_udf(describe_batch, fields).asNondeterministic()(*inputs), fields.names)
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a helper column that takes the place of none of the caller's, in any letter case."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
+    """Add the named fields of a struct, which is computed once, as columns."""
+    helper = unused_name(rows, "_described")
+    return rows.withColumn(helper, struct).withColumns({name: F.col(helper)[name] for name in names}).drop(helper)
 
 
 def in_lists(items: Iterator, size: int) -> Iterator[list]:
@@ -133,3 +147,9 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     starts = np.ones(len(values), bool)
     np.not_equal(values[1:], values[:-1], out=starts[1:])
     return starts
+
+
+def places_in_runs(values: np.ndarray) -> np.ndarray:
+    """Each value's place, from 0, in its run of equal values."""
+    places = np.arange(len(values))
+    return places - np.maximum.accumulate(places * run_starts(values))

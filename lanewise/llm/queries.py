@@ -5,9 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.llm import bpe, language, packing, quality, repeats, secret_scan, simhash, warc
+from lanewise.llm import (
+    bpe,
+    language,
+    lexical_search,
+    neighbours,
+    packing,
+    quality,
+    repeats,
+    secret_scan,
+    simhash,
+    vector_codes,
+    warc,
+)
 from lanewise.llm.corpus import read_corpus
-from lanewise.plans.workspace import scratch_folder
+from lanewise.plans.joins import join_lookup
+from lanewise.plans.workspace import materialize, scratch_folder
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +96,31 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.round_trip(read_corpus(spark, data_dir)).selectExpr(
         "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code of 16 bytes, with its error, the error of its label, and a digest of the codebooks."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    books = vector_codes.fit(embeddings)
+    # In a struct, a null label joins like any other.
+    coded = vector_codes.encode(embeddings, books).select("vec_id", "code", "error", F.struct("label").alias("group"))
+    codes = materialize(coded).frame
+    totals = materialize(codes.groupBy("group").agg(F.try_sum("error").alias("label_error")))
+    return join_lookup(codes, totals, ["group"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(books.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id 20 divides, the 20 others found to have the largest inner product with it."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    return neighbours.build_index(embeddings, k=20).search(embeddings.where("vec_id % 20 = 0"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, where a leak of the benchmark would show."""
+    return lexical_search.rank_documents(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))

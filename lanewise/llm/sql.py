@@ -35,3 +35,26 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
        failed_rules % 4 > 0 AS base_failed, failed_rules % 256 = 0 AS kept, failed_rules
 FROM ledger
 """
+
+BENCHMARK_MATCHES = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents),
+terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts),
+postings AS (SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE NOT is_item GROUP BY ALL),
+lengths AS (SELECT doc_id, sum(tf)::BIGINT AS n FROM postings GROUP BY doc_id),
+corpus AS (SELECT count(*) AS n_documents, sum(n)::BIGINT AS n_terms FROM lengths),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_documents + 2)::DOUBLE / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, corpus GROUP BY term, n_documents),
+scores AS (
+    SELECT id AS item_id, doc_id,
+           sum(w * (1000000000 * tf // (1000 * tf + 8 * (25 + 75 * n * n_documents // n_terms))))::BIGINT AS score
+    FROM terms JOIN weights USING (term) JOIN postings USING (term) JOIN lengths USING (doc_id), corpus
+    WHERE is_item GROUP BY ALL)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
