@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import wraps
 from itertools import islice
 
 import numpy as np
@@ -94,6 +95,21 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def sparing(*helpers: str) -> Callable[[Callable[..., DataFrame]], Callable[..., DataFrame]]:
+    """Decorate an operator so that input columns named like its ``helpers`` pass through under other names."""
+
+    def decorate(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(operator)
+        def spare(rows: DataFrame, *args, **options) -> DataFrame:
+            aside = {name: unused_name(rows, name) for name in rows.columns if name.lower() in helpers}
+            result = operator(rows.withColumnsRenamed(aside), *args, **options)
+            return result.withColumnsRenamed({other: name for name, other in aside.items()})
+
+        return spare
+
+    return decorate
+
+
 def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
     """Add the named fields of a struct, which is computed once, as columns."""
     helper = unused_name(rows, "_described")

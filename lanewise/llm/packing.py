@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from lanewise.functions.parsing import quoted
 from lanewise.llm.bpe import ID_TYPE, Codec, map_encoded
-from lanewise.llm.corpus import arrow_schema, batch_of
+from lanewise.llm.corpus import arrow_schema, batch_of, sparing
 from lanewise.plans.joins import join_lookup
 from lanewise.plans.workspace import materialize
 
@@ -146,6 +146,7 @@ def _placed_pieces(pieces: pa.Table, sequences: dict[int, tuple[int, ...]]) -> p
     return pieces.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
 
 
+@sparing("_group", "_row", "_crowd")
 def assign_sequences(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Add or replace each piece's ``sequence_id`` and ``offset``. Sequences have no gaps and hold ``capacity`` at most.
 
@@ -153,7 +154,7 @@ def assign_sequences(pieces: DataFrame, capacity: int = CAPACITY, group_pieces:
     layout does not depend on the partitioning, unless a crowd of pieces agrees in all three and has to be spread.
     Sequence ids are not consecutive. No pieces give no sequences.
     """
-    unplaced = pieces.drop("sequence_id", "offset", "_group", "_row", "_crowd")
+    unplaced = pieces.drop("sequence_id", "offset")
     schema = StructType([*unplaced.schema.toNullable(), *StructType.fromDDL("sequence_id long, offset long")])
     return _pack_groups(unplaced, capacity, group_pieces, _placed_pieces, schema)
 

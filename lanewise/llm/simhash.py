@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from lanewise.functions.parsing import quoted
-from lanewise.llm.corpus import ROW_KEY, annotate, in_lists, text_bytes, with_row_key
+from lanewise.llm.corpus import ROW_KEY, annotate, in_lists, sparing, text_bytes, with_row_key
 from lanewise.operators.graphs import connected_components
 from lanewise.plans.joins import join_lookup
 from lanewise.plans.workspace import materialize
@@ -130,7 +130,7 @@ def near_duplicate_groups(
 
     Copies share a fingerprint and are searched once. All texts without words are one group. Repeated rows are
     repeated in the result. A null ``doc_id`` names no group, so a group of such rows has a null id. Other
-    columns are ignored, and an empty table gives an empty result.
+    columns are ignored, texts are hashed whole however long, and an empty table gives an empty result.
     """
     members = _with_component(docs, shingle_words, max_distance, crowd)
     groups = members.groupBy("component").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("size"))
@@ -138,6 +138,7 @@ def near_duplicate_groups(
     return named.select("doc_id", "simhash", F.coalesce("smallest", "doc_id").alias("component_id"))
 
 
+@sparing(*ROW_KEY, "_copy")
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:

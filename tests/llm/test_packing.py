@@ -100,3 +100,4 @@ def test_a_crowd_of_pieces_without_ids_is_spread_over_the_groups(shuffling_spark
     groups = Counter(piece.sequence_id >> 32 for piece in placed)
     assert len({(piece.sequence_id, piece.offset) for piece in placed}) == 600
     assert len(groups) == 12 and max(groups.values()) < 100
+    assert {(piece["_row"], piece["_crowd"]) for piece in placed} == {("old", "old")}
