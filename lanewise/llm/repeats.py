@@ -13,7 +13,7 @@ partitioned first, so that equal windows always meet in one bounded bucket:
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from hashlib import blake2b
@@ -36,6 +36,7 @@ from lanewise.llm.corpus import (
     rows_in,
     run_starts,
     shuffles_freed,
+    sparing,
     text_bytes,
     with_row_key,
     with_text,
@@ -53,6 +54,8 @@ _FRAGMENTS = (
 _RANGES = "_high long, _low long, first int, stop int"
 _REMOVAL = "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
 
+SpanFinder = Callable[[str], Iterable[tuple[int, int]]]
+
 
 @dataclass(frozen=True)
 class Search:
@@ -204,24 +207,46 @@ def _repeated_ranges(texts: DataFrame, search: Search, anchor_lengths: Sequence[
 
 def _with_ranges(docs: DataFrame, search: Search) -> DataFrame:
     """Add ``_ranges``, each document's runs of repeated windows. It is null if there are none."""
-    keyed = with_row_key(docs.drop("_ranges"))
+    keyed = with_row_key(docs)
     texts = keyed.select(*ROW_KEY, text_bytes().alias("data"), F.lit(1).cast("long").alias("copies"))
     with shuffles_freed(docs.sparkSession):
         ranges = _repeated_ranges(texts, search, search.anchor_lengths)
     return keyed.join(ranges, list(ROW_KEY), "left").drop(*ROW_KEY)
 
 
-def _spans_and_rest(data: bytes, ranges: list[dict] | None, window: int) -> tuple[list[tuple[int, int]], list[bytes]]:
-    """The maximal spans that the repeated windows cover, and the bytes around them."""
+def _spans_and_pieces(data: bytes, ranges: list[dict] | None, window: int) -> tuple[list[tuple[int, int]], list[bytes]]:
+    """The maximal spans that the repeated windows cover, and the bytes cut at their edges: kept, removed, kept..."""
     edges = [0]
     for first, stop in map(itemgetter("first", "stop"), ranges or ()):
         if len(edges) == 1 or first > edges[-1]:
             edges += [first, first]
         edges[-1] = stop + window - 1
-    rest = [data[start:end] for start, end in zip(edges[::2], [*edges[1::2], len(data)])]
-    return list(zip(edges[1::2], edges[2::2])), rest
+    pieces = [data[start:end] for start, end in zip(edges, [*edges[1:], len(data)])]
+    return list(zip(edges[1::2], edges[2::2])), pieces
+
+
+def _marked(text: str, sensitive: SpanFinder) -> np.ndarray:
+    marks = np.zeros(len(text), bool)
+    for start, end in sensitive(text):
+        marks[start:end] = True
+    return marks
 
 
+def _kept_text(pieces: Sequence[str], sensitive: SpanFinder | None) -> str:
+    """The kept pieces, without the characters that were ``sensitive`` before the cut and no longer look it."""
+    text = "".join(pieces)
+    if sensitive is None or not (marks := _marked(text, sensitive)).any():
+        return "".join(pieces[::2])
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    kept = np.repeat(np.arange(len(pieces)) % 2 == 0, [len(piece) for piece in pieces])
+    while not kept.all():
+        codes, marks = codes[kept], marks[kept]
+        text = codes.tobytes().decode("utf-32-le")
+        kept = ~marks | _marked(text, sensitive)
+    return text
+
+
+@sparing(*ROW_KEY, "_ranges")
 def find_repeats(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """Add ``n_bytes``, ``n_removed``, the removed byte ``spans`` and the ``kept`` bytes to each document.
 
@@ -234,23 +259,28 @@ def find_repeats(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """
 
     def removal(data: bytes, ranges: list[dict] | None) -> tuple:
-        spans, rest = _spans_and_rest(data, ranges, search.window)
-        return len(data), sum(end - start for start, end in spans), spans, b"".join(rest)
+        spans, pieces = _spans_and_pieces(data, ranges, search.window)
+        return len(data), sum(end - start for start, end in spans), spans, b"".join(pieces[::2])
 
     return annotate(_with_ranges(docs, search), removal, _REMOVAL, text_bytes(), F.col("_ranges")).drop("_ranges")
 
 
-def remove_repeats(docs: DataFrame, search: Search = Search()) -> DataFrame:
+@sparing(*ROW_KEY, "_ranges", "_rest")
+def remove_repeats(docs: DataFrame, search: Search = Search(), sensitive: SpanFinder | None = None) -> DataFrame:
     """The documents without the passages that :func:`find_repeats` removes, in the same columns.
 
     A character that a span cuts through goes with it. Documents in which only white space is left go;
     those without a repeat are unchanged, even if they are null or empty.
+
+    Cutting a shared template that ends in ``password=`` would leave a value that nothing marks as a secret any more.
+    ``sensitive`` finds such spans in a text; what it finds before the cut but not after it is cut as well.
     """
 
     def rest_of(data: bytes | None, ranges: list[dict] | None) -> tuple[str | None]:
         if not ranges:
             return (None,)
-        return ("".join(part.decode(errors="ignore") for part in _spans_and_rest(data, ranges, search.window)[1]),)
+        pieces = _spans_and_pieces(data, ranges, search.window)[1]
+        return (_kept_text([piece.decode(errors="ignore") for piece in pieces], sensitive),)
 
     affected = F.when(F.col("_ranges").isNotNull(), text_bytes())
     cut = annotate(_with_ranges(docs, search), rest_of, "_rest string", affected, F.col("_ranges"))
