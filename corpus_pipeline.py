@@ -29,8 +29,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes or more that occurs twice, and drop documents that had nothing else."""
-    return repeats.remove_repeats(docs)
+    """Cut out every passage of 200 bytes or more that occurs twice, and drop documents that had nothing else.
+
+    A secret whose cue is cut out goes with it, since the next stage could no longer recognise it.
+    """
+    return repeats.remove_repeats(docs, sensitive=secret_scan.Scanner().stretches)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
