@@ -23,22 +23,56 @@ MIN_PASSAGE_CHARS = 12
 MESSAGES_PER_ROW = 64
 UNKNOWN_ROLE = "unknown"
 
-_QUOTE_MARKS = re.compile(r"[ \t>]*")
-_ATTRIBUTION = re.compile(r"\b(?:wrote|writes|said|schrieb|a écrit|escribió)\b.{0,80}:\s*$")
+# Indented by four spaces or a tab, a line is code and not a quote.
+_QUOTE_MARKS = re.compile(r"(?: {0,3}>[ \t>]*)?")
+_FENCE = re.compile(r" {0,3}(`{3,}(?!.*`)|~{3,})")
+# What mail programs put before a quote: a date and a sender on a line of their own, or a sender as a last sentence.
+_WROTE = r"(?:wrote|writes|said|schrieb|a écrit|escribió)"
+_SENDER = r"(?:(?!I )[A-ZÀ-ÖØ-Þ][\w'’-]*+ |[^\s@]*+@\S++ ){1,5}"
+_DATED_ATTRIBUTION = re.compile(rf"(?:On|Am|Le|El) (?:\S++ ){{0,2}}\d.{{0,160}}\b(?:{_WROTE} ?|schrieb .{{1,80}}):")
+_ATTRIBUTION = re.compile(rf"(?:^(?:\S++ |(?:On \w++, )?{_SENDER})|(?<=[.!?]) {_SENDER}){_WROTE} ?:\Z")
 _PASSAGE_END = re.compile(r"[.!?。]\s|\n\s*\n")
 _WORD = re.compile(r"\w+")
 _PARSED = "body string, passages array<struct<level: int, digest: binary, chars: int, whole: boolean>>"
 
 
+def _fenced(lines: list[str]) -> set[int]:
+    """The numbers of the lines inside the author's own code fences. A fence that is never closed holds none."""
+    inside, opened, opening = set(), None, ""
+    for number, line in enumerate(lines):
+        if not (fence := _FENCE.match(line)):
+            continue
+        if opened is None:
+            opened, opening = number, fence[1]
+        elif fence[1].startswith(opening):
+            inside.update(range(opened, number))
+            opened = None
+    return inside
+
+
+def _without_attribution(line: str) -> str:
+    if not (trimmed := line.strip()).endswith(":"):
+        return line
+    if _DATED_ATTRIBUTION.fullmatch(trimmed):
+        return ""
+    attribution = _ATTRIBUTION.search(trimmed)
+    return line.rstrip().removesuffix(attribution[0]) if attribution else line
+
+
 def quote_levels(text: str) -> Iterator[tuple[int, str]]:
-    """Each line's number of ``>`` marks and its content. A line that only introduces a deeper quote is skipped."""
-    lines = []
-    for line in text.replace("\r\n", "\n").split("\n"):
-        marks = _QUOTE_MARKS.match(line)[0]
-        lines.append((marks.count(">"), line[len(marks) :] if ">" in marks else line))
+    """Each line's number of ``>`` marks and its content. In fenced or indented code, a ``>`` is content.
+
+    An attribution such as "Ann wrote:" before a deeper quote is left out; the rest of its line stays.
+    """
+    raw, lines = text.replace("\r\n", "\n").split("\n"), []
+    code = _fenced(raw) if "```" in text or "~~~" in text else ()
+    for number, line in enumerate(raw):
+        marks = "" if number in code else _QUOTE_MARKS.match(line)[0]
+        lines.append((marks.count(">"), line[len(marks) :]))
     for (level, content), (following, _) in zip(lines, [*lines[1:], (0, "")]):
-        if not (following > level and _ATTRIBUTION.search(content[-200:])):
-            yield level, content
+        own = _without_attribution(content) if following > level else content
+        if own == content or own.strip():
+            yield level, own
 
 
 def _passages(block: str, quoted: bool) -> Iterator[tuple[str, int, bool]]:
@@ -79,7 +113,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
     quotes none answers the turn just before it, if there is one.
 
     Repeated rows count once, and different messages may share a turn. Null ids form one conversation, a null
-    text is empty, and a message without a turn stands alone. Other columns are ignored.
+    text is empty, and a message without a turn stands alone. Texts are parsed whole, however long. Other columns
+    are ignored, and an empty table gives an empty result.
     """
     distinct = messages.select("conv_id", F.col("turn").cast("long"), "role", whole_text().alias("text")).distinct()
     message = F.struct("turn", F.xxhash64(F.isnull("role"), "role", "text").alias("content"))

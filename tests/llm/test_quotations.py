@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from lanewise.llm import quotations
@@ -24,6 +27,46 @@ def test_nested_levels_and_attributions():
     ]
 
 
+@pytest.mark.parametrize(
+    ("line", "own"),
+    [
+        ("I rested for a week, and that is what the doctor said too:", ...),
+        ("It all went well, just as the doctor said:", ...),
+        ("As I wrote:", ...),
+        ("That settles it. Ann Lee wrote:", "That settles it."),
+        ("On Mon, 4 Mar 2024 at 9:12 a.m., Ann <ann@mail.invalid> wrote:", None),
+        ("Am 04.03.2024 um 09:12 schrieb Ann Lee:", None),
+        ("baker_77 said:", None),
+    ],
+)
+def test_only_the_attribution_itself_is_removed(line, own):
+    kept = [] if own is None else [(0, line if own is ... else own)]
+    assert list(quotations.quote_levels(f"{line}\n> Rest.")) == [*kept, (1, "Rest.")]
+
+
+def test_code_is_no_quote():
+    own = ["Try:", "```python", ">>> print(1 + 1)", "```", "    >>> 2 + 2", "```", "never closed"]
+    assert list(quotations.quote_levels("\n".join([*own, "> Why?"]))) == [*((0, line) for line in own), (1, "Why?")]
+
+
+def test_parents_equal_a_comparison_of_all_pairs_of_messages(spark):
+    rng, written, rows, expected = random.Random(0), [], [], []
+    for turn in range(60):
+        own = [f"Point {rng.randrange(90):02} is {'so ' * rng.randrange(2)}good." for _ in range(3)]
+        quotes = {(rng.randint(1, 2), rng.choice(rng.choice(written))) for _ in range(rng.randrange(3) if turn else 0)}
+        quoted = [f"{'>' * level} {line}" for level, line in quotes]
+        rows.append((1, turn, "user", "\n\n".join([*quoted, " ".join(own)])))
+        ranked = []
+        for earlier, lines in enumerate(written):
+            new_lines = set(lines).difference(*written[:earlier])
+            if first_here := [quote for quote in quotes if quote[1] in new_lines]:
+                ranked.append((-min(first_here)[0], sum(len(line) - 1 for _, line in first_here), earlier))
+        expected.append((turn, max(ranked)[2] if ranked else turn - 1 if turn else None))
+        written.append(own)
+    links = quotations.link_replies(frame(spark, rows, TABLES["conversations"]))
+    assert_rows(links.selectExpr("message.turn", "parent.turn AS answered"), expected)
+
+
 def test_replies_follow_their_quotes_and_not_their_order(shuffling_spark):
     rows = [
         (1, 0, "user", QUESTION),
