@@ -17,7 +17,7 @@ from lanewise.plans.joins import join_lookup
 from lanewise.plans.workspace import materialize
 
 MIN_REVISIT_BYTES = 100
-RECORDS_PER_FILE = 10_000
+FILE_BYTES = 64 << 20
 PAGE_ID_FIELD = "Lanewise-Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 GAP = "gap"
@@ -34,8 +34,8 @@ def _record_id(page_id: int | None, digest: str) -> str:
     return f"<{uuid5(NAMESPACE_URL, f'{page_id}/{digest}').urn}>"
 
 
-def _page_records(pages: Iterator[tuple], date: str) -> Iterator[tuple[bytes]]:
-    """Each page's gzip member without its last byte, a zero, which the text writer adds as its line separator."""
+def _page_records(pages: Iterator[tuple], date: str) -> Iterator[bytes]:
+    """Each page's gzip member."""
     for page_id, url, payload, digest, original in pages:
         is_revisit = original is not None and original != page_id
         fields = {
@@ -49,22 +49,45 @@ def _page_records(pages: Iterator[tuple], date: str) -> Iterator[tuple[bytes]]:
             PAGE_ID_FIELD: page_id,
             "Content-Type": "application/http; msgtype=response",
         }
-        member = gzip_member(format_record(fields, _HTTP_HEADER % len(payload) + (b"" if is_revisit else payload)))
+        yield gzip_member(format_record(fields, _HTTP_HEADER % len(payload) + (b"" if is_revisit else payload)))
+
+
+def _archives(pages: Iterator[tuple], date: str, file_bytes: int) -> Iterator[tuple[bytes]]:
+    """Whole archives without their last byte, a zero, which the text writer adds as its line separator."""
+
+    def closed(members: list[bytes]) -> tuple[bytes]:
         # A member ends in the high byte of its size. From 16 MB on that is not zero, but an empty member's is.
-        yield ((member + gzip_member(b"") if member[-1] else member)[:-1],)
+        *leading, last = [*members, gzip_member(b"")] if members[-1][-1] else members
+        return (b"".join([*leading, last[:-1]]),)
+
+    members, size = [], 0
+    for member in _page_records(pages, date):
+        if members and size + len(member) > file_bytes:
+            yield closed(members)
+            members, size = [], 0
+        members.append(member)
+        size += len(member)
+    if members:
+        yield closed(members)
 
 
 def write_archives(
-    pages: DataFrame, path: str, captured_at: datetime | None = None, min_revisit_bytes: int = MIN_REVISIT_BYTES
+    pages: DataFrame,
+    path: str,
+    captured_at: datetime | None = None,
+    min_revisit_bytes: int = MIN_REVISIT_BYTES,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
     """Write a record for each ``page_id``, ``url`` and ``html`` into new files below ``path``, one gzip member each.
 
     Of equal payloads of at least ``min_revisit_bytes``, the smallest ``page_id`` is the response and the others
-    revisit it. Spark's text writer commits the files, so a lost executor leaves no partial archive; it names
-    them ``part-*.txt``, although they are ordinary ``.warc.gz`` files.
+    revisit it. A file holds at most ``file_bytes``, or else a single record. Spark's text writer commits the files,
+    so a lost executor leaves no partial archive; it names them ``part-*.txt``, although they are ordinary
+    ``.warc.gz`` files.
 
-    A null html is empty, a null or empty url is ``about:blank``, and what a URI may not hold is percent-encoded.
-    Repeated rows give repeated records. A page without an id is never revisited. Other columns are ignored.
+    Urls and texts may have any length. A null html is empty, a null or empty url is ``about:blank``, and what a URI
+    may not hold is percent-encoded. Repeated rows give repeated records, and an empty table none. A page without an
+    id is never revisited. Other columns are ignored.
     """
     payloads = pages.select("page_id", text_bytes("url").alias("url"), text_bytes("html").alias("payload"))
     payloads = payloads.withColumn("digest", F.sha2("payload", 256))
@@ -77,8 +100,8 @@ def write_archives(
     )
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     linked = join_lookup(payloads, originals, ["digest"], "left").select(*payloads.columns, "original")
-    members = map_rows(linked, partial(_page_records, date=date), "member binary", 256)
-    writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", RECORDS_PER_FILE)
+    archives = map_rows(linked, partial(_archives, date=date, file_bytes=file_bytes), "archive binary", 1)
+    writer = archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1)
     writer.mode("append").text(path, compression="none", lineSep="\0")
     originals.discard()
 
@@ -110,22 +133,24 @@ def quarantined_gaps(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("damage").isNotNull()).select("file", "start", "end", "damage", "payload")
 
 
-def payload_index(entries: DataFrame) -> DataFrame:
+def payload_index(entries: DataFrame, gap_log: str | None = None) -> DataFrame:
     """Each response and revisit with the size and SHA-256 of its full payload, and the page that it ``refers_to``.
 
-    Both are measured on the bytes read back. They are null for a revisit whose response was lost.
+    Both are measured on the bytes read back. They are null for a revisit whose response was lost. In the same pass
+    over the archives, the :func:`quarantined_gaps` are added to the Parquet table ``gap_log``, if one is named.
     """
     records = materialize(
-        entries.where("record_type IN ('response', 'revisit')").selectExpr(
-            "page_id",
-            "url",
-            "record_type",
-            "record_id",
-            "refers_to_id",
-            "bigint(length(payload)) AS payload_bytes",
-            "sha2(payload, 256) AS payload_digest",
+        entries.withColumns(
+            {
+                "payload_bytes": F.length("payload").cast("long"),
+                "payload_digest": F.sha2("payload", 256),
+                "payload": F.when(F.isnotnull("damage"), F.col("payload")),
+                "file": F.when(F.isnotnull("damage"), F.col("file")),
+            }
         )
     ).frame
+    if gap_log is not None:
+        quarantined_gaps(records).write.parquet(gap_log, mode="append")
     responses, revisits = records.where("record_type = 'response'"), records.where("record_type = 'revisit'")
     revisited = materialize(
         responses.join(revisits.selectExpr("refers_to_id AS record_id").distinct(), "record_id", "left_semi")

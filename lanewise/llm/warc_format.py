@@ -9,27 +9,36 @@ import hashlib
 import re
 import zlib
 from base64 import b32encode
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Generator, Iterator, Mapping
+from contextlib import suppress
+from dataclasses import dataclass, replace
 
 CRLF, RECORD_END = b"\r\n", b"\r\n\r\n"
 GZIP_MAGIC = b"\x1f\x8b\x08"
 REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
-MAX_HEADER_BYTES, MAX_MEMBER_BYTES = 1 << 20, 1 << 30
 
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _ANY_START = re.compile(re.escape(GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _FIELD = re.compile(r"([!-9;-~]+):[ \t]*(.*)", re.DOTALL)
-_GZIP, _FEED_BYTES = 31, 1 << 14
+_HEADER_LINES = re.compile(rb"(?:(?:[!-9;-~]++:|[ \t])(?:[^\r]++|\r(?!\n))*+\r\n)*+")
+_GZIP, _FEED_BYTES, _HELD_BYTES = 31, 1 << 14, 8 << 20
 
 
 class Damage(ValueError):
     """A check failed at the place where a record or member should be."""
 
 
+class Unfinished(Damage):
+    """The check failed only because the bytes ended."""
+
+
 @dataclass(frozen=True)
 class Record:
-    """A record that passed all checks. Field names are in lower case; the range is its member's, if it has one."""
+    """A record that passed all checks, with its field names in lower case.
+
+    In a gzip member, its range is that of the member as far as it had been read. A record rescued from a damaged
+    member has an empty range, since the member's bytes belong to the gap.
+    """
 
     start: int
     end: int
@@ -84,64 +93,105 @@ def _parse_fields(header: bytes) -> dict[str, str]:
 
 def _parse_record(data: bytes, start: int) -> Record:
     if not (version := _VERSION_LINE.match(data, start)):
-        raise Damage("no version line")
-    if (header_end := data.find(RECORD_END, start, start + MAX_HEADER_BYTES)) < 0:
-        raise Damage("unfinished header")
-    fields = _parse_fields(data[version.end() : header_end])
-    block_start = header_end + len(RECORD_END)
+        raise (Unfinished if len(data) - start < len("WARC/1.1\r\n") else Damage)("no version line")
+    header_end = _HEADER_LINES.match(data, version.end()).end()
+    if not data.startswith(CRLF, header_end):
+        raise (Unfinished if data.find(CRLF, header_end) < 0 else Damage)("malformed header")
+    fields = _parse_fields(data[version.end() : header_end].removesuffix(CRLF))
+    block_start = header_end + len(CRLF)
     block_end = block_start + int(fields["content-length"])
     if not data.startswith(RECORD_END, block_end):
-        raise Damage("wrong length")
+        raise (Unfinished if block_end + len(RECORD_END) > len(data) else Damage)("wrong length")
     block = data[block_start:block_end]
     if not _digest_matches(fields.get("warc-block-digest", ""), block):
         raise Damage("wrong digest")
     return Record(start, block_end + len(RECORD_END), fields, block)
 
 
-def _inflate(data: bytes, start: int) -> tuple[bytes, int]:
-    """The content and end of the gzip member at ``start``, whose checksum zlib verifies."""
-    inflater, parts, size, position = zlib.decompressobj(_GZIP), [], 0, start
+def _inflated_items(content: bytes, is_all: bool) -> tuple[list[Record | Gap], bytes]:
+    """The records and gaps in a member's content so far, and the rest, which needs more content to be judged."""
+    items, position = [], 0
+    while position < len(content):
+        try:
+            items.append(_parse_record(content, position))
+            position = items[-1].end
+        except Damage as damage:
+            if isinstance(damage, Unfinished) and not is_all:
+                break
+            if not (items and isinstance(items[-1], Gap)):
+                items.append(Gap(position, position, str(damage)))
+            version = _VERSION_LINE.search(content, position + 1)
+            position = version.start() if version else max(position + 1, len(content) - len("WARC/1.1\r"))
+    return items, content[position:]
+
+
+def _member_items(data: bytes, start: int) -> Generator[Record | Gap, None, int]:
+    """Parse the gzip member at ``start`` while inflating it, a few MB at a time, and return its end.
+
+    If it turns out to be damaged, the records before the damage are still given: all of them if it was merely cut
+    off, and otherwise those that a digest vouches for.
+    """
+    inflater, parts, held, position, enough = zlib.decompressobj(_GZIP), [], 0, start, _HELD_BYTES
     while not inflater.eof:
-        if not (feed := data[position : position + _FEED_BYTES]):
-            raise Damage("unfinished member")
+        feed, before = data[position : position + _FEED_BYTES], inflater.copy() if parts else None
         try:
             parts.append(inflater.decompress(feed))
         except zlib.error as error:
+            parts.append(_up_to_the_damage(before or zlib.decompressobj(_GZIP), feed))
+            yield from (record for record in _rescued(parts, start) if "warc-block-digest" in record.fields)
             raise Damage("corrupt member") from error
-        position, size = position + len(feed), size + len(parts[-1])
-        if size > MAX_MEMBER_BYTES:
-            raise Damage("oversized member")
-    return b"".join(parts), position - len(inflater.unused_data)
+        if not feed:
+            yield from _rescued(parts, start)
+            raise Damage("unfinished member")
+        position, held = position + len(feed) - len(inflater.unused_data), held + len(parts[-1])
+        if inflater.eof or held >= enough:
+            items, rest = _inflated_items(b"".join(parts), inflater.eof)
+            yield from (replace(item, start=start, end=position) for item in items)
+            parts, held, enough = [rest], len(rest), max(_HELD_BYTES, 2 * len(rest))
+    return position
+
+
+def _up_to_the_damage(inflater, feed: bytes) -> bytes:
+    """What a feed inflates to before zlib refuses it. A call that fails returns nothing, so this goes byte by byte."""
+    parts = []
+    with suppress(zlib.error):
+        for place in range(len(feed)):
+            parts.append(inflater.decompress(feed[place : place + 1]))
+    return b"".join(parts)
+
+
+def _rescued(parts: list[bytes], start: int) -> list[Record]:
+    items = _inflated_items(b"".join(parts), is_all=True)[0]
+    return [replace(item, start=start, end=start) for item in items if isinstance(item, Record)]
 
 
-def _read_at(data: bytes, start: int, members: bool) -> tuple[list[Record | Gap], int]:
-    if not (members and data.startswith(GZIP_MAGIC, start)):
-        record = _parse_record(data, start)
-        return [record], record.end
-    content, end = _inflate(data, start)
-    return [
-        Gap(start, end, item.reason) if isinstance(item, Gap) else Record(start, end, item.fields, item.block)
-        for item in salvage(content, members=False)
-    ], end
+def _items_at(data: bytes, start: int) -> Generator[Record | Gap, None, int]:
+    if data.startswith(GZIP_MAGIC, start):
+        return (yield from _member_items(data, start))
+    yield (record := _parse_record(data, start))
+    return record.end
 
 
-def salvage(data: bytes, members: bool = True) -> Iterator[Record | Gap]:
-    """Every intact record of a plain or gzipped archive, and the gaps between them.
+def salvage(data: bytes) -> Iterator[Record | Gap]:
+    """Every intact record of a plain or gzipped archive, and the gaps between them. No size counts as damage.
 
-    After a failed check the scan searches for the next gzip member or version line and tries again, so damage
-    costs only the records that it touches. An archive quoted inside a damaged record is read as records too.
+    After a failed check the scan searches for the next gzip member or version line and tries again. Damage thus
+    costs only the records that it touches and, inside a gzip member, those behind it in that member. An archive
+    quoted inside a damaged record is read as records too.
     """
     position, gap = 0, None
     while position < len(data):
+        items = _items_at(data, position)
         try:
-            items, end = _read_at(data, position, members)
+            while True:
+                item = next(items)
+                yield from (gap, item) if gap else (item,)
+                gap = None
+        except StopIteration as finished:
+            position = finished.value
         except Damage as damage:
-            candidate = (_ANY_START if members else _VERSION_LINE).search(data, position + 1)
+            candidate = _ANY_START.search(data, position + 1)
             end = candidate.start() if candidate else len(data)
-            gap = Gap(gap.start, end, gap.reason) if gap else Gap(position, end, str(damage))
-        else:
-            yield from [gap, *items] if gap else items
-            gap = None
-        position = end
+            gap, position = Gap(gap.start, end, gap.reason) if gap else Gap(position, end, str(damage)), end
     if gap:
         yield gap

@@ -5,11 +5,13 @@ from __future__ import annotations
 import gzip
 import hashlib
 import random
+import tracemalloc
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
-from lanewise.llm import queries, warc
+from lanewise.llm import queries, warc, warc_format
 from lanewise.llm.corpus import TABLES
 from lanewise.llm.warc_format import Gap, Record, format_record, gzip_member, salvage
 from tests.llm.support import prose, stored_rows, write_corpus
@@ -43,7 +45,7 @@ def expected_index(pages: list[tuple]) -> list[tuple]:
         (lambda data: data[:-50] + b"#" + data[-49:], "wrong digest"),
         (lambda data: data.replace(b"Content-Length: ", b"Content-Length: x"), "malformed header"),
         (lambda data: b"noise WARC/1.1\r\nmore noise\r\n\r\n", "no version line"),
-        (lambda data: gzip_member(data)[:-8] + bytes(8), "corrupt member"),
+        (lambda data: gzip_member(data[:-50] + b"#" + data[-49:])[:-8] + bytes(8), "corrupt member"),
     ],
 )
 def test_damage_costs_one_record_and_is_logged(damage, reason):
@@ -52,6 +54,41 @@ def test_damage_costs_one_record_and_is_logged(damage, reason):
     assert outline(first + broken + gzip_member(record(3)) + record(4)) == [1, gap, 3, 4]
 
 
+def test_a_record_that_its_digest_vouches_for_survives_a_broken_gzip_checksum():
+    broken = gzip_member(record(1))[:-8] + bytes(8)
+    assert outline(broken + record(2)) == [1, Gap(0, len(broken), "corrupt member"), 2]
+
+
+@pytest.mark.parametrize("held_bytes", [1, 8 << 20])
+def test_a_long_member_gives_every_record_before_its_damage(monkeypatch, held_bytes):
+    monkeypatch.setattr(warc_format, "_HELD_BYTES", held_bytes)
+    records = [record(number) for number in range(1000)]
+    member = gzip_member(b"".join(records))
+    assert outline(member) == list(range(1000))
+    assert outline(member[:-20]) == [*range(999), Gap(0, len(member) - 20, "unfinished member")]
+    half = member[: len(member) // 2]
+    intact = zlib.decompressobj(31).decompress(half).count(b"WARC/1.1\r\n") - 1
+    found = [item for item in outline(half + b"\xff" * 99 + gzip_member(record(7))) if not isinstance(item, Gap)]
+    assert found == [*range(intact), 7]
+
+
+def test_memory_does_not_follow_what_a_member_inflates_to():
+    fields = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:test:1>", "WARC-Date": "2024-01-01T00:00:00Z"}
+    member = gzip_member(format_record(fields, bytes(1 << 20)) * 300)
+    tracemalloc.start()
+    count = sum(isinstance(item, Record) for item in salvage(member))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert count == 300 and peak < 64 << 20
+
+
+def test_files_are_bounded_in_bytes_and_a_huge_url_round_trips(spark, tmp_path):
+    pages = [(0, "u" * (1 << 20) + "!", "x"), *((number, "u", prose(number, 200)) for number in range(1, 60))]
+    warc.write_archives(frame(spark, pages, TABLES["pages"]), str(tmp_path), file_bytes=8000)
+    assert max(path.stat().st_size for path in tmp_path.glob("part-*")) <= 8000
+    assert_rows(warc.read_archives(spark, str(tmp_path)).select("page_id", "url"), [page[:2] for page in pages])
+
+
 def test_a_cut_off_end_and_several_records_in_one_member():
     member = gzip_member(record(1) + b"noise" + record(2))
     tail = gzip_member(record(3))[:-20]
@@ -104,8 +141,8 @@ def test_a_lost_response_is_quarantined_and_its_revisit_stays(spark, tmp_path):
     data[lost.end - 30] ^= 0xFF
     (tmp_path / "damaged.warc.gz").write_bytes(data)
     entries = warc.read_archives(spark, f"{tmp_path}/damaged.warc.gz")
-    assert_rows(warc.quarantined_gaps(entries).select("start", "end"), [(lost.start, lost.end)])
-    index = warc.payload_index(entries).selectExpr("page_id", "record_type", "payload_bytes IS NULL")
+    index = warc.payload_index(entries, f"{tmp_path}/gaps").selectExpr("page_id", "record_type", "payload_bytes IS NULL")
+    assert_rows(spark.read.parquet(f"{tmp_path}/gaps").select("start", "end"), [(lost.start, lost.end)])
     assert_rows(index, [(2, "revisit", True), (3, "response", False)])
 
 
