@@ -256,7 +256,8 @@ def encode(docs: DataFrame, tokenizer: str | None = None, leaf_chars: int = LEAF
     """``doc_id``, ``n_tokens`` and ``ids`` of each row, exactly as the tokenizer gives them for the whole text.
 
     ``tokenizer`` is the path of a ``tokenizers`` file on the submitting machine. Null and empty texts have no
-    ids. Every row gives one row, also if it is repeated or its ``doc_id`` is null. Other columns are ignored.
+    ids. Every row gives one row, also if it is repeated or its ``doc_id`` is null, so an empty table gives none.
+    Other columns are ignored.
     """
     return map_encoded(docs, _with_ids, "doc_id long, n_tokens long, ids binary", tokenizer, leaf_chars)
 

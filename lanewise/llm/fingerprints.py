@@ -127,6 +127,6 @@ def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerpri
     """Add or replace the column ``name`` with the :func:`fingerprint` of every whole text.
 
     Rows are hashed one by one without a shuffle, so repeated rows and null ids do not matter. Other columns
-    pass through.
+    pass through, and an empty table stays empty.
     """
     return docs.withColumn(name, fingerprint(F.col(text)))

@@ -141,7 +141,8 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = PENALTY) ->
     """Add the ``mixture`` of each whole text, its main language ``lang_pred``, and that one's share as ``score``.
 
     Only ``text`` is read. If it is null or has no letter, or the model knows no language, the result is ``und``
-    with score 0 and an empty mixture. Other columns pass through, and those named like a result are replaced.
+    with score 0 and an empty mixture. A very long text is scored in chunks, repeated rows get equal results, and an
+    empty table stays empty. Other columns pass through, and those named like a result are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.log_probabilities))
 

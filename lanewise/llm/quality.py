@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.corpus import annotate, whole_text
+from lanewise.sources.tables import ParquetTable
 
 MEASUREMENTS = (
     "n_words",
@@ -91,19 +92,31 @@ def build_ledger(docs: DataFrame) -> DataFrame:
     Words are separated by ASCII white space, and lines count if they hold a word. ``n_repeat_words`` are those in
     a three-word window that occurs twice. Every character beyond ASCII counts as a letter, and none as upper case.
 
-    A null or empty text measures zero throughout and fails ``too_short`` alone. Rows are judged one by one, so
-    repeated rows and null ids do not matter. Other columns pass through; those named like a result are replaced.
+    Texts are measured whole, however long. A null or empty one measures zero throughout and fails ``too_short``
+    alone. Rows are judged one by one, so repeated rows and null ids do not matter, and an empty table stays empty.
+    Other columns pass through; those named like a result are replaced.
     """
     measured = annotate(docs, _measure, ", ".join(f"{name} long" for name in MEASUREMENTS), whole_text())
     bits = [F.shiftleft(F.expr(fails).cast("long"), bit) for bit, fails in enumerate(RULES.values())]
     return measured.withColumn("failed_rules", reduce(add, bits))
 
 
+def store_ledger(docs: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` with each ``doc_id``'s measurements and failed rules, and read it back."""
+    return ParquetTable(path).replace(build_ledger(docs.select("doc_id", "text")).drop("text"))
+
+
 def passes(policy: str = CURRENT_POLICY) -> Column:
     """Whether a ledger row fails none of a policy's rules."""
     return F.col("failed_rules").bitwiseAND(POLICIES[policy]) == 0
 
 
+def deciding_rule(policy: str = CURRENT_POLICY) -> Column:
+    """The rule without which a ledger row would pass a policy. It is null if the row passes, or fails several."""
+    alone = F.create_map(*[F.lit(value) for rule in RULES for value in (mask_of([rule]), rule)])
+    return F.try_element_at(alone.cast("map<long, string>"), F.col("failed_rules").bitwiseAND(POLICIES[policy]))
+
+
 def keep_passing(docs: DataFrame, policy: str = CURRENT_POLICY) -> DataFrame:
     """The documents that pass a policy, unchanged. Null and empty texts never do."""
     ledger = build_ledger(docs.select(F.struct("*").alias("document"), "text"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.llm import (
     bpe,
+    fingerprints,
     language,
     lexical_search,
     neighbours,
@@ -18,9 +21,9 @@ from lanewise.llm import (
     vector_codes,
     warc,
 )
-from lanewise.llm.corpus import read_corpus
+from lanewise.llm.corpus import read_corpus, shuffles_freed
 from lanewise.plans.joins import join_lookup
-from lanewise.plans.workspace import materialize, scratch_folder
+from lanewise.plans.workspace import materialize, new_folder, scratch_folder
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,14 +35,38 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages as WARC files, and list what is read back from them."""
-    folder = scratch_folder(spark)
+    """Archive all pages as WARC files, and list what is read back from them. Any damage is logged and reported."""
+    folder, gap_log = scratch_folder(spark), new_folder(spark, "archive-gaps")
     warc.write_archives(read_corpus(spark, data_dir, "pages"), folder.path)
-    index = warc.payload_index(warc.read_archives(spark, folder.path))
+    index = warc.payload_index(warc.read_archives(spark, folder.path), gap_log)
     folder.discard()
+    if gaps := spark.read.parquet(gap_log).count():
+        warnings.warn(f"pages are missing: {gaps} damaged stretches of the archives are logged in {gap_log}")
     return index
 
 
+def compare_with_edits(docs: DataFrame) -> DataFrame:
+    """Fingerprint each ``text`` and its ``edited`` version, and liken it to that and to the text of ``next_id``."""
+    both = fingerprints.with_fingerprint(fingerprints.with_fingerprint(docs), "edited", "edited_fingerprint")
+    described = both.select(
+        "doc_id",
+        "next_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.to_hex(F.col("fingerprint")).alias("fingerprint"),
+        fingerprints.to_hex(F.col("edited_fingerprint")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+    )
+    with shuffles_freed(docs.sparkSession):
+        stored = materialize(described).frame
+    following = stored.selectExpr("doc_id AS next_id", "fingerprint AS following")
+    vectors = stored.join(following, "next_id", "left").withColumns(
+        {"own": fingerprints.from_hex(F.col("fingerprint")), "other": fingerprints.from_hex(F.col("following"))}
+    )
+    near_next = fingerprints.likeness(F.col("own"), F.col("other")).alias("near_next")
+    return vectors.select(*stored.drop("next_id").columns, near_next)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 200-byte strings that also occur elsewhere, and a digest of the rest."""
     return repeats.find_repeats(read_corpus(spark, data_dir).select("doc_id", "text")).selectExpr(
@@ -64,8 +91,14 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's main measurements and failed rules, and the verdicts of the base and the current policy."""
-    return quality.build_ledger(read_corpus(spark, data_dir)).select(
+    """Store the ledger, and give each document's main measurements and the verdicts of two policies.
+
+    A document that one rule alone rejects names it as ``deciding_rule``, with how many that rule alone rejects.
+    """
+    ledger = quality.store_ledger(read_corpus(spark, data_dir), new_folder(spark, "quality-ledger"))
+    per_rule = quality.ablations(ledger).selectExpr("rule AS deciding_rule", "n_decided")
+    judged = ledger.withColumn("deciding_rule", quality.deciding_rule())
+    return judged.join(F.broadcast(per_rule), "deciding_rule", "left").select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -75,6 +108,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         (~quality.passes(quality.BASE_POLICY)).alias("base_failed"),
         quality.passes().alias("kept"),
         "failed_rules",
+        "deciding_rule",
+        "n_decided",
     )
 
 

@@ -32,7 +32,10 @@ ledger AS (
             + 128 * (10 * n_top_word > 3 * n_words)::BIGINT + 256 * (n_words > 100000)::BIGINT AS failed_rules
     FROM measured)
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-       failed_rules % 4 > 0 AS base_failed, failed_rules % 256 = 0 AS kept, failed_rules
+       failed_rules % 4 > 0 AS base_failed, failed_rules % 256 = 0 AS kept, failed_rules,
+       ['too_short', 'repeated_phrases', 'symbols', 'repeated_lines', 'word_length', 'few_letters', 'shouting',
+        'stuffed_word'][list_position([1, 2, 4, 8, 16, 32, 64, 128], failed_rules % 256)] AS deciding_rule,
+       CASE WHEN bit_count(failed_rules % 256) = 1 THEN count(*) OVER (PARTITION BY failed_rules % 256) END AS n_decided
 FROM ledger
 """
 

@@ -8,7 +8,7 @@ import struct
 import pytest
 from pyspark.sql import functions as F
 
-from lanewise.llm import fingerprints
+from lanewise.llm import fingerprints, queries
 from lanewise.llm.fingerprints import fingerprint, likeness
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import assert_rows, frame
@@ -74,3 +74,19 @@ def test_an_empty_text_is_like_itself_only(spark):
         evaluate(spark, "", other, lambda a, b: likeness(fingerprint(a), fingerprint(b))) for other in (None, "x")
     ]
     assert values == [1.0, 0.0]
+
+
+def test_likeness_to_edits_and_neighbours_follows_the_true_cosine_of_the_paragraphs(spark):
+    def text(first: int, count: int) -> str:
+        return "\n".join(f"paragraph {number}" for number in range(first, first + count))
+
+    def cosine(one: str, other: str) -> float:
+        ones, others = set(one.split("\n")), set(other.split("\n"))
+        return len(ones & others) / (len(ones) * len(others)) ** 0.5
+
+    rows = [(n, (n + 1) % 12, text(n * n, 20), text(n * n + 2 * n, 20)) for n in range(12)]
+    compared = queries.compare_with_edits(frame(spark, rows, "doc_id bigint, next_id bigint, text string, edited string"))
+    errors = []
+    for result, (_, next_id, own, edited) in zip(sorted(compared.collect()), rows, strict=True):
+        errors += [abs(result.near_edited - cosine(own, edited)), abs(result.near_next - cosine(own, rows[next_id][2]))]
+    assert max(errors) < 0.25 and sum(errors) / len(errors) < 0.08

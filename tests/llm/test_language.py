@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -36,6 +38,18 @@ def test_planted_mixtures_are_recovered(model, planted):
     assert dict(language.infer_mixture(text, model)) == pytest.approx(planted, abs=0.05)
 
 
+@pytest.mark.parametrize("seed", range(8))
+def test_the_selected_set_is_the_best_of_all_sets(model, seed):
+    rng = random.Random(seed)
+    spoken = rng.sample(["de", "en", "es", "fr"], rng.randint(1, 4))
+    text = " ".join(unseen_text(lang, rng.choice([30, 300, 1500])) for lang in spoken)
+    likelihoods = np.exp(language._segment_scores(text, model)) + language._LEAST_RATIO
+    cost, columns = language.PENALTY + np.log(len(likelihoods)) / 2, range(len(model.languages))
+    sets = [list(chosen) for size in columns for chosen in combinations(columns, size + 1)]
+    best = max(sets, key=lambda chosen: language.estimate_shares(likelihoods[:, chosen])[1] - cost * len(chosen))
+    assert set(dict(language.infer_mixture(text, model))) == {model.languages[column] for column in best}
+
+
 def test_the_penalty_decides_how_much_makes_a_language(model):
     text = f"{unseen_text('de', 3000)} {unseen_text('fr', 200)}"
     assert [

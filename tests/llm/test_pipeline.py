@@ -1,4 +1,4 @@
-"""Every stage of the corpus pipeline takes effect, and takes odd rows. The credential is made up for the test."""
+"""Every stage of the corpus pipeline takes effect, and takes odd rows. The credentials are made up for the test."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from lanewise.llm import bpe
 from tests.llm.support import documents, odd_rows, prose, write_corpus
+from tests.support import assert_rows
 
 
 def test_each_stage_changes_what_is_packed(spark, tmp_path):
@@ -33,9 +34,20 @@ def test_each_stage_changes_what_is_packed(spark, tmp_path):
     assert packed == {key: [*tokenizer.encode(text, add_special_tokens=False).ids, 2] for key, text in expected.items()}
 
 
+def test_no_secret_survives_behind_a_repeated_template(spark):
+    secrets = ["password=hunter2hunter2", "password=zebra9crossing", "Bearer q7Zr2LmX9vKp4TnB", "Bearer Hd3Fs6Jg1Na5Ue0V"]
+    texts = [f"{prose(9, 60)} {secret} {prose(n, 60)} token=own{n}own{n}" for n, secret in enumerate(secrets)]
+    docs = documents(spark, enumerate(texts))
+    for _, stage in corpus_pipeline.STAGES[2:4]:
+        docs = stage(spark, docs, "")
+    assert_rows(docs.select("doc_id", "text"), [(n, f" {prose(n, 60)} token=[REDACTED]") for n in range(4)])
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
 def test_a_stage_keeps_its_columns_and_its_clean_documents(spark, name, stage):
-    docs = documents(spark, odd_rows(), "lang", "spans", "kept").withColumn("n_chars", F.length("text").cast("long"))
+    helpers = ("_high", "_LOW", "_copy", "_ranges", "_rest", "_redacted", "_described")
+    docs = documents(spark, odd_rows(), "lang", "spans", "kept", *helpers)
+    docs = docs.withColumn("n_chars", F.length("text").cast("long"))
     result = stage(spark, docs, "")
     assert result.dtypes == docs.dtypes
     rows = result.collect()

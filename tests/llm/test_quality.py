@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 import duckdb
 import pytest
 
@@ -9,6 +12,7 @@ from lanewise.llm import quality, queries, sql
 from tests.llm.support import documents, odd_rows, prose, stored_rows, write_corpus
 from tests.support import assert_rows, data_folder, rows_of
 
+WORD = r"[^\x20\x09-\x0D]+"
 CLEAN = prose(1, 100)
 # Made-up junk, each with the rules that it breaks.
 JUNK = {
@@ -44,6 +48,19 @@ def test_measurements_by_hand(spark):
     )
 
 
+def test_base_measurements_equal_their_definitions(spark):
+    rng, pieces = random.Random(0), ["a", "b", "é#", "<", " ", " ", "\t", "\n", "\r\n", "\x0c", "\xa0"]
+    texts, expected = ["".join(rng.choices(pieces, k=rng.randrange(200))) for _ in range(200)], []
+    for number, text in enumerate(texts):
+        words, lines = re.findall(WORD, text), text.split("\n")
+        windows = [words[start : start + 3] for start in range(len(words) - 2)]
+        repeated = {start + n for start, window in enumerate(windows) if windows.count(window) > 1 for n in range(3)}
+        again = sum(bool(re.search(WORD, line)) and line in lines[:place] for place, line in enumerate(lines))
+        expected.append((number, len(words), len("".join(words)), sum(map(text.count, "#<")), again, len(repeated)))
+    ledger = quality.build_ledger(documents(spark, enumerate(texts)))
+    assert_rows(ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"), expected)
+
+
 def test_each_rule_sets_its_own_bit(spark):
     expected = [(doc_id, quality.mask_of(rules)) for doc_id, (_, rules) in JUNK.items()]
     assert_rows(quality.build_ledger(junk(spark)).select("doc_id", "failed_rules"), expected)
