@@ -2,7 +2,9 @@
 
 Vectors are clustered into lists of about equal size, and a vector on a boundary is posted to several. A query walks
 an in-memory graph of the centroids and reads only the lists within a *ratio* of its distance to the nearest one. That
-ratio is not guessed: it is the least that reaches a wanted recall against brute force.
+ratio is not guessed: it is the least that reaches a wanted recall against brute force. The lists are read in waves,
+nearest first, and a later wave reports only what beats the query's best so far. However many lists a query reads,
+it thus sends few candidates through the shuffle.
 
 One more coordinate gives all vectors the same length, so that the largest inner product is the least distance
 (Bachrach et al., 2014). Only the choice of lists uses it; scores come from the original vectors.
@@ -26,13 +28,14 @@ from lanewise.llm.top_scores import TopScores
 from lanewise.llm.vectors import as_matrix, in_slices, is_finite, usual_length
 from lanewise.operators.ranking import top_per_group
 from lanewise.plans.parallel import task_count
-from lanewise.plans.workspace import materialize
+from lanewise.plans.workspace import Stored, materialize
 from lanewise.sources.tables import empty_frame
 
 NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 TARGET_RECALL, TRIAL_QUERIES = 0.96, 256
 _SCORES = "query_id long, vec_id long, score double"
 _WALKERS, _SCANNED = 256, 4096
+_FIRST_WAVE, _WAVE_GROWTH = 4, 16
 # The ratios to choose from. The last reaches every list.
 _RATIOS = (*(1 + 0.002 * 1.05**step for step in range(200)), 1e17)
 
@@ -103,7 +106,7 @@ def _sample(rows: DataFrame, count: int) -> pa.Table:
 
 
 def _routed(batches: Iterator[pa.RecordBatch], router: Broadcast, ratio: float | None) -> Iterator[pa.RecordBatch]:
-    """Add the ``lists`` that each vector is posted to or, given a ratio, that it probes as a query."""
+    """Add the ``lists`` that each vector is posted to or, given a ratio, that it probes, nearest first."""
     for batch in in_slices(batches, _WALKERS):
         vectors = as_matrix(batch["embedding"], router.value.length)
         row, chosen = router.value.homes(vectors) if ratio is None else router.value.probes(vectors, ratio)
@@ -112,13 +115,14 @@ def _routed(batches: Iterator[pa.RecordBatch], router: Broadcast, ratio: float |
         yield batch.append_column("lists", lists)
 
 
-def _with_lists(rows: DataFrame, router: Broadcast, ratio: float | None = None) -> DataFrame:
+def _with_lists(rows: DataFrame, router: Broadcast, ratio: float | None = None) -> Stored:
     schema = rows.withColumn("lists", F.lit(None).cast("array<int>")).schema
-    return materialize(rows.mapInArrow(partial(_routed, router=router, ratio=ratio), schema)).frame
+    routed = rows.mapInArrow(partial(_routed, router=router, ratio=ratio), schema)
+    return materialize(routed, most_lists=F.max(F.size("lists")))
 
 
 def _best_pairs(queries: pa.Table, candidates: pa.Table, length: int, k: int) -> pa.Table:
-    """Each query's ``k`` best candidates with another id.
+    """Each query's ``k`` best candidates with another id, of those that reach its ``floor`` if it has one.
 
     A matrix product picks the finalists. Its last bits depend on a row's place in the matrix, so they are summed
     again component by component: a pair then has one score in every list, and equal vectors tie exactly.
@@ -126,11 +130,12 @@ def _best_pairs(queries: pa.Table, candidates: pa.Table, length: int, k: int) ->
     asked, offered = (as_matrix(rows["embedding"], length) for rows in (queries, candidates))
     query_ids, vec_ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
     is_other = query_ids[:, None] != vec_ids
+    rough = np.where(is_other, asked @ offered.T, -np.inf)
+    floors = queries["floor"].fill_null(-np.inf).to_numpy() if "floor" in queries.column_names else -np.inf
     if len(vec_ids) > k:
-        rough = np.where(is_other, asked @ offered.T, -np.inf)
-        slack = 4 * length * np.finfo(float).eps * np.abs(asked).sum(axis=1) * np.abs(offered).max()
-        is_other &= ~(rough < (np.partition(rough, -k, axis=1)[:, -k] - slack)[:, None])
-    query, candidate = is_other.nonzero()
+        floors = np.maximum(floors, np.partition(rough, -k, axis=1)[:, -k])
+    slack = 4 * length * np.finfo(float).eps * np.abs(asked).sum(axis=1) * np.abs(offered).max(initial=0)
+    query, candidate = (is_other & ~(rough < (floors - slack)[:, None])).nonzero()
     scores = np.zeros(len(query))
     for ones, others in zip(asked.T.copy(), offered.T.copy()):
         scores += ones[query] * others[candidate]
@@ -163,24 +168,21 @@ class PostingIndex:
         Queries that :func:`build_index` would leave out get no rows, and those with one id share a ranking. Without
         a ``ratio``, :meth:`calibrate` chooses it.
         """
+        nothing = empty_frame(queries.sparkSession, NEIGHBOURS)
         if self.router is None:
-            return empty_frame(queries.sparkSession, NEIGHBOURS)
-        layout, length, k = self.router.value.layout, self.router.value.length, self.k
-        asked = materialize(_usable(queries, length).distinct()).frame
-        probes = _with_lists(asked, self.router, self.calibrate(asked) if ratio is None else ratio)
-        found = materialize(_ranked(self._scan(probes, layout, length), k)).frame
+            return nothing
+        asked = materialize(_usable(queries, self.router.value.length).distinct()).frame
+        found = self._probe(asked, self.calibrate(asked) if ratio is None else ratio, nothing)
         # A query whose lists hold too few vectors reads all the others too.
-        short = asked.join(found.where(F.col("rank") == k), asked.vec_id == found.query_id, "left_anti")
-        if not (short := materialize(short)).rows:
-            return found
-        rest = self._scan(_with_lists(short.frame, self.router, _RATIOS[-1]), layout, length)
-        return _ranked(found.drop("rank").union(rest), k)
+        short = materialize(asked.join(self._floors(found), "vec_id", "left_anti"))
+        return self._probe(short.frame, _RATIOS[-1], found) if short.rows else found
 
     def calibrate(self, queries: DataFrame, recall: float = TARGET_RECALL, trials: int = TRIAL_QUERIES) -> float:
         """The least ratio at which a sample of ``trials`` queries finds that share of its true neighbours."""
         router = self.router.value
         sample = _sample(_usable(queries, router.length), trials)
-        truth = F.broadcast(self._brute_force(sample)).join(self.vectors, "vec_id").select("query_id", "lists").collect()
+        neighbours = F.broadcast(self._brute_force(sample)).join(self.vectors, "vec_id")
+        truth = neighbours.select("query_id", "lists").collect()
         ids, asked = sample["vec_id"].to_numpy(), as_matrix(sample["embedding"], router.length)
         low, high = 0, len(_RATIOS) - 1
         while truth and low < high:
@@ -210,11 +212,25 @@ class PostingIndex:
 
         return _ranked(self.vectors.drop("lists").mapInArrow(scan, _SCORES), k)
 
-    def _scan(self, probes: DataFrame, layout: Layout, length: int) -> DataFrame:
+    def _floors(self, found: DataFrame) -> DataFrame:
+        """The score that a candidate has to reach, for each query that has its ``k`` already."""
+        return found.where(F.col("rank") == self.k).selectExpr("query_id AS vec_id", "score AS floor")
+
+    def _probe(self, queries: DataFrame, ratio: float, found: DataFrame) -> DataFrame:
+        """Improve on what was ``found`` by reading each query's lists in waves of growing size."""
+        probes, start, stop = _with_lists(queries, self.router, ratio), 0, _FIRST_WAVE
+        while start < (probes.metrics["most_lists"] or 0):
+            wave = probes.frame.withColumn("lists", F.slice("lists", start + 1, stop - start)).where("size(lists) > 0")
+            scores = self._scan(wave.join(self._floors(found), "vec_id", "left"))
+            found = materialize(_ranked(found.drop("rank").union(scores), self.k)).frame
+            start, stop = stop, stop * _WAVE_GROWTH
+        probes.discard()
+        return found
+
+    def _scan(self, probes: DataFrame) -> DataFrame:
         """Score every page of a list against every block of the queries that probe it."""
-        posted, asking = (
-            rows.select(F.explode("lists").alias("list"), "vec_id", "embedding") for rows in (self.vectors, probes)
-        )
+        layout, length = self.router.value.layout, self.router.value.length
+        posted, asking = (rows.withColumn("list", F.explode("lists")).drop("lists") for rows in (self.vectors, probes))
         pages = posted.groupBy("list").agg(F.ceil(F.count("*") / layout.page).alias("pages"))
         blocks = asking.groupBy("list").agg(F.ceil(F.count("*") / layout.block).alias("blocks"))
         tiles, tile, k = materialize(pages.join(blocks, "list")).frame, ("list", "page", "block"), self.k
@@ -225,7 +241,7 @@ class PostingIndex:
                 rows.join(F.broadcast(tiles), "list")
                 .withColumn(own, F.pmod(F.xxhash64("vec_id", "embedding"), f"{own}s"))
                 .withColumn(other, F.explode(F.expr(f"sequence(0L, {other}s - 1)")))
-                .select(*tile, "vec_id", "embedding")
+                .drop("pages", "blocks")
                 .repartition(task_count(rows.sparkSession), *tile)
             )
 
@@ -255,6 +271,6 @@ def build_index(embeddings: DataFrame, k: int = 20, layout: Layout = Layout()) -
     lists = max(1, min(round(stored.rows / layout.list_size), layout.max_lists, len(sample) // 2))
     graph = CentroidGraph.over(balanced_centroids(_lifted(as_matrix(sample, length), longest), lists), layout.degree)
     router = spark.sparkContext.broadcast(_Router(graph, longest, layout))
-    vectors = _with_lists(stored.frame, router)
+    vectors = _with_lists(stored.frame, router).frame
     stored.discard()
     return PostingIndex(vectors, router, k)
