@@ -85,8 +85,8 @@ def test_likeness_to_edits_and_neighbours_follows_the_true_cosine_of_the_paragra
         return len(ones & others) / (len(ones) * len(others)) ** 0.5
 
     rows = [(n, (n + 1) % 12, text(n * n, 20), text(n * n + 2 * n, 20)) for n in range(12)]
-    compared = queries.compare_with_edits(frame(spark, rows, "doc_id bigint, next_id bigint, text string, edited string"))
-    errors = []
+    docs = frame(spark, rows, "doc_id bigint, next_id bigint, text string, edited string")
+    compared, errors = queries.compare_with_edits(docs), []
     for result, (_, next_id, own, edited) in zip(sorted(compared.collect()), rows, strict=True):
         errors += [abs(result.near_edited - cosine(own, edited)), abs(result.near_next - cosine(own, rows[next_id][2]))]
     assert max(errors) < 0.25 and sum(errors) / len(errors) < 0.08

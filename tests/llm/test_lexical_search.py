@@ -67,8 +67,8 @@ def test_nothing_to_rank(spark, docs, items):
 
 def test_shared_sets_are_added_once():
     rng = random.Random(0)
-    passages = [range(40 * n, 40 * n + 40) for n in range(5)]
-    items = [Counter([*rng.choice(passages), *rng.choice(passages), *rng.sample(range(200, 212), 6)]) for _ in range(80)]
+    passages, common = [range(40 * n, 40 * n + 40) for n in range(5)], range(200, 212)
+    items = [Counter([*rng.choice(passages), *rng.choice(passages), *rng.sample(common, 6)]) for _ in range(80)]
     dag = shared_sums.mine(items, 212)
     assert len(dag.consumers) + len(dag.edges) < sum(map(len, items)) / 5
     assert any(node < dag.nodes - dag.items for node, _ in dag.edges)

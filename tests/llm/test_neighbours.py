@@ -58,7 +58,7 @@ def test_recall_with_unequal_lengths_a_crowd_of_copies_and_split_lists(shuffling
     found = index.search(asked)
     recall = recall_of(rows_of(found), vectors)
     assert recall >= 0.9 and index.measure_recall(asked, found) == pytest.approx(recall)
-    assert tuple(index.vectors.agg(F.count("*"), F.min(F.size("lists")), F.max(F.size("lists"))).first()) == (1621, 1, 4)
+    assert index.vectors.selectExpr("count(*)", "min(size(lists))", "max(size(lists))").first() == (1621, 1, 4)
 
 
 def test_odd_rows_and_too_few_candidates(spark):

@@ -35,7 +35,7 @@ def test_each_stage_changes_what_is_packed(spark, tmp_path):
 
 
 def test_no_secret_survives_behind_a_repeated_template(spark):
-    secrets = ["password=hunter2hunter2", "password=zebra9crossing", "Bearer q7Zr2LmX9vKp4TnB", "Bearer Hd3Fs6Jg1Na5Ue0V"]
+    secrets = ["password=hunter2hunter2", "password=zebra9cross", "Bearer q7Zr2LmX9vKp4TnB", "Bearer Hd3Fs6Jg1Na5Ue0V"]
     texts = [f"{prose(9, 60)} {secret} {prose(n, 60)} token=own{n}own{n}" for n, secret in enumerate(secrets)]
     docs = documents(spark, enumerate(texts))
     for _, stage in corpus_pipeline.STAGES[2:4]:

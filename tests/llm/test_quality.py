@@ -58,7 +58,8 @@ def test_base_measurements_equal_their_definitions(spark):
         again = sum(bool(re.search(WORD, line)) and line in lines[:place] for place, line in enumerate(lines))
         expected.append((number, len(words), len("".join(words)), sum(map(text.count, "#<")), again, len(repeated)))
     ledger = quality.build_ledger(documents(spark, enumerate(texts)))
-    assert_rows(ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"), expected)
+    measured = ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    assert_rows(measured, expected)
 
 
 def test_each_rule_sets_its_own_bit(spark):

@@ -141,8 +141,9 @@ def test_a_lost_response_is_quarantined_and_its_revisit_stays(spark, tmp_path):
     data[lost.end - 30] ^= 0xFF
     (tmp_path / "damaged.warc.gz").write_bytes(data)
     entries = warc.read_archives(spark, f"{tmp_path}/damaged.warc.gz")
-    index = warc.payload_index(entries, f"{tmp_path}/gaps").selectExpr("page_id", "record_type", "payload_bytes IS NULL")
-    assert_rows(spark.read.parquet(f"{tmp_path}/gaps").select("start", "end"), [(lost.start, lost.end)])
+    gap_log = f"{tmp_path}/gaps"
+    index = warc.payload_index(entries, gap_log).selectExpr("page_id", "record_type", "payload_bytes IS NULL")
+    assert_rows(spark.read.parquet(gap_log).select("start", "end"), [(lost.start, lost.end)])
     assert_rows(index, [(2, "revisit", True), (3, "response", False)])
 
 
