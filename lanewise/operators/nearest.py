@@ -9,15 +9,21 @@ regions on both sides, drops the pairs of regions that cannot hold a winner, and
 their sub-regions until each cell has a shortlist of a few segments. Positions then meet only their
 cell's shortlist. There is no search radius, so positions far from every road are matched exactly
 too, and because all bounds are distances in space the poles and the 180th meridian need no care.
+
+For jobs that search again and again, the index is stored. Its fine levels are laid out by tiles of the map,
+and a search reads only the tiles that the coarse levels leave in question.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lanewise.functions.geo import (
     EARTH_RADIUS_KM,
@@ -29,8 +35,9 @@ from lanewise.functions.geo import (
 )
 from lanewise.operators.ranking import first_per_group, top_per_group
 from lanewise.plans.joins import join_lookup
-from lanewise.plans.parallel import side_by_side, task_count
-from lanewise.plans.workspace import materialize
+from lanewise.plans.parallel import clustered, side_by_side, task_count
+from lanewise.plans.workspace import materialize, scratch_folder
+from lanewise.sources.storage import Location
 
 ENDS = ("a_lat", "a_lon", "b_lat", "b_lon")
 ATTRIBUTES = ("road_id", "speed_limit", "road_name")
@@ -41,10 +48,13 @@ CELLS_PER_DEGREE = 512
 REGION_LEVELS = (15, 13, 11, 9, 7, 5, 3, 1)
 MAX_TOP_GROUPS = 324
 BRANCHING = 24
+# A tile of a stored index is half a degree wide.
+TILE_LEVEL = 8
 # Covers rounding errors, which reach centimetres between opposite points of the globe.
 ROUNDING_KM = 1e-3
 
 _AXIS_BITS = _WHOLE_GLOBE = 18
+_MANIFEST = "index.json"
 _POSITION = ("latitude", "longitude")
 _SIDES = {"south": "min", "north": "max", "west": "min", "east": "max"}
 _PER_REGION = "PARTITION BY _parent, _cell"
@@ -87,14 +97,31 @@ class SegmentIndex:
         self._located = located_segments(segments).selectExpr("*", *cells)
         self._levels = _choose_levels(self._located)
         self._distinct = self._without_copies()
-        self._stored_groups: dict[int, DataFrame] = {}
 
-    def freeze(self) -> SegmentIndex:
-        """Store the segments and their boxes, so that a long-running job neither regroups them nor sees later edits."""
-        self._located = self._distinct = materialize(self._distinct).frame
-        jobs = [lambda level=level: materialize(self._groups(level)).frame for level in self._levels]
-        self._stored_groups = dict(zip(self._levels, side_by_side(self._located.sparkSession, jobs)))
-        return self
+    def store(self, path: str) -> StoredSegmentIndex:
+        """Write the segments and their boxes into a new folder, which any later job can open."""
+        spark, (directory, tile_level) = self._located.sparkSession, _tiling(self._levels)
+
+        def write(level: int, groups: DataFrame) -> DataFrame:
+            tiles = ["tile"] if level < directory else []
+            if tiles:
+                groups = clustered(groups.selectExpr("*", f"{_region('a_cell', tile_level)} AS tile"), *tiles)
+            groups.write.partitionBy(*tiles).parquet(f"{path}/level-{level}")
+            return spark.read.schema(groups.schema).parquet(f"{path}/level-{level}")
+
+        segments = write(0, self._groups(0))
+        boxes = side_by_side(spark, [partial(write, level, _boxes(segments, level)) for level in self._levels])
+        manifest = {
+            "search": [self._depth, self._max_km, self._tolerance and astuple(self._tolerance)],
+            "levels": self._levels,
+            "schemas": [table.schema.jsonValue() for table in (*boxes, segments)],
+        }
+        Location(spark, f"{path}/{_MANIFEST}").create_text(json.dumps(manifest))
+        return StoredSegmentIndex(spark, path)
+
+    def freeze(self) -> StoredSegmentIndex:
+        """Store the index for this run, so that a live job neither regroups the segments nor sees later edits."""
+        return self.store(scratch_folder(self._located.sparkSession).path)
 
     def candidates(self, positions: DataFrame, coverage: DataFrame | None = None) -> DataFrame:
         """Pair each position with the few segments that can be its nearest, scored in ``avg_distance``.
@@ -133,27 +160,29 @@ class SegmentIndex:
     def _shortlist(self, keyed: DataFrame) -> DataFrame:
         """Descend through the region levels to cells and single segments. Each row names its cell's best as rival."""
         cells = keyed.groupBy("_cell").agg(*_bounds("", *_POSITION))
-        pairs, wider = None, _WHOLE_GLOBE
-        for level in (*self._levels, 0):
-            groups = _within_reach(self._groups(level), pairs, wider)
-            pairs, wider = self._prune(_regions(cells, level, wider).join(groups, "_parent"), level), level
+        pairs = self._descend(cells)
         best_first = f"OVER ({_PER_REGION} ORDER BY most ROWS UNBOUNDED PRECEDING)"
         rival = [f"first({axis}) {best_first} AS rival_{axis}" for axis in _END_AXES]
         # A great circle of length d is at most d**3 / (24 R**2) longer than the straight line.
         margin = f"pow(2 * enough, 3) / {24 * EARTH_RADIUS_KM**2}D + {ROUNDING_KM}D AS margin"
         return pairs.selectExpr("_cell", *ATTRIBUTES, *ENDS, *_END_AXES, *rival, margin)
 
+    def _descend(self, cells: DataFrame) -> DataFrame:
+        return self._refine(cells, None, _WHOLE_GLOBE, {level: self._groups(level) for level in (*self._levels, 0)})
+
+    def _refine(self, cells: DataFrame, pairs: DataFrame | None, wider: int, finer: dict[int, DataFrame]) -> DataFrame:
+        """From the ``pairs`` of regions and groups at the level ``wider``, go down through the ``finer`` groups."""
+        for level, groups in finer.items():
+            joined = _regions(cells, level, wider).join(_within_reach(groups, pairs, wider), "_parent")
+            pairs, wider = self._prune(joined, level), level
+        return pairs
+
     def _groups(self, level: int) -> DataFrame:
-        """The segments grouped by the regions of their two ends, with one id of each group; at level 0, singly."""
-        if level in self._stored_groups:
-            return self._stored_groups[level]
-        if not level:
-            ends = (*_in_space("a_", *ENDS[:2]), *_in_space("b_", *ENDS[2:]))
-            return self._distinct.selectExpr("*", *ends, "0D AS a_reach", "0D AS b_reach")
-        keys = [F.expr(f"{_region(cell, level)} AS {cell}") for cell in ("a_cell", "b_cell")]
-        bounds = (*_bounds("a_", *ENDS[:2]), *_bounds("b_", *ENDS[2:]))
-        boxes = self._located.groupBy(*keys).agg(F.expr("min(road_id) AS road_id"), *bounds)
-        return boxes.selectExpr("a_cell", "b_cell", "road_id", *_ball("a_"), *_ball("b_"))
+        """The segments grouped by the regions of their two ends; at level 0, singly."""
+        if level:
+            return _boxes(self._located, level)
+        ends = (*_in_space("a_", *ENDS[:2]), *_in_space("b_", *ENDS[2:]))
+        return self._distinct.selectExpr("*", *ends, "0D AS a_reach", "0D AS b_reach")
 
     def _prune(self, pairs: DataFrame, level: int) -> DataFrame:
         """Drop the groups that are farther from all of a region than ``depth`` other roads surely are."""
@@ -173,6 +202,60 @@ class SegmentIndex:
         )
 
 
+class StoredSegmentIndex(SegmentIndex):
+    """An index that :meth:`SegmentIndex.store` wrote to ``path``.
+
+    A search reads the coarse levels whole; their size is bounded by the map, not by the number of roads. Of the
+    finer boxes and the segments it reads only the tiles that can hold a winner, so distant roads cost it nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        manifest = json.loads(Location(spark, f"{path}/{_MANIFEST}").read_text())
+        self.spark, self._levels, (self._depth, self._max_km, tolerance) = spark, manifest["levels"], manifest["search"]
+        self._tolerance = tolerance and Tolerance(*tolerance)
+        self._tables = {
+            level: spark.read.schema(StructType.fromJson(schema)).parquet(f"{path}/level-{level}")
+            for level, schema in zip((*self._levels, 0), manifest["schemas"])
+        }
+
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        """Whether the folder holds a whole index. The manifest is written last."""
+        return Location(spark, f"{path}/{_MANIFEST}").exists()
+
+    def freeze(self) -> StoredSegmentIndex:
+        return self
+
+    def _descend(self, cells: DataFrame) -> DataFrame:
+        directory, tile_level = _tiling(self._levels)
+        cells = materialize(cells).frame
+        coarse = {level: groups for level, groups in self._tables.items() if level >= directory}
+        tiles = F.expr(f"array_join(collect_set({_region('a_cell', tile_level)}), ', ')")
+        pairs = materialize(self._refine(cells, None, _WHOLE_GLOBE, coarse), tiles=tiles)
+        in_question = f"tile IN ({pairs.metrics['tiles'] or 'NULL'})"
+        fine = {level: groups.where(in_question) for level, groups in self._tables.items() if level < directory}
+        return self._refine(cells, pairs.frame, directory, fine)
+
+
+def stored_index(segments: DataFrame | StoredSegmentIndex) -> StoredSegmentIndex:
+    """The index that a live job searches: the one given, or a new one of a road list."""
+    return segments if isinstance(segments, StoredSegmentIndex) else SegmentIndex(segments).freeze()
+
+
+def _tiling(levels: Sequence[int]) -> tuple[int, int]:
+    """The *directory*, the last level that a stored index reads whole, and the level of the tiles that it picks."""
+    directory = next((level for level in levels if level <= TILE_LEVEL), levels[-1])
+    return directory, max(directory, TILE_LEVEL)
+
+
+def _boxes(located: DataFrame, level: int) -> DataFrame:
+    """The balls around the ends of the segments that join the same two regions, with one id of each such group."""
+    keys = [F.expr(f"{_region(cell, level)} AS {cell}") for cell in ("a_cell", "b_cell")]
+    bounds = (*_bounds("a_", *ENDS[:2]), *_bounds("b_", *ENDS[2:]))
+    boxes = located.groupBy(*keys).agg(F.expr("min(road_id) AS road_id"), *bounds)
+    return boxes.selectExpr("a_cell", "b_cell", "road_id", *_ball("a_"), *_ball("b_"))
+
+
 def _choose_levels(located: DataFrame) -> list[int]:
     """As few region levels as keep the number of sub-groups per group below ``BRANCHING``."""
     counts = [

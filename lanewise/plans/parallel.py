@@ -8,7 +8,7 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -25,9 +25,15 @@ def task_count(spark: SparkSession) -> int:
     return min(partitions, context.defaultParallelism) if context.master.startswith("local") else partitions
 
 
-def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:
+def clustered(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring equal keys together, so that they are written to few files. Adaptive execution splits a large key."""
+    is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return rows.hint("rebalance", *keys) if is_adaptive else rows.repartition(*keys)
+
+
+def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], Result]], at_once: int | None = None) -> list[Result]:
     """Run the jobs at once, so that short ones share the cluster, and return their results in order."""
     in_this_job_group = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+    with ThreadPoolExecutor(at_once or max(len(jobs), 1)) as pool:
         running = [pool.submit(copy_context().run, in_this_job_group(job)) for job in jobs]
         return [job.result() for job in running]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.geo import located
 from lanewise.functions.messages import OK, decode_messages
-from lanewise.operators.nearest import SegmentIndex
+from lanewise.operators.nearest import SegmentIndex, StoredSegmentIndex, stored_index
 from lanewise.operators.ranking import first_per_group
 from lanewise.plans.parallel import side_by_side
 from lanewise.plans.workspace import materialize
@@ -66,13 +66,13 @@ class LastPositions:
     def __init__(self, spark: SparkSession, path: str):
         self._table = ChangeLog(spark, path, self._latest)
 
-    def job(self, messages: DataFrame, segments: DataFrame, checkpoint: str) -> StreamJob:
+    def job(self, messages: DataFrame, segments: DataFrame | StoredSegmentIndex, checkpoint: str) -> StreamJob:
         """Bad messages are skipped, and so are clocks that run ahead, which would freeze a car's row."""
         credible = decode_messages(messages).where(
             f"car_id IS NOT NULL AND ts <= received_at + INTERVAL {CLOCK_TOLERANCE}"
         )
         pings = located(credible).select("car_id", "ts", "message_id", "latitude", "longitude", "speed")
-        return StreamJob(pings, partial(self._update, SegmentIndex(segments).freeze()), checkpoint)
+        return StreamJob(pings, partial(self._update, stored_index(segments)), checkpoint)
 
     def read(self) -> DataFrame:
         return self._table.read(self.SCHEMA).drop("message_id")

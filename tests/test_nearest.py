@@ -9,7 +9,7 @@ import pytest
 from lanewise import schemas
 from lanewise.functions.clock import MINUTE
 from lanewise.operators import nearest
-from lanewise.operators.nearest import SegmentIndex
+from lanewise.operators.nearest import SegmentIndex, StoredSegmentIndex
 from lanewise.operators.proximity import join_nearby
 from lanewise.plans.workspace import materialize
 from lanewise.vehicles import matching
@@ -68,6 +68,30 @@ def test_every_ping_gets_its_nearest_segment(tables, world):
     assert_ranked(matched, [(ping, ranked[0][1], ranked[0][0]) for ping, ranked in enumerate(world[2])])
 
 
+def test_a_stored_index_finds_the_same_segments(tables, world, tmp_path):
+    SegmentIndex(tables[1]).store(str(tmp_path))
+    index = StoredSegmentIndex(tables[0].sparkSession, str(tmp_path))
+    expected = [(ping, ranked[0][1], ranked[0][0]) for ping, ranked in enumerate(world[2])]
+    for step in (1, 101):
+        matched = matching.match_pings(tables[0].where(f"ping_id % {step} = 0"), index)
+        assert_ranked(matched.select("ping_id", "road_id", "avg_distance"), expected[::step])
+
+
+def test_a_batch_in_one_town_reads_only_that_town(spark, tmp_path):
+    segments = spark.range(8000).selectExpr("id", "10.2 + id div 400 AS lat", "20.2 + id % 400 / 5000 AS lon")
+    ends = [f"string({degrees})" for degrees in ("lat", "lon", "lat + 0.001", "lon")]
+    roads = segments.selectExpr("id", *ends, "50D", "'Road'")
+    index = SegmentIndex(roads.toDF(*schemas.SEGMENT_TYPES)).store(str(tmp_path))
+    # Every other town's files are corrupted on purpose, so that reading one would fail.
+    tiles = sorted(tmp_path.glob("level-0/tile=*"), key=lambda tile: int(tile.name.removeprefix("tile=")))
+    for path in tmp_path.glob("level-*/tile=*/part-*"):
+        if path.parent.name != tiles[3].name:
+            path.write_bytes(bytes(path.stat().st_size))
+    pings = frame(spark, [(1, at(0), 1, at(0), "13.2", "20.21", 1.0)], schemas.PINGS)
+    assert len(tiles) == 20
+    assert_rows(matching.match_pings(pings, index).select("road_id"), [(1250,)])
+
+
 def test_three_best_road_ids(tables, world):
     expected = [
         (ping, place + 1, road, km)
