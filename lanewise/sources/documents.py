@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from lanewise.functions.clock import from_epoch_micros
 from lanewise.functions.parsing import BYTE_ORDER_MARK
 
+BYTES_PER_TRIGGER = 1 << 30
+
 
 def read_documents(spark: SparkSession, folder: str, text_column: str, streaming: bool = False) -> DataFrame:
     """``file_name``, ``delivered_at`` (the UTC modification time) and the text of each file in a folder.
 
-    As a stream, every file is picked up once, so files must be moved into the folder complete.
+    As a stream, every file is picked up once, so files must be moved into the folder complete. A backlog is taken in
+    portions of ``BYTES_PER_TRIGGER``.
     """
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_TRIGGER) if streaming else spark.read
     return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
         F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))").alias("file_name"),
         from_epoch_micros("unix_micros(_metadata.file_modification_time)").alias("delivered_at"),

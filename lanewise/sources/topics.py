@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from lanewise.functions.clock import from_epoch_micros
 
 PARTITION_BITS = 16
+# What one trigger takes from a backlog. A ping's message has about this many bytes.
+MESSAGES_PER_TRIGGER, MESSAGE_BYTES = 2_000_000, 128
 
 
 class Topic(Protocol):
@@ -35,15 +37,20 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """Needs Spark's Kafka connector, and a topic whose timestamps are the broker's (``LogAppendTime``)."""
+    """Needs Spark's Kafka connector, and a topic whose timestamps are the broker's (``LogAppendTime``).
+
+    A trigger takes at most ``intake`` messages, so a backlog is worked off in batches that each fit the cluster.
+    """
 
     brokers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    intake: int = MESSAGES_PER_TRIGGER
 
     def reader_options(self) -> dict[str, str]:
         return {
             "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(self.intake),
             **self.options,
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
@@ -61,13 +68,18 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Text files with one message per line. A file's modification time is its messages' arrival time."""
+    """Text files with one message per line. A file's modification time is its messages' arrival time.
+
+    A trigger takes the oldest files up to the size of about ``intake`` messages, and always at least one file.
+    """
 
     path: str
+    intake: int = MESSAGES_PER_TRIGGER
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
+        lines = spark.readStream.option("maxBytesPerTrigger", self.intake * MESSAGE_BYTES).text(self.path)
         # Lines have no position that survives a restart, so equal lines of one file are one message.
-        return spark.readStream.text(self.path).select(
+        return lines.select(
             F.xxhash64("_metadata.file_path", "value").alias("message_id"),
             from_epoch_micros("unix_micros(_metadata.file_modification_time)").alias("received_at"),
             F.col("value").alias("payload"),
