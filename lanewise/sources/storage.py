@@ -2,7 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import json
+from typing import Any
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
+
+_HALF_WRITTEN = ("ChecksumException", "EOFException", "FileNotFoundException")
+_SEPARATOR = "\n//"
+
+
+def _as_texts(spark: SparkSession, java_array: Any) -> list[str]:
+    """The elements in one call to the JVM, instead of one each."""
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(java_array).mkString(_SEPARATOR)
+    return joined.split(_SEPARATOR) if joined else []
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """The URLs of the files that Spark has listed for a scan, empty ones included."""
+    return _as_texts(rows.sparkSession, rows._jdf.inputFiles())
 
 
 class Location:
@@ -24,11 +42,23 @@ class Location:
         """The bytes in the file, or in all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def usage(self) -> tuple[int, int]:
+        """The number of data files below the folder, and their bytes. A missing folder has none."""
+        if not self.exists():
+            return 0, 0
+        summary = self._files.getContentSummary(self._path)
+        return summary.getFileCount() - self.child("_SUCCESS").exists(), summary.getLength()
+
+    def absolute_path(self) -> str:
+        """The path from the root of its file system, without a scheme or a host."""
+        return self._files.makeQualified(self._path).toUri().getPath()
+
     def names(self) -> list[str]:
         """The folder's entries in name order, without the hidden ones that Spark ignores too."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        names = (path.rpartition("/")[2] for path in _as_texts(self.spark, paths))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def set_modified(self, epoch_millis: int) -> None:
@@ -41,27 +71,68 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create a small file that readers see whole or not at all."""
-        draft = self._path.suffix(".draft")
-        stream = self._files.create(draft, True)
+    def read_json(self) -> Any:
+        """The value in a small file, or None if that is missing or only half written."""
+        try:
+            return json.loads(self.read_text()) if self.exists() else None
+        except ValueError:
+            return None
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() not in _HALF_WRITTEN:
+                raise
+            return None
+
+    def write_text(self, text: str) -> None:
+        """Create or overwrite a small file. A reader may find it half written."""
+        stream = self._files.create(self._path, True)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(draft, self._path):
+
+    def create_text(self, text: str) -> None:
+        """Create a small file that readers see whole or not at all."""
+        draft = Location(self.spark, f"{self.path}.draft")
+        draft.write_text(text)
+        if self.exists() or not self._files.rename(draft._path, self._path):
             raise FileExistsError(self.path)
 
 
-class OwnedFolder(Location):
-    """A folder that this process creates and that is removed, at the latest, when it ends."""
+class Register:
+    """A small JSON value that one writer replaces again and again.
+
+    It overwrites two files in turn, so whatever happens during a write, the value before it can still be read.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._slots = [Location(spark, f"{path}/{slot}") for slot in range(2)]
+
+    def read(self) -> Any:
+        """The last value written, or None."""
+        return self._latest()[1]
+
+    def write(self, value: Any) -> None:
+        version = self._latest()[0] + 1
+        self._slots[version % 2].write_text(json.dumps([version, value]))
+
+    def _latest(self) -> tuple[int, Any]:
+        """Two readings must agree, or a writer that moves from one file to the other could hide its newest value."""
+        seen = None
+        while (entries := [slot.read_json() for slot in self._slots]) != seen:
+            seen = entries
+        return max(filter(None, entries), key=lambda entry: entry[0], default=(-1, None))
+
+
+class OwnedFolder(Location):
+    """A folder that this process creates. It is removed when the process ends, unless it has to outlive a crash."""
+
+    def __init__(self, spark: SparkSession, path: str, outlives_process: bool = False):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(self.path)
         self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
+        if not outlives_process:
+            self._files.deleteOnExit(self._path)
 
     def discard(self) -> None:
         self._files.cancelDeleteOnExit(self._path)

@@ -18,7 +18,8 @@ from lanewise.plans.workspace import materialize
 from lanewise.sources.changelog import ChangeLog
 from lanewise.sources.csv_files import NEWEST_DELIVERY_FIRST, RECORD_ORIGIN
 from lanewise.sources.quarantine import quarantine
-from lanewise.streaming.jobs import BatchTable, MicroBatch, SettledStreamJob, StreamJob, with_event_time
+from lanewise.streaming.jobs import MicroBatch, SettledStreamJob, StreamJob, with_event_time
+from lanewise.streaming.memory import CarriedRows
 from lanewise.streaming.pings import SETTLING_PERIOD, first_arrivals, timely_pings
 
 WARNING_KM = 0.5
@@ -99,21 +100,20 @@ class AccidentWarnings:
         reports = identified_accidents(accidents).selectExpr("accident_id", "start_time AS ts", "latitude", "longitude")
         report_times = with_event_time(reports.select("ts"), "ts", "1 second")
         settling = timely_pings(pings).unionByName(report_times, allowMissingColumns=True)
-        memory = BatchTable(f"{checkpoint}/fresh_accidents", _SITES), BatchTable(
-            f"{checkpoint}/released", "micros bigint"
-        )
-        return SettledStreamJob(settling, SETTLING_PERIOD, partial(self._warn, *memory), checkpoint, passing=reports)
+        fresh = CarriedRows(f"{checkpoint}/fresh_accidents", _SITES)
+        handler = partial(self._warn, fresh, CarriedRows(f"{checkpoint}/released", "micros bigint"))
+        return SettledStreamJob(settling, SETTLING_PERIOD, handler, checkpoint, passing=reports)
 
     def read(self) -> DataFrame:
         return self._table.read(self.SCHEMA)
 
-    def _warn(self, fresh: BatchTable, progress: BatchTable, batch: MicroBatch) -> None:
+    def _warn(self, fresh: CarriedRows, progress: CarriedRows, batch: MicroBatch) -> None:
         spark, pings = batch.rows.sparkSession, batch.rows.where("car_id IS NOT NULL").drop("accident_id")
-        reports, earlier = batch.rows.where("accident_id IS NOT NULL"), progress.read_latest(spark, batch.number)
+        reports, earlier = batch.rows.where("accident_id IS NOT NULL"), progress.read(spark, batch.number)
         if (released := earlier.first()) is not None and released.micros is not None:
             late = reports.where(epoch_micros("ts") <= released.micros)
             quarantine(late.selectExpr("accident_id", "ts AS start_time", "latitude", "longitude"), self._late)
-        sites = fresh.read_latest(spark, batch.number).union(
+        sites = fresh.read(spark, batch.number).union(
             reports.select("accident_id", "latitude", "longitude", epoch_micros("ts"))
         )
         first, last = pings.agg(F.min(epoch_micros("ts")), F.max(epoch_micros("ts"))).first()

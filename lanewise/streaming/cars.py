@@ -17,6 +17,7 @@ from lanewise.operators.nearest import SegmentIndex
 from lanewise.operators.sequences import collapse_runs, with_previous
 from lanewise.plans.workspace import materialize
 from lanewise.streaming.jobs import BatchTable, MicroBatch, SettledStreamJob, StreamJob
+from lanewise.streaming.memory import CarriedRows
 from lanewise.streaming.pings import SETTLING_PERIOD, first_arrivals, timely_pings
 from lanewise.streaming.roads import match_settled
 from lanewise.vehicles.tracks import FOLLOWING_GAP, TRIP_GAP
@@ -42,7 +43,7 @@ class RunTracker:
             **totals,
         }
         columns = ", ".join(f"{name} {data_type}" for name, (data_type, _) in self._totals.items())
-        self._open = BatchTable(f"{checkpoint}/open_runs", f"car_id bigint, micros bigint, {columns}")
+        self._open = CarriedRows(f"{checkpoint}/open_runs", f"car_id bigint, micros bigint, {columns}")
 
     def finished_runs(self, batch: MicroBatch, pings: DataFrame, values: Mapping[str, Column]) -> DataFrame:
         """The runs that this micro-batch ends. ``values`` gives ``kind`` and the totals for a single ping."""
@@ -51,7 +52,7 @@ class RunTracker:
             "car_id", "micros", *[single[name].cast(kind).alias(name) for name, (kind, _) in self._totals.items()]
         )
         steps = with_previous(
-            parts.union(self._open.read_latest(pings.sparkSession, batch.number)), "car_id", ["kind"], self._max_gap
+            parts.union(self._open.read(pings.sparkSession, batch.number)), "car_id", ["kind"], self._max_gap
         )
         totals = {name: (how, name) for name, (_, how) in self._totals.items()}
         collapsed = collapse_runs(steps, "car_id", F.expr("NOT kind <=> previous_kind"), totals)

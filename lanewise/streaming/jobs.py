@@ -6,13 +6,11 @@ has the same number and rows, and every output is keyed by that number, so nothi
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from threading import RLock
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +21,7 @@ from lanewise.plans.parallel import SHUFFLE_PARTITIONS, task_count
 from lanewise.plans.workspace import materialize, scratch_scope
 from lanewise.sources.storage import Location
 from lanewise.sources.tables import ParquetTable, empty_frame
+from lanewise.streaming.progress import BatchRecorder
 
 TRIGGER_INTERVAL = "10 seconds"
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
@@ -57,8 +56,17 @@ class StreamJob:
         self._ended = Location(self._spark, f"{checkpoint}/_ended")
 
     def start(self, interval: str = TRIGGER_INTERVAL) -> StreamingQuery:
-        """Run live, one micro-batch per ``interval``, until the returned query is stopped."""
-        return self._start(processingTime=interval)
+        """Run live, one micro-batch per ``interval``, until the returned query is stopped.
+
+        The time and lag of each are logged in the checkpoint; see :func:`lanewise.streaming.progress.batch_log`.
+        """
+        recorder = BatchRecorder(self._spark, self._checkpoint, interval)
+        self._spark.streams.addListener(recorder)
+        try:
+            return self._start(recorder, processingTime=interval)
+        except BaseException:
+            self._spark.streams.removeListener(recorder)
+            raise
 
     def catch_up(self) -> None:
         """Process what has arrived so far, and stop. A later run goes on from there."""
@@ -68,11 +76,12 @@ class StreamJob:
         """Process the rest of a stream that has ended."""
         self.catch_up()
 
-    def _start(self, **trigger: str | bool) -> StreamingQuery:
+    def _start(self, recorder: BatchRecorder | None = None, **trigger: str | bool) -> StreamingQuery:
         if self._ended.exists():
             raise RuntimeError(f"the stream with the checkpoint {self._checkpoint} was finished and cannot go on")
         self._is_live = "processingTime" in trigger
-        writer = self._rows.writeStream.outputMode(self._output_mode).option("checkpointLocation", self._checkpoint)
+        writer = recorder.writer_for(self._rows) if recorder else self._rows.writeStream
+        writer = writer.outputMode(self._output_mode).option("checkpointLocation", self._checkpoint)
         # A stream takes a copy of the settings when it starts, and keeps this many state partitions for good.
         with _setting(self._spark, SHUFFLE_PARTITIONS, str(task_count(self._spark))):
             return writer.foreachBatch(self._handle).trigger(**trigger).start()
@@ -111,21 +120,6 @@ class TickingStreamJob(StreamJob):
         self._handle(empty_frame(self._spark, self._rows.schema), self._next_number(), is_last=True)
 
 
-class BatchNotes:
-    """What each micro-batch leaves for the next, as a small JSON file. A repeated batch keeps its first note."""
-
-    def __init__(self, spark: SparkSession, checkpoint: str):
-        self._folder = Location(spark, f"{checkpoint}/notes")
-
-    def read(self, number: int) -> dict[str, Any] | None:
-        note = self._folder.child(str(number))
-        return json.loads(note.read_text()) if note.exists() else None
-
-    def write(self, number: int, note: dict[str, Any]) -> None:
-        if self.read(number) is None:
-            self._folder.child(str(number)).create_text(json.dumps(note))
-
-
 def with_event_time(rows: DataFrame, time: str, delay: str) -> DataFrame:
     """Add ``event_time`` with a watermark, reading the wall-clock column ``time`` as UTC."""
     return rows.withColumn("event_time", F.timestamp_micros(epoch_micros(time))).withWatermark("event_time", delay)
@@ -191,15 +185,11 @@ class BatchTable:
         if not rows.isEmpty():
             self.write(rows, number)
 
-    def read_batch(self, spark: SparkSession, number: int | None) -> DataFrame:
-        """The rows of one batch; none for None."""
-        return ParquetTable(self._folder(-1 if number is None else number)).read(spark, self.schema)
-
     def read(self, spark: SparkSession) -> DataFrame:
         return ParquetTable(self.path).read(spark, self.schema).drop("micro_batch")
 
     def read_latest(self, spark: SparkSession, before: int) -> DataFrame:
-        """The rows of the last batch written before a given one: what that batch left open for the next."""
+        """The rows of the last batch written before a given one."""
         written = (self._folder(number) for number in reversed(range(before)))
         latest = next((folder for folder in written if Location(spark, folder).exists()), self._folder(-1))
         return ParquetTable(latest).read(spark, self.schema)

@@ -1,132 +1,215 @@
 """The live vehicle monitor: every trigger writes all that it has read, and no message is ever too late.
 
-The newest ten-second interval of a micro-batch may go on in the next one. It therefore gets a part of each table
-to itself and its pings are carried over, so that the part can be written again if more of it arrives.
+The stored traffic points hold all that the other outputs are derived from, so they are the monitor's only memory.
+A message for an interval that is already written, however long ago, is merged with the points of that interval's
+part, and the part is derived anew in all four tables. The outputs thus depend neither on the order of the messages
+nor on how the stream is cut, and the checkpoint does not grow.
+
+Replacing parts is not atomic. A micro-batch therefore first writes their new pings to a *journal* in its checkpoint,
+from which a restart finishes the job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import datetime
+from collections.abc import Callable, Collection
+from dataclasses import asdict, astuple, dataclass, replace
+from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lanewise.functions.clock import DAY, epoch_micros, utc_now
-from lanewise.operators.nearest import SegmentIndex
+from lanewise.operators.nearest import StoredSegmentIndex, stored_index
 from lanewise.plans.parallel import side_by_side
-from lanewise.plans.workspace import materialize
 from lanewise.sources.tables import ParquetTable
-from lanewise.streaming.jobs import BatchNotes, MicroBatch, TickingStreamJob
+from lanewise.streaming.jobs import MicroBatch, TickingStreamJob
+from lanewise.streaming.memory import BatchNotes, CarriedRows
 from lanewise.streaming.topic import IS_USABLE, decoded_for_storage
-from lanewise.vehicles import monitor, points, violations
+from lanewise.vehicles import monitor, points
 from lanewise.vehicles.matching import with_batch_start
+from lanewise.vehicles.store import PENALTIES, REJECTED_MESSAGES, SETTLED, Part, day_of, part_name, place
+from lanewise.vehicles.violations import PENALTY_KEY
 
 BACKFILLED = "backfilled"
-_FLAGS = {
+# Which matched pings give each table a row.
+_CAUSES = {
+    points.TRAFFIC: "true",
     points.SPEEDING: "speed_limit_exceeded",
-    monitor.PENALTIES: "speed_limit_exceeded",
     points.STOPPING: "stopping",
+    PENALTIES: "speed_limit_exceeded",
 }
+_MESSAGES = (
+    "message_id bigint, received_at timestamp_ntz, status string, payload string, "
+    "car_id bigint, ts timestamp_ntz, lat string, lon string, speed double"
+)
 _PINGS = ("message_id AS ping_id", "received_at", "car_id", "ts", "lat", "lon", "speed")
 
 
-class _Monitor:
-    """Handles the micro-batches.
+@dataclass(frozen=True)
+class _Note:
+    """What a micro-batch leaves for the next.
 
-    A batch's note names the ``open`` interval, the batch that ``carried`` its pings, and whether its penalties
-    are still ``owed`` to the database, whose rows cannot be written again.
+    Rows of the database cannot be written again, so it is still ``owed`` the penalties of the ``newest`` interval
+    while that may go on. Messages are ``postponed`` while the retention job rewrites their date.
     """
 
-    def __init__(self, segments: DataFrame, targets: monitor.MonitorTargets, checkpoint: str, clock: Callable):
-        self._spark, self._index = segments.sparkSession, SegmentIndex(segments).freeze()
-        self._targets, self._clock, self._checkpoint = targets, clock, checkpoint
-        self._notes = BatchNotes(self._spark, checkpoint)
+    newest: int | None = None
+    owed: bool = False
+    postponed: bool = False
+
+
+@dataclass(frozen=True)
+class _Plan:
+    """How to publish the journal: the intervals ``touched``, their parts, and those with rows in each table."""
+
+    touched: list[int]
+    revised: list[tuple[int, int]]
+    added: list[tuple[int, int]]
+    filled: dict[str, list[int]]
+
+
+def _starts_at(starts: Collection[int]) -> Column:
+    return epoch_micros("batch_start").isin(*starts)
+
+
+class _Monitor:
+    """Handles the micro-batches."""
+
+    def __init__(self, index: StoredSegmentIndex, targets: monitor.MonitorTargets, checkpoint: str, clock: Callable):
+        self._spark, self._index, self._targets, self._clock = index.spark, index, targets, clock
+        self._store, self._schemas = targets.store(self._spark), monitor.output_schemas(self._spark)
+        self._notes, self._journal = BatchNotes(self._spark, checkpoint), ParquetTable(f"{checkpoint}/journal")
+        self._postponed = CarriedRows(f"{checkpoint}/postponed", _MESSAGES)
 
     def __call__(self, batch: MicroBatch) -> None:
-        before = self._notes.read(batch.number - 1) or {"open": None, "carried": None, "owed": False}
-        after = {**before, "owed": False} if batch.is_empty else self._process(batch, before)
-        if before["owed"] and (after["open"] != before["open"] or not after["owed"]):
-            self._forward_penalties(self._targets.read_part(self._spark, monitor.PENALTIES, before["open"]))
-        self._notes.write(batch.number, after)
-
-    def _process(self, batch: MicroBatch, before: dict) -> dict:
-        messages = with_batch_start(batch.rows).withColumn("start", epoch_micros("batch_start"))
-        messages = messages.withColumn("status", F.when(self._is_backfilled(), BACKFILLED).otherwise(F.col("status")))
-        pings = messages.where(IS_USABLE).selectExpr(*_PINGS, "start")
-        is_open = F.col("start").eqNullSafe(F.lit(before["open"]))
-        newest, continues, n_rejected = messages.agg(
-            F.max(F.when(F.expr(IS_USABLE), F.col("start"))),
-            F.count_if(F.expr(IS_USABLE) & is_open) > 0,
-            F.count_if(~F.expr(IS_USABLE)),
-        ).first()
-        jobs, after = [], {**before, "owed": False}
-        if n_rejected:
-            rejected = messages.where(f"NOT {IS_USABLE}").select("message_id", "received_at", "status", "payload")
+        if self._notes.read(batch.number) is None:
+            note = self._advance(batch, _Note(**self._notes.read(batch.number - 1) or {}))
+            self._notes.write(batch.number, asdict(note))
+        self._store.monitor.release()
+
+    def _advance(self, batch: MicroBatch, before: _Note) -> _Note:
+        recovery = self._store.monitor.recovery()
+        if recovery.get("journal") == [self._journal.path, batch.number]:
+            plan, note = _Plan(**recovery["plan"]), _Note(**recovery["note"])
+        elif batch.is_empty and not before.postponed:
+            plan, note = None, self._settled(before)
+        else:
+            plan, note = self._prepare(batch, before)
+        if plan is not None:
+            outputs = self._journaled_outputs().items()
+            side_by_side(self._spark, [partial(self._publish, name, rows, plan, note) for name, rows in outputs])
+        return note
+
+    def _prepare(self, batch: MicroBatch, before: _Note) -> tuple[_Plan | None, _Note]:
+        """Claim the messages' dates, quarantine the unusable ones and journal the pings.
+
+        Only the starts of the batch's intervals reach the driver, at most 8,640 for each day that it spans.
+        """
+        messages = self._messages(batch, before)
+        is_usable, interval = F.expr(IS_USABLE), epoch_micros("batch_start")
+        intervals = [F.collect_set(F.when(kind, interval)) for kind in (is_usable, ~is_usable)]
+        usable, rejected = messages.agg(*intervals).first()
+        self._store.monitor.take(days := {day_of(start) for start in (*usable, *rejected)})
+        if busy := days & self._store.retention.dates():
+            messages = self._without_dates(messages, busy, batch)
+        touched = sorted(start for start in usable if day_of(start) not in busy)
+        note = replace(before if before.newest in touched else self._settled(before), postponed=bool(busy))
+
+        jobs = [partial(self._write_journal, messages.where(IS_USABLE).selectExpr(*_PINGS), touched)]
+        if any(day_of(start) not in busy for start in rejected):
+            unusable = messages.where(f"NOT {IS_USABLE}").select("message_id", "received_at", "status", "payload")
             part = F.lit(f"batch-{batch.number}")
-            jobs.append(partial(self._targets.write, monitor.REJECTED_MESSAGES, rejected, "received_at", part))
-        if newest is not None:
-            if continues:
-                pings = pings.union(self._carried(before["carried"]).read(self._spark, pings.schema))
-            if continues or before["open"] is None or newest > before["open"]:
-                after = {"open": newest, "carried": batch.number, "owed": self._targets.penalty_table is not None}
-                jobs.append(partial(self._carried(batch.number).replace, pings.where(F.col("start") == newest)))
-            jobs.append(
-                partial(self._publish, pings, batch.number, before["open"] if continues else None, after["open"])
-            )
-        side_by_side(self._spark, jobs)
-        return after
-
-    def _publish(self, pings: DataFrame, number: int, continued: int | None, still_open: int) -> None:
+            jobs.append(partial(self._store.write, REJECTED_MESSAGES, unusable, "received_at", part))
+        if (plan := side_by_side(self._spark, jobs)[0]) is None:
+            return None, note
+        if note.newest is None or touched[-1] >= note.newest:
+            note = replace(note, newest=touched[-1], owed=self._targets.penalty_table is not None and not batch.is_last)
+        journal = [self._journal.path, batch.number]
+        self._store.monitor.take(days - busy, journal=journal, plan=asdict(plan), note=asdict(note))
+        return plan, note
+
+    def _messages(self, batch: MicroBatch, before: _Note) -> DataFrame:
+        """The new and the postponed messages. Those of intervals that a backfill wrote are already counted there."""
+        messages = batch.rows.select(self._postponed.columns)
+        if before.postponed:
+            messages = messages.union(self._postponed.read(self._spark, batch.number))
         start = epoch_micros("batch_start")
-        is_continued = start.eqNullSafe(F.lit(continued))
-        matched = materialize(
-            monitor.monitor_rows(pings, self._index),
-            **{flag: F.count_if(flag) for flag in set(_FLAGS.values())},
-            **{f"continued_{flag}": F.count_if(is_continued & F.col(flag)) for flag in set(_FLAGS.values())},
-        )
-        has_own_part = is_continued | (start == still_open)
-        part = F.when(has_own_part, monitor.interval_part(start)).otherwise(f"batch-{number}")
-
-        def publish(name: str, rows: DataFrame) -> None:
-            flag = _FLAGS.get(name)
-            # A resend can take away all that the continued interval had, and no rows would overwrite nothing.
-            if continued is not None and flag and not matched.metrics[f"continued_{flag}"]:
-                self._targets.clear_part(name, rows, continued)
-            if matched.metrics.get(flag, matched.rows):
-                self._targets.write(name, rows, "batch_start", part)
-                self._targets.forward(name, rows.where(start != still_open) if name == monitor.PENALTIES else rows)
-
-        outputs = monitor.derive_outputs(matched.frame, self._clock())
-        side_by_side(self._spark, [partial(publish, *output) for output in outputs.items()])
-
-    def _forward_penalties(self, penalties: DataFrame) -> None:
-        if self._targets.penalty_table is not None:
-            violations.record_penalties(penalties, self._targets.penalty_table)
-
-    def _is_backfilled(self) -> Column:
-        """Whether a usable message's interval was written by a backfill, so that it would count twice."""
-        ends = F.lit(self._targets.backfilled_through(self._spark)).cast("array<long>")
-        start = F.col("start")
-        return F.expr(IS_USABLE) & F.exists(ends, lambda end: start.between(end - F.pmod(end, F.lit(DAY)), end))
-
-    def _carried(self, number: int) -> ParquetTable:
-        return ParquetTable(f"{self._checkpoint}/carried/{number}")
+        ends = F.expr(f"cast(array({', '.join(map(str, self._store.backfilled_through()))}) AS array<long>)")
+        is_covered = F.exists(ends, lambda end: start.between(end - F.pmod(end, F.lit(DAY)), end))
+        status = F.when(F.expr(IS_USABLE) & is_covered, BACKFILLED).otherwise(F.col("status"))
+        return with_batch_start(messages).withColumn("status", status)
+
+    def _without_dates(self, messages: DataFrame, busy: set[date], batch: MicroBatch) -> DataFrame:
+        """Carry the messages of the ``busy`` dates over to the next trigger, and return the others."""
+        if batch.is_last:
+            raise RuntimeError(f"the retention job is rewriting {min(busy)}; finish the stream when it is done")
+        must_wait = F.to_date("received_at").cast("string").isin(*map(str, busy))
+        self._postponed.write(messages.where(must_wait), batch.number)
+        return messages.where(~must_wait)
+
+    def _write_journal(self, pings: DataFrame, touched: list[int]) -> _Plan | None:
+        """Store all that the parts of the ``touched`` intervals are to hold: the new pings and those already there."""
+        if not touched:
+            return None
+        revised, added = place(touched, self._store.parts(points.TRAFFIC, set(map(day_of, touched))))
+        rows, seen = monitor.monitor_rows(pings, self._index, self._clock()), Observation()
+        if revised:
+            folders = [(part.day, part.name) for part in revised]
+            stored = self._store.read_parts(points.TRAFFIC, self._schemas[points.TRAFFIC], folders)
+            rows = monitor.with_stored(rows, stored)
+        starts = [F.collect_set(F.when(F.expr(cause), epoch_micros("batch_start"))) for cause in _CAUSES.values()]
+        self._journal.replace(rows.observe(seen, *(found.alias(name) for name, found in zip(_CAUSES, starts))))
+        filled = {name: sorted(seen.get[name]) for name in _CAUSES}
+        return _Plan(touched, list(map(astuple, revised)), list(map(astuple, added)), filled)
+
+    def _journaled_outputs(self) -> dict[str, DataFrame]:
+        return monitor.derive_outputs(self._journal.read(self._spark, monitor.MATCHED_SCHEMA))
+
+    def _publish(self, name: str, rows: DataFrame, plan: _Plan, note: _Note) -> None:
+        """Replace the plan's parts in one table, and pass the touched intervals on to the external system."""
+        revised, added = ([Part(*bounds) for bounds in parts] for parts in (plan.revised, plan.added))
+        # A resend can take away all that a part had, and no rows would overwrite nothing.
+        for part in revised:
+            if not part.holds_any(plan.filled[name]):
+                self._store.clear_part(name, rows, part)
+        if not plan.filled[name]:
+            return
+        due = set(plan.touched)
+        if name == PENALTIES:
+            rows = self._not_yet_fined(rows, set(map(day_of, plan.touched)))
+            due -= {note.newest} if note.owed else set()
+        self._store.write(name, rows, "batch_start", part_name([*revised, *added]))
+        if self._targets.takes(name) and due.intersection(plan.filled[name]):
+            self._targets.forward(name, rows.where(_starts_at(due)))
+
+    def _not_yet_fined(self, penalties: DataFrame, days: set[date]) -> DataFrame:
+        """On a summarised date the pings are gone, and only the settled penalties tell who was fined already."""
+        settled = self._store.read_parts(PENALTIES, penalties.schema, [(day, SETTLED) for day in days])
+        return penalties.join(settled, [penalties[key].eqNullSafe(settled[key]) for key in PENALTY_KEY], "left_anti")
+
+    def _settled(self, note: _Note) -> _Note:
+        """Give the database what it is owed. The journal still holds that interval."""
+        if note.owed:
+            self._targets.forward(PENALTIES, self._journaled_outputs()[PENALTIES].where(_starts_at([note.newest])))
+        return replace(note, owed=False)
 
 
 def vehicle_monitor(
     messages: DataFrame,
-    segments: DataFrame,
+    segments: DataFrame | StoredSegmentIndex,
     targets: monitor.MonitorTargets,
     checkpoint: str,
     clock: Callable[[], datetime] = utc_now,
 ) -> TickingStreamJob:
     """Match the pings of every ten seconds of arrivals, and write points, counts and penalties for them.
 
-    If messages come in order of arrival, the outputs do not depend on how the stream is cut. One that turns up
-    after a later interval has begun is judged with the other latecomers of its micro-batch. The database gets an
-    interval's penalties once a later message or an idle trigger shows that it is over. The road list is read once,
-    when the job is created.
+    A message that turns up late revises its interval: the tables keep one count and one penalty per key, and the
+    sender gets the full counts again. The database gets an interval's penalties once a later message or an idle
+    trigger shows that it is over; after that it only gains the cars that were not yet fined. On a date that was
+    summarised, a late ping can no longer be compared with the others, and adds to the counts on its own.
+
+    The road list is indexed once, when the job is created, unless it is given as a stored index.
     """
-    return TickingStreamJob(decoded_for_storage(messages), _Monitor(segments, targets, checkpoint, clock), checkpoint)
+    handler = _Monitor(stored_index(segments), targets, checkpoint, clock)
+    return TickingStreamJob(decoded_for_storage(messages), handler, checkpoint)

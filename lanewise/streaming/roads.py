@@ -10,6 +10,7 @@ from lanewise.operators.nearest import SegmentIndex
 from lanewise.plans.parallel import side_by_side
 from lanewise.plans.workspace import materialize
 from lanewise.streaming.jobs import BatchTable, MicroBatch, SettledStreamJob, StreamJob
+from lanewise.streaming.memory import CarriedRows
 from lanewise.streaming.pings import SETTLING_PERIOD, first_arrivals, timely_pings
 from lanewise.vehicles.matching import with_flags
 
@@ -57,7 +58,7 @@ def jam_alerts(pings: DataFrame, segments: DataFrame, folder: str, checkpoint: s
     Windows that reach past the last complete minute are carried over to the next micro-batch.
     """
     spark, index = segments.sparkSession, SegmentIndex(segments).freeze()
-    carried = BatchTable(f"{checkpoint}/open_windows", "start bigint, road_id bigint, car_id bigint, stopped boolean")
+    carried = CarriedRows(f"{checkpoint}/open_windows", "start bigint, road_id bigint, car_id bigint, stopped boolean")
 
     def write(batch: MicroBatch) -> None:
         newest = f"micros - pmod(micros, {ALERT_SLIDE})"
@@ -67,7 +68,7 @@ def jam_alerts(pings: DataFrame, segments: DataFrame, folder: str, checkpoint: s
             .where("road_id IS NOT NULL")
             .selectExpr(starts, "road_id", "car_id", "stopping AS stopped")
         )
-        cars = seen.unionByName(carried.read_latest(spark, batch.number)).groupBy("start", "road_id", "car_id")
+        cars = seen.unionByName(carried.read(spark, batch.number)).groupBy("start", "road_id", "car_id")
         sightings = materialize(cars.agg(F.bool_or("stopped").alias("stopped")), newest=F.max("start"))
         last_minute = (sightings.metrics["newest"] or 0) // MINUTE * MINUTE
         is_complete = F.lit(True) if batch.is_last else F.col("start") <= last_minute

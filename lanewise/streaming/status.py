@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.clock import MINUTE, epoch_micros, from_epoch_micros, micros_of
 from lanewise.functions.traffic import is_plausible, is_speeding, is_stopped
-from lanewise.operators.nearest import SEGMENT_ORDER, SegmentIndex
+from lanewise.operators.nearest import SEGMENT_ORDER, SegmentIndex, StoredSegmentIndex, stored_index
 from lanewise.operators.ranking import first_per_group
 from lanewise.plans.parallel import side_by_side
 from lanewise.plans.workspace import materialize
-from lanewise.streaming.jobs import BatchNotes, BatchTable, MicroBatch, TickingStreamJob
+from lanewise.streaming.jobs import BatchTable, MicroBatch, TickingStreamJob
+from lanewise.streaming.memory import BatchNotes, CarriedRows
 from lanewise.streaming.topic import IS_USABLE, decoded_for_storage
 from lanewise.vehicles.matching import BATCH_INTERVAL, PING_TIES, match_in_batches
 
@@ -57,14 +59,42 @@ def status_changes(recent: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class _Progress:
+    """The ``newest`` arrival, the last tick that is ``settled``, and the last one ``shown`` on the open ``page``."""
+
+    newest: int | None = None
+    settled: int | None = None
+    shown: int | None = None
+    page: int = 0
+
+
+def _tick_at(micros: int) -> int:
+    return micros - micros % TICK
+
+
+def _last_tick_due(newest: int, batch: MicroBatch) -> int:
+    """How far the board can be shown. Only an empty trigger proves that no backlog lies between it and the clock."""
+    if batch.is_last:
+        return _tick_at(newest) + MEMORY + TICK
+    if batch.now is None:
+        return _tick_at(newest)
+    return _tick_at(min(max(micros_of(batch.now), newest), newest + TICK + (MEMORY if batch.is_empty else 0)))
+
+
 class RoadStatusBoard:
     """The ``changes`` of every road's status over its last minute of pings, and a ``quarantine`` of messages.
 
-    A tick is written as soon as a message has arrived at or after it or, when live, as soon as the clock has
-    passed it, so roads fall silent on time. A message that turns up after its first tick counts from the next.
+    When live, a change is written as soon as the clock has passed its tick, so roads fall silent on time. It stays
+    open to revision until a message has arrived ``grace`` microseconds after that tick. However late the job reads
+    its messages, the board thus ends up as if it had read them at once.
+
+    A message that is out of order by more than the grace counts for its ticks that are still open. If none is, it
+    goes to the quarantine.
     """
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, grace: int = 0):
+        self._grace = grace
         self._changes = BatchTable(
             f"{folder}/changes",
             "road_id bigint, changed_at timestamp_ntz, status string, previous_status string, pings bigint",
@@ -73,9 +103,9 @@ class RoadStatusBoard:
             f"{folder}/quarantine", "message_id bigint, received_at timestamp_ntz, status string, payload string"
         )
 
-    def job(self, messages: DataFrame, segments: DataFrame, checkpoint: str) -> TickingStreamJob:
-        memory = BatchNotes(messages.sparkSession, checkpoint), BatchTable(f"{checkpoint}/recent", _RECENT)
-        handler = partial(self._advance, SegmentIndex(segments).freeze(), *memory)
+    def job(self, messages: DataFrame, segments: DataFrame | StoredSegmentIndex, checkpoint: str) -> TickingStreamJob:
+        memory = BatchNotes(messages.sparkSession, checkpoint), CarriedRows(f"{checkpoint}/recent", _RECENT)
+        handler = partial(self._handle, stored_index(segments), *memory)
         return TickingStreamJob(decoded_for_storage(messages), handler, checkpoint)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -84,49 +114,44 @@ class RoadStatusBoard:
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
         return self._quarantine.read(spark)
 
-    def _advance(self, index: SegmentIndex, notes: BatchNotes, memory: BatchTable, batch: MicroBatch) -> None:
-        """A note has the last tick ``written``, the ``newest`` arrival and the batch that ``kept`` the pings."""
-        if notes.read(batch.number) is not None:
-            return
-        spark = batch.rows.sparkSession
-        before = notes.read(batch.number - 1) or {"written": None, "newest": None, "kept": None}
-        arrived = None if batch.is_empty else batch.rows.agg(F.max(epoch_micros("received_at"))).first()[0]
-        newest = max((time for time in (before["newest"], arrived) if time is not None), default=None)
-        written = before["written"]
-        if newest is None or (batch.is_empty and written > newest + MEMORY):
-            notes.write(batch.number, before)
-            return
-        reached = newest + MEMORY + TICK if batch.is_last else newest
-        if batch.now is not None and (batch.is_empty or micros_of(batch.now) < newest + MEMORY):
-            reached = micros_of(batch.now)
-        tick = max(time for time in (written, newest - newest % TICK, reached - reached % TICK) if time is not None)
-
-        recent = memory.read_batch(spark, before["kept"])
-        jobs = []
+    def _handle(self, index: SegmentIndex, notes: BatchNotes, memory: CarriedRows, batch: MicroBatch) -> None:
+        if notes.read(batch.number) is None:
+            before = _Progress(**notes.read(batch.number - 1) or {})
+            notes.write(batch.number, asdict(self._advance(index, memory, batch, before)))
+
+    def _advance(self, index: SegmentIndex, memory: CarriedRows, batch: MicroBatch, before: _Progress) -> _Progress:
+        """New messages replace the open page by the changes that they settle, and the rest opens the next page."""
+        spark, after, jobs = batch.rows.sparkSession, before, []
+        if batch.is_empty and (before.newest is None or _last_tick_due(before.newest, batch) <= before.shown):
+            return before
+        recent = memory.read(spark, batch.number)
         if not batch.is_empty:
-            too_late = F.lit(written is not None) & (epoch_micros("received_at") < (written or 0) + TICK - MEMORY)
-            judged = batch.rows.withColumn(
-                "status", F.when(F.expr(IS_USABLE) & too_late, TOO_LATE).otherwise(F.col("status"))
-            )
-            recent = materialize(self._with_arrivals(recent, judged.where(IS_USABLE), index, written)).frame
-            jobs.append(partial(self._quarantine.write_any, judged.where(f"NOT {IS_USABLE}"), batch.number))
-            jobs.append(partial(memory.write, recent.where(F.col("start") >= tick - MEMORY), batch.number))
-        due = status_changes(recent).where(F.col("tick") <= tick)
-        due = due if written is None else due.where(F.col("tick") > written)
-        jobs.append(partial(self._changes.write, due.withColumn("changed_at", from_epoch_micros("tick")), batch.number))
+            newest = batch.rows.agg(F.greatest(F.max(epoch_micros("received_at")), F.lit(before.newest))).first()[0]
+            settled = max(tick for tick in (before.settled, _tick_at(newest - self._grace)) if tick is not None)
+            after = _Progress(newest, settled, settled, before.page + 1)
+            too_late = F.expr(IS_USABLE) & (epoch_micros("received_at") + MEMORY - TICK < F.lit(before.settled))
+            judged = batch.rows.withColumn("status", F.when(too_late, TOO_LATE).otherwise(F.col("status")))
+            recent = materialize(self._with_arrivals(recent, judged.where(IS_USABLE), index, before.settled)).frame
+            jobs += [
+                partial(self._quarantine.write_any, judged.where(f"NOT {IS_USABLE}"), batch.number),
+                partial(memory.write, recent.where(F.col("start") >= settled - MEMORY), batch.number),
+                partial(self._write_page, recent, before, settled),
+            ]
+        if (shown := _last_tick_due(after.newest, batch)) > after.shown:
+            jobs.append(partial(self._write_page, recent, after, shown))
         side_by_side(spark, jobs)
-        notes.write(
-            batch.number,
-            {"written": tick, "newest": newest, "kept": before["kept"] if batch.is_empty else batch.number},
-        )
+        return replace(after, shown=shown)
+
+    def _write_page(self, recent: DataFrame, progress: _Progress, last_tick: int) -> None:
+        due = status_changes(recent).where(F.col("tick") <= last_tick)
+        due = due if progress.settled is None else due.where(F.col("tick") > progress.settled)
+        self._changes.write(due.withColumn("changed_at", from_epoch_micros("tick")), progress.page)
 
     @staticmethod
-    def _with_arrivals(recent: DataFrame, pings: DataFrame, index: SegmentIndex, written: int | None) -> DataFrame:
-        """An interval that is cut by the stream keeps the same ping of each car and time as it would whole."""
+    def _with_arrivals(recent: DataFrame, pings: DataFrame, index: SegmentIndex, settled: int | None) -> DataFrame:
+        """A cut interval keeps the same ping of each car and time as a whole one, unless one was already settled."""
         matched = match_in_batches(pings.withColumnRenamed("message_id", "ping_id"), index)
         start = epoch_micros("batch_start")
-        timed = matched.withColumns({"start": start, "first_tick": F.greatest(start, F.lit(written)) + TICK})
-        both = recent.union(timed.select(recent.columns))
-        return first_per_group(
-            both, ["start", "first_tick", "car_id", "ts"], ["avg_distance", *SEGMENT_ORDER, *PING_TIES]
-        )
+        timed = matched.withColumns({"start": start, "first_tick": F.greatest(start, F.lit(settled)) + TICK})
+        order = ["first_tick", "avg_distance", *SEGMENT_ORDER, *PING_TIES]
+        return first_per_group(recent.union(timed.select(recent.columns)), ["start", "car_id", "ts"], order)

@@ -2,126 +2,115 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lanewise.functions.clock import DAY, epoch_micros, utc_now
+from lanewise.functions.clock import epoch_micros, time_literal, utc_now
 from lanewise.functions.line_protocol import with_line
-from lanewise.operators.nearest import SegmentIndex
+from lanewise.operators.nearest import SEGMENT_ORDER, SegmentIndex
+from lanewise.operators.ranking import first_per_group
 from lanewise.plans.parallel import side_by_side
 from lanewise.plans.workspace import materialize
-from lanewise.sources.storage import Location
 from lanewise.sources.tables import ParquetTable, Table, empty_frame
 from lanewise.sources.timeseries import Sender, send_lines
 from lanewise.vehicles import points, violations
 from lanewise.vehicles.feed import ArrivalDates
-from lanewise.vehicles.matching import match_in_batches, rejected_pings, with_batch_start
+from lanewise.vehicles.matching import PING_TIES, match_in_batches, rejected_pings, with_batch_start, with_flags
+from lanewise.vehicles.store import (
+    LAYOUT,
+    PENALTIES,
+    REJECTED_PINGS,
+    SUMMARIES,
+    MonitorStore,
+    Part,
+    midnight,
+    part_name,
+)
 
-PENALTIES = "speeding_penalties"
-REJECTED_MESSAGES, REJECTED_PINGS = "quarantine/messages", "quarantine/pings"
-LAYOUT = ("arrival_date", "part")
 MATCHED_SCHEMA = (
-    "batch_start timestamp_ntz, car_id bigint, ts timestamp_ntz, lat string, lon string, speed double, "
-    "road_name string, speed_limit double, speed_limit_exceeded boolean, stopping boolean"
+    "batch_start timestamp_ntz, ping_id bigint, car_id bigint, ts timestamp_ntz, lat string, lon string, speed double, "
+    "road_id bigint, road_name string, speed_limit double, avg_distance double, "
+    "speed_limit_exceeded boolean, stopping boolean, processed_at timestamp_ntz"
 )
+_MATCHED = [column.split()[0] for column in MATCHED_SCHEMA.split(", ")]
+# What a stored traffic point keeps beside its tags and fields, so that its interval can be judged again.
+_BESIDE_POINT = ("batch_start", "ping_id", "road_id", "speed_limit", "avg_distance", "processed_at")
 
 
-def monitor_rows(pings: DataFrame, index: SegmentIndex) -> DataFrame:
+def monitor_rows(pings: DataFrame, index: SegmentIndex, processed_at: datetime) -> DataFrame:
     """The matched pings, reduced to what the outputs need."""
-    return match_in_batches(pings, index).select(*[column.split()[0] for column in MATCHED_SCHEMA.split(", ")])
+    return match_in_batches(pings, index).withColumn("processed_at", time_literal(processed_at)).select(_MATCHED)
+
+
+def with_stored(matched: DataFrame, traffic: DataFrame) -> DataFrame:
+    """The :func:`monitor_rows` that would have been kept, had these come together with those of stored points."""
+    values = ("bigint(tags.car_id) AS car_id", "time AS ts", "tags.road_segment AS road_name", "fields.*")
+    both = matched.union(with_flags(traffic.selectExpr(*_BESIDE_POINT, *values)).select(_MATCHED))
+    order = ["avg_distance", *SEGMENT_ORDER, *PING_TIES, "processed_at"]
+    return first_per_group(both, ["batch_start", "car_id", "ts"], order)
 
 
-def derive_outputs(matched: DataFrame, issued_at: datetime) -> dict[str, DataFrame]:
-    """The three kinds of points and the penalties, by table name. Each has a ``batch_start``."""
+def derive_outputs(matched: DataFrame) -> dict[str, DataFrame]:
+    """The three kinds of points and the penalties, by table name. Each has a ``batch_start``.
+
+    A penalty is issued when its first speeding ping was processed, so deriving it again does not change that time.
+    """
     with_start = {"batch_start": F.col("time")}
     return {
-        points.TRAFFIC: points.traffic_points(matched, ["batch_start"]),
+        points.TRAFFIC: points.traffic_points(matched, _BESIDE_POINT),
         points.SPEEDING: points.speeding_points(violations.speeding_counts(matched)).withColumns(with_start),
         points.STOPPING: points.stopping_points(violations.stopped_counts(matched)).withColumns(with_start),
-        PENALTIES: violations.penalties(matched, issued_at),
+        PENALTIES: violations.penalties(matched, F.min("processed_at")),
     }
 
 
-def interval_part(start: Column) -> Column:
-    """The part that holds one ten-second interval alone, given its start in microseconds."""
-    return F.concat(F.lit("interval-"), start.cast("string"))
+def output_schemas(spark: SparkSession) -> dict[str, StructType]:
+    return {name: rows.schema for name, rows in derive_outputs(empty_frame(spark, MATCHED_SCHEMA)).items()}
 
 
-def _day_of(micros: int) -> date:
-    return date(1970, 1, 1) + timedelta(micros // DAY)
+def read_outputs(store: MonitorStore) -> dict[str, DataFrame]:
+    """The stored outputs by table name; one that was never written is empty."""
+    return {name: store.read(name, schema) for name, schema in output_schemas(store.spark).items()}
 
 
 @dataclass(frozen=True)
 class MonitorTargets:
     """Where the monitor writes.
 
-    Every output is a Parquet table below ``folder``, laid out by ``arrival_date`` and ``part`` whether the live job or
-    a backfill writes it. Points also go to ``sender`` as lines, and penalties also to ``penalty_table``, if these are
-    given; both copies are safe to repeat.
+    Every output is a Parquet table of the :class:`MonitorStore` in ``folder``, whether the live job or a backfill
+    writes it. Points also go to ``sender`` as lines, and penalties also to ``penalty_table``, if these are given; both
+    copies are safe to repeat.
     """
 
     folder: str
     sender: Sender | None = None
     penalty_table: Table | None = None
 
+    def store(self, spark: SparkSession) -> MonitorStore:
+        return MonitorStore(spark, self.folder)
+
     def table(self, name: str) -> ParquetTable:
         return ParquetTable(f"{self.folder}/{name}", LAYOUT)
 
-    def write(self, name: str, rows: DataFrame, time: str, part: Column) -> None:
-        """Replace the parts that the rows fall into, on the dates of their column ``time``."""
-        self.table(name).replace_partitions(rows.withColumns({"arrival_date": F.to_date(time), "part": part}))
-
-    def clear_dates(self, name: str, like: DataFrame, days: Collection[date]) -> None:
-        """Replace all parts of some dates with nothing."""
-        nothing, stored = like.limit(0).withColumn("part", F.lit("")), Location(
-            like.sparkSession, self.table(name).path
-        )
-        for folder in {f"arrival_date={day}" for day in days}.intersection(stored.names()):
-            ParquetTable(stored.child(folder).path, ("part",)).replace(nothing)
-
-    def clear_part(self, name: str, like: DataFrame, start: int) -> None:
-        """Replace an interval's own part with nothing."""
-        if Location(like.sparkSession, self._interval(name, start).path).exists():
-            self._interval(name, start).replace(like.limit(0))
-
-    def read_part(self, spark: SparkSession, name: str, start: int) -> DataFrame:
-        """The rows of an interval's own part."""
-        return self._interval(name, start).read(spark, _shapes(spark)[name].schema)
-
-    def backfilled_through(self, spark: SparkSession) -> list[int]:
-        """For each backfill of a date, the start of the last interval that it covered, in microseconds."""
-        return [int(name) for name in self._backfills(spark).names() if not name.endswith(".draft")]
-
-    def note_backfill(self, spark: SparkSession, last_start: int) -> None:
-        if not (note := self._backfills(spark).child(str(last_start))).exists():
-            note.create_text("")
-
-    def _backfills(self, spark: SparkSession) -> Location:
-        return Location(spark, f"{self.folder}/_backfilled")
-
-    def _interval(self, name: str, start: int) -> ParquetTable:
-        return ParquetTable(f"{self.table(name).path}/arrival_date={_day_of(start)}/part=interval-{start}")
+    def takes(self, name: str) -> bool:
+        """Whether there is an external system for an output."""
+        return (self.penalty_table if name == PENALTIES else self.sender) is not None
 
     def forward(self, name: str, rows: DataFrame) -> None:
         """Pass one output on to the external system that takes it, if there is one."""
-        if name == PENALTIES and self.penalty_table is not None:
+        if name == PENALTIES and self.takes(name):
             violations.record_penalties(rows, self.penalty_table)
-        elif name != PENALTIES and self.sender is not None:
+        elif self.takes(name):
             send_lines(with_line(rows), self.sender)
 
     def read(self, spark: SparkSession) -> dict[str, DataFrame]:
-        """The stored outputs by table name; one that was never written is empty."""
-        shapes = _shapes(spark).items()
-        return {name: self.table(name).read(spark, shape.schema).select(shape.columns) for name, shape in shapes}
-
-
-def _shapes(spark: SparkSession) -> dict[str, DataFrame]:
-    return derive_outputs(empty_frame(spark, MATCHED_SCHEMA), utc_now())
+        return read_outputs(self.store(spark))
 
 
 def run_backfill(
@@ -133,27 +122,38 @@ def run_backfill(
 ) -> DataFrame:
     """Rebuild the outputs for the arrival dates in a range that have pings, and total what the range then holds.
 
-    Whatever the live monitor wrote for those dates is replaced, and other dates are left alone. Stop the monitor
-    first. When it resumes, it sets aside the messages of intervals that were rebuilt, rather than count them twice.
+    Whatever the live monitor wrote for those dates is replaced, summaries of it too, and other dates are left alone.
+    Stop the monitor first. When it resumes, it sets aside the messages of intervals that were rebuilt, rather than
+    count them twice.
     """
     spark, arrived = pings.sparkSession, dates.select(pings)
     ends = with_batch_start(arrived).groupBy(F.to_date("batch_start")).agg(F.max(epoch_micros("batch_start")))
-    matched, last_starts = side_by_side(
-        spark, [lambda: materialize(monitor_rows(arrived, SegmentIndex(segments))), lambda: dict(ends.collect())]
-    )
-
-    def replace(name: str, rows: DataFrame, time: str) -> None:
-        targets.clear_dates(name, rows, last_starts)
-        targets.write(name, rows, time, F.lit("backfill"))
+    jobs = [lambda: materialize(monitor_rows(arrived, SegmentIndex(segments), clock())), lambda: dict(ends.collect())]
+    store, (matched, last_starts) = targets.store(spark), side_by_side(spark, jobs)
+    if busy := store.retention.dates().intersection(last_starts):
+        raise RuntimeError(f"the retention job is rewriting {min(busy)}; let it finish, or run it again, first")
+    if store.monitor.dates().intersection(last_starts):
+        # A monitor that was stopped halfway must not finish its micro-batch over the rebuilt dates.
+        store.monitor.release()
+    whole_dates = part_name(Part(midnight(day), last_start) for day, last_start in last_starts.items())
+
+    def clear(name: str) -> None:
+        for day in store.dates(name).intersection(last_starts):
+            store.replace_date(name, day)
+
+    def replace(name: str, rows: DataFrame, time: str, part: Column) -> None:
+        clear(name)
+        store.write(name, rows, time, part)
 
     def publish(name: str, rows: DataFrame) -> None:
-        replace(name, rows, "batch_start")
+        replace(name, rows, "batch_start", whole_dates)
         targets.forward(name, rows)
 
-    jobs = [partial(publish, *output) for output in derive_outputs(matched.frame, clock()).items()]
-    side_by_side(spark, [*jobs, partial(replace, REJECTED_PINGS, rejected_pings(arrived), "received_at")])
+    set_aside = partial(replace, REJECTED_PINGS, rejected_pings(arrived), "received_at", F.lit("backfill"))
+    jobs = [partial(publish, *output) for output in derive_outputs(matched.frame).items()]
+    side_by_side(spark, [*jobs, set_aside, partial(clear, SUMMARIES)])
     for last_start in last_starts.values():
-        targets.note_backfill(spark, last_start)
+        store.note_backfill(last_start)
     matched.discard()
     return daily_totals({name: dates.select(rows, "batch_start") for name, rows in targets.read(spark).items()})
 

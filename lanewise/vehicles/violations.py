@@ -43,10 +43,14 @@ def stopped_counts(matched: DataFrame) -> DataFrame:
     return _cars_per_road(matched, "stopping", "stopping_count")
 
 
-def penalties(matched: DataFrame, issued_at: datetime) -> DataFrame:
-    """The highest offending speed per batch, car, road and limit. A car that keeps speeding is fined in each batch."""
-    highest = flagged(matched, "speed_limit_exceeded").groupBy(*PENALTY_KEY).agg(F.max("speed").alias("speed"))
-    return highest.withColumn("issued_at", time_literal(issued_at))
+def penalties(matched: DataFrame, issued_at: datetime | Column) -> DataFrame:
+    """The highest offending speed per batch, car, road and limit. A car that keeps speeding is fined in each batch.
+
+    ``issued_at`` is one time for all, or an aggregate over each penalty's pings.
+    """
+    stamp = time_literal(issued_at) if isinstance(issued_at, datetime) else issued_at
+    offences = flagged(matched, "speed_limit_exceeded").groupBy(*PENALTY_KEY)
+    return offences.agg(F.max("speed").alias("speed"), stamp.alias("issued_at"))
 
 
 def record_penalties(issued: DataFrame, table: Table) -> int:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import timedelta, timezone
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,10 +15,15 @@ from lanewise import schemas
 from lanewise.functions.clock import utc_now
 from lanewise.session import keep_state_on_disk
 from lanewise.sources.tables import ParquetTable
+from lanewise.sources.topics import MESSAGE_BYTES, FolderTopic
 from lanewise.streaming.accidents import AccidentWarnings
+from lanewise.streaming.jobs import MicroBatch, StreamJob
 from lanewise.streaming.monitor import vehicle_monitor
+from lanewise.streaming.progress import batch_log, hourly_health
 from lanewise.streaming.status import RoadStatusBoard
+from lanewise.streaming.topic import decoded_for_storage
 from lanewise.vehicles import monitor
+from lanewise.vehicles.store import REJECTED_MESSAGES
 from tests.support import arrow_table, assert_rows, at, frame
 
 DAY = 86_400
@@ -90,7 +95,7 @@ def test_a_backfill_repairs_the_live_tables_and_the_monitor_resumes(spark, roads
     job.finish()
     totals = monitor.daily_totals(targets.read(spark)).drop("road_name")
     assert_rows(totals, [(at(-DAY).date(), 1, 0, 1, 0), (at(0).date(), 5, 3, 2, 3), (at(DAY).date(), 1, 0, 1, 0)])
-    set_aside = targets.table(monitor.REJECTED_MESSAGES).read(spark).select("message_id", "status")
+    set_aside = targets.table(REJECTED_MESSAGES).read(spark).select("message_id", "status")
     assert_rows(set_aside, [(4, "backfilled"), (5, "backfilled")])
 
 
@@ -117,6 +122,51 @@ def test_a_road_falls_silent_by_the_clock(spark, roads, tmp_path):
     assert_rows(board.read_quarantine(spark).select("message_id", "status"), [(2, "malformed")])
 
 
+def test_a_lagging_board_ends_up_like_one_that_reads_at_once(spark, roads, tmp_path):
+    board = RoadStatusBoard(f"{tmp_path}/out")
+    handle = board.job(Inbox(spark, tmp_path / "in").stream, roads, f"{tmp_path}/checkpoint")._handler
+    # A backlog of 45 seconds, then an idle trigger, after which pings from minutes ago turn up in order.
+    triggers = {
+        46: [message(1, at(1), 1, 30)],
+        58: [message(2, at(12), 2, 0), message(3, at(13), 3, 0)],
+        300: [],
+        310: [message(4, at(14), 3, 0, ts=3), *(message(car, at(31), car, 90) for car in range(5, 9))],
+        320: [],
+    }
+    for number, (now, messages) in enumerate(triggers.items()):
+        rows = decoded_for_storage(frame(spark, messages, schemas.MESSAGES))
+        handle(MicroBatch(number, rows, not messages, now=at(now).replace(tzinfo=timezone.utc)))
+        if now == 300:
+            assert_rows(board.read(spark).where("status = 'silent'").select("changed_at"), [(at(80),)])
+    assert_rows(
+        board.read(spark).select("changed_at", "status", "pings"),
+        [(at(10), "flowing", 1), (at(20), "standing", 3), (at(40), "speeding", 7), (at(100), "silent", 0)],
+    )
+    assert board.read_quarantine(spark).isEmpty()
+
+
+def test_a_backlog_drains_in_bounded_batches(spark, tmp_path):
+    (tmp_path / "topic").mkdir()
+    sent, batches = [f"{number:0{MESSAGE_BYTES - 1}}" for number in range(60)], []
+    for start in range(0, 60, 10):
+        (tmp_path / "topic" / f"{start}.txt").write_text("".join(f"{line}\n" for line in sent[start : start + 10]))
+    stream = FolderTopic(f"{tmp_path}/topic", intake=25).subscribe(spark)
+    StreamJob(stream, lambda batch: batches.append(batch.rows.collect()), f"{tmp_path}/checkpoint").catch_up()
+    assert list(map(len, batches)) == [20, 20, 20]
+    assert sorted(row.payload for rows in batches for row in rows) == sent
+
+
+def test_the_batch_log_shows_an_overrun_and_the_lag(spark, tmp_path):
+    inbox, checkpoint = Inbox(spark, tmp_path / "in"), f"{tmp_path}/checkpoint"
+    assert batch_log(spark, checkpoint).isEmpty()
+    inbox.deliver(*(message(car, utc_now().replace(tzinfo=None) - timedelta(minutes=car), car, 30) for car in (1, 5)))
+    query = StreamJob(inbox.stream, lambda batch: time.sleep(1.1), checkpoint).start("1 second")
+    wait_for(query, lambda: not batch_log(spark, checkpoint).isEmpty())
+    entry, health = batch_log(spark, checkpoint).first(), hourly_health(batch_log(spark, checkpoint)).first()
+    assert (entry.micro_batch, entry.rows, entry.overran, health.overruns) == (0, 2, True, 1)
+    assert entry.seconds > 1.1 and 301 < entry.lag_seconds < 480
+
+
 def test_a_late_report_is_listed_and_warns_the_cars_still_to_come(spark, tmp_path):
     spark = spark.newSession()
     keep_state_on_disk(spark)
