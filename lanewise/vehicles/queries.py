@@ -19,7 +19,7 @@ from lanewise.sources.database import session_database_table
 from lanewise.sources.quarantine import quarantine
 from lanewise.sources.tables import ParquetTable, Table, read_table
 from lanewise.sources.topics import FolderTopic
-from lanewise.vehicles import feed, history, matching, monitor, paths, points, tracks, untangle, violations
+from lanewise.vehicles import feed, history, matching, monitor, paths, points, retention, tracks, untangle, violations
 
 
 def _pings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,6 +179,14 @@ def vehicle_monitor_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.run_backfill(_pings(spark, data_dir), _segments(spark, data_dir), targets)
 
 
+def monitor_store_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the monitor's store, shrink it to a week of details, and total what it holds by hour and road."""
+    targets = monitor.MonitorTargets(new_folder(spark, "monitor-retention"))
+    monitor.run_backfill(_pings(spark, data_dir), _segments(spark, data_dir), targets)
+    retention.run_retention(targets.store(spark))
+    return retention.hourly_records(targets.store(spark))
+
+
 def repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred cars that speed on the most days."""
     return violations.repeat_offenders(matched_pings(spark, data_dir))

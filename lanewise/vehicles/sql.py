@@ -102,6 +102,18 @@ SPEEDING_CARS_PER_ROAD = cars_per_road(BATCHED, "speed_limit_exceeded", "speed_l
 STOPPED_CARS_PER_ROAD = cars_per_road(BATCHED, "stopping", "stopping_count")
 PENALTIES_WITHOUT_ISSUE_TIME = penalties(BATCHED)
 VEHICLE_MONITOR_BACKFILL = daily_totals(BATCHED)
+MONITOR_STORE_RETENTION = f"""
+    WITH kept AS MATERIALIZED ({BATCHED}),
+    records AS (
+        SELECT 'traffic' AS kind, batch_start, road_name, speed FROM kept
+        UNION ALL BY NAME
+        SELECT 'speed_limit_exceeded' AS kind, * FROM ({cars_per_road("FROM kept", "speed_limit_exceeded", "cars")})
+        UNION ALL BY NAME SELECT 'stopping_road' AS kind, * FROM ({cars_per_road("FROM kept", "stopping", "cars")})
+        UNION ALL BY NAME SELECT 'penalty' AS kind, * FROM ({penalties("FROM kept")}))
+    SELECT kind, date_trunc('hour', batch_start) AS hour_start, road_name,
+           if(kind = 'penalty' OR batch_start::DATE > today - 7, 'detail', 'summary') AS tier,
+           count(*) AS records, max(cars) AS peak_cars, avg(speed) AS avg_speed
+    FROM records, (SELECT max(received_at)::DATE AS today FROM pings) GROUP BY ALL"""
 
 TRAFFIC_POINT_VALUES = f"""
     SELECT 'traffic' AS measurement, car_id::VARCHAR AS tag_car_id, road_name AS tag_road_segment,
