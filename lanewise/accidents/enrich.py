@@ -22,8 +22,8 @@ def typed_accidents(records: DataFrame) -> DataFrame:
     remaining = {name.lower(): name for name in records.columns}
     typed: list[Column] = []
     for header, name, data_type in ACCIDENT_FIELDS:
-        found = remaining.pop(header.lower(), None) or remaining.pop(name, None)
-        typed.append((parse_as(quoted(found), data_type) if found else F.lit(None).cast(data_type)).alias(name))
+        found = [quoted(remaining.pop(known)) for known in (header.lower(), name) if known in remaining]
+        typed.append((parse_as(F.coalesce(*found), data_type) if found else F.lit(None).cast(data_type)).alias(name))
     return records.select(*typed, *map(quoted, remaining.values()))
 
 

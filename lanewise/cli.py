@@ -12,23 +12,27 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise import schemas
-from lanewise.accidents import dashboard, loading
-from lanewise.accidents.enrich import typed_accidents
+from lanewise.accidents import audit, dashboard, loading
+from lanewise.functions.clock import SECOND
+from lanewise.operators.nearest import SegmentIndex, StoredSegmentIndex
 from lanewise.roads import history
 from lanewise.routes import preparation
 from lanewise.session import build_session, keep_state_on_disk
-from lanewise.sources.csv_files import read_csv, read_segment_csv
+from lanewise.sources.csv_files import read_segment_csv
+from lanewise.sources.csv_folder import scan_csv
 from lanewise.sources.documents import read_documents
 from lanewise.sources.tables import JdbcTable, ParquetTable, Table
 from lanewise.sources.timeseries import InfluxSender
-from lanewise.sources.topics import FolderTopic, KafkaTopic, Topic
+from lanewise.sources.topics import MESSAGES_PER_TRIGGER, FolderTopic, KafkaTopic, Topic
 from lanewise.streaming import accidents as accident_streams
 from lanewise.streaming import monitor as live_monitor
+from lanewise.streaming import progress
 from lanewise.streaming import topic as topic_streams
 from lanewise.streaming.jobs import StreamJob
 from lanewise.streaming.status import RoadStatusBoard
-from lanewise.vehicles import feed, monitor
+from lanewise.vehicles import feed, monitor, retention
 from lanewise.vehicles.history import PingHistory
+from lanewise.vehicles.store import MonitorStore
 
 Arguments = argparse.Namespace
 PACKAGES = ("accidents", "vehicles", "roads", "routes", "models", "streaming")
@@ -55,7 +59,17 @@ def _database_table(url: str, name: str) -> JdbcTable:
 
 
 def _topic(args: Arguments) -> Topic:
-    return KafkaTopic(args.brokers, args.topic) if args.brokers else FolderTopic(args.topic)
+    intake = getattr(args, "intake", MESSAGES_PER_TRIGGER)
+    return KafkaTopic(args.brokers, args.topic, intake=intake) if args.brokers else FolderTopic(args.topic, intake)
+
+
+def _roads(spark: SparkSession, args: Arguments) -> DataFrame | StoredSegmentIndex:
+    reader = StoredSegmentIndex if StoredSegmentIndex.exists(spark, args.segments) else read_segment_csv
+    return reader(spark, args.segments)
+
+
+def _show(report: DataFrame) -> None:
+    report.show(report.count(), truncate=False)
 
 
 def _monitor_targets(args: Arguments) -> monitor.MonitorTargets:
@@ -83,19 +97,24 @@ def accident_etl(spark: SparkSession, args: Arguments) -> None:
     target: Table = (
         _database_table(args.database, args.target) if args.database else loading.accidents_table(args.target)
     )
-    loading.run_accident_etl(spark, args.source, target)
+    loading.run_accident_etl(spark, args.source, target, args.set_aside)
+
+
+def accident_audit(spark: SparkSession, args: Arguments) -> None:
+    """Vet accident CSV files: store sound records, quarantine the rest, and show the ledger's totals by status."""
+    ledger = audit.audit_deliveries(spark, args.source, audit.AuditTargets.below(args.target))
+    _show(ledger.groupBy("status").agg({"file_name": "count", "stored": "sum", "rejected": "sum"}))
 
 
 def accident_inferred_load(spark: SparkSession, args: Arguments) -> None:
     """Load CSV files with any columns, type each from its values, replace the table and show its columns."""
     target = _database_table(args.database, args.target) if args.database else ParquetTable(args.target)
-    report = loading.load_with_inferred_types(read_documents(spark, args.source, "csv_text"), target)
-    report.show(report.count(), truncate=False)
+    _show(loading.load_with_inferred_types(scan_csv(spark, args.source), target))
 
 
 def accident_dashboard(spark: SparkSession, args: Arguments) -> None:
     """Load accident CSV files and rebuild the enriched table and the nine reports."""
-    dashboard.refresh_dashboard(typed_accidents(read_csv(spark, args.source)), args.target)
+    dashboard.refresh_dashboard(loading.read_accident_folder(spark, args.source, args.set_aside), args.target)
 
 
 def accident_upsert(spark: SparkSession, args: Arguments) -> None:
@@ -121,6 +140,11 @@ def segment_history(spark: SparkSession, args: Arguments) -> None:
     stored.merge_revisions(read_documents(spark, args.source, "csv_text"))
 
 
+def index_segments(spark: SparkSession, args: Arguments) -> None:
+    """Store the road list as an index by region. The live jobs take that folder in place of the list."""
+    SegmentIndex(read_segment_csv(spark, args.segments)).store(args.target)
+
+
 def prepare_routes(spark: SparkSession, args: Arguments) -> None:
     """Turn a folder of GPX tracks into JSON routes with a speed on every point."""
     preparation.run_route_preparation(spark, args.source, args.target, args.seed, args.one_file_each)
@@ -135,7 +159,7 @@ def publish_fleet(spark: SparkSession, args: Arguments) -> None:
 
 def vehicle_monitor(spark: SparkSession, args: Arguments) -> None:
     """Watch the ping topic and write traffic points, speeding and stopped counts, and penalties."""
-    messages, segments = _topic(args).subscribe(spark), read_segment_csv(spark, args.segments)
+    messages, segments = _topic(args).subscribe(spark), _roads(spark, args)
     _run_stream(live_monitor.vehicle_monitor(messages, segments, _monitor_targets(args), args.checkpoint), args)
 
 
@@ -147,6 +171,20 @@ def monitor_backfill(spark: SparkSession, args: Arguments) -> None:
     )
 
 
+def monitor_retention(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files of the monitor's closed dates, and replace its old points by hourly summaries."""
+    report = retention.run_retention(MonitorStore(spark, args.store), args.today, args.keep_days)
+    for outcome, days in (("merged", report.merged), ("summarised", report.summarised), ("still busy", report.busy)):
+        print(f"{outcome}: {', '.join(map(str, days)) or 'nothing'}")
+    if report.leftover:
+        print(f"finished an interrupted run, whose copy {report.leftover} is no longer needed")
+
+
+def stream_health(spark: SparkSession, args: Arguments) -> None:
+    """Show by the hour how long a live job's micro-batches took, how often they overran, and how far they lagged."""
+    _show(progress.hourly_health(progress.batch_log(spark, args.checkpoint)).orderBy("hour_start"))
+
+
 def archive_topic(spark: SparkSession, args: Arguments) -> None:
     """Archive the ping topic by arrival date, and quarantine unusable messages."""
     _run_stream(topic_streams.TopicArchive(args.target).job(_topic(args).subscribe(spark), args.checkpoint), args)
@@ -154,14 +192,15 @@ def archive_topic(spark: SparkSession, args: Arguments) -> None:
 
 def last_positions(spark: SparkSession, args: Arguments) -> None:
     """Keep a table of every car's latest position and road."""
-    messages, segments = _topic(args).subscribe(spark), read_segment_csv(spark, args.segments)
+    messages, segments = _topic(args).subscribe(spark), _roads(spark, args)
     _run_stream(topic_streams.LastPositions(spark, args.target).job(messages, segments, args.checkpoint), args)
 
 
 def road_status(spark: SparkSession, args: Arguments) -> None:
     """Keep a board of which roads are silent, standing, speeding or flowing, and write each change."""
-    messages, segments = _topic(args).subscribe(spark), read_segment_csv(spark, args.segments)
-    _run_stream(RoadStatusBoard(args.target).job(messages, segments, args.checkpoint), args)
+    messages, segments = _topic(args).subscribe(spark), _roads(spark, args)
+    board = RoadStatusBoard(args.target, args.grace_seconds * SECOND)
+    _run_stream(board.job(messages, segments, args.checkpoint), args)
 
 
 def compact_pings(spark: SparkSession, args: Arguments) -> None:
@@ -202,10 +241,12 @@ def _parser() -> argparse.ArgumentParser:
         "segments": {"help": "CSV file or folder with the road list"},
         "pings": {"help": "Parquet table of stored pings"},
         "checkpoint": {"help": "folder in which the stream keeps its progress"},
+        "store": {"help": "folder with the monitor's tables"},
         "quarantine": {"help": "folder for unreadable files"},
         "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
         "data": {"help": "folder with one Parquet file or folder per input table"},
         "--output": {"help": "new folder for the result"},
+        "--set-aside": {"type": ParquetTable, "metavar": "FOLDER", "help": "table to replace by the unreadable files"},
         "--brokers": {"help": "Kafka bootstrap servers"},
         "--database": {
             "metavar": "JDBC_URL",
@@ -213,6 +254,10 @@ def _parser() -> argparse.ArgumentParser:
         },
         "--influx": {"nargs": 3, "metavar": ("URL", "ORG", "BUCKET"), "help": f"the token is read from {INFLUX_TOKEN}"},
         "--mode": {"choices": ("live", "catch-up", "finish"), "default": "live", "help": "when the stream stops"},
+        "--intake": {"type": int, "default": MESSAGES_PER_TRIGGER, "help": "the most messages that one trigger takes"},
+        "--grace-seconds": {"type": int, "default": 0, "help": "how far out of order messages may be and count fully"},
+        "--today": {"type": date.fromisoformat, "help": "earlier dates are closed; by default the newest stored date"},
+        "--keep-days": {"type": int, "default": retention.KEEP_DAYS, "help": "dates whose points stay, with today"},
         "--first-date": {"type": date.fromisoformat, "default": date.min},
         "--last-date": {"type": date.fromisoformat, "default": date.max},
         "--start": {"type": datetime.fromisoformat, "default": preparation.DEFAULT_START},
@@ -221,20 +266,24 @@ def _parser() -> argparse.ArgumentParser:
         "--one-file-each": {"action": "store_true", "help": "write a JSON file per route instead of a Parquet archive"},
     }
     commands = {
-        accident_etl: "source target --database",
+        accident_etl: "source target --database --set-aside",
+        accident_audit: "source target",
         accident_inferred_load: "source target --database",
-        accident_dashboard: "source target",
+        accident_dashboard: "source target --set-aside",
         accident_upsert: "source target",
         accident_counts: "source target checkpoint --mode",
         segment_load: "source target",
         segment_history: "segments source target",
+        index_segments: "segments target",
         prepare_routes: "source target --seed --one-file-each",
         publish_fleet: "source topic quarantine --brokers --start",
-        vehicle_monitor: "topic segments target checkpoint --brokers --influx --database --mode",
+        vehicle_monitor: "topic segments target checkpoint --brokers --intake --influx --database --mode",
         monitor_backfill: "pings segments target --first-date --last-date --influx --database",
-        archive_topic: "topic target checkpoint --brokers --mode",
-        last_positions: "topic segments target checkpoint --brokers --mode",
-        road_status: "topic segments target checkpoint --brokers --mode",
+        monitor_retention: "store --today --keep-days",
+        stream_health: "checkpoint",
+        archive_topic: "topic target checkpoint --brokers --intake --mode",
+        last_positions: "topic segments target checkpoint --brokers --intake --mode",
+        road_status: "topic segments target checkpoint --brokers --intake --grace-seconds --mode",
         compact_pings: "pings target --messages",
         minute_rollup: "pings target --first-date --last-date",
         republish: "pings topic --brokers",

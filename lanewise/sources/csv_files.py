@@ -1,35 +1,29 @@
-"""CSV input, from large files on disk and from tables of delivered files."""
+"""CSV records bound by each file's own header, or by position for road segments. A record is one line."""
 
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lanewise.functions.parsing import BYTE_ORDER_MARK, evaluated_once, parse_as
 from lanewise.schemas import SEGMENT_TYPES
-from lanewise.sources.inference import with_inferred_types
 
 # A quote inside a quoted field is doubled; Spark would expect a backslash.
 CSV_OPTIONS = {"escape": '"'}
 RECORD_ORIGIN = ("file_name", "delivered_at", "record_no")
 NEWEST_DELIVERY_FIRST = ("delivered_at DESC NULLS LAST", "file_name DESC", "record_no DESC")
+LINE = "_line"
+MAX_COLUMNS = 10_000
+# The columns that jobs put beside the delivered ones.
+_RESERVED = (*RECORD_ORIGIN, LINE, "_width", "_reason")
 _HEADER_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
-def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
-    """CSV files of any size that share a header, as text columns or with inferred types.
-
-    Inferring types costs an extra pass. A file whose header differs by more than letter case stops
-    the job, rather than having its values land in the wrong columns.
-    """
-    texts = spark.read.options(**CSV_OPTIONS, header=True, enforceSchema=False).csv(path)
-    return with_inferred_types(texts) if infer_types else texts
-
-
 def read_segment_csv(spark: SparkSession, path: str) -> DataFrame:
     """Road segment files. Fields bind by position, whatever the header says."""
     text = spark.read.options(**CSV_OPTIONS, header=True).csv(path, schema=_text_schema(list(SEGMENT_TYPES)))
@@ -39,57 +33,126 @@ def read_segment_csv(spark: SparkSession, path: str) -> DataFrame:
 def segment_records(files: DataFrame) -> DataFrame:
     """The typed records of delivered road segment files, with their origin. Fields bind by position."""
     fields = [F.col("_fields")[place].alias(name) for place, name in enumerate(SEGMENT_TYPES)]
-    texts = _records(files, len(fields)).select(*RECORD_ORIGIN, *fields)
+    texts = _with_fields(_split_texts(files, RECORD_ORIGIN[:2]), len(fields)).select(*RECORD_ORIGIN, *fields)
     return texts.select(*RECORD_ORIGIN, *_segment_columns())
 
 
-def header_names(keep_all: bool = False) -> Column:
-    """The names in the first line of ``csv_text``, trimmed and with A-Z in lower case.
+def _lowered(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
-    A field without a name, or with an earlier field's, is null. With ``keep_all`` it is named after its place, as
-    is one that would clash with the ``RECORD_ORIGIN``.
-    """
-    line = F.btrim(F.substring_index("csv_text", "\n", 1), F.lit(f"\r{BYTE_ORDER_MARK}"))
-    lowered = F.translate(line, string.ascii_uppercase, string.ascii_lowercase)
-    fields = F.regexp_extract_all(F.concat(F.nullif(lowered, F.lit("")), F.lit(",")), F.lit(_HEADER_FIELD), 1)
+
+def _header_fields() -> Column:
+    """The fields of ``header``, unquoted and trimmed. It is null for an empty one."""
+    line = F.nullif(F.btrim("header", F.lit(f"\r{BYTE_ORDER_MARK}")), F.lit(""))
 
     def unquoted(field: Column) -> Column:
         inner = F.replace(F.regexp_replace(field, r'^"|"\z', ""), F.lit('""'), F.lit('"'))
         return F.trim(F.when(field.startswith('"'), inner).otherwise(field))
 
-    def distinct(names: Column) -> Column:
-        def name_at(name: Column, place: Column) -> Column:
-            is_own = (name != "") & (F.array_position(names, name) == place + 1)
-            if keep_all:
-                return F.when(is_own & ~name.isin(*RECORD_ORIGIN), name).otherwise(F.concat_ws("_", name, place))
-            return F.when(is_own, name)
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_HEADER_FIELD), 1), unquoted)
+
+
+def header_names() -> Column:
+    """The names in a file's ``header`` as they match across files: trimmed, and with A-Z in lower case."""
+    return F.transform(_header_fields(), _lowered)
 
-        return F.transform(names, name_at)
 
-    return F.transform(F.array(F.transform(fields, unquoted)), distinct)[0]
+def _occurrences(text: Column, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character), F.lit("")))
 
 
-def named_columns(files: DataFrame, names: Column) -> list[Row]:
-    """Each ``name`` that a header gives, with the number of its ``files`` and its ``first`` and ``last`` place."""
-    fields = files.select(F.posexplode(names).alias("place", "name")).where("name IS NOT NULL")
-    totals = F.count("*").alias("files"), F.min("place").alias("first"), F.max("place").alias("last")
-    return sorted(fields.groupBy("name").agg(*totals).collect(), key=lambda column: (column.first, column.name))
+def leaves_quote_open(line: str) -> Column:
+    """Whether a line has an odd number of quotes."""
+    return _occurrences(F.col(line), '"') % 2 == 1
 
 
-def records_by_header(files: DataFrame, names: Column, columns: Sequence[Row], keep: Sequence[str] = ()) -> DataFrame:
-    """The records of delivered files as the text ``columns`` of :func:`named_columns`, after those in ``keep``.
+def field_count(line: str) -> Column:
+    """One more than the commas outside quotes."""
+    return _occurrences(F.regexp_replace(line, '"[^"]*+"', ""), ",") + 1
 
-    Each file binds its fields by its own header, so any number of layouts is read in one pass. A column that a
-    file lacks is null in its records.
+
+@dataclass(frozen=True)
+class NamedColumn:
+    """A ``name`` that some ``files`` give, its ``last`` place in any of them, and the ``label`` of its column."""
+
+    name: str
+    label: str
+    files: int
+    last: int
+
+
+@dataclass(frozen=True)
+class CsvFiles:
+    """CSV files that each bind their fields by their own first line, so any number of layouts is read in one pass.
+
+    ``files`` has a row per file with its ``header``. ``attach_lines`` gives some of those rows, with the named
+    columns, once for each further non-empty ``LINE``. With ``keeps_all``, a field without a name of its own is named
+    after its place instead of being ignored. With ``keeps_spelling``, labels keep the letter case of a header.
     """
-    wanted = F.lit([column.name for column in columns]).cast("array<string>")
-    headed = files.withColumn("_names", evaluated_once(names))
-    places = F.transform(wanted, lambda name: (F.array_position("_names", name) - 1).cast("int"))
-    width = max((column.last for column in columns), default=0) + 1
-    records = _records(headed.withColumn("_places", evaluated_once(places)), width, "_places")
-    return records.select(
-        *keep, *[F.get("_fields", F.col("_places")[place]).alias(column.name) for place, column in enumerate(columns)]
-    )
+
+    files: DataFrame
+    attach_lines: Callable[[DataFrame, list[str]], DataFrame]
+    keeps_all: bool = True
+    keeps_spelling: bool = False
+
+    @classmethod
+    def from_table(cls, files: DataFrame) -> CsvFiles:
+        """Files that are archived as rows with their whole ``csv_text``. Their lines also have a ``record_no``."""
+        return cls(files.withColumn("header", F.substring_index("csv_text", "\n", 1)), _split_texts)
+
+    def where(self, condition: Column) -> CsvFiles:
+        return replace(self, files=self.files.where(condition))
+
+    def with_columns(self, columns: Mapping[str, Column]) -> CsvFiles:
+        return replace(self, files=self.files.withColumns(dict(columns)))
+
+    def lines(self, keep: Sequence[str]) -> DataFrame:
+        """The records as they were delivered, after the files' columns in ``keep``."""
+        return self.attach_lines(self.files, list(keep)).select(*keep, LINE)
+
+    def columns(self) -> list[NamedColumn]:
+        """All that the headers name, in the order of their first places. Over ``MAX_COLUMNS`` raise an error.
+
+        Spark cannot tell ``État`` from ``état``, so the later of two such labels gets a trailing underscore.
+        """
+        fields = F.arrays_zip(self._names().alias("name"), _header_fields().alias("spelling"))
+        named = self.files.select(F.posexplode(fields).alias("place", "field")).select("place", "field.*")
+        is_spelled_so = F.lit(self.keeps_spelling) & (_lowered(F.col("spelling")) == F.col("name"))
+        label = F.coalesce(F.min(F.when(is_spelled_so, F.col("spelling"))), "name")
+        totals = named.dropna(subset="name").groupBy("name").agg(label, F.count("*"), F.max("place"), F.min("place"))
+        if len(found := totals.limit(MAX_COLUMNS + 1).collect()) > MAX_COLUMNS:
+            raise ValueError(f"the headers name more than {MAX_COLUMNS} columns; do the files have headers?")
+        columns, taken = [], set()
+        for name, label, files, last, _ in sorted(found, key=lambda row: (row[-1], row[0])):
+            while label.upper().casefold() in taken:
+                label += "_"
+            taken.add(label.upper().casefold())
+            columns.append(NamedColumn(name, label, files, last))
+        return columns
+
+    def records(self, columns: Sequence[NamedColumn], keep: Sequence[str] = ()) -> DataFrame:
+        """The records as the given text ``columns``, after those in ``keep``. What a file lacks is null."""
+        wanted = F.lit([column.name for column in columns]).cast("array<string>")
+        places = F.transform(wanted, lambda name: (F.array_position("_names", name) - 1).cast("int"))
+        named = self.files.withColumn("_names", evaluated_once(self._names()))
+        bound = named.withColumn("_places", evaluated_once(places))
+        lines = self.attach_lines(bound, ["_places", *(name for name in keep if name in bound.columns)])
+        values = [F.get("_fields", F.col("_places")[place]).alias(column.label) for place, column in enumerate(columns)]
+        return _with_fields(lines, max((column.last for column in columns), default=0) + 1).select(*keep, *values)
+
+    def _names(self) -> Column:
+        """The :func:`header_names`, with null or a numbered name for a field that has none of its own."""
+
+        def distinct(names: Column) -> Column:
+            def name_at(name: Column, place: Column) -> Column:
+                is_own = (name != "") & (F.array_position(names, name) == place + 1)
+                if self.keeps_all:
+                    return F.when(is_own & ~name.isin(*_RESERVED), name).otherwise(F.concat_ws("_", name, place))
+                return F.when(is_own, name)
+
+            return F.transform(names, name_at)
+
+        return F.transform(F.array(header_names()), distinct)[0]
 
 
 def _text_schema(names: Sequence[str]) -> StructType:
@@ -100,12 +163,14 @@ def _segment_columns() -> list[Column]:
     return [parse_as(name, data_type).alias(name) for name, data_type in SEGMENT_TYPES.items()]
 
 
-def _records(files: DataFrame, width: int, *keep: str) -> DataFrame:
-    """One row per non-empty line after the first, numbered from 1, with an array of its first ``width`` fields."""
-    lines = r"split(csv_text, '\r?\n')"
-    body = F.expr(f"array_remove(slice({lines}, 2, 2147483000), '')")
-    numbered = files.select("file_name", "delivered_at", *keep, F.posexplode(body).alias("_place", "_line"))
+def _split_texts(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per non-empty line of ``csv_text`` after the first, numbered from 1."""
+    body = F.expr(r"array_remove(slice(split(csv_text, '\r?\n'), 2, 2147483000), '')")
+    return files.select(*keep, F.posexplode(body).alias("_place", LINE)).withColumn("record_no", F.col("_place") + 1)
+
+
+def _with_fields(lines: DataFrame, width: int) -> DataFrame:
+    """Add ``_fields``, an array of each line's first ``width`` fields."""
     schema = ", ".join(f"_{place} string" for place in range(width))
-    parsed = numbered.withColumn("_parsed", evaluated_once(F.from_csv("_line", schema, CSV_OPTIONS)))
-    fields = evaluated_once(F.array("_parsed.*")).alias("_fields")
-    return parsed.select("file_name", "delivered_at", F.expr("_place + 1 AS record_no"), *keep, fields)
+    parsed = lines.withColumn("_parsed", evaluated_once(F.from_csv(LINE, schema, CSV_OPTIONS)))
+    return parsed.withColumn("_fields", evaluated_once(F.array("_parsed.*")))

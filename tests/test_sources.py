@@ -14,7 +14,7 @@ from lanewise.accidents.loading import delivered_accidents, load_deliveries, loa
 from lanewise.functions.messages import decode_messages
 from lanewise.operators.nearest import SegmentIndex
 from lanewise.sources import timeseries
-from lanewise.sources.csv_files import read_csv
+from lanewise.sources.csv_folder import read_csv
 from lanewise.sources.documents import read_documents
 from lanewise.sources.replay import replay
 from lanewise.sources.tables import JdbcTable, ParquetTable
@@ -124,6 +124,7 @@ def test_kafka_records_become_messages(spark):
     topic = KafkaTopic("broker.invalid:9092", "pings", {"startingOffsets": "latest"})
     assert topic.reader_options() == {
         "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": "2000000",
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "subscribe": "pings",
     }
