@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.accidents import breakdowns, dashboard, duplicates, hotspots, impact, loading, reports, secondary, trends
+from lanewise.accidents import (
+    breakdowns,
+    dashboard,
+    duplicates,
+    hotspots,
+    impact,
+    loading,
+    reports,
+    risk,
+    secondary,
+    trends,
+)
 from lanewise.accidents.enrich import ADDED_COLUMNS, enrich_accidents
 from lanewise.functions.calendar import part_of_day_label
 from lanewise.functions.ratios import percentage
@@ -289,3 +300,8 @@ def accident_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def accident_traffic_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much traffic slowed near each accident."""
     return impact.traffic_impact(_raw(spark, data_dir), read_table(spark, data_dir, "pings"))
+
+
+def accident_risk_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequent combinations of place, time, weather and road under which accidents are more often severe."""
+    return risk.risk_patterns(_raw(spark, data_dir))

@@ -251,3 +251,29 @@ ACCIDENT_TRAFFIC_IMPACT = f"""
            count(DISTINCT car_id) FILTER (during AND speed = 0) AS stopped_cars,
            avg(speed) FILTER (during) AS speed_during, avg(speed) FILTER (NOT during) AS speed_otherwise
     FROM near GROUP BY accident_id HAVING cars > 0"""
+
+_FACTORS = (
+    "state", "weather_condition", "junction", "traffic_signal", "day_of_week", "part_of_day", "season",
+    "freezing", "low_visibility", "wet",
+)
+
+
+def _per_factor(template: str, separator: str = " AND ") -> str:
+    return separator.join(template.format(name=name, bit=1 << place) for place, name in enumerate(_FACTORS))
+
+
+ACCIDENT_RISK_PATTERNS = f"""
+    WITH used AS MATERIALIZED (
+        SELECT *, temperature_f <= 32 AS freezing, visibility_mi < 1 AS low_visibility, precipitation_in > 0 AS wet
+        FROM ({ENRICHED_ACCIDENTS}) WHERE severity BETWEEN 1 AND 4),
+    patterns AS MATERIALIZED (
+        SELECT {_per_factor("if(mask & {bit} > 0, used.{name}, NULL) AS {name}", ", ")}, {_COUNTS}, mask
+        FROM used, range(1024) masks(mask) WHERE {_per_factor("(mask & {bit} = 0 OR used.{name} IS NOT NULL)")}
+        GROUP BY ALL HAVING count(*) >= 20 AND 1000 * count(*) >= (SELECT count(*) FROM used)),
+    parts AS (SELECT a.range AS whole, b.range AS part FROM range(1024) a, range(1024) b WHERE whole & part = part),
+    beaten AS (
+        SELECT p.* FROM patterns p JOIN parts ON whole = p.mask AND part < whole JOIN patterns q ON q.mask = part
+        AND {_per_factor("if(part & {bit} > 0, p.{name}, NULL) IS NOT DISTINCT FROM q.{name}")}
+        WHERE p.severe * q.accidents <= q.severe * p.accidents)
+    SELECT * EXCLUDE (mask), severe / accidents / (SELECT severe / accidents FROM patterns WHERE mask = 0) AS lift
+    FROM (FROM patterns WHERE mask > 0 EXCEPT FROM beaten)"""
