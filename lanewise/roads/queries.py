@@ -11,7 +11,7 @@ from lanewise.functions.geo import distance_km
 from lanewise.operators.nearest import ENDS, located_segments
 from lanewise.plans.parallel import side_by_side
 from lanewise.plans.workspace import new_folder
-from lanewise.roads import audit, discovery, history, jams, network, safety, traffic
+from lanewise.roads import audit, cameras, discovery, history, jams, network, safety, traffic
 from lanewise.sources.tables import ParquetTable, read_table
 from lanewise.vehicles.queries import matched_pings
 
@@ -124,3 +124,8 @@ def road_closure_detours(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_road_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches that cars keep driving off the listed roads."""
     return discovery.missing_roads(read_table(spark, data_dir, "pings"), _segments(spark, data_dir))
+
+
+def speed_camera_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segments on which cars sped, and few of them that would catch nine tenths of the offences."""
+    return cameras.camera_sites(matched_pings(spark, data_dir))
