@@ -33,7 +33,8 @@ def _node_type(edges: DataFrame) -> str:
     return edges.schema["src"].dataType.simpleString()
 
 
-def _block_count(edges: Stored, block_edges: int) -> int:
+def block_count(edges: Stored, block_edges: int) -> int:
+    """Enough blocks to bound their size, and to keep every core busy unless that would make them tiny."""
     cores = edges.frame.sparkSession.sparkContext.defaultParallelism
     return max(1, math.ceil(edges.rows / block_edges), min(cores, edges.rows // MIN_BLOCK_EDGES))
 
@@ -67,7 +68,7 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     stored = materialize(
         edges.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
     )
-    blocks, node_type = _block_count(stored, block_edges), _node_type(edges)
+    blocks, node_type = block_count(stored, block_edges), _node_type(edges)
     ranked = stored.frame.selectExpr("*", "xxhash64(src) AS src_priority", "xxhash64(dst) AS dst_priority")
     in_blocks = ranked.repartitionByRange(blocks, "src", "dst") if blocks > 1 else ranked.coalesce(1)
     members = materialize(in_blocks.mapInPandas(_label_block, f"node {node_type}, root {node_type}")).frame
@@ -113,7 +114,7 @@ def least_costs(edges: DataFrame, sources: DataFrame, block_edges: int = BLOCK_E
     fewest iterations. A block is solved again only when one of its border nodes got cheaper.
     """
     stored = materialize(edges.select("src", "dst", "cost"))
-    ranged = stored.frame.repartitionByRange(_block_count(stored, block_edges), "src", "dst")
+    ranged = stored.frame.repartitionByRange(block_count(stored, block_edges), "src", "dst")
     blocks = materialize(ranged.withColumn("block", F.spark_partition_id())).frame
     homes = blocks.selectExpr("explode(array(src, dst)) AS node", "block").distinct()
     borders = homes.groupBy("node").agg(F.expr("count(*) > 1 AS is_border"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.geo import distance_km, register_distance_function
+from lanewise.operators.bridges import find_bridges
 from lanewise.operators.graphs import least_costs, with_component
 from lanewise.operators.nearest import ENDS, located_segments
 from lanewise.plans.joins import join_lookup
@@ -86,25 +87,43 @@ def expressway_travel_times(segments: DataFrame) -> DataFrame:
     return reached.selectExpr("lat", "lon", "cost IS NOT NULL AS reachable", "cost AS minutes")
 
 
+def _with_shortest_cycle(links: DataFrame) -> DataFrame:
+    """Add the minutes of the fastest ``cycle`` through each link, of links that all lie on some cycle.
+
+    Links that follow each other without a fork between them lie on the same cycles, so one search serves them all.
+    """
+    meetings = links.selectExpr("explode(array(src, dst)) AS junction", "edge").groupBy("junction")
+    neighbours = meetings.agg(F.min("edge").alias("src"), F.max("edge").alias("dst"), F.count("*").alias("links"))
+    chained = materialize(with_component(links.withColumnRenamed("edge", "node"), neighbours.where("links = 2"))).frame
+    searches = chained.where("node = component").selectExpr(
+        "array(src) AS sources", "array(dst) AS targets", "double('inf') AS limit", "true AS direct_closed",
+        "a_lat AS latitude", "a_lon AS longitude", "component", "cost AS direct",
+    )
+    ways = best_ways(searches, chained.withColumnRenamed("node", "road_id"))
+    return join_lookup(chained, materialize(ways.selectExpr("component", "cost + direct AS cycle")), ["component"])
+
+
 def closure_detours(segments: DataFrame) -> DataFrame:
     """For each pair of neighbouring junctions, the fastest way round if all segments between them are closed.
 
-    Where there is none, ``cut_off`` counts the junctions in the smaller of the two parts that remain.
+    Where there is none, ``cut_off`` counts the junctions in the smaller of the two parts that remain. Those links are
+    the network's bridges. They are all found at once, and as no detour can use one, the searches never see them.
     """
-    links = road_links(segments).where("src != dst").withColumn("cost", _legal_minutes())
     ends = "struct(a_lat AS lat, a_lon AS lon, src AS node), struct(b_lat AS lat, b_lon AS lon, dst AS node)"
-    closures = links.groupBy(F.expr(f"least({ends}) AS one"), F.expr(f"greatest({ends}) AS other")).agg(
-        F.min("cost").alias("direct_minutes")
-    )
-    searches = closures.selectExpr(
-        "array(one.node) AS sources", "array(other.node) AS targets", "double('inf') AS limit", "true AS direct_closed",
-        "one.lat AS latitude", "one.lon AS longitude", "other.lat AS to_lat", "other.lon AS to_lon", "direct_minutes",
+    pairs = road_links(segments).where("src != dst").groupBy(F.expr(f"least({ends}) a"), F.expr(f"greatest({ends}) b"))
+    fastest = pairs.agg(F.min(_legal_minutes()).alias("cost")).selectExpr(
+        "a.node AS src", "b.node AS dst", *(f"{end.replace('_', '.')} AS {end}" for end in ENDS), "cost"
     )
-    ways, networks = side_by_side(
-        segments.sparkSession, [lambda: best_ways(searches, links), lambda: network_components(segments)]
+    # Numbered from a stored table, the links get the same ids also if a task is repeated.
+    links = materialize(materialize(fastest).frame.withColumn("edge", F.monotonically_increasing_id())).frame
+    bridges, networks = side_by_side(
+        segments.sparkSession, [lambda: materialize(find_bridges(links)).frame, lambda: network_components(segments)]
     )
-    sizes = networks.selectExpr("lat AS latitude", "lon AS longitude", "junctions")
-    return ways.join(sizes, ["latitude", "longitude"]).selectExpr(
-        "latitude AS from_lat", "longitude AS from_lon", "to_lat", "to_lon", "direct_minutes", "cost AS detour_minutes",
-        "if(cost IS NULL, least(reached, junctions - reached), 0) AS cut_off",
+    sizes = materialize(networks.selectExpr("lat AS a_lat", "lon AS a_lon", "junctions"))
+    cuts = join_lookup(links.join(bridges, "edge"), sizes, ENDS[:2])
+    detours = _with_shortest_cycle(links.join(bridges, "edge", "left_anti"))
+    return (
+        detours.selectExpr(*ENDS, "cost", "cycle - cost", "0L")
+        .union(cuts.selectExpr(*ENDS, "cost", "double(NULL)", "least(nodes, junctions - nodes)"))
+        .toDF("from_lat", "from_lon", "to_lat", "to_lon", "direct_minutes", "detour_minutes", "cut_off")
     )
