@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import sys
 from functools import reduce
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.clock import HOUR, SECOND, from_epoch_micros
 from lanewise.functions.geo import located
 from lanewise.functions.traffic import MAX_IMPLIED_SPEED, is_too_fast
-from lanewise.operators.graphs import with_component
+from lanewise.operators.graphs import connected_components, with_component
 from lanewise.operators.proximity import POINT, SITE, join_nearby
 from lanewise.operators.sequences import with_place
 from lanewise.plans.joins import join_lookup
@@ -22,6 +25,11 @@ RESEND_KM = 0.05
 # Links this close to the reporting interval outrank all others. They are settled first, which leaves few loose ends.
 _USUAL_DEVIATION = SECOND // 2
 _AS_SITE = {"ping_id": "src", **dict(zip(POINT, SITE))}
+# The most competing links that one task settles: those of a thousand vehicles at one spot.
+TANGLE_LINKS = 1_000_000
+
+# The tangle solver travels with its tasks, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def without_resends(pings: DataFrame) -> DataFrame:
@@ -43,13 +51,36 @@ def _possible_links(earlier: Stored, later: DataFrame, gaps: tuple[int, int]) ->
     )
 
 
-def greedy_links(links: DataFrame) -> DataFrame:
+def _take_in_order(links: pa.Table) -> pa.Table:
+    ordered = links.sort_by([(name, "ascending") for name in ("deviation", "src", "dst")])
+    successors, reached = {}, set()
+    for src, dst in zip(ordered["src"].to_pylist(), ordered["dst"].to_pylist()):
+        if src not in successors and dst not in reached:
+            successors[src] = dst
+            reached.add(dst)
+    return pa.table({"src": pa.array(successors, pa.int64()), "dst": pa.array(successors.values(), pa.int64())})
+
+
+def _settle_tangles(links: DataFrame, tangle_links: int) -> tuple[DataFrame, Stored]:
+    """The links that stand in all *tangles* of rivals that fit into a task, and the links of the larger tangles."""
+    ends = links.selectExpr("concat(src, '>') AS src", "concat(dst, '<') AS dst")
+    tangles = materialize(connected_components(ends))
+    labelled = join_lookup(links.withColumn("node", F.expr("concat(src, '>')")), tangles, ["node"])
+    sized = join_lookup(labelled, materialize(labelled.groupBy("component").count()), ["component"])
+    small = sized.where(F.col("count") <= tangle_links).groupBy("component")
+    standing = materialize(small.applyInArrow(_take_in_order, "src bigint, dst bigint")).frame
+    return standing, materialize(sized.where(F.col("count") > tangle_links).select(links.columns))
+
+
+def greedy_links(links: DataFrame, tangle_links: int = TANGLE_LINKS) -> DataFrame:
     """The ``src`` and ``dst`` that stand if links are taken by ``deviation``, ``src`` and ``dst``, one per end.
 
     A link that is the best left at both of its ends would stand in that order too. Each pass takes all of those at
-    once and drops their rivals.
+    once and drops their rivals. Among tied links that is only one per crowd, so once a pass fails to halve what is
+    left, each tangle of up to ``tangle_links`` is finished in one task.
     """
     left, standing = materialize(links), [links.select("src", "dst").limit(0)]
+    worth_untangling = left.rows
     while left.rows:
         best = F.min(F.struct("deviation", "src", "dst")).alias("link")
         leaving, reaching = (left.frame.groupBy(end).agg(best).select("link.src", "link.dst") for end in ("src", "dst"))
@@ -57,6 +88,10 @@ def greedy_links(links: DataFrame) -> DataFrame:
         previous = left
         left = materialize(left.frame.join(standing[-1], "src", "left_anti").join(standing[-1], "dst", "left_anti"))
         previous.discard()
+        if previous.rows / 2 < left.rows <= worth_untangling:
+            settled, left = _settle_tangles(left.frame, tangle_links)
+            standing.append(settled)
+            worth_untangling = left.rows * 3 // 4
     return reduce(DataFrame.union, standing)
 
 
