@@ -39,8 +39,6 @@ REPORT_FEATURES = {
 CLEARANCE_FEATURES = {**REPORT_FEATURES, "by_severity": "string(severity)"}
 
 FORECAST_DAYS = 365
-# Quiet days count as zeros for this long. A longer silence of the whole country means that nothing was recorded.
-QUIET_DAYS = 14
 YEAR_DAYS = 365.25
 RIDGE_DAYS = 365
 
@@ -101,8 +99,8 @@ def daily_forecast(accidents: DataFrame) -> DataFrame:
 
     Most states have too few accidents to show a pattern of their own. One Poisson regression on trend,
     season and weekday is therefore fitted to the national counts, and each state gets its usual share.
-    The fit takes the whole history. A ridge penalty that fades as it grows keeps a short one from suggesting a
-    season or a trend.
+    The fit takes every date of the history, also those without an accident. A ridge penalty that fades as it grows
+    keeps a short one from suggesting a season or a trend.
     """
     dated = accidents.where("start_time IS NOT NULL AND state IS NOT NULL")
     counts = materialize(
@@ -114,10 +112,10 @@ def daily_forecast(accidents: DataFrame) -> DataFrame:
         return nothing
     test_start = date.fromisoformat(counts.metrics["last"]) - timedelta(FORECAST_DAYS - 1)
     training = counts.frame.where(F.col("date") < F.lit(test_start))
-    last_past = f"least(date_add(date, {QUIET_DAYS}), DATE '{test_start - timedelta(1)}')"
-    recorded = training.selectExpr(
-        f"explode(sequence(date, {last_past})) AS day", "if(day = date, actual, 0) AS actual"
+    calendar = training.agg(F.min("date").alias("first")).selectExpr(
+        f"explode(sequence(first, DATE '{test_start - timedelta(1)}')) AS day", "0L AS actual"
     )
+    recorded = calendar.union(training.select("date", "actual"))
     # A sliver of an accident per day keeps the fit finite for a weekday that never had one.
     past = materialize(recorded.groupBy(F.col("day").alias("date")).agg((F.sum("actual") + 1e-3).alias("label")))
     if not past.rows:
