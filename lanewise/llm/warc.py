@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from lanewise.plans.joins import join_lookup
 from lanewise.plans.workspace import materialize
 
 MIN_REVISIT_BYTES = 100
-FILE_BYTES = 64 << 20
+FILE_BYTES, CHUNK_BYTES = 64 << 20, 8 << 20
 PAGE_ID_FIELD = "Lanewise-Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 GAP = "gap"
@@ -106,25 +108,36 @@ def write_archives(
     originals.discard()
 
 
+def _chunks(url: str) -> Iterator[bytes]:
+    files, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", url))
+    with files.open_input_stream(path, compression=None) as stream:
+        yield from iter(partial(stream.read, CHUNK_BYTES), b"")
+
+
 def _file_entries(files: Iterator[tuple]) -> Iterator[tuple]:
     named = ("warc-record-id", "warc-refers-to", PAGE_ID_FIELD.lower(), "warc-target-uri")
     for path, data in files:
-        for item in salvage(data):
+        for item in salvage(_chunks(path) if data is None else data):
             if isinstance(item, Gap):
-                yield path, item.start, item.end, GAP, item.reason, *[None] * len(named), data[item.start : item.end]
+                yield path, item.start, item.end, GAP, item.reason, *[None] * len(named), item.excerpt
             else:
                 kind = item.fields["warc-type"]
                 yield path, item.start, item.end, kind, None, *map(item.fields.get, named), item.payload
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, whole_bytes: int = 2 * FILE_BYTES) -> DataFrame:
     """Every intact record and every damaged stretch of the plain or gzipped archives below ``path``.
 
     A row has its ``file`` and byte range, ``record_type``, ``record_id``, ``refers_to_id``, ``page_id``, ``url`` and
-    ``payload``. A damaged stretch has the type ``gap``, the failed check as ``damage``, and its bytes as the
-    payload. Empty files give no rows. A task holds one whole file, so files must fit in its memory.
+    ``payload``. A damaged stretch has the type ``gap``, the failed check as ``damage``, and its first 64 KB as the
+    payload. Empty files give no rows.
+
+    Spark hands a task each file of up to ``whole_bytes`` as one value. A larger one is streamed by its task, in
+    bounded memory, through Arrow's client for the file system: local, HDFS, S3 or Google Cloud Storage.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    listed, url = spark.read.format("binaryFile").load(path), F.col("_metadata.file_path")
+    is_small = F.col("length") <= whole_bytes
+    files = listed.where(is_small).select(url, "content").union(listed.where(~is_small).select(url, F.lit(None)))
     return map_rows(files, _file_entries, _ENTRIES, 256).withColumn("page_id", F.col("page_id").try_cast("long"))
 
 

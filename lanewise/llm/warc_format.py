@@ -9,19 +9,21 @@ import hashlib
 import re
 import zlib
 from base64 import b32encode
-from collections.abc import Generator, Iterator, Mapping
+from collections.abc import Generator, Iterable, Iterator, Mapping
 from contextlib import suppress
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 CRLF, RECORD_END = b"\r\n", b"\r\n\r\n"
 GZIP_MAGIC = b"\x1f\x8b\x08"
 REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
+EXCERPT_BYTES = 1 << 16
 
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
+_VERSION_BYTES = len(b"WARC/1.1\r\n")
 _ANY_START = re.compile(re.escape(GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _FIELD = re.compile(r"([!-9;-~]+):[ \t]*(.*)", re.DOTALL)
 _HEADER_LINES = re.compile(rb"(?:(?:[!-9;-~]++:|[ \t])(?:[^\r]++|\r(?!\n))*+\r\n)*+")
-_GZIP, _FEED_BYTES, _HELD_BYTES = 31, 1 << 14, 8 << 20
+_GZIP, _FEED_BYTES, _HELD_BYTES = 31, 1 << 14, 2 << 20
 
 
 class Damage(ValueError):
@@ -54,11 +56,51 @@ class Record:
 
 @dataclass(frozen=True)
 class Gap:
-    """A range of a file from which no record could be read, and the first check that failed in it."""
+    """A range of a file from which no record could be read, the first check that failed in it, and its first bytes."""
 
     start: int
     end: int
     reason: str
+    excerpt: bytes = field(default=b"", compare=False, repr=False)
+
+
+class _Window:
+    """The bytes of a file from the offset ``start`` on, taken from its chunks as far as they are needed."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self._chunks, self.data, self.start = iter(chunks), b"", 0
+
+    def slide(self, start: int) -> bool:
+        """Let go of what lies before ``start``, and more than double the rest. False at the end of the file."""
+        kept, more = self.start + len(self.data) - start, []
+        while sum(map(len, more)) <= kept and (chunk := next(self._chunks, b"")):
+            more.append(chunk)
+        if more:
+            self.data, self.start = b"".join([self.data[-kept:], *more] if kept else more), start
+        return bool(more)
+
+    def read(self, start: int, count: int, keep_from: int) -> bytes:
+        while start + count > self.start + len(self.data) and self.slide(keep_from):
+            pass
+        return self.data[start - self.start : start - self.start + count]
+
+    def record_at(self, start: int) -> Record:
+        while True:
+            try:
+                record = _parse_record(self.data, start - self.start)
+                return replace(record, start=start, end=self.start + record.end)
+            except Unfinished:
+                if not self.slide(start):
+                    raise
+
+    def next_start(self, position: int) -> int:
+        """The first gzip member or version line from ``position`` on that is still in reach, or the file's end."""
+        position = max(position, self.start)
+        while not (found := _ANY_START.search(self.data, position - self.start)):
+            position = max(position, self.start + len(self.data) - _VERSION_BYTES + 1)
+            if not self.slide(position):
+                return self.start + len(self.data)
+        return self.start + found.start()
 
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
@@ -83,9 +125,9 @@ def _digest_matches(labelled: str, block: bytes) -> bool:
 def _parse_fields(header: bytes) -> dict[str, str]:
     fields = {}
     for line in re.sub(r"\r\n[ \t]+", " ", header.decode(errors="replace")).split("\r\n"):
-        if not (field := _FIELD.fullmatch(line)):
+        if not (named := _FIELD.fullmatch(line)):
             raise Damage("malformed header")
-        fields[field[1].lower()] = field[2].strip()
+        fields[named[1].lower()] = named[2].strip()
     if not all(name in fields for name in REQUIRED_FIELDS) or not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise Damage("malformed header")
     return fields
@@ -93,7 +135,7 @@ def _parse_fields(header: bytes) -> dict[str, str]:
 
 def _parse_record(data: bytes, start: int) -> Record:
     if not (version := _VERSION_LINE.match(data, start)):
-        raise (Unfinished if len(data) - start < len("WARC/1.1\r\n") else Damage)("no version line")
+        raise (Unfinished if len(data) - start < _VERSION_BYTES else Damage)("no version line")
     header_end = _HEADER_LINES.match(data, version.end()).end()
     if not data.startswith(CRLF, header_end):
         raise (Unfinished if data.find(CRLF, header_end) < 0 else Damage)("malformed header")
@@ -121,19 +163,20 @@ def _inflated_items(content: bytes, is_all: bool) -> tuple[list[Record | Gap], b
             if not (items and isinstance(items[-1], Gap)):
                 items.append(Gap(position, position, str(damage)))
             version = _VERSION_LINE.search(content, position + 1)
-            position = version.start() if version else max(position + 1, len(content) - len("WARC/1.1\r"))
+            position = version.start() if version else max(position + 1, len(content) - _VERSION_BYTES + 1)
     return items, content[position:]
 
 
-def _member_items(data: bytes, start: int) -> Generator[Record | Gap, None, int]:
+def _member_items(window: _Window, start: int) -> Generator[Record | Gap, None, int]:
     """Parse the gzip member at ``start`` while inflating it, a few MB at a time, and return its end.
 
     If it turns out to be damaged, the records before the damage are still given: all of them if it was merely cut
     off, and otherwise those that a digest vouches for.
     """
-    inflater, parts, held, position, enough = zlib.decompressobj(_GZIP), [], 0, start, _HELD_BYTES
+    inflater, parts, held, enough = zlib.decompressobj(_GZIP), [], 0, _HELD_BYTES
+    position = parsed = start
     while not inflater.eof:
-        feed, before = data[position : position + _FEED_BYTES], inflater.copy() if parts else None
+        feed, before = window.read(position, _FEED_BYTES, keep_from=parsed), inflater.copy() if parts else None
         try:
             parts.append(inflater.decompress(feed))
         except zlib.error as error:
@@ -147,7 +190,7 @@ def _member_items(data: bytes, start: int) -> Generator[Record | Gap, None, int]
         if inflater.eof or held >= enough:
             items, rest = _inflated_items(b"".join(parts), inflater.eof)
             yield from (replace(item, start=start, end=position) for item in items)
-            parts, held, enough = [rest], len(rest), max(_HELD_BYTES, 2 * len(rest))
+            parts, held, enough, parsed = [rest], len(rest), max(_HELD_BYTES, 2 * len(rest)), position
     return position
 
 
@@ -165,33 +208,36 @@ def _rescued(parts: list[bytes], start: int) -> list[Record]:
     return [replace(item, start=start, end=start) for item in items if isinstance(item, Record)]
 
 
-def _items_at(data: bytes, start: int) -> Generator[Record | Gap, None, int]:
-    if data.startswith(GZIP_MAGIC, start):
-        return (yield from _member_items(data, start))
-    yield (record := _parse_record(data, start))
+def _items_at(window: _Window, start: int) -> Generator[Record | Gap, None, int]:
+    if window.read(start, len(GZIP_MAGIC), keep_from=start) == GZIP_MAGIC:
+        return (yield from _member_items(window, start))
+    yield (record := window.record_at(start))
     return record.end
 
 
-def salvage(data: bytes) -> Iterator[Record | Gap]:
+def salvage(archive: bytes | Iterable[bytes]) -> Iterator[Record | Gap]:
     """Every intact record of a plain or gzipped archive, and the gaps between them. No size counts as damage.
 
     After a failed check the scan searches for the next gzip member or version line and tries again. Damage thus
     costs only the records that it touches and, inside a gzip member, those behind it in that member. An archive
-    quoted inside a damaged record is read as records too.
+    quoted inside a damaged record is read as records too. Of an archive given in chunks, only a few MB and the
+    record at hand, as long as its header says it is, are held in memory.
     """
-    position, gap = 0, None
-    while position < len(data):
-        items = _items_at(data, position)
+    window, position, gap = _Window([archive] if isinstance(archive, bytes) else archive), 0, None
+    while excerpt := window.read(position, EXCERPT_BYTES, keep_from=position):
+        items = _items_at(window, position)
         try:
             while True:
                 item = next(items)
-                yield from (gap, item) if gap else (item,)
+                yield from (_closed(gap, position), item) if gap else (item,)
                 gap = None
         except StopIteration as finished:
             position = finished.value
         except Damage as damage:
-            candidate = _ANY_START.search(data, position + 1)
-            end = candidate.start() if candidate else len(data)
-            gap, position = Gap(gap.start, end, gap.reason) if gap else Gap(position, end, str(damage)), end
+            gap, position = gap or Gap(position, position, str(damage), excerpt), window.next_start(position + 1)
     if gap:
-        yield gap
+        yield _closed(gap, position)
+
+
+def _closed(gap: Gap, end: int) -> Gap:
+    return replace(gap, end=end, excerpt=gap.excerpt[: end - gap.start])

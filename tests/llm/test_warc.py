@@ -72,11 +72,15 @@ def test_a_long_member_gives_every_record_before_its_damage(monkeypatch, held_by
     assert found == [*range(intact), 7]
 
 
-def test_memory_does_not_follow_what_a_member_inflates_to():
+@pytest.mark.parametrize("layout", ["plain", "one member"])
+def test_memory_does_not_follow_the_size_of_an_archive(layout):
     fields = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:test:1>", "WARC-Date": "2024-01-01T00:00:00Z"}
-    member = gzip_member(format_record(fields, bytes(1 << 20)) * 300)
+    chunks = [format_record(fields, random.Random(0).randbytes(1 << 20))] * 300
+    if layout == "one member":
+        deflater = zlib.compressobj(0, wbits=31)
+        chunks = (deflater.compress(chunk) if chunk else deflater.flush() for chunk in [*chunks, None])
     tracemalloc.start()
-    count = sum(isinstance(item, Record) for item in salvage(member))
+    count = sum(isinstance(item, Record) for item in salvage(chunks))
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert count == 300 and peak < 64 << 20
@@ -85,8 +89,9 @@ def test_memory_does_not_follow_what_a_member_inflates_to():
 def test_files_are_bounded_in_bytes_and_a_huge_url_round_trips(spark, tmp_path):
     pages = [(0, "u" * (1 << 20) + "!", "x"), *((number, "u", prose(number, 200)) for number in range(1, 60))]
     warc.write_archives(frame(spark, pages, TABLES["pages"]), str(tmp_path), file_bytes=8000)
-    assert max(path.stat().st_size for path in tmp_path.glob("part-*")) <= 8000
-    assert_rows(warc.read_archives(spark, str(tmp_path)).select("page_id", "url"), [page[:2] for page in pages])
+    assert 4000 < max(path.stat().st_size for path in tmp_path.glob("part-*")) <= 8000
+    partly_streamed = warc.read_archives(spark, str(tmp_path), whole_bytes=4000)
+    assert_rows(partly_streamed.select("page_id", "url"), [page[:2] for page in pages])
 
 
 def test_a_cut_off_end_and_several_records_in_one_member():
@@ -101,7 +106,7 @@ def test_a_cut_off_end_and_several_records_in_one_member():
 
 @pytest.mark.parametrize("pack", [bytes, gzip_member])
 @pytest.mark.parametrize("seed", range(10))
-def test_untouched_records_survive_random_damage_and_every_byte_is_accounted_for(pack, seed):
+def test_untouched_records_survive_random_damage_and_every_byte_is_accounted_for(monkeypatch, pack, seed):
     rng, parts = random.Random(seed), [pack(record(number)) for number in range(20)]
     damaged = rng.sample(range(20), 6)
     for number in damaged:
@@ -112,6 +117,9 @@ def test_untouched_records_survive_random_damage_and_every_byte_is_accounted_for
     written = [prose(number, 60) for number in range(20)]
     assert {text for number, text in enumerate(written) if number not in damaged} <= set(blocks) <= set(written)
     assert [item.start for item in items] == [0, *(item.end for item in items[:-1])] and items[-1].end == len(data)
+    assert all(item.excerpt == data[item.start : item.end] for item in items if isinstance(item, Gap))
+    monkeypatch.setattr(warc_format, "EXCERPT_BYTES", 1)
+    assert list(salvage(data[start : start + 7] for start in range(0, len(data), 7))) == items
 
 
 def test_odd_pages_round_trip(shuffling_spark, tmp_path):
