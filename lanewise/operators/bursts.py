@@ -3,12 +3,16 @@
 Events in one small cell and period form a burst, and a ping meets a burst once. A period is as long as an event's
 time window, so all windows of a burst hold its last start, the pivot. A ping before the pivot then counts for the
 events *until* some start, and a later one for the events *since* some start; so does a car. Running totals over
-those starts answer all events at once. Only pings on the rim, which some events of a burst reach and others do
-not, are compared with the events one by one.
+those starts answer all events at once. That leaves the pings on the rim, which some events of a burst reach and
+others do not. They meet the smaller cells of a crowded burst in the same way, and only the events of a small burst
+one by one.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,10 +25,14 @@ from lanewise.plans.workspace import Stored, materialize
 
 # A burst's cell is at most fourteen metres wide.
 CELLS_PER_DEGREE = 8192
+# The cell of a burst with more events than the first number is split by the second, on each axis.
+CROWD, SPLIT = 32, 4
 TOTALS = ("cars", "stopped_cars", "pings", "speeds")
 
 _ROUNDING_KM = 1e-9
+_CAR = ("burst", "car_id")
 _COUNTED_CARS = {"cars": "true", "stopped_cars": "stopped"}
+_RANGES = [f"{name}_{end}" for name in _COUNTED_CARS for end in ("until", "since")]
 _SUMS = [f"sum({name}) AS {name}" for name in TOTALS]
 
 
@@ -34,22 +42,50 @@ def _in_bursts(sites: DataFrame, *period: Column) -> Stored:
     return materialize(sites.withColumn("burst", F.struct(*cell, *period)))
 
 
-def _near_bursts(
-    points: DataFrame, members: DataFrame, km: float, delay: tuple[int, int] | None = None, *times: Column
-) -> DataFrame:
-    """Each point with each burst that may reach it, with the burst's ``times`` and whether it lies ``on_rim``."""
+def _extents(members: DataFrame, *more: Column) -> Stored:
+    """Each burst's centre and ``radius``, and whether it ``is_crowded`` and still wide enough to be split."""
     extent = "(max(site_lat) - min(site_lat) + max(site_lon) - min(site_lon)) / 2"
+    radius = f"{extent} * {KM_PER_DEGREE}D + sign({extent}) * {_ROUNDING_KM}D"
     bursts = members.groupBy("burst").agg(
         *[F.expr(f"(min({axis}) + max({axis})) / 2 AS {axis}") for axis in SITE[:2]],
-        F.expr(f"{extent} * {KM_PER_DEGREE}D + sign({extent}) * {_ROUNDING_KM}D AS radius"),
-        *times,
+        F.expr(f"{radius} AS radius"),
+        F.expr(f"count(*) > {CROWD} AND {radius} > {4 * _ROUNDING_KM}D AS is_crowded"),
+        *more,
     )
-    near = join_nearby(points, materialize(bursts), km + KM_PER_DEGREE / CELLS_PER_DEGREE + _ROUNDING_KM, delay)
-    return near.where(f"distance_km - radius <= {km}D").selectExpr("*", f"distance_km + radius > {km}D AS on_rim")
+    return materialize(bursts)
+
+
+def _in_reach(pairs: DataFrame, km: float) -> DataFrame:
+    return pairs.where(f"distance_km - radius <= {km}D").withColumn("on_rim", F.expr(f"distance_km + radius > {km}D"))
+
+
+def _near_bursts(
+    points: DataFrame, members: DataFrame, km: float, delay: tuple[int, int] | None = None, *times: Column
+) -> DataFrame:
+    """Each point with each burst that may reach it, with the burst's ``times`` and whether it lies ``on_rim``."""
+    reach = km + KM_PER_DEGREE / CELLS_PER_DEGREE + _ROUNDING_KM
+    return _in_reach(join_nearby(points, _extents(members, *times), reach, delay), km)
+
+
+def _split_crowds(members: Stored, rim: DataFrame, km: float, depth: int) -> tuple[Stored, DataFrame]:
+    """The events of the crowded bursts in smaller ones, and their rim's points with those that may reach them."""
+    points = rim.where("is_crowded").drop("is_crowded")
+    crowds = join_lookup(members.frame, materialize(points.select("burst").distinct()), ["burst"], "left_semi")
+    smaller = F.col("burst")
+    for axis in SITE[:2]:
+        smaller = smaller.withField(axis, F.floor(F.col(axis) * (CELLS_PER_DEGREE * SPLIT**depth)))
+    split = materialize(crowds.withColumns({"parent": F.col("burst"), "burst": smaller}))
+    bursts = _extents(split.frame, F.min("parent").alias("parent"))
+    pairs = join_lookup(points.withColumnRenamed("burst", "parent"), bursts, ["parent"])
+    near = _in_reach(pairs.withColumn("distance_km", distance_km(*POINT[:2], *SITE[:2])), km)
+    return split.reshaped(split.frame.drop("parent")), near.select(rim.columns)
 
 
 def _pings_near_bursts(tracks: DataFrame, members: DataFrame, km: float, span: int) -> DataFrame:
-    """Each ping with each burst that it may count for, and the start ``until`` or ``since`` which it counts."""
+    """Each ping with each burst that it may count for, and the start ``until`` or ``since`` which it counts.
+
+    The ``_RANGES`` are the starts for which its car has been counted, so far none.
+    """
     times = F.min("site_micros").alias("site_micros"), F.max("site_micros").alias("last_start")
     near = _near_bursts(tracks.withColumn("stopped", is_stopped()), members, km, (0, 2 * span), *times)
     return near.where(f"micros <= last_start + {span}L").selectExpr(
@@ -59,6 +95,8 @@ def _pings_near_bursts(tracks: DataFrame, members: DataFrame, km: float, span: i
         "speed",
         "stopped",
         "on_rim",
+        "is_crowded",
+        *(f"bigint(NULL) AS {name}" for name in _RANGES),
         "if(micros < last_start, micros, NULL) AS until",
         f"if(micros < last_start, NULL, greatest(micros - {span}L, site_micros)) AS since",
     )
@@ -80,9 +118,11 @@ def _swept_totals(members: DataFrame, inner: DataFrame, cars: DataFrame) -> Data
         _marks(inner, "until", "since", pings="1L", speeds="speed")
     )
     for name in _COUNTED_CARS:
-        # A car counts once, so its second range begins behind its first.
-        behind = f"if({name}_since IS NULL, NULL, greatest({name}_since, {name}_until + 1))"
-        marks = marks.union(_marks(cars, f"{name}_until", behind, **{name: "1L"}))
+        # What a wider burst has counted of the car is taken back.
+        for ranges, amount in ((f"new_{name}", "1L"), (name, "-1L")):
+            # A car counts once, so its second range begins behind its first.
+            behind = f"if({ranges}_since IS NULL, NULL, greatest({ranges}_since, {ranges}_until + 1))"
+            marks = marks.union(_marks(cars, f"{ranges}_until", behind, **{name: amount}))
     side = ["burst", "downwards"]
     starts = marks.groupBy(*side, "start").agg(*map(F.expr, _SUMS), F.bool_or("is_event").alias("is_event"))
     starts = materialize(starts.withColumn("second", F.expr(f"floor(start / {SECOND})"))).frame
@@ -100,10 +140,19 @@ def _swept_totals(members: DataFrame, inner: DataFrame, cars: DataFrame) -> Data
     return join_lookup(members, materialize(per_start), ["burst", "site_micros"]).select(*SITE, *TOTALS)
 
 
-def _rim_totals(members: Stored, rim: DataFrame, cars: Stored, km: float, span: int) -> DataFrame:
-    """What each car's pings on the rim add to each event. The car itself counts unless the sweep has it."""
-    pings = materialize(join_lookup(rim, cars, ["burst", "car_id"], "left")).frame
-    pairs = join_lookup(pings, members, ["burst"]).where(f"micros - site_micros BETWEEN 0 AND {span}L")
+def _car_ranges(inner: DataFrame) -> Stored:
+    """Each car's ``_RANGES`` in each burst, and the ``new_`` ones that its inner pings widen them to."""
+    widened = [
+        F.expr(f"{pick}({widest}({name}_{end}, if({counts}, {end}, NULL))) AS new_{name}_{end}")
+        for name, counts in _COUNTED_CARS.items()
+        for pick, widest, end in (("max", "greatest", "until"), ("min", "least", "since"))
+    ]
+    return materialize(inner.groupBy("burst", "car_id").agg(*[F.max(name).alias(name) for name in _RANGES], *widened))
+
+
+def _rim_totals(members: Stored, rim: DataFrame, km: float, span: int) -> DataFrame:
+    """What each car's pings on the rim add to each event. The car itself counts unless a sweep has it."""
+    pairs = join_lookup(rim, members, ["burst"]).where(f"micros - site_micros BETWEEN 0 AND {span}L")
     unseen = [
         f"bigint(bool_or({counts} AND (site_micros <= {name}_until OR site_micros >= {name}_since) IS NOT TRUE))"
         for name, counts in _COUNTED_CARS.items()
@@ -123,17 +172,19 @@ def traffic_after(tracks: DataFrame, events: DataFrame, km: float, span: int) ->
     Sites without such a ping are left out.
     """
     members = _in_bursts(events.select(*SITE), interval_number("site_micros", max(span, 1)).alias("period"))
-    near = materialize(_pings_near_bursts(tracks, members.frame, km, span)).frame
-    inner = near.where("NOT on_rim")
-    ranges = [
-        F.expr(f"{how}(if({counts}, {end}, NULL)) AS {name}_{end}")
-        for name, counts in _COUNTED_CARS.items()
-        for how, end in (("max", "until"), ("min", "since"))
-    ]
-    cars = materialize(inner.groupBy("burst", "car_id").agg(*ranges))
-    swept = _swept_totals(members.frame, inner, cars.frame)
-    parts = swept.union(_rim_totals(members, near.where("on_rim"), cars, km, span))
-    return parts.groupBy(*SITE).agg(*map(F.expr, _SUMS)).where("pings > 0")
+    pairs, parts = _pings_near_bursts(tracks, members.frame, km, span), []
+    for depth in count(1):
+        near = materialize(pairs, crowded=F.count_if(F.expr("on_rim AND is_crowded")))
+        cars = _car_ranges(inner := near.frame.where("NOT on_rim"))
+        rim = join_lookup(near.frame.where("on_rim"), cars.reshaped(cars.frame.drop(*_RANGES)), _CAR, "left")
+        rim = rim.withColumns({name: F.coalesce(f"new_{name}", name) for name in _RANGES})
+        rim = materialize(rim.select(pairs.columns)).frame
+        parts.append(_swept_totals(members.frame, inner, cars.frame))
+        parts.append(_rim_totals(members, rim.where("NOT is_crowded"), km, span))
+        if not near.metrics["crowded"]:
+            break
+        members, pairs = _split_crowds(members, rim, km, depth)
+    return reduce(DataFrame.union, parts).groupBy(*SITE).agg(*map(F.expr, _SUMS)).where("pings > 0")
 
 
 def traffic_ever(tracks: DataFrame, places: DataFrame, km: float) -> DataFrame:
@@ -146,7 +197,14 @@ def traffic_ever(tracks: DataFrame, places: DataFrame, km: float) -> DataFrame:
     spots = tracks.groupBy(*POINT[:2]).agg(F.count("*").alias("pings"), F.sum("speed").alias("speeds"))
     # Spots on the rim stay apart, and all others become one row per burst.
     apart = [F.when(F.col("on_rim"), F.col(axis)).alias(axis) for axis in POINT[:2]]
-    parts = materialize(_near_bursts(spots, members.frame, km).groupBy("burst", *apart).agg(*sums))
-    inner = join_lookup(members.frame, parts.reshaped(parts.frame.where("latitude IS NULL")), ["burst"])
-    rim = join_lookup(parts.frame.where("latitude IS NOT NULL"), members, ["burst"])
-    return inner.unionByName(rim.where(distance_km(*POINT[:2], *place) <= km)).groupBy(*place).agg(*sums)
+    pairs, parts = _near_bursts(spots, members.frame, km), []
+    for depth in count(1):
+        merged = pairs.groupBy("burst", "on_rim", "is_crowded", *apart).agg(*sums)
+        near = materialize(merged, crowded=F.count_if(F.expr("on_rim AND is_crowded")))
+        one_by_one = join_lookup(near.frame.where("on_rim AND NOT is_crowded"), members, ["burst"])
+        parts.append(join_lookup(members.frame, near.reshaped(near.frame.where("NOT on_rim")), ["burst"]))
+        parts.append(one_by_one.where(distance_km(*POINT[:2], *place) <= km))
+        if not near.metrics["crowded"]:
+            break
+        members, pairs = _split_crowds(members, near.frame.where("on_rim"), km, depth)
+    return reduce(DataFrame.unionByName, parts).groupBy(*place).agg(*sums)

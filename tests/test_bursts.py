@@ -55,6 +55,18 @@ def test_a_crowd_equals_all_pairs(shuffling_spark, longitude):
     )
 
 
+def test_a_road_through_the_rim_of_a_crowd_is_resolved_in_smaller_cells(spark):
+    rng = random.Random(5)
+    spots = [(rng.uniform(0, 1e-4), rng.uniform(0, 1e-4) * rng.choice([1, 0.1])) for _ in range(500)]
+    sites = [(*spot, rng.randrange(SPAN)) for spot in spots]
+    road = [(rng.uniform(0.00175, 0.00195), 5e-5) for _ in range(400)]
+    pings = [(rng.randrange(90), *place, rng.randrange(2 * SPAN), rng.choice([0.0, 50.0])) for place in road]
+    assert_rows(swept(spark, pings, sites), paired(pings, sites))
+    ever = traffic_ever(frame(spark, pings, TRACKS), frame(spark, spots, "site_lat double, site_lon double"), KM)
+    near = [(*spot, sum(great_circle_km(*spot, *place) <= KM for place in road)) for spot in spots]
+    assert_rows(ever.drop("speeds"), near)
+
+
 def test_a_car_that_leaves_and_returns_counts_once_or_not_at_all(spark):
     pings = [(1, 0.0, 0.0, 2 * SECOND, 0.0), (1, 0.0, 0.0, 30 * SECOND, 40.0), (2, 0.0, 0.0, 19 * SECOND, 10.0)]
     sites = [(0.0, 0.0, second * SECOND) for second in (2, 3, 10, 19)]
