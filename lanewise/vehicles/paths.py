@@ -46,37 +46,46 @@ _HOLE = ("previous_src", "previous_dst", "src", "dst")
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _move_cost(before: tuple[int, str, str], after: tuple[int, str, str]) -> float:
-    if before == after:
-        return 0.0
-    return TURN_COST if before[1] in after or before[2] in after else LEAP_COST
+def _move_costs(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """The cost of each move between segments, given as rows of road id and the numbers of the two junctions."""
+    touch = (before[:, 1:, None] == after[:, None, 1:]).any(axis=(1, 2))
+    return np.select([(before == after).all(axis=1), touch], [0.0, TURN_COST], LEAP_COST)
+
+
+def _cheapest(costs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The first place of the least cost in each of the stretches that begin at ``starts``."""
+    least = np.repeat(np.minimum.reduceat(costs, starts), np.diff(starts, append=len(costs)))
+    return np.minimum.reduceat(np.where(costs == least, np.arange(len(costs)), len(costs)), starts)
 
 
 def most_likely_segments(options: pd.DataFrame) -> pd.DataFrame:
-    """Viterbi decoding per vehicle and ``slice``: keep each ping's candidate on the cheapest sequence."""
+    """Viterbi decoding per vehicle and ``slice``: keep each ping's candidate on the cheapest sequence.
+
+    All sequences advance together, so there is one step for each ping of the longest.
+    """
     options = options.sort_values(["vehicle", "slice", "micros", *_SEGMENT], ignore_index=True)
-    vehicles, slices, times = (options[name].to_numpy() for name in ("vehicle", "slice", "micros"))
-    segments = list(zip(*(options[name].tolist() for name in _SEGMENT)))
-    costs = ((options["offset_m"] / GPS_NOISE_METRES) ** 2 / 2).tolist()
-    new_slice, gaps = np.r_[
-        True, (vehicles[1:] != vehicles[:-1]) | (slices[1:] != slices[:-1])
-    ], np.diff(times, prepend=0)
-    restarts = (new_slice | (gaps > TRIP_GAP)).tolist()
-    bounds = [*np.flatnonzero(new_slice | (gaps != 0)).tolist(), len(options)]
-    came_from, endings, earlier = [-1] * len(options), [], range(0)
-    for start, stop in zip(bounds, bounds[1:]):
-        if not restarts[start]:
-            for row in range(start, stop):
-                cost, came_from[row] = min((costs[at] + _move_cost(segments[at], segments[row]), at) for at in earlier)
-                costs[row] += cost
-        elif earlier:
-            endings.append(min(earlier, key=costs.__getitem__))
-        earlier = range(start, stop)
-    chosen = []
-    for row in [*endings, min(earlier, key=costs.__getitem__)]:
-        while row >= 0:
-            chosen.append(row)
-            row = came_from[row]
+    junctions = pd.factorize(pd.concat([options["src"], options["dst"]]))[0].reshape(2, -1)
+    segments = np.column_stack([options["road_id"], *junctions])
+    costs = (options["offset_m"].to_numpy() / GPS_NOISE_METRES) ** 2 / 2
+    gaps = np.diff(options["micros"], prepend=0)
+    restarts = ~options.duplicated(["vehicle", "slice"]).to_numpy() | (gaps > TRIP_GAP)
+    firsts = np.flatnonzero(restarts | (gaps != 0))
+    sizes, opens, pings = np.diff(firsts, append=len(options)), restarts[firsts], np.arange(len(firsts))
+    ping_of = np.repeat(pings, sizes)
+    steps = (pings - np.maximum.accumulate(pings * opens))[ping_of]
+
+    came_from = np.full(len(options), -1)
+    for rows in np.split(steps.argsort(kind="stable"), np.bincount(steps).cumsum())[1:-1]:
+        counts = sizes[ping_of[rows] - 1]
+        starts = counts.cumsum() - counts
+        before = np.repeat(firsts[ping_of[rows] - 1] - starts, counts) + np.arange(counts.sum())
+        totals = costs[before] + _move_costs(segments[before], segments[np.repeat(rows, counts)])
+        best = _cheapest(totals, starts)
+        came_from[rows], costs[rows] = before[best], costs[rows] + totals[best]
+    chosen, rows = np.zeros(len(options), bool), _cheapest(costs, firsts)[np.append(opens[1:], True)]
+    while len(rows):
+        chosen[rows] = True
+        rows = came_from[rows][came_from[rows] >= 0]
     decoded = options.loc[chosen]
     return decoded.loc[decoded["micros"] // SLICE == decoded["slice"], ["vehicle", "micros", *_SEGMENT]]
 
