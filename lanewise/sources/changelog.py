@@ -14,18 +14,35 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lanewise.plans.joins import join_lookup
+from lanewise.plans.workspace import Stored
 from lanewise.sources.tables import empty_frame
 from lanewise.sources.versioned import Versions
 
 # Changes collect in this many runs before any is rewritten. A run absorbs one of up to this many times its rows.
 LOOSE_RUNS, ABSORBED_SIZE = 4, 2
+PUSHED_KEYS = 2000
+# Small row groups, with filters that fit their size and stay selective when asked for that many keys at once.
+_LOOKUP_OPTIONS = {
+    "parquet.block.size": 4 << 20,
+    "parquet.bloom.filter.enabled#{key}": True,
+    "parquet.bloom.filter.fpp#{key}": 1e-5,
+    "parquet.bloom.filter.max.bytes": 4 << 20,
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.candidates.number#{key}": 10,
+}
 
 
 class ChangeLog:
-    """``resolve`` combines all rows of a key, and must give the same result in whatever portions it is applied."""
+    """``resolve`` combines all rows of a key, and must give the same result in whatever portions it is applied.
 
-    def __init__(self, spark: SparkSession, path: str, resolve: Callable[[DataFrame], DataFrame]):
-        self._spark, self._versions, self._resolve = spark, Versions(spark, path), resolve
+    If rows are looked up by a ``key`` column, Parquet keeps a Bloom filter of it for each row group.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, resolve: Callable[[DataFrame], DataFrame], key: str | None = None
+    ):
+        self._spark, self._versions, self._resolve, self._key = spark, Versions(spark, path), resolve, key
 
     def is_committed(self, version: int) -> bool:
         return self._versions.is_committed(version)
@@ -42,10 +59,17 @@ class ChangeLog:
             raise FileNotFoundError(f"{self._versions.path} holds no committed version")
         return empty_frame(self._spark, schema)
 
-    def unresolved(self, schema: StructType, before: int | None = None) -> DataFrame:
-        """All stored rows, for a caller that narrows them to some keys before it resolves them."""
-        runs = self.runs(before)
-        return self._rows(runs) if runs else empty_frame(self._spark, schema)
+    def look_up(self, rows: Stored, before: int | None = None) -> DataFrame:
+        """The current rows that share their key with any of the given ones, which have the table's columns.
+
+        Up to ``PUSHED_KEYS`` keys are handed to the scan, which then skips the row groups without any. More keys
+        would touch most row groups anyway, and are joined.
+        """
+        runs, keys = self.runs(before), rows.reshaped(rows.frame.select(self._key))
+        stored = self._rows(runs) if runs else empty_frame(self._spark, rows.frame.schema)
+        if runs and keys.rows <= PUSHED_KEYS:
+            return self._resolve(stored.where(F.col(self._key).isin(*(key for (key,) in keys.frame.collect()))))
+        return self._resolve(join_lookup(stored, keys, [self._key], "left_semi"))
 
     def append(self, changes: DataFrame, version: int | None = None) -> None:
         """Store ``changes``. Streaming jobs pass their micro-batch number as ``version``; a repeat does nothing."""
@@ -67,7 +91,10 @@ class ChangeLog:
     def _write(self, rows: DataFrame, version: int, name: str) -> dict:
         resolved, written = self._resolve(rows), Observation()
         counted = resolved.observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(self._versions.folder(version).child(name).path, mode="overwrite")
+        writer = counted.write
+        if self._key is not None:
+            writer = writer.options(**{name.format(key=self._key): value for name, value in _LOOKUP_OPTIONS.items()})
+        writer.parquet(self._versions.folder(version).child(name).path, mode="overwrite")
         return {"version": version, "folder": name, "rows": written.get["rows"], "schema": resolved.schema.jsonValue()}
 
     def _rows(self, runs: Sequence[dict]) -> DataFrame:

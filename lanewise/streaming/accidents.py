@@ -37,7 +37,7 @@ class DailyAccidentCounts:
     SCHEMA = "state string, date date, accidents bigint, severe bigint"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._versions = ChangeLog(spark, f"{folder}/versions", self._newest)
+        self._versions = ChangeLog(spark, f"{folder}/versions", self._newest, key="accident_id")
         self._counts = ChangeLog(spark, f"{folder}/counts", self._summed)
         self._headerless = f"{folder}/headerless_files"
 
@@ -58,9 +58,7 @@ class DailyAccidentCounts:
                 records.select("accident_id", "state", F.to_date("start_time").alias("date"), severe, *RECORD_ORIGIN)
             )
         )
-        stored = self._versions.unresolved(delivered.frame.schema, batch.number)
-        ids = delivered.reshaped(delivered.frame.select("accident_id"))
-        before = materialize(self._newest(join_lookup(stored, ids, ["accident_id"], "left_semi"))).frame
+        before = materialize(self._versions.look_up(delivered, batch.number)).frame
         after = self._newest(before.unionByName(delivered.frame))
         added = after.selectExpr("state", "date", "1L AS accidents", "bigint(severe) AS severe")
         self._counts.append(added.union(before.selectExpr("state", "date", "-1L", "bigint(-severe)")), batch.number)

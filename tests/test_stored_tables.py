@@ -14,6 +14,7 @@ from lanewise.accidents import dashboard, loading
 from lanewise.accidents import sql as accident_sql
 from lanewise.accidents.enrich import ADDED_COLUMNS
 from lanewise.operators.nearest import SegmentIndex
+from lanewise.plans.workspace import materialize
 from lanewise.roads import sql as road_sql
 from lanewise.roads.history import SegmentHistory
 from lanewise.sources.changelog import ChangeLog
@@ -140,10 +141,26 @@ def test_small_changes_to_a_large_table_write_about_their_own_size(spark, tmp_pa
     assert [Path(folder).name[-1] for folder in log.superseded_folders()] == ["1", "2", "3"]
 
 
-def test_the_ping_history_takes_arrivals_in_any_order_and_rewrites_only_their_dates(spark, awkward_dir, tmp_path):
+def test_looking_up_a_delivery_reads_only_the_row_groups_with_its_ids(spark, tmp_path):
+    log, ids = ChangeLog(spark, str(tmp_path), lambda rows: rows, key="key"), "md5(string(id)) AS key"
+    log.append(spark.range(0, 40_000, 1, 20).selectExpr(ids))
+    found = log.look_up(materialize(spark.range(39_950, 40_100).selectExpr(ids)))
+    assert len(found.collect()) == 50
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 4000
+
+
+def test_the_ping_history_takes_any_order_and_an_interruption_and_rewrites_only_touched_dates(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     pings, messages = (read_table(spark, awkward_dir, name) for name in ("pings", "ping_messages"))
     history = PingHistory(spark, str(tmp_path))
     history.fold_pings(pings.where("ping_id % 2 = 1"))
+    before = rows_of(history.read())
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Location, "create_text", fail)
+        history.fold_messages(messages)
+    assert_rows(history.read(), before)
     history.fold_messages(messages)
     history.fold_pings(pings)
     history.fold_pings(pings.where("date(ts) = '2024-03-11'"))
