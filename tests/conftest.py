@@ -9,11 +9,12 @@ from lanewise.plans.joins import BROADCAST_LIMIT_SETTING
 from lanewise.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_tables
+from tests.workers import run_tests
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "2",
     "spark.default.parallelism": "4",
-    "spark.driver.memory": "6g",
+    "spark.driver.memory": "5g",
     # Thousands of tiny plans: quick compilation pays off more than peak speed.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     # Planning again after every stage takes longer than the stages. The query comparisons turn it back on.
@@ -24,6 +25,11 @@ SETTINGS = {
 }
 
 
+@pytest.hookimpl(tryfirst=True)
+def pytest_runtestloop(session: pytest.Session) -> bool | None:
+    return run_tests(session)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}

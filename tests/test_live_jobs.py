@@ -107,7 +107,7 @@ def test_a_silent_topic_still_gets_its_last_interval(spark, roads, tmp_path):
     wait_for(query, (tmp_path / "copies" / "_SUCCESS").exists)
     assert_rows(copies.read(spark).select("car_id"), [(1,)])
     assert {path.name for path in (tmp_path / "out").iterdir()} == {
-        "traffic", "speed_limit_exceeded", monitor.PENALTIES
+        "_claims", "traffic", "speed_limit_exceeded", monitor.PENALTIES
     }
 
 
