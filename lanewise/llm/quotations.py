@@ -13,9 +13,10 @@ from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_digest
+from xxhash import xxh3_64_intdigest
 
-from lanewise.llm.corpus import annotate, whole_text
+from lanewise.llm.corpus import annotate, shuffles_freed, whole_text
+from lanewise.operators.ranking import first_per_group
 from lanewise.plans.joins import join_lookup
 from lanewise.plans.workspace import materialize
 
@@ -33,7 +34,8 @@ _DATED_ATTRIBUTION = re.compile(rf"(?:On|Am|Le|El) (?:\S++ ){{0,2}}\d.{{0,160}}\
 _ATTRIBUTION = re.compile(rf"(?:^(?:\S++ |(?:On \w++, )?{_SENDER})|(?<=[.!?]) {_SENDER}){_WROTE} ?:\Z")
 _PASSAGE_END = re.compile(r"[.!?。]\s|\n\s*\n")
 _WORD = re.compile(r"\w+")
-_PARSED = "body string, passages array<struct<level: int, digest: binary, chars: int, whole: boolean>>"
+_MESSAGE = ["scope", "message"]
+_PARSED = "body string, passages array<struct<level: int, digest: long, chars: int, whole: boolean>>"
 
 
 def _fenced(lines: list[str]) -> set[int]:
@@ -92,7 +94,7 @@ def _passages(block: str, quoted: bool) -> Iterator[tuple[str, int, bool]]:
                 break
 
 
-def _parse(text: str) -> tuple[str, list[tuple[int, bytes, int, bool]]]:
+def _parse(text: str) -> tuple[str, list[tuple[int, int, int, bool]]]:
     """A message's own text, and its passages at every level. Case, punctuation and line wrapping are ignored."""
     own, passages = [], set()
     for level, lines in groupby(quote_levels(text), itemgetter(0)):
@@ -100,57 +102,75 @@ def _parse(text: str) -> tuple[str, list[tuple[int, bytes, int, bool]]]:
         if level == 0 and block.strip():
             own.append(block.strip("\n"))
         for passage, chars, whole in _passages(block, level > 0):
-            passages.add((level, xxh3_64_digest(passage.encode()), chars, whole))
+            passages.add((level, xxh3_64_intdigest(passage.encode()) - (1 << 63), chars, whole))
     return "\n".join(own).strip(), sorted(passages)
 
 
-def link_replies(messages: DataFrame) -> DataFrame:
-    """Each distinct ``conv_id``, ``turn``, ``role`` and ``text`` with its ``body`` and the ``parent`` that it answers.
-
-    ``message`` and ``parent`` identify messages within their ``scope``, the conversation. The parent is the earlier
-    message quoted at the shallowest level; of several, the one quoted at most length, then the latest. Such a link
-    is ``by_quote``. A quote as short as "Yes." is from the turn just before, if that wrote it too. A message that
-    quotes none answers the turn just before it, if there is one.
-
-    Repeated rows count once, and different messages may share a turn. Null ids form one conversation, a null
-    text is empty, and a message without a turn stands alone. Texts are parsed whole, however long. Other columns
-    are ignored, and an empty table gives an empty result.
-    """
-    distinct = messages.select("conv_id", F.col("turn").cast("long"), "role", whole_text().alias("text")).distinct()
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Every row's ``scope``, ``message``, ``role``, ``body`` and ``passages``, stored without any shuffle."""
+    texts = messages.select("conv_id", F.col("turn").cast("long"), "role", whole_text().alias("text"))
     message = F.struct("turn", F.xxhash64(F.isnull("role"), "role", "text").alias("content"))
-    keyed = distinct.select(F.struct("conv_id").alias("scope"), message.alias("message"), "role", "text")
-    parsed = materialize(annotate(keyed, _parse, _PARSED, F.col("text")).drop("text")).frame
+    keyed = texts.select(F.struct("conv_id").alias("scope"), message.alias("message"), "role", "text")
+    return materialize(annotate(keyed, _parse, _PARSED, F.col("text")).drop("text")).frame
+
 
-    ordered = parsed.where("message.turn IS NOT NULL")
+def _quoted_messages(ordered: DataFrame) -> DataFrame:
+    """Each message that quotes an earlier one, with the one that it answers as ``quoted``."""
     passages = ordered.select("scope", "message", F.inline("passages"))
     written = passages.where("level = 0")
-    originals = written.groupBy("scope", "digest").agg(F.min("message").alias("original"))
+    originals = written.groupBy("digest", "scope").agg(F.min("message").alias("original"))
     just_written = (
         written.where(F.col("chars") < MIN_PASSAGE_CHARS)
-        .groupBy("scope", "digest", F.expr("try_add(message.turn, 1) AS turn"))
+        .groupBy("digest", "scope", F.expr("try_add(message.turn, 1) AS turn"))
         .agg(F.min("message").alias("recent"))
     )
-    matched = join_lookup(passages.where("level > 0"), materialize(originals), ["scope", "digest"])
-    short = F.col("whole") & (F.col("chars") < MIN_PASSAGE_CHARS)
+    is_short = F.col("whole") & (F.col("chars") < MIN_PASSAGE_CHARS)
+    quotes = passages.where("level > 0").withColumn("turn", F.col("message.turn"))
+    quotes = join_lookup(quotes, materialize(just_written), ["digest", "scope", "turn"], "left")
     # A block and its sentences cover the same text, so their lengths are not added up.
     chars = F.expr("greatest(sum(if(whole, chars, 0)), sum(if(whole, 0, chars)))")
-    keys = ["scope", "digest", "turn"]
-    quoted = (
-        join_lookup(matched.withColumn("turn", F.col("message.turn")), materialize(just_written), keys, "left")
-        .withColumn("original", F.coalesce(F.when(short, F.col("recent")), "original"))
+    return (
+        join_lookup(quotes, materialize(originals), ["digest", "scope"])
+        .withColumn("original", F.coalesce(F.when(is_short, F.col("recent")), "original"))
         .where("original.turn < message.turn")
         .groupBy("scope", "message", "original")
         .agg(F.min("level").alias("level"), chars.alias("chars"))
         .groupBy("scope", "message")
         .agg(F.expr("max(struct(-level, chars, original)).original AS quoted"))
     )
-    turns = ordered.groupBy("scope", F.expr("try_add(message.turn, 1) AS turn")).agg(F.min("message").alias("previous"))
-    with_previous = join_lookup(
-        parsed.withColumn("turn", F.col("message.turn")), materialize(turns), ["scope", "turn"], "left"
-    )
-    return with_previous.join(quoted, ["scope", "message"], "left").selectExpr(
-        "scope", "message", "role", "body", "coalesce(quoted, previous) AS parent", "quoted IS NOT NULL AS by_quote"
-    )
+
+
+def _parents(parsed: DataFrame) -> DataFrame:
+    """Each distinct message's ``parent`` and ``by_quote``. Only keys and hashes are shuffled to find them."""
+    distinct, has_turn = parsed.select("scope", "message").distinct(), F.isnotnull("message.turn")
+    following = distinct.where(has_turn).groupBy("scope", F.expr("try_add(message.turn, 1) AS turn"))
+    turns = materialize(following.agg(F.min("message").alias("previous")))
+    with_previous = join_lookup(distinct.withColumn("turn", F.col("message.turn")), turns, ["scope", "turn"], "left")
+    both = with_previous.join(_quoted_messages(parsed.where(has_turn)), _MESSAGE, "left")
+    return materialize(
+        both.selectExpr(*_MESSAGE, "coalesce(quoted, previous) AS parent", "quoted IS NOT NULL AS by_quote")
+    ).frame
+
+
+def _with_bodies(links: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Dropping the repeats and joining share one shuffle of the bodies."""
+    return first_per_group(parsed.drop("passages"), _MESSAGE, ["role"]).join(links, _MESSAGE)
+
+
+def link_replies(messages: DataFrame) -> DataFrame:
+    """Each distinct ``conv_id``, ``turn``, ``role`` and ``text`` with its ``body`` and the ``parent`` that it answers.
+
+    ``message`` and ``parent`` identify messages within their ``scope``, the conversation. The parent is the earlier
+    message quoted at the shallowest level; of several, the one quoted at most length, then the latest. Such a link
+    is ``by_quote``. A quote as short as "Yes." is from the turn just before, if that wrote it too. A message that
+    quotes none answers the turn just before it, if there is one.
+
+    Repeated rows count once, and different messages may share a turn. Null ids form one conversation, a null
+    text is empty, and a message without a turn stands alone. Texts are parsed whole, however long. Other columns
+    are ignored, and an empty table gives an empty result.
+    """
+    parsed = _parsed(messages)
+    return _with_bodies(_parents(parsed), parsed)
 
 
 def _branch_positions(links: DataFrame) -> DataFrame:
@@ -195,8 +215,10 @@ def build_conversations(messages: DataFrame, messages_per_row: int = MESSAGES_PE
     answers ``replies_to_turn`` of another branch or nothing. A long branch continues in further rows, numbered by
     ``part``. A null role is ``unknown``; other odd rows are treated as in :func:`link_replies`.
     """
-    links = materialize(link_replies(messages)).frame
-    placed = links.join(_branch_positions(links), ["scope", "message"])
+    with shuffles_freed(messages.sparkSession):
+        parsed = _parsed(messages)
+        links = _parents(parsed)
+        placed = _with_bodies(links.join(_branch_positions(links), _MESSAGE), parsed)
     item = F.struct(
         "position",
         F.col("message.turn").alias("turn"),
