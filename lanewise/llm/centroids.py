@@ -27,6 +27,10 @@ def distances(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", offsets, offsets))
 
 
+def _chunks(rows: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(rows, len(rows) // _POINTS_AT_ONCE + 1)
+
+
 def _equal_clusters(points: np.ndarray, count: int) -> Iterator[np.ndarray]:
     """Halve the points again and again by two-means, each time cutting where both sides get their due share."""
     if count == 1:
@@ -43,7 +47,7 @@ def _equal_clusters(points: np.ndarray, count: int) -> Iterator[np.ndarray]:
 def balanced_centroids(points: np.ndarray, count: int) -> np.ndarray:
     """Centroids with about equally many points: equal clusters, refined by k-means in which a full one costs more."""
     centroids = on_sphere(np.array([cluster.mean(axis=0) for cluster in _equal_clusters(points, count)]))
-    prices, chunks = np.zeros(count), np.array_split(points, -(-len(points) // _POINTS_AT_ONCE))
+    prices, chunks = np.zeros(count), _chunks(points)
     for _ in range(_REFINEMENTS):
         chosen = np.concatenate([(chunk @ centroids.T - prices).argmax(axis=1) for chunk in chunks])
         sizes, totals = np.bincount(chosen, minlength=count), np.zeros_like(centroids)
@@ -64,7 +68,7 @@ class CentroidGraph:
     @classmethod
     def over(cls, centroids: np.ndarray, degree: int) -> CentroidGraph:
         count, degree = len(centroids), min(degree + 1, len(centroids))
-        chunks = np.array_split(centroids, -(-count // _POINTS_AT_ONCE))
+        chunks = _chunks(centroids)
         near = [np.argpartition(-chunk @ centroids.T, degree - 1, axis=1)[:, :degree].copy() for chunk in chunks]
         far = (np.arange(count)[:, None] + (1 << np.arange(count.bit_length()))) % count
         return cls(centroids, np.hstack([np.concatenate(near), far]).astype(np.int32))
@@ -100,20 +104,25 @@ class CentroidGraph:
         while len(fresh):
             seen[fresh], known = True, len(pairs)
             pairs = np.append(pairs, fresh)
-            chunks = np.array_split(fresh, -(-len(fresh) // (8 * _POINTS_AT_ONCE)))
-            measured = [distances(points[chunk // count], self.centroids[chunk % count]) for chunk in chunks]
+            measured = [distances(points[some // count], self.centroids[some % count]) for some in _chunks(fresh)]
             distance = np.concatenate([distance, *measured])
             order = np.lexsort((distance, pairs // count))
             pairs, distance = pairs[order], distance[order]
             place = places_in_runs(pairs // count)
             kept = (place < beam) | (distance <= follow_ratio * _least(distance, place))
-            point, centroid = np.divmod(pairs[kept & (order >= known)], count)
+            fresh = np.concatenate([self._follow(some, seen) for some in _chunks(pairs[kept & (order >= known)])])
             pairs, distance = pairs[kept], distance[kept]
-            linked = (point[:, None] * count + self.links[centroid]).ravel()
-            fresh = np.unique(linked[~seen[linked]])
         near = distance <= ratio * _least(distance, places_in_runs(pairs // count))
         return *np.divmod(pairs[near], count), distance[near]
 
+    def _follow(self, pairs: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        """The pairs of point and centroid, each as one number, that the links lead to for the first time."""
+        point, centroid = np.divmod(pairs, len(self.centroids))
+        linked = (point[:, None] * len(self.centroids) + self.links[centroid]).ravel()
+        fresh = np.unique(linked[~seen[linked]])
+        seen[fresh] = True
+        return fresh
+
 
 def _least(distance: np.ndarray, place: np.ndarray) -> np.ndarray:
     """The first distance of each run. For a point right on a centroid that is zero, so half the next stands in."""
