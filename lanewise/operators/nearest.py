@@ -221,7 +221,7 @@ class StoredSegmentIndex(SegmentIndex):
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
         """Whether the folder holds a whole index. The manifest is written last."""
-        return Location(spark, f"{path}/{_MANIFEST}").exists()
+        return _MANIFEST in Location(spark, path).names()
 
     def freeze(self) -> StoredSegmentIndex:
         return self
