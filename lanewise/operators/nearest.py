@@ -35,7 +35,7 @@ from lanewise.functions.geo import (
 )
 from lanewise.operators.ranking import first_per_group, top_per_group
 from lanewise.plans.joins import join_lookup
-from lanewise.plans.parallel import clustered, side_by_side, task_count
+from lanewise.plans.parallel import side_by_side, task_count
 from lanewise.plans.workspace import materialize, scratch_folder
 from lanewise.sources.storage import Location
 
@@ -102,19 +102,22 @@ class SegmentIndex:
         """Write the segments and their boxes into a new folder, which any later job can open."""
         spark, (directory, tile_level) = self._located.sparkSession, _tiling(self._levels)
 
-        def write(level: int, groups: DataFrame) -> DataFrame:
+        def write(level: int, groups: DataFrame) -> dict:
             tiles = ["tile"] if level < directory else []
             if tiles:
-                groups = clustered(groups.selectExpr("*", f"{_region('a_cell', tile_level)} AS tile"), *tiles)
+                tiled = groups.selectExpr("*", f"{_region('a_cell', tile_level)} AS tile")
+                groups = tiled.repartition(task_count(spark), *tiles)
             groups.write.partitionBy(*tiles).parquet(f"{path}/level-{level}")
-            return spark.read.schema(groups.schema).parquet(f"{path}/level-{level}")
+            return groups.schema.jsonValue()
 
-        segments = write(0, self._groups(0))
-        boxes = side_by_side(spark, [partial(write, level, _boxes(segments, level)) for level in self._levels])
+        segments = materialize(self._groups(0))
+        tables = {**{level: _boxes(segments.frame, level) for level in self._levels}, 0: segments.frame}
+        schemas = side_by_side(spark, [partial(write, *table) for table in tables.items()])
+        segments.discard()
         manifest = {
             "search": [self._depth, self._max_km, self._tolerance and astuple(self._tolerance)],
             "levels": self._levels,
-            "schemas": [table.schema.jsonValue() for table in (*boxes, segments)],
+            "schemas": schemas,
         }
         Location(spark, f"{path}/{_MANIFEST}").create_text(json.dumps(manifest))
         return StoredSegmentIndex(spark, path)
@@ -228,7 +231,6 @@ class StoredSegmentIndex(SegmentIndex):
 
     def _descend(self, cells: DataFrame) -> DataFrame:
         directory, tile_level = _tiling(self._levels)
-        cells = materialize(cells).frame
         coarse = {level: groups for level, groups in self._tables.items() if level >= directory}
         tiles = F.expr(f"array_join(collect_set({_region('a_cell', tile_level)}), ', ')")
         pairs = materialize(self._refine(cells, None, _WHOLE_GLOBE, coarse), tiles=tiles)

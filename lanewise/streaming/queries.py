@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise import schemas
+from lanewise.operators.nearest import stored_index
+from lanewise.plans.parallel import side_by_side
 from lanewise.plans.workspace import new_folder
 from lanewise.session import keep_state_on_disk
 from lanewise.sources.replay import replay_table
@@ -46,7 +48,8 @@ class _Run:
 def _monitor_outputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     run = _Run(spark, data_dir, "vehicle-monitor")
     targets = monitor.MonitorTargets(run.output)
-    live_monitor.vehicle_monitor(run.stream("ping_messages"), run.segments(), targets, run.checkpoint).finish()
+    messages, index = side_by_side(spark, [lambda: run.stream("ping_messages"), lambda: stored_index(run.segments())])
+    live_monitor.vehicle_monitor(messages, index, targets, run.checkpoint).finish()
     return targets.read(spark)
 
 
