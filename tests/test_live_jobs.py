@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.streaming import StreamingQuery
 
-from lanewise import schemas
+from lanewise import cli, schemas
 from lanewise.functions.clock import utc_now
 from lanewise.session import keep_state_on_disk
 from lanewise.sources.tables import ParquetTable
@@ -156,7 +156,7 @@ def test_a_backlog_drains_in_bounded_batches(spark, tmp_path):
     assert sorted(row.payload for rows in batches for row in rows) == sent
 
 
-def test_the_batch_log_shows_an_overrun_and_the_lag(spark, tmp_path):
+def test_the_batch_log_shows_an_overrun_and_the_lag(spark, tmp_path, capsys):
     inbox, checkpoint = Inbox(spark, tmp_path / "in"), f"{tmp_path}/checkpoint"
     assert batch_log(spark, checkpoint).isEmpty()
     inbox.deliver(*(message(car, utc_now().replace(tzinfo=None) - timedelta(minutes=car), car, 30) for car in (1, 5)))
@@ -165,6 +165,8 @@ def test_the_batch_log_shows_an_overrun_and_the_lag(spark, tmp_path):
     entry, health = batch_log(spark, checkpoint).first(), hourly_health(batch_log(spark, checkpoint)).first()
     assert (entry.micro_batch, entry.rows, entry.overran, health.overruns) == (0, 2, True, 1)
     assert entry.seconds > 1.1 and 301 < entry.lag_seconds < 480
+    cli.main(["stream-health", checkpoint], spark)
+    assert "worst_lag_seconds" in capsys.readouterr().out
 
 
 def test_a_late_report_is_listed_and_warns_the_cars_still_to_come(spark, tmp_path):

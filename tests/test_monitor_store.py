@@ -14,8 +14,10 @@ from lanewise.operators.nearest import SegmentIndex
 from lanewise.sources.storage import Register
 from lanewise.sources.tables import ParquetTable, read_table
 from lanewise.streaming import sql as stream_sql
-from lanewise.streaming.memory import BatchNotes, CarriedRows
+from lanewise.streaming.jobs import MicroBatch
+from lanewise.streaming.memory import CarriedRows
 from lanewise.streaming.monitor import vehicle_monitor
+from lanewise.streaming.topic import decoded_for_storage
 from lanewise.vehicles import monitor, retention, sql
 from lanewise.vehicles.store import PENALTIES, MonitorStore, Part, place
 from tests.support import assert_matches_sql, assert_rows, at, frame, rows_of, write_tables
@@ -101,19 +103,30 @@ def test_any_order_and_a_crash_halfway_through_a_revision_change_nothing(index,
         site.receive(*shuffled[80:])
     site.job().finish()
     site.assert_as_if_in_order()
-    kept = {path.name for path in tmp_path.glob("checkpoint/*") if path.is_dir()} - {"commits", "offsets", "sources"}
-    assert kept == {"journal", "notes"} and len(list(tmp_path.glob("checkpoint/notes/[!.]*"))) == 2
-
-
-def test_fifty_batches_and_restarts_leave_two_slots_of_state(spark, tmp_path):
-    for number in (*range(25), *range(24, 50)):
-        carried = CarriedRows(f"{tmp_path}/carried", "id bigint")
-        if number % 7 == 3:
-            carried.write(carried.read(spark, number).union(spark.range(number, number + 1)), number)
-        BatchNotes(spark, str(tmp_path)).write(number, {"number": number})
-    assert_rows(carried.read(spark, 50), [(number,) for number in range(3, 50, 7)])
-    assert [BatchNotes(spark, str(tmp_path)).read(number) for number in (49, 50)] == [{"number": 49}, None]
-    assert sorted(path.name for path in tmp_path.glob("*/[!.]*")) == ["0", "1", "slot-0", "slot-1", "turn"]
+
+
+def test_fifty_batches_with_restarts_leave_as_much_state_as_two(index, tmp_path):
+    site, files = Site(index, tmp_path), []
+    idle = decoded_for_storage(frame(site.spark, [], schemas.MESSAGES))
+    for number in range(50):
+        batch = MicroBatch(number, idle, is_empty=True)
+        if number % 24 == 0:
+            site.sent.append(message(number, at(number), 1, 70))
+            arrived = decoded_for_storage(frame(site.spark, site.sent[-1:], schemas.MESSAGES))
+            handle, batch = site.job()._handler, MicroBatch(number, arrived, is_empty=False)
+        handle(batch)
+        state = [*tmp_path.glob("checkpoint/**/[!.]*"), *tmp_path.glob("out/_claims/**/[!.]*")]
+        files.append(sorted(path for path in state if path.suffix != ".parquet"))
+    assert files[-1] == files[1] and site.spark.read.parquet(f"{tmp_path}/checkpoint/journal").count() == 1
+    site.assert_as_if_in_order()
+
+
+def test_carried_rows_take_two_slots_and_survive_a_repeated_batch(spark, tmp_path):
+    carried = CarriedRows(str(tmp_path), "id bigint")
+    for number in (3, 4, 4, 9, 10):
+        carried.write(carried.read(spark, number).union(spark.range(number, number + 1)), number)
+    assert_rows(carried.read(spark, 11), [(3,), (4,), (9,), (10,)])
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["slot-0", "slot-1", "turn"]
 
 
 def test_a_half_written_value_leaves_the_one_before(spark, tmp_path):

@@ -183,7 +183,8 @@ def test_from_a_gpx_track_to_penalties(spark, tmp_path):
     cli.main(["publish-fleet", f"{tmp_path}/prepared/routes", topic, f"{tmp_path}/unreadable"], spark)
     sent = [json.loads(line) for path in Path(topic).glob("part-*") for line in path.read_text().splitlines()]
     assert len(sent) == 30 and max(ping["timestamp"] for ping in sent) == "2024-01-01T08:00:44.000000"
-    for command, inputs in (("vehicle-monitor", [roads]), ("last-positions", [roads]), ("archive-topic", [])):
+    cli.main(["index-segments", roads, index := f"{tmp_path}/index"], spark)
+    for command, inputs in (("vehicle-monitor", [roads]), ("last-positions", [index]), ("archive-topic", [])):
         cli.main(
             [command, topic, *inputs, f"{tmp_path}/{command}", f"{tmp_path}/{command}-progress", "--mode", "finish"],
             spark,
