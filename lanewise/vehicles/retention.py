@@ -74,7 +74,7 @@ class _StoredDate:
     sizes: dict[str, int]
 
     @classmethod
-    def survey(cls, store: MonitorStore, day: date) -> _StoredDate:
+    def measure(cls, store: MonitorStore, day: date) -> _StoredDate:
         files, sizes = zip(*(store.date_folder(name, day).usage() for name in _TABLES))
         return cls(day, dict(zip(_TABLES, files)), dict(zip(_TABLES, sizes)))
 
@@ -175,11 +175,11 @@ def run_retention(
     def is_due(stored: _StoredDate) -> bool:
         return stored.is_scattered(file_bytes) or (is_old(stored) and any(stored.files[name] for name in _POINTS))
 
-    due = {day for day in days if day < today and is_due(_StoredDate.survey(store, day))}
+    due = {day for day in days if day < today and is_due(_StoredDate.measure(store, day))}
     store.retention.take(claimed := due - store.monitor.dates())
     claimed -= store.monitor.dates()
     # The monitor may have written once more before the claim was taken.
-    dates = [_StoredDate.survey(store, day) for day in claimed]
+    dates = [_StoredDate.measure(store, day) for day in claimed]
     old = {stored.day for stored in dates if is_old(stored)}
     if claimed:
         name = f"staging/{uuid.uuid4().hex}"
