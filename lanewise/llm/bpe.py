@@ -196,6 +196,8 @@ def _encoded_slices(batches: Iterator[pa.RecordBatch], codec: Codec) -> Iterator
         bounds = [*np.unique(filled, return_index=True)[1], batch.num_rows]
         for start, end in zip(bounds, bounds[1:]):
             yield batch[start:end], codec.encode_all(batch["text"][start:end])
+    # A worker outlives its task, and would otherwise hold on to the most that it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def _cut_leaves(docs: Iterator[tuple], leaf_chars: int) -> Iterator[tuple]:

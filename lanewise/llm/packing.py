@@ -10,6 +10,7 @@ import heapq
 from bisect import insort
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -130,7 +131,10 @@ def _pack_groups(
     def pack_group(key: tuple, group: pa.Table) -> pa.Table:
         ordered = group.drop_columns("_group").sort_by([(name, "ascending") for name in _PIECE_ORDER])
         windows = fill_windows(ordered["length"].to_pylist(), capacity)
-        return describe(ordered, dict(enumerate(windows, key[0].as_py() * _SEQUENCES_PER_GROUP)))
+        packed = describe(ordered, dict(enumerate(windows, key[0].as_py() * _SEQUENCES_PER_GROUP)))
+        del ordered
+        pa.default_memory_pool().release_unused()
+        return packed
 
     return _dealt_into_groups(pieces, group_pieces).groupBy("_group").applyInArrow(pack_group, schema)
 
@@ -162,12 +166,17 @@ def assign_sequences(pieces: DataFrame, capacity: int = CAPACITY, group_pieces:
 def _whole_sequences(
     pieces: pa.Table, sequences: dict[int, tuple[int, ...]], capacity: int, schema: pa.Schema
 ) -> pa.Table:
-    columns, rows = [pieces[name].to_pylist() for name in (*_PIECE_ORDER, "ids")], []
+    """The ids are copied once, into the order of the sequences, each of which is then a stretch of that buffer."""
+    columns, rows = [pieces[name].to_pylist() for name in _PIECE_ORDER], []
     for sequence_id, items in sequences.items():
-        doc_ids, starts, lengths, ids = ([column[item] for item in items] for column in columns)
+        doc_ids, starts, lengths = ([column[item] for item in items] for column in columns)
         padding = 0 if sum(lengths).bit_count() == 1 else capacity - sum(lengths)
-        rows.append((sequence_id, sum(lengths), padding, doc_ids, starts, lengths, b"".join(ids)))
-    return pa.Table.from_batches([batch_of(rows, schema)])
+        rows.append((sequence_id, sum(lengths), padding, doc_ids, starts, lengths, None))
+    in_order = pieces["ids"].take(list(chain.from_iterable(sequences.values()))).cast(pa.binary())
+    _, offsets, data = (in_order.chunk(0) if in_order.num_chunks == 1 else in_order.combine_chunks()).buffers()
+    bounds = np.frombuffer(offsets, np.int32)[np.cumsum([0, *map(len, sequences.values())])]
+    ids = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(bounds), data])
+    return pa.table(batch_of(rows, schema)).set_column(schema.get_field_index("ids"), "ids", ids)
 
 
 def pack_sequences(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
