@@ -8,8 +8,7 @@ the records, and gives all later passes one snapshot. The headers are then joine
 from __future__ import annotations
 
 import re
-from functools import partial, reduce
-from operator import and_
+from functools import partial
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lanewise.plans.joins import join_lookup
 from lanewise.plans.workspace import Stored, materialize
+from lanewise.sources.archives import damaged_archives
 from lanewise.sources.csv_files import LINE, CsvFiles
 from lanewise.sources.inference import with_inferred_types
 from lanewise.sources.storage import Location, input_files
@@ -45,17 +45,18 @@ def _file_name(root: str) -> Column:
     return F.coalesce(given, below, F.substring_index(path, "/", -1))
 
 
-def _stored_lines(text: DataFrame) -> tuple[Stored, set[str]]:
+def _stored_lines(text: DataFrame, urls: list[str]) -> tuple[Stored, set[str]]:
     """The lines of all files that can be read to their end, and the paths of the others.
 
-    Spark can skip a corrupt file, but it then keeps the lines before the damage and tells nobody. The scan is
-    therefore left to fail, and started again without the file that the error names.
+    Spark can skip a corrupt file, but it then keeps the lines before the damage and tells nobody. Archives are
+    therefore tested beforehand. For any other fault the scan is left to fail, and started again without the file
+    that the error names.
     """
-    url, broken = F.col("_metadata.file_path"), set()
+    url, broken = F.col("_metadata.file_path"), set(map(_url_path, damaged_archives(text.sparkSession, urls)))
     place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
     line = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
     while True:
-        intact = text.where(reduce(and_, (~url.endswith(path) for path in broken), F.lit(True)))
+        intact = text.where(~F.regexp_replace(url, _SCHEME_AND_HOST, "").isin(broken)) if broken else text
         try:
             return materialize(intact.select(url.alias("_url"), place.alias("_place"), line.alias(LINE))), broken
         except (PySparkException, Py4JJavaError) as error:
@@ -74,11 +75,12 @@ def scan_csv(spark: SparkSession, path: str) -> CsvFiles:
     """The files in and below a folder, or one file, or those that a pattern matches. Compressed ones are unpacked.
 
     Every file has a row with its ``file_name`` and ``header``, which is null if the file is empty. One that cannot be
-    read to its end, such as a cut-off archive, ``is_broken`` and has no lines at all. Each such file costs the scan a
-    new start.
+    read to its end, such as a cut-off archive, ``is_broken`` and has no lines at all. Damaged gzip and bzip2 files are
+    found in one pass, however many there are; a file that fails in another way costs the scan a new start.
     """
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    (lines, broken), paths = _stored_lines(text), list(map(_url_path, input_files(text)))
+    urls = input_files(text)
+    (lines, broken), paths = _stored_lines(text, urls), list(map(_url_path, urls))
     listed = pa.table([paths, [name in broken for name in paths]], schema=_LISTING)
     headers = (
         lines.frame.where("_place IS NOT NULL")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import bz2
 import gzip
+import zlib
 from pathlib import Path
 
 import pytest
@@ -10,6 +12,7 @@ import pytest
 from lanewise import cli
 from lanewise.accidents.audit import AuditTargets, audit_deliveries
 from lanewise.accidents.loading import load_with_inferred_types, run_accident_etl
+from lanewise.sources.archives import is_damaged
 from lanewise.sources.csv_folder import read_csv, scan_csv
 from lanewise.sources.tables import ParquetTable
 from tests.support import assert_rows, at
@@ -58,6 +61,37 @@ def test_bad_files_are_set_aside_and_the_load_goes_on(spark, tmp_path):
     assert table.read(spark).count() == 2
 
 
+def test_any_number_of_damaged_archives_costs_no_new_start(spark, tmp_path):
+    text = "".join(["N\n", *(f"{n}\n" for n in range(50_000))]).encode()
+    whole, blocks = gzip.compress(text), bz2.compress(text, 1)
+    good = {"a.csv.gz": whole, "members.csv.gz": whole + gzip.compress(b"-1\n"), "b.csv.bz2": blocks, "c.csv": "N\n1"}
+    bad = {f"day {n}/cut+%é.csv.gz": whole[: -1 - 997 * n] for n in range(40)} | {
+        "checksum.csv.gz": whole[:-8] + bytes(8),
+        "hole.csv.gz": whole[:500] + bytes(64) + whole[564:],
+        "plain.csv.gz": text,
+        "cut.csv.bz2": blocks[:-12],
+        "hole.csv.bz2": blocks[:500] + bytes(64) + blocks[564:],
+    }
+    spark.sparkContext.setJobGroup("damaged archives", "")
+    scan = scan_csv(spark, folder_with(tmp_path, good | bad))
+    tracker = spark.sparkContext.statusTracker()
+    assert "FAILED" not in {tracker.getJobInfo(job).status for job in tracker.getJobIdsForGroup("damaged archives")}
+    assert_rows(scan.files.select("file_name", "is_broken"), [(name, name in bad) for name in good | bad])
+    assert_rows(scan.lines(["file_name"]).groupBy("file_name").count(), zip(good, [50_000, 50_001, 50_000, 1]))
+
+
+def test_a_fault_that_only_the_scan_meets_is_set_aside_too(spark, tmp_path):
+    files = {"a.csv": "N\n1", "b.csv.deflate": zlib.compress(b"N\n" + b"2\n" * 9999)[:-9], "c.csv.gz": CUT_ARCHIVE}
+    scan = scan_csv(spark, folder_with(tmp_path, files))
+    assert_rows(scan.files.select("file_name", "is_broken"), zip(files, [False, True, True]))
+    assert_rows(scan.records(scan.columns()), [("1",)])
+
+
+def test_an_archive_that_cannot_be_fetched_is_not_called_damaged(tmp_path):
+    assert not is_damaged((tmp_path / "missing.csv.gz").as_uri())
+    assert not is_damaged("unknown://host/a.csv.gz")
+
+
 def test_names_that_differ_only_in_a_foreign_capital_stay_apart(spark, tmp_path):
     source = folder_with(tmp_path / "in", {"a.csv": "État,ID\n1,x", "b.csv": "id,état\ny,2.5"})
     report = load_with_inferred_types(scan_csv(spark, source), ParquetTable(f"{tmp_path}/table"))
