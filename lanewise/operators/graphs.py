@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lanewise.plans.joins import join_lookup
@@ -24,6 +24,9 @@ from lanewise.plans.workspace import Stored, materialize
 
 # A block has at most the first number of edges. Smaller ones keep every core busy, down to the second number.
 BLOCK_EDGES, MIN_BLOCK_EDGES = 250_000, 1024
+# PageRank mixes this many states. The ridge keeps the weights moderate where states are nearly alike.
+_MIXED_STATES, _RIDGE = 8, 1e-10
+_STATE = ("score", "pending")
 
 # The block solvers travel with their tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -150,7 +153,7 @@ def _spread_block(edges: pd.DataFrame, nodes: pd.DataFrame, precision: float) ->
     src, dst, share = own.get_indexer(edges["src"]), own.get_indexer(edges["dst"]), edges["share"].to_numpy()
     inside = dst >= 0
     pending, gained = nodes["pending"].to_numpy(), np.zeros(len(own))
-    while pending.max() > precision:
+    while np.abs(pending).max() > precision:
         gained += pending
         pending = np.bincount(dst[inside], (pending[src] * share)[inside], len(own))
     outflow = pd.Series((gained[src] * share)[~inside]).groupby(edges["dst"].to_numpy()[~inside]).sum()
@@ -159,19 +162,60 @@ def _spread_block(edges: pd.DataFrame, nodes: pd.DataFrame, precision: float) ->
     return pd.concat([kept, passed]) if len(passed) else kept
 
 
+class _Extrapolation:
+    """Starts each exchange of rank from the best mixture of the last few states (Anderson, 1965).
+
+    A state is a ``score`` and a ``pending`` column, numbered by age. Any mixture whose weights add up to one is a
+    valid state too, and the inner products of the pending columns tell which has the least left to spread.
+    """
+
+    def __init__(self, nodes: int, damping: float):
+        self._products, self._weights = np.array([[float(nodes)]]), np.ones(1)
+        self._allowance, self._pace = float(nodes), math.sqrt(damping)
+
+    def mixture(self) -> list[str]:
+        """SQL for the ``score`` and ``pending`` to go on from."""
+        weights = list(enumerate(self._weights.tolist()))
+        return [" + ".join(f"{weight}D * {name}_{age}" for age, weight in weights) + f" AS {name}" for name in _STATE]
+
+    def aged(self) -> list[str]:
+        """SQL for the states that are remembered beside the next."""
+        return [f"{name}_{age - 1} AS {name}_{age}" for age in self._next_ages()[1:] for name in _STATE]
+
+    def measures(self) -> dict[str, Column]:
+        """The aggregates over the next table of states that :meth:`learn` needs."""
+        products = {f"product_{age}": F.expr(f"sum(pending_0 * pending_{age})") for age in self._next_ages()}
+        return {"mass": F.expr("sum(abs(pending_0))"), **products}
+
+    def learn(self, measured: dict[str, float]) -> None:
+        """Choose the next weights. Mixing pauses when it falls behind half the pace that plain exchanges guarantee."""
+        size = len(self._next_ages())
+        products = np.pad(self._products, (1, 0))[:size, :size]
+        products[0] = products[:, 0] = [measured[f"product_{age}"] for age in range(size)]
+        scale, identity = products.diagonal() ** -0.5, np.eye(size)
+        best = scale * np.linalg.solve(products * np.outer(scale, scale) + _RIDGE * identity, scale)
+        self._products, self._allowance = products, self._allowance * self._pace
+        self._weights = best / best.sum() if measured["mass"] <= self._allowance else identity[0]
+
+    def _next_ages(self) -> range:
+        return range(min(len(self._weights) + 1, _MIXED_STATES))
+
+
 def page_rank(
     edges: DataFrame, damping: float = 0.85, precision: float = 1e-10, block_edges: int = 4 * BLOCK_EDGES
 ) -> DataFrame:
     """``node`` and ``score`` for directed edges with a ``weight``. The scores add up to 1.
 
     Every node starts with one unit of pending rank. Absorbing a unit adds it to the node's score and
-    passes ``damping`` of it along the edges. The largest pending amount bounds the relative error of
-    every score, so the iterations end when it is below ``precision``. Random jumps, also those from dead
-    ends, reach all nodes alike and only scale the result.
+    passes ``damping`` of it along the edges. The largest pending amount, of either sign, bounds the relative
+    error of every score, so the iterations end when it is below ``precision``. Random jumps, also those from
+    dead ends, reach all nodes alike and only scale the result.
+
+    Each block is a range of node ids and has a task of its own. Only rank that crosses between blocks needs
+    another iteration, so ids that sort by location need the fewest.
     """
     stored = materialize(edges.select("src", "dst", "weight"))
-    # Rank that crosses between blocks costs an iteration each time, so there are only as many as memory demands.
-    blocks = max(1, math.ceil(stored.rows / block_edges))
+    blocks = block_count(stored, block_edges)
     ends = stored.frame.selectExpr("stack(2, src, weight, dst, 0 * weight) AS (node, weight)")
     nodes = materialize(
         ends.groupBy("node")
@@ -187,18 +231,27 @@ def page_rank(
         shares = materialize(shares).frame
 
     def spread_block(block_shares: pd.DataFrame, block_nodes: pd.DataFrame) -> pd.DataFrame:
-        return _spread_block(block_shares, block_nodes, precision)
+        # What a block leaves pending is added to what flows in, and the sum has to be within the precision.
+        return _spread_block(block_shares, block_nodes, precision / 16)
+
+    def by_block(rows: DataFrame, block: str) -> GroupedData:
+        return rows.repartitionById(blocks, block).groupBy(block)
 
-    state, previous = nodes.frame.selectExpr("node", "block", "0D AS score", "1D AS pending"), None
+    states, previous = nodes.frame.selectExpr("node", "block", "0D AS score_0", "1D AS pending_0"), None
     schema = f"node {_node_type(edges)}, block int, score double, pending double"
+    mixing = _Extrapolation(nodes.rows, damping)
     while True:
-        spread = shares.groupBy("edge_block").cogroup(state.groupBy("block")).applyInPandas(spread_block, schema)
-        gathered = spread.groupBy("node").agg(
-            F.max("block").alias("block"), F.sum("score").alias("score"), F.sum("pending").alias("pending")
+        start = states.selectExpr("node", "block", *mixing.mixture())
+        spread = by_block(shares, "edge_block").cogroup(by_block(start, "block")).applyInPandas(spread_block, schema)
+        parts = spread.withColumnsRenamed({name: f"{name}_0" for name in _STATE}).unionByName(
+            states.selectExpr("node", *mixing.aged()), allowMissingColumns=True
         )
-        current = materialize(gathered, pending=F.max("pending"), total=F.sum("score"))
+        sums = [F.sum(name).alias(name) for name in parts.columns if name.startswith(_STATE)]
+        gathered = parts.groupBy("node").agg(F.max("block").alias("block"), *sums)
+        current = materialize(gathered, pending=F.max(F.abs("pending_0")), total=F.sum("score_0"), **mixing.measures())
         if previous is not None:
             previous.discard()
         if not current.rows or current.metrics["pending"] <= precision:
-            return current.frame.select("node", (F.col("score") / F.lit(current.metrics["total"])).alias("score"))
-        state, previous = current.frame, current
+            return current.frame.select("node", (F.col("score_0") / F.lit(current.metrics["total"])).alias("score"))
+        mixing.learn(current.metrics)
+        states, previous = current.frame, current

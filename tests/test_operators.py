@@ -147,3 +147,34 @@ def test_page_rank_matches_the_linear_system(spark, block_edges):
     )
     table = frame(spark, [(*pair, weight) for pair, weight in edges.items()], "src bigint, dst bigint, weight bigint")
     assert_rows(graphs.page_rank(table, precision=1e-7, block_edges=block_edges), zip(nodes, exact.tolist()))
+
+
+def test_page_rank_uses_every_core_and_few_exchanges_even_if_ids_say_nothing_of_location(spark, monkeypatch):
+    rng, count = np.random.default_rng(3), 2000
+    src, dst, weights = rng.integers(count, size=8000), rng.integers(count, size=8000), rng.integers(1, 9, 8000)
+    dst[::3] = 0
+    nodes, ends = np.unique([src, dst], return_inverse=True)
+    shares, exact = 0.85 * weights / np.bincount(ends[0], weights)[ends[0]], np.ones(len(nodes))
+    for _ in range(300):
+        exact = 1 + np.bincount(ends[1], exact[ends[0]] * shares, len(nodes))
+
+    exchanges = []
+
+    def counting(rows, **metrics):
+        stored = materialize(rows, **metrics)
+        if "pending" in metrics:
+            exchanges.append(stored.frame)
+        return stored
+
+    monkeypatch.setattr(graphs, "materialize", counting)
+    table = frame(spark, zip(src.tolist(), dst.tolist(), weights.tolist()), "src bigint, dst bigint, weight bigint")
+    scores = dict(rows_of(graphs.page_rank(table)))
+    assert scores == pytest.approx(dict(zip(nodes.tolist(), exact / exact.sum())), rel=1e-9, abs=0)
+    assert exchanges[-1].select("block").distinct().count() == spark.sparkContext.defaultParallelism
+    assert len(exchanges) < 40
+
+
+def test_page_rank_of_no_edges_and_of_a_loop(spark):
+    loop = frame(spark, [(1, 1, 5)], "src bigint, dst bigint, weight bigint")
+    assert_rows(graphs.page_rank(loop), [(1, 1.0)])
+    assert_rows(graphs.page_rank(loop.limit(0)), [])
