@@ -12,14 +12,15 @@ One more coordinate gives all vectors the same length, so that the largest inner
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.llm.centroids import CentroidGraph, balanced_centroids, on_sphere
@@ -29,6 +30,7 @@ from lanewise.llm.vectors import as_matrix, in_slices, is_finite, usual_length
 from lanewise.operators.ranking import top_per_group
 from lanewise.plans.parallel import task_count
 from lanewise.plans.workspace import Stored, materialize
+from lanewise.sources.storage import Location
 from lanewise.sources.tables import empty_frame
 
 NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
@@ -201,6 +203,29 @@ class PostingIndex:
         hits = found.join(F.broadcast(truth.frame), ["query_id", "vec_id"], "left_semi").count()
         return hits / truth.rows if truth.rows else 1.0
 
+    def save(self, path: str) -> None:
+        """Write the index to a new folder. Its description comes last, so a half-written one cannot be loaded."""
+        spark, description = self.vectors.sparkSession, {"k": self.k}
+        self.vectors.write.parquet(f"{path}/vectors")
+        if self.router is not None:
+            router, graph = self.router.value, self.router.value.graph
+            lists = {"list": range(len(graph.links)), "centroid": list(graph.centroids), "links": list(graph.links)}
+            spark.createDataFrame(pa.table(lists)).write.parquet(f"{path}/lists")
+            description |= {"longest": router.longest, "layout": asdict(router.layout)}
+        Location(spark, f"{path}/index.json").create_text(json.dumps(description))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PostingIndex:
+        """The index that :meth:`save` wrote. Only the graph of its at most ``max_lists`` centroids enters memory."""
+        description = json.loads(Location(spark, f"{path}/index.json").read_text())
+        router = None
+        if "layout" in description:
+            lists = spark.read.parquet(f"{path}/lists").toArrow().sort_by("list")
+            graph = CentroidGraph(*(np.stack(lists[name].to_numpy()) for name in ("centroid", "links")))
+            layout = Layout(**description["layout"])
+            router = spark.sparkContext.broadcast(_Router(graph, description["longest"], layout))
+        return cls(spark.read.parquet(f"{path}/vectors"), router, description["k"])
+
     def _brute_force(self, sample: pa.Table) -> DataFrame:
         length, k = self.router.value.length, self.k
 

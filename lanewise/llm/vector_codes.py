@@ -12,6 +12,7 @@ of training is one scan that shuffles a codebook's worth of sums per task; no ve
 from __future__ import annotations
 
 import hashlib
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -19,11 +20,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.llm.corpus import run_starts, with_fields
 from lanewise.llm.vectors import as_matrix, in_slices, is_finite, usual_length
+from lanewise.sources.storage import Location
 
 SCALE = 256
 MEMO_CELLS = 1 << 15
@@ -92,6 +94,20 @@ class Codebooks:
         """A digest of all components in decimal, joined by commas, which ties stored codes to their codebooks."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel().tolist())).encode()).hexdigest()
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new JSON file. An existing one is never replaced, since codes are worthless without their books."""
+        content = {"scale": self.scale, "shape": self.entries.shape, "entries": self.entries.ravel().tolist()}
+        Location(spark, path).create_text(json.dumps({**content, "sha256": self.sha256()}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Codebooks:
+        """The codebooks that :meth:`save` wrote, checked against their digest."""
+        content = json.loads(Location(spark, path).read_text())
+        books = cls(np.array(content["entries"], np.int64).reshape(content["shape"]), content["scale"])
+        if books.sha256() != content["sha256"]:
+            raise ValueError(f"the codebooks in {path} do not match their digest")
+        return books
+
     def cut(self, vectors: pa.Array) -> np.ndarray:
         """The vectors in whole units, by part, vector and position."""
         whole = np.floor(as_matrix(vectors, self.length) * self.scale).astype(np.int64)

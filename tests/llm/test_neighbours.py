@@ -7,12 +7,14 @@ from functools import reduce
 from operator import add
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lanewise.llm import queries
 from lanewise.llm.centroids import CentroidGraph, balanced_centroids, on_sphere
-from lanewise.llm.neighbours import Layout, build_index
+from lanewise.llm.neighbours import Layout, PostingIndex, _best_pairs, build_index
 from tests.llm.support import stored_rows
 from tests.support import data_folder, rows_of
 
@@ -85,3 +87,29 @@ def test_lists_are_balanced_and_the_graph_finds_the_centroids_within_the_ratio()
     walked = set(zip(*CentroidGraph.over(centroids, 16).within(points[:500], 1.3, 8)[:2]))
     wanted = set(zip(*(distances[:500] <= 1.3 * distances[:500].min(axis=1, keepdims=True)).nonzero()))
     assert len(walked & wanted) >= 0.97 * len(wanted) and len(walked) < 500 * len(centroids) / 5
+
+
+@pytest.mark.parametrize("scale", [1e-100, 1.0, 1e100])
+@pytest.mark.parametrize("spread", [1e-12, 1e-7, 1.0])
+def test_single_precision_loses_no_neighbour_that_only_doubles_tell_apart(scale, spread):
+    rng = np.random.default_rng(4)
+    matrix = scale * (rng.normal(size=48) + spread * rng.normal(size=(300, 48)))
+    matrix[7] *= 1e45
+    vectors, asked = dict(enumerate(matrix.tolist())), list(range(12))
+    rows, expected = pa.table({"vec_id": list(vectors), "embedding": matrix.tolist()}), brute_force(vectors, asked, 5)
+    floors = pa.array([score if query % 2 else None for query, rank, _, score in expected if rank == 5])
+    found = _best_pairs(rows.take(asked).append_column("floor", floors), rows, 48, 5)
+    assert [tuple(row.values()) for row in found.to_pylist()] == [(row[0], *row[2:]) for row in expected]
+
+
+def test_a_saved_index_answers_as_the_built_one_and_is_never_replaced(spark, tmp_path):
+    table = spark.createDataFrame(list(enumerate(clustered(200).tolist())), SCHEMA)
+    built, asked = build_index(table, k=3, layout=Layout(list_size=50)), table.where("vec_id % 20 = 0")
+    built.save(f"{tmp_path}/index")
+    loaded = PostingIndex.load(spark, f"{tmp_path}/index")
+    assert loaded.router.value.layout == built.router.value.layout
+    assert rows_of(loaded.search(asked, 1.1)) == rows_of(built.search(asked, 1.1))
+    with pytest.raises(AnalysisException, match="already exists"):
+        built.save(f"{tmp_path}/index")
+    build_index(table.limit(0)).save(f"{tmp_path}/empty")
+    assert PostingIndex.load(spark, f"{tmp_path}/empty").search(asked).count() == 0

@@ -88,3 +88,16 @@ def test_cells_spare_most_distances_and_are_examined_once(capacity):
         examined.append(memo.boxes_examined)
     assert memo.distances_measured < 2 * distances.size / 3
     assert examined[1] == examined[0] * (2 if capacity == 1 else 1)
+
+
+@pytest.mark.parametrize("shape", [(2, 3, 4), (16, 0, 0)])
+def test_saved_codebooks_come_back_whole_or_not_at_all(spark, tmp_path, shape):
+    books = vector_codes.Codebooks(np.random.default_rng(0).integers(-(2**40), 2**40, shape), scale=100)
+    books.save(spark, f"{tmp_path}/books.json")
+    loaded = vector_codes.Codebooks.load(spark, f"{tmp_path}/books.json")
+    assert loaded.scale == 100 and np.array_equal(loaded.entries, books.entries)
+    with pytest.raises(FileExistsError):
+        books.save(spark, f"{tmp_path}/books.json")
+    (tmp_path / "edited.json").write_text((tmp_path / "books.json").read_text().replace(books.sha256(), "0" * 64))
+    with pytest.raises(ValueError, match="digest"):
+        vector_codes.Codebooks.load(spark, f"{tmp_path}/edited.json")
