@@ -13,6 +13,8 @@ import numpy as np
 from lanewise.llm.corpus import places_in_runs, run_starts
 
 _POINTS_AT_ONCE, _SPLIT_STEPS, _REFINEMENTS, _PRICE_STEP = 1024, 4, 6, 0.3
+# More than any distance on the sphere, so that one key sorts by point and then by distance.
+_BEYOND_SPHERE = 4
 
 
 def on_sphere(points: np.ndarray) -> np.ndarray:
@@ -60,7 +62,10 @@ def balanced_centroids(points: np.ndarray, count: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CentroidGraph:
-    """Each centroid with ``links`` to its nearest others, and to some at doubling steps, which connect them all."""
+    """Each centroid with ``links`` to its nearest others, and to some at doubling steps, which connect them all.
+
+    Single precision is enough to choose lists, and halves the memory that a walk reads.
+    """
 
     centroids: np.ndarray
     links: np.ndarray
@@ -71,7 +76,7 @@ class CentroidGraph:
         chunks = _chunks(centroids)
         near = [np.argpartition(-chunk @ centroids.T, degree - 1, axis=1)[:, :degree].copy() for chunk in chunks]
         far = (np.arange(count)[:, None] + (1 << np.arange(count.bit_length()))) % count
-        return cls(centroids, np.hstack([np.concatenate(near), far]).astype(np.int32))
+        return cls(centroids.astype(np.float32), np.hstack([np.concatenate(near), far]).astype(np.int32))
 
     def within(self, points: np.ndarray, ratio: float, beam: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Point, centroid and distance wherever that is at most ``ratio`` times the point's least; nearest first.
@@ -98,30 +103,37 @@ class CentroidGraph:
         return tuple(map(np.concatenate, zip(*taken)))
 
     def _walk(self, points: np.ndarray, ratio: float, beam: int, follow_ratio: float) -> tuple[np.ndarray, ...]:
-        count = len(self.centroids)
-        seen, fresh = np.zeros(len(points) * count, bool), np.arange(len(points)) * count
-        pairs, distance = np.zeros(0, np.int64), np.zeros(0)
+        """A pair of point and centroid is one number. Pairs beyond their point's ``reach`` cannot join those kept."""
+        count, points = len(self.centroids), points.astype(self.centroids.dtype)
+        seen, fresh = np.zeros(len(points) * count, np.int32), np.arange(len(points)) * count
+        pairs, distance, reach = np.zeros(0, np.int64), np.zeros(0), np.full(len(points), np.inf)
+        seen[fresh] = 1
         while len(fresh):
-            seen[fresh], known = True, len(pairs)
-            pairs = np.append(pairs, fresh)
-            measured = [distances(points[some // count], self.centroids[some % count]) for some in _chunks(fresh)]
-            distance = np.concatenate([distance, *measured])
-            order = np.lexsort((distance, pairs // count))
+            measured = np.concatenate([self._measure(points, some) for some in _chunks(fresh)])
+            in_reach, known = measured <= reach[fresh // count], len(pairs)
+            pairs, distance = np.append(pairs, fresh[in_reach]), np.append(distance, measured[in_reach])
+            order = np.argsort(pairs // count * _BEYOND_SPHERE + distance, kind="stable")
             pairs, distance = pairs[order], distance[order]
             place = places_in_runs(pairs // count)
-            kept = (place < beam) | (distance <= follow_ratio * _least(distance, place))
+            followed, last = follow_ratio * _least(distance, place), place == beam - 1
+            reach[pairs[last] // count] = np.maximum(distance[last], followed[last])
+            kept = (place < beam) | (distance <= followed)
             fresh = np.concatenate([self._follow(some, seen) for some in _chunks(pairs[kept & (order >= known)])])
             pairs, distance = pairs[kept], distance[kept]
         near = distance <= ratio * _least(distance, places_in_runs(pairs // count))
         return *np.divmod(pairs[near], count), distance[near]
 
+    def _measure(self, points: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        point, centroid = np.divmod(pairs, len(self.centroids))
+        return distances(points.take(point, axis=0), self.centroids.take(centroid, axis=0))
+
     def _follow(self, pairs: np.ndarray, seen: np.ndarray) -> np.ndarray:
-        """The pairs of point and centroid, each as one number, that the links lead to for the first time."""
+        """The pairs that the links lead to for the first time. Of several ways to one, the last to stamp it counts."""
         point, centroid = np.divmod(pairs, len(self.centroids))
         linked = (point[:, None] * len(self.centroids) + self.links[centroid]).ravel()
-        fresh = np.unique(linked[~seen[linked]])
-        seen[fresh] = True
-        return fresh
+        unseen = linked[seen[linked] == 0]
+        seen[unseen] = stamps = np.arange(1, len(unseen) + 1, dtype=seen.dtype)
+        return unseen[seen[unseen] == stamps]
 
 
 def _least(distance: np.ndarray, place: np.ndarray) -> np.ndarray:

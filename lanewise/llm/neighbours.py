@@ -123,21 +123,37 @@ def _with_lists(rows: DataFrame, router: Broadcast, ratio: float | None = None)
     return materialize(routed, most_lists=F.max(F.size("lists")))
 
 
+def _finalists(asked: np.ndarray, offered: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Query and candidate for all pairs that may reach the query's floor and be among its ``k`` best.
+
+    The matrix product is taken in single precision, on components scaled to at most one, with a margin that covers
+    its rounding. Only queries that still have too many candidates above their floor are ranked.
+    """
+    own, other = np.abs(asked).max(axis=1), np.abs(offered).max(initial=np.finfo(float).tiny)
+    left, right = (asked / own[:, None]).astype(np.float32), (offered / other).astype(np.float32)
+    margin = 4 * (asked.shape[1] + 2) * np.finfo(np.float32).eps * np.abs(left).sum(axis=1, keepdims=True)
+    rough = left @ right.T
+    with np.errstate(over="ignore"):
+        passing = rough >= (floors / own / other).astype(np.float32)[:, None] - margin
+    if len(crowded := np.flatnonzero(passing.sum(axis=1, dtype=np.int32) > k)):
+        rough = rough[crowded]
+        passing[crowded] &= rough >= np.partition(rough, -k, axis=1)[:, [-k]] - margin[crowded]
+    return np.divmod(np.flatnonzero(passing), max(len(offered), 1))
+
+
 def _best_pairs(queries: pa.Table, candidates: pa.Table, length: int, k: int) -> pa.Table:
-    """Each query's ``k`` best candidates with another id, of those that reach its ``floor`` if it has one.
+    """Each query's ``k`` best candidates with another id, of those that about reach its ``floor`` if it has one.
 
-    A matrix product picks the finalists. Its last bits depend on a row's place in the matrix, so they are summed
-    again component by component: a pair then has one score in every list, and equal vectors tie exactly.
+    The finalists are summed component by component in double precision: a pair then has one score in every list,
+    and equal vectors tie exactly.
     """
     asked, offered = (as_matrix(rows["embedding"], length) for rows in (queries, candidates))
     query_ids, vec_ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
-    is_other = query_ids[:, None] != vec_ids
-    rough = np.where(is_other, asked @ offered.T, -np.inf)
     floors = queries["floor"].fill_null(-np.inf).to_numpy() if "floor" in queries.column_names else -np.inf
-    if len(vec_ids) > k:
-        floors = np.maximum(floors, np.partition(rough, -k, axis=1)[:, -k])
-    slack = 4 * length * np.finfo(float).eps * np.abs(asked).sum(axis=1) * np.abs(offered).max(initial=0)
-    query, candidate = (is_other & ~(rough < (floors - slack)[:, None])).nonzero()
+    own_rows = np.unique(vec_ids, return_counts=True)[1].max(initial=0)
+    query, candidate = _finalists(asked, offered, floors, k + own_rows)
+    is_other = query_ids[query] != vec_ids[candidate]
+    query, candidate = query[is_other], candidate[is_other]
     scores = np.zeros(len(query))
     for ones, others in zip(asked.T.copy(), offered.T.copy()):
         scores += ones[query] * others[candidate]
