@@ -15,7 +15,9 @@ from lanewise import schemas
 from lanewise.accidents import audit, dashboard, loading
 from lanewise.functions.clock import SECOND
 from lanewise.operators.nearest import SegmentIndex, StoredSegmentIndex
+from lanewise.plans.workspace import materialize
 from lanewise.roads import history
+from lanewise.roads.editions import RoadEditions, revised_road_list
 from lanewise.routes import preparation
 from lanewise.session import build_session, keep_state_on_disk
 from lanewise.sources.csv_files import read_segment_csv
@@ -30,6 +32,7 @@ from lanewise.streaming import progress
 from lanewise.streaming import topic as topic_streams
 from lanewise.streaming.jobs import StreamJob
 from lanewise.streaming.status import RoadStatusBoard
+from lanewise.vehicles import audit as store_audit
 from lanewise.vehicles import feed, monitor, retention
 from lanewise.vehicles.history import PingHistory
 from lanewise.vehicles.store import MonitorStore
@@ -63,7 +66,18 @@ def _topic(args: Arguments) -> Topic:
     return KafkaTopic(args.brokers, args.topic, intake=intake) if args.brokers else FolderTopic(args.topic, intake)
 
 
+def _editions(spark: SparkSession, args: Arguments) -> RoadEditions | None:
+    return RoadEditions(spark, args.segments) if RoadEditions.exists(spark, args.segments) else None
+
+
+def _road_list(spark: SparkSession, args: Arguments) -> DataFrame:
+    listed = read_segment_csv(spark, args.segments)
+    return revised_road_list(listed, read_documents(spark, args.revisions, "csv_text")) if args.revisions else listed
+
+
 def _roads(spark: SparkSession, args: Arguments) -> DataFrame | StoredSegmentIndex:
+    if editions := _editions(spark, args):
+        return editions.current()
     reader = StoredSegmentIndex if StoredSegmentIndex.exists(spark, args.segments) else read_segment_csv
     return reader(spark, args.segments)
 
@@ -145,6 +159,11 @@ def index_segments(spark: SparkSession, args: Arguments) -> None:
     SegmentIndex(read_segment_csv(spark, args.segments)).store(args.target)
 
 
+def publish_roads(spark: SparkSession, args: Arguments) -> None:
+    """Publish a new edition of the road list. A monitor that was given the target folder takes it up while running."""
+    print(f"published {RoadEditions(spark, args.target).publish(_road_list(spark, args))}")
+
+
 def prepare_routes(spark: SparkSession, args: Arguments) -> None:
     """Turn a folder of GPX tracks into JSON routes with a speed on every point."""
     preparation.run_route_preparation(spark, args.source, args.target, args.seed, args.one_file_each)
@@ -159,16 +178,24 @@ def publish_fleet(spark: SparkSession, args: Arguments) -> None:
 
 def vehicle_monitor(spark: SparkSession, args: Arguments) -> None:
     """Watch the ping topic and write traffic points, speeding and stopped counts, and penalties."""
-    messages, segments = _topic(args).subscribe(spark), _roads(spark, args)
+    messages, segments = _topic(args).subscribe(spark), _editions(spark, args) or _roads(spark, args)
     _run_stream(live_monitor.vehicle_monitor(messages, segments, _monitor_targets(args), args.checkpoint), args)
 
 
 def monitor_backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the monitor's outputs from stored pings for a range of arrival dates."""
     dates = feed.ArrivalDates(args.first_date, args.last_date)
-    monitor.run_backfill(
-        _stored_pings(spark, args), read_segment_csv(spark, args.segments), _monitor_targets(args), dates
-    )
+    monitor.run_backfill(_stored_pings(spark, args), _road_list(spark, args), _monitor_targets(args), dates)
+
+
+def monitor_audit(spark: SparkSession, args: Arguments) -> None:
+    """Show by date what a backfill would change in the monitor's store. With --output, also list those records."""
+    store, dates = MonitorStore(spark, args.store), feed.ArrivalDates(args.first_date, args.last_date)
+    compared = store_audit.audit_store(store, _stored_pings(spark, args), _road_list(spark, args), dates)
+    if args.output:
+        compared = materialize(compared).frame
+        compared.where(compared["finding"] != store_audit.SOUND).write.parquet(args.output)
+    _show(materialize(store_audit.daily_findings(compared)).frame.orderBy("arrival_date", "kind"))
 
 
 def monitor_retention(spark: SparkSession, args: Arguments) -> None:
@@ -246,6 +273,7 @@ def _parser() -> argparse.ArgumentParser:
         "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
         "data": {"help": "folder with one Parquet file or folder per input table"},
         "--output": {"help": "new folder for the result"},
+        "--revisions": {"metavar": "FOLDER", "help": "CSV files that revise the road list; the newest record counts"},
         "--set-aside": {"type": ParquetTable, "metavar": "FOLDER", "help": "table to replace by the unreadable files"},
         "--brokers": {"help": "Kafka bootstrap servers"},
         "--database": {
@@ -275,10 +303,12 @@ def _parser() -> argparse.ArgumentParser:
         segment_load: "source target",
         segment_history: "segments source target",
         index_segments: "segments target",
+        publish_roads: "segments target --revisions",
         prepare_routes: "source target --seed --one-file-each",
         publish_fleet: "source topic quarantine --brokers --start",
         vehicle_monitor: "topic segments target checkpoint --brokers --intake --influx --database --mode",
-        monitor_backfill: "pings segments target --first-date --last-date --influx --database",
+        monitor_backfill: "pings segments target --revisions --first-date --last-date --influx --database",
+        monitor_audit: "pings segments store --revisions --first-date --last-date --output",
         monitor_retention: "store --today --keep-days",
         stream_health: "checkpoint",
         archive_topic: "topic target checkpoint --brokers --intake --mode",

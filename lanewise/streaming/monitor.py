@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.clock import DAY, epoch_micros, utc_now
 from lanewise.operators.nearest import StoredSegmentIndex, stored_index
 from lanewise.plans.parallel import side_by_side
+from lanewise.roads.editions import RoadEditions
 from lanewise.sources.tables import ParquetTable
 from lanewise.streaming.jobs import MicroBatch, TickingStreamJob
 from lanewise.streaming.memory import BatchNotes, CarriedRows
@@ -76,8 +77,10 @@ def _starts_at(starts: Collection[int]) -> Column:
 class _Monitor:
     """Handles the micro-batches."""
 
-    def __init__(self, index: StoredSegmentIndex, targets: monitor.MonitorTargets, checkpoint: str, clock: Callable):
-        self._spark, self._index, self._targets, self._clock = index.spark, index, targets, clock
+    def __init__(
+        self, roads: Callable[[], StoredSegmentIndex], targets: monitor.MonitorTargets, checkpoint: str, clock: Callable
+    ):
+        self._spark, self._roads, self._targets, self._clock = roads().spark, roads, targets, clock
         self._store, self._schemas = targets.store(self._spark), monitor.output_schemas(self._spark)
         self._notes, self._journal = BatchNotes(self._spark, checkpoint), ParquetTable(f"{checkpoint}/journal")
         self._postponed = CarriedRows(f"{checkpoint}/postponed", _MESSAGES)
@@ -153,7 +156,7 @@ class _Monitor:
         if not touched:
             return None
         revised, added = place(touched, self._store.parts(points.TRAFFIC, set(map(day_of, touched))))
-        rows, seen = monitor.monitor_rows(pings, self._index, self._clock()), Observation()
+        rows, seen = monitor.monitor_rows(pings, self._roads(), self._clock()), Observation()
         if revised:
             folders = [(part.day, part.name) for part in revised]
             stored = self._store.read_parts(points.TRAFFIC, self._schemas[points.TRAFFIC], folders)
@@ -197,7 +200,7 @@ class _Monitor:
 
 def vehicle_monitor(
     messages: DataFrame,
-    segments: DataFrame | StoredSegmentIndex,
+    segments: DataFrame | StoredSegmentIndex | RoadEditions,
     targets: monitor.MonitorTargets,
     checkpoint: str,
     clock: Callable[[], datetime] = utc_now,
@@ -209,7 +212,13 @@ def vehicle_monitor(
     trigger shows that it is over; after that it only gains the cars that were not yet fined. On a date that was
     summarised, a late ping can no longer be compared with the others, and adds to the counts on its own.
 
-    The road list is indexed once, when the job is created, unless it is given as a stored index.
+    The road list is indexed once, when the job is created, unless it is given as a stored index. Given as editions,
+    it can change without a restart: each trigger matches its new pings to the current one, and pings that were
+    matched before keep their road and limit.
     """
-    handler = _Monitor(stored_index(segments), targets, checkpoint, clock)
+    if isinstance(segments, RoadEditions):
+        handler = _Monitor(segments.current, targets, checkpoint, clock)
+    else:
+        index = stored_index(segments)
+        handler = _Monitor(lambda: index, targets, checkpoint, clock)
     return TickingStreamJob(decoded_for_storage(messages), handler, checkpoint)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -113,6 +113,18 @@ class MonitorTargets:
         return read_outputs(self.store(spark))
 
 
+def last_intervals(pings: DataFrame) -> dict[date, int]:
+    """For each arrival date, the start of the last interval with a ping, in microseconds."""
+    ends = with_batch_start(pings).groupBy(F.to_date("batch_start")).agg(F.max(epoch_micros("batch_start")))
+    return dict(ends.collect())
+
+
+def refuse_claimed_dates(store: MonitorStore, days: Iterable[date]) -> None:
+    """Raise an error if the retention job is rewriting one of the dates."""
+    if busy := store.retention.dates().intersection(days):
+        raise RuntimeError(f"the retention job is rewriting {min(busy)}; let it finish, or run it again, first")
+
+
 def run_backfill(
     pings: DataFrame,
     segments: DataFrame,
@@ -127,11 +139,12 @@ def run_backfill(
     count them twice.
     """
     spark, arrived = pings.sparkSession, dates.select(pings)
-    ends = with_batch_start(arrived).groupBy(F.to_date("batch_start")).agg(F.max(epoch_micros("batch_start")))
-    jobs = [lambda: materialize(monitor_rows(arrived, SegmentIndex(segments), clock())), lambda: dict(ends.collect())]
+    jobs = [
+        lambda: materialize(monitor_rows(arrived, SegmentIndex(segments), clock())),
+        lambda: last_intervals(arrived),
+    ]
     store, (matched, last_starts) = targets.store(spark), side_by_side(spark, jobs)
-    if busy := store.retention.dates().intersection(last_starts):
-        raise RuntimeError(f"the retention job is rewriting {min(busy)}; let it finish, or run it again, first")
+    refuse_claimed_dates(store, last_starts)
     if store.monitor.dates().intersection(last_starts):
         # A monitor that was stopped halfway must not finish its micro-batch over the rebuilt dates.
         store.monitor.release()

@@ -14,12 +14,14 @@ from lanewise.functions.traffic import is_stopped
 from lanewise.operators.nearest import SegmentIndex
 from lanewise.plans.parallel import side_by_side
 from lanewise.plans.workspace import new_folder
+from lanewise.roads.editions import revised_road_list
 from lanewise.roads.history import delivered_limits
 from lanewise.sources.database import session_database_table
 from lanewise.sources.quarantine import quarantine
 from lanewise.sources.tables import ParquetTable, Table, read_table
 from lanewise.sources.topics import FolderTopic
 from lanewise.vehicles import feed, history, matching, monitor, paths, points, retention, tracks, untangle, violations
+from lanewise.vehicles.audit import audit_store, daily_findings
 
 
 def _pings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,6 +189,15 @@ def monitor_store_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.hourly_records(targets.store(spark))
 
 
+def monitor_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the monitor's store on the listed roads, and count the records that the revisions make out of date."""
+    targets = monitor.MonitorTargets(new_folder(spark, "monitor-audit"))
+    pings, listed = _pings(spark, data_dir), _segments(spark, data_dir)
+    monitor.run_backfill(pings, listed, targets)
+    revised = revised_road_list(listed, read_table(spark, data_dir, "segment_files"))
+    return daily_findings(audit_store(targets.store(spark), pings, revised))
+
+
 def repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred cars that speed on the most days."""
     return violations.repeat_offenders(matched_pings(spark, data_dir))

@@ -70,6 +70,19 @@ def daily_totals(rows: str) -> str:
         FROM ({rows}) GROUP BY ALL"""
 
 
+def _records(rows: str) -> str:
+    """The monitor's outputs, each record as its ``kind``, interval, ``identity`` and ``content``."""
+    return f"""
+        SELECT 'traffic' AS kind, batch_start, json_array(car_id, ts) AS identity,
+               json_array(road_name, lat, lon, speed) AS content FROM ({rows})
+        UNION ALL SELECT 'speed_limit_exceeded', batch_start, json_array(road_name), json_array(cars)
+        FROM ({cars_per_road(rows, "speed_limit_exceeded", "cars")})
+        UNION ALL SELECT 'stopping_road', batch_start, json_array(road_name), json_array(cars)
+        FROM ({cars_per_road(rows, "stopping", "cars")})
+        UNION ALL SELECT 'penalty', batch_start, json_array(car_id, road_name, speed_limit), json_array(speed)
+        FROM ({penalties(rows)})"""
+
+
 def _quoted(text: str) -> str:
     return rf"""'"' || regexp_replace({text}, '(["\\])', '\\\1', 'g') || '"'"""
 
@@ -114,6 +127,21 @@ MONITOR_STORE_RETENTION = f"""
            if(kind = 'penalty' OR batch_start::DATE > today - 7, 'detail', 'summary') AS tier,
            count(*) AS records, max(cars) AS peak_cars, avg(speed) AS avg_speed
     FROM records, (SELECT max(received_at)::DATE AS today FROM pings) GROUP BY ALL"""
+MONITOR_STORE_AUDIT = f"""
+    WITH revisions AS (
+        SELECT * EXCLUDE (file_name, delivered_at, record_no) FROM ({SEGMENT_RECORDS})
+        WHERE road_id IS NOT NULL AND {valid("start_lat", "start_lon")} AND {valid("end_lat", "end_lon")}
+        QUALIFY row_number() OVER (
+            PARTITION BY road_id ORDER BY delivered_at DESC, file_name DESC, record_no DESC) = 1),
+    revised AS MATERIALIZED (
+        FROM main.road_segments ANTI JOIN revisions USING (road_id) UNION ALL BY NAME FROM revisions),
+    on_listed AS MATERIALIZED ({BATCHED}),
+    on_revised AS MATERIALIZED (WITH road_segments AS (FROM revised) FROM ({BATCHED}))
+    SELECT batch_start::DATE AS arrival_date, kind, count(*) FILTER (due.content = held.content) AS sound,
+           count(*) FILTER (held.content IS NULL) AS missing, count(*) FILTER (due.content IS NULL) AS surplus,
+           0::BIGINT AS repeated, count(*) FILTER (due.content != held.content) AS different
+    FROM ({_records("FROM on_revised")}) due FULL JOIN ({_records("FROM on_listed")}) held
+    USING (kind, batch_start, identity) GROUP BY ALL"""
 
 TRAFFIC_POINT_VALUES = f"""
     SELECT 'traffic' AS measurement, car_id::VARCHAR AS tag_car_id, road_name AS tag_road_segment,
