@@ -28,11 +28,11 @@ from lanewise.llm.shared_sums import SharingDag, mine
 from lanewise.llm.top_scores import TopScores
 from lanewise.llm.vectors import in_slices
 from lanewise.operators.ranking import top_per_group
-from lanewise.plans.workspace import materialize
+from lanewise.plans.workspace import Stored, materialize
 from lanewise.sources.tables import empty_frame
 
 RANKING = "item_id long, rank int, doc_id long, score long"
-BLOCK_TERMS = 1 << 18
+BLOCK_TERMS, BLOCKS_PER_SCAN = 1 << 18, 8
 # ASCII letters in lower case, digits and all bytes beyond ASCII as they are, and a space for the rest.
 _FOLDED = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256)).lower()
 _TEXT_BYTES, _ACCUMULATOR_CELLS = 4 << 20, 1 << 22
@@ -109,39 +109,51 @@ def _best_documents(batches: Iterator[pa.RecordBatch], scorer: Broadcast, k: int
     best, enough = TopScores(k), np.ones(scorer.value.dag.items, np.int64)
     for chunk in in_slices(batches, max(1, _ACCUMULATOR_CELLS // scorer.value.dag.nodes)):
         scores = scorer.value.scores(chunk)
-        if len(chunk) >= k:
-            enough = np.maximum(enough, np.partition(scores, -k, axis=1)[:, -k])
+        if len(crowded := np.flatnonzero((scores >= enough[:, None]).sum(axis=1) > k)):
+            enough[crowded] = np.partition(scores[crowded], -k, axis=1)[:, -k]
         item, row = (scores >= enough[:, None]).nonzero()
-        best.add(pa.table({"item": item, "doc_id": chunk["doc_id"].take(row), "score": scores[item, row]}))
+        if len(item):
+            best.add(pa.table({"item": item, "doc_id": chunk["doc_id"].take(row), "score": scores[item, row]}))
+            np.put(enough, *best.floors())
     for batch in best.batches():
         yield batch.set_column(0, "item_id", scorer.value.item_ids.take(batch["item"]))
 
 
-def _rank_block(texts: DataFrame, block: pa.Table, k: int, formula: Bm25) -> DataFrame:
-    context, vocabulary = texts.sparkSession.sparkContext, pc.unique(block["term"])
+def _rank_block(postings: Stored, weights: np.ndarray, block: pa.Table, k: int, formula: Bm25) -> DataFrame:
+    """Score the stored postings for one block of items, whose terms are given by their ``place`` in the vocabulary."""
     items = defaultdict(dict)
-    columns = block["item_id"], pc.index_in(block["term"], vocabulary), block["count"]
-    for item_id, term, count in zip(*(column.to_pylist() for column in columns)):
+    for item_id, term, count in zip(*(block[name].to_pylist() for name in ("item_id", "place", "count"))):
         items[item_id][term] = count
-
-    wanted = context.broadcast(vocabulary.cast(pa.large_string()))
-    postings = materialize(texts.mapInArrow(partial(_postings, vocabulary=wanted), _POSTINGS), terms=F.sum("length"))
-    weights = np.zeros(len(vocabulary), np.int64)
-    for term, holding in postings.frame.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        weights[term] = formula.weight(postings.rows, holding)
-
-    item_ids, dag = pa.array(items, pa.int64()), mine(list(items.values()), len(vocabulary))
-    scorer = context.broadcast(_Scorer(item_ids, dag, weights, postings.rows, postings.metrics["terms"], formula))
+    item_ids, dag = pa.array(items, pa.int64()), mine(list(items.values()), len(weights))
+    scorer = postings.frame.sparkSession.sparkContext.broadcast(
+        _Scorer(item_ids, dag, weights, postings.rows, postings.metrics["terms"], formula)
+    )
     scored = postings.frame.mapInArrow(
         partial(_best_documents, scorer=scorer, k=k), "item_id long, doc_id long, score long"
     )
     ranked = materialize(top_per_group(scored, ["item_id"], ["score DESC", "doc_id NULLS LAST"], k, "rank"))
-    postings.discard()
-    for shared in (wanted, scorer):
-        shared.unpersist()
+    scorer.unpersist()
     return ranked.frame
 
 
+def _rank_blocks(texts: DataFrame, terms: pa.Table, k: int, formula: Bm25) -> list[DataFrame]:
+    """Scan the texts once for the terms of several blocks, and rank each ``block`` from the same postings."""
+    vocabulary = pc.unique(terms["term"])
+    wanted = texts.sparkSession.sparkContext.broadcast(vocabulary.cast(pa.large_string()))
+    postings = materialize(texts.mapInArrow(partial(_postings, vocabulary=wanted), _POSTINGS), terms=F.sum("length"))
+    wanted.unpersist()
+
+    held = postings.frame.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
+    weights = np.zeros(len(vocabulary), np.int64)
+    weights[held["term"].to_numpy()] = [formula.weight(postings.rows, holding) for holding in held["count"].to_pylist()]
+
+    placed = terms.append_column("place", pc.index_in(terms["term"], vocabulary))
+    blocks = (placed.filter(pc.equal(placed["block"], number)) for number in pc.unique(placed["block"]))
+    rankings = [_rank_block(postings, weights, block, k, formula) for block in blocks]
+    postings.discard()
+    return rankings
+
+
 def rank_documents(
     docs: DataFrame, items: DataFrame, k: int = 10, formula: Bm25 = Bm25(), block_terms: int = BLOCK_TERMS
 ) -> DataFrame:
@@ -149,8 +161,8 @@ def rank_documents(
 
     Terms are the runs of ASCII letters, digits and characters beyond ASCII, with only A-Z lower-cased. An item's
     repeated terms count each time. The result is exact, and ties go to the lower ``doc_id``, null last. Items are
-    searched in blocks of about ``block_terms`` terms, each a pass over the corpus; that bounds what the driver and
-    the tasks hold, and does not affect the result.
+    searched in blocks of about ``block_terms`` terms, and ``BLOCKS_PER_SCAN`` of them share one scan of the texts;
+    that bounds what the driver and the tasks hold, and does not affect the result.
 
     Texts are read whole, however long. A null or empty one has no terms: as a document it is not counted, and as
     an item it gets no rows. Every row of ``docs`` is a document, so a repeated one can be ranked twice. The different
@@ -162,8 +174,10 @@ def rank_documents(
 
     terms = texts_of(items, "item_id").distinct().mapInArrow(_item_terms, "item_id long, term string")
     counted = materialize(terms.groupBy("item_id", "term").count())
-    count = -(-counted.rows // block_terms)
-    blocks = (counted.frame.where(F.pmod(F.xxhash64("item_id"), F.lit(count)) == n).toArrow() for n in range(count))
-    rankings = [_rank_block(texts_of(docs, "doc_id"), block, k, formula) for block in blocks if len(block)]
+    count, rankings = -(-counted.rows // block_terms), []
+    numbered = counted.frame.withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(count)))
+    for first in range(0, count, BLOCKS_PER_SCAN):
+        if len(blocks := numbered.where(F.col("block").between(first, first + BLOCKS_PER_SCAN - 1)).toArrow()):
+            rankings += _rank_blocks(texts_of(docs, "doc_id"), blocks, k, formula)
     counted.discard()
     return reduce(DataFrame.unionByName, rankings, empty_frame(docs.sparkSession, RANKING))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 
 from lanewise.llm.corpus import places_in_runs
@@ -19,5 +20,11 @@ class TopScores:
         rows = rows.sort_by([(query, "ascending"), (score, "descending"), (identifier, "ascending")])
         self._best = rows.filter(places_in_runs(rows[query].to_numpy()) < self._k)
 
+    def floors(self) -> tuple[np.ndarray, np.ndarray]:
+        """The queries that have their ``k`` rows, and the score that a further row has to reach for each."""
+        queries, scores = (self._best.column(place).to_numpy() for place in (0, 2))
+        is_last = places_in_runs(queries) == self._k - 1
+        return queries[is_last], scores[is_last]
+
     def batches(self) -> list[pa.RecordBatch]:
         return [] if self._best is None else self._best.to_batches()

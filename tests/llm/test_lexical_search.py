@@ -52,6 +52,21 @@ def test_scores_equal_those_of_each_pair_alone(spark, block_terms):
     assert_rows(found, one_by_one(docs, items))
 
 
+def test_blocks_share_scans_and_late_ties_displace_earlier_documents(spark, monkeypatch):
+    scans, rank_blocks = [], lexical_search._rank_blocks
+    monkeypatch.setattr(lexical_search, "BLOCKS_PER_SCAN", 2)
+    monkeypatch.setattr(lexical_search, "_rank_blocks", lambda *args: scans.append(args) or rank_blocks(*args))
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    docs, items = [(400 - n, prose(n % 9, 40)) for n in range(400)], [(n, prose(n, 15)) for n in range(20)]
+    block_terms = math.ceil(sum(len(set(terms(text))) for _, text in items) / 4)
+    found = lexical_search.rank_documents(
+        documents(session, docs), frame(session, items, ITEMS), block_terms=block_terms
+    )
+    assert_rows(found, one_by_one(docs, items))
+    assert len(scans) == 2
+
+
 def test_the_benchmark_ranking_matches_its_statement(spark):
     folder = data_folder("sf0.01")
     with duckdb.connect() as connection:
