@@ -67,12 +67,16 @@ class CellMemo:
         return np.unpackbits(packed.reshape(len(keys), -1), axis=1).view(bool)
 
     def _undominated(self, cells: np.ndarray) -> np.ndarray:
+        """Both distances to a box are sums over its axes, and the cells take few different places on each."""
         self.boxes_examined += len(cells)
-        above_low = self._entries - (cells << self._shift)[:, None]
-        below_high = (1 << self._shift) - 1 - above_low
-        near, far = np.minimum(np.minimum(above_low, below_high), 0), np.maximum(above_low, below_high)
-        least, greatest = (np.einsum("cej,cej->ce", side, side) for side in (near, far))
-        return least <= greatest.min(axis=1, keepdims=True)
+        bounds = np.zeros((len(cells), 2, len(self._entries)), np.int64)
+        for coordinates, components in zip(cells.T, self._entries.T):
+            slabs, slab_of_cell = np.unique(coordinates, return_inverse=True)
+            above_low = components - (slabs << self._shift)[:, None]
+            below_high = (1 << self._shift) - 1 - above_low
+            near, far = np.minimum(np.minimum(above_low, below_high), 0), np.maximum(above_low, below_high)
+            bounds += np.stack([near * near, far * far], axis=1).take(slab_of_cell, axis=0)
+        return bounds[:, 0] <= bounds[:, 1].min(axis=1, keepdims=True)
 
 
 def _row_bytes(matrix: np.ndarray) -> list[bytes]:
