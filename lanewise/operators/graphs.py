@@ -27,6 +27,8 @@ BLOCK_EDGES, MIN_BLOCK_EDGES = 250_000, 1024
 # PageRank mixes this many states. The ridge keeps the weights moderate where states are nearly alike.
 _MIXED_STATES, _RIDGE = 8, 1e-10
 _STATE = ("score", "pending")
+# An edge with this share of its source's weight is kept within a block if possible.
+_STRONG_SHARE = 0.25
 
 # The block solvers travel with their tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -201,6 +203,23 @@ class _Extrapolation:
         return range(min(len(self._weights) + 1, _MIXED_STATES))
 
 
+def _node_blocks(shares: Stored, blocks: int, block_edges: int) -> Stored:
+    """Each ``node`` with its ``block``.
+
+    Rank circles longest along strong edges, so the nodes that those connect stay together. Where that would exceed a
+    block or a third of the graph, they are cut into ranges of ids instead.
+    """
+    ends = shares.frame.selectExpr("stack(2, src, 1, dst, 0) AS (node, edges)")
+    nodes, home = ends.groupBy("node").agg(F.sum("edges").alias("edges")), F.col("node")
+    if blocks > 1:
+        tied = materialize(with_component(nodes, shares.frame.where(F.col("share") >= _STRONG_SHARE))).frame
+        fits = F.sum("edges") <= min(block_edges, shares.rows // 3)
+        nodes = join_lookup(tied, materialize(tied.groupBy("component").agg(fits.alias("fits"))), ["component"])
+        home = F.expr("if(fits, component, node)")
+    placed = nodes.withColumn("home", home).repartitionByRange(blocks, "home")
+    return materialize(placed.select("node", F.spark_partition_id().alias("block")))
+
+
 def page_rank(
     edges: DataFrame, damping: float = 0.85, precision: float = 1e-10, block_edges: int = 4 * BLOCK_EDGES
 ) -> DataFrame:
@@ -211,28 +230,21 @@ def page_rank(
     error of every score, so the iterations end when it is below ``precision``. Random jumps, also those from
     dead ends, reach all nodes alike and only scale the result.
 
-    Each block is a range of node ids and has a task of its own. Only rank that crosses between blocks needs
-    another iteration, so ids that sort by location need the fewest.
+    Each block has a task of its own, and only rank that crosses between blocks needs another iteration.
     """
     stored = materialize(edges.select("src", "dst", "weight"))
-    blocks = block_count(stored, block_edges)
-    ends = stored.frame.selectExpr("stack(2, src, weight, dst, 0 * weight) AS (node, weight)")
-    nodes = materialize(
-        ends.groupBy("node")
-        .agg(F.sum("weight").alias("leaving"))
-        .repartitionByRange(blocks, "node")
-        .withColumn("block", F.spark_partition_id())
-    )
-    sources = nodes.reshaped(nodes.frame.toDF("src", "leaving", "edge_block"))
-    shares = join_lookup(stored.frame, sources, ["src"]).selectExpr(
-        "edge_block", "src", "dst", f"{damping}D * weight / leaving AS share"
+    leaving = materialize(stored.frame.groupBy("src").agg(F.sum("weight").alias("leaving")))
+    shares = stored.reshaped(
+        join_lookup(stored.frame, leaving, ["src"]).selectExpr("src", "dst", "weight / leaving AS share")
     )
-    if blocks > 1:
-        shares = materialize(shares).frame
+    blocks = block_count(stored, block_edges)
+    nodes = _node_blocks(shares, blocks, block_edges)
+    placed = join_lookup(shares.frame, nodes.reshaped(nodes.frame.toDF("src", "edge_block")), ["src"])
+    flows = materialize(placed.withColumn("share", F.col("share") * damping)).frame
 
-    def spread_block(block_shares: pd.DataFrame, block_nodes: pd.DataFrame) -> pd.DataFrame:
+    def spread_block(block_flows: pd.DataFrame, block_nodes: pd.DataFrame) -> pd.DataFrame:
         # What a block leaves pending is added to what flows in, and the sum has to be within the precision.
-        return _spread_block(block_shares, block_nodes, precision / 16)
+        return _spread_block(block_flows, block_nodes, precision / 16)
 
     def by_block(rows: DataFrame, block: str) -> GroupedData:
         return rows.repartitionById(blocks, block).groupBy(block)
@@ -242,7 +254,7 @@ def page_rank(
     mixing = _Extrapolation(nodes.rows, damping)
     while True:
         start = states.selectExpr("node", "block", *mixing.mixture())
-        spread = by_block(shares, "edge_block").cogroup(by_block(start, "block")).applyInPandas(spread_block, schema)
+        spread = by_block(flows, "edge_block").cogroup(by_block(start, "block")).applyInPandas(spread_block, schema)
         parts = spread.withColumnsRenamed({name: f"{name}_0" for name in _STATE}).unionByName(
             states.selectExpr("node", *mixing.aged()), allowMissingColumns=True
         )
