@@ -34,6 +34,7 @@ from lanewise.streaming.jobs import StreamJob
 from lanewise.streaming.status import RoadStatusBoard
 from lanewise.vehicles import audit as store_audit
 from lanewise.vehicles import feed, monitor, retention
+from lanewise.vehicles.corrections import CORRECTIONS, PenaltyLedger
 from lanewise.vehicles.history import PingHistory
 from lanewise.vehicles.store import MonitorStore
 
@@ -207,6 +208,15 @@ def monitor_retention(spark: SparkSession, args: Arguments) -> None:
         print(f"finished an interrupted run, whose copy {report.leftover} is no longer needed")
 
 
+def penalty_corrections(spark: SparkSession, args: Arguments) -> None:
+    """Post corrections for the penalties in a database that late messages or a backfill have changed in the store."""
+    ledger = PenaltyLedger(*(_database_table(args.database, name) for name in (monitor.PENALTIES, CORRECTIONS)))
+    dates = feed.ArrivalDates(args.first_date, args.last_date)
+    outcome = ledger.reconcile(MonitorStore(spark, args.store), dates, args.today)
+    _show(outcome.posted.groupBy("action").count().orderBy("action"))
+    print(f"still busy: {', '.join(map(str, outcome.busy)) or 'nothing'}")
+
+
 def stream_health(spark: SparkSession, args: Arguments) -> None:
     """Show by the hour how long a live job's micro-batches took, how often they overran, and how far they lagged."""
     _show(progress.hourly_health(progress.batch_log(spark, args.checkpoint)).orderBy("hour_start"))
@@ -269,6 +279,7 @@ def _parser() -> argparse.ArgumentParser:
         "pings": {"help": "Parquet table of stored pings"},
         "checkpoint": {"help": "folder in which the stream keeps its progress"},
         "store": {"help": "folder with the monitor's tables"},
+        "database": {"help": f"JDBC URL; credentials are read from {' and '.join(CREDENTIALS.values())}"},
         "quarantine": {"help": "folder for unreadable files"},
         "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
         "data": {"help": "folder with one Parquet file or folder per input table"},
@@ -310,6 +321,7 @@ def _parser() -> argparse.ArgumentParser:
         monitor_backfill: "pings segments target --revisions --first-date --last-date --influx --database",
         monitor_audit: "pings segments store --revisions --first-date --last-date --output",
         monitor_retention: "store --today --keep-days",
+        penalty_corrections: "store database --today --first-date --last-date",
         stream_health: "checkpoint",
         archive_topic: "topic target checkpoint --brokers --intake --mode",
         last_positions: "topic segments target checkpoint --brokers --intake --mode",

@@ -5,6 +5,8 @@ Jobs that store something do so in a new folder below the session's shared folde
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from lanewise.sources.tables import ParquetTable, Table, read_table
 from lanewise.sources.topics import FolderTopic
 from lanewise.vehicles import feed, history, matching, monitor, paths, points, retention, tracks, untangle, violations
 from lanewise.vehicles.audit import audit_store, daily_findings
+from lanewise.vehicles.corrections import CORRECTIONS, PenaltyLedger
 
 
 def _pings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,6 +201,22 @@ def monitor_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_findings(audit_store(targets.store(spark), pings, revised))
 
 
+def penalty_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the penalties on the listed roads, rebuild the store on the revised ones, and post the corrections."""
+    ledger = PenaltyLedger(*(ParquetTable(new_folder(spark, name)) for name in (monitor.PENALTIES, CORRECTIONS)))
+    pings, listed = _pings(spark, data_dir), _segments(spark, data_dir)
+    revised = revised_road_list(listed, read_table(spark, data_dir, "segment_files"))
+    targets = monitor.MonitorTargets(new_folder(spark, "monitor-revised"))
+    side_by_side(
+        spark,
+        [
+            lambda: _recorded_penalties(spark, data_dir, ledger.penalties),
+            lambda: monitor.run_backfill(pings, revised, targets),
+        ],
+    )
+    return ledger.reconcile(targets.store(spark), today=date.max).posted.drop("posted_at")
+
+
 def repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred cars that speed on the most days."""
     return violations.repeat_offenders(matched_pings(spark, data_dir))

@@ -127,7 +127,7 @@ MONITOR_STORE_RETENTION = f"""
            if(kind = 'penalty' OR batch_start::DATE > today - 7, 'detail', 'summary') AS tier,
            count(*) AS records, max(cars) AS peak_cars, avg(speed) AS avg_speed
     FROM records, (SELECT max(received_at)::DATE AS today FROM pings) GROUP BY ALL"""
-MONITOR_STORE_AUDIT = f"""
+_ON_LISTED_AND_REVISED = f"""
     WITH revisions AS (
         SELECT * EXCLUDE (file_name, delivered_at, record_no) FROM ({SEGMENT_RECORDS})
         WHERE road_id IS NOT NULL AND {valid("start_lat", "start_lon")} AND {valid("end_lat", "end_lon")}
@@ -136,12 +136,24 @@ MONITOR_STORE_AUDIT = f"""
     revised AS MATERIALIZED (
         FROM main.road_segments ANTI JOIN revisions USING (road_id) UNION ALL BY NAME FROM revisions),
     on_listed AS MATERIALIZED ({BATCHED}),
-    on_revised AS MATERIALIZED (WITH road_segments AS (FROM revised) FROM ({BATCHED}))
+    on_revised AS MATERIALIZED (WITH road_segments AS (FROM revised) FROM ({BATCHED}))"""
+MONITOR_STORE_AUDIT = f"""{_ON_LISTED_AND_REVISED}
     SELECT batch_start::DATE AS arrival_date, kind, count(*) FILTER (due.content = held.content) AS sound,
            count(*) FILTER (held.content IS NULL) AS missing, count(*) FILTER (due.content IS NULL) AS surplus,
            0::BIGINT AS repeated, count(*) FILTER (due.content != held.content) AS different
     FROM ({_records("FROM on_revised")}) due FULL JOIN ({_records("FROM on_listed")}) held
     USING (kind, batch_start, identity) GROUP BY ALL"""
+PENALTY_CORRECTIONS = f"""{_ON_LISTED_AND_REVISED}
+    SELECT coalesce(due.batch_start, sent.batch_start) AS batch_start, coalesce(due.car_id, sent.car_id) AS car_id,
+           coalesce(due.road_name, sent.road_name) AS road_name,
+           coalesce(due.speed_limit, sent.speed_limit) AS speed_limit, (sent.speed IS NOT NULL)::INT AS revision,
+           CASE WHEN sent.speed IS NULL THEN 'issued' WHEN due.speed IS NULL THEN 'withdrawn'
+                WHEN due.speed > sent.speed THEN 'raised' ELSE 'lowered' END AS action,
+           sent.speed AS speed_before, due.speed
+    FROM ({penalties("FROM on_revised")}) due FULL JOIN ({penalties("FROM on_listed")}) sent
+        ON due.batch_start = sent.batch_start AND due.speed_limit = sent.speed_limit
+        AND due.car_id IS NOT DISTINCT FROM sent.car_id AND due.road_name IS NOT DISTINCT FROM sent.road_name
+    WHERE due.speed IS DISTINCT FROM sent.speed"""
 
 TRAFFIC_POINT_VALUES = f"""
     SELECT 'traffic' AS measurement, car_id::VARCHAR AS tag_car_id, road_name AS tag_road_segment,
