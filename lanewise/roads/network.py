@@ -9,6 +9,7 @@ from lanewise.functions.geo import distance_km, register_distance_function
 from lanewise.operators.bridges import find_bridges
 from lanewise.operators.graphs import least_costs, with_component
 from lanewise.operators.nearest import ENDS, located_segments
+from lanewise.operators.ranking import top_per_group
 from lanewise.plans.joins import join_lookup
 from lanewise.plans.parallel import side_by_side
 from lanewise.plans.workspace import materialize
@@ -17,6 +18,7 @@ from lanewise.roads.routing import best_ways
 DEFAULT_SPEED_LIMIT = 50
 LEGAL_SPEED = f"if(speed_limit > 0, speed_limit, {DEFAULT_SPEED_LIMIT})"
 EXPRESSWAY_LIMIT = 100
+_END_POSITIONS = [f"{end.replace('_', '.')} AS {end}" for end in ENDS]
 
 
 def with_length(segments: DataFrame) -> DataFrame:
@@ -87,20 +89,52 @@ def expressway_travel_times(segments: DataFrame) -> DataFrame:
     return reached.selectExpr("lat", "lon", "cost IS NOT NULL AS reachable", "cost AS minutes")
 
 
+def _chains(chained: DataFrame) -> DataFrame:
+    """Each ``component`` of links as one link of their ``total`` cost. One that closes on itself has null ends."""
+    ends = "struct(src AS key, a_lat AS lat, a_lon AS lon), struct(dst AS key, b_lat AS lat, b_lon AS lon)"
+    visits = chained.selectExpr("component", "cost", f"explode(array({ends})) AS junction")
+    junctions = visits.groupBy("component", "junction").agg(F.sum("cost").alias("cost"), F.count("*").alias("links"))
+    end = F.when(F.col("links") == 1, F.col("junction"))
+    chains = junctions.groupBy("component").agg(
+        F.expr("sum(cost) / 2 AS total"), F.min(end).alias("a"), F.max(end).alias("b")
+    )
+    return chains.selectExpr("component", "total", "a.key AS src", "b.key AS dst", *_END_POSITIONS)
+
+
+def _ways_round(chains: DataFrame) -> DataFrame:
+    """For each two forks that chains join: the ``fastest`` chain, the ``second``, and the way ``round`` them all.
+
+    The way round only matters if it beats the second chain, so its search goes no further than that.
+    """
+    two_best = top_per_group(chains.where("src IS NOT NULL"), ["src", "dst"], ["total", "component"], 2, "place")
+    pairs = two_best.groupBy("src", "dst", *ENDS).agg(
+        F.min_by("component", "place").alias("road_id"),
+        F.min("total").alias("fastest"),
+        F.expr("max(total) FILTER (WHERE place = 2) AS second"),
+    )
+    forks = materialize(pairs).frame
+    searches = forks.selectExpr(
+        "array(src) AS sources", "array(dst) AS targets", "coalesce(second, double('inf')) AS limit",
+        "true AS direct_closed", "a_lat AS latitude", "a_lon AS longitude", "src", "dst", "fastest", "second",
+    )
+    ways = best_ways(searches, forks.withColumnRenamed("fastest", "cost"))
+    return ways.selectExpr("src", "dst", "fastest", "second", "cost AS round")
+
+
 def _with_shortest_cycle(links: DataFrame) -> DataFrame:
     """Add the minutes of the fastest ``cycle`` through each link, of links that all lie on some cycle.
 
-    Links that follow each other without a fork between them lie on the same cycles, so one search serves them all.
+    Links that follow each other without a fork between them lie on the same cycles. Each such chain is added up into
+    one link first, so the searches see only the forks, and a ring of any length needs none.
     """
     meetings = links.selectExpr("explode(array(src, dst)) AS junction", "edge").groupBy("junction")
     neighbours = meetings.agg(F.min("edge").alias("src"), F.max("edge").alias("dst"), F.count("*").alias("links"))
     chained = materialize(with_component(links.withColumnRenamed("edge", "node"), neighbours.where("links = 2"))).frame
-    searches = chained.where("node = component").selectExpr(
-        "array(src) AS sources", "array(dst) AS targets", "double('inf') AS limit", "true AS direct_closed",
-        "a_lat AS latitude", "a_lon AS longitude", "component", "cost AS direct",
+    chains = materialize(_chains(chained)).frame
+    cycles = join_lookup(chains, materialize(_ways_round(chains)), ["src", "dst"], "left").selectExpr(
+        "component", "total + if(src IS NULL, 0, least(round, if(total = fastest, second, fastest))) AS cycle"
     )
-    ways = best_ways(searches, chained.withColumnRenamed("node", "road_id"))
-    return join_lookup(chained, materialize(ways.selectExpr("component", "cost + direct AS cycle")), ["component"])
+    return join_lookup(chained, materialize(cycles), ["component"])
 
 
 def closure_detours(segments: DataFrame) -> DataFrame:
@@ -112,7 +146,7 @@ def closure_detours(segments: DataFrame) -> DataFrame:
     ends = "struct(a_lat AS lat, a_lon AS lon, src AS node), struct(b_lat AS lat, b_lon AS lon, dst AS node)"
     pairs = road_links(segments).where("src != dst").groupBy(F.expr(f"least({ends}) a"), F.expr(f"greatest({ends}) b"))
     fastest = pairs.agg(F.min(_legal_minutes()).alias("cost")).selectExpr(
-        "a.node AS src", "b.node AS dst", *(f"{end.replace('_', '.')} AS {end}" for end in ENDS), "cost"
+        "a.node AS src", "b.node AS dst", *_END_POSITIONS, "cost"
     )
     # Numbered from a stored table, the links get the same ids also if a task is repeated.
     links = materialize(materialize(fastest).frame.withColumn("edge", F.monotonically_increasing_id())).frame

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from itertools import pairwise
 
 import pytest
 
@@ -186,3 +187,34 @@ def test_closure_detours_against_all_shortest_ways(spark, monkeypatch):
     monkeypatch.setattr(routing, "SEARCHES_PER_TASK", 10)
     assert {row[-1] for row in expected} > {0, 1}
     assert_rows(network.closure_detours(frame(spark, roads, schemas.SEGMENTS)), expected)
+
+
+def test_rings_and_parallel_chains_are_added_up_instead_of_searched(shuffling_spark, monkeypatch):
+    def around(north, east, height, width):
+        """The corners of a rectangle's rim, block by block and back to the first."""
+        rim = [(0, step) for step in range(width)] + [(step, width) for step in range(height)]
+        rim += [(height - up, width - right) for up, right in rim]
+        return [(north + up, east + right) for up, right in [*rim, rim[0]]]
+
+    def minutes(chain):
+        positions = [[round(BLOCK * part, 6) for part in corner] for corner in chain]
+        return sum(60 * great_circle_km(*one, *other) / 50 for one, other in pairwise(positions))
+
+    # A large ring, two rings that touch in one junction, and three ways between two forks, of which two tie.
+    rings = [around(100, 0, 400, 600), around(20, 0, 3, 3), around(23, 3, 2, 5)]
+    ways = [[(0, 0), *((north, east) for east in range(1, 200)), (0, 200)] for north in (-1, 1, 9)]
+    cycles = [*map(minutes, rings), *(minutes(way) + minutes(ways[0]) for way in ways)]
+    expected = [
+        (*(round(BLOCK * part, 6) for end in sorted(link) for part in end), minutes(link), cycle - minutes(link), 0)
+        for chain, cycle in zip(rings + ways, cycles)
+        for link in pairwise(chain)
+    ]
+    roads, searched = [segment(None, *link) for chain in rings + ways for link in pairwise(chain)], []
+
+    def count_then_search(searches, links):
+        searched.append((searches.count(), links.count()))
+        return routing.best_ways(searches, links)
+
+    monkeypatch.setattr(network, "best_ways", count_then_search)
+    assert_rows(network.closure_detours(frame(shuffling_spark, roads, schemas.SEGMENTS)), expected)
+    assert searched == [(1, 1)]
