@@ -51,10 +51,16 @@ class Bm25:
         """A thousand times the inverse document frequency."""
         return math.floor(1000 * math.log((2 * documents + 2) / (2 * holding + 1)))
 
-    def saturated(self, counts: np.ndarray, lengths: np.ndarray, documents: int, terms: int) -> np.ndarray:
+    def relative_lengths(self, lengths: np.ndarray, documents: int, terms: int) -> np.ndarray:
+        """Each document's length in percent of the mean, damped by ``b``.
+
+        For a long document among billions the product passes 64 bits, so it is taken in Python's whole numbers.
+        """
+        return (100 - self.b_percent + self.b_percent * documents * lengths.astype(object) // terms).astype(np.int64)
+
+    def saturated(self, counts: np.ndarray, relative_lengths: np.ndarray) -> np.ndarray:
         """A million times the share of its weight that a term earns by occurring so often in so long a document."""
-        relative_length = 100 - self.b_percent + self.b_percent * lengths * documents // terms
-        return 10**9 * counts // (1000 * counts + self.k1_tenths * relative_length)
+        return 10**9 * counts // (1000 * counts + self.k1_tenths * relative_lengths)
 
 
 def _terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, pa.Array]]:
@@ -101,7 +107,8 @@ class _Scorer:
     def scores(self, postings: pa.RecordBatch) -> np.ndarray:
         terms, counts = (postings[name].flatten().to_numpy().astype(np.int64) for name in ("terms", "counts"))
         rows = np.repeat(np.arange(len(postings)), pc.list_value_length(postings["terms"]).to_numpy())
-        shares = self.formula.saturated(counts, postings["length"].to_numpy()[rows], self.documents, self.terms)
+        lengths = self.formula.relative_lengths(postings["length"].to_numpy(), self.documents, self.terms)
+        shares = self.formula.saturated(counts, lengths[rows])
         return self.dag.evaluate(terms, rows, self.weights[terms] * shares, len(postings))
 
 

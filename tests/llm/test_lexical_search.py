@@ -90,3 +90,10 @@ def test_shared_sets_are_added_once():
     everything = np.arange(212)
     repeats = dag.evaluate(everything, everything, np.ones(212, np.int64), 212)
     assert repeats.tolist() == [[item[term] for term in range(212)] for item in items]
+
+
+def test_a_long_document_among_billions_keeps_its_length():
+    formula, documents = lexical_search.Bm25(), 50 * 10**9
+    lengths = formula.relative_lengths(np.array([300, 3_000_000]), documents, terms=300 * documents)
+    assert lengths.tolist() == [100, 750_025]
+    assert formula.saturated(np.array([1, 1]), lengths).tolist() == [555_555, 166]
