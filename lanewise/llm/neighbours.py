@@ -8,13 +8,16 @@ it thus sends few candidates through the shuffle.
 
 One more coordinate gives all vectors the same length, so that the largest inner product is the least distance
 (Bachrach et al., 2014). Only the choice of lists uses it; scores come from the original vectors.
+
+An index can grow without being built again: new vectors are posted to the lists that exist, and lists that have become
+too long are split, which moves only their own vectors (Xu et al., 2023).
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -38,6 +41,8 @@ TARGET_RECALL, TRIAL_QUERIES = 0.96, 256
 _SCORES = "query_id long, vec_id long, score double"
 _WALKERS, _SCANNED = 256, 4096
 _FIRST_WAVE, _WAVE_GROWTH = 4, 16
+# A list may be this many times longer or shorter than its due before it is refitted.
+_SLACK = 2
 # The ratios to choose from. The last reaches every list.
 _RATIOS = (*(1 + 0.002 * 1.05**step for step in range(200)), 1e17)
 
@@ -84,8 +89,12 @@ class _Router:
 
 
 def _lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
-    scaled = vectors / longest
-    return np.column_stack([scaled, np.sqrt(np.maximum(1 - np.einsum("ij,ij->i", scaled, scaled), 0))])
+    """The vectors on the unit sphere. One that was added later and exceeds ``longest`` keeps only its direction."""
+    with np.errstate(over="ignore"):
+        scaled = vectors / longest
+        rest = 1 - np.einsum("ij,ij->i", scaled, scaled)
+    scaled[rest < 0] = on_sphere(vectors[rest < 0])
+    return np.column_stack([scaled, np.sqrt(np.maximum(rest, 0))])
 
 
 def _norm(vector: Column) -> Column:
@@ -100,6 +109,24 @@ def _usable(rows: DataFrame, length: int | None = None) -> DataFrame:
     return usable if length is None else usable.where(F.size(vector) == length)
 
 
+def _representatives(rows: DataFrame, length: int, k: int) -> DataFrame:
+    """The usable rows, each once. Of equal vectors, the ``k + 1`` smallest ids are all that a search can return."""
+    keyed = _usable(rows, length).distinct().withColumn("key", F.xxhash64("embedding"))
+    return top_per_group(keyed, ["key", "embedding"], ["vec_id"], k + 1, "copy").select("vec_id", "embedding")
+
+
+def _lists_to_refit(sizes: np.ndarray, list_size: int, most_lists: int) -> tuple[list[int], int]:
+    """The lists whose vectors are to be clustered anew, and into how many, which is never fewer.
+
+    These are the overfull ones and, where ``most_lists`` leaves no room to split them, the emptiest to make some.
+    """
+    due, room = max(list_size, sizes.sum() / most_lists), most_lists - len(sizes)
+    overfull, smallest = np.flatnonzero(sizes > _SLACK * due), np.argsort(sizes, kind="stable")
+    lacking = max(0, round(sizes[overfull].sum() / due) - len(overfull) - room)
+    chosen = [*overfull.tolist(), *smallest[sizes[smallest] < due / _SLACK][:lacking].tolist()]
+    return chosen, int(np.clip(round(sizes[chosen].sum() / due), len(chosen), len(chosen) + room))
+
+
 def _sample(rows: DataFrame, count: int) -> pa.Table:
     """The rows with the least hashes, which are the same however the table is partitioned."""
     share = min(1.0, (1.2 * count + 100) / max(rows.count(), 1))
@@ -219,6 +246,51 @@ class PostingIndex:
         hits = found.join(F.broadcast(truth.frame), ["query_id", "vec_id"], "left_semi").count()
         return hits / truth.rows if truth.rows else 1.0
 
+    def extended(self, embeddings: DataFrame) -> PostingIndex:
+        """The index with further rows, taken as by :func:`build_index`. Only those that it lacks are routed.
+
+        Their vectors must have the index's length. An index of nothing is built afresh, in the default layout. After
+        many additions, or some of another kind, call :meth:`rebalanced`.
+        """
+        if self.router is None:
+            return build_index(embeddings, self.k)
+        offered = _representatives(embeddings, self.router.value.length, self.k)
+        added = _with_lists(offered.join(self.vectors, ["vec_id", "embedding"], "left_anti"), self.router)
+        return replace(self, vectors=self.vectors.unionByName(added.frame)) if added.rows else self
+
+    def list_sizes(self) -> np.ndarray:
+        """For each of the at most ``max_lists`` lists, the number of vectors that are at home there, not replicated."""
+        if self.router is None:
+            return np.zeros(0, np.int64)
+        homes = self.vectors.groupBy(F.col("lists")[0].alias("list")).count().toArrow()
+        sizes = np.zeros(len(self.router.value.graph.links), np.int64)
+        sizes[homes["list"].to_numpy()] = homes["count"].to_numpy()
+        return sizes
+
+    def rebalanced(self) -> PostingIndex:
+        """The index with its lists of over twice the due size split, or the same index if it has none.
+
+        Their centroids are fitted anew on a sample within the layout's bound, and only the vectors posted to them are
+        routed again. All other lists keep their number, centroid and vectors.
+        """
+        if self.router is None:
+            return self
+        router, sizes = self.router.value, self.list_sizes()
+        layout, sample_rows = router.layout, max(1, router.layout.sample_values // router.length)
+        most_lists = max(len(sizes), min(layout.max_lists, sample_rows // 2))
+        chosen, count = _lists_to_refit(sizes, layout.list_size, most_lists)
+        if not chosen:
+            return self
+        sample = _sample(self.vectors.where(F.col("lists")[0].isin(chosen)), sample_rows)["embedding"]
+        fitted = balanced_centroids(_lifted(as_matrix(sample, router.length), router.longest), count)
+        centroids = np.vstack([router.graph.centroids, fitted[len(chosen) :]])
+        centroids[chosen] = fitted[: len(chosen)]
+        graph = CentroidGraph.over(centroids, layout.degree)
+        refitted = self.vectors.sparkSession.sparkContext.broadcast(replace(router, graph=graph))
+        is_moved = F.exists("lists", lambda number: number.isin(chosen))
+        moved = _with_lists(self.vectors.where(is_moved).drop("lists"), refitted)
+        return PostingIndex(self.vectors.where(~is_moved).unionByName(moved.frame), refitted, self.k)
+
     def save(self, path: str) -> None:
         """Write the index to a new folder. Its description comes last, so a half-written one cannot be loaded."""
         spark, description = self.vectors.sparkSession, {"k": self.k}
@@ -304,9 +376,7 @@ def build_index(embeddings: DataFrame, k: int = 20, layout: Layout = Layout()) -
     spark, length = embeddings.sparkSession, usual_length(_usable(embeddings), F.col("embedding"))
     if length is None:
         return PostingIndex(_usable(embeddings), None, k)
-    keyed = _usable(embeddings, length).distinct().withColumn("key", F.xxhash64("embedding"))
-    firsts = top_per_group(keyed, ["key", "embedding"], ["vec_id"], k + 1, "copy").select("vec_id", "embedding")
-    stored = materialize(firsts, longest=F.max(_norm(F.col("embedding"))))
+    stored = materialize(_representatives(embeddings, length, k), longest=F.max(_norm(F.col("embedding"))))
     longest = min(stored.metrics["longest"], np.finfo(float).max)
     sample = _sample(stored.frame, max(1, layout.sample_values // length))["embedding"]
     lists = max(1, min(round(stored.rows / layout.list_size), layout.max_lists, len(sample) // 2))

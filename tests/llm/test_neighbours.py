@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lanewise.llm import queries
 from lanewise.llm.centroids import CentroidGraph, balanced_centroids, on_sphere
-from lanewise.llm.neighbours import Layout, PostingIndex, _best_pairs, build_index
+from lanewise.llm.neighbours import Layout, PostingIndex, _best_pairs, _lists_to_refit, build_index
 from tests.llm.support import stored_rows
 from tests.support import data_folder, rows_of
 
@@ -113,3 +113,32 @@ def test_a_saved_index_answers_as_the_built_one_and_is_never_replaced(spark, tmp
         built.save(f"{tmp_path}/index")
     build_index(table.limit(0)).save(f"{tmp_path}/empty")
     assert PostingIndex.load(spark, f"{tmp_path}/empty").search(asked).count() == 0
+
+
+def test_an_index_takes_in_longer_vectors_of_another_kind_and_splits_the_lists_that_they_fill(spark):
+    rng = np.random.default_rng(5)
+    first, later = rng.normal(size=(400, 8)), np.eye(8)[0] * 6 + rng.normal(size=(600, 8))
+    vectors = dict(enumerate(np.vstack([first, later]).tolist()))
+    table = spark.createDataFrame([*vectors.items(), (1001, None), (1002, [1.0]), (None, [1.0] * 8)], SCHEMA)
+    built = build_index(table.where("vec_id < 400"), layout=Layout(list_size=40))
+    grown = built.extended(table)
+    balanced, sizes = grown.rebalanced(), grown.list_sizes()
+    assert sizes.sum() == balanced.list_sizes().sum() == len(vectors)
+    assert sizes.max() > 200 and balanced.list_sizes().max() <= 100
+    kept, (before, after) = np.flatnonzero(sizes <= 80), (one.router.value.graph.centroids for one in (grown, balanced))
+    assert len(kept) and (before[kept] == after[kept]).all()
+    assert recall_of(rows_of(balanced.search(table.where("vec_id % 20 = 0"))), vectors) >= 0.9
+    assert balanced.extended(table) is balanced
+
+
+def test_an_empty_index_can_be_rebalanced_and_extended(spark):
+    table = spark.createDataFrame([(1, [1.0, 2.0]), (2, [2.0, 1.0])], SCHEMA)
+    empty = build_index(table.limit(0)).rebalanced()
+    assert empty.list_sizes().tolist() == [] and empty.extended(table).rebalanced().list_sizes().tolist() == [2]
+
+
+def test_the_emptiest_lists_make_room_only_when_there_can_be_no_more():
+    sizes = np.array([100, 0, 900, 5, 95, 100])
+    assert _lists_to_refit(sizes, list_size=100, most_lists=99) == ([2], 9)
+    assert _lists_to_refit(sizes, list_size=100, most_lists=6) == ([2, 1, 3, 4], 4)
+    assert _lists_to_refit(sizes, list_size=500, most_lists=99) == ([], 0)
