@@ -9,6 +9,7 @@ import string
 import sys
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 from pathlib import PurePosixPath
 from urllib.parse import quote
 
@@ -19,10 +20,11 @@ from pyspark.sql import SparkSession
 
 from lanewise.plans.parallel import task_count
 
-_UNPACKERS = {".gz": gzip.open, ".bz2": bz2.open}
+_ZSTANDARD = partial(pa.CompressedInputStream, compression="zstd")
+_UNPACKERS = {".gz": gzip.open, ".bz2": bz2.open, ".zst": _ZSTANDARD, ".zstd": _ZSTANDARD}
 _CHUNK_BYTES = 1 << 20
-# The bz2 module reports damage as a plain OSError with this text.
-_BAD_BZIP2 = "Invalid data stream"
+# The bz2 module and Arrow report damage as a plain OSError that starts with one of these texts.
+_DAMAGE = ("Invalid data stream", "Truncated compressed stream", "ZSTD decompress failed")
 
 # The test travels with its tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,7 +41,7 @@ def is_damaged(url: str) -> bool:
     except (EOFError, gzip.BadGzipFile, zlib.error):
         return True
     except (OSError, pa.ArrowException) as error:
-        return str(error) == _BAD_BZIP2
+        return str(error).startswith(_DAMAGE)
     return False
 
 
@@ -49,7 +51,7 @@ def _damaged_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def damaged_archives(spark: SparkSession, urls: Iterable[str]) -> set[str]:
-    """Those of the gzip and bzip2 files that are damaged. Other files are not opened.
+    """Those of the gzip, bzip2 and Zstandard files that are damaged. Other files are not opened.
 
     Each task unpacks its files a megabyte at a time and keeps nothing, so their size does not matter.
     """

@@ -75,8 +75,8 @@ def scan_csv(spark: SparkSession, path: str) -> CsvFiles:
     """The files in and below a folder, or one file, or those that a pattern matches. Compressed ones are unpacked.
 
     Every file has a row with its ``file_name`` and ``header``, which is null if the file is empty. One that cannot be
-    read to its end, such as a cut-off archive, ``is_broken`` and has no lines at all. Damaged gzip and bzip2 files are
-    found in one pass, however many there are; a file that fails in another way costs the scan a new start.
+    read to its end, such as a cut-off archive, ``is_broken`` and has no lines at all. Damaged gzip, bzip2 and
+    Zstandard files are all found in one pass; a file that fails in another way costs the scan a new start.
     """
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     urls = input_files(text)

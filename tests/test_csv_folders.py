@@ -7,6 +7,7 @@ import gzip
 import zlib
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from lanewise import cli
@@ -80,6 +81,16 @@ def test_any_number_of_damaged_archives_costs_no_new_start(spark, tmp_path):
     assert_rows(scan.lines(["file_name"]).groupBy("file_name").count(), zip(good, [50_000, 50_001, 50_000, 1]))
 
 
+def test_damaged_zstandard_files_are_found_before_the_scan(spark, tmp_path):
+    whole = pa.compress("\n".join(["N", *map(str, range(50_000))]).encode(), "zstd", asbytes=True)
+    good = {"a.csv.zst": whole, "two frames.csv.zstd": whole + pa.compress(b"\n7", "zstd", asbytes=True)}
+    bad = {"cut.csv.zst": whole[:-99], "plain.csv.zst": b"N\n1\n2\n3\n", "tail.csv.zstd": whole + b"made-up noise"}
+    scan = scan_csv(spark, folder_with(tmp_path, good | bad))
+    assert {name for name in good | bad if is_damaged((tmp_path / name).as_uri())} == set(bad)
+    assert_rows(scan.files.select("file_name", "is_broken"), [(name, name in bad) for name in good | bad])
+    assert_rows(scan.lines(["file_name"]).groupBy("file_name").count(), zip(good, [50_000, 50_001]))
+
+
 def test_a_fault_that_only_the_scan_meets_is_set_aside_too(spark, tmp_path):
     files = {"a.csv": "N\n1", "b.csv.deflate": zlib.compress(b"N\n" + b"2\n" * 9999)[:-9], "c.csv.gz": CUT_ARCHIVE}
     scan = scan_csv(spark, folder_with(tmp_path, files))
