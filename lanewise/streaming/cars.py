@@ -16,9 +16,9 @@ from lanewise.functions.traffic import is_stopped
 from lanewise.operators.nearest import SegmentIndex
 from lanewise.operators.sequences import collapse_runs, with_previous
 from lanewise.plans.workspace import materialize
-from lanewise.streaming.jobs import BatchTable, MicroBatch, SettledStreamJob, StreamJob
+from lanewise.streaming.jobs import BatchTable, MicroBatch, StreamJob
 from lanewise.streaming.memory import CarriedRows
-from lanewise.streaming.pings import SETTLING_PERIOD, first_arrivals, timely_pings
+from lanewise.streaming.pings import first_arrivals, minute_by_minute
 from lanewise.streaming.roads import match_settled
 from lanewise.vehicles.tracks import FOLLOWING_GAP, TRIP_GAP
 
@@ -89,7 +89,7 @@ def live_trips(pings: DataFrame, folder: str, checkpoint: str) -> StreamJob:
         trips = tracker.finished_runs(batch, first_arrivals(batch.rows), values)
         trips_table(folder).write(trips.withColumn("avg_speed", F.try_divide("speed_sum", "speed_count")), batch.number)
 
-    return SettledStreamJob(timely_pings(pings), SETTLING_PERIOD, write, checkpoint)
+    return minute_by_minute(pings, write, checkpoint)
 
 
 def episodes_table(folder: str) -> BatchTable:
@@ -110,4 +110,4 @@ def speeding_episodes(pings: DataFrame, segments: DataFrame, folder: str, checkp
         spells = tracker.finished_runs(batch, match_settled(batch.rows, index), values)
         episodes_table(folder).write(spells.where("kind"), batch.number)
 
-    return SettledStreamJob(timely_pings(pings), SETTLING_PERIOD, write, checkpoint)
+    return minute_by_minute(pings, write, checkpoint)

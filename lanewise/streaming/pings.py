@@ -6,15 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise import schemas
+from lanewise.functions.clock import MINUTE, SECOND
 from lanewise.functions.geo import degrees, is_valid_position
 from lanewise.functions.parsing import evaluated_once
 from lanewise.operators.ranking import first_per_group
-from lanewise.streaming.jobs import BatchTable, MicroBatch, StreamJob, with_event_time
+from lanewise.streaming.jobs import BatchTable, Handler, HoldingStreamJob, MicroBatch, StreamJob, with_event_time
 from lanewise.vehicles.tracks import timed
 
 CLOCK_TOLERANCE = "10 minutes"
 # The newest time seen may be one tolerance ahead of the arrivals, and a later ping one tolerance behind.
-WATERMARK_DELAY = "20 minutes 1 second"
+SETTLING_DELAY = 20 * MINUTE + SECOND
+WATERMARK_DELAY = f"{SETTLING_DELAY // SECOND} seconds"
 SETTLING_PERIOD = "1 minute"
 _NOT_IN_A_CLAIM = ("ping_id", "received_at", "lat", "lon", "speed", "defect")
 
@@ -28,11 +30,19 @@ def defect() -> Column:
     )
 
 
+def _usable(pings: DataFrame) -> DataFrame:
+    position = [degrees("lat").alias("latitude"), degrees("lon").alias("longitude")]
+    return pings.where(defect().isNull()).select("ping_id", "received_at", "car_id", "ts", *position, "speed")
+
+
 def timely_pings(pings: DataFrame) -> DataFrame:
     """The pings without a defect, with numeric positions and a watermark that none of them can miss."""
-    position = [degrees("lat").alias("latitude"), degrees("lon").alias("longitude")]
-    usable = pings.where(defect().isNull()).select("ping_id", "received_at", "car_id", "ts", *position, "speed")
-    return with_event_time(usable, "ts", WATERMARK_DELAY)
+    return with_event_time(_usable(pings), "ts", WATERMARK_DELAY)
+
+
+def minute_by_minute(pings: DataFrame, handler: Handler, checkpoint: str) -> StreamJob:
+    """A job that hands on the :func:`timely_pings` of each clock minute once no more of them can arrive."""
+    return HoldingStreamJob(_usable(pings), "ts", MINUTE, SETTLING_DELAY, handler, checkpoint)
 
 
 def first_arrivals(settled: DataFrame) -> DataFrame:

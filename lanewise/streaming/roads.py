@@ -9,9 +9,9 @@ from lanewise.functions.clock import MINUTE, SECOND, floor_time, from_epoch_micr
 from lanewise.operators.nearest import SegmentIndex
 from lanewise.plans.parallel import side_by_side
 from lanewise.plans.workspace import materialize
-from lanewise.streaming.jobs import BatchTable, MicroBatch, SettledStreamJob, StreamJob
+from lanewise.streaming.jobs import BatchTable, MicroBatch, StreamJob
 from lanewise.streaming.memory import CarriedRows
-from lanewise.streaming.pings import SETTLING_PERIOD, first_arrivals, timely_pings
+from lanewise.streaming.pings import first_arrivals, minute_by_minute
 from lanewise.vehicles.matching import with_flags
 
 SPEEDS_SCHEMA = (
@@ -45,7 +45,7 @@ def segment_speeds(pings: DataFrame, segments: DataFrame, folder: str, checkpoin
         )
         speeds_table(folder).write(figures, batch.number)
 
-    return SettledStreamJob(timely_pings(pings), SETTLING_PERIOD, write, checkpoint)
+    return minute_by_minute(pings, write, checkpoint)
 
 
 def alerts_table(folder: str) -> BatchTable:
@@ -84,4 +84,4 @@ def jam_alerts(pings: DataFrame, segments: DataFrame, folder: str, checkpoint: s
             [lambda: alerts_table(folder).write(alerts, batch.number), lambda: carried.write(still_open, batch.number)],
         )
 
-    return SettledStreamJob(timely_pings(pings), SETTLING_PERIOD, write, checkpoint)
+    return minute_by_minute(pings, write, checkpoint)
