@@ -135,7 +135,7 @@ def driven_paths(pings: DataFrame, segments: DataFrame) -> DataFrame:
     Vehicles that report under one id at the same time are told apart first, and make trips of their own.
     """
     once = first_per_group(timed(located(pings)).select("ping_id", "car_id", *POINT), ["car_id", "micros"], ["ping_id"])
-    tracks = with_vehicle(materialize(once), TRIP_GAP)
+    tracks = with_vehicle(once, TRIP_GAP)
     visits = with_previous(materialize(_visits(tracks, segments)).frame, "vehicle", ["src", "dst", "end_micros"])
     silence = F.expr(f"(micros - previous_end_micros) / {SECOND}D")
     touches = F.expr("previous_src IN (src, dst) OR previous_dst IN (src, dst)")

@@ -7,15 +7,15 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewise.functions.clock import HOUR, SECOND, from_epoch_micros
-from lanewise.functions.geo import located
+from lanewise.functions.clock import HOUR, SECOND, from_epoch_micros, interval_number
+from lanewise.functions.geo import distance_km, located
 from lanewise.functions.traffic import MAX_IMPLIED_SPEED, is_too_fast
-from lanewise.operators.graphs import connected_components, with_component
+from lanewise.operators.graphs import connected_components
 from lanewise.operators.proximity import POINT, SITE, join_nearby
-from lanewise.operators.sequences import with_place
+from lanewise.operators.sequences import SLICE, with_place
 from lanewise.plans.joins import join_lookup
 from lanewise.plans.workspace import Stored, materialize
 from lanewise.vehicles.tracks import FOLLOWING_GAP, timed
@@ -24,6 +24,7 @@ REPORTING_INTERVAL = 2 * SECOND
 RESEND_KM = 0.05
 # Links this close to the reporting interval outrank all others. They are settled first, which leaves few loose ends.
 _USUAL_DEVIATION = SECOND // 2
+_USUAL_GAPS = REPORTING_INTERVAL - _USUAL_DEVIATION, REPORTING_INTERVAL + _USUAL_DEVIATION
 _AS_SITE = {"ping_id": "src", **dict(zip(POINT, SITE))}
 # The most competing links that one task settles: those of a thousand vehicles at one spot.
 TANGLE_LINKS = 1_000_000
@@ -40,7 +41,8 @@ def without_resends(pings: DataFrame) -> DataFrame:
     pairs = join_nearby(
         rivals.frame, rivals.reshaped(rivals.frame.withColumnsRenamed(_AS_SITE)), RESEND_KM, (0, 0), ["car_id"]
     )
-    return spots.join(pairs.where("src < ping_id").select("ping_id"), "ping_id", "left_anti")
+    resends = materialize(pairs.where("src < ping_id").select("ping_id").distinct())
+    return join_lookup(spots, resends, ["ping_id"], "left_anti")
 
 
 def _possible_links(earlier: Stored, later: DataFrame, gaps: tuple[int, int]) -> DataFrame:
@@ -95,20 +97,60 @@ def greedy_links(links: DataFrame, tangle_links: int = TANGLE_LINKS) -> DataFram
     return reduce(DataFrame.union, standing)
 
 
-def with_vehicle(pings: Stored, max_gap: int) -> DataFrame:
+def plain_runs(pings: DataFrame) -> DataFrame:
+    """Link neighbours in time between which no other ping of the car can come, and name each ``run`` by its first.
+
+    Such a link has a usual gap, and neither end has that gap to any other ping on its side. Nothing outranks it, so
+    it needs no search. Near the edge of a slice of time the neighbours are unknown, and no link is made.
+    """
+    shortest, longest = _USUAL_GAPS
+    order = Window.partitionBy("car_id", "_slice").orderBy("micros", "ping_id")
+    neighbours = {
+        **{site: F.lag(name).over(order) for name, site in zip(POINT, SITE)},
+        "_before": F.coalesce(F.lag("micros", 2).over(order), F.col("_slice") * SLICE - 1),
+        "_after": F.coalesce(F.lead("micros").over(order), (F.col("_slice") + 1) * SLICE),
+    }
+    is_alone = F.expr(
+        f"micros - site_micros BETWEEN {shortest} AND {longest}"
+        f" AND micros - _before > {longest} AND _after - site_micros > {longest}"
+    )
+    is_possible = ~is_too_fast("_km", f"(micros - site_micros) / {SECOND}D")
+    linked = (
+        pings.withColumn("_slice", interval_number("micros", SLICE))
+        .withColumns(neighbours)
+        .withColumn("_km", distance_km(*POINT[:2], *SITE[:2]))
+        .withColumn("starts_run", ~F.coalesce(is_alone & is_possible, F.lit(False)))
+    )
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return linked.select(
+        *pings.columns,
+        "starts_run",
+        F.lead("starts_run", 1, True).over(order).alias("ends_run"),
+        F.last(F.when(F.col("starts_run"), F.col("ping_id")), True).over(so_far).alias("run"),
+    )
+
+
+def with_vehicle(pings: DataFrame, max_gap: int) -> DataFrame:
     """Add ``vehicle``, the id of some ping of the same chain, to rows of ``ping_id``, ``car_id`` and a point.
 
     Pings of one tracker id may follow each other within ``max_gap`` microseconds at a possible speed. Those closest
-    to the reporting interval are linked first, and no ping gets two successors or predecessors.
+    to the reporting interval are linked first, and no ping gets two successors or predecessors. Only the ends of
+    :func:`plain_runs` take part in the search.
     """
-    usual_gaps = REPORTING_INTERVAL - _USUAL_DEVIATION, REPORTING_INTERVAL + _USUAL_DEVIATION
-    usual = greedy_links(_possible_links(pings, pings.frame, usual_gaps))
+    runs = materialize(plain_runs(pings), ends=F.count_if("ends_run"))
+    lasts, firsts = (runs.frame.where(end).select("ping_id", "car_id", *POINT) for end in ("ends_run", "starts_run"))
+    share = runs.metrics["ends"] / max(runs.rows, 1)
+    usual = greedy_links(_possible_links(runs.reshaped(lasts, share), firsts, _USUAL_GAPS))
     ends, starts = (
-        pings.frame.join(usual.selectExpr(f"{end} AS ping_id"), "ping_id", "left_anti") for end in ("src", "dst")
+        loose.join(usual.selectExpr(f"{end} AS ping_id"), "ping_id", "left_anti")
+        for loose, end in ((lasts, "src"), (firsts, "dst"))
     )
     links = usual.union(greedy_links(_possible_links(materialize(ends), starts, (1, max_gap))))
-    chained = with_component(pings.frame.withColumnRenamed("ping_id", "node"), links)
-    return materialize(chained.withColumnsRenamed({"node": "ping_id", "component": "vehicle"})).frame
+    # A link reaches the first ping of a run, which gives that run its name.
+    between_runs = links.join(runs.frame.where("ends_run").selectExpr("ping_id AS src", "run"), "src")
+    chains = materialize(connected_components(between_runs.selectExpr("run AS src", "dst")).toDF("run", "chain"))
+    chained = join_lookup(runs.frame, chains, ["run"], "left")
+    return materialize(chained.selectExpr(*pings.columns, "coalesce(chain, run) AS vehicle")).frame
 
 
 def vehicle_tracks(pings: DataFrame) -> DataFrame:
@@ -116,7 +158,7 @@ def vehicle_tracks(pings: DataFrame) -> DataFrame:
 
     A track ends after 30 seconds of silence.
     """
-    tracked = with_vehicle(materialize(without_resends(pings)), FOLLOWING_GAP)
+    tracked = with_vehicle(without_resends(pings), FOLLOWING_GAP)
     firsts = materialize(tracked.groupBy("vehicle").agg(F.min_by("ping_id", "micros").alias("track_id")))
     return join_lookup(with_place(tracked, ["vehicle"], "seq"), firsts, ["vehicle"]).select(
         "ping_id", "car_id", from_epoch_micros("micros").alias("ts"), "track_id", "seq"
