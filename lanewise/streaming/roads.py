@@ -52,6 +52,24 @@ def alerts_table(folder: str) -> BatchTable:
     return BatchTable(f"{folder}/jam_alerts", ALERTS_SCHEMA)
 
 
+def window_sightings(matched: DataFrame) -> DataFrame:
+    """The ``start`` of each window in which a car was on a road, and whether it ``stopped``; two rows each at most.
+
+    A car's pings are first reduced to one row per road and minute, with a bit for each slide in which it was seen,
+    so that it is these rows that are repeated for their windows, and not the pings.
+    """
+    slides, within = ALERT_WINDOW // ALERT_SLIDE, f"pmod(micros, {ALERT_WINDOW})"
+    slide = f"shiftleft(1, int({within} div {ALERT_SLIDE}))"
+    minutes = matched.groupBy(F.expr(f"micros - {within} AS minute"), "road_id", "car_id").agg(
+        F.expr(f"bit_or({slide}) AS seen"), F.expr(f"bit_or(if(stopping, {slide}, 0)) AS stood")
+    )
+    covered = f"shiftright(shiftleft({2**slides - 1}, shift + {slides}), {slides})"
+    windows = minutes.selectExpr("*", f"explode(sequence({1 - slides}, {slides - 1})) AS shift")
+    return windows.where(f"seen & {covered} > 0").selectExpr(
+        f"minute + shift * {ALERT_SLIDE}L AS start", "road_id", "car_id", f"stood & {covered} > 0 AS stopped"
+    )
+
+
 def jam_alerts(pings: DataFrame, segments: DataFrame, folder: str, checkpoint: str) -> StreamJob:
     """Append an alert for every sliding minute in which three cars stood on one segment.
 
@@ -61,13 +79,7 @@ def jam_alerts(pings: DataFrame, segments: DataFrame, folder: str, checkpoint: s
     carried = CarriedRows(f"{checkpoint}/open_windows", "start bigint, road_id bigint, car_id bigint, stopped boolean")
 
     def write(batch: MicroBatch) -> None:
-        newest = f"micros - pmod(micros, {ALERT_SLIDE})"
-        starts = f"explode(sequence({newest} - {ALERT_WINDOW - ALERT_SLIDE}, {newest}, {ALERT_SLIDE})) AS start"
-        seen = (
-            match_settled(batch.rows, index)
-            .where("road_id IS NOT NULL")
-            .selectExpr(starts, "road_id", "car_id", "stopping AS stopped")
-        )
+        seen = window_sightings(match_settled(batch.rows, index).where("road_id IS NOT NULL"))
         cars = seen.unionByName(carried.read(spark, batch.number)).groupBy("start", "road_id", "car_id")
         sightings = materialize(cars.agg(F.bool_or("stopped").alias("stopped")), newest=F.max("start"))
         last_minute = (sightings.metrics["newest"] or 0) // MINUTE * MINUTE
