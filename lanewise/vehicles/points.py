@@ -41,8 +41,10 @@ def counts_from_points(points: DataFrame) -> DataFrame:
 
 def export_traffic(matched: DataFrame, target: str | Sender) -> DataFrame:
     """Deliver the lines of all pings that have a time to a folder or a sender, and return them."""
-    timed_points = traffic_points(matched.where("ts IS NOT NULL"), ["car_id", "ts"])
-    lines = materialize(with_line(timed_points).select("car_id", "ts", "line"))
-    if lines.rows:
-        write_lines(lines.frame, target)
-    return lines.frame
+    # The values take much less room than their lines, so they are what is kept for the second reading.
+    names = dict.fromkeys(("ts", *TRAFFIC_TAGS.values(), *TRAFFIC_FIELDS.values()))
+    values = materialize(matched.where("ts IS NOT NULL").select(*names))
+    lines = with_line(traffic_points(values.frame, ["car_id", "ts"])).select("car_id", "ts", "line")
+    if values.rows:
+        write_lines(lines, target)
+    return lines
