@@ -38,8 +38,13 @@ TURN_COST, LEAP_COST = 3.0, 12.0
 OVERLAP = 3 * MINUTE
 # Slices are decoded independently; this only says how many share a task.
 OPTIONS_PER_TASK = 200_000
+# Tasks are counted at one option per ping. Where roads lie close there are more, so a task decodes its share in lots.
+LOTS_PER_TASK = 4
+# A vehicle's neighbouring slices travel together, so that most of their overlaps are not shuffled twice.
+SLICES_PER_BLOCK = 8
 
 _SEGMENT = ("road_id", "src", "dst")
+_STAY_SCHEMA = "vehicle bigint, micros bigint, road_id bigint, src string, dst string, last_micros bigint, pings bigint"
 _HOLE = ("previous_src", "previous_dst", "src", "dst")
 
 # The decoder travels with its tasks, so executors need no installed copy of this package.
@@ -90,24 +95,49 @@ def most_likely_segments(options: pd.DataFrame) -> pd.DataFrame:
     return decoded.loc[decoded["micros"] // SLICE == decoded["slice"], ["vehicle", "micros", *_SEGMENT]]
 
 
+def _stays(options: pd.DataFrame) -> pd.DataFrame:
+    """The decoded ``pings`` in a row on one segment and within one slice, from ``micros`` to ``last_micros``."""
+    decoded = most_likely_segments(options)
+    micros = decoded["micros"].to_numpy()
+    starts = np.ones(len(decoded), bool)
+    starts[1:] = np.diff(micros) > TRIP_GAP
+    for values in (micros // SLICE, *(decoded[name].to_numpy() for name in ("vehicle", *_SEGMENT))):
+        starts[1:] |= values[1:] != values[:-1]
+    firsts = np.flatnonzero(starts)
+    pings = np.diff(firsts, append=len(decoded))
+    return decoded.iloc[firsts].assign(last_micros=micros[firsts + pings - 1], pings=pings)
+
+
 def _visits(tracks: DataFrame, segments: DataFrame) -> DataFrame:
-    """Each unbroken stay of a vehicle on one segment, from ``micros`` to ``end_micros``."""
-    near = with_nearby_lines(tracks, segments, ON_ROAD_METRES)
+    """Each unbroken stay of a vehicle on one segment, from ``micros`` to ``end_micros``.
+
+    The pairs of ping and line go straight to the decoder, with the ends as numbers, and only stays come out of it.
+    """
+    options = with_nearby_lines(tracks, segments, ON_ROAD_METRES)
+    tasks = max(task_count(tracks.sparkSession), tracks.count() // OPTIONS_PER_TASK)
+    blocks, slices = (
+        F.sequence(*[interval_number(f"micros + {shift}L", width) for shift in (-OVERLAP, OVERLAP)])
+        for width in (SLICES_PER_BLOCK * SLICE, SLICE)
+    )
     ends = [junction_key(*ENDS[:2]).alias("src"), junction_key(*ENDS[2:]).alias("dst")]
-    options = materialize(near.select("vehicle", "micros", "road_id", *ends, "offset_m"))
-    tasks = max(task_count(tracks.sparkSession), options.rows // OPTIONS_PER_TASK)
-    slices = F.sequence(*[interval_number(f"micros + {shift}L", SLICE) for shift in (-OVERLAP, OVERLAP)])
-    decoded = (
-        options.frame.withColumn("slice", F.explode(slices))
-        .withColumn("task", F.pmod(F.xxhash64("vehicle", "slice"), F.lit(tasks)))
-        .repartition(tasks, "task")
-        .groupBy("task")
-        .applyInPandas(most_likely_segments, "vehicle bigint, micros bigint, road_id bigint, src string, dst string")
+    stays = (
+        options.withColumn("block", F.explode(blocks))
+        .withColumn("lot", F.pmod(F.xxhash64("vehicle", "block"), F.lit(tasks * LOTS_PER_TASK)))
+        .repartition(tasks, "lot")
+        .select("lot", "block", "vehicle", "micros", "road_id", *ends, "offset_m")
+        .withColumn("slice", F.explode(slices))
+        .where(interval_number("slice", SLICES_PER_BLOCK) == F.col("block"))
+        .groupBy("lot")
+        .applyInPandas(_stays, _STAY_SCHEMA)
+    )
+    # A stay is shorter than a slice, so one that goes on in the next slice began at most this long before.
+    steps = with_previous(stays, "vehicle", [*_SEGMENT, "last_micros"], SLICE + TRIP_GAP)
+    changes = [f"NOT {name} <=> previous_{name}" for name in _SEGMENT]
+    moved = F.expr(" OR ".join([*changes, f"micros - previous_last_micros > {TRIP_GAP}L"]))
+    totals = {"pings": ("sum", "pings"), **{name: ("max", name) for name in ("last_micros", *_SEGMENT)}}
+    return collapse_runs(steps, "vehicle", moved, totals).selectExpr(
+        "vehicle", "start_micros AS micros", "last_micros AS end_micros", "pings", *_SEGMENT
     )
-    steps = with_previous(decoded, "vehicle", _SEGMENT, TRIP_GAP)
-    moved = F.expr(" OR ".join(f"NOT {name} <=> previous_{name}" for name in _SEGMENT))
-    totals = {"pings": ("sum", F.lit(1)), **{name: ("max", name) for name in _SEGMENT}}
-    return collapse_runs(steps, "vehicle", moved, totals).withColumnRenamed("start_micros", "micros")
 
 
 def _bridges(holes: DataFrame, segments: DataFrame) -> DataFrame:

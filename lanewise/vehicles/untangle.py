@@ -16,7 +16,7 @@ from lanewise.functions.traffic import MAX_IMPLIED_SPEED, is_too_fast
 from lanewise.operators.graphs import connected_components
 from lanewise.operators.proximity import POINT, SITE, join_nearby
 from lanewise.operators.sequences import SLICE, with_place
-from lanewise.plans.joins import join_lookup
+from lanewise.plans.joins import broadcast_limit, join_lookup
 from lanewise.plans.workspace import Stored, materialize
 from lanewise.vehicles.tracks import FOLLOWING_GAP, timed
 
@@ -130,6 +130,19 @@ def plain_runs(pings: DataFrame) -> DataFrame:
     )
 
 
+def _with_chain(runs: DataFrame, chains: Stored) -> DataFrame:
+    """Add the ``chain`` of each ping's run, which may be null if it is named after that run. Cheap to read again.
+
+    Most runs are single pings of a crowded tracker id, but most pings lie in a few long runs. Only each run's first
+    ping therefore meets all chains. While the long runs fit a broadcast, the others are neither shuffled nor stored.
+    """
+    firsts = materialize(join_lookup(runs.where("starts_run"), chains, ["run"], "left")).frame
+    long_runs = materialize(firsts.where("NOT ends_run AND chain != run").select("run", "chain"))
+    others = join_lookup(runs.where("NOT starts_run"), long_runs, ["run"], "left")
+    is_broadcast = long_runs.size <= broadcast_limit(runs.sparkSession)
+    return firsts.unionByName(others if is_broadcast else materialize(others).frame)
+
+
 def with_vehicle(pings: DataFrame, max_gap: int) -> DataFrame:
     """Add ``vehicle``, the id of some ping of the same chain, to rows of ``ping_id``, ``car_id`` and a point.
 
@@ -149,8 +162,7 @@ def with_vehicle(pings: DataFrame, max_gap: int) -> DataFrame:
     # A link reaches the first ping of a run, which gives that run its name.
     between_runs = links.join(runs.frame.where("ends_run").selectExpr("ping_id AS src", "run"), "src")
     chains = materialize(connected_components(between_runs.selectExpr("run AS src", "dst")).toDF("run", "chain"))
-    chained = join_lookup(runs.frame, chains, ["run"], "left")
-    return materialize(chained.selectExpr(*pings.columns, "coalesce(chain, run) AS vehicle")).frame
+    return _with_chain(runs.frame, chains).selectExpr(*pings.columns, "coalesce(chain, run) AS vehicle")
 
 
 def vehicle_tracks(pings: DataFrame) -> DataFrame:
