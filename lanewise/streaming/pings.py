@@ -18,6 +18,7 @@ CLOCK_TOLERANCE = "10 minutes"
 SETTLING_DELAY = 20 * MINUTE + SECOND
 WATERMARK_DELAY = f"{SETTLING_DELAY // SECOND} seconds"
 SETTLING_PERIOD = "1 minute"
+ARRIVAL = ("received_at", "ping_id")
 _NOT_IN_A_CLAIM = ("ping_id", "received_at", "lat", "lon", "speed", "defect")
 
 
@@ -47,7 +48,7 @@ def minute_by_minute(pings: DataFrame, handler: Handler, checkpoint: str) -> Str
 
 def first_arrivals(settled: DataFrame) -> DataFrame:
     """Of the :func:`timely_pings` that share a car and a time, the one that arrived first."""
-    return timed(first_per_group(settled, ["car_id", "ts"], ["received_at", "ping_id"])).drop("ping_id", "received_at")
+    return timed(first_per_group(settled, ["car_id", "ts"], ARRIVAL)).drop(*ARRIVAL)
 
 
 class PingCleaner:

@@ -11,8 +11,9 @@ from lanewise.plans.parallel import side_by_side
 from lanewise.plans.workspace import materialize
 from lanewise.streaming.jobs import BatchTable, MicroBatch, StreamJob
 from lanewise.streaming.memory import CarriedRows
-from lanewise.streaming.pings import first_arrivals, minute_by_minute
+from lanewise.streaming.pings import ARRIVAL, minute_by_minute
 from lanewise.vehicles.matching import with_flags
+from lanewise.vehicles.tracks import timed
 
 SPEEDS_SCHEMA = (
     "window_start timestamp_ntz, road_id bigint, pings bigint, cars bigint, avg_speed double, speeding_pings bigint"
@@ -23,8 +24,12 @@ MIN_STOPPED_CARS = 3
 
 
 def match_settled(settled: DataFrame, index: SegmentIndex) -> DataFrame:
-    """The first arrival of each car and time, flagged against its nearest segment."""
-    return with_flags(index.nearest(first_arrivals(settled), ["car_id", "ts"], coverage=settled))
+    """The first arrival of each car and time, flagged against its nearest segment.
+
+    One ranking picks both. Were the arrivals picked first, a join to a large road list would shuffle them again and
+    again: to find its crowded cells, to meet the roads, and to come back together by car and time.
+    """
+    return with_flags(timed(index.nearest(settled, ["car_id", "ts"], prefer=ARRIVAL)).drop(*ARRIVAL))
 
 
 def speeds_table(folder: str) -> BatchTable:
